@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearsay.functions.columns import sql
 from hearsay.sinks.tables import AppendTable
@@ -31,21 +30,24 @@ class CounterLog(AppendTable):
     a replayed batch counts twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, stage: str | None = None):
+        """The log of one `stage`, or by default of all."""
         super().__init__(spark, path, "metric_key string, increment bigint, logged_ts timestamp")
+        self._keys = [key for key in COUNTER_SOURCES if stage is None or key.startswith(f"{stage}.")]
+
+    def _row_per_key(self, value_name: str) -> str:
+        entries = ", ".join(f"'{key}', `{key}`" for key in self._keys)
+        return f"stack({len(self._keys)}, {entries}) AS (metric_key, {value_name})"
 
-    def add(self, counts: DataFrame, label: str | None = None, stages: Sequence[str] | None = None) -> None:
-        """Log a row of `count_stages`, or only the counters of some `stages`."""
-        entries = [
-            f"'{key}', {column}"
-            for key, column in COUNTER_SOURCES.items()
-            if stages is None or key.partition(".")[0] in stages
-        ]
-        increments = f"stack({len(entries)}, {', '.join(entries)}) AS (metric_key, increment)"
-        self.append(counts.selectExpr(increments, "current_timestamp() AS logged_ts"), label)
+    def add(self, counts: DataFrame, label: str | None = None) -> None:
+        """Log a row of `count_stages`."""
+        keyed = counts.selectExpr(*(f"{COUNTER_SOURCES[key]} AS `{key}`" for key in self._keys))
+        self.append(keyed.selectExpr(self._row_per_key("increment"), "current_timestamp() AS logged_ts"), label)
 
     def totals(self) -> DataFrame:
-        return self.read().groupBy("metric_key").agg(*sql(total="sum(increment)"))
+        """Every counter with its `total`, which is 0 before the first batch."""
+        sums = [F.expr(f"coalesce(sum(increment) FILTER (WHERE metric_key = '{key}'), 0) `{key}`") for key in self._keys]
+        return self.read().agg(*sums).selectExpr(self._row_per_key("total"))
 
     def as_operations(self, process_id: int = 0) -> DataFrame:
         """The log in the form of `METRIC_OPS`, for the dashboard and the hourly history."""

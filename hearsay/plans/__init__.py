@@ -6,6 +6,12 @@ in a fresh scratch folder and returns what it reads back; to choose the paths, c
 
 from importlib.resources import files
 
+_STATEMENTS = files(__name__) / "sql"
+
+
+def has_plain_sql(name: str) -> bool:
+    return (_STATEMENTS / f"{name}.sql").is_file()
+
 
 def plain_sql(name: str) -> str:
     """The plan `name` stated independently in DuckDB's SQL, over views named like the tables.
@@ -13,6 +19,5 @@ def plain_sql(name: str) -> str:
     The statements in `sql/` favour being obviously right over being fast. They may use the common
     table expressions of `definitions.sql`.
     """
-    folder = files(__name__) / "sql"
-    definitions, statement = ((folder / f"{stem}.sql").read_text("utf-8") for stem in ("definitions", name))
+    definitions, statement = ((_STATEMENTS / f"{stem}.sql").read_text("utf-8") for stem in ("definitions", name))
     return f"{definitions}\nSELECT * FROM (\n{statement})"

@@ -94,7 +94,7 @@ tracked AS (
                line_text, replace('(?s)^[_]*[^_]+[_]+([^_](.*[^_])?)', '_', '\x{9}-\x{d}\x{85}\pZ'), 1
            ) AS tracked_path,
            min(line_no) AS first_line_no, count(*) AS line_count
-    FROM tracked_lines GROUP BY ALL HAVING tracked_path != ''
+    FROM tracked_lines WHERE tracked_path != '' GROUP BY tracked_path
 ),
 catalogue AS (
     SELECT *, 'https://store.invalid/archive/' || object_name AS url,

@@ -34,7 +34,7 @@ class Bridge:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.raw = AppendTable(spark, f"{folder}/raw", FEED.schema)
-        self.counters = CounterLog(spark, f"{folder}/counters")
+        self.counters = CounterLog(spark, f"{folder}/counters", stage="bridge")
         self._folder = folder
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -50,7 +50,7 @@ class Bridge:
                 bridge_bytes_received="coalesce(sum(body_bytes) FILTER (WHERE is_relayed), 0)",
             )
         )
-        self.counters.add(counts, label, stages=["bridge"])
+        self.counters.add(counts, label)
 
 
 class Deduplicator:
@@ -63,7 +63,7 @@ class Deduplicator:
     def __init__(self, store: SeenStore, folder: str):
         self.store = store
         self.unique = AppendTable(store.spark, f"{folder}/unique", FEED.schema)
-        self.counters = CounterLog(store.spark, f"{folder}/counters")
+        self.counters = CounterLog(store.spark, f"{folder}/counters", stage="dedup")
         self._folder = folder
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -72,7 +72,7 @@ class Deduplicator:
     def handle(self, feed: DataFrame, label: str) -> None:
         admitted, counts = screen_feed(feed, self.store, label)
         self.unique.append(admitted.selectExpr("first_seq AS seq", "arrival_ts", "payload AS body"), label)
-        self.counters.add(counts, label, stages=["dedup"])
+        self.counters.add(counts, label)
 
 
 class ArchiveService:
