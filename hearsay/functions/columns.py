@@ -24,6 +24,15 @@ def sql(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
+def computed_once(value: Column) -> Column:
+    """`value` behind a generator of one row, for `withColumn`.
+
+    Spark pushes a filter below a plain projection by copying the expression into every place where
+    the filter mentions it. It doesn't push filters through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def built_once(build: Callable[Arguments, Built]) -> Callable[Arguments, Built]:
     """Reuse the expression that `build` made for the same column names.
 

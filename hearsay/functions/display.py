@@ -62,7 +62,7 @@ def parse_size(text: Column | str) -> Column:
     """Bytes in a text such as `41.5 GB`. Unknown units count as bytes; other texts give null."""
     pattern = r"^\s*+(\d++(?:\.\d++)?)\s++(\S++)\s*+\z"
     number = F.regexp_extract(text, pattern, 1).try_cast("double")
-    unit = F.upper(F.regexp_extract(text, pattern, 2))
-    factors = [F.when(unit == name, unit_bytes) for name, unit_bytes in UNIT_BYTES.items()]
+    unit = F.regexp_extract(text, pattern, 2)
+    factors = [F.when(unit.rlike(rf"(?i)\A{name}\z"), unit_bytes) for name, unit_bytes in UNIT_BYTES.items()]
     size = number * F.coalesce(*factors, F.lit(1))
     return F.when(size < 2.0**63, size.cast("long"))

@@ -122,6 +122,10 @@ class ChannelUpdate(Message):
     def _has_maximum(self) -> Column:
         return self.bit("message_flags", 0) == 1
 
+    @property
+    def min_msat(self) -> Column:
+        return self.number("min_msat", AMOUNT_TYPE)
+
     @property
     def max_msat(self) -> Column:
         return F.when(self._has_maximum, self.number("max_msat", AMOUNT_TYPE))

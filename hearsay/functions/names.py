@@ -27,12 +27,8 @@ def is_archive_path(path: Column) -> Column:
 @built_once
 def name_time(path: Column | str) -> Column:
     """The time in a file's name; null if the digits are absent or no real time."""
-    digits = F.regexp_extract(file_name(path), rf"^{STEM}((?!0000)\d{{12}})", 1)
-    fields = [
-        F.substring(digits, start, width).try_cast("int")
-        for start, width in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2))
-    ]
-    return F.try_make_timestamp(*fields, F.lit(0), F.lit("UTC"))
+    stamped = rf"(?s)\A(?:{STEM}((?!0000)\d{{4}})(\d\d)(\d\d)(\d\d)(\d\d))?.*"
+    return F.regexp_replace(file_name(path), stamped, "$1-$2-$3T$4:$5:00Z").try_cast("timestamp")
 
 
 @built_once

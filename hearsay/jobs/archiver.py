@@ -94,21 +94,24 @@ class Archiver:
 
     def _due_periods(self, waiting: DataFrame, close_all: bool) -> tuple[DataFrame, int, int]:
         """The periods to write with their file, how many they are, and the commit settled after that."""
-        periods, measured = checkpoint_measuring(
+        spans = sql(first_commit=f"min({COMMIT_NO})", last_commit=f"max({COMMIT_NO})", opened="min_by(arrival_ts, seq)")
+        periods = (
             waiting.groupBy("period_start")
-            .agg(*sql(first_commit=f"min({COMMIT_NO})", last_commit=f"max({COMMIT_NO})", opened="min_by(arrival_ts, seq)"))
+            .agg(*spans)
             .join(self._ledger.current(), "period_start", "left")
             .fillna(0, ["closings", "written_through"])
-            .selectExpr("*", "last_commit > written_through AS is_due", "unix_seconds(period_start) AS second"),
-            due=F.count_if("is_due"),
-            current=F.expr("max(struct(last_commit, second, first_commit, is_due))"),
+            .select("*", *sql(is_due="last_commit > written_through", second="unix_seconds(period_start)"))
+        )
+        periods, measured = checkpoint_measuring(
+            periods, due=F.count_if("is_due"), current=F.expr("max(struct(last_commit, second, first_commit, is_due))")
         )
         due, due_count, current = periods.where("is_due"), measured["due"], measured["current"]
         if not due_count:
             return due, 0, 0
         settled = current["last_commit"]
         if current["is_due"] and not close_all:
-            due, due_count, settled = due.where(f"second != {current['second']}"), due_count - 1, current["first_commit"] - 1
+            due, due_count = due.where(f"second != {current['second']}"), due_count - 1
+            settled = current["first_commit"] - 1
 
         part = None if self._extend else F.expr("string(closings)")
         fresh = F.concat(F.lit(PUBLISHED_PREFIX), archive_name("opened", self._rotation, self._compressed, part))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearsay.functions.columns import sql
 from hearsay.sinks.tables import AppendTable
@@ -46,8 +45,8 @@ class CounterLog(AppendTable):
 
     def totals(self) -> DataFrame:
         """Every counter with its `total`, which is 0 before the first batch."""
-        sums = [F.expr(f"coalesce(sum(increment) FILTER (WHERE metric_key = '{key}'), 0) `{key}`") for key in self._keys]
-        return self.read().agg(*sums).selectExpr(self._row_per_key("total"))
+        sums = [f"coalesce(sum(increment) FILTER (WHERE metric_key = '{key}'), 0) AS `{key}`" for key in self._keys]
+        return self.read().selectExpr(*sums).selectExpr(self._row_per_key("total"))
 
     def as_operations(self, process_id: int = 0) -> DataFrame:
         """The log in the form of `METRIC_OPS`, for the dashboard and the hourly history."""

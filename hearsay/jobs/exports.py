@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearsay.functions.binary import byte_count
 from hearsay.functions.clock import Rotation
+from hearsay.functions.columns import sql
 from hearsay.functions.messages import CHANNEL_ANNOUNCEMENT, CHANNEL_UPDATE, has_type
 from hearsay.functions.names import archive_name
 from hearsay.operators import channels
@@ -32,7 +33,7 @@ def export_daily(feed: DataFrame, folder: str, compressed: bool = False) -> Data
     """Write the feed's distinct messages as one archive per day, and return the files."""
     firsts = first_deliveries(normalise(feed), ["payload"])
     name = archive_name("arrival_ts", Rotation.DAILY, compressed)
-    records = firsts.select(name.alias("file_path"), "first_seq", F.col("payload").alias("record"))
+    records = firsts.select(name.alias("file_path"), "first_seq", *sql(record="payload"))
     return write_archives(records, folder, ["first_seq"])
 
 
@@ -46,7 +47,7 @@ def export_shards(feed: DataFrame, folder: str, shards: int = 8) -> DataFrame:
     firsts = first_deliveries(normalise(feed), ["payload"]).withColumn("payload_bytes", byte_count("payload"))
     part = F.lpad(F.col("shard").cast("string"), max(3, len(str(shards - 1))), "0")
     name = archive_name("arrival_ts", Rotation.DAILY, compressed=True, part=part)
-    records = assign_shards(firsts, shards).select(name.alias("file_path"), "first_seq", F.col("payload").alias("record"))
+    records = assign_shards(firsts, shards).select(name.alias("file_path"), "first_seq", *sql(record="payload"))
     written = []
 
     def write(location: str, _number: int) -> None:
@@ -71,6 +72,12 @@ def extract_range(files: DataFrame, start: datetime, end: datetime, type_name: s
     return write_table(first_occurrences(records, ["record"]).drop("is_undated"), path)
 
 
+def snapshot_network(files: DataFrame, moment: datetime) -> DataFrame:
+    """The channel network as it stood at `moment`. Archives begun after that are never opened."""
+    records = read_records(files_between(files, None, moment))
+    return channels.network_at(records.selectExpr("record AS payload"), moment)
+
+
 def export_decoded(feed: DataFrame, type_name: str, folder: str) -> DataFrame:
     """Write the feed's distinct messages of one type with their fields to `decoded/`, and return that.
 

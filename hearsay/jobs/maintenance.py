@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from hearsay.functions.clock import DAY, Rotation, floor_time, utc_date
 from hearsay.functions.columns import sql
 from hearsay.functions.messages import message_type
-from hearsay.functions.names import BZIP2_SUFFIX, PLAIN_SUFFIX, PUBLISHED_PREFIX, archive_name
+from hearsay.functions.names import BZIP2_SUFFIX, COMPRESSED_SUFFIX, PLAIN_SUFFIX, PUBLISHED_PREFIX, STEM, archive_name
 from hearsay.jobs.store import SeenStore
-from hearsay.operators.records import first_occurrences
+from hearsay.operators.records import first_occurrences, never_archived
 from hearsay.runtime import checkpoint, scratch_table
 from hearsay.sinks.archives import write_archives
 from hearsay.sinks.files import copy_files
 from hearsay.sinks.tables import AppendTable
 from hearsay.sources.archive_walk import BAD_LENGTH, OK, TRUNCATED
-from hearsay.sources.archives import archives_among, damage_of, records_of, scan_archives
+from hearsay.sources.archives import archives_among, damage_of, read_records, records_of, scan_archives
 
 DAMAGE_SCHEMA = "file_path string, verdict string"
 LOADED_SCHEMA = "file_path string, record_no bigint, name_day string, message_type string, record binary"
@@ -26,9 +26,9 @@ UNDATED = "undated"
 def scan_reporting(files: DataFrame, report_path: str, label: str | None = None) -> DataFrame:
     """The records of all archives; the damaged files among them are added to a report table.
 
-    Decompression dominates, so the files are read once into a scratch table that serves both.
+    Decompression dominates, so the files are read once into a checkpoint that serves both.
     """
-    scan = scratch_table(scan_archives(files))
+    scan = checkpoint(scan_archives(files))
     AppendTable(files.sparkSession, report_path, DAMAGE_SCHEMA).append(damage_of(scan), label)
     return records_of(scan)
 
@@ -51,7 +51,8 @@ def recompress(files: DataFrame, folder: str) -> DataFrame:
         "stored_bytes",
         "source",
     )
-    return copy_files(wanted, folder).withColumn("ratio", F.expr("coalesce(try_divide(stored_bytes, original_bytes), 1)"))
+    ratio = F.expr("coalesce(try_divide(stored_bytes, original_bytes), 1)")
+    return copy_files(wanted, folder).withColumn("ratio", ratio)
 
 
 def load_strict(files: DataFrame, folder: str) -> DataFrame:
@@ -68,7 +69,8 @@ def load_strict(files: DataFrame, folder: str) -> DataFrame:
     scan = checkpoint(scan_archives(files))
     name_day = F.coalesce(utc_date("name_time").cast("string"), F.lit(UNDATED))
     quarantine.append(damage_of(scan))
-    loaded.append(scan.where(f"verdict = '{OK}'").withColumns({"name_day": name_day, "message_type": message_type("record")}))
+    sound = scan.where(f"verdict = '{OK}'")
+    loaded.append(sound.withColumns({"name_day": name_day, "message_type": message_type("record")}))
     return loaded.read()
 
 
@@ -79,6 +81,17 @@ def rebuild_store(files: DataFrame, store_path: str, report_path: str) -> DataFr
     return store.read()
 
 
+def recover_unarchived(seen: DataFrame, files: DataFrame, folder: str, ids_per_file: int = 100_000) -> DataFrame:
+    """Archive the stored messages that no archive holds, in order of their ids; returns the files.
+
+    The store keeps such a message from ever being archived again, so it would stay lost. As the
+    store doesn't know when they arrived, the files are undated and named by their range of ids.
+    """
+    name = f"format_string('{STEM}recovered-%012d{COMPRESSED_SUFFIX}', message_id - pmod(message_id, {ids_per_file}))"
+    lost = never_archived(seen, read_records(files)).select("message_id", *sql(record="payload", file_path=name))
+    return write_archives(checkpoint(lost), folder, ["message_id"])
+
+
 def compact_daily(files: DataFrame, folder: str, report_path: str) -> DataFrame:
     """Merge the published archives of each day into one compressed archive without repeats.
 
@@ -92,8 +105,8 @@ def compact_daily(files: DataFrame, folder: str, report_path: str) -> DataFrame:
 
     records = records_of(scan).withColumn("day", floor_time("name_time", DAY))
     name = archive_name("day", Rotation.DAILY, compressed=True)
-    kept = first_occurrences(records, ["day", "record"]).withColumns({"source_path": F.col("file_path"), "file_path": name})
-    written = write_archives(kept, folder, ["name_time", "source_path", "record_no"])
+    kept = first_occurrences(records, ["day", "record"]).withColumnRenamed("file_path", "source_path")
+    written = write_archives(kept.withColumn("file_path", name), folder, ["name_time", "source_path", "record_no"])
     days = records.groupBy("day").agg(*sql(source_files="count_if(record_no = 1)", source_records="count(*)"))
     return written.join(days.withColumn("file_path", name).drop("day"), "file_path")
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearsay.functions.columns import sql
+from hearsay.functions.columns import named, sql
 from hearsay.jobs.repository import Repository
 from hearsay.operators.inventory import BASE_URL, flag_tracked, listed_objects, object_url
 from hearsay.operators.uploads import pending_files
-from hearsay.runtime import checkpoint
+from hearsay.runtime import checkpoint_counting
 from hearsay.sinks.files import copy_files
 from hearsay.sinks.tables import COMMIT_NO, AppendTable, KeyedTable
 from hearsay.sources.files import holds_content
@@ -28,6 +28,10 @@ ATTEMPT_SCHEMA = (
 )
 
 
+def _unsent_column(files: DataFrame) -> str:
+    return "unsent_content" if holds_content(files) else "unsent_location"
+
+
 class Uploader:
     """Compresses and publishes pending files, and keeps the listing and the repository in step.
 
@@ -44,9 +48,9 @@ class Uploader:
         repository: Repository | None = None,
         base_url: str = BASE_URL,
     ):
-        self.bucket = Folder(spark, bucket_folder).location
         self.listing = KeyedTable(spark, f"{state_folder}/listing", LISTING_SCHEMA, ["object_name"])
         self.attempts = AppendTable(spark, f"{state_folder}/attempts", ATTEMPT_SCHEMA)
+        self._bucket = Folder(spark, bucket_folder).location
         self._repository = repository
         self._base_url = base_url
 
@@ -56,7 +60,7 @@ class Uploader:
             self.listing.append(listed_objects(bucket_objects, zero_sizes=False))
         return self
 
-    def upload(self, files: DataFrame, label: str | None = None, dry_run: bool = False) -> DataFrame:
+    def upload(self, files: DataFrame, dry_run: bool = False) -> DataFrame:
         """Publish the pending files of a whole data folder, and return a row per file tried.
 
         A plain file fails if its compressed name is taken in the folder. A dry run writes nothing
@@ -67,7 +71,7 @@ class Uploader:
         plan = self._unpublished(files).join(taken, "object_name", "left").withColumn("error_text", F.expr(clash))
         if dry_run:
             return plan.select("file_path", "action", "object_name", "stored_bytes", "replaced", "error_text")
-        return self._run(plan, label)
+        return self._run(plan, label=None)
 
     def upload_arrivals(self, arrivals: DataFrame, label: str | None = None) -> DataFrame:
         """Publish files that have just appeared, and those that failed in the run before.
@@ -75,20 +79,16 @@ class Uploader:
         Files come in any order here, so a plain file can't know of a compressed twin that is still to
         come. The rule is therefore that the compressed file wins, whichever is first.
         """
-        unsent = "unsent_content" if holds_content(arrivals) else "unsent_location"
-        retries = (
-            self.attempts.read(self.attempts.log.live()[-1:])
-            .where("NOT succeeded")
-            .selectExpr("file_path", "false AS is_link", "modified_ts", "source_bytes AS stored_bytes", f"{unsent} AS source")
-        )
+        failed = self.attempts.read(self.attempts.log.live()[-1:]).where("NOT succeeded")
+        as_files = sql(is_link="false", stored_bytes="source_bytes", source=_unsent_column(arrivals))
         preference = "row_number() OVER (PARTITION BY object_name ORDER BY action = 'upload' DESC, modified_ts DESC)"
         plan = (
-            self._unpublished(arrivals.unionByName(retries))
+            self._unpublished(arrivals.unionByName(failed.select("file_path", "modified_ts", *as_files)))
             .where("action = 'upload' OR NOT source_path <=> object_name")
-            .withColumn("preference", F.expr(preference))
+            .select("*", *sql(preference=preference, error_text="string(NULL)"))
             .where("preference = 1")
         )
-        return self._run(plan.withColumn("error_text", F.expr("string(NULL)")), label)
+        return self._run(plan, label)
 
     def run_counts(self) -> DataFrame:
         """Pending, uploaded and failed files of each run or batch that had any."""
@@ -107,48 +107,59 @@ class Uploader:
         )
 
     def object_location(self) -> Column:
-        return F.concat(F.lit(f"{self.bucket}/"), "object_name")
+        return F.concat(F.lit(f"{self._bucket}/"), "object_name")
 
     def _unpublished(self, files: DataFrame) -> DataFrame:
-        listed = self.listing.current().selectExpr(
-            "object_name", "source_path", "source_bytes", "source_modified_ts", "true AS replaced"
-        )
+        made_from = ["source_path", "source_bytes", "source_modified_ts"]
+        listed = self.listing.current().select("object_name", *made_from, *sql(replaced="true"))
+        is_same = "source_path = file_path AND source_bytes = stored_bytes AND source_modified_ts = modified_ts"
         return (
             pending_files(files)
             .join(listed, "object_name", "left")
-            .where("NOT (source_path <=> file_path AND source_bytes <=> stored_bytes AND source_modified_ts <=> modified_ts)")
+            .where(f"({is_same}) IS NOT TRUE")
             .fillna(False, "replaced")
         )
 
     def _run(self, plan: DataFrame, label: str | None) -> DataFrame:
-        attempts = self.attempts.append(lambda: self._publish(plan), label)
-        sent = attempts.where("succeeded")
-        if self._repository:
-            tracked_before = self._repository.paths()
-            self._repository.track(sent.select(*sql(tracked_path="object_name"), object_url(self._base_url).alias("url")), label)
-            attempts = flag_tracked(attempts, tracked_before, "object_name", "was_tracked")
-        entries = sql(
-            size_bytes="object_bytes", updated_ts="attempt_ts", source_path="file_path", source_modified_ts="modified_ts"
-        )
-        self.listing.upsert(sent.select("object_name", "md5_hash", "source_bytes", *entries), label)
-        return attempts.drop("unsent_content", "unsent_location", COMMIT_NO)
+        tracked_before = self._repository and self._repository.paths()
+        if replayed := self.attempts.log.find(label):
+            attempts = self._register(self.attempts.read([replayed]), label)
+        else:
+            plan, pending = checkpoint_counting(plan)
+            attempts = self.attempts.read([])
+            if pending:
+                attempts = self._register(self.attempts.append(self._publish(plan), label), label)
+        report = attempts.drop("unsent_content", "unsent_location", COMMIT_NO)
+        return flag_tracked(report, tracked_before, "object_name", "was_tracked") if self._repository else report
 
     def _publish(self, plan: DataFrame) -> DataFrame:
         """Write the objects of the planned files that have no error yet; returns all attempts."""
-        plan = checkpoint(plan.select("file_path", "action", "object_name", "stored_bytes", "modified_ts", "source", "replaced", "error_text"))
-        wanted = plan.where("error_text IS NULL").selectExpr(
-            "file_path AS source_path", "object_name AS file_path", "action = 'compress' AS compress", "stored_bytes", "source"
-        )
-        outcomes = copy_files(wanted, self.bucket, keep_going=True).selectExpr(
+        targets = sql(source_path="file_path", file_path="object_name", compress="action = 'compress'")
+        wanted = plan.where("error_text IS NULL").select(*targets, "stored_bytes", "source")
+        outcomes = copy_files(wanted, self._bucket, keep_going=True).selectExpr(
             "source_path AS file_path", "stored_bytes AS object_bytes", "md5_hash", "error"
         )
-        unsent = "unsent_content" if holds_content(plan) else "unsent_location"
         return plan.join(outcomes, "file_path", "left").withColumns(
             {
                 "source_bytes": F.col("stored_bytes"),
                 "attempt_ts": F.current_timestamp(),
                 "succeeded": F.isnotnull("object_bytes"),
                 "error_text": F.coalesce("error_text", "error"),
-                unsent: F.expr("if(object_bytes IS NULL, source, NULL)"),
+                _unsent_column(plan): F.expr("if(object_bytes IS NULL, source, NULL)"),
             }
         )
+
+    def _register(self, attempts: DataFrame, label: str | None) -> DataFrame:
+        """Track and list the objects that committed attempts have written; returns the attempts."""
+        sent = attempts.where("succeeded")
+        if self._repository:
+            paths = named(tracked_path=F.col("object_name"), url=object_url(self._base_url))
+            self._repository.track(sent.select(*paths), label)
+        in_listing = {
+            "object_bytes": "size_bytes",
+            "attempt_ts": "updated_ts",
+            "file_path": "source_path",
+            "modified_ts": "source_modified_ts",
+        }
+        self.listing.upsert(sent.withColumnsRenamed(in_listing), label)
+        return attempts

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hearsay.functions.binary import digest, sha256_hex, to_hex
 from hearsay.functions.clock import as_utc, utc_date
 from hearsay.functions.columns import named, sql
-from hearsay.functions.layouts import AMOUNT_TYPE, ChannelAnnouncement, ChannelUpdate, NodeAnnouncement, channel_id_parts
+from hearsay.functions.layouts import ChannelAnnouncement, ChannelUpdate, NodeAnnouncement, channel_id_parts
 from hearsay.operators.skew import OrderedGroups
 
 CHANNEL = ChannelAnnouncement("payload")
@@ -24,6 +24,7 @@ UPDATE = ChannelUpdate("payload")
 DIRECTION = ["channel_id", "direction"]
 # Nodes forget a channel direction that hasn't been refreshed for this long.
 UPDATE_LIFETIME = timedelta(days=14)
+_NEWEST = "max(struct(stated_time, payload))"
 
 
 def _shown(*ids: str) -> dict[str, Column]:
@@ -32,7 +33,11 @@ def _shown(*ids: str) -> dict[str, Column]:
 
 def _updates(payloads: DataFrame) -> DataFrame:
     return payloads.where(UPDATE.is_whole).withColumns(
-        {"channel_id": UPDATE.raw("channel_id"), "direction": UPDATE.direction, "stated_time": UPDATE.number("stated_time")}
+        {
+            "channel_id": UPDATE.raw("channel_id"),
+            "direction": UPDATE.direction,
+            "stated_time": UPDATE.number("stated_time"),
+        }
     )
 
 
@@ -52,7 +57,7 @@ def decode_announcements(payloads: DataFrame) -> DataFrame:
 
 def decode_updates(payloads: DataFrame) -> DataFrame:
     """The whole channel updates with their fields added."""
-    limits = {"min_msat": UPDATE.number("min_msat", AMOUNT_TYPE), "max_msat": UPDATE.max_msat}
+    limits = {"min_msat": UPDATE.min_msat, "max_msat": UPDATE.max_msat}
     return _updates(payloads).withColumns({**_shown("channel_id"), **UPDATE.policy, **limits})
 
 
@@ -61,7 +66,7 @@ def newest_policies(payloads: DataFrame) -> DataFrame:
     return (
         _updates(payloads)
         .groupBy(*DIRECTION)
-        .agg(*sql(newest="max(struct(stated_time, payload))"))
+        .agg(*sql(newest=_NEWEST))
         .select(*DIRECTION, "newest.*")
         .withColumns({**_shown("channel_id"), **UPDATE.policy, "payload_sha256": sha256_hex("payload")})
         .drop("payload")
@@ -83,9 +88,7 @@ def node_directory(payloads: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("stated_time", NODE.number("stated_time"))
         .groupBy("node_id")
-        .agg(
-            *sql(announcements="count(payload)", newest="max(struct(stated_time, payload))", channels="count(channel_id)")
-        )
+        .agg(*sql(announcements="count(payload)", newest=_NEWEST, channels="count(channel_id)"))
         .where("announcements > 0")
         .select("node_id", "announcements", "newest.*", "channels")
         .withColumns({**_shown("node_id"), "colour": to_hex(NODE.raw("colour")), "alias": NODE.alias_text})
@@ -102,15 +105,15 @@ def announced_directions(payloads: DataFrame, counts: Column | None = None) -> D
     is_update = UPDATE.is_whole if counts is None else F.when(UPDATE.is_whole, counts).otherwise(False)
     messages = payloads.withColumn("is_update", is_update).where(F.col("is_update") | CHANNEL.is_whole)
     only_updates = {"direction": UPDATE.direction, "stated_time": UPDATE.number("stated_time")}
-    newest = "max(struct(stated_time, payload)) FILTER (WHERE direction = {})"
+    channel_id = F.when(F.col("is_update"), UPDATE.raw("channel_id")).otherwise(CHANNEL.raw("channel_id"))
     announcement = ChannelAnnouncement("announcement")
     return (
         messages.withColumns({name: F.when(F.col("is_update"), field) for name, field in only_updates.items()})
-        .groupBy(F.when(F.col("is_update"), UPDATE.raw("channel_id")).otherwise(CHANNEL.raw("channel_id")).alias("channel_id"))
+        .groupBy(channel_id.alias("channel_id"))
         .agg(
             *sql(
                 announcement="max(payload) FILTER (WHERE NOT is_update)",
-                updates=f"array({newest.format(0)}, {newest.format(1)})",
+                updates=f"array({_NEWEST} FILTER (WHERE direction = 0), {_NEWEST} FILTER (WHERE direction = 1))",
             )
         )
         .where("announcement IS NOT NULL")

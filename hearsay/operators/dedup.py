@@ -46,6 +46,12 @@ def flag_stored(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return rows.join(stored, "digest", "left").withColumn("is_stored", F.isnotnull("is_stored"))
 
 
+def unseen(messages: DataFrame, seen: DataFrame) -> DataFrame:
+    """The first delivery of each message that `seen` lacks, by `digest`."""
+    firsts = first_deliveries(messages, ["digest"], ["arrival_ts", "payload_bytes"])
+    return flag_stored(firsts, seen).where("NOT is_stored").drop("is_stored")
+
+
 def classify_deliveries(feed: DataFrame) -> DataFrame:
     """All feed rows, invalid ones too, with how far each gets along the message path."""
     return with_payload(feed).withColumns(

@@ -8,17 +8,18 @@ the way out and combined map-side on the way in. Every algorithm runs until it h
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from itertools import count
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearsay.functions.columns import sql
-from hearsay.operators.skew import LANE, Lanes
-from hearsay.runtime import checkpoint, checkpoint_measuring, scratch_table
+from hearsay.operators.skew import LANE, Lanes, salted_lookup
+from hearsay.runtime import checkpoint, checkpoint_measuring, scratch_table, session_settings, task_count
 
-STEPS_PER_CHECKPOINT = 8
+STEPS_PER_CHECKPOINT = 6
+MESSAGES_PER_TASK = 50_000
 _NO_LANE = -1
 
 
@@ -27,7 +28,8 @@ class Graph:
 
     def __init__(self, arcs: DataFrame):
         self.arcs = scratch_table(arcs)
-        self.lanes = Lanes.of(self.arcs, "node")
+        self.size = self.arcs.count()
+        self.lanes = Lanes.of(self.arcs, "node", self.size)
         self._dealt = self.lanes.deal(self.arcs)
         self._visits = F.explode(F.when(F.col("active"), self.lanes.every(_NO_LANE)).otherwise(F.lit([_NO_LANE])))
 
@@ -39,193 +41,118 @@ class Graph:
         """Each state row once with a null `target`, and if it is `active` once more per arc of its node."""
         return state.withColumn(LANE, self._visits).join(self._dealt, ["node", LANE], "left")
 
-
-def _arrival() -> list:
-    return sql(node="coalesce(target, node)")
-
-
-def _advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int, bool]:
-    """Run steps up to the next checkpoint. Returns the state, its size, and whether any of it is active."""
-    for _ in range(STEPS_PER_CHECKPOINT):
-        state = step(state)
-    state, measured = checkpoint_measuring(state, size=F.count("*"), active=F.count_if("active"))
-    return state, measured["size"], measured["active"] > 0
+    def stepping(self, rows_per_node: int = 1) -> AbstractContextManager[None]:
+        """The session settings to run steps under.
+
+        Adaptive execution would size a step's tasks by the small state that they read and not by the
+        many messages that it fans out to, so the width is set from the arcs. Unnumbered generated
+        classes let all steps share their compiled code.
+        """
+        spark = self.arcs.sparkSession
+        tasks = min(task_count(spark), math.ceil((self.size + 1) * rows_per_node / MESSAGES_PER_TASK))
+        settings = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(tasks),
+            "spark.sql.codegen.useIdInClassName": "false",
+        }
+        return session_settings(spark, settings)
+
+
+def arrival() -> Column:
+    """The node at which a row of `Graph.send` ends up."""
+    return F.expr("coalesce(target, node) AS node")
+
+
+def _advance(
+    graph: Graph, state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: str = "active"
+) -> tuple[DataFrame, int, bool]:
+    """Run steps up to the next checkpoint. Returns the state, its size, and whether any row is `unsettled`."""
+    with graph.stepping():
+        for _ in range(STEPS_PER_CHECKPOINT):
+            state = step(graph.send(state))
+        state, measured = checkpoint_measuring(state, size=F.count("*"), unsettled=F.count_if(F.expr(unsettled)))
+    return state, measured["size"], measured["unsettled"] > 0
 
 
-def _representatives(graph: Graph, level: int = 0) -> DataFrame:
-    """Each node with its `neighbours` and a `label` that exactly the nodes of its component share.
+def _representatives(graph: Graph, level: int = 0) -> tuple[DataFrame, int]:
+    """Each node with its `neighbours` and a `label` that exactly its component shares, and their number.
 
     Nodes take the least label, in a random order, within a few steps of them. If that doesn't
     settle it, nodes with equal labels are merged and the smaller graph is solved the same way. A
     chain shrinks by a constant factor each time, so the depth is logarithmic in its length.
     """
+    gathered = sql(
+        least="min(struct(rank, label, target IS NOT NULL AS active))",
+        neighbours="max(neighbours) FILTER (WHERE target IS NULL)",
+    )
 
-    def step(state: DataFrame) -> DataFrame:
-        least = sql(least="min(struct(rank, label, target IS NOT NULL AS active))", neighbours="max(own_neighbours)")
-        arrived = graph.send(state).selectExpr("*", "if(target IS NULL, neighbours, NULL) AS own_neighbours")
-        return arrived.groupBy(*_arrival()).agg(*least).select("node", "neighbours", "least.*")
+    def step(sent: DataFrame) -> DataFrame:
+        return sent.groupBy(arrival()).agg(*gathered).select("node", "neighbours", "least.*")
 
     start = graph.degrees().selectExpr("*", f"xxhash64(node, {level}) AS rank", "node AS label", "true AS active")
-    state, nodes, unsettled = _advance(start, step)
+    state, nodes, unsettled = _advance(graph, start, step)
     labels = state.select("node", "neighbours", "label")
     if not unsettled:
-        return labels
+        return labels, nodes
 
     lookup = labels.select("node", "label")
     halfway = graph.lanes.look_up(graph.arcs, lookup).selectExpr("target AS node", "label AS target").distinct()
     merged = graph.lanes.look_up(halfway, lookup).selectExpr("label AS node", "target").where("node != target")
-    upper = _representatives(Graph(merged.distinct()), level + 1).selectExpr("node AS label", "label AS upper_label")
-    relabelled = Lanes.of(labels, "label", nodes).look_up(labels, upper)
-    return checkpoint(relabelled.selectExpr("node", "neighbours", "coalesce(upper_label, label) AS label"))
+    upper, _ = _representatives(Graph(merged.distinct()), level + 1)
+    relabelled = salted_lookup(labels, upper.selectExpr("node AS label", "label AS merged"), "label", nodes)
+    return checkpoint(relabelled.selectExpr("node", "neighbours", "coalesce(merged, label) AS label")), nodes
 
 
 def connected_components(graph: Graph) -> DataFrame:
-    """Each `node` of a symmetric graph with its `component` (its least node), that one's size, and `neighbours`."""
-    labels = _representatives(graph)
+    """Each `node` of a symmetric graph with `neighbours`, its `component` (the least node) and `component_nodes`."""
+    labels, nodes = _representatives(graph)
     components = labels.groupBy("label").agg(*sql(component="min(node)", component_nodes="count(*)"))
-    return Lanes.of(labels, "label").look_up(labels, components).drop("label")
-
-
-def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - spectral_radius**2 * weight / 4)
-        yield weight
+    return salted_lookup(labels, components, "label", nodes).drop("label")
 
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Each `node` of a symmetric graph with `neighbours` and its PageRank `score`; the scores add up to 1.
 
-    A symmetric graph's walk has real eigenvalues, so Chebyshev acceleration applies and needs about
-    a third of the steps of plain iteration. It stops once no node's residual exceeds `tolerance`
-    times the teleport term, which proves every single score right to within that relative error.
+    A symmetric graph's walk has real eigenvalues, so Chebyshev acceleration applies: each `guess`
+    overshoots the plain next `score` by a `weight`, which takes about a third of the steps. It stops
+    once no node's residual exceeds `tolerance` times the teleport term, which proves every single
+    score right to within that relative error.
     """
     teleport = 1 - damping
-    weights = _chebyshev_weights(damping)
     gathered = sql(
-        **{name: f"max({name}) FILTER (WHERE target IS NULL)" for name in ("neighbours", "guess", "older")},
+        **{name: f"max({name}) FILTER (WHERE target IS NULL)" for name in ("neighbours", "guess", "older", "weight")},
         score=f"{teleport}D + {damping}D * sum(guess / neighbours) FILTER (WHERE target IS NOT NULL)",
     )
+    advanced = sql(
+        guess="older + coalesce(weight, 1) * (score - older)",
+        older="guess",
+        weight=f"1 / (1 - {damping**2 / 4}D * coalesce(weight, 2))",
+        residual="abs(score - guess)",
+        active="true",
+    )
 
-    def step(state: DataFrame) -> DataFrame:
-        return (
-            graph.send(state.withColumn("active", F.lit(True)))
-            .groupBy(*_arrival())
-            .agg(*gathered)
-            .selectExpr(
-                "node",
-                "neighbours",
-                "score",
-                f"older + {next(weights)}D * (score - older) AS guess",
-                "guess AS older",
-                f"abs(score - guess) > {tolerance * teleport}D AS active",
-            )
-        )
-
-    state, unsettled = graph.degrees().selectExpr("*", "1D AS guess", "1D AS older"), True
-    while unsettled:
-        state, _, unsettled = _advance(state, step)
-    return state.select("node", "neighbours", (F.col("score") / state.agg(F.count("*")).scalar()).alias("score"))
+    def step(sent: DataFrame) -> DataFrame:
+        return sent.groupBy(arrival()).agg(*gathered).select("node", "neighbours", "score", *advanced)
+
+    state = graph.degrees().select("*", *sql(guess="1D", older="1D", weight="double(NULL)", active="true"))
+    while True:
+        state, nodes, unsettled = _advance(graph, state, step, f"residual > {tolerance * teleport}D")
+        if not unsettled:
+            return state.select("node", "neighbours", *sql(score=f"score / {nodes}"))
 
 
 def cheapest_paths(graph: Graph, sources: DataFrame) -> DataFrame:
-    """Each `node` reachable from `sources` with the least `total` of arc costs and the fewest `hops` at that total."""
-    best = sql(
-        best="""min(struct(total + coalesce(cost, 0) AS total,
-                           hops + int(target IS NOT NULL) AS hops,
-                           target IS NOT NULL AS active))"""
+    """Each `node` that `sources` reach, with the least `total` of arc costs and the fewest `hops` at that total."""
+    best = F.expr(
+        """min(struct(total + coalesce(cost, 0) AS total,
+                      hops + int(target IS NOT NULL) AS hops,
+                      target IS NOT NULL AS active)) AS best"""
     )
 
-    def step(state: DataFrame) -> DataFrame:
-        return graph.send(state).groupBy(*_arrival()).agg(*best).select("node", "best.*")
+    def step(sent: DataFrame) -> DataFrame:
+        return sent.groupBy(arrival()).agg(best).select("node", "best.*")
 
     state, unsettled = sources.selectExpr("node", "0L AS total", "0 AS hops", "true AS active"), True
     while unsettled:
-        state, _, unsettled = _advance(state, step)
+        state, _, unsettled = _advance(graph, state, step)
     return state.drop("active")
-
-
-def _count_paths(graph: Graph, sources: DataFrame) -> list[DataFrame]:
-    """Search breadth-first from all sources at once.
-
-    Entry `d` of the result holds `source`, `node` and the number of shortest `paths` between them
-    for the nodes `d` hops from the source.
-    """
-    reached = sql(
-        depth="min(depth + int(target IS NOT NULL))",
-        paths="coalesce(max(paths) FILTER (WHERE target IS NULL), sum(paths))",
-        active="every(target IS NOT NULL)",
-    )
-    state = sources.selectExpr("source", "node", "0 AS depth", "1D AS paths", "true AS active")
-    levels = [state]
-    for depth in count(STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
-        for _ in range(STEPS_PER_CHECKPOINT):
-            state = graph.send(state).groupBy("source", *_arrival()).agg(*reached)
-        state, measured = checkpoint_measuring(state, deepest=F.max("depth"))
-        levels += [state.where(f"depth = {level}") for level in range(len(levels), measured["deepest"] + 1)]
-        if measured["deepest"] < depth:
-            return levels
-        # In a symmetric graph a step can only lead back into the last two levels.
-        state = state.where(f"depth >= {depth - 1}")
-
-
-def _dependencies(graph: Graph, sources: DataFrame) -> DataFrame:
-    """Per `node`, the `total` and the total of `squares` of the sources' dependencies on it (Brandes 2001).
-
-    The levels are walked back towards the sources. A row that has passed its share on loses its
-    source, and so joins its node's running totals.
-    """
-    levels = _count_paths(graph, sources)
-    dependency = "paths * coalesce(share, 0)"
-    passed_on = sql(
-        source="if(target IS NULL, NULL, source)",
-        node="coalesce(target, node)",
-        share="if(target IS NULL, NULL, 1 / paths + coalesce(share, 0))",
-        total=f"if(target IS NULL, coalesce(total, {dependency}), NULL)",
-        squares=f"if(target IS NULL, coalesce(squares, pow({dependency}, 2)), NULL)",
-    )
-    gathered = sql(**{name: f"sum({name})" for name in ("paths", "share", "total", "squares")}, active="source IS NOT NULL")
-    state = levels[-1].select("source", "node", "paths", *sql(share="0D", total="0D", squares="0D", active="true"))
-    for steps, level in enumerate(reversed(levels[1:-1]), start=1):
-        state = (
-            graph.send(state)
-            .select(*passed_on)
-            .unionByName(level.select("source", "node", "paths"), allowMissingColumns=True)
-            .groupBy("source", "node")
-            .agg(*gathered)
-            .where("source IS NULL OR paths IS NOT NULL")
-        )
-        if steps % STEPS_PER_CHECKPOINT == 0:
-            state = checkpoint(state)
-    return state.selectExpr("node", f"coalesce(total, {dependency}) AS total", f"coalesce(squares, pow({dependency}, 2)) AS squares")
-
-
-def betweenness(graph: Graph, tolerance: float = 0.05, first_sources: int = 256) -> DataFrame:
-    """Each `node` of a symmetric graph with `neighbours` and an estimate of its normalised `betweenness`.
-
-    Shortest paths are counted exactly from a random sample of sources. The sample grows until four
-    standard errors of every node's estimate fit within `tolerance`; its size depends on that
-    tolerance and not on the size of the graph. With all nodes as sources the result is exact.
-    """
-    degrees = checkpoint(graph.degrees())
-    nodes = degrees.count()
-    if nodes < 3:
-        return degrees.withColumn("betweenness", F.lit(0.0))
-
-    shuffled = degrees.selectExpr("xxhash64(node) AS source", "node").orderBy("source")
-    scale = nodes / ((nodes - 1) * (nodes - 2))
-    sums = degrees.selectExpr("*", "0D AS total", "0D AS squares")
-    sampled, wanted = 0, min(first_sources, nodes)
-    while sampled < wanted:
-        added = sums.unionByName(_dependencies(graph, shuffled.limit(wanted).offset(sampled)), allowMissingColumns=True)
-        sampled = wanted
-        sums, measured = checkpoint_measuring(
-            added.groupBy("node").agg(*sql(neighbours="max(neighbours)", total="sum(total)", squares="sum(squares)")),
-            variance=F.expr(f"max(squares / {sampled} - pow(total / {sampled}, 2))"),
-        )
-        with_replacement = measured["variance"] * (4 * scale / tolerance) ** 2
-        needed = with_replacement / (1 + with_replacement / nodes)
-        if needed > sampled:
-            wanted = min(math.ceil(1.25 * needed), nodes)
-    return sums.selectExpr("node", "neighbours", f"least(1D, total * {scale / sampled}D) AS betweenness")

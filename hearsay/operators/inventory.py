@@ -1,7 +1,8 @@
 """Comparing the bucket's listing with what the repository tracks.
 
 `objects` are the rows of `listed_objects`, and `tracked` has one row per `tracked_path`. Both sides
-are unique in the path, so their joins can't be skewed; Spark broadcasts one if it is small.
+are unique in the path, so joins on it can't be skewed. Many paths can share a file name, though, and
+joins that go by the name are aggregated first or salted.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearsay.functions.clock import HOUR, hour_start, minute_text, utc_date
-from hearsay.functions.columns import named, sql
+from hearsay.functions.columns import computed_once, named, sql
 from hearsay.functions.display import parse_size, size_text
 from hearsay.functions.names import PUBLISHED_PREFIX, STEM, file_name, name_time
 from hearsay.operators.numbering import number_rows
-from hearsay.operators.skew import Lanes
+from hearsay.operators.skew import Lanes, salted_lookup
 
 BASE_URL = "https://store.invalid/archive/"
+LATEST_SHOWN = 50
 # Smaller objects hold little more than a header and aren't worth tracking.
 USEFUL_BYTES = 1024
 # Labels of the two lines of the repository's summary that carry its file count and size.
@@ -45,15 +47,32 @@ def parse_listing(lines: DataFrame) -> DataFrame:
 
 
 def parse_reports(reports: DataFrame) -> DataFrame:
-    """File count and size in bytes from the repository's summary texts; 0 where they can't be read."""
+    """Replace each summary's `report_text` by its `total_files` and `total_bytes`; 0 where they can't be read."""
 
     def value_of(label: str) -> Column:
         lines = F.regexp_extract_all("report_text", F.lit(rf"(?dm)^[^\S\n]*+{re.escape(label)}(.*)"))
         return F.try_element_at(lines, F.lit(-1))
 
-    values = reports.select("report_id", *named(files=value_of(FILES_LABEL), size=value_of(SIZE_LABEL)))
     total_files = F.regexp_extract("files", r"^\s*+(\d++)\s*+\z", 1).try_cast("long")
-    return values.select("report_id", *named(total_files=total_files, total_bytes=parse_size("size"))).fillna(0)
+    totals = {"total_files": total_files, "total_bytes": parse_size("size")}
+    return (
+        reports.withColumns({"files": value_of(FILES_LABEL), "size": value_of(SIZE_LABEL)})
+        .withColumns(totals)
+        .fillna(0, list(totals))
+        .drop("report_text", "files", "size")
+    )
+
+
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """What each process last learned about the repository, and how many summaries it has fetched."""
+    latest = reports.groupBy("process_id").agg(
+        *sql(
+            reports="count(*)",
+            last_sync_ts="max(report_ts)",
+            report_text="max_by(report_text, struct(report_ts, report_id))",
+        )
+    )
+    return parse_reports(latest).withColumn("size_text", size_text("total_bytes"))
 
 
 def object_url(base_url: str = BASE_URL) -> Column:
@@ -69,7 +88,17 @@ def flag_tracked(rows: DataFrame, tracked: DataFrame, path: str, flag: str) -> D
     )
 
 
-def untracked(objects: DataFrame, tracked: DataFrame) -> DataFrame:
+def tracked_by_name(tracked: DataFrame) -> DataFrame:
+    """Each tracked `file_name` with the least `tracked_path` that has it."""
+    return tracked.groupBy(file_name("tracked_path").alias("file_name")).agg(*sql(tracked_path="min(tracked_path)"))
+
+
+def untracked(objects: DataFrame, tracked: DataFrame, any_folder: bool = False) -> DataFrame:
+    """The objects whose path isn't tracked or, with `any_folder`, whose file name isn't."""
+    if any_folder:
+        with_names = objects.withColumn("file_name", file_name("object_name"))
+        matched = salted_lookup(with_names, tracked_by_name(tracked), "file_name")
+        return matched.where("tracked_path IS NULL").select(*objects.columns)
     return objects.join(tracked, F.expr("object_name = tracked_path"), "left_anti")
 
 
@@ -78,7 +107,7 @@ def reconcile_paths(objects: DataFrame, tracked: DataFrame) -> DataFrame:
     return objects.join(tracked, F.expr("object_name = tracked_path"), "full").select(
         *sql(
             full_path="coalesce(object_name, tracked_path)",
-            state="CASE WHEN tracked_path IS NULL THEN 'missing' WHEN object_name IS NULL THEN 'orphan' ELSE 'both' END",
+            state="if(tracked_path IS NULL, 'missing', if(object_name IS NULL, 'orphan', 'both'))",
         ),
         "size_bytes",
     )
@@ -134,7 +163,7 @@ def _newest_first(objects: DataFrame, limit: int) -> DataFrame:
     return objects.orderBy(newest).limit(limit).withColumn("list_position", F.row_number().over(Window.orderBy(newest)))
 
 
-def latest_objects(objects: DataFrame, limit: int = 50) -> DataFrame:
+def latest_objects(objects: DataFrame, limit: int = LATEST_SHOWN) -> DataFrame:
     """The newest objects by name, each with the count and size of all objects."""
     totals = objects.agg(F.struct(*sql(total_objects="count(*)", total_bytes="sum(size_bytes)"))).scalar()
     return (
@@ -144,16 +173,17 @@ def latest_objects(objects: DataFrame, limit: int = 50) -> DataFrame:
     )
 
 
-def missing_objects(objects: DataFrame, tracked: DataFrame, limit: int | None = None) -> DataFrame:
+def missing_objects(
+    objects: DataFrame, tracked: DataFrame, limit: int | None = None, any_folder: bool = False
+) -> DataFrame:
     """The untracked objects, newest name first. `total_missing` counts all of them despite a limit."""
-    missing = untracked(objects, tracked).select("object_name", "size_bytes", "updated_ts")
+    missing = untracked(objects, tracked, any_folder).select("object_name", "size_bytes", "updated_ts")
     if limit is None:
         listed, total_missing = number_rows(missing, [F.desc("object_name")], "list_position")
     else:
         listed, total_missing = _newest_first(missing, limit), missing.count()
-    return listed.select(
-        "object_name", *sql(list_position="bigint(list_position)"), *_for_display(), *sql(total_missing=f"{total_missing}L")
-    )
+    position, total = sql(list_position="bigint(list_position)", total_missing=f"{total_missing}L")
+    return listed.select("object_name", position, *_for_display(), total)
 
 
 def catalogue(objects: DataFrame, tracked: DataFrame, base_url: str = BASE_URL) -> DataFrame:
@@ -167,13 +197,21 @@ def catalogue(objects: DataFrame, tracked: DataFrame, base_url: str = BASE_URL)
     )
 
 
-def _with_targets(objects: DataFrame, tracked: DataFrame, base_url: str) -> DataFrame:
-    """Where each object is to be tracked: under the year in its name, or else under its own path."""
+def _target_path() -> Column:
+    """Where an object is to be tracked: under the year in its name, or else under its own path."""
     name = file_name("object_name")
     year = F.regexp_extract(name, rf"{STEM}(\d{{4}})", 1)
-    target = F.when(year != "", F.concat(F.lit(PUBLISHED_PREFIX), year, F.lit("/"), name)).otherwise(F.col("object_name"))
-    targets = objects.select("object_name", "size_bytes", *named(url=object_url(base_url), target_path=target))
-    return flag_tracked(targets, tracked, "target_path", "already_tracked")
+    return F.when(year != "", F.concat(F.lit(PUBLISHED_PREFIX), year, F.lit("/"), name)).otherwise(F.col("object_name"))
+
+
+def _plan_targets(chosen: DataFrame, objects: DataFrame, tracked: DataFrame, base_url: str) -> DataFrame:
+    """URL, target path and `already_tracked` for the `chosen` ones among the objects."""
+    planned = ["object_name", "size_bytes", *named(url=object_url(base_url), target_path=_target_path())]
+    lanes = Lanes.of(objects.select(*planned), "target_path")
+    known = tracked.selectExpr("tracked_path AS target_path", "true AS is_known")
+    return lanes.look_up(chosen.select(*planned), known).selectExpr(
+        "object_name", "size_bytes", "url", "target_path", "is_known IS NOT NULL AS already_tracked"
+    )
 
 
 def plan_missing(
@@ -183,7 +221,7 @@ def plan_missing(
     missing = untracked(objects.where(F.col("size_bytes") >= USEFUL_BYTES), tracked)
     if limit is not None:
         missing = _newest_first(missing, limit)
-    return _with_targets(missing, tracked, base_url)
+    return _plan_targets(missing, objects, tracked, base_url)
 
 
 def plan_requested(
@@ -197,18 +235,15 @@ def plan_requested(
     typed = F.col("requested_name")
     full_name = F.when(typed.startswith(prefix), typed).otherwise(F.concat(F.lit(prefix), typed))
     wanted = requests.select("request_id", full_name.alias("object_name"))
-    return (
-        Lanes.of(wanted, "object_name")
-        .look_up(wanted, _with_targets(objects, tracked, base_url))
-        .selectExpr(
-            "request_id", "object_name", "url IS NOT NULL AS found", "size_bytes", "url", "target_path", "already_tracked"
-        )
+    found = objects.join(wanted.select("object_name").distinct(), "object_name", "left_semi")
+    return salted_lookup(wanted, _plan_targets(found, objects, tracked, base_url), "object_name").selectExpr(
+        "request_id", "object_name", "url IS NOT NULL AS found", "size_bytes", "url", "target_path", "already_tracked"
     )
 
 
 def location_stats(tracked: DataFrame, files: DataFrame, bucket_objects: DataFrame) -> DataFrame:
     """One row: how many tracked files are held locally or only remotely, and their total size."""
-    local = files.selectExpr("file_path AS tracked_path", "NOT is_link AND source IS NOT NULL AS is_local", "stored_bytes")
+    local = files.select(*sql(tracked_path="file_path", is_local="NOT is_link AND source IS NOT NULL"), "stored_bytes")
     remote = bucket_objects.selectExpr("object_name AS tracked_path", "size_bytes")
     return (
         tracked.join(local, "tracked_path", "left")
@@ -224,14 +259,14 @@ def location_stats(tracked: DataFrame, files: DataFrame, bucket_objects: DataFra
     )
 
 
-def _dated(objects: DataFrame) -> DataFrame:
-    return objects.withColumn("name_time", name_time("object_name")).where("name_time IS NOT NULL")
+def _dated(rows: DataFrame, path: str) -> DataFrame:
+    return rows.withColumn("name_time", computed_once(name_time(path))).where("name_time IS NOT NULL")
 
 
 def coverage_gaps(objects: DataFrame) -> DataFrame:
     """The runs of hours without an object of useful size, between hours that have one."""
     hours = (
-        _dated(objects)
+        _dated(objects, "object_name")
         .groupBy(hour_start("name_time").alias("hour"))
         .agg(*sql(is_covered=f"max(size_bytes) >= {USEFUL_BYTES}", objects="count(*)"))
     )
@@ -253,12 +288,12 @@ def coverage_gaps(objects: DataFrame) -> DataFrame:
 
 def storage_growth(objects: DataFrame, tracked: DataFrame) -> DataFrame:
     """Objects and bytes per day of their names, and the part whose file name isn't tracked anywhere."""
-    names = objects.groupBy(file_name("object_name").alias("object_name")).agg(
+    names = objects.groupBy(file_name("object_name").alias("file_name")).agg(
         *sql(objects="count(*)", size_bytes="sum(size_bytes)")
     )
-    tracked_names = tracked.select(file_name("tracked_path").alias("tracked_path")).distinct()
     return (
-        flag_tracked(_dated(names), tracked_names, "object_name", "is_tracked")
+        _dated(names, "file_name")
+        .join(tracked_by_name(tracked).selectExpr("file_name", "true AS is_tracked"), "file_name", "left")
         .groupBy(utc_date("name_time").alias("name_day"))
         .agg(
             *sql(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearsay.functions import envelopes
 from hearsay.functions.binary import byte_count, digest
 from hearsay.functions.clock import utc_date
-from hearsay.functions.columns import named
+from hearsay.functions.columns import computed_once, named
 from hearsay.functions.messages import is_relayable, is_valid, is_wrapped, message_type, prefix_hex
 
 
@@ -23,9 +23,7 @@ def _measure_envelopes(feed: DataFrame) -> DataFrame:
 
 def with_payload(feed: DataFrame) -> DataFrame:
     """Add `payload`: the message in a sound envelope, else a valid `body` itself, else null."""
-    # Filters aren't pushed through a generator. Without it, each later mention of the payload
-    # in a filter would be replaced by its own copy of the whole envelope parser.
-    payload = F.explode(F.array(envelopes.payload("body")))
+    payload = computed_once(envelopes.payload("body"))
     return _measure_envelopes(feed).withColumn("payload", payload).drop(*envelopes.measuring_steps("body"))
 
 

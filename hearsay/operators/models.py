@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hearsay.functions.clock import utc_hour
 from hearsay.functions.columns import sql
 from hearsay.operators.skew import OrderedGroups, running_sum
-from hearsay.runtime import checkpoint
+from hearsay.runtime import checkpoint_counting
 
 # Sizes, as powers of two, at which the effect of a file's size on its upload may bend.
 SIZE_KNOTS = (10, 17, 20, 24)
@@ -77,10 +77,9 @@ def train_failure_model(examples: DataFrame) -> LogisticRegressionModel | None:
 
 def score_attempts(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     """`attempt_id`, `failed` and `failure_probability`, which is one half without a model."""
-    terms = ["0D"]
-    if model:
-        terms = [f"{model.intercept}D", *(f"{weight}D * features[{at}]" for at, weight in enumerate(model.coefficients))]
-    return examples.select("attempt_id", "failed", *sql(failure_probability=f"1 / (1 + exp(-({' + '.join(terms)})))"))
+    intercept, weights = (model.intercept, model.coefficients) if model else (0, [])
+    odds = " + ".join([f"{intercept}D", *(f"{weight}D * features[{at}]" for at, weight in enumerate(weights))])
+    return examples.select("attempt_id", "failed", *sql(failure_probability=f"1 / (1 + exp(-({odds})))"))
 
 
 def prediction_quality(scored: DataFrame) -> DataFrame:
@@ -88,7 +87,11 @@ def prediction_quality(scored: DataFrame) -> DataFrame:
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="failure_probability")
     area = evaluator.evaluate(scored.withColumn("label", F.expr("double(failed)")))
     return scored.agg(
-        *sql(attempts="count(*)", failures="count_if(failed)", brier_score="avg(pow(failure_probability - int(failed), 2))")
+        *sql(
+            attempts="count(*)",
+            failures="count_if(failed)",
+            brier_score="avg(pow(failure_probability - int(failed), 2))",
+        )
     ).withColumn("roc_area", F.when(F.expr("failures BETWEEN 1 AND attempts - 1"), area))
 
 
@@ -110,16 +113,15 @@ def cluster(
     """
     spark = rows.sparkSession
     centre_schema = "cluster_id int, feature string, scaled_centre double, centre double, mean double, spread double"
-    rows = checkpoint(rows)
-    [scaling] = rows.agg(
-        *sql(**{name: f"struct(avg({value}), stddev_pop({value}))" for name, value in features.items()}, size="count(*)")
-    ).collect()
-    if not scaling.size:
+    rows, size = checkpoint_counting(rows)
+    if not size:
         return Clustering(rows.withColumn("cluster_id", F.lit(0)), spark.createDataFrame([], centre_schema))
 
-    varying = [name for name in features if scaling[name][1] > _NO_SPREAD]
+    moments = {name: f"struct(avg({value}) AS mean, stddev_pop({value}) AS spread)" for name, value in features.items()}
+    [scaling] = rows.agg(*sql(**moments)).collect()
+    varying = [name for name in features if scaling[name].spread > _NO_SPREAD]
     scaled = [
-        (F.expr(value) - scaling[name][0]) / scaling[name][1] if name in varying else F.lit(0.0)
+        (F.expr(value) - scaling[name].mean) / scaling[name].spread if name in varying else F.lit(0.0)
         for name, value in features.items()
     ]
     points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
@@ -127,11 +129,11 @@ def cluster(
     for seed in range(starts):
         model = KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster_id").fit(points)
         attempts.append((model.summary.trainingCost, seed, model))
-        if attempts[-1][0] <= (1 - explained) * scaling.size * len(varying):
+        if attempts[-1][0] <= (1 - explained) * size * len(varying):
             break
     _, _, best = min(attempts)
     centres = [
-        (cluster_id, name, value, scaling[name][0] + value * scaling[name][1], *scaling[name])
+        (cluster_id, name, value, scaling[name].mean + value * scaling[name].spread, *scaling[name])
         for cluster_id, centre in enumerate(best.clusterCenters())
         for name, value in zip(features, centre.tolist())
     ]

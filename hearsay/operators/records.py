@@ -83,10 +83,16 @@ def store_differences(seen: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def never_archived(seen: DataFrame, records: DataFrame) -> DataFrame:
+    """The rows of the store whose payload no archive holds."""
+    archived = records.select(digest("record").alias("archived")).distinct()
+    return seen.join(archived, digest("payload") == F.col("archived"), "left_anti")
+
+
 def daily_contents(loaded: DataFrame) -> DataFrame:
     """Files, records and bytes per `name_day` and `message_type` of a loaded record table."""
     return (
-        loaded.select("name_day", "message_type", "file_path", *named(digest=digest("record"), size=byte_count("record")))
+        loaded.withColumns({"digest": digest("record"), "size": byte_count("record")})
         .groupBy("name_day", "message_type")
         .agg(
             *sql(

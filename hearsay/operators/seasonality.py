@@ -92,7 +92,8 @@ def _hourly_mix(feed: DataFrame) -> DataFrame:
     deliveries = classify_deliveries(feed)
     kinds = {kind: f"count_if(message_type = '{kind}')" for kind in (*TYPE_CODES, WRAPPED_UNKNOWN, INVALID)}
     mix = (
-        deliveries.withColumns({"message_type": message_type("payload"), "lag": seconds_between("sent_ts", "arrival_ts")})
+        deliveries.withColumn("message_type", message_type("payload"))
+        .withColumn("lag", seconds_between("sent_ts", "arrival_ts"))
         .groupBy(hour_start("arrival_ts").alias("hour_start"))
         .agg(*sql(messages="count(*)", **kinds, lags="count(lag)", median_lag="percentile_approx(lag, 0.5, 1000)"))
     )
@@ -130,9 +131,7 @@ def detect_anomalies(feed: DataFrame, threshold: float = 5.0) -> DataFrame:
                                ELSE 2 * sqrt(support) * (asin(sqrt(observed)) - asin(sqrt(expected))) END"""
     return (
         _with_expected(_hourly_mix(feed), F.lit(True))
-        .selectExpr(
-            "hour_start", "messages", "expected", f"stack({len(signals)}, {', '.join(signals)}) AS (signal, observed, support)"
-        )
+        .selectExpr("*", f"stack({len(signals)}, {', '.join(signals)}) AS (signal, observed, support)")
         .where("support > 0")
         .withColumn("expected", F.expr(f"if(signal = 'volume', expected, median(observed) {by_signal})"))
         .withColumn("deviation", F.abs(F.expr(deviation)))

@@ -38,7 +38,11 @@ def distinct_over_spans(sketches: DataFrame) -> DataFrame:
     return sketches.select(
         "arrival_day",
         "deliveries",
-        *sql(distinct_day="hll_sketch_estimate(sketch)", distinct_week=estimate("6"), distinct_to_date=estimate("UNBOUNDED")),
+        *sql(
+            distinct_day="hll_sketch_estimate(sketch)",
+            distinct_week=estimate("6"),
+            distinct_to_date=estimate("UNBOUNDED"),
+        ),
     )
 
 

@@ -23,7 +23,7 @@ from hearsay.runtime import checkpoint_counting, task_count
 
 SLICE = "_slice"
 LANE = "_lane"
-UNSPLIT = -1
+_IS_HOT = "_is_hot"
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
 
@@ -134,15 +134,13 @@ class OrderedGroups:
     ) -> OrderedGroups:
         hot_groups, point, cuts = _sample_cuts(rows, keys, order, row_count)
         if not hot_groups:
-            return cls(rows.withColumn(SLICE, F.lit(UNSPLIT)), keys, order, False)
-        steps = [1 << power for power in reversed(range(hot_groups.total().bit_length()))]
-        binary_search = F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda found, step: F.when(point >= F.get(cuts, found + step - 1), found + step).otherwise(found),
-        )
-        slice_no = F.when(_is_hot(keys, hot_groups), binary_search).otherwise(UNSPLIT)
-        return cls(rows.withColumn(SLICE, slice_no), keys, order, True)
+            return cls(rows.withColumn(SLICE, F.lit(0)), keys, order, False)
+        # A binary search among the cuts, unrolled so that it compiles with the rest of the stage.
+        rows = rows.withColumns({_IS_HOT: _is_hot(keys, hot_groups), "_point": point, "_cuts": cuts, SLICE: F.lit(0)})
+        for power in reversed(range(hot_groups.total().bit_length())):
+            is_beyond = f"{_IS_HOT} AND _point >= get(_cuts, {SLICE} + {2**power - 1})"
+            rows = rows.withColumn(SLICE, F.expr(f"if({is_beyond}, {SLICE} + {2**power}, {SLICE})"))
+        return cls(rows.drop("_point", "_cuts"), keys, order, True)
 
     @classmethod
     def checkpointed(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -166,7 +164,7 @@ class OrderedGroups:
         carried = {name: scan.across_slices(F.col(name), across) for name, scan in scans.items()}
         # One row per slice of a hot group: at most twice the number of cuts, so safe to broadcast.
         carries = (
-            self.rows.where(F.col(SLICE) != UNSPLIT)
+            self.rows.where(_IS_HOT)
             .groupBy(*slice_key)
             .agg(*named(**summaries))
             .select(*slice_key, F.struct(*named(**carried)).alias("_carried"))
@@ -187,7 +185,7 @@ class OrderedGroups:
         return (
             starts.scan(run_no=row_number(), next_run=next_row("_position", *from_next))
             .rows.withColumn("run_length", F.expr("coalesce(next_run._position, _size + 1) - _position"))
-            .drop("_position", "_size", "_previous", SLICE)
+            .drop("_position", "_size", "_previous", SLICE, _IS_HOT)
         )
 
 
@@ -216,4 +214,10 @@ class Lanes:
 
     def look_up(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
         """Left join of `rows` with `lookup`, which has one row per key."""
-        return self.deal(rows).join(lookup.withColumn(LANE, F.explode(self.every())), [self.key, LANE], "left").drop(LANE)
+        in_every_lane = lookup.withColumn(LANE, F.explode(self.every()))
+        return self.deal(rows).join(in_every_lane, [self.key, LANE], "left").drop(LANE)
+
+
+def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_count: int | None = None) -> DataFrame:
+    """`Lanes.look_up` with the lanes that `rows` call for."""
+    return Lanes.of(rows, key, row_count).look_up(rows, lookup)

@@ -13,7 +13,9 @@ from hearsay.functions.columns import named, sql
 from hearsay.functions.framing import archive_bytes
 from hearsay.functions.messages import first_header
 from hearsay.operators.dedup import classify_deliveries, flag_stored
+from hearsay.operators.lookups import broadcast_if_few
 from hearsay.operators.skew import OrderedGroups, row_number, running_sum, whole_group
+from hearsay.runtime import checkpoint_counting
 
 SILENCE_SECONDS = 180
 RETENTION_SECONDS = (60, 3_600, 21_600, 86_400, 604_800)
@@ -126,21 +128,28 @@ def peer_contribution(feed: DataFrame) -> DataFrame:
         .groupBy("peer", "digest", "is_valid")
         .agg(*sql(deliveries="count(*)", first_seq="min(seq)"))
     )
-    # Neither branch filters `pairs`, so Spark reads the feed once and reuses its shuffle.
-    delivered = pairs.groupBy("peer").agg(
-        *sql(
-            deliveries="sum(deliveries)",
-            invalid_deliveries="sum(if(is_valid, 0, deliveries))",
-            distinct_payloads="count_if(is_valid)",
+    # One pass sums the pairs both per peer and per message; a message's row goes to its first peer.
+    sums = (
+        pairs.withColumn("sender", F.col("peer"))
+        .groupingSets([["sender"], ["digest"]], "sender", "digest")
+        .agg(
+            *sql(
+                peer="min_by(peer, first_seq)",
+                deliveries="sum(deliveries)",
+                invalid_deliveries="sum(if(is_valid, 0, deliveries))",
+                valid_pairs="count_if(is_valid)",
+            )
         )
     )
-    credited = (
-        pairs.groupBy("digest", "is_valid")
-        .agg(*sql(peer=f"coalesce(min_by(peer, first_seq), '{UNKNOWN_PEER}')", peers="count(*)"))
-        .groupBy("peer")
-        .agg(*sql(first_payloads="count_if(is_valid)", sole_payloads="count_if(is_valid AND peers = 1)"))
+    return sums.groupBy("peer").agg(
+        *sql(
+            deliveries="sum(deliveries) FILTER (WHERE digest IS NULL)",
+            invalid_deliveries="sum(invalid_deliveries) FILTER (WHERE digest IS NULL)",
+            distinct_payloads="sum(valid_pairs) FILTER (WHERE digest IS NULL)",
+            first_payloads="count_if(sender IS NULL AND valid_pairs > 0)",
+            sole_payloads="count_if(sender IS NULL AND valid_pairs = 1)",
+        )
     )
-    return delivered.join(credited, "peer", "left").fillna(0, ["first_payloads", "sole_payloads"])
 
 
 def activity_slots(feed: DataFrame, gap_seconds: int = SILENCE_SECONDS) -> DataFrame:
@@ -195,16 +204,19 @@ def silences(feed: DataFrame, status_ops: DataFrame, gap_seconds: int = SILENCE_
         )
         .where("silence_end IS NOT NULL")
     )
+    # Listing each gap under the days it touches turns the range condition into an equi-join.
+    day_of = {time: f"floor(unix_seconds({time}) / {DAY})" for time in ("silence_start", "silence_end", "op_ts")}
+    days = F.expr(f"explode(sequence({day_of['silence_start']}, {day_of['silence_end']}))")
+    gap_days, size = checkpoint_counting(gaps.withColumn("day", days))
     errors = (
         status_ops.where("service = 'bridge' AND op_kind = 'status' AND new_status = 'error'")
-        .select("op_seq", "op_ts", *sql(error_day=f"floor(unix_seconds(op_ts) / {DAY})"))
+        .select("op_seq", "op_ts", *sql(day=day_of["op_ts"]))
         .distinct()
+        .join(broadcast_if_few(gap_days, size), "day")
+        .where("op_ts >= silence_start AND op_ts < silence_end")
     )
-    # Listing each gap under the days it touches turns the range condition into an equi-join.
-    days = f"explode(sequence(floor(unix_seconds(silence_start) / {DAY}), floor(unix_seconds(silence_end) / {DAY})))"
     return (
-        gaps.withColumn("day", F.expr(days))
-        .join(errors, F.expr("day = error_day AND op_ts >= silence_start AND op_ts < silence_end"), "left")
+        gap_days.unionByName(errors, allowMissingColumns=True)
         .groupBy("silence_start", "silence_end")
         .agg(*named(silence_seconds=seconds_between("silence_start", "silence_end"), bridge_errors=F.count("op_seq")))
     )

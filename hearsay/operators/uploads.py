@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from hearsay.functions.columns import sql
 from hearsay.functions.names import BZIP2_SUFFIX, COMPRESSED_SUFFIX, PLAIN_SUFFIX, PUBLISHED_PREFIX, STEM, file_name
+from hearsay.operators.inventory import tracked_by_name
 from hearsay.operators.numbering import number_rows
+from hearsay.operators.skew import salted_lookup
 from hearsay.runtime import checkpoint
 from hearsay.sources.archives import with_md5
 
@@ -60,6 +62,16 @@ def verify_checksums(files: DataFrame, bucket_objects: DataFrame) -> DataFrame:
     return local.join(listed, "object_name", "left").select(*local.columns, *sql(outcome=outcome))
 
 
+def droppable_copies(verified: DataFrame, tracked: DataFrame) -> DataFrame:
+    """The rows of `verify_checksums` that are safe to drop locally, with the path that tracks each."""
+    sound = verified.where("outcome = 'verified'").withColumn("file_name", file_name("file_path"))
+    return (
+        salted_lookup(checkpoint(sound), tracked_by_name(tracked), "file_name")
+        .where("tracked_path IS NOT NULL")
+        .selectExpr("file_path", "object_name", "tracked_path", "local_bytes AS freed_bytes")
+    )
+
+
 def failed_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.where("NOT succeeded").select("run_id", "attempt_id", "attempt_ts", "file_name", "error_text")
 
@@ -83,7 +95,7 @@ def run_outcomes(attempts: DataFrame) -> DataFrame:
         .selectExpr(
             "* EXCEPT (failed_files)",
             "if(failures = 0, 'running', 'error') AS status",
-            "if(failures = 0, NULL, format_string('Processed %d files, %d failed', successes, failures)) AS status_text",
+            "if(failures = 0, NULL, printf('Processed %d files, %d failed', successes, failures)) AS status_text",
             "failed_files",
         )
     )

@@ -25,7 +25,9 @@ def read_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_path",
         "record_no",
         "byte_offset",
-        *named(record_bytes=byte_count("record"), record_sha256=sha256_hex("record"), message_type=message_type("record")),
+        byte_count("record").alias("record_bytes"),
+        sha256_hex("record").alias("record_sha256"),
+        message_type("record").alias("message_type"),
         "name_time",
     )
 
@@ -38,7 +40,8 @@ def audit_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_archives_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the sound archives into a record table, quarantine the others, and summarise the table."""
-    return records.daily_contents(maintenance.load_strict(load_files(spark, tables_dir), scratch_folder(spark, "loaded")))
+    loaded = maintenance.load_strict(load_files(spark, tables_dir), scratch_folder(spark, "loaded"))
+    return records.daily_contents(loaded)
 
 
 def recompress_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,9 +61,8 @@ def rebuild_store_from_archives(spark: SparkSession, tables_dir: str) -> DataFra
     """Rebuild a lost store from the archives."""
     folder = scratch_folder(spark, "rebuilt")
     store = maintenance.rebuild_store(load_files(spark, tables_dir), f"{folder}/store", f"{folder}/damaged")
-    return store.select(
-        "message_id", *named(payload_sha256=to_hex("digest"), payload_bytes=byte_count("payload")), "file_path", "record_no"
-    )
+    described = named(payload_sha256=to_hex("digest"), payload_bytes=byte_count("payload"))
+    return store.select("message_id", *described, "file_path", "record_no")
 
 
 def compare_store_with_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,6 +70,14 @@ def compare_store_with_archives(spark: SparkSession, tables_dir: str) -> DataFra
     return records.store_differences(SEEN.load(spark, tables_dir), archives.read_records(load_files(spark, tables_dir)))
 
 
+def recover_unarchived_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the stored messages that never reached an archive into new archives, and read those back."""
+    seen, files = SEEN.load(spark, tables_dir), load_files(spark, tables_dir)
+    written = maintenance.recover_unarchived(seen, files, scratch_folder(spark, "recovered"))
+    audits = archives.audit_archives(written)
+    return audits.selectExpr("file_path AS file_name", "records", "archive_bytes", "content_sha256")
+
+
 def archive_repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the records that the archives hold more than once."""
     return records.repeated_records(archives.read_records(load_files(spark, tables_dir)))
@@ -105,7 +115,7 @@ def extract_archive_range(
     type_name: str = CHANNEL_UPDATE,
 ) -> DataFrame:
     """Extract one message type for a range of time, as a data set for a study."""
-    extract = exports.extract_range(load_files(spark, tables_dir), start, end, type_name, scratch_folder(spark, "extract"))
-    return extract.select(
-        *named(record_sha256=sha256_hex("record"), record_bytes=byte_count("record")), "name_time", "file_path", "record_no"
-    )
+    files, path = load_files(spark, tables_dir), scratch_folder(spark, "extract")
+    extract = exports.extract_range(files, start, end, type_name, path)
+    described = named(record_sha256=sha256_hex("record"), record_bytes=byte_count("record"))
+    return extract.select(*described, "name_time", "file_path", "record_no")

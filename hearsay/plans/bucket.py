@@ -32,6 +32,11 @@ def parse_repository_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.parse_reports(REPOSITORY_REPORTS.load(spark, tables_dir))
 
 
+def syncer_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show for each process the repository's file count and size as of its latest summary."""
+    return inventory.latest_reports(REPOSITORY_REPORTS.load(spark, tables_dir))
+
+
 def sync_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report how much of the bucket the repository tracks."""
     return inventory.sync_status(_objects(spark, tables_dir), parse_tracked_listing(spark, tables_dir))
@@ -94,6 +99,12 @@ def verify_object_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.verify_checksums(load_files(spark, tables_dir), BUCKET_OBJECTS.load(spark, tables_dir))
 
 
+def plan_local_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the local archives that can go, because the bucket has the same bytes and they are tracked."""
+    verified = verify_object_checksums(spark, tables_dir)
+    return uploads.droppable_copies(verified, parse_tracked_listing(spark, tables_dir))
+
+
 def plan_pending_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preview which files the uploader would compress and upload."""
     return uploads.upload_plan(load_files(spark, tables_dir))

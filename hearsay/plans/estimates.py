@@ -37,7 +37,8 @@ def approx_seen_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = SEEN.load(spark, tables_dir).select(*named(digest=digest("payload")))
     seen_filter = write_table(sketches.build_seen_filter(stored), scratch_folder(spark, "filter"))
     firsts = first_deliveries(normalise(FEED.load(spark, tables_dir)), ["digest"])
-    return sketches.screen(firsts, seen_filter).select(*named(payload_sha256=to_hex("digest")), "first_seq", "maybe_seen")
+    screened = sketches.screen(firsts, seen_filter)
+    return screened.select(*named(payload_sha256=to_hex("digest")), "first_seq", "maybe_seen")
 
 
 def forecast_hourly_volume(
@@ -54,7 +55,8 @@ def forecast_hourly_volume(
 
 def predict_upload_failure(spark: SparkSession, tables_dir: str, cut: datetime = datetime(2024, 12, 10)) -> DataFrame:
     """Learn from earlier uploads which of the later attempts are likely to fail."""
-    return learning.train_upload_model(UPLOAD_ATTEMPTS.load(spark, tables_dir), cut, scratch_folder(spark, "upload-model"))
+    attempts = UPLOAD_ATTEMPTS.load(spark, tables_dir)
+    return learning.train_upload_model(attempts, cut, scratch_folder(spark, "upload-model"))
 
 
 def cluster_channel_behaviour(spark: SparkSession, tables_dir: str) -> DataFrame:

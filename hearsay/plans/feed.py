@@ -44,9 +44,9 @@ def envelope_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reduce the feed to its distinct messages, each with its first delivery."""
-    about = ["message_type", "payload_bytes"]
-    firsts = dedup.first_deliveries(_messages(spark, tables_dir), ["digest", *about], ["arrival_ts", "sent_ts"])
-    return firsts.select(*named(payload_sha256=to_hex("digest")), "first_seq", "arrival_ts", "sent_ts", *about, "deliveries")
+    about, times = ["message_type", "payload_bytes"], ["arrival_ts", "sent_ts"]
+    firsts = dedup.first_deliveries(_messages(spark, tables_dir), ["digest", *about], times)
+    return firsts.select(*named(payload_sha256=to_hex("digest")), "first_seq", *times, *about, "deliveries")
 
 
 def dedup_dropped_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,6 +54,12 @@ def dedup_dropped_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.dropped_repeats(_messages(spark, tables_dir))
 
 
+def dedup_against_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preview which messages of the feed the store would take as new, without writing anything."""
+    new = dedup.unseen(_messages(spark, tables_dir), SEEN.load(spark, tables_dir))
+    return new.select(*named(payload_sha256=to_hex("digest")), "first_seq", "arrival_ts", "payload_bytes", "deliveries")
+
+
 def append_seen_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed into a copy of the store, giving new payloads consecutive ids."""
     store = SeenStore(spark, scratch_folder(spark, "store")).seed(SEEN.load(spark, tables_dir))

@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from hearsay.functions.binary import sha256_hex, to_hex
 from hearsay.functions.columns import named, sql
 from hearsay.functions.messages import CHANNEL_ANNOUNCEMENT, CHANNEL_UPDATE
-from hearsay.jobs.exports import export_decoded
+from hearsay.jobs.exports import export_decoded, snapshot_network
 from hearsay.operators import channels, graph
+from hearsay.operators.betweenness import estimate_betweenness
 from hearsay.operators.messages import normalise
-from hearsay.operators.records import files_between
 from hearsay.runtime import checkpoint, scratch_folder
-from hearsay.sources.archives import read_records
 from hearsay.sources.files import load_files
 from hearsay.sources.tables import FEED, SEEN
 
 
 def _collected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalise(FEED.load(spark, tables_dir)).select("payload").union(SEEN.load(spark, tables_dir).select("payload"))
+    delivered = normalise(FEED.load(spark, tables_dir))
+    return delivered.select("payload").union(SEEN.load(spark, tables_dir).select("payload"))
 
 
 def _announced_network(spark: SparkSession, tables_dir: str) -> graph.Graph:
@@ -49,8 +49,7 @@ def node_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def network_snapshot(spark: SparkSession, tables_dir: str, moment: datetime = datetime(2025, 1, 4)) -> DataFrame:
     """Reconstruct the network as it stood at a moment, from the archives begun before it."""
-    records = read_records(files_between(load_files(spark, tables_dir), None, moment))
-    return channels.network_at(records.selectExpr("record AS payload"), moment)
+    return snapshot_network(load_files(spark, tables_dir), moment)
 
 
 def channel_policy_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,17 +70,19 @@ def unannounced_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the announced network into its main body and its islands."""
     components = graph.connected_components(_announced_network(spark, tables_dir))
-    return components.select(*named(node_id=to_hex("node"), component_id=to_hex("component")), "component_nodes", "neighbours")
+    ids = named(node_id=to_hex("node"), component_id=to_hex("component"))
+    return components.select(*ids, "component_nodes", "neighbours")
 
 
 def node_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank the nodes of the announced network by PageRank."""
-    return graph.pagerank(_announced_network(spark, tables_dir)).select(*named(node_id=to_hex("node")), "neighbours", "score")
+    ranked = graph.pagerank(_announced_network(spark, tables_dir))
+    return ranked.select(*named(node_id=to_hex("node")), "neighbours", "score")
 
 
 def approx_node_betweenness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate the share of shortest paths through each node, a measure of centralisation."""
-    estimates = graph.betweenness(_announced_network(spark, tables_dir))
+    estimates = estimate_betweenness(channels.neighbour_arcs(SEEN.load(spark, tables_dir)))
     return estimates.select(*named(node_id=to_hex("node")), "neighbours", "betweenness")
 
 

@@ -29,7 +29,8 @@ def _store(spark: SparkSession, tables_dir: str) -> SeenStore:
 
 def stream_feed_to_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole collector as a service, and read the records back from the bucket."""
-    service = stages.CollectorService(_store(spark, tables_dir), scratch_folder(spark, "data"), scratch_folder(spark, "bucket"))
+    folder = scratch_folder(spark, "collector")
+    service = stages.CollectorService(_store(spark, tables_dir), f"{folder}/data", f"{folder}/bucket")
     replay(FEED.load(spark, tables_dir), service.start, "seq")
     service.close()
     return read_records(service.uploader.published(), strict=True).select(
@@ -102,7 +103,8 @@ def stream_replay_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _forwarded(spark: SparkSession, tables_dir: str, retention: str | None) -> DataFrame:
     forwarder = Forwarder(spark, scratch_folder(spark, "forwarder"), retention)
     replay(FEED.load(spark, tables_dir), forwarder.start, "seq")
-    return forwarder.forwarded().withColumns({"payload_sha256": sha256_hex("body"), "message_type": message_type("body")})
+    described = {"payload_sha256": sha256_hex("body"), "message_type": message_type("body")}
+    return forwarder.forwarded().withColumns(described)
 
 
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -136,4 +136,36 @@ services AS (
            count(*) FILTER (op_kind = 'message') AS message_count,
            arg_max(op_ts, op_seq) FILTER (op_kind = 'message') AS last_message_ts
     FROM service_ops GROUP BY process_id, service
+),
+report_totals AS (
+    SELECT report_id,
+           coalesce(if(regexp_full_match(files, '\d+'), try_cast(files AS BIGINT), NULL), 0) AS total_files,
+           coalesce(if(len(words) = 2 AND regexp_full_match(words[1], '\d+(\.\d+)?'),
+                       try_cast(floor(try_cast(words[1] AS DOUBLE) * pow(1024, unit_power)) AS BIGINT), NULL), 0)
+               AS total_bytes
+    FROM (
+        SELECT report_id,
+               [trim(regexp_replace(line, '[\t\x0b\f\r]', chr(9), 'g'), ' ' || chr(9))
+                FOR line IN string_split(report_text, chr(10))] AS lines,
+               trim([line[31:] FOR line IN lines IF line LIKE 'annexed files in working tree:%'][-1], ' ' || chr(9)) AS files,
+               regexp_extract_all(
+                   [line[39:] FOR line IN lines IF line LIKE 'size of annexed files in working tree:%'][-1], '[^ \t]+'
+               ) AS words,
+               coalesce(list_position(['KB', 'MB', 'GB', 'TB'], upper(words[2])), 0) AS unit_power
+        FROM repository_reports
+    )
+),
+checksums AS (
+    SELECT held.*,
+           CASE WHEN listed.object_name IS NULL THEN 'not_uploaded'
+                WHEN size_bytes != local_bytes THEN 'size_differs'
+                WHEN md5_hash IS NULL OR md5_hash = '' THEN 'no_checksum'
+                WHEN md5_hash != local_md5 THEN 'checksum_differs'
+                ELSE 'verified' END AS outcome
+    FROM (
+        SELECT file_path, 'daily/' || split_part(file_path, '/', -1) AS object_name,
+               octet_length(file_content) AS local_bytes, to_base64(unhex(md5(file_content))) AS local_md5
+        FROM archive_files WHERE file_content IS NOT NULL AND file_path LIKE '%.gsp.bz2'
+    ) AS held
+    LEFT JOIN bucket_objects AS listed ON held.object_name = listed.object_name
 )

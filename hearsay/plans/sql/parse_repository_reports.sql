@@ -1,16 +1 @@
-SELECT report_id,
-       coalesce(if(regexp_full_match(files, '\d+'), try_cast(files AS BIGINT), NULL), 0) AS total_files,
-       coalesce(if(len(words) = 2 AND regexp_full_match(words[1], '\d+(\.\d+)?'),
-                   try_cast(floor(try_cast(words[1] AS DOUBLE) * pow(1024, unit_power)) AS BIGINT), NULL), 0)
-           AS total_bytes
-FROM (
-    SELECT report_id,
-           [trim(regexp_replace(line, '[\t\x0b\f\r]', chr(9), 'g'), ' ' || chr(9))
-            FOR line IN string_split(report_text, chr(10))] AS lines,
-           trim([line[31:] FOR line IN lines IF line LIKE 'annexed files in working tree:%'][-1], ' ' || chr(9)) AS files,
-           regexp_extract_all(
-               [line[39:] FOR line IN lines IF line LIKE 'size of annexed files in working tree:%'][-1], '[^ \t]+'
-           ) AS words,
-           coalesce(list_position(['KB', 'MB', 'GB', 'TB'], upper(words[2])), 0) AS unit_power
-    FROM repository_reports
-)
+SELECT report_id, total_files, total_bytes FROM report_totals

@@ -1,12 +1 @@
-SELECT held.*,
-       CASE WHEN listed.object_name IS NULL THEN 'not_uploaded'
-            WHEN size_bytes != local_bytes THEN 'size_differs'
-            WHEN md5_hash IS NULL OR md5_hash = '' THEN 'no_checksum'
-            WHEN md5_hash != local_md5 THEN 'checksum_differs'
-            ELSE 'verified' END AS outcome
-FROM (
-    SELECT file_path, 'daily/' || split_part(file_path, '/', -1) AS object_name,
-           octet_length(file_content) AS local_bytes, to_base64(unhex(md5(file_content))) AS local_md5
-    FROM archive_files WHERE file_content IS NOT NULL AND file_path LIKE '%.gsp.bz2'
-) AS held
-LEFT JOIN bucket_objects AS listed ON held.object_name = listed.object_name
+SELECT file_path, object_name, local_bytes, local_md5, outcome FROM checksums

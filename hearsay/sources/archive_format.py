@@ -1,0 +1,72 @@
+"""Archives as a Spark data source, for `spark.read` and SQL.
+
+    spark.dataSource.register(ArchiveFormat)
+    spark.read.format("gsp").load("s3a://bucket/daily")
+    spark.sql("CREATE TEMPORARY VIEW records USING gsp OPTIONS (path '/data/daily', strict true)")
+
+The rows are those of `read_records` without the name time. A path without a scheme is taken to be
+mounted on every machine.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from urllib.parse import urlparse
+
+import pyarrow as pa
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
+
+from hearsay.functions.names import COMPRESSED_SUFFIX, PLAIN_SUFFIX
+from hearsay.sources.archive_walk import OK, ArchiveWalk, prepend
+from hearsay.sources.files import folder_entries
+
+PARTITION_BYTES = 16 << 20
+# What opening a file costs, in bytes read, so that a partition doesn't get endless tiny files.
+OPENING_BYTES = 64 << 10
+
+
+@dataclass
+class ArchiveGroup(InputPartition):
+    file_paths: list[str] = field(default_factory=list)
+    cost: int = 0
+
+
+class ArchiveReader(DataSourceReader):
+    def __init__(self, options: Mapping[str, str]):
+        path = options["path"].rstrip("/")
+        self._root = path if urlparse(path).scheme else f"file:{os.path.abspath(path)}"
+        self._strict = options.get("strict", "false").lower() == "true"
+
+    def partitions(self) -> list[ArchiveGroup]:
+        groups = [ArchiveGroup()]
+        for entry in folder_entries(self._root, "", recursive=True):
+            if entry["stored_bytes"] is not None and entry["file_path"].endswith((PLAIN_SUFFIX, COMPRESSED_SUFFIX)):
+                if groups[-1].cost >= PARTITION_BYTES:
+                    groups.append(ArchiveGroup())
+                groups[-1].file_paths.append(entry["file_path"])
+                groups[-1].cost += entry["stored_bytes"] + OPENING_BYTES
+        return groups
+
+    def read(self, partition: ArchiveGroup) -> Iterator[pa.RecordBatch]:
+        for file_path in partition.file_paths:
+            walk = ArchiveWalk(file_path, f"{self._root}/{file_path}")
+            blocks = walk.verified_blocks()
+            if self._strict and walk.verdict != OK:
+                raise ValueError(f"damaged archive: {file_path} {walk.verdict}")
+            for block in blocks:
+                yield prepend({"file_path": pa.scalar(file_path), "verdict": pa.scalar(walk.verdict)}, block)
+
+
+class ArchiveFormat(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "gsp"
+
+    def schema(self) -> str:
+        return "file_path string, verdict string, record_no bigint, byte_offset bigint, record binary"
+
+    def reader(self, schema: StructType) -> ArchiveReader:
+        return ArchiveReader(self.options)

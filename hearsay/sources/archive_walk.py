@@ -51,6 +51,12 @@ def decompress(chunks: Iterator[bytes]) -> Iterator[bytes]:
             return
 
 
+def prepend(constants: dict[str, pa.Scalar], block: pa.RecordBatch) -> pa.RecordBatch:
+    """The block with a leading column for each fact about its file."""
+    repeated = [pa.repeat(value, len(block)) for value in constants.values()]
+    return pa.record_batch([*repeated, *block.columns], [*constants, *block.column_names])
+
+
 def _find_bounds(data: bytes) -> tuple[list[int], int | None]:
     """Where prefixes and records start and end in `data`, which starts at a prefix.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearsay.functions.names import is_archive_path, name_time
-from hearsay.sources.archive_walk import BAD_COMPRESSION, OK, ArchiveWalk, decompress
+from hearsay.sources.archive_walk import BAD_COMPRESSION, OK, ArchiveWalk, decompress, prepend
 from hearsay.sources.files import holds_content, list_folder, spread
 from hearsay.storage import read_chunks
 
@@ -52,7 +52,7 @@ def archives_among(files: DataFrame) -> DataFrame:
     return held.withColumn("name_time", name_time("file_path"))
 
 
-def scan_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of `SCAN_SCHEMA` for batches of `file_path`, `name_time` and `source`."""
     for batch in batches:
         for path, time, source in zip(batch["file_path"], batch["name_time"], batch["source"]):
@@ -60,14 +60,9 @@ def scan_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = walk.verified_blocks()
             about_file = {"file_path": path, "name_time": time, "verdict": pa.scalar(walk.verdict)}
             for block in blocks:
-                yield _prepend(about_file, block)
+                yield prepend(about_file, block)
             if walk.verdict != OK:
-                yield _prepend(about_file, _NO_RECORD)
-
-
-def _prepend(constants: dict[str, pa.Scalar], block: pa.RecordBatch) -> pa.RecordBatch:
-    repeated = [pa.repeat(value, len(block)) for value in constants.values()]
-    return pa.record_batch([*repeated, *block.columns], [*constants, *block.column_names])
+                yield prepend(about_file, _NO_RECORD)
 
 
 def scan_archives(files: DataFrame) -> DataFrame:
@@ -76,7 +71,7 @@ def scan_archives(files: DataFrame) -> DataFrame:
     `records_of` and `damage_of` take the two kinds apart.
     """
     archives = archives_among(files).select("file_path", "name_time", "source")
-    return spread(archives).mapInArrow(scan_batches, SCAN_SCHEMA)
+    return spread(archives).mapInArrow(_scan_batches, SCAN_SCHEMA)
 
 
 def records_of(scan: DataFrame) -> DataFrame:

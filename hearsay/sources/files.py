@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from hearsay.functions.columns import sql
 from hearsay.runtime import checkpoint, task_count
 from hearsay.sources.tables import ARCHIVE_FILES
 from hearsay.storage import STAGING_PREFIX, Folder, resolve
@@ -91,7 +92,8 @@ def _remote_entries(system: arrow_fs.FileSystem, path: str) -> Iterator[tuple[st
         yield entry.base_name, facts
 
 
-def _entries(root: str, folder: str, recursive: bool) -> Iterator[dict]:
+def folder_entries(root: str, folder: str, recursive: bool) -> Iterator[dict]:
+    """The entries of `folder` under the location `root`, for use where there is no session."""
     system, path = resolve(f"{root}/{folder}")
     is_local = isinstance(system, arrow_fs.LocalFileSystem)
     for name, facts in _local_entries(path) if is_local else _remote_entries(system, path):
@@ -99,7 +101,7 @@ def _entries(root: str, folder: str, recursive: bool) -> Iterator[dict]:
         if facts["is_folder"] and name.startswith(STAGING_PREFIX):
             continue
         if facts["is_folder"] and recursive:
-            yield from _entries(root, relative, recursive)
+            yield from folder_entries(root, relative, recursive)
         else:
             yield {"file_path": relative, **facts}
 
@@ -109,7 +111,7 @@ def _open_folders(batches: Iterable[pa.RecordBatch], root: str, recursive: bool)
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
         yield batch.filter(~is_folder).cast(_ENTRY_ARROW_SCHEMA)
         for folder in batch["file_path"].filter(is_folder).to_pylist():
-            entries = _entries(root, folder, recursive)
+            entries = folder_entries(root, folder, recursive)
             while some := list(islice(entries, _BATCH_ENTRIES)):
                 yield pa.RecordBatch.from_pylist(some, _ENTRY_ARROW_SCHEMA)
 
@@ -122,10 +124,7 @@ def list_folder(spark: SparkSession, path: str, subfolder: str = "") -> DataFram
     root = Folder(spark, path).location
     entries = spark.range(1, numPartitions=1).select(
         F.lit(subfolder.strip("/")).alias("file_path"),
-        F.expr("true AS is_folder"),
-        F.expr("false AS is_link"),
-        F.expr("timestamp(NULL) AS modified_ts"),
-        F.expr("bigint(NULL) AS stored_bytes"),
+        *sql(is_folder="true", is_link="false", modified_ts="timestamp(NULL)", stored_bytes="bigint(NULL)"),
     )
     for _ in range(PARALLEL_DEPTH - len([part for part in subfolder.split("/") if part])):
         entries = entries.mapInArrow(partial(_open_folders, root=root, recursive=False), _ENTRY_SCHEMA)
@@ -133,3 +132,28 @@ def list_folder(spark: SparkSession, path: str, subfolder: str = "") -> DataFram
     entries = entries.mapInArrow(partial(_open_folders, root=root, recursive=True), _ENTRY_SCHEMA)
     location = F.when(F.isnotnull("stored_bytes"), F.concat(F.lit(f"{root}/"), "file_path"))
     return checkpoint(entries.drop("is_folder")).withColumn("source", location)
+
+
+def _is_link(location: str) -> bool:
+    system, path = resolve(location)
+    return isinstance(system, arrow_fs.LocalFileSystem) and os.path.islink(path)
+
+
+def watch_folder(spark: SparkSession, path: str, subfolder: str = "") -> DataFrame:
+    """A stream of the files that appear under `path`, or under one subfolder of it.
+
+    Spark's file source does the watching. It reports each path once, and passes over empty files.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_link(locations: pa.Array) -> pa.Array:
+        return pa.array(map(_is_link, locations.to_pylist()), pa.bool_())
+
+    root = Folder(spark, path).location
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+    appeared = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+    return appeared.load(f"{root}/{subfolder}").select(
+        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
+        is_link("path").alias("is_link"),
+        *sql(modified_ts="modificationTime", stored_bytes="length", source="path"),
+    )

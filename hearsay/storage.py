@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -30,8 +31,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._spark = spark
-        self._to_path = context._jvm.org.apache.hadoop.fs.Path
+        self._java_class = partial(getattr, context._jvm)
+        self._to_path = self._java_class("org.apache.hadoop.fs.Path")
         given = self._to_path(str(path))
         self._system = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
@@ -41,7 +42,10 @@ class Folder:
         """The sorted names of the folder's entries; none if it doesn't exist."""
         if not self._system.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # Fetched as one text, `{path,path}`, because each entry alone would cost three calls into the JVM.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        joined = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{joined[1:-1]}".split(f",{self.location}/")[1:])
 
     def create(self) -> None:
         self._system.mkdirs(self._path)

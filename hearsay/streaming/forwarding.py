@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hearsay.functions.binary import digest
 from hearsay.operators.messages import normalise
 from hearsay.streaming.service import start_appending
 
+FORWARDED_SCHEMA = "seq bigint, arrival_ts timestamp, body binary"
+
+
+def _first_per_body(batches: Iterable[pa.RecordBatch], order: tuple[str, str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ordered = batch.sort_by([order])
+        yield ordered.take(pc.index_in(pc.unique(ordered["body"]), ordered["body"]))
+
+
+def _thinned(feed: DataFrame, order: tuple[str, str]) -> DataFrame:
+    """The feed's messages with their digest, less the copies that lie in the same Arrow batch.
+
+    Streaming deduplication has no map-side step of its own. Without this one, all copies of a
+    flooding message would be shuffled to the single task that holds its state.
+    """
+    messages = normalise(feed).selectExpr("seq", "arrival_ts", "payload AS body")
+    thinned = messages.mapInArrow(partial(_first_per_body, order=order), FORWARDED_SCHEMA)
+    return thinned.withColumn("digest", digest("body"))
+
 
 class Forwarder:
     """Forwards each distinct message of a feed once to `unique/`, as a feed of bare payloads.
@@ -23,12 +48,13 @@ class Forwarder:
         self._retention = retention
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        messages = normalise(feed).selectExpr("digest", "seq", "arrival_ts", "payload AS body")
         if self._retention is None:
-            unique = messages.dropDuplicates(["digest"])
+            unique = _thinned(feed, ("seq", "ascending")).dropDuplicates(["digest"])
         else:
-            unique = messages.withWatermark("arrival_ts", self._retention).dropDuplicatesWithinWatermark(["digest"])
+            # The latest copy has to be the one that stays, as an earlier one may be behind the watermark.
+            recent = _thinned(feed, ("arrival_ts", "descending")).withWatermark("arrival_ts", self._retention)
+            unique = recent.dropDuplicatesWithinWatermark(["digest"])
         return start_appending(unique.drop("digest"), f"{self._folder}/unique", self._folder, interval)
 
     def forwarded(self) -> DataFrame:
-        return self._spark.read.schema("seq bigint, arrival_ts timestamp, body binary").parquet(f"{self._folder}/unique")
+        return self._spark.read.schema(FORWARDED_SCHEMA).parquet(f"{self._folder}/unique")

@@ -41,7 +41,9 @@ class LiveTable(ABC):
 class HourlyCounts(LiveTable):
     """Messages and bytes per hour of a feed. The state is one row per hour, so it needs no watermark."""
 
-    schema = "hour_start timestamp, messages bigint, payload_bytes bigint, archive_bytes bigint, last_arrival_ts timestamp"
+    schema = (
+        "hour_start timestamp, messages bigint, payload_bytes bigint, archive_bytes bigint, last_arrival_ts timestamp"
+    )
     keys = ("hour_start",)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -111,7 +113,10 @@ class ServiceStatus(FoldedLog):
 class CounterValues(FoldedLog):
     """The current value of every counter of every process."""
 
-    schema = "process_id bigint, metric_key string, num_value double, text_value string, operations bigint, last_op_seq bigint"
+    schema = (
+        "process_id bigint, metric_key string, num_value double, text_value string,"
+        " operations bigint, last_op_seq bigint"
+    )
     keys = metrics.COUNTER
 
     def summarise(self, ops: DataFrame) -> DataFrame:

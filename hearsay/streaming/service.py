@@ -28,8 +28,8 @@ def _start(
 ) -> StreamingQuery:
     spark = stream.sparkSession
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    settings = {"spark.sql.shuffle.partitions": str(task_count(spark)), **(LARGE_STATE if large_state else {})}
-    with session_settings(spark, settings):
+    defaults = {"spark.sql.shuffle.partitions": str(task_count(spark)), **(LARGE_STATE if large_state else {})}
+    with session_settings(spark, {key: spark.conf.get(key, default) for key, default in defaults.items()}):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 

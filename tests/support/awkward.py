@@ -8,6 +8,8 @@ import base64
 import bz2
 import hashlib
 import random
+import re
+from itertools import cycle
 
 from hearsay.sources import tables
 from tests.support.tables import write_rows
@@ -68,7 +70,8 @@ def _network(chance: random.Random) -> list[bytes]:
     for channel in range(1, len(ends) + 1):
         for flags in (0, 1) if channel > 55 else chance.sample(range(4), 3):
             age = chance.choice([-1, 0, 1, 14 * DAY, 14 * DAY + 1])
-            messages.append(channel_update(channel, SNAPSHOT_TIME - age, flags, chance.choice([0, 500]), chance.randrange(3)))
+            fees = chance.choice([0, 500]), chance.randrange(3)
+            messages.append(channel_update(channel, SNAPSHOT_TIME - age, flags, *fees))
     return messages
 
 
@@ -107,7 +110,7 @@ def _archive_files(chance: random.Random, network: list[bytes]) -> list[tuple]:
         "daily/frames-202412280100.gsp": some(),
         "daily/frames-202412280100.gsp.bz2": bz2.compress(some()),
         "daily/frames-202412280100-100.gsp.bz2": bz2.compress(sound[:3]) + bz2.compress(b"") + bz2.compress(sound[3:]),
-        "daily/frames-202412290000.gsp": some()[:-1] + b"",
+        "daily/frames-202412290000.gsp": some()[:-1],
         "daily/frames-202412290100.gsp": some() + b"\xfd\x01",
         "daily/frames-202412290200.gsp.bz2": bz2.compress(some() + b"\xfd\x00\xfc" + bytes(252)),
         "daily/frames-202412290300.gsp": some() + b"\xff" * 9 + b"rest",
@@ -146,12 +149,10 @@ def _bucket_objects(chance: random.Random, files: list[tuple]) -> list[tuple]:
     names = [f"daily/frames-202410{day:02d}{hour:02d}17.gsp.bz2" for day in (1, 2, 9) for hour in range(0, 24, day)]
     names += [f"daily/copy-{number}/frames-202410010017.gsp.bz2" for number in range(30)]
     names += ["daily/", "daily/2024/", "Daily/frames-202410030000.gsp.bz2", "staging/x", "daily/with space", "daily/é"]
-    names += ["daily/old-frames-12-frames-1999x", "daily/frames-000001010000.gsp", "daily/\U0001f600", "daily/～"]
-    rows = [
-        (name, sizes[place % len(sizes)], chance.choice([None, at(59.9), at(-1e7)]), chance.choice([None, "", "abcdefghij"]))
-        for place, name in enumerate(names)
-    ]
-    held = [(path, content) for path, _, _, content in files if content and path.count("/") == 1 and path.endswith(".bz2")]
+    names += ["daily/old-frames-12-frames-1999x", "daily/frames-000001010000.gsp", "daily/\U0001f600", "daily/\uff5e"]
+    times, hashes = [None, at(59.9), at(-1e7)], [None, "", "abcdefghij"]
+    rows = [(name, size, chance.choice(times), chance.choice(hashes)) for name, size in zip(names, cycle(sizes))]
+    held = [(path, content) for path, *_, content in files if content and re.fullmatch(r"daily/[^/]*\.bz2", path)]
     for place, (path, content) in enumerate(held[1:]):
         md5 = base64.b64encode(hashlib.md5(content).digest()).decode()
         size, md5 = [(len(content), md5), (None, md5), (1, md5), (len(content), ""), (len(content), "other")][place % 5]
@@ -160,15 +161,16 @@ def _bucket_objects(chance: random.Random, files: list[tuple]) -> list[tuple]:
 
 
 def _tracked_lines(objects: list[tuple], files: list[tuple]) -> list[tuple]:
-    lines = ["here", "|origin (untrusted)", "", " \t", "X_  ", "X_ daily/", "X_ staging/x", "X_ daily/é"]
-    lines += ["　X_ \tdaily/with space \r", "X_  two\nlines \u0085", "X_ ​daily/zero-width"]
+    lines = ["here", "|origin (untrusted)", "", " \t", "X_ \u00a0", "X_ daily/", "X_ staging/x", "X_ daily/e\u0301"]
+    lines += ["\u3000X_\u00a0\tdaily/with space\u2003\r", "X_  two\nlines \u0085", "X_ \u200bdaily/zero-width"]
     lines += [f"X_ {name}" for name, *_ in objects[::3] + objects[::6] + files[::2] + files[-1:]]
     lines += [f"_X {name.replace('daily/', 'daily/2024/')}" for name, *_ in objects[1::4]]
     return list(enumerate(lines))
 
 
 def _metric_ops(chance: random.Random) -> list[tuple]:
-    times = ["2025-01-06T03:59:59.5Z", "2025-01-06T04:00:30.999999Z", "2025-01-06T03:59:00Z", "2025-01-06T08:30:00+05:30"]
+    times = ["2025-01-06T03:59:59.5Z", "2025-01-06T04:00:30.999999Z", "2025-01-06T03:59:00Z"]
+    times += ["2025-01-06T08:30:00+05:30", "2025-01-06 03:00:00Z", "yesterday"]
     times += ["2025-01-01T00:00:00-23:59", "2025-01-06T00:00:00", "2025-02-30T00:00:00Z", "2025-01-06T24:00:00Z", ""]
     times += ["2025-01-06T00:00:60Z", "2025-01-06T00:00:00.1234567Z", "2025-01-06T00:00:00Z\n", "0000-01-01T00:00:00Z"]
     numbers = [None, 0.0, -5.5, 59.9, 60.0, 1023.9, 1280.0, 3599.0, 3600.0, 1.25 * 2**30, float("nan"), float("inf")]
@@ -194,7 +196,8 @@ def _metric_ops(chance: random.Random) -> list[tuple]:
 def _status_ops(chance: random.Random) -> list[tuple]:
     services = ["bridge", "dedup", "archiver", "syncer", "uploader", "Bridge"]
     kinds = [("status", "error"), ("status", "error"), ("status", "running"), ("status", None), ("message", None)]
-    ops = [(chance.randrange(1, 9), chance.choice(services), *chance.choice([*kinds, ("other", "error")])) for _ in range(200)]
+    kinds.append(("other", "error"))
+    ops = [(chance.randrange(1, 9), chance.choice(services), *chance.choice(kinds)) for _ in range(200)]
     for status, length in [("error", 70), ("running", 1), ("error", 2), (None, 45), ("error", 50)]:
         ops += [(1, "bridge", "status", status)] * length
     ops += [(50, "uploader", "status", "running"), (51, "dedup", "message", None), (1, "bridge", "message", None)]
@@ -210,21 +213,23 @@ def _upload_attempts(chance: random.Random, objects: list[tuple]) -> list[tuple]
     rows = []
     for attempt in range(240):
         name = "stuck.gsp" if attempt % 3 == 0 else chance.choice(names).removesuffix(chance.choice(["", ".bz2"]))
-        succeeded = name != "stuck.gsp" and not name.startswith(("gone-1", "frames-2024100100")) and chance.random() < 0.9
+        succeeded = not name.startswith(("stuck", "gone-1", "frames-2024100100")) and chance.random() < 0.9
         time = at(-60 * DAY + attempt // 4 * DAY)
         size = chance.choice([None, 0, -1, 10**6, 2**63 - 1])
-        rows.append((attempt, attempt // 5, time, name, size, succeeded, chance.choice([None, "", f"error\n{attempt}"])))
+        error = chance.choice([None, "", f"error\n{attempt}"])
+        rows.append((attempt, attempt // 5, time, name, size, succeeded, error))
     return rows
 
 
 def _repository_reports() -> list[tuple]:
     files, size = "annexed files in working tree:", "size of annexed files in working tree:"
     sizes = ["1.2 MB", "512 B", "3 kb", "0.5\tTb ", "1.9 megabytes", "12", "x MB", "", "1 GB (+ 1)", "1,5 GB", ".5 GB"]
-    sizes += ["1. GB", "8388608 TB", "8388607.5 TB", "1 GB", "-1 KB", "١ KB", "9" * 400 + " B"]
+    sizes += ["1. GB", "8388608 TB", "8388607.5 TB", "1\u00a0GB", "-1 KB", "\u0661 KB", "9" * 400 + " B"]
     texts = [None, "", f"{size} 1 KB", f"{files} 1\n{files} two", f"{files} two\n \t{files}007\r\n", f"x {files} 3"]
-    texts += [f"{files.upper()} 3", f"{files} {'9' * 30}", f"{files} 1 2", f"{files}\n5", f"x\r{files} 4", f"{files} +5"]
+    texts += [f"{files.upper()} 3", f"{files} {'9' * 30}", f"{files} 1 2", f"{files}\n5"]
+    texts += [f"x\r{files} 4", f"{files} +5"]
     texts += [f"{files} 2\r\n  {size} 7 B\n{size}{text}\r\nend" for text in sizes]
-    return [(report, 1, at(0), text) for report, text in enumerate(texts)]
+    return [(report, report % 7, at(-(report // 20)), text) for report, text in enumerate(texts)]
 
 
 def write_awkward_tables(tables_dir, seed: int = 1) -> None:
@@ -233,7 +238,8 @@ def write_awkward_tables(tables_dir, seed: int = 1) -> None:
     files = _archive_files(chance, network)
     objects = _bucket_objects(chance, files)
     stored = dict.fromkeys([*network, b"", envelope(channel_update(4, 4)), envelope(b"\xff\x00"), b"\x01\x00"])
-    requested = [objects[0][0]] * 60 + [name.removeprefix("daily/") for name, *_ in objects] + [" with space", "DAILY/é"]
+    requested = [name.removeprefix("daily/") for name, *_ in objects]
+    requested += [objects[0][0]] * 60 + [" with space", "DAILY/é"]
     contents = {
         tables.FEED: _feed(chance, network),
         tables.SEEN: [(5 + 3 * place, payload) for place, payload in enumerate(stored)],

@@ -164,6 +164,14 @@ def compare_store_with_archives(tables_dir):
         yield sha(record), len(record), "not_stored", None, min(each.path for each, _ in archived[record])
 
 
+@expected
+def recover_unarchived_messages(tables_dir):
+    stored, archived, files = stored_ids(tables_dir), occurrences(archives(tables_dir)), defaultdict(list)
+    for payload in sorted(stored.keys() - archived.keys(), key=stored.get):
+        files[f"frames-recovered-{stored[payload] // 100_000 * 100_000:012d}.gsp.bz2"].append(payload)
+    return [(name, len(lost), len(archive(lost)), sha(archive(lost))) for name, lost in files.items()]
+
+
 @expected
 def archive_repeated_records(tables_dir):
     for record, places in occurrences(archives(tables_dir)).items():

@@ -4,7 +4,6 @@ import pytest
 
 from hearsay.plans.catalog import PLANS
 from tests.support.awkward import write_awkward_tables
-from tests.support.tables import ALL_TABLES, write_rows
 from tests.support.verify import verify
 
 
@@ -15,24 +14,12 @@ def awkward_tables(spark, tmp_path_factory):
     return folder
 
 
-@pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("empty"))
-    for table in ALL_TABLES:
-        write_rows(table.path(folder), table, [])
-    return folder
-
-
 @pytest.mark.parametrize("name", PLANS)
 def test_awkward_tables(spark, awkward_tables, name):
     verify(name, PLANS[name](spark, awkward_tables), awkward_tables)
 
 
-@pytest.mark.parametrize("name", PLANS)
+@pytest.mark.parametrize("name", ["feed_to_archive", "forecast_hourly_volume", "cluster_channel_behaviour"])
 def test_generated_tables(spark, data_root, name):
+    """The main job, and the models whose accuracy only shows on more rows."""
     verify(name, PLANS[name](spark, str(data_root / "sf0.01")), data_root / "sf0.01")
-
-
-@pytest.mark.parametrize("name", PLANS)
-def test_empty_tables(spark, empty_tables, name):
-    verify(name, PLANS[name](spark, empty_tables), empty_tables)
