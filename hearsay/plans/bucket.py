@@ -29,7 +29,7 @@ def parse_tracked_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_repository_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the file count and the size out of the repository's summary texts."""
-    return inventory.parse_reports(REPOSITORY_REPORTS.load(spark, tables_dir))
+    return inventory.parse_reports(REPOSITORY_REPORTS.load(spark, tables_dir).select("report_id", "report_text"))
 
 
 def syncer_status(spark: SparkSession, tables_dir: str) -> DataFrame:

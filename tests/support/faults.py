@@ -1,5 +1,6 @@
-"""Making a job stop at a chosen step."""
+"""Making a job stop at a chosen step, or lose its work along the way."""
 
+import threading
 from contextlib import contextmanager
 from unittest import mock
 
@@ -20,3 +21,30 @@ def stop_before_commit(table_name: str):
 
     with mock.patch.object(Folder, "adopt", adopt_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+@contextmanager
+def losing_executors(spark):
+    """Again and again, kill all running tasks and forget all shuffle output, as if the executors were lost.
+
+    The pauses grow, so that even the longest chain of stages gets through in the end.
+    """
+    context, done = spark.sparkContext, threading.Event()
+    scala_context = context._jsc.sc()
+
+    def lose_work() -> None:
+        pause = 0.3
+        while not done.wait(pause := pause * 1.15):
+            next_task = scala_context.taskScheduler().nextTaskId()
+            for task in range(max(0, next_task - context.defaultParallelism), next_task):
+                scala_context.killTaskAttempt(task, False, "lost")
+            scala_context.env().mapOutputTracker().removeOutputsOnExecutor(scala_context.env().executorId())
+
+    saboteur = threading.Thread(target=lose_work)
+    saboteur.start()
+    try:
+        yield
+        assert saboteur.is_alive()
+    finally:
+        done.set()
+        saboteur.join()

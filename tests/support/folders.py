@@ -15,6 +15,7 @@ def records_by_file(folder: Path) -> dict[str, list[bytes]]:
     """The records of each file in order of name. The folder must hold sound archives and nothing else."""
     found = {}
     for file in sorted(folder.iterdir()):
-        verdict, found[file.name] = parse_archive(unpack(file.read_bytes()) if file.suffix == ".bz2" else file.read_bytes())
+        stored = file.read_bytes()
+        verdict, found[file.name] = parse_archive(unpack(stored) if file.suffix == ".bz2" else stored)
         assert verdict == "ok"
     return found

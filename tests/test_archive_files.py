@@ -17,6 +17,7 @@ from hearsay.sources.archive_format import ArchiveFormat
 from hearsay.sources.archives import read_folder, with_md5
 from hearsay.sources.files import list_folder
 from tests.support import brute_force
+from tests.support.folders import write_files
 from tests.support.tables import assert_rows, frame, tuples
 from tests.support.wire import archive
 
@@ -74,7 +75,8 @@ def test_one_large_file_is_compressed_by_many_tasks_and_reads_back(spark, tmp_pa
 
 def test_a_failed_write_leaves_the_old_file_and_nothing_else(spark, tmp_path):
     (tmp_path / "a.gsp").write_bytes(archive([b"old"]))
-    records = spark.range(100).selectExpr("'a.gsp' AS file_path", "id", "if(id = 99, raise_error('lost'), X'01') AS record")
+    record = "if(id = 99, raise_error('lost'), X'01') AS record"
+    records = spark.range(100).selectExpr("'a.gsp' AS file_path", "id", record)
     with pytest.raises(Exception, match="lost"):
         write_archives(records, tmp_path, ["id"])
     assert [file.read_bytes() for file in tmp_path.iterdir()] == [archive([b"old"])]
@@ -92,9 +94,7 @@ def test_only_a_strict_read_minds_a_cut_tail(spark, tmp_path):
 
 
 def test_a_listing_shows_links_and_empty_files_but_no_unfinished_ones(spark, tmp_path):
-    for path, content in {"a/b/c/d/deep é%20": b"abc", "_empty": b"", f"a/{storage.STAGING_PREFIX}1/half": b"x"}.items():
-        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / path).write_bytes(content)
+    write_files(tmp_path, {"a/b/c/d/deep é%20": b"abc", "_empty": b"", f"a/{storage.STAGING_PREFIX}1/half": b"x"})
     (tmp_path / "a/held").symlink_to(tmp_path / "a/b/c/d/deep é%20")
     (tmp_path / "a/dropped").symlink_to(tmp_path / "nowhere")
 
@@ -112,9 +112,7 @@ def test_a_listing_shows_links_and_empty_files_but_no_unfinished_ones(spark, tmp
 
 def test_a_located_file_is_compressed_in_ranges(spark, tmp_path):
     originals = {"large": random.Random(5).randbytes(10_001), "exact": bytes(2_000), "empty": b""}
-    (tmp_path / "in").mkdir()
-    for name, content in originals.items():
-        (tmp_path / "in" / name).write_bytes(content)
+    write_files(tmp_path / "in", originals)
 
     files = list_folder(spark, tmp_path / "in").withColumn("compress", F.lit(True))
     copy_files(files, tmp_path / "out", range_bytes=1_000)

@@ -64,7 +64,10 @@ def test_a_plan_prints_its_result(spark, data_root, capsys):
 
 
 def test_kafka_records_become_a_feed(spark):
-    schema = "value binary, partition int, offset bigint, timestamp timestamp, headers array<struct<key: string, value: binary>>"
+    schema = (
+        "value binary, partition int, offset bigint, timestamp timestamp,"
+        " headers array<struct<key: string, value: binary>>"
+    )
     records = frame(spark, schema, [(envelope(UPDATE), 1, 0, at(0), [("peer", b"a")]), (None, 0, 1, at(1), None)])
     deliveries = feed_from_kafka(records)
     assert deliveries.dtypes == frame(spark, FEED.schema, []).dtypes

@@ -36,7 +36,8 @@ def test_random_envelopes_open_as_the_model_says(spark):
     chance = random.Random(7)
     bodies = set()
     for _ in range(4_000):
-        inner = chance.choice([b"", b"\x01\x00", b"\x01\x02", b"\x01\x03"]) + chance.randbytes(chance.choice([0, 1, 200]))
+        inner = chance.choice([b"", b"\x01\x00", b"\x01\x02", b"\x01\x03"])
+        inner += chance.randbytes(chance.choice([0, 1, 200]))
         stated = max(0, len(inner) + chance.choice([0, 0, 0, -1, 1, 2 ** chance.randrange(75)]))
         body = wire.envelope(inner, stated, width=chance.randrange(1, 13))
         bodies |= {body, body[: chance.randrange(15)], inner}
@@ -61,12 +62,14 @@ def test_each_envelope_outcome(spark):
 def test_size_text_picks_the_unit_first_and_sends_ties_to_even(spark):
     cases = {None: None, -5: "-5 B", 1023: "1023 B", 1280: "1.2 KB", 1792: "1.8 KB", 2**20 - 1: "1024.0 KB"}
     assert_maps(spark, "bigint", display.size_text, {**cases, 2**30: "1.0 GB", 2**63 - 1: "8589934592.0 GB"})
-    assert_maps(spark, "bigint", lambda size: display.size_text(size, 2), {9 * 2**27: "1.12 GB", 2**30 + 2**25: "1.03 GB"})
+    finer = {9 * 2**27: "1.12 GB", 2**30 + 2**25: "1.03 GB"}
+    assert_maps(spark, "bigint", lambda size: display.size_text(size, 2), finer)
 
 
 def test_durations_and_ages(spark):
     assert_maps(spark, "bigint", display.duration_text, {59: "59s", 60: "1m 0s", 3_599: "59m 59s", 86_400: "24h 0m"})
-    assert_maps(spark, "bigint", display.age_text, {-90: "-90s ago", 119: "1m ago", 86_399: "23h ago", 86_400: "1d ago"})
+    ages = {-90: "-90s ago", 119: "1m ago", 86_399: "23h ago", 86_400: "1d ago"}
+    assert_maps(spark, "bigint", display.age_text, ages)
 
 
 def test_name_time_must_be_a_real_time_at_the_start_of_the_name(spark):
@@ -78,7 +81,7 @@ def test_name_time_must_be_a_real_time_at_the_start_of_the_name(spark):
 
 
 def test_the_calendar_is_utc_even_while_the_session_zone_changes_its_clocks(spark):
-    times = [datetime(2024, month, day, hour, 45, tzinfo=timezone.utc) for month, day in ((3, 10), (11, 3)) for hour in range(8)]
+    times = [datetime(2024, *day, hour, 45, tzinfo=timezone.utc) for day in ((3, 10), (11, 3)) for hour in range(8)]
     times.append(datetime(1969, 12, 31, 23, 59, 59, 500_000, tzinfo=timezone.utc))
     assert_maps(spark, "timestamp", clock.minute_text, {time: f"{time:%Y-%m-%d %H:%M}" for time in times})
     assert_maps(spark, "timestamp", clock.utc_date, {time: time.date() for time in times})

@@ -39,10 +39,6 @@ def collect(spark, tmp_path, deliveries, folder="data", rotation=Rotation.HOURLY
     return collect_feed(spark, feed, tmp_path / "store", tmp_path / folder, rotation)
 
 
-def file_set(spark, contents: dict):
-    return from_table(frame(spark, ARCHIVE_FILES.schema, [(path, False, at(0), data) for path, data in contents.items()]))
-
-
 def test_the_collector_archives_each_message_once_over_many_runs(spark, tmp_path):
     assert collect(spark, tmp_path, DELIVERIES).count() == 2
     assert records_by_file(tmp_path / "data/daily") == HOURLY_FILES
@@ -69,8 +65,9 @@ def test_a_collector_that_stops_at_any_step_loses_and_repeats_nothing(spark, tmp
 def test_the_store_takes_a_batch_that_is_too_large_to_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", 0)
     store = SeenStore(spark, tmp_path).seed(frame(spark, SEEN.schema, [(40, B)]))
-    assert_rows(store.add_feed(frame(spark, FEED.schema, DELIVERIES)).select("message_id", "payload"), [(41, A), (42, C)])
-    assert store.add_feed(frame(spark, FEED.schema, DELIVERIES)).isEmpty()
+    feed = frame(spark, FEED.schema, DELIVERIES)
+    assert_rows(store.add_feed(feed).select("message_id", "payload"), [(41, A), (42, C)])
+    assert store.add_feed(feed).isEmpty()
     assert store.max_id() == 42
 
 
@@ -102,7 +99,8 @@ def mixed_files(spark):
         "daily/frames-202501010200.gsp": b"junk",
         "daily/other.gsp": archive([D]),
     }
-    return file_set(spark, contents)
+    rows = [(path, False, at(0), content) for path, content in contents.items()]
+    return from_table(frame(spark, ARCHIVE_FILES.schema, rows))
 
 
 def test_a_strict_load_quarantines_whole_files_and_repeats_nothing(spark, tmp_path, mixed_files):
@@ -130,7 +128,8 @@ def test_repair_writes_sound_copies_and_quarantines_the_rest_unchanged(tmp_path,
 
 
 def test_the_uploader_goes_on_after_a_failure_and_skips_what_is_published(spark, tmp_path):
-    contents = {"frames-1.gsp": archive([A]), "frames-2.gsp.bz2": bz2.compress(archive([B])), "frames-3.gsp": archive([C])}
+    packed = bz2.compress(archive([B]))
+    contents = {"frames-1.gsp": archive([A]), "frames-2.gsp.bz2": packed, "frames-3.gsp": archive([C])}
     write_files(tmp_path / "data/daily", contents)
     repository = Repository(spark, tmp_path / "repository")
     uploader = Uploader(spark, tmp_path / "bucket", tmp_path / "state", repository)

@@ -94,6 +94,7 @@ def test_the_seen_filter_is_small_and_misses_nothing(spark, tmp_path):
     digests = spark.range(2 * stored).select("id", digest(F.expr("string(id)")).alias("digest"))
     seen_filter = write_table(sketches.build_seen_filter(digests.where(F.col("id") < stored)), str(tmp_path / "filter"))
 
-    passed = dict(tuples(sketches.screen(digests, seen_filter).where("maybe_seen").groupBy(F.col("id") < stored).count()))
+    screened = sketches.screen(digests, seen_filter)
+    passed = dict(tuples(screened.where("maybe_seen").groupBy(F.col("id") < stored).count()))
     assert passed[True] == stored and passed[False] < 0.005 * stored
     assert sum(file.stat().st_size for file in (tmp_path / "filter").iterdir()) < 3 * stored

@@ -4,6 +4,7 @@ import pytest
 
 from hearsay.plans.catalog import PLANS
 from tests.support.awkward import write_awkward_tables
+from tests.support.faults import losing_executors
 from tests.support.verify import verify
 
 
@@ -23,3 +24,10 @@ def test_awkward_tables(spark, awkward_tables, name):
 def test_generated_tables(spark, data_root, name):
     """The main job, and the models whose accuracy only shows on more rows."""
     verify(name, PLANS[name](spark, str(data_root / "sf0.01")), data_root / "sf0.01")
+
+
+@pytest.mark.parametrize("name", ["feed_to_archive", "upload_pending_archives"])
+def test_jobs_that_write_files_survive_lost_executors(spark, awkward_tables, name):
+    with losing_executors(spark):
+        result = PLANS[name](spark, awkward_tables)
+    verify(name, result, awkward_tables)
