@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -308,6 +309,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("hearsay").setLevel(logging.INFO)
     result = args.function(SparkSession.getActiveSession() or build_session(), args)
     if result is None:
         return

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from hearsay.sinks.archives import write_archives
 from hearsay.sinks.tables import COMMIT_NO, AppendTable, KeyedTable
 from hearsay.storage import Folder
 
+logger = logging.getLogger(__name__)
+
 # A period's latest file, how often the period was closed, and the last commit whose records of this
 # period are written. `settled_through` is the last commit whose records of all periods are.
 LEDGER_SCHEMA = (
@@ -70,6 +73,7 @@ class Archiver:
         if not due_count:
             return self._as_files(self._ledger.read([]))
 
+        logger.info("closing %d %s archives in %s", due_count, self._rotation.value, self._location)
         targets = broadcast_if_few(due.select("period_start", "file_path", "written_through"), due_count)
         records = waiting.join(targets, "period_start").where(f"{COMMIT_NO} > written_through")
         continuing = due.selectExpr("file_path", "stored_bytes AS kept_bytes")

@@ -99,7 +99,7 @@ def compact_daily(files: DataFrame, folder: str, report_path: str) -> DataFrame:
     they still hold and undated ones nothing; the report table names both.
     """
     sources = archives_among(files).where(F.col("file_path").startswith(PUBLISHED_PREFIX))
-    scan = scratch_table(scan_archives(sources.where("name_time IS NOT NULL")))
+    scan, _ = scratch_table(scan_archives(sources.where("name_time IS NOT NULL")))
     undated = sources.where("name_time IS NULL").selectExpr("file_path", f"'{UNDATED}' AS verdict")
     AppendTable(files.sparkSession, report_path, DAMAGE_SCHEMA).append(damage_of(scan).union(undated))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from hearsay.operators.records import ARCHIVE_ORDER, archived_payloads
 from hearsay.runtime import checkpoint_counting
 from hearsay.sinks.tables import AppendTable
 
+logger = logging.getLogger(__name__)
+
 # Besides id and bytes, a row says where its payload was first met: in a feed or in an archive.
 # `collector` names the collector that has to archive it.
 STORE_SCHEMA = (
@@ -56,7 +59,9 @@ class SeenStore(AppendTable):
 
         def numbered() -> DataFrame:
             known = narrow_to(self.read().select("digest"), candidates, count, ["digest"])
-            return number_rows(candidates.join(known, "digest", "left_anti"), order, "message_id", self.max_id())[0]
+            new, added = number_rows(candidates.join(known, "digest", "left_anti"), order, "message_id", self.max_id())
+            logger.info("adding %d messages to %s", added, self.log.folder.location)
+            return new
 
         return self.append(numbered, label)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from hearsay.sinks.tables import COMMIT_NO, AppendTable, KeyedTable
 from hearsay.sources.files import holds_content
 from hearsay.storage import Folder
 
+logger = logging.getLogger(__name__)
+
 # The bucket's listing, which also remembers the local file that each object was made from.
 LISTING_SCHEMA = (
     "object_name string, size_bytes bigint, updated_ts timestamp, md5_hash string,"
@@ -126,6 +130,7 @@ class Uploader:
             attempts = self._register(self.attempts.read([replayed]), label)
         else:
             plan, pending = checkpoint_counting(plan)
+            logger.info("%d files are pending for %s", pending, self._bucket)
             attempts = self.attempts.read([])
             if pending:
                 attempts = self._register(self.attempts.append(self._publish(plan), label), label)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearsay.functions.columns import sql
-from hearsay.operators.graph import STEPS_PER_CHECKPOINT, Graph, arrival
+from hearsay.operators.graph import STEPS_PER_CHECKPOINT, Graph, arrival, starting_points
 from hearsay.runtime import checkpoint, checkpoint_counting, checkpoint_measuring
 
 # How many standard errors of an estimate have to fit within the tolerance.
@@ -30,7 +30,7 @@ def _count_paths(graph: Graph, sources: DataFrame) -> list[DataFrame]:
         paths="coalesce(max(paths) FILTER (WHERE target IS NULL), sum(paths))",
         active="every(target IS NOT NULL)",
     )
-    state = sources.selectExpr("node AS source", "node", "0 AS depth", "1D AS paths", "true AS active")
+    state = starting_points(sources).select("node", *sql(source="node", depth="0", paths="1D", active="true"))
     levels = [state]
     for depth in count(STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
         for _ in range(STEPS_PER_CHECKPOINT):

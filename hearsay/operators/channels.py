@@ -136,7 +136,7 @@ def network_at(payloads: DataFrame, moment: datetime) -> DataFrame:
 def policy_history(payloads: DataFrame) -> DataFrame:
     """The successive policies of each channel direction; updates that change nothing are folded away."""
     updates = _updates(payloads.where(UPDATE.is_whole).select("payload").distinct()).withColumns(UPDATE.policy)
-    versions = OrderedGroups.checkpointed(updates, DIRECTION, ["stated_time", "payload"]).runs(
+    versions = OrderedGroups.materialised(updates, DIRECTION, ["stated_time", "payload"]).runs(
         list(UPDATE.policy), ["stated_time"]
     )
     return versions.withColumns(_shown("channel_id")).select(

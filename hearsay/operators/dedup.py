@@ -32,7 +32,7 @@ def dropped_repeats(messages: DataFrame) -> DataFrame:
     """Every delivery but the first of its message, numbered from 1, with the `first_seq` it repeats."""
     # The extra sort key lets even identical rows be split over tasks; their order doesn't matter.
     rows = messages.select("digest", "seq", "arrival_ts", F.monotonically_increasing_id().alias("_copy"))
-    numbered = OrderedGroups.checkpointed(rows, ["digest"], ["seq", "_copy"]).scan(
+    numbered = OrderedGroups.materialised(rows, ["digest"], ["seq", "_copy"]).scan(
         delivery_no=row_number(), first_seq=whole_group(F.min, F.col("seq"))
     )
     return numbered.rows.where("delivery_no > 1").select(

@@ -27,8 +27,7 @@ class Graph:
     """Arcs from `node` to `target`, which may carry further columns."""
 
     def __init__(self, arcs: DataFrame):
-        self.arcs = scratch_table(arcs)
-        self.size = self.arcs.count()
+        self.arcs, self.size = scratch_table(arcs)
         self.lanes = Lanes.of(self.arcs, "node", self.size)
         self._dealt = self.lanes.deal(self.arcs)
         self._visits = F.explode(F.when(F.col("active"), self.lanes.every(_NO_LANE)).otherwise(F.lit([_NO_LANE])))
@@ -58,6 +57,15 @@ class Graph:
         return session_settings(spark, settings)
 
 
+def starting_points(sources: DataFrame) -> DataFrame:
+    """The `node` of each source, spread over the tasks.
+
+    Sources often come from a limit, which leaves them in a single partition. Spark sees no need to
+    ever shuffle that, and with broadcast arcs the whole search would stay in one task.
+    """
+    return sources.select("node").repartition("node")
+
+
 def arrival() -> Column:
     """The node at which a row of `Graph.send` ends up."""
     return F.expr("coalesce(target, node) AS node")
@@ -152,7 +160,8 @@ def cheapest_paths(graph: Graph, sources: DataFrame) -> DataFrame:
     def step(sent: DataFrame) -> DataFrame:
         return sent.groupBy(arrival()).agg(best).select("node", "best.*")
 
-    state, unsettled = sources.selectExpr("node", "0L AS total", "0 AS hops", "true AS active"), True
-    while unsettled:
+    state = starting_points(sources).select("node", *sql(total="0L", hops="0", active="true"))
+    while True:
         state, _, unsettled = _advance(graph, state, step)
-    return state.drop("active")
+        if not unsettled:
+            return state.drop("active")

@@ -36,7 +36,7 @@ def record_index(firsts: DataFrame, rotation: Rotation) -> DataFrame:
         "payload_bytes",
         *named(period_start=floor_time("arrival_ts", rotation.seconds), framed_bytes=framed_bytes("payload_bytes")),
     )
-    placed = OrderedGroups.checkpointed(records, ["period_start"], ["first_seq"]).scan(
+    placed = OrderedGroups.materialised(records, ["period_start"], ["first_seq"]).scan(
         record_no=row_number(), bytes_so_far=running_sum(F.col("framed_bytes"))
     )
     return placed.rows.select(
@@ -56,7 +56,7 @@ def assign_shards(firsts: DataFrame, shards: int) -> DataFrame:
     """Add `shard`, which cuts each day's messages in order into pieces of about equal bytes."""
     dated = firsts.withColumn("arrival_day", utc_date("arrival_ts"))
     size = framed_bytes("payload_bytes")
-    placed = OrderedGroups.checkpointed(dated, ["arrival_day"], ["first_seq"]).scan(
+    placed = OrderedGroups.materialised(dated, ["arrival_day"], ["first_seq"]).scan(
         bytes_so_far=running_sum(size), day_bytes=whole_group(F.sum, size)
     )
     shard = quotient((F.col("bytes_so_far") - size) * shards, F.col("day_bytes"))

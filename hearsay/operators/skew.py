@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearsay.functions.columns import named
-from hearsay.runtime import checkpoint_counting, task_count
+from hearsay.runtime import scratch_table, task_count
 
 SLICE = "_slice"
 LANE = "_lane"
@@ -143,9 +143,9 @@ class OrderedGroups:
         return cls(rows.drop("_point", "_cuts"), keys, order, True)
 
     @classmethod
-    def checkpointed(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def materialised(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """`of`, for rows that should be computed only once."""
-        kept, row_count = checkpoint_counting(rows)
+        kept, row_count = scratch_table(rows)
         return cls.of(kept, keys, order, row_count)
 
     def where(self, condition: Column) -> OrderedGroups:

@@ -72,7 +72,7 @@ def service_status(ops: DataFrame) -> DataFrame:
 def error_episodes(ops: DataFrame) -> DataFrame:
     """Each unbroken run of error reports of a service, with the status that ended it."""
     changes = _registered(ops, "status").withColumn("is_error", F.expr("new_status <=> 'error'"))
-    runs = OrderedGroups.checkpointed(changes, SERVICE, ["op_seq"]).runs(["is_error"], ["op_ts", "new_status"])
+    runs = OrderedGroups.materialised(changes, SERVICE, ["op_seq"]).runs(["is_error"], ["op_ts", "new_status"])
     duration = seconds_between("op_ts", "next_run.op_ts")
     return runs.where("is_error").select(
         *SERVICE,

@@ -66,14 +66,14 @@ def repeat_delays(messages: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
     """
     deliveries = messages.selectExpr("digest", "message_type", "unix_micros(arrival_ts) AS micros", "seq").distinct()
     repeats = (
-        OrderedGroups.checkpointed(deliveries, ["digest"], ["micros", "seq"])
+        OrderedGroups.materialised(deliveries, ["digest"], ["micros", "seq"])
         .scan(delivery_no=row_number(), earliest=whole_group(F.min, F.col("micros")))
         .rows.where("delivery_no > 1")
     )
     delays = repeats.groupBy("message_type", *sql(delay="micros - earliest")).agg(
         *sql(repeats="count(*)", first_repeats="count_if(delivery_no = 2)")
     )
-    ranked = OrderedGroups.checkpointed(delays, ["message_type"], ["delay"]).scan(
+    ranked = OrderedGroups.materialised(delays, ["message_type"], ["delay"]).scan(
         rank=running_sum(F.col("repeats")), size=whole_group(F.sum, F.col("repeats"))
     )
     return ranked.rows.groupBy("message_type").agg(

@@ -83,9 +83,16 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but columnar: readers prune columns and the planner knows the true size."""
-    return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+def scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `checkpoint_counting`, for rows that are read many times.
+
+    They are kept as Parquet, so readers are vectorised and prune columns, and the planner knows the
+    true size. The table is removed when the application ends.
+    """
+    spark, observation = rows.sparkSession, Observation()
+    location = Folder(spark, shared_folder(spark)).reserve_until_exit("hearsay-table-")
+    table = write_table(rows.observe(observation, F.count("*").alias("size")), location)
+    return table, observation.get["size"]
 
 
 def task_count(spark: SparkSession) -> int:

@@ -56,6 +56,13 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(self._to_path(location), target):
             raise OSError(f"cannot rename {location} to {self.location}/{name}")
 
+    def reserve_until_exit(self, prefix: str) -> str:
+        """An unused location inside a new subfolder, which is removed when the application ends."""
+        subfolder = self._to_path(self._path, f"{prefix}{uuid.uuid4().hex}")
+        self._system.mkdirs(subfolder)
+        self._system.deleteOnExit(subfolder)
+        return f"{subfolder.toString()}/data"
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """A fresh hidden location inside the folder; what is left there is removed afterwards."""

@@ -6,6 +6,7 @@ it handles what has arrived and ends, which suits a scheduler. Either way it res
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hearsay.runtime import session_settings, task_count
 from hearsay.sinks.tables import AppendTable
 
+logger = logging.getLogger(__name__)
+
 # State that may outgrow the heap goes to RocksDB, which checkpoints only what a batch changed.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,6 +55,7 @@ def start_batches(
         if not stream_id:
             raise RuntimeError("Spark didn't name the stream that this batch belongs to")
         handle(batch, f"{stream_id}-{batch_id}")
+        logger.info("finished batch %d of %s", batch_id, folder)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_labelled)
     return _start(stream, writer, folder, interval, large_state)
