@@ -18,8 +18,10 @@ from hearsay.operators.dedup import classify_deliveries, first_deliveries
 
 # A weekday's factor starts from this many messages of average traffic, so thin data can't swing it.
 WEEKDAY_PRIOR = 50
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-MAD_TO_SIGMA = 1.4826
+# A signal's spread is read off the deviation that nine hours in ten stay within, which is 1.645
+# standard deviations of a normal distribution. The median would be 0 for a rare, bursty signal.
+USUAL_SHARE = 0.9
+USUAL_SIGMAS = 1.645
 
 
 def _with_expected(hours: DataFrame, learned_from: Column) -> DataFrame:
@@ -135,7 +137,8 @@ def detect_anomalies(feed: DataFrame, threshold: float = 5.0) -> DataFrame:
         .where("support > 0")
         .withColumn("expected", F.expr(f"if(signal = 'volume', expected, median(observed) {by_signal})"))
         .withColumn("deviation", F.abs(F.expr(deviation)))
-        .withColumn("score", F.expr(f"deviation / greatest(1, {MAD_TO_SIGMA} * median(deviation) {by_signal})"))
+        .withColumn("spread", F.expr(f"percentile(deviation, {USUAL_SHARE}) {by_signal} / {USUAL_SIGMAS}"))
+        .withColumn("score", F.expr("deviation / greatest(1, spread)"))
         .groupBy("hour_start", "messages")
         .agg(*sql(worst="max(struct(score AS anomaly_score, signal AS main_signal, observed, expected))"))
         .selectExpr("hour_start", "messages", "worst.*", f"worst.anomaly_score > {threshold} AS is_anomaly")
