@@ -27,8 +27,8 @@ def sql(**expressions: str) -> list[Column]:
 def computed_once(value: Column) -> Column:
     """`value` behind a generator of one row, for `withColumn`.
 
-    Spark pushes a filter below a plain projection by copying the expression into every place where
-    the filter mentions it. It doesn't push filters through a generator.
+    To push down a filter or trace a join key, Spark copies a projected expression into every place
+    that mentions it, which grows exponentially over a chain of projections. It stops at a generator.
     """
     return F.explode(F.array(value))
 

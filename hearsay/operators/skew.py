@@ -17,8 +17,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from hearsay.functions.columns import named
+from hearsay.functions.columns import computed_once, named
 from hearsay.runtime import scratch_table, task_count
 
 SLICE = "_slice"
@@ -28,29 +29,31 @@ SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
 
 
-def _sample_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None
-) -> tuple[Counter[int], Column, Column]:
-    """Find points that cut the hot groups into slices of about equal size.
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A row's place in an order in which each group's rows lie together."""
+    return F.struct(F.xxhash64(*keys).alias("_group"), *order)
 
-    Returns the number of cuts per group hash, each row's point, and the sorted cuts as a constant
-    array. There are about `SLICES_PER_TASK` cuts per task at most, however large the input is.
+
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None) -> list[dict]:
+    """Sorted points, in their JSON form, that cut the hot groups into slices of about equal size.
+
+    There are about `SLICES_PER_TASK` of them per task at most, however large the input is.
     """
-    point = F.struct(F.xxhash64(*keys).alias("_group"), *order)
     wanted = task_count(rows.sparkSession) * SLICES_PER_TASK * SAMPLES_PER_SLICE
     row_count = rows.count() if row_count is None else row_count
     sample = rows.sample(min(1.0, wanted / max(row_count, 1)), seed=0)
-    picked = sample.agg(F.sort_array(F.collect_list(point)).alias("points")).selectExpr(
-        f"filter(points, (point, i) -> i > 0 AND i % {SAMPLES_PER_SLICE} = 0"
-        f" AND point._group = get(points, i - {SAMPLES_PER_SLICE})._group) AS cuts"
+    spans_a_slice = f"i % {SAMPLES_PER_SLICE} = 0 AND point._group = get(points, i - {SAMPLES_PER_SLICE})._group"
+    [[cuts]] = (
+        sample.agg(F.sort_array(F.collect_list(_point(keys, order))).alias("points"))
+        .selectExpr(f"to_json(filter(points, (point, i) -> {spans_a_slice}))")
+        .collect()
     )
-    [[cuts]] = picked.select(F.to_json("cuts")).collect()
-    hot_groups = Counter(cut["_group"] for cut in json.loads(cuts))
-    return hot_groups, point, F.from_json(F.lit(cuts), picked.schema["cuts"].dataType)
+    return json.loads(cuts)
 
 
-def _is_hot(keys: Sequence[str], hot_groups: Counter[int]) -> Column:
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{group}L' for group in hot_groups)})")
+def _is_hot(keys: Sequence[str], cuts: list[dict]) -> Column:
+    hot_groups = ", ".join(sorted({f"{cut['_group']}L" for cut in cuts}))
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({hot_groups})")
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -132,15 +135,19 @@ class OrderedGroups:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
     ) -> OrderedGroups:
-        hot_groups, point, cuts = _sample_cuts(rows, keys, order, row_count)
-        if not hot_groups:
+        cuts = _sample_cuts(rows, keys, order, row_count)
+        if not cuts:
             return cls(rows.withColumn(SLICE, F.lit(0)), keys, order, False)
+
+        rows = rows.withColumns({_IS_HOT: _is_hot(keys, cuts), "_point": _point(keys, order), SLICE: F.lit(0)})
+        points_type = ArrayType(rows.schema["_point"].dataType)
         # A binary search among the cuts, unrolled so that it compiles with the rest of the stage.
-        rows = rows.withColumns({_IS_HOT: _is_hot(keys, hot_groups), "_point": point, "_cuts": cuts, SLICE: F.lit(0)})
-        for power in reversed(range(hot_groups.total().bit_length())):
-            is_beyond = f"{_IS_HOT} AND _point >= get(_cuts, {SLICE} + {2**power - 1})"
-            rows = rows.withColumn(SLICE, F.expr(f"if({is_beyond}, {SLICE} + {2**power}, {SLICE})"))
-        return cls(rows.drop("_point", "_cuts"), keys, order, True)
+        # Each step finds one more bit of the slice number, and holds only the cuts of its level.
+        for bit in reversed(range(len(cuts).bit_length())):
+            level = F.from_json(F.lit(json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)])), points_type)
+            is_beyond = F.col(_IS_HOT) & (F.col("_point") >= F.get(level, SLICE))
+            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + F.when(is_beyond, 1).otherwise(0))
+        return cls(rows.drop("_point").withColumn(SLICE, computed_once(F.col(SLICE))), keys, order, True)
 
     @classmethod
     def materialised(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -198,11 +205,12 @@ class Lanes:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, row_count: int | None = None) -> Lanes:
-        hot_groups, _, _ = _sample_cuts(rows, [key], [], row_count)
-        if not hot_groups:
+        cuts = _sample_cuts(rows, [key], [], row_count)
+        if not cuts:
             return cls(key, F.lit(1))
-        entries = ", ".join(f"{group}L, {cuts + 1}" for group, cuts in hot_groups.most_common())
-        return cls(key, F.when(_is_hot([key], hot_groups), F.expr(f"map({entries})[xxhash64({key})]")).otherwise(1))
+        hottest_first = Counter(cut["_group"] for cut in cuts).most_common()
+        lanes = ", ".join(f"{group}L, {group_cuts + 1}" for group, group_cuts in hottest_first)
+        return cls(key, F.when(_is_hot([key], cuts), F.expr(f"map({lanes})[xxhash64({key})]")).otherwise(1))
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give a `LANE` to each row of the side that has many different rows per key."""

@@ -47,6 +47,14 @@ def test_only_hot_groups_are_sliced_and_no_slice_is_large(rows):
     assert len(small) == len(set(small))
 
 
+def test_a_cluster_wide_shuffle_gets_thousands_of_slices(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        groups = skew.OrderedGroups.of(spark.range(200_000).selectExpr("id % 2 AS key", "id"), ["key"], ["id"])
+        numbered = groups.scan(number=skew.row_number()).rows
+        [(slices, is_right)] = tuples(numbered.selectExpr(f"max({skew.SLICE})", "every(number = id div 2 + 1)"))
+    assert slices > 7_000 and is_right
+
+
 def test_a_run_may_span_many_slices(spark):
     states = spark.range(3_000).selectExpr("1 AS key", "id", "if(id BETWEEN 1000 AND 1001, NULL, 'same') AS state")
     runs = skew.OrderedGroups.of(states, ["key"], ["id"]).runs(["state"], ["id"])
