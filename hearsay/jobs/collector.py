@@ -32,17 +32,17 @@ def screen_feed(
 
 
 class Collector:
-    """The path from feed to closed archive files, for one store and one data folder.
+    """The path from feed to closed, compressed archives, for one store and one data folder.
 
     The store is the only record of what is new, and the archiver follows it. A stop between the two
     can therefore neither lose a message nor archive it twice.
     """
 
-    def __init__(self, store: SeenStore, data_folder: str, rotation: Rotation, compressed: bool, extend: bool):
+    def __init__(self, store: SeenStore, data_folder: str, rotation: Rotation, extend: bool):
         self.counters = CounterLog(store.spark, f"{data_folder}/counters")
         self._store = store
         self._name = Folder(store.spark, data_folder).location
-        self._archiver = Archiver(store.spark, data_folder, rotation, compressed, extend)
+        self._archiver = Archiver(store.spark, data_folder, rotation, compressed=True, extend=extend)
 
     def take(self, feed: DataFrame, label: str | None = None) -> None:
         """Store the feed's new messages and log the counters of all stages."""
@@ -66,6 +66,6 @@ def collect_feed(
     The stage counters go to `counters/` in the data folder. Running again after a stop finishes
     the work; running again after success writes nothing.
     """
-    collector = Collector(SeenStore(spark, store_path), data_folder, rotation, compressed=True, extend=True)
+    collector = Collector(SeenStore(spark, store_path), data_folder, rotation, extend=True)
     collector.take(FEED.read(spark, feed_path))
     return collector.rotate(close_all=True)

@@ -10,8 +10,9 @@ from hearsay.functions.columns import sql
 from hearsay.functions.messages import message_type
 from hearsay.functions.names import BZIP2_SUFFIX, COMPRESSED_SUFFIX, PLAIN_SUFFIX, PUBLISHED_PREFIX, STEM, archive_name
 from hearsay.jobs.store import SeenStore
+from hearsay.operators.lookups import broadcast_if_few
 from hearsay.operators.records import first_occurrences, never_archived
-from hearsay.runtime import checkpoint, scratch_table
+from hearsay.runtime import checkpoint, checkpoint_counting, scratch_table
 from hearsay.sinks.archives import write_archives
 from hearsay.sinks.files import copy_files
 from hearsay.sinks.tables import AppendTable
@@ -119,11 +120,9 @@ def repair(files: DataFrame, repaired_folder: str, quarantine_folder: str) -> Da
     damaged = checkpoint(scan_archives(files).where(f"verdict != '{OK}'"))
     is_repairable = F.col("verdict").isin(TRUNCATED, BAD_LENGTH)
     copies = write_archives(damaged.where(is_repairable), repaired_folder, ["record_no"])
-    unreadable = files.join(damage_of(damaged).where(~is_repairable), "file_path", "left_semi")
-    copy_files(unreadable.withColumn("compress", F.lit(False)), quarantine_folder)
+    faults, count = checkpoint_counting(damage_of(damaged))
+    hopeless = broadcast_if_few(faults.where(~is_repairable), count)
+    copy_files(files.join(hopeless, "file_path", "left_semi").withColumn("compress", F.lit(False)), quarantine_folder)
     action = F.when(is_repairable, "repaired").otherwise("quarantined")
-    return (
-        damage_of(damaged)
-        .select("file_path", F.col("verdict").alias("fault"), action.alias("action"))
-        .join(copies.select("file_path", "stored_bytes", "source"), "file_path", "left")
-    )
+    handled = faults.select("file_path", *sql(fault="verdict"), action.alias("action"))
+    return handled.join(copies.select("file_path", "stored_bytes", "source"), "file_path", "left")

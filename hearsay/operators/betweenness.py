@@ -72,7 +72,7 @@ def _dependencies(graph: Graph, sources: DataFrame) -> DataFrame:
     return state.select("node", *sql(total=total, squares=squares))
 
 
-def estimate_betweenness(arcs: DataFrame, tolerance: float = 0.05, first_sources: int = 192) -> DataFrame:
+def estimate_betweenness(arcs: DataFrame, tolerance: float = 0.05, first_sources: int = 320) -> DataFrame:
     """Each `node` of symmetric `arcs` with `neighbours` and an estimate of its normalised `betweenness`.
 
     The sample of sources grows until the standard error of every node's estimate is small against

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from contextlib import AbstractContextManager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from hearsay.operators.skew import LANE, Lanes, salted_lookup
 from hearsay.runtime import checkpoint, checkpoint_measuring, scratch_table, session_settings, task_count
 
 STEPS_PER_CHECKPOINT = 6
+STEPS_BEFORE_SHORTCUTS = 30
 MESSAGES_PER_TASK = 50_000
 _NO_LANE = -1
 
@@ -149,19 +151,53 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 5e-4) -> Da
             return state.select("node", "neighbours", *sql(score=f"score / {nodes}"))
 
 
-def cheapest_paths(graph: Graph, sources: DataFrame) -> DataFrame:
-    """Each `node` that `sources` reach, with the least `total` of arc costs and the fewest `hops` at that total."""
+def _doubled(paths: DataFrame, longest: int) -> DataFrame:
+    """The paths that end in a link of a chain, each continued by a path that goes on from there.
+
+    A path has a `second` and a `before_last` node, which tell going on from turning back.
+    """
+    links = paths.groupBy("node").count().where("count <= 2")
+    leaving = salted_lookup(paths, links, "node").where("count IS NOT NULL").selectExpr("node", "struct(*) AS way")
+    ways_on = leaving.groupBy(*sql(target="node")).agg(*sql(ways="collect_list(way)"))
+    return (
+        salted_lookup(paths, ways_on, "target")
+        .withColumn("onward", F.explode("ways"))
+        .where(f"onward.second != before_last AND length + onward.length <= {longest}")
+        .select(
+            "node",
+            "second",
+            "onward.before_last",
+            "onward.target",
+            *sql(cost="cost + onward.cost", length="length + onward.length"),
+        )
+        .dropDuplicates(["node", "second"])
+    )
+
+
+def cheapest_paths(arcs: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each `node` that `sources` reach, with the least `total` of the arcs' `cost` and the fewest `hops` at that.
+
+    This is Bellman-Ford, in which only nodes that have just improved are active. A search that runs
+    long is probably crawling along chains, so it then gets shortcuts along them that double in
+    length at every checkpoint. They stand for real paths and don't change the result.
+    """
     best = F.expr(
         """min(struct(total + coalesce(cost, 0) AS total,
-                      hops + int(target IS NOT NULL) AS hops,
+                      hops + coalesce(length, 0) AS hops,
                       target IS NOT NULL AS active)) AS best"""
     )
 
     def step(sent: DataFrame) -> DataFrame:
         return sent.groupBy(arrival()).agg(best).select("node", "best.*")
 
+    graph = Graph(arcs.groupBy("node", "target").agg(*sql(cost="min(cost)", length="1")))
+    shortcuts, longest = graph.arcs.select("*", *sql(second="target", before_last="node")), graph.size
+    can_double = True
     state = starting_points(sources).select("node", *sql(total="0L", hops="0", active="true"))
-    while True:
+    for steps in count(STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
         state, _, unsettled = _advance(graph, state, step)
         if not unsettled:
             return state.drop("active")
+        if steps >= STEPS_BEFORE_SHORTCUTS and can_double:
+            shortcuts, found = scratch_table(_doubled(shortcuts, longest))
+            graph, can_double = Graph(graph.arcs.union(shortcuts.select(*graph.arcs.columns))), found > 0

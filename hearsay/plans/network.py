@@ -90,5 +90,5 @@ def cheapest_routes(spark: SparkSession, tables_dir: str, amount_msat: int = 100
     """Find the lowest advertised fee from the best connected node to every node that it can reach."""
     directions = checkpoint(channels.payment_arcs(SEEN.load(spark, tables_dir), amount_msat))
     source = directions.groupBy("node").count().orderBy(F.desc("count"), "node").limit(1)
-    network = graph.Graph(directions.groupBy("node", "target").agg(*sql(cost="min(cost)")))
-    return graph.cheapest_paths(network, source).select(*named(node_id=to_hex("node")), *sql(fee_msat="total"), "hops")
+    routes = graph.cheapest_paths(directions, source)
+    return routes.select(*named(node_id=to_hex("node")), *sql(fee_msat="total"), "hops")

@@ -15,7 +15,7 @@ from hearsay.storage import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -31,8 +31,8 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with sensible defaults. The library works with any other session as well."""
-    builder = SparkSession.builder.appName("hearsay").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    """A session that is tuned for these jobs. The library works with any other session as well."""
+    builder = SparkSession.builder.appName("hearsay").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

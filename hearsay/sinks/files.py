@@ -21,20 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearsay.functions.clock import quotient
+from hearsay.functions.columns import sql
 from hearsay.runtime import checkpoint, task_count
 from hearsay.sources.files import holds_content, spread
 from hearsay.storage import Folder, create_file, move_file, read_chunks
 
 BZIP2_LEVEL = 9
-# A located file is compressed in ranges of this size, each a bzip2 stream made by its own task.
+# A larger located file is compressed in ranges of this size, each a bzip2 stream made by its own task.
 RANGE_BYTES = 64 << 20
 
-PARTS_TYPE = "array<struct<location: string, size: bigint>>"
 OUTCOME_SCHEMA = "stored_bytes bigint, md5_hash string, source string, error string"
 _OUTCOME_ARROW_SCHEMA = pa.schema(
     {"stored_bytes": pa.int64(), "md5_hash": pa.string(), "source": pa.string(), "error": pa.string()}
 )
+_PARTS_TYPE = "array<struct<start: bigint, location: string, size: bigint>>"
+_NO_ERROR = "string(NULL)"
 _RECIPE_COLUMNS = ["head", "compress_head", "parts", "error"]
 
 
@@ -58,7 +59,7 @@ def _publish(recipe: dict, folder: str, staging: str) -> dict:
     if {"", ".", ".."} & set(recipe["file_path"].split("/")):
         raise OSError(f"not a plain relative path: {recipe['file_path']}")
     head = () if recipe["head"] is None else read_chunks(recipe["head"])
-    parts = (read_chunks(part["location"], 0, part["size"]) for part in recipe["parts"])
+    parts = (read_chunks(part["location"], 0, part["size"]) for part in recipe["parts"] or ())
     checksum = hashlib.md5(usedforsecurity=False)
 
     def content() -> Iterator[bytes]:
@@ -92,10 +93,10 @@ def _publish_batches(
 def publish_files(recipes: DataFrame, folder: Folder, staging: str, keep_going: bool = False) -> DataFrame:
     """Write one file per recipe now, and return the written files.
 
-    A recipe has a `file_path`, the bytes `head` that open the file (compressed if `compress_head`),
-    the `parts` to copy after them, and the `error` of an earlier step, if any. Other columns are
-    passed on, followed by those of `OUTCOME_SCHEMA`. With `keep_going`, a file that can't be written
-    gets an `error` and doesn't fail the job.
+    A recipe has a `file_path`, the source `head` that opens the file (compressed if `compress_head`),
+    the `parts` to copy after it, and the `error` of an earlier step; the last three may be null. Other
+    columns are passed on, followed by those of `OUTCOME_SCHEMA`. With `keep_going`, a file that can't
+    be written gets an `error` and doesn't fail the job.
     """
     schema = StructType([*recipes.drop(*_RECIPE_COLUMNS).schema, *StructType.fromDDL(OUTCOME_SCHEMA)])
     publish = partial(_publish_batches, folder=folder.location, staging=staging, keep_going=keep_going)
@@ -114,29 +115,18 @@ def _compress_ranges(batches: Iterable[pa.RecordBatch], staging: str) -> Iterato
         yield pa.RecordBatch.from_pylist(ranges, batch.schema)
 
 
-def _located_recipes(files: DataFrame, staging: str, range_bytes: int) -> DataFrame:
-    last_range = quotient(F.greatest(F.col("stored_bytes") - 1, F.lit(0)), range_bytes)
-    ranges = (
-        files.where("compress")
-        .withColumn("range_no", F.explode(F.sequence(F.lit(0), last_range)))
-        .selectExpr(
-            "file_path",
-            f"range_no * {range_bytes} AS start",
-            "source AS location",
-            f"least({range_bytes}, stored_bytes - start) AS size",
-            "string(NULL) AS error",
-        )
-        .repartition(task_count(files.sparkSession), "file_path", "start")
-    )
+def _compressed_in_ranges(files: DataFrame, staging: str, range_bytes: int) -> DataFrame:
+    """Recipes for large located files, whose ranges are compressed side by side."""
+    starts = F.expr(f"explode(sequence(0, stored_bytes - 1, {range_bytes}))")
+    extent = sql(location="source", size=f"least({range_bytes}, stored_bytes - start)", error=_NO_ERROR)
+    ranges = files.withColumn("start", starts).select("file_path", "start", *extent)
     compressed = (
-        ranges.mapInArrow(partial(_compress_ranges, staging=staging), ranges.schema)
+        ranges.repartition(task_count(files.sparkSession), "file_path", "start")
+        .mapInArrow(partial(_compress_ranges, staging=staging), ranges.schema)
         .groupBy("file_path")
-        .agg(F.expr("sort_array(collect_list(struct(start, location, size))) AS parts"), F.expr("min(error) AS error"))
-    )
-    as_it_is = "array(struct(0L AS start, source AS location, stored_bytes AS size))"
-    return files.join(compressed, "file_path", "left").withColumns(
-        {"head": F.expr("binary(NULL)"), "compress_head": F.lit(False), "parts": F.expr(f"coalesce(parts, {as_it_is})")}
+        .agg(*sql(parts="sort_array(collect_list(struct(start, location, size)))", error="min(error)"))
     )
+    return files.join(compressed, "file_path")
 
 
 def copy_files(files: DataFrame, path: str, keep_going: bool = False, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -146,16 +136,11 @@ def copy_files(files: DataFrame, path: str, keep_going: bool = False, range_byte
     and `error`. The originals are left alone.
     """
     folder = Folder(files.sparkSession, path)
+    as_one_piece = sql(head="source", compress_head="compress", parts=f"CAST(NULL AS {_PARTS_TYPE})", error=_NO_ERROR)
+    recipes = files.select("*", *as_one_piece)
     with folder.staging() as staging:
-        if holds_content(files):
-            recipes = files.selectExpr(
-                "*",
-                "source AS head",
-                "compress AS compress_head",
-                f"CAST(array() AS {PARTS_TYPE}) AS parts",
-                "string(NULL) AS error",
-            )
-            recipes = spread(recipes)
-        else:
-            recipes = spread(_located_recipes(files, staging, range_bytes))
-        return publish_files(recipes.drop("stored_bytes", "source"), folder, staging, keep_going)
+        is_large = F.expr(f"compress AND stored_bytes > {range_bytes}")
+        if not holds_content(files) and not files.where(is_large).isEmpty():
+            in_ranges = _compressed_in_ranges(files.where(is_large), staging, range_bytes)
+            recipes = recipes.where(~is_large).unionByName(in_ranges, allowMissingColumns=True)
+        return publish_files(spread(recipes).drop("stored_bytes", "source"), folder, staging, keep_going)

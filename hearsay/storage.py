@@ -36,7 +36,7 @@ class Folder:
         given = self._to_path(str(path))
         self._system = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
-        self.location: str = self._path.toString()
+        self.location: str = self._path.toString().rstrip("/")
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it doesn't exist."""

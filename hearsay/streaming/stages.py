@@ -117,7 +117,7 @@ class CollectorService:
     """
 
     def __init__(self, store: SeenStore, data_folder: str, bucket_folder: str, rotation: Rotation = Rotation.HOURLY):
-        self.collector = Collector(store, data_folder, rotation, compressed=False, extend=False)
+        self.collector = Collector(store, data_folder, rotation, extend=False)
         self.uploader = Uploader(store.spark, bucket_folder, data_folder)
         self._spark = store.spark
         self._folder = data_folder

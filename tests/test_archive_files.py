@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from hearsay import storage
@@ -15,7 +16,7 @@ from hearsay.sinks.files import copy_files
 from hearsay.sources import archive_walk
 from hearsay.sources.archive_format import ArchiveFormat
 from hearsay.sources.archives import read_folder, with_md5
-from hearsay.sources.files import list_folder
+from hearsay.sources.files import folder_entries, list_folder
 from tests.support import brute_force
 from tests.support.folders import write_files
 from tests.support.tables import assert_rows, frame, tuples
@@ -110,6 +111,24 @@ def test_a_listing_shows_links_and_empty_files_but_no_unfinished_ones(spark, tmp
     assert list_folder(spark, tmp_path, "absent/").isEmpty()
 
 
+def test_records_from_a_folder_are_not_taken_for_a_small_table(spark, tmp_path, capsys):
+    write_files(tmp_path, {"a.gsp": archive([b"x"])})
+    spark.range(10**9).selectExpr("id AS record_no").join(read_folder(spark, tmp_path), "record_no").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_locations_on_another_file_system(tmp_path):
+    """An Arrow file system that isn't the local one stands in for an object store."""
+    store = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    with mock.patch.dict(storage._connections, {"s3://bucket/": (store, "bucket")}):
+        with storage.create_file("s3a://bucket/hidden/part") as part:
+            part.write(b"content")
+        storage.move_file("s3a://bucket/hidden/part", "s3a://bucket/daily/a b.gsp.bz2")
+        [entry] = folder_entries("s3a://bucket", "", recursive=True)
+        assert (entry["file_path"], entry["stored_bytes"]) == ("daily/a b.gsp.bz2", 7)
+        assert list(storage.read_chunks("s3a://bucket/daily/a b.gsp.bz2", 3, 2)) == [b"te"]
+
+
 def test_a_located_file_is_compressed_in_ranges(spark, tmp_path):
     originals = {"large": random.Random(5).randbytes(10_001), "exact": bytes(2_000), "empty": b""}
     write_files(tmp_path / "in", originals)

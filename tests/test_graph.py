@@ -1,6 +1,7 @@
 """Graph measures on shapes that are hard for them."""
 
 import random
+from unittest import mock
 
 import pytest
 
@@ -16,15 +17,26 @@ def both_ways(spark, edges):
     return frame(spark, "node int, target int", [(node, other) for node in neighbours for other in neighbours[node]])
 
 
-def test_a_long_chain_is_one_component_after_few_contractions(spark, monkeypatch):
-    advance, passes = graph._advance, []
-    monkeypatch.setattr(graph, "_advance", lambda *args: passes.append(1) or advance(*args))
+def assert_cheapest_paths(spark, arcs):
+    sources = frame(spark, "node int", [(0,)])
+    found = graph.cheapest_paths(frame(spark, "node int, target int, cost bigint", arcs), sources)
+    assert_rows(found, [(node, *best) for node, best in brute_force.dijkstra(arcs, 0).items()])
+
+
+@pytest.fixture
+def passes():
+    """Has an entry for each checkpoint of a graph's state."""
+    with mock.patch.object(graph, "checkpoint_measuring", wraps=graph.checkpoint_measuring) as spy:
+        yield spy.call_args_list
+
+
+def test_a_long_chain_is_one_component_after_few_contractions(spark, passes):
     edges = [(link, link + 1) for link in range(2_000)] + [(5_000, 5_001)]
 
     components = graph.connected_components(graph.Graph(both_ways(spark, edges)))
 
     assert_rows(components.groupBy("component", "component_nodes").count(), [(0, 2_001, 2_001), (5_000, 2, 2)])
-    assert len(passes) <= 6
+    assert 1 < len(passes) <= 6
 
 
 def test_cheapest_paths_through_a_hub_without_any_broadcast(spark):
@@ -33,9 +45,16 @@ def test_cheapest_paths_through_a_hub_without_any_broadcast(spark):
     costs |= {(chance.randrange(250), chance.randrange(250)): chance.randrange(3) for _ in range(400)}
     arcs = [(*ends, cost) for ends, cost in costs.items()]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        network = graph.Graph(frame(spark, "node int, target int, cost bigint", arcs))
-        found = graph.cheapest_paths(network, frame(spark, "node int", [(0,)]))
-    assert_rows(found, [(node, *best) for node, best in brute_force.dijkstra(arcs, 0).items()])
+        assert_cheapest_paths(spark, arcs)
+
+
+def test_cheapest_paths_skip_along_long_chains(spark, passes):
+    chance = random.Random(3)
+    ring = [(link, (link + 1) % 600) for link in range(600)]
+    one_way_tail = [(300, 1_000), *((link, link + 1) for link in range(1_000, 1_400))]
+    ends = ring + [(other, one) for one, other in ring] + one_way_tail
+    assert_cheapest_paths(spark, [(*pair, chance.randrange(3)) for pair in ends])
+    assert len(passes) < 20
 
 
 def test_the_sample_of_sources_grows_when_a_few_are_not_enough(spark):
