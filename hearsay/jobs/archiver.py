@@ -3,30 +3,44 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearsay.functions.clock import Rotation, floor_time
-from hearsay.functions.columns import sql
+from hearsay.functions.columns import named, sql
 from hearsay.functions.names import PUBLISHED_PREFIX, archive_name
-from hearsay.operators.lookups import broadcast_if_few
+from hearsay.operators.lookups import broadcast_if_few, greatest
 from hearsay.runtime import checkpoint_measuring
 from hearsay.sinks.archives import write_archives
-from hearsay.sinks.tables import COMMIT_NO, AppendTable, KeyedTable
+from hearsay.sinks.tables import COMMIT_NO, AppendTable, Commit, KeyedTable
 from hearsay.storage import Folder
 
 logger = logging.getLogger(__name__)
 
-# A period's latest file, how often the period was closed, and the last commit whose records of this
-# period are written. `settled_through` is the last commit whose records of all periods are.
+# Per period (its start in Unix seconds): its latest file, how often it was closed, and the last commit
+# whose records of it are written. The last two columns describe the rotation that wrote the row: the
+# last commit whose records of all periods were written then, and the period that it left open.
 LEDGER_SCHEMA = (
-    "period_start timestamp, file_path string, stored_bytes bigint, closings bigint,"
-    " written_through bigint, settled_through bigint"
+    "period bigint, file_path string, stored_bytes bigint, closings bigint, written_through bigint,"
+    " settled_through bigint, open_period bigint"
 )
 
 
+def _spans(waiting: DataFrame) -> DataFrame:
+    """Each period's first and last commit, and the arrival that `opened` it.
+
+    That is taken from the first commit, so no later commit can give a half-written file a new name.
+    """
+    return (
+        waiting.groupBy("period", COMMIT_NO)
+        .agg(*sql(opened="min_by(arrival_ts, seq)"))
+        .groupBy("period")
+        .agg(*named(first_commit=F.min(COMMIT_NO), last_commit=F.max(COMMIT_NO), opened=F.min_by("opened", COMMIT_NO)))
+    )
+
+
 class Archiver:
     """Writes each record of a growing table exactly once into the file of its hour or day.
 
@@ -35,89 +49,79 @@ class Archiver:
     after the files; if a run stops in between, the next one writes the same records to the same
     places again.
 
-    A record that comes after its period was closed is added to the end of that period's file. With
-    `extend=False` it goes into a further file instead, so that closed files never change.
+    A record that comes after its period was closed waits for the next rotation, and is then added to
+    the end of that period's file. With `extend=False` it goes into a further file instead, so that
+    closed files never change.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
+        table: AppendTable,
         data_folder: str,
         rotation: Rotation = Rotation.HOURLY,
+        as_records: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         compressed: bool = False,
         extend: bool = True,
     ):
-        self._location = Folder(spark, data_folder).location
-        self._ledger = KeyedTable(spark, f"{data_folder}/periods", LEDGER_SCHEMA, ["period_start"])
+        """`as_records` turns rows of the table into `seq`, `arrival_ts`, `record` and `commit_no`."""
+        self._table = table
+        self._as_records = as_records
+        self._location = Folder(table.spark, data_folder).location
+        self._ledger = KeyedTable(table.spark, f"{data_folder}/periods", LEDGER_SCHEMA, ["period"])
         self._rotation = Rotation(rotation)
         self._compressed = compressed
         self._extend = extend
 
-    def rotate(
-        self,
-        table: AppendTable,
-        as_records: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        close_all: bool = False,
-    ) -> DataFrame:
-        """Close all periods but the current one, or all. Returns the files that were written.
-
-        `as_records` turns rows of the table into `seq`, `arrival_ts`, `record` and `commit_no`. The
-        current period is the latest that the newest commit reaches.
-        """
-        settled = self._settled_through()
-        unsettled = table.read([commit for commit in table.log.live() if commit.number > settled])
-        waiting = as_records(unsettled.where(f"{COMMIT_NO} > {settled}")).withColumn(
-            "period_start", floor_time("arrival_ts", self._rotation.seconds)
-        )
-        due, due_count, settled = self._due_periods(waiting, close_all)
-        if not due_count:
-            return self._as_files(self._ledger.read([]))
-
-        logger.info("closing %d %s archives in %s", due_count, self._rotation.value, self._location)
-        targets = broadcast_if_few(due.select("period_start", "file_path", "written_through"), due_count)
-        records = waiting.join(targets, "period_start").where(f"{COMMIT_NO} > written_through")
-        continuing = due.selectExpr("file_path", "stored_bytes AS kept_bytes")
-        is_continued = self._extend and bool(self._ledger.log.commits())
-        written = write_archives(records, self._location, ["seq"], continuing if is_continued else None)
-        self._ledger.upsert(
-            due.drop("stored_bytes")
-            .join(written.select("file_path", "stored_bytes"), "file_path")
-            .withColumns({"written_through": F.col("last_commit"), "settled_through": F.lit(settled)})
-        )
-        return self._as_files(written)
-
-    def _as_files(self, written: DataFrame) -> DataFrame:
+    def rotate(self) -> None:
+        """If the table's newest commit has moved on to another period, close all periods but that."""
+        settled, was_open = self._last_rotation()
+        reached = greatest(self._waiting(self._table.log.live()[-1:], settled), "period")
+        if reached not in (None, was_open):
+            self._close_periods(settled, open_period=reached)
+
+    def close(self) -> DataFrame:
+        """Close every period. Returns the files that this wrote."""
+        settled, _ = self._last_rotation()
+        written = self._close_periods(settled, open_period=None)
         source = F.concat(F.lit(f"{self._location}/"), "file_path")
         return written.select("file_path", "stored_bytes", source.alias("source"))
 
-    def _settled_through(self) -> int:
+    def _last_rotation(self) -> tuple[int, int | None]:
         newest = self._ledger.log.live()[-1:]
-        if not newest:
-            return 0
-        return self._ledger.read(newest).select("settled_through").orderBy(F.desc("settled_through")).first()[0]
-
-    def _due_periods(self, waiting: DataFrame, close_all: bool) -> tuple[DataFrame, int, int]:
-        """The periods to write with their file, how many they are, and the commit settled after that."""
-        spans = sql(first_commit=f"min({COMMIT_NO})", last_commit=f"max({COMMIT_NO})", opened="min_by(arrival_ts, seq)")
-        periods = (
-            waiting.groupBy("period_start")
-            .agg(*spans)
-            .join(self._ledger.current(), "period_start", "left")
+        return self._ledger.read(newest).select("settled_through", "open_period").first() if newest else (0, None)
+
+    def _waiting(self, commits: Sequence[Commit], settled: int) -> DataFrame:
+        unsettled = self._table.read([commit for commit in commits if commit.number > settled])
+        period = F.unix_seconds(floor_time("arrival_ts", self._rotation.seconds))
+        return self._as_records(unsettled.where(f"{COMMIT_NO} > {settled}")).withColumn("period", period)
+
+    def _file_path(self) -> Column:
+        part = None if self._extend else F.expr("string(closings + 1)")
+        fresh = F.concat(F.lit(PUBLISHED_PREFIX), archive_name("opened", self._rotation, self._compressed, part))
+        return F.coalesce("file_path", fresh) if self._extend else fresh
+
+    def _close_periods(self, settled: int, open_period: int | None) -> DataFrame:
+        waiting = self._waiting(self._table.log.live(), settled)
+        unwritten, measured = checkpoint_measuring(
+            _spans(waiting)
+            .join(self._ledger.current(), "period", "left")
             .fillna(0, ["closings", "written_through"])
-            .select("*", *sql(is_due="last_commit > written_through", second="unix_seconds(period_start)"))
+            .where("last_commit > written_through")
+            .withColumns({"file_path": self._file_path(), "open_period": F.lit(open_period).cast("long")}),
+            due=F.expr("count_if(period IS DISTINCT FROM open_period)"),
+            settled=F.expr("coalesce(min(if(period = open_period, first_commit - 1, NULL)), max(last_commit))"),
         )
-        periods, measured = checkpoint_measuring(
-            periods, due=F.count_if("is_due"), current=F.expr("max(struct(last_commit, second, first_commit, is_due))")
-        )
-        due, due_count, current = periods.where("is_due"), measured["due"], measured["current"]
-        if not due_count:
-            return due, 0, 0
-        settled = current["last_commit"]
-        if current["is_due"] and not close_all:
-            due, due_count = due.where(f"second != {current['second']}"), due_count - 1
-            settled = current["first_commit"] - 1
-
-        part = None if self._extend else F.expr("string(closings)")
-        fresh = F.concat(F.lit(PUBLISHED_PREFIX), archive_name("opened", self._rotation, self._compressed, part))
-        file_path = F.coalesce("file_path", fresh) if self._extend else fresh
-        return due.withColumn("closings", F.expr("closings + 1")).withColumn("file_path", file_path), due_count, settled
+        due = unwritten.where("period IS DISTINCT FROM open_period")
+        if not measured["due"]:
+            return due
+
+        logger.info("closing %d %s archives in %s", measured["due"], self._rotation.value, self._location)
+        targets = broadcast_if_few(due.select("period", "file_path", "written_through"), measured["due"])
+        records = waiting.join(targets, "period").where(f"{COMMIT_NO} > written_through")
+        may_continue = self._extend and self._ledger.log.commits()
+        continuing = due.selectExpr("file_path", "stored_bytes AS kept_bytes") if may_continue else None
+        written = write_archives(records, self._location, [COMMIT_NO, "seq"], continuing)
+
+        progress = sql(closings="closings + 1", written_through="last_commit", settled_through=str(measured["settled"]))
+        self._ledger.upsert(due.select("period", "file_path", "open_period", *progress).join(written, "file_path"))
+        return written

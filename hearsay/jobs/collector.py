@@ -40,19 +40,15 @@ class Collector:
 
     def __init__(self, store: SeenStore, data_folder: str, rotation: Rotation, extend: bool):
         self.counters = CounterLog(store.spark, f"{data_folder}/counters")
+        self.archiver = Archiver(store, data_folder, rotation, self._own_records, compressed=True, extend=extend)
         self._store = store
         self._name = Folder(store.spark, data_folder).location
-        self._archiver = Archiver(store.spark, data_folder, rotation, compressed=True, extend=extend)
 
     def take(self, feed: DataFrame, label: str | None = None) -> None:
         """Store the feed's new messages and log the counters of all stages."""
         _, counts = screen_feed(feed, self._store, label, self._name)
         self.counters.add(counts, label)
 
-    def rotate(self, close_all: bool = False) -> DataFrame:
-        """Archive what this collector has stored but not yet written. Returns the files written."""
-        return self._archiver.rotate(self._store, self._own_records, close_all)
-
     def _own_records(self, stored: DataFrame) -> DataFrame:
         own = stored.where(F.col("collector") == self._name)
         return own.selectExpr("first_seq AS seq", "arrival_ts", "payload AS record", COMMIT_NO)
@@ -68,4 +64,4 @@ def collect_feed(
     """
     collector = Collector(SeenStore(spark, store_path), data_folder, rotation, extend=True)
     collector.take(FEED.read(spark, feed_path))
-    return collector.rotate(close_all=True)
+    return collector.archiver.close()

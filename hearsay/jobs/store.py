@@ -6,11 +6,10 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearsay.functions.binary import digest
 from hearsay.operators.dedup import first_deliveries
-from hearsay.operators.lookups import narrow_to
+from hearsay.operators.lookups import greatest, narrow_to
 from hearsay.operators.messages import normalise
 from hearsay.operators.numbering import number_rows
 from hearsay.operators.records import ARCHIVE_ORDER, archived_payloads
@@ -45,9 +44,8 @@ class SeenStore(AppendTable):
     def max_id(self) -> int:
         """The greatest id, or 0. Ids only rise, so the newest commit with rows has it."""
         for commit in reversed(self.log.live()):
-            greatest = self.read([commit]).select("message_id").orderBy(F.desc("message_id")).first()
-            if greatest:
-                return greatest.message_id
+            if (message_id := greatest(self.read([commit]), "message_id")) is not None:
+                return message_id
         return 0
 
     def admit(self, candidates: DataFrame, count: int, order: Sequence[str], label: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hearsay.functions.columns import named, sql
 from hearsay.jobs.repository import Repository
 from hearsay.operators.inventory import BASE_URL, flag_tracked, listed_objects, object_url
+from hearsay.operators.lookups import narrow_to
 from hearsay.operators.uploads import pending_files
 from hearsay.runtime import checkpoint_counting
 from hearsay.sinks.files import copy_files
@@ -36,6 +37,13 @@ def _unsent_column(files: DataFrame) -> str:
     return "unsent_content" if holds_content(files) else "unsent_location"
 
 
+def _unpublished(pending: DataFrame, listing: DataFrame) -> DataFrame:
+    """The pending files that no listed object was made from, and whether each has an object `replaced`."""
+    listed = listing.select("object_name", "source_path", "source_bytes", "source_modified_ts", *sql(replaced="true"))
+    is_same = "source_path = file_path AND source_bytes = stored_bytes AND source_modified_ts = modified_ts"
+    return pending.join(listed, "object_name", "left").where(f"({is_same}) IS NOT TRUE").fillna(False, "replaced")
+
+
 class Uploader:
     """Compresses and publishes pending files, and keeps the listing and the repository in step.
 
@@ -72,7 +80,8 @@ class Uploader:
         """
         taken = files.selectExpr("file_path AS object_name", "true AS is_taken")
         clash = "if(action = 'compress' AND is_taken, object_name || ' exists already', NULL)"
-        plan = self._unpublished(files).join(taken, "object_name", "left").withColumn("error_text", F.expr(clash))
+        unpublished = _unpublished(pending_files(files), self.listing.current())
+        plan = unpublished.join(taken, "object_name", "left").withColumn("error_text", F.expr(clash))
         if dry_run:
             return plan.select("file_path", "action", "object_name", "stored_bytes", "replaced", "error_text")
         return self._run(plan, label=None)
@@ -85,9 +94,11 @@ class Uploader:
         """
         failed = self.attempts.read(self.attempts.log.live()[-1:]).where("NOT succeeded")
         as_files = sql(is_link="false", stored_bytes="source_bytes", source=_unsent_column(arrivals))
+        pending = pending_files(arrivals.unionByName(failed.select("file_path", "modified_ts", *as_files)))
+        listed = self.listing.newest(narrow_to(self.listing.read(), pending, pending.count(), ["object_name"]))
         preference = "row_number() OVER (PARTITION BY object_name ORDER BY action = 'upload' DESC, modified_ts DESC)"
         plan = (
-            self._unpublished(arrivals.unionByName(failed.select("file_path", "modified_ts", *as_files)))
+            _unpublished(pending, listed)
             .where("action = 'upload' OR NOT source_path <=> object_name")
             .select("*", *sql(preference=preference, error_text="string(NULL)"))
             .where("preference = 1")
@@ -113,17 +124,6 @@ class Uploader:
     def object_location(self) -> Column:
         return F.concat(F.lit(f"{self._bucket}/"), "object_name")
 
-    def _unpublished(self, files: DataFrame) -> DataFrame:
-        made_from = ["source_path", "source_bytes", "source_modified_ts"]
-        listed = self.listing.current().select("object_name", *made_from, *sql(replaced="true"))
-        is_same = "source_path = file_path AND source_bytes = stored_bytes AND source_modified_ts = modified_ts"
-        return (
-            pending_files(files)
-            .join(listed, "object_name", "left")
-            .where(f"({is_same}) IS NOT TRUE")
-            .fillna(False, "replaced")
-        )
-
     def _run(self, plan: DataFrame, label: str | None) -> DataFrame:
         tracked_before = self._repository and self._repository.paths()
         if replayed := self.attempts.log.find(label):

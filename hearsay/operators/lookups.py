@@ -1,8 +1,9 @@
-"""Looking up a batch of keys in a table that may be far larger than the batch."""
+"""Looking a few things up in a large table without shuffling it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +28,9 @@ def narrow_to(table: DataFrame, batch: DataFrame, batch_rows: int, keys: Sequenc
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow rows for broadcast if they are known to be few; else leave the join to Spark."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
+
+def greatest(rows: DataFrame, column: str) -> Any:
+    """The greatest value of a column, or None without rows. Unlike `max`, it takes a single stage."""
+    row = rows.select(column).orderBy(F.desc(column)).first()
+    return row[0] if row else None

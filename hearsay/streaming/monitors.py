@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearsay.functions.columns import sql
 from hearsay.jobs.counters import CounterLog
 from hearsay.operators import channels, metrics, status, traffic
 from hearsay.operators.dedup import count_stages, tally_deliveries
-from hearsay.operators.lookups import narrow_to
+from hearsay.operators.lookups import greatest, narrow_to
 from hearsay.operators.messages import normalise
 from hearsay.runtime import checkpoint_counting
 from hearsay.sinks.tables import COMMIT_NO, AppendTable, KeyedTable
@@ -89,8 +88,9 @@ class FoldedLog(LiveTable):
 
     def _changed_rows(self, ops: DataFrame) -> DataFrame:
         versions = self.table.read()
-        applied = versions.select("last_op_seq").orderBy(F.desc("last_op_seq")).first()
-        summary, size = checkpoint_counting(self.summarise(ops.where(f"op_seq > {applied[0]}") if applied else ops))
+        applied = greatest(versions, "last_op_seq")
+        unapplied = ops if applied is None else ops.where(f"op_seq > {applied}")
+        summary, size = checkpoint_counting(self.summarise(unapplied))
         return self.combine(self.table.newest(narrow_to(versions, summary, size, self.keys)), summary)
 
 

@@ -83,7 +83,7 @@ class ArchiveService:
 
     def __init__(self, spark: SparkSession, data_folder: str, rotation: Rotation = Rotation.HOURLY):
         self._open = AppendTable(spark, f"{data_folder}/open", "seq bigint, arrival_ts timestamp, record binary")
-        self._archiver = Archiver(spark, data_folder, rotation)
+        self._archiver = Archiver(self._open, data_folder, rotation)
         self._folder = data_folder
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -91,11 +91,11 @@ class ArchiveService:
 
     def handle(self, feed: DataFrame, label: str) -> None:
         self._open.append(normalise(feed).withColumnRenamed("payload", "record"), label)
-        self._archiver.rotate(self._open)
+        self._archiver.rotate()
 
     def close(self) -> None:
         """Close the current period too, once the stream has stopped for good."""
-        self._archiver.rotate(self._open, close_all=True)
+        self._archiver.close()
 
 
 class UploadService:
@@ -127,12 +127,12 @@ class CollectorService:
 
     def handle(self, feed: DataFrame, label: str) -> None:
         self.collector.take(feed, label)
-        self.collector.rotate()
+        self.collector.archiver.rotate()
         self._upload()
 
     def close(self) -> None:
         """Close and publish the current period too, once the stream has stopped for good."""
-        self.collector.rotate(close_all=True)
+        self.collector.archiver.close()
         self._upload()
 
     def _upload(self) -> None:

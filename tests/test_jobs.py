@@ -62,6 +62,13 @@ def test_a_collector_that_stops_at_any_step_loses_and_repeats_nothing(spark, tmp
     assert records_by_file(tmp_path / "data/daily") == {"frames-202501060000.gsp.bz2": [D, A, B, C]}
 
 
+def test_an_earlier_feed_after_a_stop_joins_the_half_written_file(spark, tmp_path):
+    with stop_before_commit("periods"):
+        collect(spark, tmp_path, [delivery(9, 600, A)])
+    collect(spark, tmp_path, [delivery(1, 0, B)])
+    assert records_by_file(tmp_path / "data/daily") == {"frames-202501060010.gsp.bz2": [A, B]}
+
+
 def test_the_store_takes_a_batch_that_is_too_large_to_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", 0)
     store = SeenStore(spark, tmp_path).seed(frame(spark, SEEN.schema, [(40, B)]))

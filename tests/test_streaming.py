@@ -79,12 +79,19 @@ def test_the_archiver_keeps_the_open_hour_apart_and_extends_closed_ones(spark, t
     send(service, delivery(1, 300, A), delivery(2, HOUR, B))
     assert records_by_file(daily) == {"frames-202501060005.gsp": [A, A]}
 
+    send(service, delivery(3, 0, C), delivery(4, HOUR + 1, D))
+    assert records_by_file(daily) == {"frames-202501060005.gsp": [A, A]}
+
     with stop_before_commit("periods"):
-        send(service, delivery(3, 0, C))
-    send(service, delivery(4, HOUR + 1, D))
+        send(service, delivery(5, 2 * HOUR, A))
+    send(service, delivery(6, 1, B))
     service.close()
     service.close()
-    assert records_by_file(daily) == {"frames-202501060005.gsp": [A, A, C], "frames-202501060100.gsp": [B, D]}
+    assert records_by_file(daily) == {
+        "frames-202501060005.gsp": [A, A, C, B],
+        "frames-202501060100.gsp": [B, D],
+        "frames-202501060200.gsp": [A],
+    }
 
 
 def test_the_collector_keeps_a_failed_upload_pending(spark, tmp_path, send):
