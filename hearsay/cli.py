@@ -65,6 +65,7 @@ OPTIONS = {
     "monitor": {"choices": list(MONITORS)},
     "plan": {"choices": list(PLANS), "metavar": "PLAN", "help": ", ".join(PLANS)},
 }
+UPLOADER_OPTIONS = ("--bucket", "--folder", "--repository", "--listing", "--base-url")
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -133,7 +134,7 @@ def export(spark, args):
     return exports.export_daily(feed, args.folder)
 
 
-@command("--files", "--bucket", "--folder", "--repository", "--listing", "--base-url", "--dry-run")
+@command("--files", *UPLOADER_OPTIONS, "--dry-run")
 def upload(spark, args):
     """Compress, publish and track the finished archives of a data folder."""
     return _uploader(spark, args).upload(_files(spark, args, PUBLISHED_PREFIX), dry_run=args.dry_run)
@@ -237,10 +238,10 @@ def _serve(service, stream: DataFrame, args: argparse.Namespace) -> None:
     service.start(stream, args.interval).awaitTermination()
 
 
-@command("--feed", "--store", "--folder", "--bucket", "--rotation", "--interval", "--close")
+@command("--feed", "--store", *UPLOADER_OPTIONS, "--rotation", "--interval", "--close")
 def serve(spark, args):
     """Run the whole collector, from a live feed to the bucket."""
-    service = stages.CollectorService(SeenStore(spark, args.store), args.folder, args.bucket, args.rotation)
+    service = stages.CollectorService(SeenStore(spark, args.store), args.folder, _uploader(spark, args), args.rotation)
     _serve(service, tables.FEED.stream(spark, args.feed), args)
     if args.close:
         service.close()
@@ -273,7 +274,7 @@ def serve_archiver(spark, args):
         service.close()
 
 
-@command("--files", "--bucket", "--folder", "--repository", "--listing", "--base-url", "--interval")
+@command("--files", *UPLOADER_OPTIONS, "--interval")
 def serve_uploader(spark, args):
     """Publish the files of a data folder as they are finished."""
     arrivals = files.watch_folder(spark, args.files, PUBLISHED_PREFIX)

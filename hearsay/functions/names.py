@@ -31,6 +31,12 @@ def name_time(path: Column | str) -> Column:
     return F.regexp_replace(file_name(path), stamped, "$1-$2-$3T$4:$5:00Z").try_cast("timestamp")
 
 
+def zero_padded(number: Column, width: int) -> Column:
+    """A number as text of at least `width` digits, so that names sort in its order."""
+    digits = number.cast("string")
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0")
+
+
 @built_once
 def archive_name(
     opened: Column | str, rotation: Rotation, compressed: bool = False, part: Column | None = None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearsay.functions.clock import Rotation, floor_time
 from hearsay.functions.columns import named, sql
-from hearsay.functions.names import PUBLISHED_PREFIX, archive_name
+from hearsay.functions.names import PUBLISHED_PREFIX, archive_name, zero_padded
 from hearsay.operators.lookups import broadcast_if_few, greatest
 from hearsay.runtime import checkpoint_measuring
 from hearsay.sinks.archives import write_archives
@@ -19,9 +19,9 @@ from hearsay.storage import Folder
 
 logger = logging.getLogger(__name__)
 
-# Per period (its start in Unix seconds): its latest file, how often it was closed, and the last commit
-# whose records of it are written. The last two columns describe the rotation that wrote the row: the
-# last commit whose records of all periods were written then, and the period that it left open.
+# Per period (its start in Unix seconds): the file to extend, how often it was closed, and the last
+# commit whose records of it are written. The last two columns describe the rotation that wrote the
+# row: the last commit whose records of all periods were written then, and the period that it left open.
 LEDGER_SCHEMA = (
     "period bigint, file_path string, stored_bytes bigint, closings bigint, written_through bigint,"
     " settled_through bigint, open_period bigint"
@@ -51,7 +51,8 @@ class Archiver:
 
     A record that comes after its period was closed waits for the next rotation, and is then added to
     the end of that period's file. With `extend=False` it goes into a further file instead, so that
-    closed files never change.
+    closed files never change; a period may then have any number of files, and records are also
+    split by their column `piece` to bound the size of each.
     """
 
     def __init__(
@@ -88,17 +89,18 @@ class Archiver:
 
     def _last_rotation(self) -> tuple[int, int | None]:
         newest = self._ledger.log.live()[-1:]
-        return self._ledger.read(newest).select("settled_through", "open_period").first() if newest else (0, None)
+        if not newest:
+            return 0, None
+        latest_first = self._ledger.read(newest).orderBy(F.desc("settled_through"), F.desc("written_through"))
+        return latest_first.select("settled_through", "open_period").first()
 
     def _waiting(self, commits: Sequence[Commit], settled: int) -> DataFrame:
         unsettled = self._table.read([commit for commit in commits if commit.number > settled])
         period = F.unix_seconds(floor_time("arrival_ts", self._rotation.seconds))
         return self._as_records(unsettled.where(f"{COMMIT_NO} > {settled}")).withColumn("period", period)
 
-    def _file_path(self) -> Column:
-        part = None if self._extend else F.expr("string(closings + 1)")
-        fresh = F.concat(F.lit(PUBLISHED_PREFIX), archive_name("opened", self._rotation, self._compressed, part))
-        return F.coalesce("file_path", fresh) if self._extend else fresh
+    def _new_path(self, part: Column | None = None) -> Column:
+        return F.concat(F.lit(PUBLISHED_PREFIX), archive_name("opened", self._rotation, self._compressed, part))
 
     def _close_periods(self, settled: int, open_period: int | None) -> DataFrame:
         waiting = self._waiting(self._table.log.live(), settled)
@@ -107,7 +109,8 @@ class Archiver:
             .join(self._ledger.current(), "period", "left")
             .fillna(0, ["closings", "written_through"])
             .where("last_commit > written_through")
-            .withColumns({"file_path": self._file_path(), "open_period": F.lit(open_period).cast("long")}),
+            .withColumn("file_path", F.coalesce("file_path", self._new_path()))
+            .withColumn("open_period", F.lit(open_period).cast("long")),
             due=F.expr("count_if(period IS DISTINCT FROM open_period)"),
             settled=F.expr("coalesce(min(if(period = open_period, first_commit - 1, NULL)), max(last_commit))"),
         )
@@ -116,12 +119,19 @@ class Archiver:
             return due
 
         logger.info("closing %d %s archives in %s", measured["due"], self._rotation.value, self._location)
-        targets = broadcast_if_few(due.select("period", "file_path", "written_through"), measured["due"])
-        records = waiting.join(targets, "period").where(f"{COMMIT_NO} > written_through")
-        may_continue = self._extend and self._ledger.log.commits()
-        continuing = due.selectExpr("file_path", "stored_bytes AS kept_bytes") if may_continue else None
-        written = write_archives(records, self._location, [COMMIT_NO, "seq"], continuing)
+        records = waiting.join(broadcast_if_few(due, measured["due"]), "period")
+        written = self._write(records.where(f"{COMMIT_NO} > written_through"), due)
 
         progress = sql(closings="closings + 1", written_through="last_commit", settled_through=str(measured["settled"]))
-        self._ledger.upsert(due.select("period", "file_path", "open_period", *progress).join(written, "file_path"))
+        closed = due.select("period", "file_path", "open_period", *progress)
+        self._ledger.upsert(closed.join(written, "file_path") if self._extend else closed.drop("file_path"))
         return written
+
+    def _write(self, records: DataFrame, due: DataFrame) -> DataFrame:
+        continuing = None
+        if not self._extend:
+            part = F.concat_ws("-", zero_padded(F.col("closings") + 1, 3), zero_padded(F.col("piece"), 7))
+            records = records.withColumn("file_path", self._new_path(part))
+        elif self._ledger.log.commits():
+            continuing = due.selectExpr("file_path", "stored_bytes AS kept_bytes")
+        return write_archives(records, self._location, [COMMIT_NO, "seq"], continuing)

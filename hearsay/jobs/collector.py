@@ -15,6 +15,9 @@ from hearsay.sinks.tables import COMMIT_NO
 from hearsay.sources.tables import FEED
 from hearsay.storage import Folder
 
+# Where a period may have several files, each holds at most this many messages: some 40 MB.
+IDS_PER_PIECE = 250_000
+
 
 def screen_feed(
     feed: DataFrame, store: SeenStore, label: str | None = None, collector: str | None = None
@@ -51,7 +54,8 @@ class Collector:
 
     def _own_records(self, stored: DataFrame) -> DataFrame:
         own = stored.where(F.col("collector") == self._name)
-        return own.selectExpr("first_seq AS seq", "arrival_ts", "payload AS record", COMMIT_NO)
+        piece = f"message_id div {IDS_PER_PIECE} AS piece"
+        return own.selectExpr("first_seq AS seq", "arrival_ts", "payload AS record", piece, COMMIT_NO)
 
 
 def collect_feed(

@@ -11,7 +11,7 @@ from hearsay.functions.binary import byte_count
 from hearsay.functions.clock import Rotation
 from hearsay.functions.columns import sql
 from hearsay.functions.messages import CHANNEL_ANNOUNCEMENT, CHANNEL_UPDATE, has_type
-from hearsay.functions.names import archive_name
+from hearsay.functions.names import archive_name, zero_padded
 from hearsay.operators import channels
 from hearsay.operators.dedup import first_deliveries
 from hearsay.operators.messages import normalise
@@ -45,7 +45,7 @@ def export_shards(feed: DataFrame, folder: str, shards: int = 8) -> DataFrame:
     """
     spark = feed.sparkSession
     firsts = first_deliveries(normalise(feed), ["payload"]).withColumn("payload_bytes", byte_count("payload"))
-    part = F.lpad(F.col("shard").cast("string"), max(3, len(str(shards - 1))), "0")
+    part = zero_padded(F.col("shard"), max(3, len(str(shards - 1))))
     name = archive_name("arrival_ts", Rotation.DAILY, compressed=True, part=part)
     records = assign_shards(firsts, shards).select(name.alias("file_path"), "first_seq", *sql(record="payload"))
     written = []

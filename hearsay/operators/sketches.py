@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearsay.functions.binary import sha256_hex
 from hearsay.functions.clock import seconds_between, utc_date
 from hearsay.functions.columns import named, sql
+from hearsay.runtime import task_count
 
 # 2^14 registers: about 8 KB a day and a standard error of 0.8 percent.
 HLL_REGISTER_BITS = 14
@@ -19,6 +20,8 @@ HLL_REGISTER_BITS = 14
 # At 16 bits per payload, about one in a thousand absent payloads passes.
 FILTER_WORDS = 8
 PAYLOADS_PER_BLOCK = 32
+# Keeps the files' own overhead small beside their content.
+LEAST_BLOCKS_PER_FILE = 2_000
 
 
 def daily_sketches(messages: DataFrame) -> DataFrame:
@@ -84,12 +87,13 @@ def heavy_payloads(messages: DataFrame, share: float = 0.005, slack: float = 0.0
     )
 
 
-def _bit_of(word: int) -> str:
-    return f"shiftleft(1L, int(shiftright(xxhash64(digest, 1), {6 * word}) & 63))"
+def _place_in_filter(blocks: int) -> list[Column]:
+    """A digest's `block`, and `picks`: six bits for each word, which pick its bit there."""
+    return sql(block=f"pmod(xxhash64(digest), {blocks}L)", picks="xxhash64(digest, 1)")
 
 
-def _block_of(blocks: int) -> Column:
-    return F.expr(f"pmod(xxhash64(digest), {blocks}L)")
+def _bit_of(word: int) -> str:
+    return f"shiftleft(1L, int(shiftright(picks, {6 * word}) & 63))"
 
 
 def build_seen_filter(digests: DataFrame) -> DataFrame:
@@ -98,8 +102,10 @@ def build_seen_filter(digests: DataFrame) -> DataFrame:
     It is a table and not one value, so it is built and probed in parallel at any size.
     """
     blocks = max(1, math.ceil(digests.count() / PAYLOADS_PER_BLOCK))
+    partitions = min(task_count(digests.sparkSession), math.ceil(blocks / LEAST_BLOCKS_PER_FILE))
     words = {f"word_{word}": f"bit_or({_bit_of(word)})" for word in range(FILTER_WORDS)}
-    return digests.groupBy(_block_of(blocks).alias("block")).agg(*sql(**words, blocks=f"{blocks}L"))
+    placed = digests.select(*_place_in_filter(blocks)).repartition(partitions, "block")
+    return placed.groupBy("block").agg(*sql(**words, blocks=f"{blocks}L"))
 
 
 def screen(candidates: DataFrame, seen_filter: DataFrame) -> DataFrame:
@@ -107,7 +113,7 @@ def screen(candidates: DataFrame, seen_filter: DataFrame) -> DataFrame:
     any_block = seen_filter.select("blocks").first()
     all_set = " AND ".join(f"word_{word} & {_bit_of(word)} != 0" for word in range(FILTER_WORDS))
     return (
-        candidates.withColumn("block", _block_of(any_block.blocks if any_block else 1))
+        candidates.select("*", *_place_in_filter(any_block.blocks if any_block else 1))
         .join(seen_filter, "block", "left")
         .select(*candidates.columns, *sql(maybe_seen=f"coalesce({all_set}, false)"))
     )

@@ -30,10 +30,11 @@ def _store(spark: SparkSession, tables_dir: str) -> SeenStore:
 def stream_feed_to_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole collector as a service, and read the records back from the bucket."""
     folder = scratch_folder(spark, "collector")
-    service = stages.CollectorService(_store(spark, tables_dir), f"{folder}/data", f"{folder}/bucket")
+    uploader = Uploader(spark, f"{folder}/bucket", folder)
+    service = stages.CollectorService(_store(spark, tables_dir), folder, uploader)
     replay(FEED.load(spark, tables_dir), service.start, "seq")
     service.close()
-    return read_records(service.uploader.published(), strict=True).select(
+    return read_records(uploader.published(), strict=True).select(
         *named(
             payload_sha256=sha256_hex("record"),
             hour_start=hour_start("name_time"),

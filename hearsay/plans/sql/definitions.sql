@@ -107,7 +107,8 @@ catalogue AS (
     )
 ),
 counter_ops AS (
-    SELECT *, count(*) FILTER (op_kind != 'increment') OVER (PARTITION BY process_id, metric_key ORDER BY op_seq) AS era,
+    SELECT *,
+           count(*) FILTER (op_kind != 'increment') OVER (PARTITION BY process_id, metric_key ORDER BY op_seq) AS era,
            CASE WHEN op_kind = 'increment' THEN coalesce(num_value, 1) WHEN op_kind = 'reset' THEN 0
                 WHEN text_value IS NULL THEN num_value END AS amount
     FROM (SELECT DISTINCT * FROM metric_ops WHERE op_kind IN ('set', 'increment', 'reset'))
@@ -147,7 +148,8 @@ report_totals AS (
         SELECT report_id,
                [trim(regexp_replace(line, '[\t\x0b\f\r]', chr(9), 'g'), ' ' || chr(9))
                 FOR line IN string_split(report_text, chr(10))] AS lines,
-               trim([line[31:] FOR line IN lines IF line LIKE 'annexed files in working tree:%'][-1], ' ' || chr(9)) AS files,
+               trim([line[31:] FOR line IN lines IF line LIKE 'annexed files in working tree:%'][-1], ' ' || chr(9))
+                   AS files,
                regexp_extract_all(
                    [line[39:] FOR line IN lines IF line LIKE 'size of annexed files in working tree:%'][-1], '[^ \t]+'
                ) AS words,

@@ -10,7 +10,8 @@ FROM (
            if(text_value NOT LIKE '0000%' AND regexp_full_match(
                   text_value,
                   '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)'),
-              ((SELECT epoch_us(max(op_ts)) FROM metric_ops) - epoch_us(try_cast(text_value AS TIMESTAMPTZ))) // 1000000,
+              ((SELECT epoch_us(max(op_ts)) FROM metric_ops)
+               - epoch_us(try_cast(text_value AS TIMESTAMPTZ))) // 1000000,
               NULL) AS age_seconds
     FROM (SELECT DISTINCT process_id, unnest(['bridge', 'dedup', 'archiver']) AS stage FROM metric_ops) AS stages
     LEFT JOIN counters ON stages.process_id = counters.process_id AND metric_key = stage || '.last_processed_time'

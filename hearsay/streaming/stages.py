@@ -112,13 +112,14 @@ class UploadService:
 class CollectorService:
     """All stages in one stream, from the upstream feed to compressed archives in the bucket.
 
-    Published objects are never rewritten: late messages of an hour go into a further file. A file
-    whose upload fails stays pending in `daily/` and is tried again with every batch.
+    Published objects are never rewritten: late messages of an hour go into a further file, and a busy
+    hour is cut into files of bounded size. A file whose upload fails stays pending in `daily/` and is
+    tried again with every batch.
     """
 
-    def __init__(self, store: SeenStore, data_folder: str, bucket_folder: str, rotation: Rotation = Rotation.HOURLY):
+    def __init__(self, store: SeenStore, data_folder: str, uploader: Uploader, rotation: Rotation = Rotation.HOURLY):
         self.collector = Collector(store, data_folder, rotation, extend=False)
-        self.uploader = Uploader(store.spark, bucket_folder, data_folder)
+        self.uploader = uploader
         self._spark = store.spark
         self._folder = data_folder
 

@@ -4,6 +4,7 @@ import bz2
 
 import pytest
 
+from hearsay.jobs import collector
 from hearsay.jobs.store import SeenStore
 from hearsay.jobs.uploader import Uploader
 from hearsay.sources.files import from_table, watch_folder
@@ -15,7 +16,7 @@ from tests.support.folders import records_by_file, write_files
 from tests.support.tables import assert_rows, tuples, write_rows
 from tests.support.wire import archive, at, channel_update, delivery, envelope
 
-A, B, C, D = (channel_update(channel, 1) for channel in range(4))
+A, B, C, D, E = (channel_update(channel, 1) for channel in range(5))
 HOUR = 3_600
 
 
@@ -94,21 +95,23 @@ def test_the_archiver_keeps_the_open_hour_apart_and_extends_closed_ones(spark, t
     }
 
 
-def test_the_collector_keeps_a_failed_upload_pending(spark, tmp_path, send):
-    service = stages.CollectorService(SeenStore(spark, tmp_path / "store"), tmp_path / "data", tmp_path / "bucket")
-    obstacle = tmp_path / "bucket/daily/frames-202501060000-1.gsp.bz2"
+def test_the_collector_bounds_its_files_and_keeps_a_failed_upload_pending(spark, tmp_path, send, monkeypatch):
+    monkeypatch.setattr(collector, "IDS_PER_PIECE", 5)
+    uploader = Uploader(spark, tmp_path / "bucket", tmp_path / "data")
+    service = stages.CollectorService(SeenStore(spark, tmp_path / "store"), tmp_path / "data", uploader)
+    obstacle = tmp_path / "bucket/daily/frames-202501060000-001-0000000.gsp.bz2"
     obstacle.mkdir(parents=True)
 
     send(service, delivery(1, 0, A), delivery(2, HOUR, B))
     assert service.uploader.published().isEmpty()
     obstacle.rmdir()
     with stop_before_commit("listing"):
-        send(service, delivery(3, 1, C), delivery(4, HOUR, envelope(A)), delivery(5, HOUR, D))
+        send(service, delivery(3, 1, C), delivery(4, HOUR, envelope(A)), delivery(5, HOUR, D), delivery(6, HOUR, E))
     send(service)
     service.close()
 
-    assert list(records_by_file(tmp_path / "bucket/daily").values()) == [[A], [C], [B, D]]
-    assert dict(tuples(service.collector.counters.totals()))["bridge.incoming"] == 5
+    assert list(records_by_file(tmp_path / "bucket/daily").values()) == [[A], [C], [B, D], [E]]
+    assert dict(tuples(service.collector.counters.totals()))["bridge.incoming"] == 6
 
 
 def test_the_upload_service_prefers_compressed_files_and_retries_failures(spark, tmp_path, send):
