@@ -8,7 +8,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearsay.storage import Folder
@@ -65,10 +65,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`checkpoint`, and the given aggregates of the rows from the same pass."""
-    observation = Observation()
-    kept = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return kept, observation.get
+    """`checkpoint`, and the given numeric aggregates of the rows from the same pass.
+
+    They are read off the executed plan. An `Observation` would wait for a listener event that a busy
+    cluster may drop, and in Spark 4.1 it leaves the session unable to serialise trained ML models.
+    """
+    aggregates = [value.alias(name) for name, value in measures.items()]
+    observed = rows.observe("measures", *aggregates)
+    kept = checkpoint(observed)
+    found = observed._jdf.queryExecution().observedMetrics().get("measures")
+    if found.isEmpty():
+        # Spark drops the whole plan, observer included, if it can tell that there are no rows.
+        return kept, kept.agg(*aggregates).first().asDict()
+    return kept, {name: found.get().get(at) for at, name in enumerate(measures)}
 
 
 def checkpoint_counting(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -89,10 +98,15 @@ def scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
     They are kept as Parquet, so readers are vectorised and prune columns, and the planner knows the
     true size. The table is removed when the application ends.
     """
-    spark, observation = rows.sparkSession, Observation()
-    location = Folder(spark, shared_folder(spark)).reserve_until_exit("hearsay-table-")
-    table = write_table(rows.observe(observation, F.count("*").alias("size")), location)
-    return table, observation.get["size"]
+    spark = rows.sparkSession
+    table = write_table(rows, Folder(spark, shared_folder(spark)).reserve_until_exit("hearsay-table-"))
+    return table, table.count()
+
+
+def without_size_estimate(rows: DataFrame) -> DataFrame:
+    """The same rows, which the planner now takes to be large until it has measured them."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
 
 
 def task_count(spark: SparkSession) -> int:

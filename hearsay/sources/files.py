@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from hearsay.functions.columns import sql
-from hearsay.runtime import checkpoint, task_count
+from hearsay.runtime import checkpoint, task_count, without_size_estimate
 from hearsay.sources.tables import ARCHIVE_FILES
 from hearsay.storage import STAGING_PREFIX, Folder, resolve
 
@@ -122,10 +122,13 @@ def list_folder(spark: SparkSession, path: str, subfolder: str = "") -> DataFram
     Executors do the listing. Unlike Spark's `binaryFile` source, it keeps empty files and links.
     """
     root = Folder(spark, path).location
-    # Rows from an RDD have no size estimate. A one-row estimate would carry over to everything that is
-    # read from the files, and Spark would take that for small enough to broadcast.
-    top = spark.sparkContext.parallelize([(subfolder.strip("/"), True, False, None, None)], numSlices=1)
-    entries = spark.createDataFrame(top, _ENTRY_SCHEMA)
+    top = spark.range(1, numPartitions=1).select(
+        F.lit(subfolder.strip("/")).alias("file_path"),
+        *sql(is_folder="true", is_link="false", modified_ts="timestamp(NULL)", stored_bytes="bigint(NULL)"),
+    )
+    # An estimate of one row would carry over to everything that is read from the files, and Spark
+    # would take that for small enough to broadcast.
+    entries = without_size_estimate(top)
     for _ in range(PARALLEL_DEPTH - len([part for part in subfolder.split("/") if part])):
         entries = entries.mapInArrow(partial(_open_folders, root=root, recursive=False), _ENTRY_SCHEMA)
         entries = entries.hint("rebalance", "file_path")

@@ -4,6 +4,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearsay import runtime
 from hearsay.sinks.tables import COMMIT_NO, AppendTable, ConcurrentWriteError, KeyedTable
@@ -69,6 +70,14 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert list(shared.rglob("rdd-*/part-*")) and kept.count() == 3
 
 
+def test_a_checkpoint_measures_its_rows(spark):
+    for size, greatest in ((5, 4), (0, None)):
+        rows = spark.range(9).where(F.col("id") < size).distinct()
+        for _ in range(2):
+            rows, measured = runtime.checkpoint_measuring(rows, size=F.count("*"), greatest=F.max("id"))
+            assert measured == {"size": size, "greatest": greatest}
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
