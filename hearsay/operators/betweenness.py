@@ -1,75 +1,146 @@
 """Betweenness from a sample of sources (Brandes 2001; Brandes and Pich 2007).
 
-All sampled sources search the graph together, so the number of steps is that of a single search.
+Chains of nodes with two neighbours are first folded into links with a length. All sampled sources then
+search the folded graph together, so the number of steps follows its diameter, however long the chains
+are. The nodes inside a chain get their values from its two ends.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import count
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearsay.functions.columns import sql
-from hearsay.operators.graph import STEPS_PER_CHECKPOINT, Graph, arrival, starting_points
-from hearsay.runtime import checkpoint, checkpoint_counting, checkpoint_measuring
+from hearsay.operators.graph import STEPS_PER_CHECKPOINT, Graph, arrival, connected_components, starting_points
+from hearsay.operators.skew import salted_lookup
+from hearsay.runtime import checkpoint_counting, checkpoint_measuring, scratch_table
 
 # How many standard errors of an estimate have to fit within the tolerance.
 CONFIDENCE = 4
+# A chain's nodes meet the sources in stretches of this many, so that a long one is spread over tasks.
+_STRETCH = 1024
 
 
-def _count_paths(graph: Graph, sources: DataFrame) -> list[DataFrame]:
-    """Search breadth-first from all sources at once.
+def _walks(arcs: DataFrame) -> tuple[DataFrame, int]:
+    """Each arc from `node` to `second`, continued for as long as there is only one way on.
 
-    Entry `d` of the result holds `source`, `node` and the number of shortest `paths` between them
-    for the nodes that lie `d` hops from the source.
+    A walk ends after `length` hops at `target`, which it enters from `before_last`. Walks double in each
+    round. Those around a ring never end and keep a node `onward`; their number is returned too.
     """
-    reached = sql(
-        depth="min(depth + int(target IS NOT NULL))",
-        paths="coalesce(max(paths) FILTER (WHERE target IS NULL), sum(paths))",
-        active="every(target IS NOT NULL)",
+    inner = arcs.groupBy("node").agg(*sql(both="if(count(*) = 2, bit_xor(target), NULL)")).dropna()
+    first_hops = salted_lookup(arcs, inner.withColumnRenamed("node", "target"), "target")
+    walks = first_hops.select("node", *sql(second="target", target="target", before_last="node", length="1L"), "both")
+    walks, unfinished = walks.withColumn("onward", F.expr("both ^ node")).drop("both"), None
+    while True:
+        walks, measured = checkpoint_measuring(walks, unfinished=F.count("onward"))
+        if measured["unfinished"] in (0, unfinished):
+            return walks, measured["unfinished"]
+        unfinished = measured["unfinished"]
+        begun = walks.where("onward IS NOT NULL").select(
+            *sql(start="node", first_hop="second", so_far="length", node="target", second="onward")
+        )
+        longer = begun.join(walks, ["node", "second"]).selectExpr(
+            "start", "first_hop", "target", "before_last", "so_far + length", "onward"
+        )
+        walks = walks.where("onward IS NULL").union(longer)
+
+
+def _count_paths(graph: Graph, sources: DataFrame, settings: Mapping[str, str]) -> tuple[DataFrame, int]:
+    """The `distance` and number of shortest `paths` from each `source` to each `node` outside chains.
+
+    A node passes on the paths that are `fresh` at its best distance so far. Its `level` is the most links on
+    any of them, so paths only lead to higher levels. The highest is returned too.
+    """
+    offers = sql(
+        distance="distance + coalesce(length, 0)",
+        paths="if(target IS NULL, paths, fresh)",
+        fresh="if(target IS NULL, 0, fresh)",
+        level="level + int(target IS NOT NULL)",
     )
-    state = starting_points(sources).select("node", *sql(source="node", depth="0", paths="1D", active="true"))
-    levels = [state]
-    for depth in count(STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
+    sums = sql(paths="sum(paths)", fresh="sum(fresh)", level="max(level)")
+    best = sql(distance="min(distance)", **{name: f"min_by({name}, distance)" for name in ("paths", "fresh", "level")})
+    state = starting_points(sources).select("node", *sql(source="node", distance="0L", paths="1D", fresh="1D", level="0"))
+    while True:
         for _ in range(STEPS_PER_CHECKPOINT):
-            state = graph.send(state).groupBy("source", arrival()).agg(*reached)
-        state, measured = checkpoint_measuring(state, deepest=F.max("depth"))
-        levels += [state.where(f"depth = {level}") for level in range(len(levels), measured["deepest"] + 1)]
-        if measured["deepest"] < depth:
-            return levels
-        # In a symmetric graph a step can only lead back into the last two levels.
-        state = state.where(f"depth >= {depth - 1}")
+            sent = graph.send(state.withColumn("active", F.expr("fresh > 0"))).select("source", arrival(), *offers)
+            by_distance = sent.repartition("source", "node").groupBy("source", "node", "distance").agg(*sums)
+            state = by_distance.groupBy("source", "node").agg(*best)
+        state, measured = checkpoint_measuring(state, settings, fresh=F.max("fresh"), levels=F.max("level"))
+        if not measured["fresh"]:
+            return state.drop("fresh"), measured["levels"]
 
 
-def _dependencies(graph: Graph, sources: DataFrame) -> DataFrame:
-    """Rows of `node`, `total` and `squares`, which add up the sources' dependencies on it and their squares.
+def _link_uses(graph: Graph, reached: DataFrame) -> DataFrame:
+    """How each source's paths use each link, seen from its `node`.
 
-    The levels are walked back towards the sources. A row that has passed its `share` on loses its
-    source, and so merges into its node's running totals.
+    `inside` counts the link's own nodes that they reach this way, and `ratio` is the share of the paths to
+    its `target` that come along it. A link that has the source inside it ends there.
     """
-    entering = ["source", "node", "paths", *sql(share="0D", total="0D", squares="0D")]
-    total = "total + coalesce(paths * share, 0)"
-    squares = "squares + coalesce(pow(paths * share, 2), 0)"
-    passed_on = sql(
-        source="if(target IS NULL, NULL, source)",
-        node="coalesce(target, node)",
-        paths="double(NULL)",
-        share="if(target IS NULL, 0, 1 / paths + share)",
-        total=f"if(target IS NULL, {total}, 0)",
-        squares=f"if(target IS NULL, {squares}, 0)",
+    far_ends = reached.select("source", *sql(target="node", far="struct(distance, paths, level)"))
+    own_links = graph.arcs.select(*sql(source="node", node="target", second="before_last", to_source="length"))
+    steps = {
+        "far": "if(to_source IS NULL, far, struct(0L AS distance, 1D AS paths, 0 AS level))",
+        "span": "coalesce(to_source, length)",
+        # Twice the distance from the node to where its paths meet those from the other end.
+        "meeting": "far.distance + span - distance",
+        "inside": """greatest((meeting - 1) div 2, 0)
+                     + if(meeting % 2 = 0 AND meeting BETWEEN 1 AND 2 * span - 1, paths / (paths + far.paths), 0)""",
+        "ratio": "if(meeting = 2 * span, paths / far.paths, 0)",
+    }
+    uses = graph.send(reached.withColumn("active", F.lit(True))).join(far_ends, ["source", "target"])
+    uses = uses.join(own_links, ["source", "node", "second"], "left")
+    for name, step in steps.items():
+        uses = uses.withColumn(name, F.expr(step))
+    used = uses.where("inside > 0 OR ratio > 0")
+    return used.select("source", *graph.arcs.columns, "inside", "ratio", "far.level")
+
+
+def _along_chains(graph: Graph, uses: DataFrame, outer: DataFrame) -> DataFrame:
+    """Each source's `dependency` on the nodes inside chains: what enters a chain, less one for each hop into it."""
+    entering = (
+        uses.where("length > 1")
+        .join(outer.withColumnRenamed("node", "target"), ["source", "target"], "left")
+        .withColumn("flow", F.expr("inside + ratio * (1 + coalesce(dependency, 0))"))
+    )
+    # A chain's nodes know their hops to its ends. A source may lie inside, so its links count from the far end.
+    from_node = "struct(node AS end, second AS gate, flow AS at_end, -1 AS per_hop)"
+    from_target = "struct(target AS end, before_last AS gate, flow - length AS at_end, 1 AS per_hop)"
+    ramps = entering.selectExpr(
+        "source",
+        "length",
+        f"if(node = source, {from_target}, {from_node}) AS ramp",
+        f"explode(sequence(0L, (length - 1) div {_STRETCH})) AS stretch",
+    )
+    inner = graph.arcs.join(graph.degrees().where("neighbours = 2"), "node", "left_semi")
+    places = inner.select("node", *sql(end="target", gate="before_last", hops="length", stretch=f"length div {_STRETCH}"))
+    return (
+        ramps.select("source", "length", "stretch", "ramp.*")
+        .join(places, ["end", "gate", "stretch"])
+        .where("hops < length AND at_end + per_hop * hops > 0")
+        .groupBy("source", "node")
+        .agg(*sql(dependency="sum(at_end + per_hop * hops)"))
     )
-    sums = sql(**{name: f"sum({name})" for name in ("paths", "share", "total", "squares")}, active="source IS NOT NULL")
 
-    _, *inner_levels, last_level = _count_paths(graph, sources)
-    state = last_level.select(*entering, *sql(active="true"))
-    for steps, level in enumerate(reversed(inner_levels), start=1):
-        arrived = graph.send(state).select(*passed_on).union(level.select(*entering))
-        state = arrived.groupBy("source", "node").agg(*sums).where("source IS NULL OR paths IS NOT NULL")
-        if steps % STEPS_PER_CHECKPOINT == 0:
-            state = checkpoint(state)
-    return state.select("node", *sql(total=total, squares=squares))
+
+def _dependencies(graph: Graph, sources: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """Rows of `node`, `total` and `squares`, which add up the sources' dependencies on it and their squares."""
+    reached, levels = _count_paths(graph, sources, settings)
+    uses, _ = scratch_table(_link_uses(graph, reached))
+    outer = uses.groupBy("source", "node").agg(*sql(dependency="sum(inside + ratio)"))
+    # A node keeps its value in its first row, and hands a share of it back along each link that leads to it.
+    handed_back = "inline(concat(array(struct(node, 1D AS ratio)), coalesce(ways_back, array())))"
+    for steps, level in enumerate(range(levels, 1, -1), start=1):
+        arriving = uses.where(f"level = {level} AND ratio > 0").groupBy("source", "target")
+        ways_back = arriving.agg(*sql(ways_back="collect_list(struct(node, ratio))")).withColumnRenamed("target", "node")
+        shares = outer.join(ways_back, ["source", "node"], "left").selectExpr("source", "dependency", handed_back)
+        outer = shares.groupBy("source", "node").agg(*sql(dependency="sum(dependency * ratio)"))
+        if steps % STEPS_PER_CHECKPOINT == 0 or level == 2:
+            outer, _ = checkpoint_measuring(outer, settings, size=F.count("*"))
+    on_others = outer.where("node != source").union(_along_chains(graph, uses, outer))
+    return on_others.select("node", *sql(total="dependency", squares="dependency * dependency"))
 
 
 def estimate_betweenness(arcs: DataFrame, tolerance: float = 0.05, first_sources: int = 320) -> DataFrame:
@@ -77,33 +148,40 @@ def estimate_betweenness(arcs: DataFrame, tolerance: float = 0.05, first_sources
 
     The sample of sources grows until the standard error of every node's estimate is small against
     `tolerance`, so its size doesn't depend on the size of the graph. A graph with no more nodes than
-    `first_sources` gets exact values.
+    `first_sources` gets exact values, and so does a component that is a plain ring.
     """
-    arcs = checkpoint(arcs)
+    arcs, _ = scratch_table(arcs)
     degrees, nodes = checkpoint_counting(arcs.groupBy("node").agg(*sql(neighbours="count(*)")))
     if nodes < 3:
         return degrees.withColumn("betweenness", F.lit(0.0))
 
-    # The searches move a row per source and arc, so they use 8-byte hashes of the ids. The least
+    # The searches move a row per source and link, so they use 8-byte hashes of the ids. The least
     # hashes are a uniform sample as well.
-    graph = Graph(arcs.selectExpr("xxhash64(node) AS node", "xxhash64(target) AS target"))
+    walks, in_rings = _walks(arcs.selectExpr("xxhash64(node) AS node", "xxhash64(target) AS target"))
+    graph = Graph(walks.where("onward IS NULL").drop("onward"))
     shuffled = degrees.selectExpr("xxhash64(node) AS node").orderBy("node")
-    scale = nodes / ((nodes - 1) * (nodes - 2))
+    pairs = (nodes - 1) * (nodes - 2)
     sums = degrees.selectExpr("xxhash64(node) AS node", "0D AS total", "0D AS squares")
     sampled, wanted = 0, min(first_sources, nodes)
     while sampled < wanted:
-        with graph.stepping(rows_per_node=wanted - sampled):
-            added = sums.union(_dependencies(graph, shuffled.limit(wanted).offset(sampled)))
-            sums, measured = checkpoint_measuring(
-                added.groupBy("node").agg(*sql(total="sum(total)", squares="sum(squares)")),
-                variance=F.expr(f"max(squares / {wanted} - pow(total / {wanted}, 2))"),
-            )
+        settings = graph.step_settings(rows_per_node=wanted - sampled)
+        added = sums.union(_dependencies(graph, shuffled.limit(wanted).offset(sampled), settings))
+        sums, measured = checkpoint_measuring(
+            added.groupBy("node").agg(*sql(total="sum(total)", squares="sum(squares)")),
+            settings,
+            variance=F.expr(f"max(squares / {wanted} - pow(total / {wanted}, 2))"),
+        )
         sampled = wanted
-        with_replacement = measured["variance"] * (CONFIDENCE * scale / tolerance) ** 2
+        with_replacement = measured["variance"] * (CONFIDENCE * nodes / pairs / tolerance) ** 2
         needed = with_replacement / (1 + with_replacement / nodes)
         if needed > sampled:
             wanted = min(math.ceil(1.25 * needed), nodes)
-    estimate = f"if(neighbours = 1, 0, least(1, total * {scale / sampled}D))"
-    return degrees.join(sums.withColumnRenamed("node", "hashed"), F.expr("xxhash64(node) = hashed")).select(
-        "node", "neighbours", *sql(betweenness=estimate)
+
+    through = sums.selectExpr("node", f"total * {nodes / sampled}D AS paths")
+    if in_rings:
+        rings = connected_components(Graph(walks.where("onward IS NOT NULL").selectExpr("node", "second AS target")))
+        exact = rings.selectExpr("node", "floor(pow(component_nodes - 2, 2) / 4) AS paths")
+        through = through.join(exact, "node", "left_anti").union(exact)
+    return degrees.join(through.withColumnRenamed("node", "hashed"), F.expr("xxhash64(node) = hashed")).select(
+        "node", "neighbours", *sql(betweenness=f"if(neighbours = 1, 0, least(1, paths / {pairs}D))")
     )

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hearsay.functions.columns import sql
 from hearsay.operators.skew import LANE, Lanes, salted_lookup
-from hearsay.runtime import checkpoint, checkpoint_measuring, scratch_table, session_settings, task_count
+from hearsay.runtime import checkpoint, checkpoint_measuring, scratch_table, task_count
 
 STEPS_PER_CHECKPOINT = 6
 STEPS_BEFORE_SHORTCUTS = 30
@@ -42,8 +41,8 @@ class Graph:
         """Each state row once with a null `target`, and if it is `active` once more per arc of its node."""
         return state.withColumn(LANE, self._visits).join(self._dealt, ["node", LANE], "left")
 
-    def stepping(self, rows_per_node: int = 1) -> AbstractContextManager[None]:
-        """The session settings to run steps under.
+    def step_settings(self, rows_per_node: int = 1) -> dict[str, str]:
+        """The settings to compute steps under.
 
         Adaptive execution would size a step's tasks by the small state that they read and not by the
         many messages that it fans out to, so the width is set from the arcs. Unnumbered generated
@@ -51,12 +50,11 @@ class Graph:
         """
         spark = self.arcs.sparkSession
         tasks = min(task_count(spark), math.ceil((self.size + 1) * rows_per_node / MESSAGES_PER_TASK))
-        settings = {
+        return {
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.shuffle.partitions": str(tasks),
             "spark.sql.codegen.useIdInClassName": "false",
         }
-        return session_settings(spark, settings)
 
 
 def starting_points(sources: DataFrame) -> DataFrame:
@@ -77,10 +75,10 @@ def _advance(
     graph: Graph, state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: str = "active"
 ) -> tuple[DataFrame, int, bool]:
     """Run steps up to the next checkpoint. Returns the state, its size, and whether any row is `unsettled`."""
-    with graph.stepping():
-        for _ in range(STEPS_PER_CHECKPOINT):
-            state = step(graph.send(state))
-        state, measured = checkpoint_measuring(state, size=F.count("*"), unsettled=F.count_if(F.expr(unsettled)))
+    for _ in range(STEPS_PER_CHECKPOINT):
+        state = step(graph.send(state))
+    measures = {"size": F.count("*"), "unsettled": F.count_if(F.expr(unsettled))}
+    state, measured = checkpoint_measuring(state, graph.step_settings(), **measures)
     return state, measured["size"], measured["unsettled"] > 0
 
 

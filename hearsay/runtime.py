@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from hearsay.storage import Folder
 
@@ -39,7 +41,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, named by `spark.checkpoint.dir`.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder that lasts
+    as long as the application.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -47,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hearsay-")
+        folder = Folder(spark, f"file:{tempfile.gettempdir()}").reserve_until_exit("hearsay-")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -64,15 +67,32 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`checkpoint`, and the given numeric aggregates of the rows from the same pass.
+def _moved(rows: DataFrame, java_session: Any) -> DataFrame:
+    dataset = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(java_session, rows._jdf.queryExecution().analyzed()), rows.sparkSession)
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session that has `settings`, so that no other job is affected."""
+    session = rows._jdf.sparkSession().cloneSession()
+    for key, value in settings.items():
+        session.conf().set(key, value)
+    return _moved(rows, session)
+
+
+def checkpoint_measuring(
+    rows: DataFrame, settings: Mapping[str, str] | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`checkpoint`, computed under `settings`, and the given numeric aggregates of the rows from the same pass.
 
     They are read off the executed plan. An `Observation` would wait for a listener event that a busy
     cluster may drop, and in Spark 4.1 it leaves the session unable to serialise trained ML models.
     """
     aggregates = [value.alias(name) for name, value in measures.items()]
     observed = rows.observe("measures", *aggregates)
-    kept = checkpoint(observed)
+    if settings:
+        observed = with_settings(observed, settings)
+    kept = _moved(checkpoint(observed), rows._jdf.sparkSession())
     found = observed._jdf.queryExecution().observedMetrics().get("measures")
     if found.isEmpty():
         # Spark drops the whole plan, observer included, if it can tell that there are no rows.
@@ -109,6 +129,13 @@ def without_size_estimate(rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
+    """A few rows of numbers and texts as one partition that is built inside the JVM, with no Python task."""
+    fields = StructType.fromDDL(schema)
+    listed = json.dumps([dict(zip(fields.names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(listed), ArrayType(fields))))
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a full-width stage: the configured shuffle width, or else one per core."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)

@@ -1,11 +1,12 @@
 """Graph measures on shapes that are hard for them."""
 
 import random
+from itertools import islice, pairwise
 from unittest import mock
 
 import pytest
 
-from hearsay.operators import graph
+from hearsay.operators import betweenness, graph
 from hearsay.operators.betweenness import estimate_betweenness
 from hearsay.runtime import session_settings
 from tests.support import brute_force
@@ -67,3 +68,25 @@ def test_the_sample_of_sources_grows_when_a_few_are_not_enough(spark):
 
     assert len(estimates) == 2_000
     assert {node: share for node, _, share in estimates if share} == pytest.approx(exact, abs=0.1)
+
+
+def test_a_long_tail_costs_betweenness_few_rounds(spark):
+    edges = [(0, spoke) for spoke in range(1, 300)] + [(link, link + 1) for link in range(299, 2_299)]
+    pairs = 2_299 * 2_298
+    exact = {node: 2 * node * (2_299 - node) / pairs for node in range(299, 2_299)}
+    exact[0] = (pairs - 2_001 * 2_000) / pairs
+
+    with mock.patch.object(betweenness, "checkpoint_measuring", wraps=graph.checkpoint_measuring) as rounds:
+        estimates = tuples(estimate_betweenness(both_ways(spark, edges)))
+
+    assert {node: share for node, _, share in estimates if share} == pytest.approx(exact, abs=0.05)
+    assert rounds.call_count <= 20
+
+
+def test_betweenness_is_exact_on_chains_loops_rings_and_ties(spark):
+    chance, edges, unused = random.Random(6), [], iter(range(100, 1_000))
+    ends = [(chance.randrange(14), chance.randrange(14), chance.choice([0, 0, 1, 2, 3, 9])) for _ in range(30)]
+    for start, end, inner in [*ends, (0, 0, 4), (0, 20, 6), (30, 30, 5), (31, 31, 6), (40, 41, 5), (50, 51, 0)]:
+        edges += pairwise([start, *islice(unused, inner), end])
+    exact = brute_force.exact_betweenness(brute_force.neighbours_of(edges))
+    assert_rows(estimate_betweenness(both_ways(spark, edges)).drop("neighbours"), exact.items())
