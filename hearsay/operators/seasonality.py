@@ -15,6 +15,7 @@ from hearsay.functions.clock import HOUR, as_utc, hour_start, seconds_between, u
 from hearsay.functions.columns import sql
 from hearsay.functions.messages import INVALID, TYPE_CODES, WRAPPED_UNKNOWN, message_type
 from hearsay.operators.dedup import classify_deliveries, first_deliveries
+from hearsay.runtime import checkpoint
 
 # A weekday's factor starts from this many messages of average traffic, so thin data can't swing it.
 WEEKDAY_PRIOR = 50
@@ -22,6 +23,8 @@ WEEKDAY_PRIOR = 50
 # standard deviations of a normal distribution. The median would be 0 for a rare, bursty signal.
 USUAL_SHARE = 0.9
 USUAL_SIGMAS = 1.645
+# Nothing is learned from a silence of this many hours or more, nor from a lone hour between two such.
+LONG_SILENCE_HOURS = 24
 
 
 def _with_expected(hours: DataFrame, learned_from: Column) -> DataFrame:
@@ -89,6 +92,25 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
+def _calendar(busy: DataFrame) -> DataFrame:
+    """The hours with traffic and all between them, and whether each `is_active`: in a stretch of real activity.
+
+    A gap is filled a week at a time, so one stray date makes no huge array.
+    """
+    week, around = 7 * 24, "OVER (ORDER BY hour)"
+    gaps = busy.selectExpr(f"unix_seconds(hour_start) div {HOUR} AS hour").selectExpr(
+        "hour", f"hour - lag(hour) {around} AS since", f"lead(hour) {around} - hour AS until"
+    )
+    return (
+        gaps.withColumn("week", F.expr(f"explode(sequence(0L, coalesce(until, 1) - 1, {week}L))"))
+        .withColumn("offset", F.expr(f"explode(sequence(week, least(week + {week}, coalesce(until, 1)) - 1))"))
+        .selectExpr(
+            f"timestamp_seconds((hour + offset) * {HOUR}) AS hour_start",
+            f"(if(offset = 0, least(since, until), until) <= {LONG_SILENCE_HOURS}) IS TRUE AS is_active",
+        )
+    )
+
+
 def _hourly_mix(feed: DataFrame) -> DataFrame:
     """Every hour from the first arrival to the last, with its counts by kind and its median lag."""
     deliveries = classify_deliveries(feed)
@@ -104,11 +126,8 @@ def _hourly_mix(feed: DataFrame) -> DataFrame:
         .groupBy(hour_start("arrival_ts").alias("hour_start"))
         .agg(*sql(firsts="count(*)"))
     )
-    hour_no = F.unix_seconds(hour_start("arrival_ts"))
-    calendar = feed.agg(F.sequence(F.min(hour_no), F.max(hour_no), F.lit(HOUR)).alias("seconds")).selectExpr(
-        "explode(transform(seconds, second -> timestamp_seconds(second))) AS hour_start"
-    )
-    return calendar.join(mix, "hour_start", "left").join(firsts, "hour_start", "left").fillna(0)
+    busy = checkpoint(mix.join(firsts, "hour_start", "left"))
+    return _calendar(busy).join(busy, "hour_start", "left").fillna(0)
 
 
 def detect_anomalies(feed: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -116,8 +135,9 @@ def detect_anomalies(feed: DataFrame, threshold: float = 5.0) -> DataFrame:
 
     Each signal is put on a scale where chance alone gives a deviation of about 1 whatever the hour's
     volume (square roots for counts, arcsines for shares, a log-like scale for the lag), and is then
-    divided by its own robust spread over all hours. An hour's `anomaly_score` is its largest
-    deviation, and `main_signal`, `observed` and `expected` say where that lies.
+    divided by its own robust spread. An hour's `anomaly_score` is its largest deviation, and
+    `main_signal`, `observed` and `expected` say where that lies. What is normal is learned from the
+    stretches of real activity alone, so a stray row far from them changes no other hour's score.
     """
     shares = {f"{kind}_share": (kind, f"messages - {INVALID}") for kind in (*TYPE_CODES, WRAPPED_UNKNOWN)}
     shares["repeat_share"] = (f"messages - {INVALID} - firsts", f"messages - {INVALID}")
@@ -127,17 +147,18 @@ def detect_anomalies(feed: DataFrame, threshold: float = 5.0) -> DataFrame:
         "'median_lag_seconds', median_lag, lags",
         *(f"'{name}', try_divide({part}, {whole}), {whole}" for name, (part, whole) in shares.items()),
     ]
-    by_signal = "OVER (PARTITION BY signal)"
+    usual = "median(if(is_active, observed, NULL)) OVER (PARTITION BY signal)"
+    usual_deviation = f"percentile(if(is_active, deviation, NULL), {USUAL_SHARE}) OVER (PARTITION BY signal)"
     deviation = """CASE signal WHEN 'volume' THEN 2 * (sqrt(observed) - sqrt(expected))
                                WHEN 'median_lag_seconds' THEN asinh(observed) - asinh(expected)
                                ELSE 2 * sqrt(support) * (asin(sqrt(observed)) - asin(sqrt(expected))) END"""
     return (
-        _with_expected(_hourly_mix(feed), F.lit(True))
+        _with_expected(_hourly_mix(feed), F.col("is_active"))
         .selectExpr("*", f"stack({len(signals)}, {', '.join(signals)}) AS (signal, observed, support)")
         .where("support > 0")
-        .withColumn("expected", F.expr(f"if(signal = 'volume', expected, median(observed) {by_signal})"))
+        .withColumn("expected", F.expr(f"if(signal = 'volume', expected, coalesce({usual}, observed))"))
         .withColumn("deviation", F.abs(F.expr(deviation)))
-        .withColumn("spread", F.expr(f"percentile(deviation, {USUAL_SHARE}) {by_signal} / {USUAL_SIGMAS}"))
+        .withColumn("spread", F.expr(f"{usual_deviation} / {USUAL_SIGMAS}"))
         .withColumn("score", F.expr("deviation / greatest(1, spread)"))
         .groupBy("hour_start", "messages")
         .agg(*sql(worst="max(struct(score AS anomaly_score, signal AS main_signal, observed, expected))"))

@@ -58,6 +58,16 @@ def test_planted_anomalies_are_found_and_named(spark):
     assert signals == {at(hour * HOUR): signal for hour, signal in planted.items()}
 
 
+def test_a_stray_row_a_year_early_changes_no_real_hour(spark, data_root):
+    feed = FEED.load(spark, data_root / "sf0.1")
+    stray = frame(spark, FEED.schema, [(-1, at(-365 * DAY), None, None, channel_update(1, 1))])
+    scores, with_stray = (seasonality.detect_anomalies(rows) for rows in (feed, feed.union(stray)))
+
+    assert_rows(with_stray.where(F.col("hour_start") >= at(0)), tuples(scores))
+    assert with_stray.count() == scores.count() + 365 * 24
+    assert 2 <= scores.where("is_anomaly AND main_signal = 'volume' AND observed < expected").count() < 20
+
+
 def test_features_know_only_strictly_earlier_outcomes(spark):
     def features(last_outcomes):
         outcomes = [(0, False), (1, last_outcomes), (1, last_outcomes)]
