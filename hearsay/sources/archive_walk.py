@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import bz2
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,12 @@ TRUNCATED = "truncated"
 BAD_LENGTH = "bad_length"
 BAD_HEADER = "bad_header"
 BAD_COMPRESSION = "bad_compression"
+OVERSIZED = "oversized_record"
 
 # The longest record that fits a binary value together with a chunk of its neighbours.
 MAX_RECORD_BYTES = 2**31 - 1 - 2 * CHUNK_BYTES
+# A first pass steps over longer records by their length, so a corrupt length never makes it gather data.
+GATHERED_BYTES = 8 << 20
 # Records are held back until their file's verdict is known; larger files are read twice instead.
 HOLD_BACK_BYTES = 256 << 20
 
@@ -94,25 +97,36 @@ class ArchiveWalk:
         self.intact_bytes = 0
         self.archive_bytes = 0
         self.content_hash = hashlib.sha256()
+        # The framed sizes of the complete records that were stepped over.
+        self._skipped: set[int] = set()
 
-    def blocks(self) -> Iterator[pa.RecordBatch]:
-        """The complete records before the first fault: `record_no`, `byte_offset` and `record`."""
+    def blocks(self, longest: int = 0) -> Iterator[pa.RecordBatch]:
+        """The complete records before the first fault: `record_no`, `byte_offset` and `record`.
+
+        Records longer than `longest` and `GATHERED_BYTES` are counted, but may be left out.
+        """
         chunks = self._plain_chunks()
         try:
-            yield from self._frames(chunks)
+            yield from self._frames(chunks, max(longest, GATHERED_BYTES))
             for _ in chunks:
                 pass
         except BadCompression:
             self.verdict, self.records, self.record_bytes = BAD_COMPRESSION, 0, 0
 
     def verified_blocks(self) -> Iterator[pa.RecordBatch]:
-        """`blocks`, but only after the whole file has been checked and the verdict is final."""
+        """All records that fit a binary value, after the whole file has been checked and the verdict is final.
+
+        A file with a longer record gives its others, and the verdict `OVERSIZED`.
+        """
         held = [block for block in self.blocks() if self.intact_bytes <= HOLD_BACK_BYTES]
         if self.verdict == BAD_COMPRESSION:
             return iter(())
-        if self.intact_bytes <= HOLD_BACK_BYTES:
+        fitting = {size for size in self._skipped if size <= MAX_RECORD_BYTES}
+        if fitting != self._skipped:
+            self.verdict = OVERSIZED
+        if self.intact_bytes <= HOLD_BACK_BYTES and not fitting:
             return iter(held)
-        return ArchiveWalk(self._file_path, self._source).blocks()
+        return ArchiveWalk(self._file_path, self._source).blocks(max(fitting, default=0))
 
     def _plain_chunks(self) -> Iterator[bytes]:
         stored = read_chunks(self._source)
@@ -121,17 +135,20 @@ class ArchiveWalk:
             self.content_hash.update(chunk)
             yield chunk
 
-    def _frames(self, chunks: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-        unread, needed = bytearray(), len(HEADER)
-        for chunk in chunks:
-            unread += chunk
-            if len(unread) < needed:
-                continue
-            if not self.intact_bytes:
-                if not unread.startswith(HEADER):
-                    break
-                del unread[: len(HEADER)]
-                self.intact_bytes = len(HEADER)
+    def _frames(self, chunks: Iterator[bytes], longest: int) -> Iterator[pa.RecordBatch]:
+        unread = bytearray()
+
+        def has(size: int) -> bool:
+            while len(unread) < size and (chunk := next(chunks, None)) is not None:
+                unread.extend(chunk)
+            return len(unread) >= size
+
+        if not has(len(HEADER)) or not unread.startswith(HEADER):
+            self.verdict = BAD_HEADER
+            return
+        del unread[: len(HEADER)]
+        self.intact_bytes, needed = len(HEADER), 1
+        while has(needed):
             data = bytes(unread)
             bounds, needed = _find_bounds(data)
             if bounds[-1]:
@@ -140,11 +157,23 @@ class ArchiveWalk:
             if needed is None:
                 self.verdict = BAD_LENGTH
                 return
-            if needed > MAX_RECORD_BYTES:
-                if len(unread) + sum(map(len, chunks)) >= needed:
-                    raise ValueError(f"{self._file_path} holds a record that is too large for a binary value")
-                break
-        self.verdict = BAD_HEADER if not self.intact_bytes else TRUNCATED if unread else OK
+            if needed > longest:
+                self._step_over(unread, needed, has)
+                needed = 1
+        self.verdict = OK if self.intact_bytes == self.archive_bytes else TRUNCATED
+
+    def _step_over(self, unread: bytearray, size: int, has: Callable[[int], bool]) -> None:
+        """Drop the frame of this size that `unread` starts with, chunk by chunk, and count it if it is complete."""
+        prefix_bytes, missing = 1 + LONG_FORMS.get(unread[0], (0,))[0], size
+        while missing and has(1):
+            dropped = min(missing, len(unread))
+            del unread[:dropped]
+            missing -= dropped
+        if not missing:
+            self._skipped.add(size)
+            self.records += 1
+            self.record_bytes += size - prefix_bytes
+            self.intact_bytes += size
 
     def _cut_records(self, data: bytes, bounds: list[int]) -> pa.RecordBatch:
         offsets = np.array(bounds, np.int32)

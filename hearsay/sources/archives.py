@@ -2,7 +2,8 @@
 
 The verdict is the first fault met: `bad_compression`, `bad_header`, `bad_length` (a prefix that is
 not in the shortest form) or `truncated`; else it is `ok`. The first two leave no records, the other
-two leave the complete records before the fault.
+two leave the complete records before the fault. A record of about 2 GiB or more is sound, and an audit
+counts it, but no column can hold it: reading gives the file's other records and `oversized_record`.
 """
 
 from __future__ import annotations
