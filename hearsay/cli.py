@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,16 +14,18 @@ from hearsay.functions.messages import TYPE_CODES
 from hearsay.functions.names import PUBLISHED_PREFIX
 from hearsay.jobs import exports, maintenance, repository
 from hearsay.jobs.collector import collect_feed
+from hearsay.jobs.counters import Journal
 from hearsay.jobs.store import SeenStore
-from hearsay.jobs.uploader import Uploader
-from hearsay.operators import inventory
+from hearsay.jobs.uploader import Uploader, attempt_log
+from hearsay.operators import inventory, metrics, status, uploads
 from hearsay.plans.catalog import PLANS
 from hearsay.runtime import build_session
 from hearsay.sources import files, tables
 from hearsay.sources.archives import audit_archives
 from hearsay.sources.external import list_bucket, read_listing_text
 from hearsay.streaming import monitors, stages
-from hearsay.streaming.forwarding import Forwarder
+from hearsay.streaming.forwarding import BoundedForwarder, Forwarder
+from hearsay.streaming.watching import WatchedFolder
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -45,7 +47,7 @@ OPTIONS = {
     "--bucket": {"required": True, "help": "bucket or folder to publish to"},
     "--objects": {"required": True, "help": "bucket or folder to list, or its listing named *.parquet"},
     "--repository": {"required": True, "help": "folder of the table of tracked paths; it needn't exist yet"},
-    "--listing": {"help": "the repository's printed listing, as text or *.parquet, that a new table starts from"},
+    "--listing": {"help": "the repository's printed listing, as text or *.parquet; its paths count as tracked"},
     "--tables": {"required": True, "help": "folder that holds each table as NAME.parquet"},
     "--rotation": {"type": Rotation, "default": Rotation.HOURLY, "help": "hourly (default) or daily"},
     "--prefix": {"default": PUBLISHED_PREFIX, "help": "the part of the bucket to look at"},
@@ -57,6 +59,7 @@ OPTIONS = {
     "--start": {"required": True, "type": datetime.fromisoformat, "help": "first time to include, UTC"},
     "--end": {"required": True, "type": datetime.fromisoformat, "help": "first time to leave out, UTC"},
     "--moment": {"required": True, "type": datetime.fromisoformat, "help": "UTC"},
+    "--now": {"type": datetime.fromisoformat, "help": "the time to report for, UTC; by default the present"},
     "--type": {"required": True, "choices": list(TYPE_CODES)},
     "--interval": {"help": 'keep running, with a batch every "1 minute" or so; by default catch up and end'},
     "--close": {"action": "store_true", "help": "close the current period's file too when the stream ends"},
@@ -107,6 +110,10 @@ def _uploader(spark: SparkSession, args: argparse.Namespace) -> Uploader:
     return Uploader(spark, args.bucket, args.folder, _repository(spark, args), args.base_url)
 
 
+def _now(args: argparse.Namespace) -> datetime:
+    return args.now or datetime.now(timezone.utc)
+
+
 @command("--seen", "--store")
 def seed_store(spark, args):
     """Start a store from a table of messages seen so far."""
@@ -115,7 +122,7 @@ def seed_store(spark, args):
 
 @command("--store")
 def compact_store(spark, args):
-    """Rewrite the store's many small commits as one. Stop the services that write to it first."""
+    """Rewrite the store's payloads into few files, for jobs that read them all. Stop its services first."""
     SeenStore(spark, args.store).compact()
 
 
@@ -228,14 +235,60 @@ def snapshot(spark, args):
     return exports.snapshot_network(_files(spark, args), args.moment)
 
 
+@command("--bucket", "--folder", "--prefix")
+def scan_bucket(spark, args):
+    """Write a live bucket's listing, with checksums, as a table."""
+    return maintenance.scan_bucket(spark, args.bucket, args.folder, args.prefix)
+
+
+@command("--folder")
+def health(spark, args):
+    """Show each stage's status and throughput, from the journal in a service's folder."""
+    return Journal(spark, args.folder).health()
+
+
+@command("--folder")
+def dashboard(spark, args):
+    """Show a service's dashboard figures."""
+    return metrics.dashboard(Journal(spark, args.folder).counters.as_operations())
+
+
+@command("--folder", "--now")
+def freshness(spark, args):
+    """Show how long ago each stage of a service last handled a message."""
+    return metrics.stage_freshness(Journal(spark, args.folder).counters.as_operations(), _now(args))
+
+
+@command("--folder", "--now", "--rotation")
+def open_archive(spark, args):
+    """Show the archive that a service is writing, and the time to its flush."""
+    return metrics.open_archives(Journal(spark, args.folder).counters.as_operations(), _now(args), args.rotation)
+
+
+@command("--folder")
+def stage_status(spark, args):
+    """Show the status, last error and message count of a service's stages."""
+    return status.service_status(Journal(spark, args.folder).statuses.as_operations())
+
+
+@command("--folder")
+def upload_runs(spark, args):
+    """Show the outcome of each run of an uploader."""
+    return uploads.run_outcomes(attempt_log(spark, args.folder).read())
+
+
 @command("plan", "--tables")
 def run(spark, args):
     """Run any of the ready-made plans."""
     return PLANS[args.plan](spark, args.tables)
 
 
-def _serve(service, stream: DataFrame, args: argparse.Namespace) -> None:
+def _serve(service, stream: DataFrame | WatchedFolder, args: argparse.Namespace) -> None:
     service.start(stream, args.interval).awaitTermination()
+    if getattr(args, "close", False):
+        service.close()
+    elif isinstance(service, stages.FeedService):
+        service.shut_down()
 
 
 @command("--feed", "--store", *UPLOADER_OPTIONS, "--rotation", "--interval", "--close")
@@ -243,8 +296,6 @@ def serve(spark, args):
     """Run the whole collector, from a live feed to the bucket."""
     service = stages.CollectorService(SeenStore(spark, args.store), args.folder, _uploader(spark, args), args.rotation)
     _serve(service, tables.FEED.stream(spark, args.feed), args)
-    if args.close:
-        service.close()
 
 
 @command("--feed", "--folder", "--interval")
@@ -261,30 +312,28 @@ def serve_dedup(spark, args):
 
 @command("--feed", "--folder", "--retention", "--interval")
 def serve_forwarder(spark, args):
-    """Deduplicate in streaming state, without a store, into the feed unique/."""
-    _serve(Forwarder(spark, args.folder, args.retention), tables.FEED.stream(spark, args.feed), args)
+    """Deduplicate without a store, into the feed unique/."""
+    service = BoundedForwarder(spark, args.folder, args.retention) if args.retention else Forwarder(spark, args.folder)
+    _serve(service, tables.FEED.stream(spark, args.feed), args)
 
 
 @command("--feed", "--folder", "--rotation", "--interval", "--close")
 def serve_archiver(spark, args):
     """Run the archiver alone, into daily/."""
-    service = stages.ArchiveService(spark, args.folder, args.rotation)
-    _serve(service, tables.FEED.stream(spark, args.feed), args)
-    if args.close:
-        service.close()
+    _serve(stages.ArchiveService(spark, args.folder, args.rotation), tables.FEED.stream(spark, args.feed), args)
 
 
 @command("--files", *UPLOADER_OPTIONS, "--interval")
 def serve_uploader(spark, args):
-    """Publish the files of a data folder as they are finished."""
-    arrivals = files.watch_folder(spark, args.files, PUBLISHED_PREFIX)
+    """Publish the files of a data folder as they are finished, and again when they change."""
+    arrivals = WatchedFolder(spark, args.files, PUBLISHED_PREFIX)
     _serve(stages.UploadService(_uploader(spark, args), args.folder), arrivals, args)
 
 
 @command("--files", "--store", "--folder", "--interval")
 def serve_importer(spark, args):
     """Add the messages of archives to the store as the files appear."""
-    _serve(stages.ImportService(SeenStore(spark, args.store), args.folder), files.watch_folder(spark, args.files), args)
+    _serve(stages.ImportService(SeenStore(spark, args.store), args.folder), WatchedFolder(spark, args.files), args)
 
 
 @command("monitor", "--input", "--folder", "--interval")

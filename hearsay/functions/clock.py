@@ -61,6 +61,13 @@ def minute_text(time: Column | str) -> Column:
     return F.substring(wall_clock.cast("string"), 1, 16)
 
 
+@built_once
+def iso_text(time: Column | str) -> Column:
+    """`YYYY-MM-DDTHH:MM:SS[.ffffff]Z`, which `parse_zoned_time` reads back."""
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return F.concat(F.translate(wall_clock.cast("string"), " ", "T"), F.lit("Z"))
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearsay.functions.clock import Rotation, floor_time
+from hearsay.functions.clock import HOUR, Rotation, floor_time
 from hearsay.functions.columns import named, sql
+from hearsay.functions.framing import HEADER, framed_bytes
 from hearsay.functions.names import PUBLISHED_PREFIX, archive_name, zero_padded
-from hearsay.operators.lookups import broadcast_if_few, greatest
+from hearsay.jobs.counters import Gauges
+from hearsay.operators.lookups import broadcast_if_few
+from hearsay.operators.metrics import CURRENT_FILE_KEY, OPEN_BYTES_KEY, OPEN_MESSAGES_KEY
 from hearsay.runtime import checkpoint_measuring
 from hearsay.sinks.archives import write_archives
 from hearsay.sinks.tables import COMMIT_NO, AppendTable, Commit, KeyedTable
+from hearsay.sources.files import own_size
 from hearsay.storage import Folder
 
 logger = logging.getLogger(__name__)
@@ -26,6 +30,9 @@ LEDGER_SCHEMA = (
     "period bigint, file_path string, stored_bytes bigint, closings bigint, written_through bigint,"
     " settled_through bigint, open_period bigint"
 )
+# Late records gather for up to this long, because adding any to a closed file copies all of it.
+GRACE_SECONDS = 6 * HOUR
+_OPENED_KEY = "archiver.current_file_opened"
 
 
 def _spans(waiting: DataFrame) -> DataFrame:
@@ -36,6 +43,7 @@ def _spans(waiting: DataFrame) -> DataFrame:
     return (
         waiting.groupBy("period", COMMIT_NO)
         .agg(*sql(opened="min_by(arrival_ts, seq)"))
+        .coalesce(1)
         .groupBy("period")
         .agg(*named(first_commit=F.min(COMMIT_NO), last_commit=F.max(COMMIT_NO), opened=F.min_by("opened", COMMIT_NO)))
     )
@@ -49,10 +57,10 @@ class Archiver:
     after the files; if a run stops in between, the next one writes the same records to the same
     places again.
 
-    A record that comes after its period was closed waits for the next rotation, and is then added to
-    the end of that period's file. With `extend=False` it goes into a further file instead, so that
-    closed files never change; a period may then have any number of files, and records are also
-    split by their column `piece` to bound the size of each.
+    A record that comes after its period was closed waits for a grace period, and is then added to the
+    end of that period's file. If the file has been dropped since, it begins a further one. With
+    `extend=False` it always goes into a further file, at the next rotation, so that closed files never
+    change; records are then also split by their column `piece` to bound the size of each file.
     """
 
     def __init__(
@@ -63,6 +71,7 @@ class Archiver:
         as_records: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         compressed: bool = False,
         extend: bool = True,
+        grace_seconds: int = GRACE_SECONDS,
     ):
         """`as_records` turns rows of the table into `seq`, `arrival_ts`, `record` and `commit_no`."""
         self._table = table
@@ -72,66 +81,116 @@ class Archiver:
         self._rotation = Rotation(rotation)
         self._compressed = compressed
         self._extend = extend
-
-    def rotate(self) -> None:
-        """If the table's newest commit has moved on to another period, close all periods but that."""
-        settled, was_open = self._last_rotation()
-        reached = greatest(self._waiting(self._table.log.live()[-1:], settled), "period")
-        if reached not in (None, was_open):
-            self._close_periods(settled, open_period=reached)
+        self._grace_seconds = max(grace_seconds if extend else 0, self._rotation.seconds)
+        self._progress: tuple[Commit | None, int, int | None] = (None, 0, None)
+
+    def open_file(self, added: DataFrame, before: Gauges) -> Gauges:
+        """The gauges of the open file once a batch's rows are `added`. Late rows never take it back in time."""
+        sizes = self._with_period(added).withColumn("size", F.length("record"))
+        figures = sql(opened="min_by(arrival_ts, seq)", latest="unix_seconds(max(arrival_ts))", records="count(*)")
+        newest = (
+            sizes.groupBy("period")
+            .agg(*figures, F.sum(framed_bytes("size")).alias("bytes"))
+            .orderBy(F.desc("period"))
+            .select("*", *named(name=archive_name("opened", self._rotation), since=F.unix_seconds("opened")))
+            .first()
+        )
+        was_open = self._open_period(before)
+        if newest is None or was_open is not None and newest.period < was_open:
+            return before
+        if newest.period != was_open:
+            empty = {OPEN_MESSAGES_KEY: 0, OPEN_BYTES_KEY: len(HEADER)}
+            before = {**before, CURRENT_FILE_KEY: newest.name, _OPENED_KEY: newest.since, **empty}
+        return {
+            **before,
+            OPEN_MESSAGES_KEY: before[OPEN_MESSAGES_KEY] + newest.records,
+            OPEN_BYTES_KEY: before[OPEN_BYTES_KEY] + newest.bytes,
+            "archiver.seconds_since_rotation": max(newest.latest - before[_OPENED_KEY], 0),
+        }
+
+    def rotate(self, open_file: Gauges) -> DataFrame | None:
+        """If the open file is a new one, close the periods before it. Returns the files written, if any."""
+        (settled, was_open), reached = self._last_rotation(), self._open_period(open_file)
+        if reached in (None, was_open):
+            return None
+        with_late = was_open is None or reached // self._grace_seconds != was_open // self._grace_seconds
+        return self._close_periods(settled, reached, with_late)
 
     def close(self) -> DataFrame:
         """Close every period. Returns the files that this wrote."""
-        settled, _ = self._last_rotation()
-        written = self._close_periods(settled, open_period=None)
-        source = F.concat(F.lit(f"{self._location}/"), "file_path")
-        return written.select("file_path", "stored_bytes", source.alias("source"))
+        written = self._close_periods(self._last_rotation()[0], open_period=None, with_late=True)
+        no_files = "file_path string, stored_bytes bigint, modified_ts timestamp, source string"
+        return self._table.spark.read.schema(no_files).parquet() if written is None else written
+
+    def _open_period(self, gauges: Gauges) -> int | None:
+        seconds = self._rotation.seconds
+        return int(gauges[_OPENED_KEY]) // seconds * seconds if _OPENED_KEY in gauges else None
 
     def _last_rotation(self) -> tuple[int, int | None]:
-        newest = self._ledger.log.live()[-1:]
-        if not newest:
-            return 0, None
-        latest_first = self._ledger.read(newest).orderBy(F.desc("settled_through"), F.desc("written_through"))
-        return latest_first.select("settled_through", "open_period").first()
-
-    def _waiting(self, commits: Sequence[Commit], settled: int) -> DataFrame:
-        unsettled = self._table.read([commit for commit in commits if commit.number > settled])
+        """The last commit whose records are all written, and the period that was left open."""
+        if (newest := self._ledger.log.newest()) != self._progress[0]:
+            latest_first = self._ledger.read([newest]).orderBy(F.desc("settled_through"), F.desc("written_through"))
+            self._progress = newest, *latest_first.select("settled_through", "open_period").first()
+        return self._progress[1:]
+
+    def _with_period(self, rows: DataFrame) -> DataFrame:
         period = F.unix_seconds(floor_time("arrival_ts", self._rotation.seconds))
-        return self._as_records(unsettled.where(f"{COMMIT_NO} > {settled}")).withColumn("period", period)
+        return self._as_records(rows).withColumn("period", period)
+
+    def _source(self) -> Column:
+        return F.concat(F.lit(f"{self._location}/"), "file_path")
 
     def _new_path(self, part: Column | None = None) -> Column:
         return F.concat(F.lit(PUBLISHED_PREFIX), archive_name("opened", self._rotation, self._compressed, part))
 
-    def _close_periods(self, settled: int, open_period: int | None) -> DataFrame:
-        waiting = self._waiting(self._table.log.live(), settled)
-        unwritten, measured = checkpoint_measuring(
+    def _unwritten(self, waiting: DataFrame) -> DataFrame:
+        """The periods with records to write, each with its `file_path` and the `stored_bytes` of it to keep."""
+        # The ledger has a row per period, so the calendar bounds it and the volume doesn't.
+        periods = (
             _spans(waiting)
-            .join(self._ledger.current(), "period", "left")
+            .join(F.broadcast(self._ledger.newest(self._ledger.read().coalesce(1))), "period", "left")
             .fillna(0, ["closings", "written_through"])
             .where("last_commit > written_through")
-            .withColumn("file_path", F.coalesce("file_path", self._new_path()))
-            .withColumn("open_period", F.lit(open_period).cast("long")),
-            due=F.expr("count_if(period IS DISTINCT FROM open_period)"),
-            settled=F.expr("coalesce(min(if(period = open_period, first_commit - 1, NULL)), max(last_commit))"),
         )
-        due = unwritten.where("period IS DISTINCT FROM open_period")
+        if self._extend and self._ledger.log.newest():
+            further = self._new_path(zero_padded(F.col("closings") + 1, 3))
+            periods = periods.withColumn("is_held", own_size(self._source()) >= F.col("stored_bytes")).withColumns(
+                {
+                    "file_path": F.when(F.col("is_held"), F.col("file_path")).when(F.expr("closings > 0"), further),
+                    "stored_bytes": F.expr("if(is_held, stored_bytes, NULL)"),
+                }
+            )
+        return periods.withColumn("file_path", F.coalesce("file_path", self._new_path()))
+
+    def _close_periods(self, settled: int, open_period: int | None, with_late: bool) -> DataFrame | None:
+        waiting = self._with_period(self._table.read_after(settled))
+        unwritten, measured = checkpoint_measuring(
+            self._unwritten(waiting)
+            .withColumn("open_period", F.lit(open_period).cast("long"))
+            .withColumn("is_due", F.expr(f"(period >= open_period) IS NOT TRUE AND ({with_late} OR closings = 0)")),
+            due=F.count_if("is_due"),
+            settled=F.expr("coalesce(min(if(is_due, NULL, first_commit - 1)), max(last_commit))"),
+        )
         if not measured["due"]:
-            return due
+            self._progress = self._ledger.log.newest(), settled, open_period
+            return None
 
         logger.info("closing %d %s archives in %s", measured["due"], self._rotation.value, self._location)
+        due = unwritten.where("is_due")
         records = waiting.join(broadcast_if_few(due, measured["due"]), "period")
         written = self._write(records.where(f"{COMMIT_NO} > written_through"), due)
 
         progress = sql(closings="closings + 1", written_through="last_commit", settled_through=str(measured["settled"]))
         closed = due.select("period", "file_path", "open_period", *progress)
         self._ledger.upsert(closed.join(written, "file_path") if self._extend else closed.drop("file_path"))
-        return written
+        self._progress = self._ledger.log.newest(), measured["settled"], open_period
+        return written.selectExpr("file_path", "stored_bytes", "written_ts AS modified_ts", "source")
 
     def _write(self, records: DataFrame, due: DataFrame) -> DataFrame:
         continuing = None
         if not self._extend:
             part = F.concat_ws("-", zero_padded(F.col("closings") + 1, 3), zero_padded(F.col("piece"), 7))
             records = records.withColumn("file_path", self._new_path(part))
-        elif self._ledger.log.commits():
+        elif self._ledger.log.newest():
             continuing = due.selectExpr("file_path", "stored_bytes AS kept_bytes")
         return write_archives(records, self._location, [COMMIT_NO, "seq"], continuing)

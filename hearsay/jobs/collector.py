@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearsay.functions.clock import Rotation
 from hearsay.jobs.archiver import Archiver
-from hearsay.jobs.counters import CounterLog
+from hearsay.jobs.counters import Journal
 from hearsay.jobs.store import SeenStore
 from hearsay.operators.dedup import count_stages, tally_deliveries
-from hearsay.runtime import checkpoint_counting
+from hearsay.runtime import checkpoint_measuring
 from hearsay.sinks.tables import COMMIT_NO
 from hearsay.sources.tables import FEED
 from hearsay.storage import Folder
@@ -19,19 +22,29 @@ from hearsay.storage import Folder
 IDS_PER_PIECE = 250_000
 
 
-def screen_feed(
-    feed: DataFrame, store: SeenStore, label: str | None = None, collector: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Insert a feed's new payloads into the store. Returns them and a row of `count_stages`.
+@dataclass(frozen=True)
+class Screened:
+    """A batch's new payloads as the store holds them, its row of `count_stages`, and the label of its commits."""
+
+    admitted: DataFrame
+    counts: DataFrame
+    label: str
+
+
+def screen_feed(feed: DataFrame, store: SeenStore, label: str | None = None, collector: str | None = None) -> Screened:
+    """Insert a feed's new payloads into the store.
 
-    The feed is read once. Both results follow from the store's commit, so they come out the same
-    when a batch is replayed under its label.
+    The feed is read once. The results follow from the store's commit, so they come out the same when a
+    batch is replayed. A batch without a label gets one from its content, which makes a rerun such a replay.
     """
-    tally, size = checkpoint_counting(tally_deliveries(feed, keep_payload=True))
+    content = F.expr("bit_xor(xxhash64(digest, deliveries, body_bytes, first_seq, arrival_ts, last_seq, last_ts))")
+    tally, measured = checkpoint_measuring(tally_deliveries(feed, keep_payload=True), size=F.count("*"), content=content)
+    label = label or hashlib.sha256(repr((collector, *measured.values())).encode()).hexdigest()[:32]
     candidates = tally.where("is_valid").select("payload", "digest", "first_seq", "arrival_ts")
-    admitted = store.admit(candidates.withColumn("collector", F.lit(collector)), size, ["first_seq"], label)
+    admitted = store.admit(candidates.withColumn("collector", F.lit(collector)), measured["size"], ["first_seq"], label)
     new = admitted.selectExpr("true AS is_new", "bigint(length(payload)) AS payload_bytes", "first_seq", "arrival_ts")
-    return admitted, count_stages(tally.unionByName(new, allowMissingColumns=True))
+    counts = count_stages(tally.unionByName(new, allowMissingColumns=True))
+    return Screened(admitted, counts, label)
 
 
 class Collector:
@@ -42,15 +55,15 @@ class Collector:
     """
 
     def __init__(self, store: SeenStore, data_folder: str, rotation: Rotation, extend: bool):
-        self.counters = CounterLog(store.spark, f"{data_folder}/counters")
+        self.journal = Journal(store.spark, data_folder)
+        self.counters = self.journal.counters
         self.archiver = Archiver(store, data_folder, rotation, self._own_records, compressed=True, extend=extend)
         self._store = store
         self._name = Folder(store.spark, data_folder).location
 
-    def take(self, feed: DataFrame, label: str | None = None) -> None:
-        """Store the feed's new messages and log the counters of all stages."""
-        _, counts = screen_feed(feed, self._store, label, self._name)
-        self.counters.add(counts, label)
+    def screen(self, feed: DataFrame, label: str | None = None) -> Screened:
+        """Store the feed's new messages, marked for this collector's archiver."""
+        return screen_feed(feed, self._store, label, self._name)
 
     def _own_records(self, stored: DataFrame) -> DataFrame:
         own = stored.where(F.col("collector") == self._name)
@@ -63,9 +76,11 @@ def collect_feed(
 ) -> DataFrame:
     """Run the message path once and return the compressed archives that it wrote under `daily/`.
 
-    The stage counters go to `counters/` in the data folder. Running again after a stop finishes
-    the work; running again after success writes nothing.
+    The stage counters go to `counters/` in the data folder. Running again on the same feed finishes what
+    a stop has left, and counts nothing twice; after success it writes nothing.
     """
-    collector = Collector(SeenStore(spark, store_path), data_folder, rotation, extend=True)
-    collector.take(FEED.read(spark, feed_path))
+    store = SeenStore(spark, store_path)
+    collector = Collector(store, data_folder, rotation, extend=True)
+    batch = collector.screen(FEED.read(spark, feed_path))
+    collector.journal.count(batch.counts, store.gauges(), batch.label)
     return collector.archiver.close()

@@ -1,11 +1,21 @@
-"""A durable log of what each stage did in each batch."""
+"""What the services record about themselves, in the forms that the health reports read."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hearsay.functions.clock import iso_text
 from hearsay.functions.columns import sql
-from hearsay.sinks.tables import AppendTable
+from hearsay.operators.lookups import greatest
+from hearsay.operators.metrics import LAST_PROCESSED_SUFFIX, STAGES, stage_health
+from hearsay.operators.status import service_status
+from hearsay.runtime import literal_rows
+from hearsay.sinks.tables import COMMIT_NO, AppendTable, Commit, MergingTable
+from hearsay.sources.tables import METRIC_OPS, STATUS_OPS
 
 # The counter keys that dashboards know, and the column of `count_stages` that feeds each.
 COUNTER_SOURCES = {
@@ -20,45 +30,116 @@ COUNTER_SOURCES = {
     "dedup.duplicates": "dedup_duplicates",
     "archiver.bytes_written": "archiver_bytes_written",
 }
+HANDOVER_SOURCES = {"dedup.outgoing": "dedup_unique", "archiver.incoming": "dedup_unique"}
+# A service's logs carry on across its restarts, so to the reports it is one process.
+PROCESS_ID = 0
+
+Gauges = Mapping[str, float | str]
 
 
-class CounterLog(AppendTable):
-    """One commit of increments per batch.
+class CounterLog(MergingTable):
+    """`METRIC_OPS`, one commit per batch, in which all gauges are set anew.
 
     The increments are aggregates of the batch and not accumulators, so neither a retried task nor
     a replayed batch counts twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, stage: str | None = None):
-        """The log of one `stage`, or by default of all."""
-        super().__init__(spark, path, "metric_key string, increment bigint, logged_ts timestamp")
-        self._keys = [key for key in COUNTER_SOURCES if stage is None or key.startswith(f"{stage}.")]
+    def __init__(self, spark: SparkSession, path: str, stages: Sequence[str] = STAGES):
+        super().__init__(spark, path, METRIC_OPS.schema)
+        self._keys = [key for key in COUNTER_SOURCES if key.partition(".")[0] in stages]
+        self._position: tuple[Commit | None, int, Gauges] = (None, 0, {})
 
-    def _row_per_key(self, value_name: str) -> str:
-        entries = ", ".join(f"'{key}', `{key}`" for key in self._keys)
-        return f"stack({len(self._keys)}, {entries}) AS (metric_key, {value_name})"
+    def _resume(self) -> tuple[int, Gauges]:
+        """The last `op_seq` and the gauges. They are read only if someone else has written the newest commit."""
+        if (newest := self.log.newest()) != self._position[0]:
+            ops = self.read([newest]).collect()
+            gauges = {op.metric_key: op.text_value or op.num_value for op in ops if op.op_kind == "set"}
+            self._position = newest, max(op.op_seq for op in ops), gauges
+        return self._position[1:]
 
-    def add(self, counts: DataFrame, label: str | None = None) -> None:
-        """Log a row of `count_stages`."""
-        keyed = counts.selectExpr(*(f"{COUNTER_SOURCES[key]} AS `{key}`" for key in self._keys))
-        self.append(keyed.selectExpr(self._row_per_key("increment"), "current_timestamp() AS logged_ts"), label)
+    def gauges(self) -> Gauges:
+        return self._resume()[1]
+
+    def add(self, increments: Mapping[str, int], gauges: Gauges, label: str | None = None) -> None:
+        """Log increments and the gauges that have changed, at least one of either."""
+        if self.log.find(label):
+            return
+        last_seq, earlier = self._resume()
+        gauges = {**earlier, **gauges}
+        changes = [(key, "increment", amount, None) for key, amount in increments.items()] + [
+            (key, "set", *((None, value) if isinstance(value, str) else (value, None))) for key, value in gauges.items()
+        ]
+        schema = "op_seq bigint, metric_key string, op_kind string, num_value double, text_value string"
+        ops = literal_rows(self.spark, [(seq, *change) for seq, change in enumerate(changes, last_seq + 1)], schema)
+        stamped = ops.select("*", *sql(process_id=str(PROCESS_ID), op_ts="current_timestamp()"))
+        self._position = self._commit(stamped, label, base=False), last_seq + len(changes), gauges
 
     def totals(self) -> DataFrame:
-        """Every counter with its `total`, which is 0 before the first batch."""
-        sums = [f"coalesce(sum(increment) FILTER (WHERE metric_key = '{key}'), 0) AS `{key}`" for key in self._keys]
-        return self.read().selectExpr(*sums).selectExpr(self._row_per_key("total"))
-
-    def as_operations(self, process_id: int = 0) -> DataFrame:
-        """The log in the form of `METRIC_OPS`, for the dashboard and the hourly history."""
-        keys = ", ".join(f"'{key}'" for key in COUNTER_SOURCES)
-        return self.read().select(
-            *sql(
-                op_seq=f"commit_no * {len(COUNTER_SOURCES)} + array_position(array({keys}), metric_key)",
-                process_id=f"{process_id}L",
-                op_ts="logged_ts",
-                metric_key="metric_key",
-                op_kind="'increment'",
-                num_value="double(increment)",
-                text_value="string(NULL)",
-            )
-        )
+        """Every one of the stages' `COUNTER_SOURCES` with its `total`, which is 0 before the first batch."""
+        sums = [f"coalesce(sum(bigint(num_value)) FILTER (WHERE metric_key = '{key}'), 0) AS `{key}`" for key in self._keys]
+        entries = ", ".join(f"'{key}', `{key}`" for key in self._keys)
+        return self.read().selectExpr(*sums).selectExpr(f"stack({len(self._keys)}, {entries}) AS (metric_key, total)")
+
+    def as_operations(self) -> DataFrame:
+        return self.read().drop(COMMIT_NO)
+
+
+class StatusLog(AppendTable):
+    """`STATUS_OPS`: the stages' status changes, and a row for each message that they handled."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, STATUS_OPS.schema)
+        self._position: tuple[Commit | None, int] = (None, 0)
+
+    def add(self, status: str, handled: Mapping[str, int], error: str | None = None, label: str | None = None) -> None:
+        """Log a status for each stage in `handled`, followed by its number of messages."""
+        if self.log.find(label):
+            return
+        newest, (known, last_seq) = self.log.newest(), self._position
+        if newest != known:
+            last_seq = greatest(self.read([newest]), "op_seq")
+        parts = []
+        for stage, messages in handled.items():
+            is_status = F.col("id") == last_seq + 1
+            fields = {
+                "service": F.lit(stage),
+                "op_kind": F.when(is_status, "status").otherwise("message"),
+                "new_status": F.when(is_status, status),
+                "error_text": F.when(is_status, error),
+            }
+            numbers = self.spark.range(last_seq + 1, last_seq + messages + 2, numPartitions=messages // 2**24 + 1)
+            parts.append(numbers.withColumns(fields))
+            last_seq += messages + 1
+        stamps = sql(op_seq="id", process_id=str(PROCESS_ID), op_ts="current_timestamp()")
+        self._position = self._commit(reduce(DataFrame.union, parts).select("*", *stamps), label, base=False), last_seq
+
+    def as_operations(self) -> DataFrame:
+        return self.read().drop(COMMIT_NO)
+
+
+class Journal:
+    """The `counters/` and `statuses/` of the stages that run in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, stages: Sequence[str] = STAGES):
+        self.counters = CounterLog(spark, f"{folder}/counters", stages)
+        self.statuses = StatusLog(spark, f"{folder}/statuses")
+        self._stages = stages
+
+    def count(self, counts: DataFrame, gauges: Gauges, label: str | None) -> dict[str, int]:
+        """Log the stages' share of a row of `count_stages`. Returns the number of messages that each received."""
+        times = {f"{stage}_last_ts": stage + LAST_PROCESSED_SUFFIX for stage in self._stages}
+        row = counts.withColumns({column: iso_text(column) for column in times}).first()
+        sources = (COUNTER_SOURCES | HANDOVER_SOURCES).items()
+        increments = {key: row[column] for key, column in sources if key.partition(".")[0] in self._stages}
+        self.counters.add(increments, {**gauges, **{key: row[at] for at, key in times.items() if row[at]}}, label)
+        return {stage: increments[f"{stage}.incoming"] for stage in self._stages}
+
+    def set_status(self, status: str) -> None:
+        self.statuses.add(status, dict.fromkeys(self._stages, 0))
+
+    def report_error(self, error: BaseException) -> None:
+        self.statuses.add("error", dict.fromkeys(self._stages, 0), f"{type(error).__name__}: {error}")
+        self.counters.add({f"{stage}.errors": 1 for stage in self._stages}, {})
+
+    def health(self) -> DataFrame:
+        return stage_health(self.counters.as_operations(), service_status(self.statuses.as_operations()))

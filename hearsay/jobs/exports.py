@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearsay.functions.binary import byte_count
@@ -19,10 +19,10 @@ from hearsay.operators.records import files_between, first_occurrences
 from hearsay.operators.rotation import assign_shards
 from hearsay.runtime import checkpoint, write_table
 from hearsay.sinks.archives import write_archives
-from hearsay.sinks.tables import CommitLog
 from hearsay.sources.archives import read_records
 from hearsay.storage import Folder
 
+LIVE_SHARDS = "current"
 _DECODERS = {
     CHANNEL_ANNOUNCEMENT: (channels.CHANNEL, channels.decode_announcements),
     CHANNEL_UPDATE: (channels.UPDATE, channels.decode_updates),
@@ -40,27 +40,19 @@ def export_daily(feed: DataFrame, folder: str, compressed: bool = False) -> Data
 def export_shards(feed: DataFrame, folder: str, shards: int = 8) -> DataFrame:
     """Write each day's distinct messages as compressed shards of similar size, and return the files.
 
-    A run publishes all its files at once, as a new version of the folder. Shards of an earlier run
-    are thus never mixed with them, even if that run had more. `current_shards` finds the version.
+    A run publishes all its files at once, as the subfolder `current/`. The shards of the run before step
+    back into a hidden folder, so a reader never finds them mixed in, even if that run had more.
     """
-    spark = feed.sparkSession
     firsts = first_deliveries(normalise(feed), ["payload"]).withColumn("payload_bytes", byte_count("payload"))
     part = zero_padded(F.col("shard"), max(3, len(str(shards - 1))))
     name = archive_name("arrival_ts", Rotation.DAILY, compressed=True, part=part)
     records = assign_shards(firsts, shards).select(name.alias("file_path"), "first_seq", *sql(record="payload"))
-    written = []
-
-    def write(location: str, _number: int) -> None:
-        Folder(spark, location).create()
-        written.append(write_archives(records, location, ["first_seq"]))
-
-    version = CommitLog(spark, folder).commit(write, base=True)
-    return written[0].withColumn("source", F.concat(F.lit(f"{version.location}/"), "file_path"))
-
-
-def current_shards(spark: SparkSession, folder: str) -> str:
-    """The location of the files that the latest `export_shards` into `folder` wrote."""
-    return CommitLog(spark, folder).live()[-1].location
+    target = Folder(feed.sparkSession, folder)
+    with target.staging() as staging:
+        Folder(feed.sparkSession, staging).create()
+        written = write_archives(records, staging, ["first_seq"])
+        target.supersede(staging, LIVE_SHARDS)
+    return written.withColumn("source", F.concat(F.lit(f"{target.location}/{LIVE_SHARDS}/"), "file_path"))
 
 
 def extract_range(files: DataFrame, start: datetime, end: datetime, type_name: str, path: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearsay.functions.binary import digest
 from hearsay.functions.clock import DAY, Rotation, floor_time, utc_date
 from hearsay.functions.columns import sql
 from hearsay.functions.messages import message_type
@@ -15,22 +16,27 @@ from hearsay.operators.records import first_occurrences, never_archived
 from hearsay.runtime import checkpoint, checkpoint_counting, scratch_table
 from hearsay.sinks.archives import write_archives
 from hearsay.sinks.files import copy_files
-from hearsay.sinks.tables import AppendTable
+from hearsay.sinks.tables import COMMIT_NO, AppendTable, MergingTable
 from hearsay.sources.archive_walk import BAD_LENGTH, OK, TRUNCATED
 from hearsay.sources.archives import archives_among, damage_of, read_records, records_of, scan_archives
+from hearsay.sources.external import list_bucket
+from hearsay.sources.files import VERSION
+from hearsay.sources.tables import BUCKET_OBJECTS
 
 DAMAGE_SCHEMA = "file_path string, verdict string"
 LOADED_SCHEMA = "file_path string, record_no bigint, name_day string, message_type string, record binary"
+VERSION_SCHEMA = "file_path string, stored_bytes bigint, modified_ts timestamp"
 UNDATED = "undated"
 
 
 def scan_reporting(files: DataFrame, report_path: str, label: str | None = None) -> DataFrame:
     """The records of all archives; the damaged files among them are added to a report table.
 
-    Decompression dominates, so the files are read once into a checkpoint that serves both.
+    Decompression dominates, so the files are read once. A single run keeps the scan as Parquet, of which
+    the report reads two columns. A stream's batch takes a checkpoint, which doesn't outlast its use.
     """
-    scan = checkpoint(scan_archives(files))
-    AppendTable(files.sparkSession, report_path, DAMAGE_SCHEMA).append(damage_of(scan), label)
+    scan = checkpoint(scan_archives(files)) if label else scratch_table(scan_archives(files))[0]
+    MergingTable(files.sparkSession, report_path, DAMAGE_SCHEMA).append(damage_of(scan), label)
     return records_of(scan)
 
 
@@ -59,22 +65,43 @@ def recompress(files: DataFrame, folder: str) -> DataFrame:
 def load_strict(files: DataFrame, folder: str) -> DataFrame:
     """Add the records of sound archives to `records/`, and the names of damaged ones to `quarantine/`.
 
-    Files that either table knows are skipped without being opened. Returns the record table.
+    A file is opened only if `files/` doesn't know it with this size and time. So one that was extended gives
+    its further records, and one that was repaired leaves the quarantine. Returns the record table, from
+    which nothing is ever taken out.
     """
     spark = files.sparkSession
     loaded = AppendTable(spark, f"{folder}/records", LOADED_SCHEMA)
     quarantine = AppendTable(spark, f"{folder}/quarantine", DAMAGE_SCHEMA)
-    if loaded.log.commits() or quarantine.log.commits():
-        known = loaded.read().select("file_path").union(quarantine.read().select("file_path")).distinct()
-        files = files.join(known, "file_path", "left_anti")
-    scan = checkpoint(scan_archives(files))
+    versions = AppendTable(spark, f"{folder}/files", VERSION_SCHEMA)
+    changed = archives_among(files)
+    if versions.log.newest():
+        changed = changed.join(versions.read(), VERSION, "left_anti")
+        if changed.isEmpty():
+            return loaded.read()
+
+    scan, _ = scratch_table(scan_archives(changed))
+    still_damaged = quarantine.read().join(changed, "file_path", "left_anti").select("file_path", "verdict")
+    quarantine.replace(damage_of(scan).union(still_damaged) if quarantine.log.newest() else damage_of(scan))
+    sound = scan.where(f"verdict = '{OK}'").withColumn("digest", digest("record"))
+    if loaded.log.newest():
+        held = loaded.read().join(changed, "file_path", "left_semi").withColumn("digest", digest("record"))
+        sound = sound.join(held, ["file_path", "record_no", "digest"], "left_anti")
     name_day = F.coalesce(utc_date("name_time").cast("string"), F.lit(UNDATED))
-    quarantine.append(damage_of(scan))
-    sound = scan.where(f"verdict = '{OK}'")
     loaded.append(sound.withColumns({"name_day": name_day, "message_type": message_type("record")}))
+    versions.append(changed)
     return loaded.read()
 
 
+def scan_bucket(spark: SparkSession, bucket: str, listing_path: str, prefix: str = PUBLISHED_PREFIX) -> DataFrame:
+    """Make the table at `listing_path` the present `BUCKET_OBJECTS` of a live bucket, with checksums, and return it.
+
+    A rescan reads only the objects whose size or time has changed.
+    """
+    listing = AppendTable(spark, listing_path, BUCKET_OBJECTS.schema)
+    earlier = listing.read() if listing.log.newest() else None
+    return listing.replace(list_bucket(spark, bucket, prefix, checksums=True, earlier=earlier)).drop(COMMIT_NO)
+
+
 def rebuild_store(files: DataFrame, store_path: str, report_path: str) -> DataFrame:
     """Fill a store with the messages of the archives, in order of archiving, and return it."""
     store = SeenStore(files.sparkSession, store_path)
@@ -86,9 +113,13 @@ def recover_unarchived(seen: DataFrame, files: DataFrame, folder: str, ids_per_f
     """Archive the stored messages that no archive holds, in order of their ids; returns the files.
 
     The store keeps such a message from ever being archived again, so it would stay lost. As the
-    store doesn't know when they arrived, the files are undated and named by their range of ids.
+    store doesn't know when they arrived, the files are undated. They are named by their first id, last
+    id and content, so only a retry that writes the same file again can ever replace one.
     """
-    name = f"format_string('{STEM}recovered-%012d{COMPRESSED_SUFFIX}', message_id - pmod(message_id, {ids_per_file}))"
+    of_file = f"OVER (PARTITION BY message_id - pmod(message_id, {ids_per_file}))"
+    facts = ("min(message_id)", "max(message_id)", "bit_xor(bigint(conv(left(sha2(payload, 256), 15), 16, 10)))")
+    parts = ", ".join(f"{fact} {of_file}" for fact in facts)
+    name = f"format_string('{STEM}recovered-%012d-%012d-%015x{COMPRESSED_SUFFIX}', {parts})"
     lost = never_archived(seen, read_records(files)).select("message_id", *sql(record="payload", file_path=name))
     return write_archives(checkpoint(lost), folder, ["message_id"])
 

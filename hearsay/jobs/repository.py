@@ -8,33 +8,35 @@ from hearsay.functions.columns import sql
 from hearsay.functions.names import PUBLISHED_PREFIX
 from hearsay.operators.inventory import BASE_URL, listed_objects, parse_listing, plan_missing, plan_requested
 from hearsay.runtime import checkpoint
-from hearsay.sinks.tables import AppendTable
+from hearsay.sinks.tables import MergingTable
 
 
-class Repository(AppendTable):
+class Repository(MergingTable):
     """Each tracked path once, with the URL of its content where that is known.
 
-    Until its first commit the table consists of the paths in the printed `listing`, if one is given.
-    They are written together with the first additions, so a dry run leaves nothing behind.
+    The paths in a printed `listing` count as tracked too. Those that the table lacks are written
+    together with the next additions, so a dry run leaves nothing behind.
     """
 
     def __init__(self, spark: SparkSession, path: str, listing: DataFrame | None = None):
         super().__init__(spark, path, "tracked_path string, url string")
-        self._listing = listing
-
-    def _is_unwritten(self) -> bool:
-        return self._listing is not None and not self.log.commits()
+        self._unwritten = listing and parse_listing(listing).select("tracked_path")
 
     def paths(self) -> DataFrame:
-        return (parse_listing(self._listing) if self._is_unwritten() else self.read()).select("tracked_path")
+        written = self.read().select("tracked_path")
+        if self._unwritten is None:
+            return written
+        return written.union(self._unwritten).distinct() if self.log.newest() else self._unwritten
 
     def track(self, targets: DataFrame, label: str | None = None) -> None:
         """Add those `tracked_path` and `url` rows whose path is new, all in one commit."""
-        if self._is_unwritten():
-            added = targets.unionByName(self.paths(), allowMissingColumns=True)
-        else:
-            added = targets.join(self.paths(), "tracked_path", "left_anti")
-        self.append(added.groupBy("tracked_path").agg(*sql(url="min(url)")), label)
+        if self.log.find(label):
+            return
+        if self._unwritten is not None:
+            targets = targets.unionByName(self._unwritten, allowMissingColumns=True)
+        added = targets.groupBy("tracked_path").agg(*sql(url="min(url)"))
+        self.append(added.join(self.read(), "tracked_path", "left_anti") if self.log.newest() else added, label)
+        self._unwritten = None
 
     def carry_out(self, plan: DataFrame) -> DataFrame:
         """Track the targets of a plan, and return the plan as it stood before."""

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearsay.functions.binary import digest
 from hearsay.operators.dedup import first_deliveries
-from hearsay.operators.lookups import greatest, narrow_to
+from hearsay.operators.lookups import broadcast_if_few
 from hearsay.operators.messages import normalise
-from hearsay.operators.numbering import number_rows
+from hearsay.operators.numbering import number_at_most
 from hearsay.operators.records import ARCHIVE_ORDER, archived_payloads
 from hearsay.runtime import checkpoint_counting
-from hearsay.sinks.tables import AppendTable
+from hearsay.sinks.digests import DigestIndex
+from hearsay.sinks.tables import AppendTable, Commit
 
 logger = logging.getLogger(__name__)
 
@@ -29,37 +30,42 @@ STORE_SCHEMA = (
 class SeenStore(AppendTable):
     """Each payload once, under rising ids. Batch jobs and streams can take turns at one store.
 
-    A lookup reads only the `digest` column, and for a small batch it doesn't shuffle the store.
+    Payloads are written once and never moved. Lookups go to an index of the digests, which looks after itself.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORE_SCHEMA)
+        self.index = DigestIndex(self, "digest binary, message_id bigint")
+        self._greatest_id: tuple[Commit | None, int] = (None, 0)
 
     def seed(self, seen: DataFrame) -> SeenStore:
         """Start a store that doesn't exist yet from `message_id` and `payload` rows."""
-        if not self.log.commits():
+        if not self.log.newest():
             self.append(seen.withColumn("digest", digest("payload")))
         return self
 
     def max_id(self) -> int:
-        """The greatest id, or 0. Ids only rise, so the newest commit with rows has it."""
-        for commit in reversed(self.log.live()):
-            if (message_id := greatest(self.read([commit]), "message_id")) is not None:
-                return message_id
-        return 0
+        """The greatest id, or 0."""
+        if (newest := self.log.newest()) != self._greatest_id[0]:
+            self._greatest_id = newest, self.index.latest("message_id") or 0
+        return self._greatest_id[1]
+
+    def gauges(self) -> dict[str, int]:
+        """The store's size as the dashboard shows it."""
+        return {"dedup.db_size": self.max_id()}
 
     def admit(self, candidates: DataFrame, count: int, order: Sequence[str], label: str | None = None) -> DataFrame:
         """Insert those of `count` distinct candidates that are new, with consecutive ids in `order`.
 
         Returns the inserted rows. Under a label that is committed already nothing is inserted, and
-        the rows of that earlier insert are returned.
+        the rows of that earlier insert are returned. Only the digests are looked up and sorted.
         """
 
         def numbered() -> DataFrame:
-            known = narrow_to(self.read().select("digest"), candidates, count, ["digest"])
-            new, added = number_rows(candidates.join(known, "digest", "left_anti"), order, "message_id", self.max_id())
-            logger.info("adding %d messages to %s", added, self.log.folder.location)
-            return new
+            logger.info("looking up %d messages in %s", count, self.log.folder.location)
+            new = candidates.select("digest", *order).join(self.index.known(candidates, count), "digest", "left_anti")
+            ids = number_at_most(new, count, order, "message_id", self.max_id()).select("digest", "message_id")
+            return candidates.join(broadcast_if_few(ids, count), "digest")
 
         return self.append(numbered, label)
 

@@ -8,14 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearsay.functions.columns import named, sql
+from hearsay.functions.names import file_name
+from hearsay.jobs.counters import CounterLog
 from hearsay.jobs.repository import Repository
 from hearsay.operators.inventory import BASE_URL, flag_tracked, listed_objects, object_url
-from hearsay.operators.lookups import narrow_to
+from hearsay.operators.lookups import broadcast_if_few, greatest, narrow_to
+from hearsay.operators.numbering import number_at_most
 from hearsay.operators.uploads import pending_files
 from hearsay.runtime import checkpoint_counting
 from hearsay.sinks.files import copy_files
-from hearsay.sinks.tables import COMMIT_NO, AppendTable, KeyedTable
-from hearsay.sources.files import holds_content
+from hearsay.sinks.tables import COMMIT_NO, KeyedTable, MergingTable
+from hearsay.sources.files import VERSION, holds_content
+from hearsay.sources.tables import UPLOAD_ATTEMPTS
 from hearsay.storage import Folder
 
 logger = logging.getLogger(__name__)
@@ -25,18 +29,34 @@ LISTING_SCHEMA = (
     "object_name string, size_bytes bigint, updated_ts timestamp, md5_hash string,"
     " source_path string, source_bytes bigint, source_modified_ts timestamp"
 )
-# One row per file and run. A failed attempt keeps its source, so that a stream can try it again.
+# `UPLOAD_ATTEMPTS` and more. A failed attempt keeps its source, so that a stream can try it again.
 ATTEMPT_SCHEMA = (
-    "file_path string, action string, object_name string, source_bytes bigint, modified_ts timestamp,"
-    " attempt_ts timestamp, succeeded boolean, error_text string, object_bytes bigint, md5_hash string,"
-    " replaced boolean, unsent_content binary, unsent_location string"
+    f"{UPLOAD_ATTEMPTS.schema}, file_path string, action string, object_name string, modified_ts timestamp,"
+    " object_bytes bigint, md5_hash string, replaced boolean, unsent_content binary, unsent_location string"
 )
+_PENDING_KEY = "uploader.pending_files"
+_UNSENT_KEY = "uploader.unsent_files"
+
+
+def attempt_log(spark: SparkSession, state_folder: str) -> MergingTable:
+    return MergingTable(spark, f"{state_folder}/attempts", ATTEMPT_SCHEMA)
 
 
 def _unsent_column(files: DataFrame) -> str:
     return "unsent_content" if holds_content(files) else "unsent_location"
 
 
+def _without_content(files: DataFrame) -> DataFrame:
+    """Plans are made on names and sizes, so that no content passes through their joins."""
+    return files.drop("source") if holds_content(files) else files
+
+
+def _with_sources(plan: DataFrame, planned: int, files: DataFrame) -> DataFrame:
+    if not holds_content(files):
+        return plan
+    return files.select(*VERSION, "source").join(broadcast_if_few(plan, planned), VERSION)
+
+
 def _unpublished(pending: DataFrame, listing: DataFrame) -> DataFrame:
     """The pending files that no listed object was made from, and whether each has an object `replaced`."""
     listed = listing.select("object_name", "source_path", "source_bytes", "source_modified_ts", *sql(replaced="true"))
@@ -50,6 +70,8 @@ class Uploader:
     A run first writes the objects, then commits its attempts, and derives the other tables from that
     commit. The listing comes last, and a file counts as published only once it is listed there, so a
     run that stops halfway is simply made up for by the next. Local files are never removed.
+
+    The reports on uploads read `attempts`, and those on counters read `counters`.
     """
 
     def __init__(
@@ -61,14 +83,15 @@ class Uploader:
         base_url: str = BASE_URL,
     ):
         self.listing = KeyedTable(spark, f"{state_folder}/listing", LISTING_SCHEMA, ["object_name"])
-        self.attempts = AppendTable(spark, f"{state_folder}/attempts", ATTEMPT_SCHEMA)
+        self.attempts = attempt_log(spark, state_folder)
+        self.counters = CounterLog(spark, f"{state_folder}/upload_counters")
         self._bucket = Folder(spark, bucket_folder).location
         self._repository = repository
         self._base_url = base_url
 
     def seed(self, bucket_objects: DataFrame) -> Uploader:
         """Start a listing that doesn't exist yet from what the bucket holds already."""
-        if not self.listing.log.commits():
+        if not self.listing.log.newest():
             self.listing.append(listed_objects(bucket_objects, zero_sizes=False))
         return self
 
@@ -80,11 +103,12 @@ class Uploader:
         """
         taken = files.selectExpr("file_path AS object_name", "true AS is_taken")
         clash = "if(action = 'compress' AND is_taken, object_name || ' exists already', NULL)"
-        unpublished = _unpublished(pending_files(files), self.listing.current())
+        pending = pending_files(files)
+        unpublished = _unpublished(_without_content(pending), self.listing.current())
         plan = unpublished.join(taken, "object_name", "left").withColumn("error_text", F.expr(clash))
         if dry_run:
             return plan.select("file_path", "action", "object_name", "stored_bytes", "replaced", "error_text")
-        return self._run(plan, label=None)
+        return self._run(plan, pending, label=None)
 
     def upload_arrivals(self, arrivals: DataFrame, label: str | None = None) -> DataFrame:
         """Publish files that have just appeared, and those that failed in the run before.
@@ -92,24 +116,32 @@ class Uploader:
         Files come in any order here, so a plain file can't know of a compressed twin that is still to
         come. The rule is therefore that the compressed file wins, whichever is first.
         """
-        failed = self.attempts.read(self.attempts.log.live()[-1:]).where("NOT succeeded")
-        as_files = sql(is_link="false", stored_bytes="source_bytes", source=_unsent_column(arrivals))
-        pending = pending_files(arrivals.unionByName(failed.select("file_path", "modified_ts", *as_files)))
-        listed = self.listing.newest(narrow_to(self.listing.read(), pending, pending.count(), ["object_name"]))
+        pending = pending_files(arrivals.unionByName(self._failed(_unsent_column(arrivals))))
+        named_files, count = checkpoint_counting(_without_content(pending))
+        listed = self.listing.newest(narrow_to(self.listing.read(), named_files, count, ["object_name"]))
         preference = "row_number() OVER (PARTITION BY object_name ORDER BY action = 'upload' DESC, modified_ts DESC)"
         plan = (
-            _unpublished(pending, listed)
+            _unpublished(named_files, listed)
             .where("action = 'upload' OR NOT source_path <=> object_name")
             .select("*", *sql(preference=preference, error_text="string(NULL)"))
             .where("preference = 1")
         )
-        return self._run(plan, label)
+        return self._run(plan, pending, label)
+
+    def upload_new(self, written: DataFrame | None) -> None:
+        """Publish files just written under names never used before, and those that failed in the run before."""
+        if written is not None or self.counters.gauges().get(_UNSENT_KEY):
+            files = self._failed("unsent_location")
+            if written is not None:
+                files = files.unionByName(written.selectExpr("*", "false AS is_link").select(*files.columns))
+            pending = pending_files(files)
+            self._run(pending.select("*", *sql(replaced="false", error_text="string(NULL)")), pending, label=None)
 
     def run_counts(self) -> DataFrame:
         """Pending, uploaded and failed files of each run or batch that had any."""
         return (
             self.attempts.read()
-            .groupBy(*sql(run_id=COMMIT_NO))
+            .groupBy("run_id")
             .agg(*sql(pending="count(*)", uploaded="count_if(succeeded)", failed="count_if(NOT succeeded)"))
         )
 
@@ -124,7 +156,12 @@ class Uploader:
     def object_location(self) -> Column:
         return F.concat(F.lit(f"{self._bucket}/"), "object_name")
 
-    def _run(self, plan: DataFrame, label: str | None) -> DataFrame:
+    def _failed(self, source_column: str) -> DataFrame:
+        """The files that failed in the last run, as a file set."""
+        as_files = sql(is_link="false", stored_bytes="size_bytes", source=source_column)
+        return self.attempts.read_newest().where("NOT succeeded").select("file_path", "modified_ts", *as_files)
+
+    def _run(self, plan: DataFrame, files: DataFrame, label: str | None) -> DataFrame:
         tracked_before = self._repository and self._repository.paths()
         if replayed := self.attempts.log.find(label):
             attempts = self._register(self.attempts.read([replayed]), label)
@@ -133,38 +170,52 @@ class Uploader:
             logger.info("%d files are pending for %s", pending, self._bucket)
             attempts = self.attempts.read([])
             if pending:
-                attempts = self._register(self.attempts.append(self._publish(plan), label), label)
+                attempts = self._register(self.attempts.append(self._publish(plan, pending, files), label), label)
+            elif self.counters.gauges().get(_PENDING_KEY):
+                self.counters.add({}, {_PENDING_KEY: 0, _UNSENT_KEY: 0})
         report = attempts.drop("unsent_content", "unsent_location", COMMIT_NO)
         return flag_tracked(report, tracked_before, "object_name", "was_tracked") if self._repository else report
 
-    def _publish(self, plan: DataFrame) -> DataFrame:
+    def _publish(self, plan: DataFrame, planned: int, files: DataFrame) -> DataFrame:
         """Write the objects of the planned files that have no error yet; returns all attempts."""
         targets = sql(source_path="file_path", file_path="object_name", compress="action = 'compress'")
-        wanted = plan.where("error_text IS NULL").select(*targets, "stored_bytes", "source")
-        outcomes = copy_files(wanted, self._bucket, keep_going=True).selectExpr(
-            "source_path AS file_path", "stored_bytes AS object_bytes", "md5_hash", "error"
-        )
-        return plan.join(outcomes, "file_path", "left").withColumns(
+        wanted = _with_sources(plan.where("error_text IS NULL"), planned, files)
+        outcomes = copy_files(wanted.select(*targets, "stored_bytes", "source"), self._bucket, keep_going=True)
+        outcomes = outcomes.selectExpr("source_path AS file_path", "stored_bytes AS object_bytes", "md5_hash", "error")
+
+        last_run = self.attempts.log.newest()
+        last_id = greatest(self.attempts.read([last_run]), "attempt_id") if last_run else None
+        numbered = number_at_most(plan, planned, ["file_path"], "attempt_id", last_id or 0)
+        attempts = numbered.join(broadcast_if_few(outcomes, planned), "file_path", "left").withColumns(
             {
-                "source_bytes": F.col("stored_bytes"),
+                "run_id": F.lit(last_run.number + 1 if last_run else 1),
                 "attempt_ts": F.current_timestamp(),
+                "file_name": file_name("file_path"),
+                "size_bytes": F.col("stored_bytes"),
                 "succeeded": F.isnotnull("object_bytes"),
-                "error_text": F.coalesce("error_text", "error"),
-                _unsent_column(plan): F.expr("if(object_bytes IS NULL, source, NULL)"),
+                "error_text": F.coalesce("error_text", "error", F.lit("")),
             }
         )
+        if holds_content(files):
+            failed = _with_sources(attempts.where("NOT succeeded"), planned, files)
+            attempts = attempts.where("succeeded").unionByName(failed, allowMissingColumns=True)
+        return attempts.withColumn(_unsent_column(files), F.expr("if(succeeded, NULL, source)"))
 
     def _register(self, attempts: DataFrame, label: str | None) -> DataFrame:
-        """Track and list the objects that committed attempts have written; returns the attempts."""
+        """Count committed attempts, and track and list the objects that they have written; returns them."""
+        tried, failed = attempts.selectExpr("count(*)", "count_if(NOT succeeded)").first()
+        increments = {"uploader.files_uploaded": tried - failed, "uploader.upload_failures": failed}
+        self.counters.add(increments, {_PENDING_KEY: tried, _UNSENT_KEY: failed}, label)
         sent = attempts.where("succeeded")
         if self._repository:
             paths = named(tracked_path=F.col("object_name"), url=object_url(self._base_url))
             self._repository.track(sent.select(*paths), label)
-        in_listing = {
-            "object_bytes": "size_bytes",
-            "attempt_ts": "updated_ts",
-            "file_path": "source_path",
-            "modified_ts": "source_modified_ts",
-        }
-        self.listing.upsert(sent.withColumnsRenamed(in_listing), label)
+        in_listing = sql(
+            size_bytes="object_bytes",
+            updated_ts="attempt_ts",
+            source_path="file_path",
+            source_bytes="size_bytes",
+            source_modified_ts="modified_ts",
+        )
+        self.listing.upsert(sent.select("object_name", "md5_hash", *in_listing), label)
         return attempts

@@ -16,13 +16,25 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearsay.functions.clock import MICROS, as_utc, hour_start, micros_between, parse_zoned_time, quotient
+from hearsay.functions.clock import (
+    MICROS,
+    Rotation,
+    as_utc,
+    floor_time,
+    hour_start,
+    micros_between,
+    parse_zoned_time,
+    quotient,
+)
 from hearsay.functions.columns import named, sql
 from hearsay.functions.display import age_text, duration_text, size_text
 from hearsay.operators.skew import SLICE, OrderedGroups
 
 COUNTER = ["process_id", "metric_key"]
 STAGES = ("bridge", "dedup", "archiver")
+CURRENT_FILE_KEY = "archiver.current_file"
+OPEN_MESSAGES_KEY = "archiver.current_file_messages"
+OPEN_BYTES_KEY = "archiver.current_file_bytes"
 # The numbers that the dashboard shows for each stage.
 DASHBOARD_KEYS = (
     "bridge.incoming",
@@ -37,11 +49,10 @@ DASHBOARD_KEYS = (
     "dedup.errors",
     "archiver.incoming",
     "archiver.errors",
-    "archiver.current_file_messages",
-    "archiver.current_file_bytes",
+    OPEN_MESSAGES_KEY,
+    OPEN_BYTES_KEY,
     "archiver.seconds_since_rotation",
 )
-CURRENT_FILE_KEY = "archiver.current_file"
 LAST_PROCESSED_SUFFIX = ".last_processed_time"
 
 
@@ -154,14 +165,19 @@ def stage_totals(ops: DataFrame, stage: str) -> DataFrame:
     )
 
 
+def _shown_number(key: str) -> str:
+    return f"if(any(metric_key = '{key}'), max(num_value) FILTER (WHERE metric_key = '{key}'), 0)"
+
+
+def _shown_text(key: str) -> str:
+    return f"max(text_value) FILTER (WHERE metric_key = '{key}')"
+
+
 def dashboard(ops: DataFrame) -> DataFrame:
     """A row of dashboard figures per process. An absent counter shows 0, one without a number null."""
     values = fold_metrics(ops.where(F.col("metric_key").isin(*DASHBOARD_KEYS, CURRENT_FILE_KEY)))
-    numbers = {
-        key.replace(".", "_"): f"if(any(metric_key = '{key}'), max(num_value) FILTER (WHERE metric_key = '{key}'), 0)"
-        for key in DASHBOARD_KEYS
-    }
-    current_file = f"coalesce(max(text_value) FILTER (WHERE metric_key = '{CURRENT_FILE_KEY}'), 'N/A')"
+    numbers = {key.replace(".", "_"): _shown_number(key) for key in DASHBOARD_KEYS}
+    current_file = f"coalesce({_shown_text(CURRENT_FILE_KEY)}, 'N/A')"
     return (
         ops.select("process_id")
         .distinct()
@@ -193,3 +209,59 @@ def stage_freshness(ops: DataFrame, now: datetime | None = None) -> DataFrame:
         .withColumn("age_text", F.coalesce(F.when(never, "Never"), age_text("age_seconds"), F.lit("Unknown")))
         .select("process_id", "stage", "age_seconds", "age_text")
     )
+
+
+def open_archives(ops: DataFrame, now: datetime | None = None, rotation: Rotation = Rotation.HOURLY) -> DataFrame:
+    """The file that each process is writing, and the time from `now`, or else its last operation, to the flush."""
+    values = fold_metrics(ops.where(F.col("metric_key").isin(CURRENT_FILE_KEY, OPEN_MESSAGES_KEY, OPEN_BYTES_KEY)))
+    shown = sql(
+        current_file=_shown_text(CURRENT_FILE_KEY),
+        open_messages=_shown_number(OPEN_MESSAGES_KEY),
+        open_bytes=_shown_number(OPEN_BYTES_KEY),
+    )
+    period_end = F.timestamp_seconds(F.unix_seconds(floor_time("as_of", rotation.seconds)) + rotation.seconds)
+    return (
+        ops.groupBy("process_id")
+        .agg((F.max("op_ts") if now is None else F.lit(as_utc(now))).alias("as_of"))
+        .join(values, "process_id", "left")
+        .groupBy("process_id", "as_of")
+        .agg(*shown)
+        .withColumn("whole_bytes", F.expr("try_cast(open_bytes AS bigint)"))
+        .withColumn("size_text", size_text("whole_bytes"))
+        .withColumn("next_flush", F.when(F.isnotnull("current_file"), period_end))
+        .withColumn("flush_seconds", quotient(micros_between("as_of", "next_flush"), MICROS))
+        .withColumn("flush_text", duration_text("flush_seconds"))
+        .drop("whole_bytes")
+    )
+
+
+def stage_health(ops: DataFrame, services: DataFrame) -> DataFrame:
+    """Each stage's status, from rows of `service_status`, beside its throughput and its gauges."""
+    keys = [*DASHBOARD_KEYS, CURRENT_FILE_KEY, *(stage + LAST_PROCESSED_SUFFIX for stage in STAGES)]
+    entries = "collect_list(struct(substring_index(metric_key, '.', -1), struct(num_value, text_value)))"
+    values = (
+        fold_metrics(ops.where(F.col("metric_key").isin(keys)))
+        .groupBy("process_id", F.substring_index("metric_key", ".", 1).alias("service"))
+        .agg(*sql(own=f"map_from_entries({entries})"))
+    )
+    passed_on = "CASE service WHEN 'bridge' THEN 'published' WHEN 'dedup' THEN 'outgoing' ELSE 'incoming' END"
+    return (
+        services.where(F.col("service").isin(*STAGES))
+        .join(values, ["process_id", "service"], "left")
+        .select(
+            "process_id",
+            *sql(
+                stage="service",
+                status="status",
+                incoming="bigint(coalesce(own.incoming.num_value, 0))",
+                outgoing=f"bigint(coalesce(own[{passed_on}].num_value, 0))",
+            ),
+            parse_zoned_time(f"own{LAST_PROCESSED_SUFFIX}.text_value").alias("last_processed_ts"),
+            *sql(
+                db_size="bigint(own.db_size.num_value)",
+                current_file="own.current_file.text_value",
+                current_file_messages="bigint(own.current_file_messages.num_value)",
+                current_file_bytes="bigint(own.current_file_bytes.num_value)",
+            ),
+        )
+    )

@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearsay.operators import lookups
 from hearsay.runtime import checkpoint
 
 
@@ -28,3 +29,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
         counted += size
     shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_part")
     return placed.withColumn(name, F.col("_id") + shift).drop("_part", "_id"), counted
+
+
+def number_at_most(rows: DataFrame, bound: int, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
+    """`number_rows` for at most `bound` narrow rows. If that is few, one task numbers them in passing."""
+    if bound > lookups.MAX_BROADCAST_ROWS:
+        return number_rows(rows, order, name, after)[0]
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("long") + after)

@@ -12,7 +12,7 @@ from hearsay.functions.names import BZIP2_SUFFIX, COMPRESSED_SUFFIX, PLAIN_SUFFI
 from hearsay.operators.inventory import tracked_by_name
 from hearsay.operators.numbering import number_rows
 from hearsay.operators.skew import salted_lookup
-from hearsay.runtime import checkpoint
+from hearsay.runtime import checkpoint, checkpoint_counting
 from hearsay.sources.archives import with_md5
 
 _PENDING_PATH = rf"\A{PUBLISHED_PREFIX}{STEM}[^/]*{re.escape(PLAIN_SUFFIX)}({re.escape(BZIP2_SUFFIX)})?\z"
@@ -59,11 +59,15 @@ def verify_checksums(files: DataFrame, bucket_objects: DataFrame) -> DataFrame:
                       WHEN md5_hash != local_md5 THEN 'checksum_differs'
                       ELSE 'verified' END"""
     listed = bucket_objects.withColumn("is_listed", F.lit(True))
-    return local.join(listed, "object_name", "left").select(*local.columns, *sql(outcome=outcome))
+    local, count = checkpoint_counting(local)
+    return salted_lookup(local, listed, "object_name", count).select(*local.columns, *sql(outcome=outcome))
 
 
 def droppable_copies(verified: DataFrame, tracked: DataFrame) -> DataFrame:
-    """The rows of `verify_checksums` that are safe to drop locally, with the path that tracks each."""
+    """The rows of `verify_checksums` that are safe to drop locally, with the path that tracks each.
+
+    The archiver doesn't need them either: late records of a dropped file begin a further one.
+    """
     sound = verified.where("outcome = 'verified'").withColumn("file_name", file_name("file_path"))
     return (
         salted_lookup(checkpoint(sound), tracked_by_name(tracked), "file_name")

@@ -5,13 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearsay.functions.names import file_name
+from hearsay.jobs.backlog import HeldFolder, drain
+from hearsay.jobs.maintenance import scan_bucket
 from hearsay.jobs.repository import Repository, track_missing, track_requested
 from hearsay.jobs.uploader import Uploader
 from hearsay.operators import inventory, uploads
 from hearsay.runtime import scratch_folder, write_table
+from hearsay.sinks.files import copy_files
 from hearsay.sources.archives import with_sha256
 from hearsay.sources.files import load_files
-from hearsay.sources.tables import ADD_REQUESTS, BUCKET_OBJECTS, REPOSITORY_REPORTS, TRACKED_LINES, UPLOAD_ATTEMPTS
+from hearsay.sources.tables import (
+    ADD_REQUESTS,
+    ARCHIVE_FILES,
+    BUCKET_OBJECTS,
+    REPOSITORY_REPORTS,
+    TRACKED_LINES,
+    UPLOAD_ATTEMPTS,
+)
+from hearsay.storage import Folder
 
 
 def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +134,7 @@ def upload_pending_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_path",
         "action",
         "succeeded",
-        "source_bytes",
+        "size_bytes AS source_bytes",
         "if(succeeded, object_name, NULL) AS object_name",
         "object_bytes",
         "readback_sha256",
@@ -131,6 +143,32 @@ def upload_pending_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def drain_upload_backlog(spark: SparkSession, tables_dir: str, runs: int = 3, outage_runs: int = 1) -> DataFrame:
+    """Rehearse a bucket outage on a copy of the data folder, and read every attempt back from the uploader's log."""
+    folder = scratch_folder(spark, "backlog")
+    data = HeldFolder(spark, f"{folder}/data").seed(ARCHIVE_FILES.load(spark, tables_dir))
+    repository = Repository(spark, f"{folder}/repository")
+    # Nothing can be written below a plain file, which is how the bucket looks during the outage.
+    Folder(spark, folder).touch("outage")
+    for run in range(runs):
+        bucket = f"{folder}/outage/bucket" if run < outage_runs else f"{folder}/bucket"
+        drain(data, uploader := Uploader(spark, bucket, folder, repository))
+    attempts = uploader.attempts.read()
+    outcomes = uploads.run_outcomes(attempts).selectExpr("run_id", "status_text AS run_status_text")
+    return attempts.join(F.broadcast(outcomes), "run_id").select(
+        "run_id", "file_name", "attempt_id", "succeeded", "error_text", "run_status_text"
+    )
+
+
+def scan_bucket_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restore the held files into a bucket folder, and list that with each object's size and checksum."""
+    folder = scratch_folder(spark, "inventory")
+    held = load_files(spark, tables_dir).where("source IS NOT NULL").withColumn("compress", F.lit(False))
+    copy_files(held, f"{folder}/bucket")
+    listing = scan_bucket(spark, f"{folder}/bucket", f"{folder}/listing")
+    return listing.select("object_name", file_name("object_name").alias("file_name"), "size_bytes", "md5_hash", "updated_ts")
+
+
 def upload_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summarise each uploader run, and write its failed files with their errors as a table."""
     attempts = UPLOAD_ATTEMPTS.load(spark, tables_dir)

@@ -28,6 +28,11 @@ def stage_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.stage_freshness(METRIC_OPS.load(spark, tables_dir))
 
 
+def open_archive_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show the archive that each process is writing: its messages, its size and the time to its flush."""
+    return metrics.open_archives(METRIC_OPS.load(spark, tables_dir))
+
+
 def metric_hourly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn the operation log into an hourly series per counter, for charts and rates."""
     return metrics.hourly_history(METRIC_OPS.load(spark, tables_dir))

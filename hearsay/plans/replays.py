@@ -17,7 +17,7 @@ from hearsay.sources.archives import audit_archives, read_records
 from hearsay.sources.files import list_folder, load_files
 from hearsay.sources.tables import BUCKET_OBJECTS, FEED, METRIC_OPS, SEEN, STATUS_OPS
 from hearsay.streaming import monitors, stages
-from hearsay.streaming.forwarding import Forwarder
+from hearsay.streaming.forwarding import BoundedForwarder, Forwarder
 from hearsay.streaming.replay import replay
 
 _AS_FILES_APPEARED = "unix_micros(modified_ts)"
@@ -27,14 +27,18 @@ def _store(spark: SparkSession, tables_dir: str) -> SeenStore:
     return SeenStore(spark, scratch_folder(spark, "store")).seed(SEEN.load(spark, tables_dir))
 
 
-def stream_feed_to_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the whole collector as a service, and read the records back from the bucket."""
+def _run_collector(spark: SparkSession, tables_dir: str) -> stages.CollectorService:
     folder = scratch_folder(spark, "collector")
     uploader = Uploader(spark, f"{folder}/bucket", folder)
     service = stages.CollectorService(_store(spark, tables_dir), folder, uploader)
     replay(FEED.load(spark, tables_dir), service.start, "seq")
     service.close()
-    return read_records(uploader.published(), strict=True).select(
+    return service
+
+
+def stream_feed_to_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole collector as a service, and read the records back from the bucket."""
+    return read_records(_run_collector(spark, tables_dir).uploader.published(), strict=True).select(
         *named(
             payload_sha256=sha256_hex("record"),
             hour_start=hour_start("name_time"),
@@ -44,6 +48,11 @@ def stream_feed_to_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stream_collector_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole collector as a service, and report each stage's health from its own journal alone."""
+    return _run_collector(spark, tables_dir).journal.health().drop("process_id")
+
+
 def stream_bridge_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the bridge, and read the raw feed back."""
     bridge = stages.Bridge(spark, scratch_folder(spark, "bridge"))
@@ -101,8 +110,7 @@ def stream_replay_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _forwarded(spark: SparkSession, tables_dir: str, retention: str | None) -> DataFrame:
-    forwarder = Forwarder(spark, scratch_folder(spark, "forwarder"), retention)
+def _forwarded(spark: SparkSession, tables_dir: str, forwarder: Forwarder | BoundedForwarder) -> DataFrame:
     replay(FEED.load(spark, tables_dir), forwarder.start, "seq")
     described = {"payload_sha256": sha256_hex("body"), "message_type": message_type("body")}
     return forwarder.forwarded().withColumns(described)
@@ -110,7 +118,7 @@ def _forwarded(spark: SparkSession, tables_dir: str, retention: str | None) -> D
 
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forward each distinct message once, remembering all of them in streaming state."""
-    forwarded = _forwarded(spark, tables_dir, retention=None)
+    forwarded = _forwarded(spark, tables_dir, Forwarder(spark, scratch_folder(spark, "forwarder")))
     return forwarded.select("payload_sha256", "message_type", *named(payload_bytes=byte_count("body")), "seq")
 
 
@@ -118,7 +126,7 @@ def stream_dedup_bounded(spark: SparkSession, tables_dir: str, retention: str =
     """Forward messages with a bounded memory, and report how often and how far apart each one passed."""
     before = F.lag("arrival_ts").over(Window.partitionBy("payload_sha256").orderBy("arrival_ts"))
     return (
-        _forwarded(spark, tables_dir, retention)
+        _forwarded(spark, tables_dir, BoundedForwarder(spark, scratch_folder(spark, "forwarder"), retention))
         .withColumn("gap", seconds_between(before, "arrival_ts"))
         .groupBy("payload_sha256", "message_type")
         .agg(*sql(times_forwarded="count(*)", min_gap_seconds="min(gap)"))

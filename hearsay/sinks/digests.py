@@ -1,0 +1,103 @@
+"""Telling which digests a growing table holds, at a cost that doesn't follow its number of commits."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hearsay.operators import lookups
+from hearsay.runtime import task_count
+from hearsay.sinks.tables import AppendTable, Commit, MergingTable
+
+# So many commits are read directly before their digests are added to the index.
+UNINDEXED_COMMITS = 16
+# So few digests are named in the scan's filter, which then skips nearly all pages of the sorted index.
+MAX_NAMED_DIGESTS = 64
+_FOLDER_PREFIX = "_digests-"
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """Spark reads and writes buckets only through its catalog. Dropping an external table leaves its files."""
+    name = f"hearsay_digests_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+class _Buckets(MergingTable):
+    """A table whose every part is bucketed and sorted by digest."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int):
+        super().__init__(spark, path, schema)
+        self._buckets = buckets
+
+    def _write(self, rows: DataFrame, location: str) -> None:
+        writer = rows.repartition(self._buckets, "digest").write.bucketBy(self._buckets, "digest").sortBy("digest")
+        with _passing_name(self.spark) as name:
+            writer.saveAsTable(name, format="parquet", path=location)
+
+    def bucketed(self, part: Commit) -> DataFrame:
+        location = part.location.replace("\\", "\\\\").replace("'", "\\'")
+        layout = f"CLUSTERED BY (digest) INTO {self._buckets} BUCKETS LOCATION '{location}'"
+        with _passing_name(self.spark) as name:
+            self.spark.sql(f"CREATE TABLE {name} (digest binary) USING parquet {layout}")
+            return self.spark.table(name)
+
+
+class DigestIndex:
+    """A copy of a table's `digest` column, and of other narrow ones that `schema` names, inside its folder.
+
+    The table's own commits are never rewritten. The index takes them in by itself as they pile up, and has
+    as many buckets as the session had shuffle partitions when it was begun.
+    """
+
+    def __init__(self, table: AppendTable, schema: str = "digest binary"):
+        self._table = table
+        self._schema = schema
+
+    def _open(self, unindexed: int) -> tuple[_Buckets, DataFrame]:
+        """The index, extended if it lacks more than so many commits, and the rows that it still lacks."""
+        spark, folder = self._table.spark, self._table.log.folder
+        begun = [name for name in folder.names() if name.startswith(_FOLDER_PREFIX)]
+        name = begun[0] if begun else f"{_FOLDER_PREFIX}{task_count(spark)}"
+        index = _Buckets(spark, f"{folder.location}/{name}", self._schema, int(name.removeprefix(_FOLDER_PREFIX)))
+        indexed = int(newest.label) if (newest := index.log.newest()) else 0
+        last = newest.number if (newest := self._table.log.newest()) else 0
+        if last - indexed > unindexed:
+            index.append(self._table.read_after(indexed), str(last))
+            indexed = last
+        return index, self._table.read_after(indexed)
+
+    def known(self, batch: DataFrame, batch_rows: int) -> DataFrame:
+        """The digests of the table that `batch` has too, and perhaps a few more of the table's.
+
+        The table's side is never shuffled: a small batch is broadcast, and a large one is dealt to the buckets.
+        """
+        wanted = batch.select("digest").dropna()
+        if batch_rows > lookups.MAX_BROADCAST_KEYS:
+            index, none = self._open(unindexed=0)
+            found = (index.bucketed(part).join(wanted.hint("shuffle_hash"), "digest") for part in index.parts())
+            return reduce(DataFrame.union, found, none.select("digest"))
+        index, recent = self._open(UNINDEXED_COMMITS)
+        digests, parts = recent.select("digest"), index.parts()
+        if parts:
+            digests = digests.union(index.read(parts).select("digest"))
+            if batch_rows <= MAX_NAMED_DIGESTS:
+                return digests.where(digests.digest.isin([bytes(digest) for [digest] in wanted.collect()]))
+        return lookups.narrow_to(digests, wanted, batch_rows, ["digest"])
+
+    def latest(self, column: str) -> Any:
+        """The greatest value of a column that only rises from commit to commit, or None without rows."""
+        index, recent = self._open(UNINDEXED_COMMITS)
+        found = lookups.greatest(recent, column)
+        for part in reversed(index.parts() if found is None else []):
+            if (found := lookups.greatest(index.read([part]), column)) is not None:
+                break
+        return found

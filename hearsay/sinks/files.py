@@ -24,15 +24,16 @@ from pyspark.sql.types import StructType
 from hearsay.functions.columns import sql
 from hearsay.runtime import checkpoint, task_count
 from hearsay.sources.files import holds_content, spread
-from hearsay.storage import Folder, create_file, move_file, read_chunks
+from hearsay.storage import Folder, create_file, move_file, read_chunks, resolve
 
 BZIP2_LEVEL = 9
 # A larger located file is compressed in ranges of this size, each a bzip2 stream made by its own task.
 RANGE_BYTES = 64 << 20
 
-OUTCOME_SCHEMA = "stored_bytes bigint, md5_hash string, source string, error string"
+OUTCOME_SCHEMA = "stored_bytes bigint, written_ts timestamp, md5_hash string, source string, error string"
 _OUTCOME_ARROW_SCHEMA = pa.schema(
-    {"stored_bytes": pa.int64(), "md5_hash": pa.string(), "source": pa.string(), "error": pa.string()}
+    {"stored_bytes": pa.int64(), "written_ts": pa.timestamp("us", "UTC")}
+    | dict.fromkeys(("md5_hash", "source", "error"), pa.string())
 )
 _PARTS_TYPE = "array<struct<start: bigint, location: string, size: bigint>>"
 _NO_ERROR = "string(NULL)"
@@ -70,7 +71,13 @@ def _publish(recipe: dict, folder: str, staging: str) -> dict:
     whole = write_part(staging, content())
     target = f"{folder}/{recipe['file_path']}"
     move_file(whole["location"], target)
-    return {"stored_bytes": whole["size"], "md5_hash": base64.b64encode(checksum.digest()).decode(), "source": target}
+    system, path = resolve(target)
+    return {
+        "stored_bytes": whole["size"],
+        "written_ts": system.get_file_info(path).mtime_ns // 1000,
+        "md5_hash": base64.b64encode(checksum.digest()).decode(),
+        "source": target,
+    }
 
 
 def _publish_batches(

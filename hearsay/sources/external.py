@@ -3,18 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearsay.functions.columns import sql
-from hearsay.sources.files import list_folder
+from hearsay.operators.numbering import number_rows
+from hearsay.sources.archives import with_md5
+from hearsay.sources.files import VERSION, list_folder
 
-MAX_KAFKA_PARTITIONS = 4096
+_AS_OBJECT = {"file_path": "object_name", "stored_bytes": "size_bytes", "modified_ts": "updated_ts"}
 
 
-def list_bucket(spark: SparkSession, path: str) -> DataFrame:
-    """`BUCKET_OBJECTS` rows for a bucket or folder. No object is read, so the checksums are null."""
-    return list_folder(spark, path).select(
-        *sql(object_name="file_path", size_bytes="stored_bytes", updated_ts="modified_ts", md5_hash="string(NULL)")
-    )
+def list_bucket(
+    spark: SparkSession, path: str, prefix: str = "", checksums: bool = False, earlier: DataFrame | None = None
+) -> DataFrame:
+    """`BUCKET_OBJECTS` rows for the objects of a bucket or folder whose names start with `prefix`.
+
+    Without `checksums` no object is read, and they are null. With them, an object is read unless the
+    `earlier` listing has its checksum for the same size and time.
+    """
+    files = list_folder(spark, path, prefix.rpartition("/")[0]).where(F.col("file_path").startswith(prefix))
+    if not checksums:
+        files = files.withColumn("md5_hash", F.expr("string(NULL)"))
+    elif earlier is None:
+        files = with_md5(files, "md5_hash")
+    else:
+        known = earlier.select(*sql(**_AS_OBJECT, known_md5="nullif(md5_hash, '')"))
+        unread = files.join(known, VERSION, "left").withColumn("source", F.expr("if(known_md5 IS NULL, source, NULL)"))
+        files = with_md5(unread, "read_md5").withColumn("md5_hash", F.coalesce("known_md5", "read_md5"))
+    return files.select(*_AS_OBJECT, "md5_hash").withColumnsRenamed(_AS_OBJECT)
 
 
 def read_listing_text(spark: SparkSession, path: str) -> DataFrame:
@@ -23,17 +39,19 @@ def read_listing_text(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(*sql(line_no="monotonically_increasing_id()", line_text="value"))
 
 
-def feed_from_kafka(records: DataFrame) -> DataFrame:
-    """`FEED` rows for a batch or stream of one topic from Spark's Kafka source, read with `includeHeaders`.
+def feed_from_kafka(records: DataFrame, after: int = 0) -> DataFrame:
+    """`FEED` rows for a batch of one topic from Spark's Kafka source, read with `includeHeaders`.
 
-    `seq` follows the offsets, so it is the true order of arrival within each partition of the topic.
+    No number has room for a time, a partition and an offset together, so `seq` counts the records in that
+    order, starting behind `after`. `KafkaBridge` carries the count through the batches of a stream.
     """
-    return records.select(
+    numbered, _ = number_rows(records, ["timestamp", "partition", "offset"], "seq", after)
+    return numbered.select(
+        "seq",
         *sql(
-            seq=f"`offset` * {MAX_KAFKA_PARTITIONS} + `partition`",
             arrival_ts="`timestamp`",
             sent_ts="timestamp(NULL)",
             headers="transform(headers, h -> struct(h.key AS header_name, string(h.value) AS header_value))",
             body="value",
-        )
+        ),
     )

@@ -10,21 +10,22 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from datetime import datetime, timezone
 from functools import partial
 from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from hearsay.functions.columns import sql
 from hearsay.runtime import checkpoint, task_count, without_size_estimate
 from hearsay.sources.tables import ARCHIVE_FILES
-from hearsay.storage import STAGING_PREFIX, Folder, resolve
+from hearsay.storage import HIDDEN_FOLDER, Folder, resolve
 
+# The columns that tell one state of a file from another.
+VERSION = ["file_path", "stored_bytes", "modified_ts"]
 # Folders down to this depth, such as `daily/2025`, are each listed by a task of their own.
 PARALLEL_DEPTH = 2
 _BATCH_ENTRIES = 10_000
@@ -75,7 +76,7 @@ def _local_entries(path: str) -> Iterator[tuple[str, dict]]:
             facts = {
                 "is_folder": entry.is_dir(follow_symlinks=False),
                 "is_link": entry.is_symlink(),
-                "modified_ts": datetime.fromtimestamp(status.st_mtime, timezone.utc),
+                "modified_ts": status.st_mtime_ns // 1000,
                 "stored_bytes": status.st_size if held else None,
             }
             yield entry.name, facts
@@ -98,7 +99,7 @@ def folder_entries(root: str, folder: str, recursive: bool) -> Iterator[dict]:
     is_local = isinstance(system, arrow_fs.LocalFileSystem)
     for name, facts in _local_entries(path) if is_local else _remote_entries(system, path):
         relative = f"{folder}/{name}" if folder else name
-        if facts["is_folder"] and name.startswith(STAGING_PREFIX):
+        if facts["is_folder"] and HIDDEN_FOLDER.fullmatch(name):
             continue
         if facts["is_folder"] and recursive:
             yield from folder_entries(root, relative, recursive)
@@ -137,26 +138,17 @@ def list_folder(spark: SparkSession, path: str, subfolder: str = "") -> DataFram
     return checkpoint(entries.drop("is_folder")).withColumn("source", location)
 
 
-def _is_link(location: str) -> bool:
+def _own_size(location: str) -> int | None:
     system, path = resolve(location)
-    return isinstance(system, arrow_fs.LocalFileSystem) and os.path.islink(path)
+    is_link = isinstance(system, arrow_fs.LocalFileSystem) and os.path.islink(path)
+    return None if is_link else system.get_file_info(path).size
 
 
-def watch_folder(spark: SparkSession, path: str, subfolder: str = "") -> DataFrame:
-    """A stream of the files that appear under `path`, or under one subfolder of it.
+def own_size(location: Column) -> Column:
+    """The present size of the file at `location`; null if it is gone or has become a link."""
 
-    Spark's file source does the watching. It reports each path once, and passes over empty files.
-    """
-
-    @F.arrow_udf("boolean")
-    def is_link(locations: pa.Array) -> pa.Array:
-        return pa.array(map(_is_link, locations.to_pylist()), pa.bool_())
+    @F.arrow_udf("bigint")
+    def look_up(locations: pa.Array) -> pa.Array:
+        return pa.array([each and _own_size(each) for each in locations.to_pylist()], pa.int64())
 
-    root = Folder(spark, path).location
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
-    appeared = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-    return appeared.load(f"{root}/{subfolder}").select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        is_link("path").alias("is_link"),
-        *sql(modified_ts="modificationTime", stored_bytes="length", source="path"),
-    )
+    return look_up.asNondeterministic()(location)

@@ -7,6 +7,7 @@ given locations that `Folder` has qualified, so both sides mean the same file.
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
 from collections.abc import Iterator
@@ -17,8 +18,8 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
-# Work in progress lives in folders with this prefix, which Spark and `list_folder` both skip.
-STAGING_PREFIX = "_staging-"
+# Work in progress and replaced versions live in folders with such names, which Spark and `list_folder` skip.
+HIDDEN_FOLDER = re.compile(r"_(staging|superseded)-[0-9a-f]{32}")
 CHUNK_BYTES = 4 << 20
 
 _LOCATION = re.compile(r"([a-zA-Z][\w+.-]*):(?://([^/]*))?(.*)", re.DOTALL)
@@ -38,9 +39,17 @@ class Folder:
         self._path = self._system.makeQualified(given)
         self.location: str = self._path.toString().rstrip("/")
 
+    def child(self, name: str) -> Folder:
+        child = copy.copy(self)
+        child._path, child.location = self._to_path(self._path, name), f"{self.location}/{name}"
+        return child
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it doesn't exist."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         # Fetched as one text, `{path,path}`, because each entry alone would cost three calls into the JVM.
         paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
@@ -50,12 +59,24 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def touch(self, name: str) -> None:
+        """Create an empty file."""
+        self._system.createNewFile(self._to_path(self._path, name))
+
     def adopt(self, location: str, name: str) -> None:
         """Rename `location` to the new entry `name`, which makes all of it visible at once."""
         target = self._to_path(self._path, name)
+        if "/" in name:
+            self._system.mkdirs(target.getParent())
         if self._system.exists(target) or not self._system.rename(self._to_path(location), target):
             raise OSError(f"cannot rename {location} to {self.location}/{name}")
 
+    def supersede(self, location: str, name: str) -> None:
+        """Like `adopt`, but an entry of that name first steps back into a hidden folder, where it is kept."""
+        if self.child(name).exists():
+            self.adopt(f"{self.location}/{name}", f"_superseded-{uuid.uuid4().hex}")
+        self.adopt(location, name)
+
     def reserve_until_exit(self, prefix: str) -> str:
         """An unused location inside a new subfolder, which is removed when the application ends."""
         subfolder = self._to_path(self._path, f"{prefix}{uuid.uuid4().hex}")
@@ -66,7 +87,7 @@ class Folder:
     @contextmanager
     def staging(self) -> Iterator[str]:
         """A fresh hidden location inside the folder; what is left there is removed afterwards."""
-        location = f"{self.location}/{STAGING_PREFIX}{uuid.uuid4().hex}"
+        location = f"{self.location}/_staging-{uuid.uuid4().hex}"
         try:
             yield location
         finally:

@@ -1,60 +1,103 @@
-"""Deduplication in streaming state, for consumers that don't need a store table."""
+"""Deduplication for consumers that don't need a store of the payloads."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearsay.functions.binary import digest
+from hearsay.functions.columns import sql
+from hearsay.operators.lookups import greatest, narrow_to
 from hearsay.operators.messages import normalise
-from hearsay.streaming.service import start_appending
+from hearsay.runtime import checkpoint_measuring
+from hearsay.sinks.tables import COMMIT_NO, AppendTable, KeyedTable
+from hearsay.streaming.service import start_appending, start_batches
 
 FORWARDED_SCHEMA = "seq bigint, arrival_ts timestamp, body binary"
+# A task remembers the bodies that are at least one in so many of a batch, and so no more than that many.
+_FLOOD_SHARE = 100
 
 
-def _first_per_body(batches: Iterable[pa.RecordBatch], order: tuple[str, str]) -> Iterator[pa.RecordBatch]:
+def _first_per_body(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's first row of each body. A flooding body is passed on once by the task, not once per batch."""
+    floods = None
     for batch in batches:
-        ordered = batch.sort_by([order])
-        yield ordered.take(pc.index_in(pc.unique(ordered["body"]), ordered["body"]))
-
-
-def _thinned(feed: DataFrame, order: tuple[str, str]) -> DataFrame:
-    """The feed's messages with their digest, less the copies that lie in the same Arrow batch.
-
-    Streaming deduplication has no map-side step of its own. Without this one, all copies of a
-    flooding message would be shuffled to the single task that holds its state.
-    """
-    messages = normalise(feed).selectExpr("seq", "arrival_ts", "payload AS body")
-    thinned = messages.mapInArrow(partial(_first_per_body, order=order), FORWARDED_SCHEMA)
-    return thinned.withColumn("digest", digest("body"))
+        ordered, counted = batch.sort_by("seq"), pc.value_counts(batch["body"])
+        bodies, times = counted.field("values"), counted.field("counts").to_numpy()
+        fresh = bodies if floods is None else bodies.filter(pc.invert(pc.is_in(bodies, floods)))
+        yield ordered.take(pc.index_in(fresh, ordered["body"]))
+        floods = bodies.filter(times * _FLOOD_SHARE >= len(batch))
 
 
 class Forwarder:
     """Forwards each distinct message of a feed once to `unique/`, as a feed of bare payloads.
 
-    The state holds a 32-byte digest per message. Without a `retention` it is kept for ever. With one,
-    such as `"72 hours"`, a message is forgotten that long after it was forwarded and may then pass
-    again, and rows that arrive later than that are dropped.
+    The streaming state holds a 32-byte digest per message, for ever. Streaming deduplication has no
+    map-side step of its own, so the copies of a message are thinned before they are shuffled to it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, retention: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._retention = retention
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        if self._retention is None:
-            unique = _thinned(feed, ("seq", "ascending")).dropDuplicates(["digest"])
-        else:
-            # The latest copy has to be the one that stays, as an earlier one may be behind the watermark.
-            recent = _thinned(feed, ("arrival_ts", "descending")).withWatermark("arrival_ts", self._retention)
-            unique = recent.dropDuplicatesWithinWatermark(["digest"])
-        return start_appending(unique.drop("digest"), f"{self._folder}/unique", self._folder, interval)
+        messages = normalise(feed).selectExpr("seq", "arrival_ts", "payload AS body")
+        thinned = messages.mapInArrow(_first_per_body, FORWARDED_SCHEMA).withColumn("digest", digest("body"))
+        unique = thinned.dropDuplicates(["digest"]).drop("digest")
+        return start_appending(unique, f"{self._folder}/unique", self._folder, interval)
 
     def forwarded(self) -> DataFrame:
         return self._spark.read.schema(FORWARDED_SCHEMA).parquet(f"{self._folder}/unique")
+
+
+class BoundedForwarder:
+    """A forwarder that forgets: a message may pass again once a `retention`, such as `"72 hours"`, is over.
+
+    A row is late, and dropped, if it is that much older than a message of an earlier batch. Of a batch's
+    timely copies of a message the one with the lowest `seq` is forwarded, unless that lies within the
+    retention of the last one forwarded. The copies are combined where they are read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, retention: str):
+        self.unique = AppendTable(spark, f"{folder}/unique", FORWARDED_SCHEMA)
+        # When each message was last forwarded, in microseconds, and under a null digest the latest arrival.
+        self.recent = KeyedTable(spark, f"{folder}/recent", "digest binary, passed bigint", ["digest"])
+        length = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.lit(retention).cast("interval")
+        span = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), length)
+        self._retention = spark.range(1, numPartitions=1).select(span).first()[0]
+        if not self._retention or self._retention < 0:
+            raise ValueError(f"not a length of time: {retention}")
+        self._folder = folder
+
+    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        return start_batches(feed, self.handle, self._folder, interval)
+
+    def handle(self, feed: DataFrame, label: str) -> None:
+        if self.recent.log.find(label):
+            return
+        recent, messages = self.recent.read(), normalise(feed)
+        if (clock := greatest(recent.where("digest IS NULL"), "passed")) is not None:
+            messages = messages.where(f"unix_micros(arrival_ts) > {clock - self._retention}")
+        firsts = sql(seq="min(seq)", arrival_ts="min_by(arrival_ts, seq)", latest="unix_micros(max(arrival_ts))")
+        firsts, measured = checkpoint_measuring(
+            messages.groupBy(*sql(body="payload")).agg(*firsts).withColumn("digest", digest("body")),
+            size=F.count("*"),
+            latest=F.greatest(F.max("latest"), F.lit(clock)),
+        )
+        if not measured["size"]:
+            return
+
+        earlier = narrow_to(recent, firsts, measured["size"], ["digest"]).selectExpr("digest AS known", "passed")
+        is_repeat = F.expr(f"digest = known AND unix_micros(arrival_ts) < passed + {self._retention}")
+        forwarded = self.unique.append(firsts.join(earlier, is_repeat, "left_anti"), label)
+        passed = forwarded.select(digest("body").alias("digest"), *sql(passed="unix_micros(arrival_ts)"))
+        now = self.recent.spark.range(1, numPartitions=1).selectExpr("NULL", f"{measured['latest']}L")
+        self.recent.upsert(passed.union(now), label, f"passed > {measured['latest'] - 2 * self._retention}")
+
+    def forwarded(self) -> DataFrame:
+        return self.unique.read().drop(COMMIT_NO)

@@ -7,16 +7,18 @@ from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearsay.functions.columns import sql
-from hearsay.jobs.counters import CounterLog
+from hearsay.jobs.counters import Journal
 from hearsay.operators import channels, metrics, status, traffic
 from hearsay.operators.dedup import count_stages, tally_deliveries
-from hearsay.operators.lookups import greatest, narrow_to
+from hearsay.operators.lookups import broadcast_if_few, narrow_to
 from hearsay.operators.messages import normalise
-from hearsay.runtime import checkpoint_counting
-from hearsay.sinks.tables import COMMIT_NO, AppendTable, KeyedTable
+from hearsay.runtime import checkpoint_counting, checkpoint_measuring
+from hearsay.sinks.digests import DigestIndex
+from hearsay.sinks.tables import COMMIT_NO, AppendTable, KeyedTable, MergingTable
 from hearsay.streaming.service import start_batches, start_stateful
 
 
@@ -65,13 +67,18 @@ class ChannelPolicies(LiveTable):
 
 
 class FoldedLog(LiveTable):
-    """A table folded from an operation log that arrives in `op_seq` order.
+    """A table folded from an operation log in which each key's operations arrive in `op_seq` order.
 
-    The table itself is the state. Operations up to its greatest `last_op_seq` are repeats, so no set
-    of seen operations has to grow. A batch is first reduced to a row per key, in parallel even for a
-    busy key, and only those rows meet the stored ones.
+    The table itself is the state. Operations up to their key's `last_op_seq` are taken for repeats, so no
+    set of seen operations has to grow; `skipped/` counts them. A batch is reduced to a row per key, in
+    parallel even for a busy key, and only those rows meet the stored ones.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        process, name = self.keys
+        self.skipped = MergingTable(spark, f"{folder}/skipped", f"{process} bigint, {name} string, operations bigint")
+
     @abstractmethod
     def summarise(self, ops: DataFrame) -> DataFrame:
         """One row per key that the operations touch."""
@@ -84,14 +91,21 @@ class FoldedLog(LiveTable):
         return start_batches(stream, self.handle, self._folder, interval)
 
     def handle(self, ops: DataFrame, label: str) -> None:
-        self.table.upsert(lambda: self._changed_rows(ops), label)
-
-    def _changed_rows(self, ops: DataFrame) -> DataFrame:
-        versions = self.table.read()
-        applied = greatest(versions, "last_op_seq")
-        unapplied = ops if applied is None else ops.where(f"op_seq > {applied}")
-        summary, size = checkpoint_counting(self.summarise(unapplied))
-        return self.combine(self.table.newest(narrow_to(versions, summary, size, self.keys)), summary)
+        self.table.upsert(lambda: self._changed_rows(ops, label), label)
+
+    def _changed_rows(self, ops: DataFrame, label: str) -> DataFrame:
+        keys = list(self.keys)
+        touched, size = checkpoint_counting(ops.groupBy(*keys).agg(*sql(first_op_seq="min(op_seq)")))
+        stored = self.table.newest(narrow_to(self.table.read(), touched, size, keys)).join(touched, keys)
+        overlaps = F.expr("first_op_seq <= last_op_seq")
+        stored, measured = checkpoint_measuring(stored, overlapping=F.count_if(overlaps))
+        if measured["overlapping"]:
+            marks = broadcast_if_few(stored.where(overlaps).select(*keys, "last_op_seq"), measured["overlapping"])
+            marked = ops.join(marks, keys, "left")
+            repeats = marked.where("op_seq <= last_op_seq").groupBy(*keys).agg(*sql(operations="count(*)"))
+            self.skipped.append(repeats, label)
+            ops = marked.where("last_op_seq IS NULL OR op_seq > last_op_seq").drop("last_op_seq")
+        return self.combine(stored.drop("first_op_seq"), self.summarise(ops))
 
 
 class ServiceStatus(FoldedLog):
@@ -158,8 +172,10 @@ class StageCounters:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.counters = CounterLog(spark, f"{folder}/counters")
-        self._digests = AppendTable(spark, f"{folder}/digests", "digest binary, payload_bytes bigint")
+        self._journal = Journal(spark, folder)
+        self.counters = self._journal.counters
+        schema = "digest binary, payload_bytes bigint, first_seq bigint, arrival_ts timestamp"
+        self._digests = AppendTable(spark, f"{folder}/digests", schema)
         self._folder = folder
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -167,7 +183,7 @@ class StageCounters:
 
     def handle(self, feed: DataFrame, label: str) -> None:
         tally, size = checkpoint_counting(tally_deliveries(feed))
-        known = narrow_to(self._digests.read(), tally, size, ["digest"])
+        known = DigestIndex(self._digests).known(tally, size)
         new = self._digests.append(tally.where("is_valid").join(known, "digest", "left_anti"), label)
-        with_new = tally.unionByName(new.selectExpr("payload_bytes", "true AS is_new"), allowMissingColumns=True)
-        self.counters.add(count_stages(with_new), label)
+        with_new = tally.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        self._journal.count(count_stages(with_new), {}, label)

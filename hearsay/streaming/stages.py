@@ -2,12 +2,16 @@
 
     upstream -> Bridge -> raw feed -> Deduplicator -> unique feed -> ArchiveService -> daily/ -> UploadService
 
-Each stage keeps its checkpoint and tables in its own folder. The feeds between them are tables that
-any number of readers can follow with `read_stream`.
+Each stage keeps its checkpoint, its tables and its journal in its own folder. The feeds between them are
+tables that any number of readers can follow with `read_stream`.
 """
 
 from __future__ import annotations
 
+import logging
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,42 +22,87 @@ from hearsay.functions.messages import is_relayable
 from hearsay.functions.names import PUBLISHED_PREFIX
 from hearsay.jobs.archiver import Archiver
 from hearsay.jobs.collector import Collector, screen_feed
-from hearsay.jobs.counters import CounterLog
+from hearsay.jobs.counters import Gauges, Journal
 from hearsay.jobs.maintenance import scan_reporting
 from hearsay.jobs.store import SeenStore
 from hearsay.jobs.uploader import Uploader
 from hearsay.operators.messages import normalise, relay
 from hearsay.sinks.tables import AppendTable
+from hearsay.sources.external import feed_from_kafka
 from hearsay.sources.files import list_folder
 from hearsay.sources.tables import FEED
 from hearsay.streaming.service import start_batches
+from hearsay.streaming.watching import WatchedFolder, start_on_files
 
+logger = logging.getLogger(__name__)
 
-class Bridge:
-    """Relays the upstream feed to the local `raw` feed, dropping only bodies too short to be messages."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.raw = AppendTable(spark, f"{folder}/raw", FEED.schema)
-        self.counters = CounterLog(spark, f"{folder}/counters", stage="bridge")
+class FeedService(ABC):
+    """A service on the message path, which logs its counters, its status and its errors to a journal."""
+
+    def __init__(self, journal: Journal, folder: str):
+        self.journal = journal
+        self.counters = journal.counters
         self._folder = folder
 
+    @abstractmethod
+    def process(self, feed: DataFrame, label: str) -> dict[str, int]:
+        """Do a batch's work and log its counters. Returns the number of messages that each stage received."""
+
+    def starting_gauges(self) -> Gauges:
+        return {}
+
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        self.journal.set_status("starting")
+        if not self.starting_gauges().items() <= self.counters.gauges().items():
+            self.counters.add({}, self.starting_gauges())
         return start_batches(feed, self.handle, self._folder, interval)
 
     def handle(self, feed: DataFrame, label: str) -> None:
+        try:
+            self.journal.statuses.add("running", self.process(feed, label), label=label)
+        except Exception as error:
+            try:
+                self.journal.report_error(error)
+            except Exception:
+                logger.exception("could not add an error to the journal in %s", self._folder)
+            raise
+
+    def shut_down(self) -> None:
+        """Record that the stream has ended in good order."""
+        self.journal.set_status("stopped")
+
+
+class Bridge(FeedService):
+    """Relays the upstream feed to the local `raw` feed, dropping only bodies too short to be messages."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(Journal(spark, folder, ["bridge"]), folder)
+        self.raw = AppendTable(spark, f"{folder}/raw", FEED.schema)
+
+    def process(self, feed: DataFrame, label: str) -> dict[str, int]:
         self.raw.append(relay(feed), label)
-        counts = feed.select(*named(is_relayed=is_relayable("body"), body_bytes=byte_count("body"))).agg(
+        counts = feed.select("*", *named(is_relayed=is_relayable("body"), body_bytes=byte_count("body"))).agg(
             *sql(
                 bridge_incoming="count(*)",
                 bridge_invalid="count_if(NOT is_relayed)",
                 bridge_published="count_if(is_relayed)",
                 bridge_bytes_received="coalesce(sum(body_bytes) FILTER (WHERE is_relayed), 0)",
+                bridge_last_ts="max_by(arrival_ts, seq)",
             )
         )
-        self.counters.add(counts, label)
+        return self.journal.count(counts, {}, label)
+
+
+class KafkaBridge(Bridge):
+    """A bridge for a stream from Spark's Kafka source. `seq` counts all records that it has received."""
+
+    def process(self, feed: DataFrame, label: str) -> dict[str, int]:
+        received = self.counters.totals().where("metric_key = 'bridge.incoming'").first().total
+        return super().process(feed_from_kafka(feed, after=received), label)
 
 
-class Deduplicator:
+class Deduplicator(FeedService):
     """Inserts a feed's new payloads into the store and publishes each once to the `unique` feed.
 
     What is published is read from the store's commit, so a stop between the two steps loses nothing.
@@ -61,83 +110,97 @@ class Deduplicator:
     """
 
     def __init__(self, store: SeenStore, folder: str):
+        super().__init__(Journal(store.spark, folder, ["dedup"]), folder)
         self.store = store
         self.unique = AppendTable(store.spark, f"{folder}/unique", FEED.schema)
-        self.counters = CounterLog(store.spark, f"{folder}/counters", stage="dedup")
-        self._folder = folder
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(feed, self.handle, self._folder, interval)
+    def starting_gauges(self) -> Gauges:
+        return self.store.gauges()
 
-    def handle(self, feed: DataFrame, label: str) -> None:
-        admitted, counts = screen_feed(feed, self.store, label)
-        self.unique.append(admitted.selectExpr("first_seq AS seq", "arrival_ts", "payload AS body"), label)
-        self.counters.add(counts, label)
+    def process(self, feed: DataFrame, label: str) -> dict[str, int]:
+        batch = screen_feed(feed, self.store, label)
+        self.unique.append(batch.admitted.selectExpr("first_seq AS seq", "arrival_ts", "payload AS body"), label)
+        return self.journal.count(batch.counts, self.store.gauges(), label)
 
 
-class ArchiveService:
+class ArchiveService(FeedService):
     """Archives every valid message of a feed, repeats too, into one plain file per hour or day.
 
     Records wait in `open/` until their period is over, and closed files appear in `daily/`.
     """
 
     def __init__(self, spark: SparkSession, data_folder: str, rotation: Rotation = Rotation.HOURLY):
+        super().__init__(Journal(spark, data_folder, ["archiver"]), data_folder)
         self._open = AppendTable(spark, f"{data_folder}/open", "seq bigint, arrival_ts timestamp, record binary")
         self._archiver = Archiver(self._open, data_folder, rotation)
-        self._folder = data_folder
-
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(feed, self.handle, self._folder, interval)
 
-    def handle(self, feed: DataFrame, label: str) -> None:
-        self._open.append(normalise(feed).withColumnRenamed("payload", "record"), label)
-        self._archiver.rotate()
+    def process(self, feed: DataFrame, label: str) -> dict[str, int]:
+        added = self._open.append(normalise(feed).withColumnRenamed("payload", "record"), label)
+        counts = sql(
+            dedup_unique="count(*)",
+            archiver_bytes_written="coalesce(sum(length(record)), 0)",
+            archiver_last_ts="max_by(arrival_ts, seq)",
+        )
+        received = self.journal.count(added.agg(*counts), self._archiver.open_file(added, self.counters.gauges()), label)
+        self._archiver.rotate(self.counters.gauges())
+        return received
 
     def close(self) -> None:
-        """Close the current period too, once the stream has stopped for good."""
+        """Close the current period too, and shut down, once the stream has stopped for good."""
         self._archiver.close()
+        self.shut_down()
 
 
-class UploadService:
-    """Publishes finished files as they appear in a stream of file-set rows."""
-
-    def __init__(self, uploader: Uploader, folder: str):
-        self.uploader = uploader
-        self._folder = folder
-
-    def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(files, self.uploader.upload_arrivals, self._folder, interval)
-
-
-class CollectorService:
+class CollectorService(FeedService):
     """All stages in one stream, from the upstream feed to compressed archives in the bucket.
 
     Published objects are never rewritten: late messages of an hour go into a further file, and a busy
     hour is cut into files of bounded size. A file whose upload fails stays pending in `daily/` and is
-    tried again with every batch.
+    tried again with every batch. That folder is listed only after a start or a failed batch, which may
+    have left files unsent. Otherwise the uploader gets just what was closed.
     """
 
     def __init__(self, store: SeenStore, data_folder: str, uploader: Uploader, rotation: Rotation = Rotation.HOURLY):
         self.collector = Collector(store, data_folder, rotation, extend=False)
+        super().__init__(self.collector.journal, data_folder)
         self.uploader = uploader
-        self._spark = store.spark
-        self._folder = data_folder
+        self._store = store
+        self._all_handed_over = not self.counters.log.newest()
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(feed, self.handle, self._folder, interval)
+    def starting_gauges(self) -> Gauges:
+        return self._store.gauges()
 
-    def handle(self, feed: DataFrame, label: str) -> None:
-        self.collector.take(feed, label)
-        self.collector.archiver.rotate()
-        self._upload()
+    def process(self, feed: DataFrame, label: str) -> dict[str, int]:
+        archiver, batch = self.collector.archiver, self.collector.screen(feed, label)
+        gauges = {**archiver.open_file(batch.admitted, self.counters.gauges()), **self._store.gauges()}
+        received = self.journal.count(batch.counts, gauges, label)
+        self._hand_over(lambda: archiver.rotate(self.counters.gauges()))
+        return received
 
     def close(self) -> None:
-        """Close and publish the current period too, once the stream has stopped for good."""
-        self.collector.archiver.close()
-        self._upload()
+        """Close and publish the current period too, and shut down, once the stream has stopped for good."""
+        self._hand_over(self.collector.archiver.close)
+        self.shut_down()
+
+    def _hand_over(self, close_files: Callable[[], DataFrame | None]) -> None:
+        nothing_left, self._all_handed_over = self._all_handed_over, False
+        closed = close_files()
+        if nothing_left:
+            self.uploader.upload_new(closed)
+        else:
+            self.uploader.upload(list_folder(self._store.spark, self._folder, PUBLISHED_PREFIX))
+        self._all_handed_over = True
+
+
+class UploadService:
+    """Publishes finished files as they appear or change, in a watched folder or a stream of file-set rows."""
+
+    def __init__(self, uploader: Uploader, folder: str):
+        self.uploader = uploader
+        self._folder = folder
 
-    def _upload(self) -> None:
-        self.uploader.upload(list_folder(self._spark, self._folder, PUBLISHED_PREFIX))
+    def start(self, files: DataFrame | WatchedFolder, interval: str | None = None) -> StreamingQuery:
+        return start_on_files(files, self.uploader.upload_arrivals, self._folder, interval)
 
 
 class ImportService:
@@ -147,8 +210,8 @@ class ImportService:
         self.store = store
         self._folder = folder
 
-    def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(files, self.handle, self._folder, interval)
+    def start(self, files: DataFrame | WatchedFolder, interval: str | None = None) -> StreamingQuery:
+        return start_on_files(files, self.handle, self._folder, interval)
 
     def handle(self, files: DataFrame, label: str) -> None:
         self.store.add_records(scan_reporting(files, f"{self._folder}/damaged", label), label)

@@ -1,0 +1,49 @@
+"""Following a folder of files that may be empty, and may change after they have appeared."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from hearsay.sinks.tables import COMMIT_NO, MergingTable
+from hearsay.sources.files import VERSION, list_folder
+from hearsay.streaming.service import start_batches
+
+_ARRIVALS = "file_path string, is_link boolean, modified_ts timestamp, stored_bytes bigint, source string"
+
+
+@dataclass(frozen=True)
+class WatchedFolder:
+    """The files under `path`, or under one subfolder of it, for a service that takes a stream of files.
+
+    Spark's own file source reports a path only once and passes over empty files, so this one compares a
+    listing with what has been handled. A file arrives again whenever its size or time changes.
+    """
+
+    spark: SparkSession
+    path: str
+    subfolder: str = ""
+
+
+def start_on_files(
+    files: DataFrame | WatchedFolder, handle: Callable[[DataFrame, str], object], folder: str, interval: str | None
+) -> StreamingQuery:
+    """`start_batches` for a stream of file-set rows or for a watched folder.
+
+    A watched folder's arrivals are committed to `arrivals/` first, so a replayed batch has the same files.
+    """
+    if isinstance(files, DataFrame):
+        return start_batches(files, handle, folder, interval)
+    arrivals = MergingTable(files.spark, f"{folder}/arrivals", _ARRIVALS)
+
+    def unseen() -> DataFrame:
+        held = list_folder(files.spark, files.path, files.subfolder).where("source IS NOT NULL")
+        return held.join(arrivals.read(), VERSION, "left_anti")
+
+    ticks = files.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start_batches(
+        ticks, lambda _, label: handle(arrivals.append(unseen, label).drop(COMMIT_NO), label), folder, interval
+    )

@@ -11,6 +11,8 @@ import re
 import struct
 from collections import Counter, defaultdict, namedtuple
 from datetime import datetime, timezone
+from functools import reduce
+from operator import xor
 
 from hearsay.sources import tables
 from tests.support.tables import read_rows
@@ -168,8 +170,11 @@ def compare_store_with_archives(tables_dir):
 def recover_unarchived_messages(tables_dir):
     stored, archived, files = stored_ids(tables_dir), occurrences(archives(tables_dir)), defaultdict(list)
     for payload in sorted(stored.keys() - archived.keys(), key=stored.get):
-        files[f"frames-recovered-{stored[payload] // 100_000 * 100_000:012d}.gsp.bz2"].append(payload)
-    return [(name, len(lost), len(archive(lost)), sha(archive(lost))) for name, lost in files.items()]
+        files[stored[payload] // 100_000].append(payload)
+    for lost in files.values():
+        content = reduce(xor, (int(sha(payload)[:15], 16) for payload in lost))
+        name = f"frames-recovered-{stored[lost[0]]:012d}-{stored[lost[-1]]:012d}-{content:015x}.gsp.bz2"
+        yield name, len(lost), len(archive(lost)), sha(archive(lost))
 
 
 @expected
@@ -211,7 +216,7 @@ def extract_archive_range(tables_dir):
             yield sha(record), len(record), first.time, first.path, number
 
 
-def _pending(tables_dir) -> dict[str, bytes]:
+def pending(tables_dir) -> dict[str, bytes]:
     return {
         row["file_path"]: row["file_content"]
         for row in read_rows(tables_dir, tables.ARCHIVE_FILES)
@@ -227,7 +232,7 @@ def upload_pending_archives(tables_dir):
     listed = {row["object_name"] for row in read_rows(tables_dir, tables.BUCKET_OBJECTS)}
     lines = read_rows(tables_dir, tables.TRACKED_LINES)
     tracked = {path for row in lines for path in row["line_text"].strip().split(maxsplit=1)[1:]}
-    for path, content in _pending(tables_dir).items():
+    for path, content in pending(tables_dir).items():
         if path.endswith(".bz2"):
             action, name, size = "upload", path, len(content)
         elif path + ".bz2" in paths:
@@ -246,7 +251,7 @@ def stream_upload_to_bucket(tables_dir):
         if row["object_name"].startswith("daily/") and not row["object_name"].endswith("/")
     }
     after = dict(before)
-    for path, content in sorted(_pending(tables_dir).items()):
+    for path, content in sorted(pending(tables_dir).items()):
         name, content = (path, content) if path.endswith(".bz2") else (path + ".bz2", bz2.compress(content, 9))
         md5 = base64.b64encode(hashlib.md5(content).digest()).decode()
         after[name] = ("replaced" if name in before else "inserted", path, len(content), md5)

@@ -3,11 +3,13 @@
 `GUARANTEES` maps a plan to a function of its rows and the folder of tables.
 """
 
+import base64
+import hashlib
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
-from statistics import fmean
+from statistics import fmean, median
 
 import numpy as np
 import pytest
@@ -83,6 +85,32 @@ def stream_replay_archives(rows, tables_dir):
     assert sorted(row[3] for row in new) == list(range(first_id, first_id + len(new)))
 
 
+@guarantee
+def drain_upload_backlog(rows, tables_dir):
+    paths, pending = {row["file_path"] for row in read_rows(tables_dir, tables.ARCHIVE_FILES)}, exact.pending(tables_dir)
+    blocked = [path for path in pending if path.endswith(".gsp") and f"{path}.bz2" in paths]
+    packed = [f"{path.removesuffix('.bz2')}.bz2" for path in pending if path not in blocked]
+    expected = []
+    for run, (sent, failed) in enumerate([([], pending), (packed, blocked), ([], blocked)], 1):
+        status = f"Processed {len(sent)} files, {len(failed)} failed" if failed else None
+        for succeeded, tried in ((True, sent), (False, failed)):
+            expected += [(run, path.removeprefix("daily/"), succeeded, status) for path in tried]
+    assert sorted((run, name, succeeded, status) for run, name, _, succeeded, _, status in rows) == sorted(expected)
+    assert len({row[2] for row in rows}) == len(rows)
+    assert all(error is not None and succeeded == (error == "") for *_, succeeded, error, _ in rows)
+
+
+@guarantee
+def scan_bucket_inventory(rows, tables_dir):
+    held = {row["file_path"]: row["file_content"] for row in read_rows(tables_dir, tables.ARCHIVE_FILES)}
+    assert sorted(row[:4] for row in rows) == sorted(
+        (path, path.rpartition("/")[2], len(content), base64.b64encode(hashlib.md5(content).digest()).decode())
+        for path, content in held.items()
+        if content is not None and path.startswith("daily/")
+    )
+    assert all(updated for *_, updated in rows)
+
+
 @guarantee
 def node_pagerank(rows, tables_dir):
     network = _network(tables_dir)
@@ -214,3 +242,7 @@ def detect_feed_anomalies(rows, tables_dir):
     assert sorted(row[:2] for row in rows) == [(hour, volume[hour]) for hour in hours]
     assert all(0 <= row[2] < math.inf for row in rows)
     assert sum(row[-1] for row in rows) <= 0.15 * len(rows)
+    for hour, messages, *_, is_anomaly in rows:
+        alike = [volume[other] for other in hours if other.hour == hour.hour]
+        if len(alike) >= 7 and median(alike) >= 50 and not median(alike) / 10 < messages < 4 * median(alike):
+            assert is_anomaly

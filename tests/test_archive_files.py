@@ -2,6 +2,7 @@
 
 import bz2
 import random
+import tracemalloc
 from unittest import mock
 
 import pytest
@@ -11,19 +12,21 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from hearsay import storage
+from hearsay.jobs.maintenance import DAMAGE_SCHEMA, scan_reporting
 from hearsay.sinks.archives import write_archives
 from hearsay.sinks.files import copy_files
+from hearsay.sinks.tables import AppendTable
 from hearsay.sources import archive_walk
-from hearsay.sources.archive_format import ArchiveFormat
-from hearsay.sources.archives import read_folder, with_md5
+from hearsay.sources.archives import audit_archives, read_folder, with_md5
 from hearsay.sources.files import folder_entries, list_folder
 from tests.support import brute_force
 from tests.support.folders import write_files
 from tests.support.tables import assert_rows, frame, tuples
-from tests.support.wire import archive
+from tests.support.wire import archive, prefix
 
 RECORDS = "file_path string, place int, record binary"
 
+packings = st.sampled_from([None, "whole", "split", "cut", "garbage"])
 contents = st.builds(
     lambda sizes, tail, kept: (archive([bytes(size) for size in sizes]) + tail)[:kept],
     st.lists(st.sampled_from([0, 1, 5, 252, 253, 300]), max_size=6),
@@ -33,8 +36,8 @@ contents = st.builds(
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(contents, st.sampled_from([None, "whole", "split", "cut", "garbage"]), st.integers(1, 300), st.booleans())
-def test_the_walk_is_the_same_wherever_chunks_end(plain, packing, chunk_bytes, read_twice):
+@given(contents, packings, st.integers(1, 300), st.booleans(), st.sampled_from([9, 255, 10**6]))
+def test_the_walk_is_the_same_wherever_chunks_end(plain, packing, chunk_bytes, read_twice, gathered_bytes):
     stored = {
         None: plain,
         "whole": bz2.compress(plain),
@@ -44,6 +47,7 @@ def test_the_walk_is_the_same_wherever_chunks_end(plain, packing, chunk_bytes, r
     }[packing]
     with (
         mock.patch.object(storage, "CHUNK_BYTES", chunk_bytes),
+        mock.patch.object(archive_walk, "GATHERED_BYTES", gathered_bytes),
         mock.patch.multiple(archive_walk, CHUNK_BYTES=chunk_bytes, HOLD_BACK_BYTES=10 if read_twice else 10**6),
     ):
         walk = archive_walk.ArchiveWalk("a.gsp.bz2" if packing else "a.gsp", stored)
@@ -86,16 +90,37 @@ def test_a_failed_write_leaves_the_old_file_and_nothing_else(spark, tmp_path):
 def test_only_a_strict_read_minds_a_cut_tail(spark, tmp_path):
     (tmp_path / "cut.gsp").write_bytes(archive([b"whole", b"cut"])[:-1])
     (tmp_path / "notes.txt").write_text("no archive")
-    spark.dataSource.register(ArchiveFormat)
-    for lenient in (read_folder(spark, tmp_path), spark.read.format("gsp").load(str(tmp_path))):
-        assert_rows(lenient.drop("name_time"), [("cut.gsp", "truncated", 1, 4, b"whole")])
-    for strict in (read_folder(spark, tmp_path, strict=True), spark.read.load(str(tmp_path), "gsp", strict=True)):
-        with pytest.raises(Exception, match="damaged archive: cut.gsp truncated"):
-            strict.collect()
+    assert_rows(read_folder(spark, tmp_path).drop("name_time"), [("cut.gsp", "truncated", 1, 4, b"whole")])
+    with pytest.raises(Exception, match="damaged archive: cut.gsp truncated"):
+        read_folder(spark, tmp_path, strict=True).collect()
+
+
+def test_a_record_of_two_gibibytes_stops_neither_audit_nor_reading(spark, tmp_path):
+    opening, zeros = archive([b"before"]) + prefix(2**31), bz2.compress(bytes(2**25))
+    write_files(tmp_path / "in", {"huge.gsp.bz2": bz2.compress(opening) + zeros * 64 + bz2.compress(b"\x05after")})
+    files = list_folder(spark, tmp_path / "in")
+
+    assert_rows(audit_archives(files).select("verdict", "records", "record_bytes"), [("ok", 3, 2**31 + 11)])
+    records = scan_reporting(files, tmp_path / "report").select("record_no", "byte_offset", "record")
+    assert_rows(records, [(1, 4, b"before"), (3, len(opening) + 2**31, b"after")])
+    report = AppendTable(spark, tmp_path / "report", DAMAGE_SCHEMA)
+    assert_rows(report.read(), [("huge.gsp.bz2", "oversized_record", 1)])
+
+
+def test_a_corrupt_length_gathers_nothing():
+    stored = bz2.compress(archive([b"whole"]) + prefix(2**30)) + bz2.compress(bytes(2**25)) * 8
+    walk = archive_walk.ArchiveWalk("a.gsp.bz2", stored)
+    tracemalloc.start()
+    try:
+        assert sum(map(len, walk.verified_blocks())) == 1 and walk.verdict == "truncated"
+        assert tracemalloc.get_traced_memory()[1] < 2**25
+    finally:
+        tracemalloc.stop()
 
 
 def test_a_listing_shows_links_and_empty_files_but_no_unfinished_ones(spark, tmp_path):
-    write_files(tmp_path, {"a/b/c/d/deep é%20": b"abc", "_empty": b"", f"a/{storage.STAGING_PREFIX}1/half": b"x"})
+    write_files(tmp_path, {"a/b/c/d/deep é%20": b"abc", "_empty": b"", f"a/_staging-{'0' * 32}/half": b"x"})
+    write_files(tmp_path, {"daily/_staging-old/b.gsp": b"abc"})
     (tmp_path / "a/held").symlink_to(tmp_path / "a/b/c/d/deep é%20")
     (tmp_path / "a/dropped").symlink_to(tmp_path / "nowhere")
 
@@ -104,6 +129,7 @@ def test_a_listing_shows_links_and_empty_files_but_no_unfinished_ones(spark, tmp
         [
             ("a/b/c/d/deep é%20", False, 3, "kAFQmDzST7DWlj99KOF/cg=="),
             ("a/held", True, 3, "kAFQmDzST7DWlj99KOF/cg=="),
+            ("daily/_staging-old/b.gsp", False, 3, "kAFQmDzST7DWlj99KOF/cg=="),
             ("a/dropped", True, None, None),
             ("_empty", False, 0, "1B2M2Y8AsgTpgAmY7PhCfg=="),
         ],

@@ -3,13 +3,21 @@
 import pytest
 
 from hearsay import cli
+from hearsay.jobs.repository import Repository
+from hearsay.jobs.store import SeenStore
 from hearsay.operators.messages import normalise
+from hearsay.operators.uploads import droppable_copies, verify_checksums
 from hearsay.sources.external import feed_from_kafka
+from hearsay.sources.files import list_folder
 from hearsay.sources.tables import FEED, SEEN
+from hearsay.streaming.stages import KafkaBridge
 from tests.support.folders import records_by_file
-from tests.support.tables import assert_rows, frame, write_rows
-from tests.support.wire import at, channel_announcement, channel_update, delivery, envelope
+from tests.support.tables import assert_rows, frame, tuples, write_rows
+from tests.support.wire import archive, at, channel_announcement, channel_update, delivery, envelope
 
+KAFKA = (
+    "value binary, partition int, offset bigint, timestamp timestamp, headers array<struct<key: string, value: binary>>"
+)
 ANNOUNCEMENT = channel_announcement(1, 1, 2)
 UPDATE = channel_update(1, int(at(0).timestamp()), fee_ppm=9)
 
@@ -58,17 +66,71 @@ def test_a_service_catches_up_and_ends(run, feed, tmp_path):
     assert_rows(extract.select("file_path", "record"), [("daily/frames-202501060106.gsp", UPDATE)])
 
 
+def test_every_stored_message_reaches_the_bucket_once_whatever_comes_late(spark, run, tmp_path):
+    messages = [channel_update(channel, 1) for channel in range(7)]
+    store, uploader = SeenStore(spark, tmp_path / "store"), "--bucket @bucket --folder @uploader --repository @repository"
+
+    def collect_and_upload(*deliveries):
+        write_rows(tmp_path / f"feed-{deliveries[0][0]}.parquet", FEED, deliveries)
+        run(f"collect --feed @feed-{deliveries[0][0]}.parquet --store @store --folder @data")
+        run(f"serve-uploader --files @data {uploader}")
+
+    def lose_and_recover(message):
+        store.add_feed(frame(spark, FEED.schema, [delivery(0, 0, message)]))
+        run("recover --files @bucket --store @store --folder @data/daily")
+        run(f"serve-uploader --files @data {uploader}")
+
+    collect_and_upload(delivery(1, 0, messages[0]), delivery(2, 4_000, messages[1]))
+    assert run("load --files @bucket --folder @loaded").count() == 2
+    collect_and_upload(delivery(3, 1, messages[2]))
+    lose_and_recover(messages[3])
+
+    verified = verify_checksums(list_folder(spark, tmp_path / "data"), run("scan-bucket --bucket @bucket --folder @scan"))
+    drops = tuples(droppable_copies(verified, Repository(spark, tmp_path / "repository").paths()))
+    assert len(drops) == 3
+    for file_path, *_ in drops:
+        (tmp_path / "data" / file_path).unlink()
+    collect_and_upload(delivery(4, 2, messages[4]), delivery(5, 8_000, messages[5]))
+    lose_and_recover(messages[6])
+
+    assert_rows(store.read().select("payload"), zip(messages))
+    assert sorted(sum(records_by_file(tmp_path / "bucket/daily").values(), [])) == messages
+    assert_rows(run("load --files @bucket --folder @loaded").select("record"), zip(messages))
+
+
+def test_a_service_reports_on_itself(run, feed, tmp_path):
+    serve = "serve --feed @feed --store @store --folder @data --bucket @bucket --repository @repository"
+    run(serve)
+    write_rows(tmp_path / "feed/2.parquet", FEED, [delivery(4, 4_100.5, UPDATE), delivery(5, 4_200, None)])
+    run(serve)
+
+    name, now = "frames-202501060106.gsp", "--folder @data --now 2025-01-06T01:30"
+    shown = ("bridge_incoming", "dedup_outgoing", "dedup_db_size", "archiver_incoming", "current_file")
+    assert_rows(run("dashboard --folder @data").select(*shown), [(5.0, 3.0, 3.0, 3.0, name)])
+    assert_rows(run(f"freshness {now}").select("age_seconds"), [(1_200,), (1_299,), (1_399,)])
+    open_file = run(f"open-archive {now}").select("current_file", "open_messages", "open_bytes", "flush_text")
+    assert_rows(open_file, [(name, 2.0, float(len(archive([UPDATE, b"\x01\x00"]))), "30m 0s")])
+    statuses = run("stage-status --folder @data").where("last_update IS NOT NULL").select("status", "message_count")
+    assert_rows(statuses, [("stopped", 5), ("stopped", 4), ("stopped", 3)])
+    assert_rows(run("upload-runs --folder @data").select("run_id", "successes", "status"), [(1, 1, "running")])
+
+
 def test_a_plan_prints_its_result(spark, data_root, capsys):
     cli.main(["run", "seen_store_size", "--tables", str(data_root / "sf0.001")])
     assert "id_surplus" in capsys.readouterr().out
 
 
 def test_kafka_records_become_a_feed(spark):
-    schema = (
-        "value binary, partition int, offset bigint, timestamp timestamp,"
-        " headers array<struct<key: string, value: binary>>"
-    )
-    records = frame(spark, schema, [(envelope(UPDATE), 1, 0, at(0), [("peer", b"a")]), (None, 0, 1, at(1), None)])
+    records = frame(spark, KAFKA, [(envelope(UPDATE), 1, 0, at(0), [("peer", b"a")]), (None, 0, 1, at(1), None)])
     deliveries = feed_from_kafka(records)
     assert deliveries.dtypes == frame(spark, FEED.schema, []).dtypes
     assert_rows(normalise(deliveries).selectExpr("seq", "headers[0].header_value", "payload"), [(1, "a", UPDATE)])
+
+
+def test_kafka_records_are_numbered_by_time_across_partitions_and_batches(spark, tmp_path):
+    bridge = KafkaBridge(spark, tmp_path)
+    places = [(0, 2**62), (4_096, 0), (0, 1), (7, 0), (7, 1)]
+    records = [(UPDATE, partition, offset, at(time), None) for time, (partition, offset) in enumerate(places)]
+    for label, batch in (("first", records[2::-1]), ("first", records[:3]), ("second", records[3:])):
+        bridge.handle(frame(spark, KAFKA, batch), label)
+    assert_rows(bridge.raw.read().select("seq", "arrival_ts"), [(time + 1, at(time)) for time in range(5)])

@@ -1,20 +1,23 @@
 """What the batch jobs leave behind, and what happens when they are stopped or run again."""
 
 import bz2
-from pathlib import Path
+import os
+from unittest import mock
 
 import pytest
 
 from hearsay.functions.clock import Rotation
 from hearsay.functions.messages import CHANNEL_UPDATE
 from hearsay.jobs import exports, maintenance
+from hearsay.jobs.backlog import HeldFolder, drain
 from hearsay.jobs.collector import collect_feed
-from hearsay.jobs.counters import CounterLog
+from hearsay.jobs.counters import COUNTER_SOURCES, CounterLog
 from hearsay.jobs.repository import Repository, track_missing
 from hearsay.jobs.store import SeenStore
 from hearsay.jobs.uploader import Uploader
-from hearsay.operators import inventory, lookups, metrics
+from hearsay.operators import dedup, inventory, lookups, metrics, uploads
 from hearsay.sinks.tables import AppendTable
+from hearsay.sources.archives import read_folder
 from hearsay.sources.files import from_table, list_folder
 from hearsay.sources.tables import ARCHIVE_FILES, BUCKET_OBJECTS, FEED, SEEN, TRACKED_LINES
 from tests.support.faults import stop_before_commit
@@ -61,6 +64,11 @@ def test_a_collector_that_stops_at_any_step_loses_and_repeats_nothing(spark, tmp
     collect(spark, tmp_path, DELIVERIES, rotation=Rotation.DAILY)
     assert records_by_file(tmp_path / "data/daily") == {"frames-202501060000.gsp.bz2": [D, A, B, C]}
 
+    everything = frame(spark, FEED.schema, [delivery(0, 0, D), *DELIVERIES])
+    counts = dedup.stage_counters(everything, frame(spark, SEEN.schema, [])).first()
+    totals = CounterLog(spark, tmp_path / "data/counters").totals()
+    assert_rows(totals, [(key, counts[column]) for key, column in COUNTER_SOURCES.items()])
+
 
 def test_an_earlier_feed_after_a_stop_joins_the_half_written_file(spark, tmp_path):
     with stop_before_commit("periods"):
@@ -87,8 +95,8 @@ def test_a_daily_export_replaces_its_files(spark, tmp_path):
 def test_fewer_shards_leave_no_stale_ones(spark, tmp_path):
     for shards, expected in ((3, [[A], [B], [C]]), (2, [[A, B], [C]])):
         exports.export_shards(frame(spark, FEED.schema, DELIVERIES), tmp_path, shards)
-        current = Path(exports.current_shards(spark, tmp_path).removeprefix("file:"))
-        assert list(records_by_file(current).values()) == expected
+        assert list(records_by_file(tmp_path / exports.LIVE_SHARDS).values()) == expected
+        assert_rows(read_folder(spark, tmp_path).select("record"), [(A,), (B,), (C,)])
 
 
 def test_cut_messages_are_set_aside(spark, tmp_path):
@@ -119,6 +127,74 @@ def test_a_strict_load_quarantines_whole_files_and_repeats_nothing(spark, tmp_pa
     assert_rows(quarantine.read().select("verdict"), [("truncated",), ("bad_header",)])
 
 
+def test_a_strict_load_follows_files_that_are_extended_or_repaired(spark, tmp_path):
+    def load(contents):
+        write_files(tmp_path / "in", contents)
+        return maintenance.load_strict(list_folder(spark, tmp_path / "in"), tmp_path).select("file_path", "record")
+
+    assert_rows(load({"a.gsp": archive([A]), "b.gsp": archive([B, C])[:-1], "c.gsp": b""}), [("a.gsp", A)])
+    with stop_before_commit("files"):
+        load({"a.gsp": archive([A, A]), "b.gsp": archive([B])})
+    assert_rows(load({}), [("a.gsp", A), ("a.gsp", A), ("b.gsp", B)])
+    quarantine = AppendTable(spark, tmp_path / "quarantine", maintenance.DAMAGE_SCHEMA)
+    assert_rows(quarantine.read().select("file_path"), [("c.gsp",)])
+
+
+def test_a_rescan_shows_the_bucket_as_it_is_now(spark, tmp_path):
+    def scan():
+        return maintenance.scan_bucket(spark, tmp_path / "bucket", tmp_path / "listing")
+
+    names = [f"daily/{name}.gsp.bz2" for name in ("changed", "removed", "_same", ".added")]
+    write_files(tmp_path / "data", dict.fromkeys(names, b"abc"))
+    write_files(tmp_path / "bucket", dict.fromkeys([*names[:3], "Daily/other"], b"abc"))
+    assert sorted(tuples(scan())) == sorted(tuples(scan()))
+
+    write_files(tmp_path / "bucket", {names[0]: b"abd", names[3]: b""})
+    os.utime(tmp_path / "bucket" / names[0], (1, 1))
+    (tmp_path / "bucket" / names[1]).unlink()
+    listing = scan()
+    outcomes = uploads.verify_checksums(list_folder(spark, tmp_path / "data"), listing).select("file_path", "outcome")
+    assert_rows(outcomes, zip(names, ["checksum_differs", "not_uploaded", "verified", "size_differs"]))
+    tracked = frame(spark, "tracked_path string", zip(names[:2]))
+    assert_rows(inventory.sync_status(listing, tracked).select("synced", "missing", "orphaned"), [(1, 2, 1)])
+
+
+def test_a_backlog_loses_no_local_copy_before_it_is_published_and_tracked(spark, tmp_path):
+    rows = [("daily/frames-1.gsp", False, at(0), archive([A]))]
+    folder = HeldFolder(spark, tmp_path / "data").seed(frame(spark, ARCHIVE_FILES.schema, rows))
+    repository = Repository(spark, tmp_path / "repository")
+    uploader = Uploader(spark, tmp_path / "bucket", tmp_path / "state", repository)
+
+    with stop_before_commit("repository"):
+        drain(folder, uploader)
+    assert_rows(folder.files().select("file_path", "source"), [("daily/frames-1.gsp", archive([A]))])
+    with stop_before_commit("data"):
+        drain(folder, uploader)
+    drain(folder, uploader)
+
+    assert_rows(folder.files().select("file_path", "is_link", "source"), [("daily/frames-1.gsp.bz2", True, None)])
+    assert records_by_file(tmp_path / "bucket/daily") == {"frames-1.gsp.bz2": [A]}
+    history = uploads.retry_history(uploader.attempts.read(), uploader.listing.current())
+    assert_rows(history.select("object_name", "attempts", "state"), [("daily/frames-1.gsp.bz2", 2, "uploaded")])
+
+
+def test_content_from_a_table_is_shuffled_at_most_once_on_its_way_to_the_bucket(spark, tmp_path, mixed_files):
+    plans, checkpoint = [], type(mixed_files).checkpoint
+
+    def remember_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        return checkpoint(rows)
+
+    def shuffles_of_content(node) -> int:
+        node = node.initialPlan() if node.nodeName() == "AdaptiveSparkPlan" else node
+        below = sum(shuffles_of_content(node.children().apply(at)) for at in range(node.children().size()))
+        return below + (node.nodeName() == "Exchange" and "binary" in node.schema().catalogString())
+
+    with mock.patch.object(type(mixed_files), "checkpoint", remember_plan):
+        assert Uploader(spark, tmp_path / "bucket", tmp_path / "state").upload(mixed_files).count() == 3
+    assert sum(map(shuffles_of_content, plans)) == 1
+
+
 def test_compaction_reports_its_odd_sources_and_is_a_fixed_point(spark, tmp_path, mixed_files):
     maintenance.compact_daily(mixed_files, tmp_path / "once/daily", tmp_path / "report")
     maintenance.compact_daily(list_folder(spark, tmp_path / "once"), tmp_path / "twice", tmp_path / "report")
@@ -188,3 +264,13 @@ def test_tracking_adds_each_target_once(spark, tmp_path):
     by_path = inventory.missing_objects(objects, repository.paths(), limit=1)
     assert_rows(by_path.select("object_name", "list_position", "total_missing"), [("daily/frames-2025b", 1, 3)])
     assert inventory.missing_objects(objects, repository.paths(), any_folder=True).isEmpty()
+
+
+def test_a_listing_counts_even_if_the_repository_has_commits(spark, tmp_path):
+    def repository(*paths):
+        return Repository(spark, tmp_path, frame(spark, TRACKED_LINES.schema, [(1, f"X {path}") for path in paths]))
+
+    repository("a").track(frame(spark, "tracked_path string, url string", [("b", "b")]))
+    assert_rows(repository("b", "c").paths(), zip("abc"))
+    repository("b", "c").track(frame(spark, "tracked_path string, url string", [("d", "d")]))
+    assert_rows(Repository(spark, tmp_path).paths(), zip("abcd"))

@@ -1,16 +1,19 @@
 """The services under stops in the middle of a batch, late rows, and repeats across batches."""
 
 import bz2
+from unittest import mock
 
 import pytest
 
 from hearsay.jobs import collector
 from hearsay.jobs.store import SeenStore
 from hearsay.jobs.uploader import Uploader
-from hearsay.sources.files import from_table, watch_folder
+from hearsay.runtime import session_settings
+from hearsay.sources.files import from_table
 from hearsay.sources.tables import ARCHIVE_FILES, FEED, METRIC_OPS, STATUS_OPS
 from hearsay.streaming import monitors, stages
-from hearsay.streaming.forwarding import Forwarder
+from hearsay.streaming.forwarding import BoundedForwarder, Forwarder
+from hearsay.streaming.watching import WatchedFolder
 from tests.support.faults import stop_before_commit
 from tests.support.folders import records_by_file, write_files
 from tests.support.tables import assert_rows, tuples, write_rows
@@ -95,6 +98,36 @@ def test_the_archiver_keeps_the_open_hour_apart_and_extends_closed_ones(spark, t
     }
 
 
+def test_late_rows_neither_close_the_running_hour_nor_copy_a_file_at_every_rotation(spark, tmp_path, send):
+    def restarted():
+        return stages.ArchiveService(spark, tmp_path / "data")
+
+    send(restarted(), delivery(1, 3 * HOUR, A))
+    send(restarted(), delivery(2, 0, B))
+    assert records_by_file(tmp_path / "data/daily") == {"frames-202501060000.gsp": [B]}
+    send(restarted(), delivery(3, 0, C), delivery(4, 4 * HOUR, D))
+    assert list(records_by_file(tmp_path / "data/daily").values()) == [[B], [A]]
+    send(restarted(), delivery(5, 6 * HOUR, E))
+    assert list(records_by_file(tmp_path / "data/daily").values()) == [[B, C], [A], [D]]
+
+
+def test_the_collector_lists_its_folder_only_after_a_failure(spark, tmp_path, send):
+    uploader = Uploader(spark, tmp_path / "bucket", tmp_path / "data")
+    service = stages.CollectorService(SeenStore(spark, tmp_path / "store"), tmp_path / "data", uploader)
+    with mock.patch.object(stages, "list_folder", wraps=stages.list_folder) as listings:
+        send(service, delivery(1, 0, A), delivery(2, HOUR, B))
+        with stop_before_commit("attempts"):
+            send(service, delivery(3, 2 * HOUR, C))
+        assert listings.call_count == 0
+        assert_rows(service.journal.health().select("status").distinct(), [("error",)])
+        send(service, delivery(4, 2 * HOUR, D))
+        assert listings.call_count == 1
+
+    assert list(records_by_file(tmp_path / "bucket/daily").values()) == [[A], [B]]
+    assert_rows(uploader.run_counts(), [(1, 1, 1, 0), (2, 1, 1, 0)])
+    assert_rows(service.journal.health().select("status", "incoming").distinct(), [("running", 4)])
+
+
 def test_the_collector_bounds_its_files_and_keeps_a_failed_upload_pending(spark, tmp_path, send, monkeypatch):
     monkeypatch.setattr(collector, "IDS_PER_PIECE", 5)
     uploader = Uploader(spark, tmp_path / "bucket", tmp_path / "data")
@@ -141,9 +174,17 @@ def test_a_watched_folder_feeds_the_upload_service(spark, tmp_path):
     write_files(tmp_path / "my data", {"daily/frames-1 a.gsp": archive([A]), "temp/frames-2.gsp": archive([B])})
     (tmp_path / "my data/daily/frames-2.gsp").symlink_to(tmp_path / "my data/temp/frames-2.gsp")
     service = stages.UploadService(Uploader(spark, tmp_path / "bucket", tmp_path / "state"), tmp_path / "state")
-    service.start(watch_folder(spark, tmp_path / "my data", "daily")).awaitTermination()
+    service.start(WatchedFolder(spark, tmp_path / "my data", "daily")).awaitTermination()
     assert records_by_file(tmp_path / "bucket/daily") == {"frames-1 a.gsp.bz2": [A]}
 
+    write_files(tmp_path / "my data/daily", {"frames-1 a.gsp": archive([A, C]), "frames-3.gsp": b""})
+    with stop_before_commit("listing"):
+        service.start(WatchedFolder(spark, tmp_path / "my data", "daily")).awaitTermination()
+    service.start(WatchedFolder(spark, tmp_path / "my data", "daily")).awaitTermination()
+    published = {file.name: bz2.decompress(file.read_bytes()) for file in (tmp_path / "bucket/daily").iterdir()}
+    assert published == {"frames-1 a.gsp.bz2": archive([A, C]), "frames-3.gsp.bz2": b""}
+    assert_rows(service.uploader.run_counts(), [(1, 1, 1, 0), (2, 2, 2, 0)])
+
 
 def test_a_flood_is_thinned_before_it_reaches_the_state(spark, tmp_path, send):
     forwarder = Forwarder(spark, tmp_path / "forwarder")
@@ -153,13 +194,18 @@ def test_a_flood_is_thinned_before_it_reaches_the_state(spark, tmp_path, send):
     assert_rows(forwarder.forwarded().select("seq", "body"), [(1, A), (5_002, B)])
 
 
-def test_a_bounded_forwarder_forgets_after_the_retention(spark, tmp_path, send):
-    forwarder = Forwarder(spark, tmp_path / "forwarder", retention="1 hour")
-    query = send(forwarder, delivery(1, 0, A), delivery(2, 3 * HOUR, B))
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
-    late_then_timely = [delivery(5, 0, C), delivery(6, 3 * HOUR, C)]
-    send(forwarder, delivery(3, 3 * HOUR, A), delivery(4, 3 * HOUR + 1, B), *late_then_timely)
-    assert_rows(forwarder.forwarded().select("seq"), [(1,), (2,), (3,), (6,)])
+@pytest.mark.parametrize("arrow_rows", ["1", "10000"])
+def test_a_bounded_forwarder_passes_the_first_timely_copy_and_forgets(spark, tmp_path, send, arrow_rows):
+    forwarder = BoundedForwarder(spark, tmp_path / "forwarder", retention="1 hour")
+    forwarder.recent.MAX_DELTAS = 1
+    late_then_timely = [delivery(6, 0, C), delivery(7, 3 * HOUR, C), delivery(8, 4 * HOUR, C)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": arrow_rows}):
+        send(forwarder, delivery(1, 0, A), delivery(2, 2.5 * HOUR, A), delivery(3, 3 * HOUR, B))
+        with stop_before_commit("recent"):
+            send(forwarder, delivery(4, 3 * HOUR, A), delivery(5, 3 * HOUR + 1, B), *late_then_timely)
+        send(forwarder, delivery(9, 9 * HOUR, D))
+    assert_rows(forwarder.forwarded().select("seq"), [(1,), (3,), (4,), (7,), (9,)])
+    assert forwarder.recent.current().dropna().count() == 1
 
 
 def test_state_catches_up_when_a_batch_is_replayed_after_its_upsert(spark, tmp_path, send, monkeypatch):
@@ -198,6 +244,15 @@ def test_counter_values_continue_across_batches_and_ignore_repeats(spark, tmp_pa
     assert_rows(values, [("text", None, "12", 2), ("null", None, None, 2), ("sum", 3.0, None, 2)])
 
 
+def test_a_delayed_process_loses_no_operation_and_repeats_are_counted(spark, tmp_path, send):
+    monitor = monitors.CounterValues(spark, tmp_path / "values")
+    ahead, delayed = ((op_seq, process, at(0), "sum", "increment", 5.0, None) for op_seq, process in ((9, 1), (4, 2)))
+    send(monitor, ahead, table=METRIC_OPS)
+    send(monitor, ahead, delayed, table=METRIC_OPS)
+    assert_rows(monitor.current().select("process_id", "num_value"), [(1, 5.0), (2, 5.0)])
+    assert_rows(monitor.skipped.read(), [(1, "sum", 1, 1)])
+
+
 def test_a_status_outlasts_later_messages_and_repeats(spark, tmp_path, send):
     monitor = monitors.ServiceStatus(spark, tmp_path / "status")
     changes = [("status", "error", "lost"), ("message", None, None), ("message", None, None)]
