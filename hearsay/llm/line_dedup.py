@@ -24,13 +24,14 @@ from hearsay.operators.lookups import narrow_to
 from hearsay.operators.skew import Lanes, salted_lookup
 
 # Word frequencies are counted in this many hashed slots. Every task gets one byte for each.
-RARITY_SLOTS = 1 << 21
+RARITY_SLOTS = 1 << 20
 FIRST_CIRCLE = 4
 CIRCLE_GROWTH = 32
 LANE_SEATS = 1024
 # Each 64-bit word of a set's bitmap: the hash bits of the tokens that it covers, and the least set size that has it.
 _BITMAPS = {"bits0": (0, 0), "bits1": (64, 48), "bits2": (128, 128), "bits3": (192, 128)}
-_ENTRY = ("set_id", "size", *_BITMAPS)
+# In the order of the table, so that both sides of the self-join have one plan and share their shuffle.
+_ENTRY = ("size", *_BITMAPS, "set_id")
 _WORDS = r"split(line, '\\s')"
 
 
@@ -67,55 +68,59 @@ def _lines(documents: DataFrame) -> DataFrame:
     return numbered.selectExpr("struct(key.id, key.fingerprint, line_no) AS place", "line")
 
 
-def _rarity_table(lines: DataFrame) -> Column:
-    """An array with the logarithm of each slot's number of words in the whole corpus.
+def _hashed(lines: DataFrame) -> DataFrame:
+    """For each line with a word: its place, its `digest`, and one of the `hashes` for each distinct word.
+
+    Two words may share such a short hash. That can only make lines seem more alike to the filters.
+    """
+    distinct = f"array_except(transform({_WORDS}, word -> xxhash64(word)), array(xxhash64('')))"
+    return lines.where(r"line RLIKE '\\S'").select(
+        "place",
+        *sql(
+            digest="struct(xxhash64(line) AS high, hash(line) AS low)",
+            hashes=f"transform({distinct}, hash -> int(shiftright(hash, 32)))",
+        ),
+    )
+
+
+def _rarity_table(hashed: DataFrame) -> Column:
+    """An array with the logarithm of each slot's number of lines in the whole corpus.
 
     A word that shares its slot seems more common than it is, which costs candidates but never matches.
     """
-    slots = lines.selectExpr(f"explode({_WORDS}) AS word").selectExpr(f"xxhash64(word) & {RARITY_SLOTS - 1} AS slot")
-    counts = slots.union(lines.sparkSession.range(RARITY_SLOTS)).groupBy("slot").count()
+    slots = hashed.selectExpr("explode(hashes) AS hash").selectExpr(f"hash & {RARITY_SLOTS - 1} AS slot")
+    counts = slots.union(hashed.sparkSession.range(RARITY_SLOTS).selectExpr("int(id)")).groupBy("slot").count()
     packed = counts.selectExpr("int(slot * 128 + least(floor(4 * log2(count)), 127)) AS packed")
     return packed.selectExpr("transform(sort_array(collect_list(packed)), packed -> tinyint(packed & 127))").scalar()
 
 
-def _described(lines: DataFrame, filters: _Filters) -> DataFrame:
-    """For each line with a word: its place, and its set's `digest`, `size`, bitmap and `prefix`.
+def _distinct_sets(hashed: DataFrame, filters: _Filters) -> DataFrame:
+    """Each distinct line once: its first place, its number of `lines`, a short `set_id`, and what the filters need.
 
     A token is a word's hash under its rarity, so sorting tokens puts the rare words first.
     """
-    token = f"shiftleft(bigint(rarity[int(hash & {RARITY_SLOTS - 1})]), 56) | shiftrightunsigned(hash, 8)"
-    hashes = f"array_distinct(array_remove(transform({_WORDS}, word -> xxhash64(word)), xxhash64('')))"
-    tokens = F.expr(f"sort_array(transform({hashes}, hash -> {token}))")
+    token = f"coalesce(shiftleft(int(rarity[hash & {RARITY_SLOTS - 1}]), 24) | shiftrightunsigned(hash, 8), 0)"
 
     def bitmap(covered: int, least_size: int) -> str:
         chosen = f"filter(tokens, token -> token & {covered} = {covered})" if covered else "tokens"
-        parity = f"aggregate({chosen}, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))"
+        parity = f"aggregate({chosen}, 0L, (bits, token) -> bits ^ shiftleft(1L, token))"
         return f"if(size(tokens) >= {least_size}, {parity}, NULL)"
 
+    described = sql(
+        size="size(tokens)",
+        **{name: bitmap(*layout) for name, layout in _BITMAPS.items()},
+        prefix=f"slice(tokens, 1, {filters.prefix_length('size(tokens)')})",
+    )
     return (
-        lines.withColumn("rarity", _rarity_table(lines))
-        .select("place", tokens.alias("tokens"))
-        .withColumn("tokens", computed_once(F.col("tokens")))
-        .where("size(tokens) > 0")
-        .select(
-            "place",
-            *sql(
-                digest="struct(xxhash64(tokens) AS high, hash(tokens) AS low)",
-                size="size(tokens)",
-                **{name: bitmap(*layout) for name, layout in _BITMAPS.items()},
-                prefix=f"transform(slice(tokens, 1, {filters.prefix_length('size(tokens)')}), token -> hash(token))",
-            ),
-        )
+        hashed.withColumn("rarity", _rarity_table(hashed))
+        .selectExpr("place", "digest.*", f"sort_array(transform(hashes, hash -> {token})) AS tokens")
+        .select("high", "low", F.struct("place", *described).alias("described"))
+        .groupBy("high", "low")
+        .agg(*sql(first="min(described)", lines="count(*)"))
+        .selectExpr("struct(high, low) AS digest", "lines", "first.*", "monotonically_increasing_id() AS set_id")
     )
 
 
-def _distinct_sets(described: DataFrame) -> DataFrame:
-    """Each set once, with the place of its first line, its number of `lines` and a short `set_id`."""
-    first = F.min(F.struct("place", "size", *_BITMAPS, "prefix")).alias("first")
-    sets = described.groupBy("digest.high", "digest.low").agg(first, *sql(lines="count(*)"))
-    return sets.selectExpr("struct(high, low) AS digest", "lines", "first.*", "monotonically_increasing_id() AS set_id")
-
-
 def _suspects(sets: DataFrame, filters: _Filters) -> DataFrame:
     """The prefix entries that pass the filters with any other entry, and all those of hot tokens."""
     entries = sets.selectExpr(*_ENTRY, "posexplode(prefix) AS (position, token)")
@@ -178,8 +183,9 @@ def later_matches(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     filters = _Filters(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
     lines = _lines(documents)
     with workspace(documents.sparkSession) as keep:
-        described = keep(_described(lines, filters))
-        sets = keep(_distinct_sets(described))
+        with workspace(documents.sparkSession) as keep_briefly:
+            hashed = keep_briefly(_hashed(lines))
+            sets, digests = keep(_distinct_sets(hashed, filters)), keep(hashed.drop("hashes"))
         seated = keep(_seated(keep(_suspects(sets, filters))))
         wanted = keep(seated.select("set_id", "place").distinct())
         texts = narrow_to(lines, wanted, wanted.count(), ["place"]).distinct().join(wanted, "place").drop("place")
@@ -187,7 +193,7 @@ def later_matches(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
         losing = sets.join(matched, "set_id", "left").where("matched OR lines > 1")
         verdicts = losing.selectExpr("digest", "matched", "place AS first_place")
-        judged = salted_lookup(described.select("digest", "place"), verdicts, "digest")
+        judged = salted_lookup(digests, verdicts, "digest")
         removed = judged.where("matched OR place != first_place").select("place").distinct()
         return materialise(removed.selectExpr("struct(place.id, place.fingerprint) AS key", "place.line_no"))
 
