@@ -16,6 +16,7 @@ from hearsay.jobs import exports, maintenance, repository
 from hearsay.jobs.collector import collect_feed
 from hearsay.jobs.counters import Journal
 from hearsay.jobs.store import SeenStore
+from hearsay.jobs.stranded import finish_stranded
 from hearsay.jobs.uploader import Uploader, attempt_log
 from hearsay.operators import inventory, metrics, status, uploads
 from hearsay.plans.catalog import PLANS
@@ -199,6 +200,19 @@ def repair(spark, args):
     return maintenance.repair(_files(spark, args), f"{args.folder}/repaired", f"{args.folder}/quarantine")
 
 
+@command("--folder", "--objects")
+def finish_open(spark, args):
+    """Hand the archives that a stop left in a data folder's temp/ over to the uploader."""
+    return finish_stranded(files.list_folder(spark, args.folder), _bucket_objects(spark, args), args.folder)
+
+
+@command("--store", "--files", "--objects", "--repository", "--listing")
+def trace(spark, args):
+    """Show how far each stored message has come. Only a listing from scan-bucket can prove one published."""
+    stored, tracked = SeenStore(spark, args.store).read(), _repository(spark, args).paths()
+    return uploads.trace_messages(stored, _files(spark, args), _bucket_objects(spark, args), tracked)
+
+
 @command("--files", "--folder")
 def compact(spark, args):
     """Merge each day's archives into one in daily/; damaged and undated sources are named in report/."""

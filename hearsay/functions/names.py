@@ -14,6 +14,8 @@ BZIP2_SUFFIX = ".bz2"
 COMPRESSED_SUFFIX = PLAIN_SUFFIX + BZIP2_SUFFIX
 # The folder of finished archives, in the data folder, the bucket and the repository alike.
 PUBLISHED_PREFIX = "daily/"
+# Where a collector that appends to files keeps the one that is open.
+OPEN_PREFIX = "temp/"
 
 
 def file_name(path: Column | str) -> Column:

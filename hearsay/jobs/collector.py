@@ -38,7 +38,8 @@ def screen_feed(feed: DataFrame, store: SeenStore, label: str | None = None, col
     batch is replayed. A batch without a label gets one from its content, which makes a rerun such a replay.
     """
     content = F.expr("bit_xor(xxhash64(digest, deliveries, body_bytes, first_seq, arrival_ts, last_seq, last_ts))")
-    tally, measured = checkpoint_measuring(tally_deliveries(feed, keep_payload=True), size=F.count("*"), content=content)
+    tally = tally_deliveries(feed, keep_payload=True)
+    tally, measured = checkpoint_measuring(tally, size=F.count("*"), content=content)
     label = label or hashlib.sha256(repr((collector, *measured.values())).encode()).hexdigest()[:32]
     candidates = tally.where("is_valid").select("payload", "digest", "first_seq", "arrival_ts")
     admitted = store.admit(candidates.withColumn("collector", F.lit(collector)), measured["size"], ["first_seq"], label)

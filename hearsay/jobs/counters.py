@@ -76,7 +76,7 @@ class CounterLog(MergingTable):
 
     def totals(self) -> DataFrame:
         """Every one of the stages' `COUNTER_SOURCES` with its `total`, which is 0 before the first batch."""
-        sums = [f"coalesce(sum(bigint(num_value)) FILTER (WHERE metric_key = '{key}'), 0) AS `{key}`" for key in self._keys]
+        sums = [f"coalesce(sum(if(metric_key = '{key}', bigint(num_value), 0)), 0) AS `{key}`" for key in self._keys]
         entries = ", ".join(f"'{key}', `{key}`" for key in self._keys)
         return self.read().selectExpr(*sums).selectExpr(f"stack({len(self._keys)}, {entries}) AS (metric_key, total)")
 

@@ -62,7 +62,8 @@ def _count_paths(graph: Graph, sources: DataFrame, settings: Mapping[str, str])
     )
     sums = sql(paths="sum(paths)", fresh="sum(fresh)", level="max(level)")
     best = sql(distance="min(distance)", **{name: f"min_by({name}, distance)" for name in ("paths", "fresh", "level")})
-    state = starting_points(sources).select("node", *sql(source="node", distance="0L", paths="1D", fresh="1D", level="0"))
+    at_start = sql(source="node", distance="0L", paths="1D", fresh="1D", level="0")
+    state = starting_points(sources).select("node", *at_start)
     while True:
         for _ in range(STEPS_PER_CHECKPOINT):
             sent = graph.send(state.withColumn("active", F.expr("fresh > 0"))).select("source", arrival(), *offers)
@@ -115,10 +116,10 @@ def _along_chains(graph: Graph, uses: DataFrame, outer: DataFrame) -> DataFrame:
         f"explode(sequence(0L, (length - 1) div {_STRETCH})) AS stretch",
     )
     inner = graph.arcs.join(graph.degrees().where("neighbours = 2"), "node", "left_semi")
-    places = inner.select("node", *sql(end="target", gate="before_last", hops="length", stretch=f"length div {_STRETCH}"))
+    place = sql(end="target", gate="before_last", hops="length", stretch=f"length div {_STRETCH}")
     return (
         ramps.select("source", "length", "stretch", "ramp.*")
-        .join(places, ["end", "gate", "stretch"])
+        .join(inner.select("node", *place), ["end", "gate", "stretch"])
         .where("hops < length AND at_end + per_hop * hops > 0")
         .groupBy("source", "node")
         .agg(*sql(dependency="sum(at_end + per_hop * hops)"))
@@ -133,8 +134,8 @@ def _dependencies(graph: Graph, sources: DataFrame, settings: Mapping[str, str])
     # A node keeps its value in its first row, and hands a share of it back along each link that leads to it.
     handed_back = "inline(concat(array(struct(node, 1D AS ratio)), coalesce(ways_back, array())))"
     for steps, level in enumerate(range(levels, 1, -1), start=1):
-        arriving = uses.where(f"level = {level} AND ratio > 0").groupBy("source", "target")
-        ways_back = arriving.agg(*sql(ways_back="collect_list(struct(node, ratio))")).withColumnRenamed("target", "node")
+        arriving = uses.where(f"level = {level} AND ratio > 0").withColumn("way", F.struct("node", "ratio"))
+        ways_back = arriving.groupBy("source", *sql(node="target")).agg(*sql(ways_back="collect_list(way)"))
         shares = outer.join(ways_back, ["source", "node"], "left").selectExpr("source", "dependency", handed_back)
         outer = shares.groupBy("source", "node").agg(*sql(dependency="sum(dependency * ratio)"))
         if steps % STEPS_PER_CHECKPOINT == 0 or level == 2:

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearsay.functions.binary import digest, sha256_hex, to_hex
-from hearsay.functions.clock import as_utc, utc_date
+from hearsay.functions.clock import DAY, as_utc, utc_date
 from hearsay.functions.columns import named, sql
 from hearsay.functions.layouts import ChannelAnnouncement, ChannelUpdate, NodeAnnouncement, channel_id_parts
-from hearsay.operators.skew import OrderedGroups
+from hearsay.operators.skew import OrderedGroups, running_sum, whole_group
+from hearsay.runtime import scratch_table
 
 CHANNEL = ChannelAnnouncement("payload")
 NODE = NodeAnnouncement("payload")
@@ -146,6 +147,58 @@ def policy_history(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _live_days(payloads: DataFrame) -> DataFrame:
+    """Each direction of an announced channel on each `day` that it is alive, with its `nodes` and its policy then."""
+    is_update = UPDATE.is_whole
+    messages = payloads.where(is_update | CHANNEL.is_whole).select(
+        "payload",
+        *named(
+            channel_id=F.when(is_update, UPDATE.raw("channel_id")).otherwise(CHANNEL.raw("channel_id")),
+            direction=F.when(is_update, UPDATE.direction),
+            stated_time=F.when(is_update, UPDATE.number("stated_time")),
+        ),
+    )
+    announcement = ChannelAnnouncement("announcement")
+    next_update = "lead(day) OVER (PARTITION BY channel_id, direction ORDER BY day)"
+    # A channel is first reduced to a row per direction and day, so the calendar bounds its windows.
+    return (
+        messages.groupBy(*DIRECTION, *sql(day=f"stated_time div {DAY}"))
+        .agg(*sql(payload=f"{_NEWEST}.payload"))
+        .withColumn("announcement", F.expr("max(if(day IS NULL, payload, NULL)) OVER (PARTITION BY channel_id)"))
+        .withColumn("until", F.expr(f"least({next_update}, day + {UPDATE_LIFETIME.days})"))
+        .where("day IS NOT NULL AND announcement IS NOT NULL")
+        .withColumns({"nodes": F.array(announcement.raw("node_1"), announcement.raw("node_2")), **UPDATE.policy})
+        .selectExpr("channel_id", "nodes", "disabled", "fee_ppm", "explode(sequence(day, until - 1)) AS day")
+    )
+
+
+def daily_churn(payloads: DataFrame) -> DataFrame:
+    """The network's size on each day, the channels that appeared and lapsed, and the lower median of its fees."""
+    live, _ = scratch_table(_live_days(payloads))
+    in_order = "OVER (PARTITION BY channel_id ORDER BY day)"
+    day_and_next = """inline(array(struct(day, 1 AS live, appears AS appeared, 0 AS lapsed),
+                                   struct(day + 1 AS day, 0 AS live, 0 AS appeared, lapses AS lapsed)))"""
+    channels = (
+        live.select("channel_id", "day")
+        .distinct()
+        .withColumn("appears", F.expr(f"int(lag(day) {in_order} IS DISTINCT FROM day - 1)"))
+        .withColumn("lapses", F.expr(f"int(lead(day) {in_order} IS DISTINCT FROM day + 1)"))
+        .selectExpr(day_and_next)
+        .groupBy("day")
+        .agg(*sql(live_channels="sum(live)", appeared="sum(appeared)", lapsed="sum(lapsed)"))
+    )
+    nodes = live.select("day", F.explode("nodes")).distinct().groupBy("day").agg(*sql(live_nodes="count(*)"))
+    levels = live.where("NOT disabled").groupBy("day", "fee_ppm").count()
+    ranked = OrderedGroups.materialised(levels, ["day"], ["fee_ppm"]).scan(
+        so_far=running_sum(F.col("count")), enabled=whole_group(F.sum, F.col("count"))
+    )
+    median = "min(fee_ppm) FILTER (WHERE 2 * so_far >= enabled)"
+    fees = ranked.rows.groupBy("day").agg(*sql(enabled_directions="max(enabled)", median_fee_ppm=median))
+    days = channels.join(nodes, "day", "left").join(fees, "day", "left").fillna(0, ["live_nodes", "enabled_directions"])
+    counts = ["live_channels", "live_nodes", "appeared", "lapsed", "enabled_directions", "median_fee_ppm"]
+    return days.selectExpr("date_from_unix_date(int(day)) AS network_day", *counts)
+
+
 def noisy_channels(messages: DataFrame, top: int = 10) -> DataFrame:
     """Each day's `top` channels by deliveries of updates, with their share of that day's."""
     channels = (

@@ -7,13 +7,22 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearsay.functions.binary import digest
 from hearsay.functions.columns import sql
-from hearsay.functions.names import BZIP2_SUFFIX, COMPRESSED_SUFFIX, PLAIN_SUFFIX, PUBLISHED_PREFIX, STEM, file_name
-from hearsay.operators.inventory import tracked_by_name
+from hearsay.functions.names import (
+    BZIP2_SUFFIX,
+    COMPRESSED_SUFFIX,
+    OPEN_PREFIX,
+    PLAIN_SUFFIX,
+    PUBLISHED_PREFIX,
+    STEM,
+    file_name,
+)
+from hearsay.operators.inventory import flag_tracked, tracked_by_name
 from hearsay.operators.numbering import number_rows
 from hearsay.operators.skew import salted_lookup
-from hearsay.runtime import checkpoint, checkpoint_counting
-from hearsay.sources.archives import with_md5
+from hearsay.runtime import checkpoint, checkpoint_counting, scratch_table
+from hearsay.sources.archives import read_records, with_md5
 
 _PENDING_PATH = rf"\A{PUBLISHED_PREFIX}{STEM}[^/]*{re.escape(PLAIN_SUFFIX)}({re.escape(BZIP2_SUFFIX)})?\z"
 
@@ -76,6 +85,31 @@ def droppable_copies(verified: DataFrame, tracked: DataFrame) -> DataFrame:
     )
 
 
+def trace_messages(seen: DataFrame, files: DataFrame, bucket_objects: DataFrame, tracked: DataFrame) -> DataFrame:
+    """How far each stored message has provably come, by the best of the archives that hold its exact bytes.
+
+    Such a holder is `published` if the bucket has its checksum, and `tracked` if the repository has it too.
+    Otherwise it is `local`, or `open` if it was never closed. Without a holder a message is `not_found`.
+    """
+    confirmed, count = checkpoint_counting(verify_checksums(files, bucket_objects).where("outcome = 'verified'"))
+    by_object = tracked.selectExpr("tracked_path AS object_name", "true AS object_is_tracked")
+    confirmed = salted_lookup(confirmed, by_object, "object_name", count)
+    confirmed = flag_tracked(confirmed, tracked, "file_path", "is_tracked")
+    held, count = scratch_table(read_records(files).select(digest("record").alias("digest"), "file_path").distinct())
+    rank = f"""CASE WHEN is_tracked OR object_is_tracked THEN 0 WHEN object_name IS NOT NULL THEN 1
+                    WHEN startswith(file_path, '{OPEN_PREFIX}') THEN 3 ELSE 2 END"""
+    places = (
+        salted_lookup(held, confirmed, "file_path", count)
+        .groupBy("digest", "object_name")
+        .agg(*sql(holders="count(*)", best=f"min(struct({rank} AS rank, file_path))"))
+        .groupBy("digest")
+        .agg(*sql(holders="sum(holders)", confirmed_objects="count(object_name)", best="min(best)"))
+    )
+    stage = "coalesce(get(array('tracked', 'published', 'local', 'open'), best.rank), 'not_found') AS stage"
+    traced = seen.select("message_id", digest("payload").alias("digest")).join(places, "digest", "left").fillna(0)
+    return traced.selectExpr("message_id", "holders", "confirmed_objects", stage, "best.file_path")
+
+
 def failed_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.where("NOT succeeded").select("run_id", "attempt_id", "attempt_ts", "file_name", "error_text")
 

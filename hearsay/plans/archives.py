@@ -5,16 +5,18 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearsay.functions.binary import byte_count, sha256_hex, to_hex
 from hearsay.functions.columns import named
 from hearsay.functions.messages import CHANNEL_UPDATE, message_type
 from hearsay.jobs import exports, maintenance
+from hearsay.jobs.stranded import finish_stranded
 from hearsay.operators import records
 from hearsay.runtime import scratch_folder
 from hearsay.sources import archives
 from hearsay.sources.files import list_folder, load_files
-from hearsay.sources.tables import SEEN
+from hearsay.sources.tables import BUCKET_OBJECTS, SEEN
 
 
 def read_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,6 +109,18 @@ def repair_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def finish_stranded_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close the archives that a stop left open, in a copy of the data folder, and read the pending files back."""
+    files, folder = load_files(spark, tables_dir), scratch_folder(spark, "data")
+    maintenance.restore_folder(files, folder)
+    handled = finish_stranded(files, BUCKET_OBJECTS.load(spark, tables_dir), folder)
+    as_files = named(file_path=F.col("target_path"), source=F.concat(F.lit(f"{folder}/"), "target_path"))
+    audits = archives.audit_archives(handled.select(*as_files))
+    read_back = audits.selectExpr("file_path AS target_path", "archive_bytes", "content_sha256")
+    found = ["records > 0 AS handed_over", "archive_bytes", "content_sha256", "renamed", "target_path"]
+    return handled.join(read_back, "target_path", "left").selectExpr("file_path", "verdict", "records", *found)
+
+
 def extract_archive_range(
     spark: SparkSession,
     tables_dir: str,

@@ -20,6 +20,7 @@ from hearsay.sources.tables import (
     ARCHIVE_FILES,
     BUCKET_OBJECTS,
     REPOSITORY_REPORTS,
+    SEEN,
     TRACKED_LINES,
     UPLOAD_ATTEMPTS,
 )
@@ -117,6 +118,12 @@ def plan_local_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.droppable_copies(verified, parse_tracked_listing(spark, tables_dir))
 
 
+def trace_stored_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trace every stored message through archive, bucket and repository, to see where any got stuck."""
+    objects, tracked = BUCKET_OBJECTS.load(spark, tables_dir), parse_tracked_listing(spark, tables_dir)
+    return uploads.trace_messages(SEEN.load(spark, tables_dir), load_files(spark, tables_dir), objects, tracked)
+
+
 def plan_pending_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preview which files the uploader would compress and upload."""
     return uploads.upload_plan(load_files(spark, tables_dir))
@@ -166,7 +173,8 @@ def scan_bucket_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     held = load_files(spark, tables_dir).where("source IS NOT NULL").withColumn("compress", F.lit(False))
     copy_files(held, f"{folder}/bucket")
     listing = scan_bucket(spark, f"{folder}/bucket", f"{folder}/listing")
-    return listing.select("object_name", file_name("object_name").alias("file_name"), "size_bytes", "md5_hash", "updated_ts")
+    named_listing = listing.withColumn("file_name", file_name("object_name"))
+    return named_listing.select("object_name", "file_name", "size_bytes", "md5_hash", "updated_ts")
 
 
 def upload_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,6 +57,11 @@ def channel_policy_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channels.policy_history(_collected(spark, tables_dir))
 
 
+def network_daily_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow the network day by day: its size, the channels that appear and lapse, and its typical fee."""
+    return channels.daily_churn(_collected(spark, tables_dir))
+
+
 def noisy_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name the ten channels that cause the most update traffic each day."""
     return channels.noisy_channels(normalise(FEED.load(spark, tables_dir)))

@@ -141,7 +141,8 @@ class ArchiveService(FeedService):
             archiver_bytes_written="coalesce(sum(length(record)), 0)",
             archiver_last_ts="max_by(arrival_ts, seq)",
         )
-        received = self.journal.count(added.agg(*counts), self._archiver.open_file(added, self.counters.gauges()), label)
+        gauges = self._archiver.open_file(added, self.counters.gauges())
+        received = self.journal.count(added.agg(*counts), gauges, label)
         self._archiver.rotate(self.counters.gauges())
         return received
 

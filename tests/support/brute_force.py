@@ -243,6 +243,26 @@ def upload_pending_archives(tables_dir):
         yield path, action, True, len(content), name, size, sha(content), name in listed, name not in tracked
 
 
+@expected
+def trace_stored_messages(tables_dir):
+    objects = {row["object_name"]: row for row in read_rows(tables_dir, tables.BUCKET_OBJECTS)}
+    lines = read_rows(tables_dir, tables.TRACKED_LINES)
+    tracked = {path for row in lines for path in row["line_text"].strip().split(maxsplit=1)[1:]}
+    holders = defaultdict(set)
+    for each in archives(tables_dir):
+        name = "daily/" + each.path.rpartition("/")[2]
+        listed, md5 = objects.get(name, {}), base64.b64encode(hashlib.md5(each.stored).digest()).decode()
+        if name.endswith(".bz2") and listed.get("md5_hash") == md5 and listed["size_bytes"] in (None, len(each.stored)):
+            place = (0, "tracked") if {name, each.path} & tracked else (1, "published")
+        else:
+            name, place = None, (3, "open") if each.path.startswith("temp/") else (2, "local")
+        for record in each.records:
+            holders[record].add((*place, each.path, name))
+    for payload, message_id in stored_ids(tables_dir).items():
+        _, stage, path, _ = min(holders[payload], default=(4, "not_found", None, None))
+        yield message_id, len(holders[payload]), len({name for *_, name in holders[payload] if name}), stage, path
+
+
 @expected
 def stream_upload_to_bucket(tables_dir):
     before = {

@@ -6,6 +6,7 @@
 import base64
 import hashlib
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
@@ -17,7 +18,7 @@ import pytest
 from hearsay.sources import tables
 from tests.support import brute_force as exact
 from tests.support.tables import read_rows
-from tests.support.wire import START
+from tests.support.wire import START, archive
 
 GUARANTEES = {}
 HOUR = timedelta(hours=1)
@@ -87,7 +88,8 @@ def stream_replay_archives(rows, tables_dir):
 
 @guarantee
 def drain_upload_backlog(rows, tables_dir):
-    paths, pending = {row["file_path"] for row in read_rows(tables_dir, tables.ARCHIVE_FILES)}, exact.pending(tables_dir)
+    paths = {row["file_path"] for row in read_rows(tables_dir, tables.ARCHIVE_FILES)}
+    pending = exact.pending(tables_dir)
     blocked = [path for path in pending if path.endswith(".gsp") and f"{path}.bz2" in paths]
     packed = [f"{path.removesuffix('.bz2')}.bz2" for path in pending if path not in blocked]
     expected = []
@@ -100,6 +102,29 @@ def drain_upload_backlog(rows, tables_dir):
     assert all(error is not None and succeeded == (error == "") for *_, succeeded, error, _ in rows)
 
 
+@guarantee
+def finish_stranded_archives(rows, tables_dir):
+    links = {row["file_path"]: row["is_link"] for row in read_rows(tables_dir, tables.ARCHIVE_FILES)}
+    taken = {*links, *(row["object_name"] for row in read_rows(tables_dir, tables.BUCKET_OBJECTS))}
+    stranded = {
+        each.path: each
+        for each in exact.archives(tables_dir)
+        if re.fullmatch(r"temp/frames-[^/]*\.gsp", each.path) and not links[each.path]
+    }
+    assert _by_key(rows).keys() == stranded.keys()
+    assert max(Counter(row[-1] for row in rows if row[-1]).values(), default=1) == 1
+    for path, verdict, records, handed_over, *written, renamed, target in rows:
+        each, own_name = stranded[path], "daily/" + path.removeprefix("temp/")
+        assert (verdict, records, handed_over) == (each.verdict, len(each.records), bool(each.records))
+        if not handed_over:
+            assert [*written, renamed, target] == [None] * 4
+            continue
+        assert written == [len(archive(each.records)), exact.sha(archive(each.records))]
+        assert renamed == bool({own_name, f"{own_name}.bz2"} & taken) == (target != own_name)
+        assert re.fullmatch(r"daily/frames-[^/]*\.gsp", target) and not {target, f"{target}.bz2"} & taken
+        assert exact.name_time(target) == each.time
+
+
 @guarantee
 def scan_bucket_inventory(rows, tables_dir):
     held = {row["file_path"]: row["file_content"] for row in read_rows(tables_dir, tables.ARCHIVE_FILES)}

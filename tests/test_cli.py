@@ -68,7 +68,8 @@ def test_a_service_catches_up_and_ends(run, feed, tmp_path):
 
 def test_every_stored_message_reaches_the_bucket_once_whatever_comes_late(spark, run, tmp_path):
     messages = [channel_update(channel, 1) for channel in range(7)]
-    store, uploader = SeenStore(spark, tmp_path / "store"), "--bucket @bucket --folder @uploader --repository @repository"
+    store = SeenStore(spark, tmp_path / "store")
+    uploader = "--bucket @bucket --folder @uploader --repository @repository"
 
     def collect_and_upload(*deliveries):
         write_rows(tmp_path / f"feed-{deliveries[0][0]}.parquet", FEED, deliveries)
@@ -85,7 +86,8 @@ def test_every_stored_message_reaches_the_bucket_once_whatever_comes_late(spark,
     collect_and_upload(delivery(3, 1, messages[2]))
     lose_and_recover(messages[3])
 
-    verified = verify_checksums(list_folder(spark, tmp_path / "data"), run("scan-bucket --bucket @bucket --folder @scan"))
+    listing = run("scan-bucket --bucket @bucket --folder @scan")
+    verified = verify_checksums(list_folder(spark, tmp_path / "data"), listing)
     drops = tuples(droppable_copies(verified, Repository(spark, tmp_path / "repository").paths()))
     assert len(drops) == 3
     for file_path, *_ in drops:

@@ -14,6 +14,7 @@ from hearsay.jobs.collector import collect_feed
 from hearsay.jobs.counters import COUNTER_SOURCES, CounterLog
 from hearsay.jobs.repository import Repository, track_missing
 from hearsay.jobs.store import SeenStore
+from hearsay.jobs.stranded import finish_stranded
 from hearsay.jobs.uploader import Uploader
 from hearsay.operators import dedup, inventory, lookups, metrics, uploads
 from hearsay.sinks.tables import AppendTable
@@ -140,6 +141,22 @@ def test_a_strict_load_follows_files_that_are_extended_or_repaired(spark, tmp_pa
     assert_rows(quarantine.read().select("file_path"), [("c.gsp",)])
 
 
+def test_stranded_archives_are_handed_over_once_and_replace_nothing(spark, tmp_path):
+    cut = archive([B, B, C])[:-1]
+    contents = {"temp/frames-1.gsp": archive([A]), "temp/frames-2.gsp": cut, "daily/frames-2.gsp": archive([D])}
+    write_files(tmp_path, {**contents, "temp/frames-3.gsp": archive([])})
+    objects = frame(spark, BUCKET_OBJECTS.schema, [("daily/frames-2-stranded1.gsp.bz2", 1, None, None)])
+
+    with stop_before_commit("handed_over"):
+        finish_stranded(list_folder(spark, tmp_path), objects, tmp_path)
+    for _ in range(2):
+        assert finish_stranded(list_folder(spark, tmp_path), objects, tmp_path).count() == 3
+
+    handed_over = {"frames-1.gsp": [A], "frames-2-stranded2.gsp": [B, B], "frames-2.gsp": [D]}
+    assert records_by_file(tmp_path / "daily") == handed_over
+    assert [file.read_bytes() for file in (tmp_path / "quarantine/temp").iterdir()] == [cut]
+
+
 def test_a_rescan_shows_the_bucket_as_it_is_now(spark, tmp_path):
     def scan():
         return maintenance.scan_bucket(spark, tmp_path / "bucket", tmp_path / "listing")

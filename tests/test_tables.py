@@ -116,7 +116,8 @@ def test_a_lookup_never_shuffles_the_table_at_any_batch_size(spark, tmp_path, mo
 
 def test_settings_for_one_computation_leave_the_session_alone(spark):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
-    kept, _ = runtime.checkpoint_measuring(spark.range(99).groupBy(F.expr("id % 9")).count(), settings, size=F.count("*"))
+    counts = spark.range(99).groupBy(F.expr("id % 9")).count()
+    kept, _ = runtime.checkpoint_measuring(counts, settings, size=F.count("*"))
     assert kept.rdd.getNumPartitions() == 3
     assert runtime.task_count(spark) == 8 and kept._jdf.sparkSession().equals(spark._jsparkSession)
 
