@@ -1,11 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
+    python corpus_pipeline.py TABLES_DIR OUTPUT
+
 Each stage takes `(spark, docs, tables_dir)` and works on all that the stage before it kept. Every stage
 but the last returns the columns that it was given, whatever they are, and no documents give no rows.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearsay.llm.corpus import BENCHMARK, DOCUMENTS, materialise, workspace
@@ -15,6 +19,7 @@ from hearsay.llm.lsh_forest import drop_near_duplicates
 from hearsay.llm.packing import pack_sequences, packed_pieces
 from hearsay.llm.plans import END_ID
 from hearsay.llm.repetition import drop_repetitive
+from hearsay.runtime import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -62,3 +67,15 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = keep(stage(spark, docs, tables_dir))
         return materialise(last(spark, docs, tables_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("tables_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.tables_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
