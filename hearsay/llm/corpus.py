@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearsay.runtime import session_settings, shared_folder
+from hearsay.runtime import shared_folder, with_settings
 from hearsay.sources.tables import Table
 from hearsay.storage import Folder
 
@@ -42,10 +42,13 @@ def readable_text() -> Column:
     return F.expr("make_valid_utf8(coalesce(text, '')) AS text")
 
 
-def _write(rows: DataFrame, path: str, *folders_by: str) -> DataFrame:
-    """Write a table and release the shuffle files behind it, which would else wait for a garbage collection."""
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.partitionBy(*folders_by).parquet(path)
+def releasing_shuffles(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """The rows, for one action that then frees its shuffle files, which would else wait for a garbage collection."""
+    return with_settings(rows, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", **(settings or {})})
+
+
+def _write(rows: DataFrame, path: str, *folders_by: str, settings: Mapping[str, str] | None = None) -> DataFrame:
+    releasing_shuffles(rows, settings).write.partitionBy(*folders_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -56,8 +59,8 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Keep]:
+def workspace(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[Keep]:
     """A `materialise` whose tables are removed at the end of the block. It also takes columns to partition by."""
     numbers = count()
     with Folder(spark, shared_folder(spark)).staging() as location:
-        yield lambda rows, *folders_by: _write(rows, f"{location}/{next(numbers)}", *folders_by)
+        yield lambda rows, *folders_by: _write(rows, f"{location}/{next(numbers)}", *folders_by, settings=settings)

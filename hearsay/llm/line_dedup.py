@@ -14,25 +14,40 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearsay.functions.columns import computed_once, sql
 from hearsay.llm.corpus import Keep, document_key, keyed_rows, materialise, workspace
 from hearsay.operators.lookups import narrow_to
-from hearsay.operators.skew import Lanes, salted_lookup
+from hearsay.operators.skew import Lanes
+from hearsay.runtime import with_settings
 
 # Word frequencies are counted in this many hashed slots. Every task gets one byte for each.
 RARITY_SLOTS = 1 << 20
 FIRST_CIRCLE = 4
 CIRCLE_GROWTH = 32
 LANE_SEATS = 1024
-# Each 64-bit word of a set's bitmap: the hash bits of the tokens that it covers, and the least set size that has it.
-_BITMAPS = {"bits0": (0, 0), "bits1": (64, 48), "bits2": (128, 128), "bits3": (192, 128)}
+# The ends of the quarters of the range of hashes. Each quarter of a set is folded into 64 bits of parity.
+_QUARTER_ENDS = (-(2**62), 0, 2**62, 2**63 - 1)
+# Each word of a set's bitmap: the quarters that it combines, and the least set size that has it.
+_BITMAPS = {"bits0": ((0, 1, 2, 3), 0), "bits1": ((1, 3), 48), "bits2": ((2, 3), 128), "bits3": ((3,), 128)}
 # In the order of the table, so that both sides of the self-join have one plan and share their shuffle.
-_ENTRY = ("size", *_BITMAPS, "set_id")
-_WORDS = r"split(line, '\\s')"
+_ENTRY = ("set_id", "id", "size", *_BITMAPS)
+# The tables are mostly hashes, which no dictionary shortens. The passes share their compiled code, and a
+# join isn't sorted if Spark has measured all its partitions to be small.
+_SETTINGS = {
+    "parquet.enable.dictionary": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+# All slots fit into the fastest kind of aggregation map.
+_COUNTING_SETTINGS = {
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+}
 
 
 @dataclass(frozen=True)
@@ -45,6 +60,10 @@ class _Filters:
     def prefix_length(self, size: str) -> str:
         return f"int({size} - ({size} * {self.above}L + {self.below - 1}) div {self.below} + 1)"
 
+    def is_early(self) -> str:
+        """Whether an entry could be the first shared word with a set that is no smaller."""
+        return self.is_enough("size - position", "2 * size")
+
     def is_enough(self, overlap: str, sizes: str) -> str:
         return f"({overlap}) * {self.above + self.below}L >= ({sizes}) * {self.above}L"
 
@@ -52,12 +71,21 @@ class _Filters:
         def differing(*words: int) -> str:
             return "bit_count(" + " ^ ".join(f"a.bits{word} ^ b.bits{word}" for word in words) + ")"
 
+        def leaves_enough(unshared: str) -> str:
+            return f"({unshared}) * {self.above + self.below}D <= double(a.size + b.size) * {self.below - self.above}"
+
         quarters = " + ".join([differing(3), differing(1, 3), differing(2, 3), differing(0, 1, 2, 3)])
-        unshared = f"coalesce({quarters}, {differing(1)} + {differing(0, 1)}, {differing(0)})"
+        wide_bitmap = leaves_enough(f"coalesce({quarters}, {differing(1)} + {differing(0, 1)}, 0)")
         length = f"least(a.size, b.size) * {self.below}L >= greatest(a.size, b.size) * {self.above}L"
         positional = self.is_enough("least(a.size - a.position, b.size - b.position)", "a.size + b.size")
-        bitmap = self.is_enough(f"shiftright(a.size + b.size - {unshared}, 1)", "a.size + b.size")
-        return f"a.token = b.token AND {length} AND {positional} AND {bitmap}"
+        cheapest_first = (leaves_enough(differing(0)), length, positional, wide_bitmap)
+        return " AND ".join(["a.token = b.token", *cheapest_first, "(a.set_id != b.set_id OR a.id != b.id)"])
+
+
+def _words(line: str) -> str:
+    """SQL for a line's words and some empty strings. Splitting at one character needs no regular expression."""
+    has_other_space = " OR ".join(f"contains({line}, char({ord(space)}))" for space in "\t\v\f\r")
+    return rf"if({has_other_space}, split({line}, '\\s'), split({line}, ' '))"
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -68,78 +96,80 @@ def _lines(documents: DataFrame) -> DataFrame:
     return numbered.selectExpr("struct(key.id, key.fingerprint, line_no) AS place", "line")
 
 
-def _hashed(lines: DataFrame) -> DataFrame:
-    """For each line with a word: its place, its `digest`, and one of the `hashes` for each distinct word.
-
-    Two words may share such a short hash. That can only make lines seem more alike to the filters.
-    """
-    distinct = f"array_except(transform({_WORDS}, word -> xxhash64(word)), array(xxhash64('')))"
-    return lines.where(r"line RLIKE '\\S'").select(
-        "place",
-        *sql(
-            digest="struct(xxhash64(line) AS high, hash(line) AS low)",
-            hashes=f"transform({distinct}, hash -> int(shiftright(hash, 32)))",
-        ),
-    )
-
-
-def _rarity_table(hashed: DataFrame) -> Column:
-    """An array with the logarithm of each slot's number of lines in the whole corpus.
+def _rarity_table(documents: DataFrame) -> DataFrame:
+    """One array with the logarithm of each slot's number of words, between spaces, in the whole corpus.
 
     A word that shares its slot seems more common than it is, which costs candidates but never matches.
     """
-    slots = hashed.selectExpr("explode(hashes) AS hash").selectExpr(f"hash & {RARITY_SLOTS - 1} AS slot")
-    counts = slots.union(hashed.sparkSession.range(RARITY_SLOTS).selectExpr("int(id)")).groupBy("slot").count()
+    words = documents.selectExpr("explode(split(text, ' ')) AS word")
+    slots = words.selectExpr(f"int(xxhash64(word) & {RARITY_SLOTS - 1}) AS slot")
+    every_slot = documents.sparkSession.range(RARITY_SLOTS, numPartitions=1).selectExpr("int(id)")
+    counts = slots.union(every_slot).groupBy("slot").count()
     packed = counts.selectExpr("int(slot * 128 + least(floor(4 * log2(count)), 127)) AS packed")
-    return packed.selectExpr("transform(sort_array(collect_list(packed)), packed -> tinyint(packed & 127))").scalar()
+    table = packed.select(*sql(rarity="transform(sort_array(collect_list(packed)), packed -> tinyint(packed & 127))"))
+    return with_settings(table, _COUNTING_SETTINGS)
 
 
-def _distinct_sets(hashed: DataFrame, filters: _Filters) -> DataFrame:
-    """Each distinct line once: its first place, its number of `lines`, a short `set_id`, and what the filters need.
+def _distinct_sets(lines: DataFrame, rarity: DataFrame, filters: _Filters) -> DataFrame:
+    """Each set of words once: the `place` of its first line, its hash as `set_id`, and what the filters need.
 
-    A token is a word's hash under its rarity, so sorting tokens puts the rare words first.
+    Lambdas are interpreted, so they do as little as they can: the quarters are found by sorting their ends
+    in among the hashes. A token is a word's hash under its rarity, so sorting tokens puts the rare words first.
     """
-    token = f"coalesce(shiftleft(int(rarity[hash & {RARITY_SLOTS - 1}]), 24) | shiftrightunsigned(hash, 8), 0)"
-
-    def bitmap(covered: int, least_size: int) -> str:
-        chosen = f"filter(tokens, token -> token & {covered} = {covered})" if covered else "tokens"
-        parity = f"aggregate({chosen}, 0L, (bits, token) -> bits ^ shiftleft(1L, token))"
-        return f"if(size(tokens) >= {least_size}, {parity}, NULL)"
-
-    described = sql(
-        size="size(tokens)",
-        **{name: bitmap(*layout) for name, layout in _BITMAPS.items()},
-        prefix=f"slice(tokens, 1, {filters.prefix_length('size(tokens)')})",
-    )
+    hashes = f"array_remove(array_distinct(transform({_words('line')}, word -> xxhash64(word))), xxhash64(''))"
+    marked = f"sort_array(concat(hashes, array({', '.join(f'{end}L' for end in _QUARTER_ENDS)})))"
+    marks = ["0", *(f"int(array_position(marked, {end}L))" for end in _QUARTER_ENDS)]
+    parity = "0L, (bits, hash) -> bits ^ shiftleft(1L, int(hash & 63))"
+    quarters = {
+        f"quarter{number}": f"aggregate(slice(marked, {before} + 1, {after} - {before} - 1), {parity})"
+        for number, (before, after) in enumerate(pairwise(marks))
+    }
+    token = f"coalesce(shiftrightunsigned(hash, 8) + rarity[hash & {RARITY_SLOTS - 1}] * {2**56}L, 0)"
+    prefix = f"slice(sort_array(transform(hashes, hash -> {token})), 1, {filters.prefix_length('size(hashes)')})"
+    bitmap = {
+        name: f"if(size >= {least_size}, {' ^ '.join(f'quarter{number}' for number in numbers)}, NULL)"
+        for name, (numbers, least_size) in _BITMAPS.items()
+    }
     return (
-        hashed.withColumn("rarity", _rarity_table(hashed))
-        .selectExpr("place", "digest.*", f"sort_array(transform(hashes, hash -> {token})) AS tokens")
-        .select("high", "low", F.struct("place", *described).alias("described"))
+        lines.select("place", *sql(hashes=hashes))
+        # A lambda can't hold a subquery. Spark moves this one in from the step before, instead of copying it per row.
+        .select("*", rarity.scalar().alias("rarity"), *sql(size="size(hashes)", marked=marked))
+        .select("place", "size", "marked", *sql(prefix=prefix))
+        .select("place", "size", "prefix", *sql(high="xxhash64(marked)", low="hash(marked)", **quarters))
+        .select("high", "low", F.struct("place", "size", *sql(**bitmap), "prefix").alias("described"))
         .groupBy("high", "low")
-        .agg(*sql(first="min(described)", lines="count(*)"))
-        .selectExpr("struct(high, low) AS digest", "lines", "first.*", "monotonically_increasing_id() AS set_id")
+        .agg(*sql(first="min(described)"))
+        .selectExpr("xxhash64(first.place) AS set_id", "first.place.id", "first.*")
     )
 
 
 def _suspects(sets: DataFrame, filters: _Filters) -> DataFrame:
-    """The prefix entries that pass the filters with any other entry, and all those of hot tokens."""
-    entries = sets.selectExpr(*_ENTRY, "posexplode(prefix) AS (position, token)")
+    """The prefix entries that pass the filters with any other entry, and all those of hot tokens.
+
+    Each has a `seat` among its token's `crowd` of suspects. A set has much the same neighbours at every token.
+    """
+    entries = sets.selectExpr(*_ENTRY, "posexplode(prefix) AS (position, token)").withColumn("token", F.hash("token"))
     is_hot = Lanes.of(entries, "token").count > 1
-    others = entries.where(~is_hot)
-    has_candidate = F.expr(f"{filters.may_match()} AND a.set_id != b.set_id")
-    suspects = others.alias("a").join(others.alias("b").hint("merge"), has_candidate, "left_semi")
-    return suspects.union(entries.where(is_hot)).join(sets.select("set_id", "place"), "set_id")
+    hot, others, is_early = entries.where(is_hot), entries.where(~is_hot), F.expr(filters.is_early())
 
+    def meeting(these: DataFrame, those: DataFrame, strategy: str) -> DataFrame:
+        return these.alias("a").join(those.alias("b").hint(strategy), F.expr(filters.may_match()), "left_semi")
 
-def _seated(suspects: DataFrame) -> DataFrame:
-    """Give each entry a `seat` among its token's `crowd`. A set has much the same neighbours at every token."""
-    crowds = suspects.groupBy("token").agg(*sql(crowd="count(*)"))
-    seat = f"floor(shiftrightunsigned(xxhash64(set_id), 24) / {2**40}D * crowd) AS seat"
-    return salted_lookup(suspects, crowds, "token").selectExpr("*", seat)
+    # The late entries have the most common words of the prefixes, and never need to meet each other.
+    early = others.where(is_early)
+    late = meeting(others.where(~is_early), early, "merge").hint("rebalance")
+    passing = meeting(early, early, "merge").union(meeting(early, late, "shuffle_hash")).union(late)
+    # There are at most a few hot tokens per task.
+    hot_crowds = F.broadcast(hot.groupBy("token").agg(*sql(crowd="count(*)")))
+    return (
+        passing.withColumn("crowd", F.expr("count(*) OVER (PARTITION BY token)"))
+        .unionByName(hot.join(hot_crowds, "token"))
+        .withColumn("seat", F.expr(f"floor(shiftrightunsigned(set_id, 24) / {2**40}D * crowd)"))
+    )
 
 
-def _candidates(probes: DataFrame, seated: DataFrame, filters: _Filters, met: int, circle: int) -> DataFrame:
-    """Each probe's earlier candidates within its `circle` of seats, but for the `met` seats of the last pass.
+def _candidates(probes: DataFrame, suspects: DataFrame, filters: _Filters, met: int, circle: int) -> DataFrame:
+    """Each probe's candidates in no later document, within its `circle` of seats but not the `met` ones.
 
     A wide circle is cut into lanes, all of which the probe visits, so that no key of the join is hot.
     """
@@ -147,55 +177,50 @@ def _candidates(probes: DataFrame, seated: DataFrame, filters: _Filters, met: in
     start = f"(seat - seat % {circle})"
     lanes = f"explode(sequence({start} div {width}, (least({start} + {circle}, crowd) - 1) div {width})) AS lane"
     is_new = f"a.seat div {met} != b.seat div {met}" if met else "true"
-    condition = F.expr(f"a.lane = b.lane AND {filters.may_match()} AND {is_new} AND b.place < a.place")
-    hosts = seated.where(f"crowd > {met}").selectExpr("*", f"seat div {width} AS lane")
-    pairs = probes.selectExpr("*", lanes).alias("a").join(hosts.alias("b"), condition)
-    return pairs.selectExpr("a.set_id", "b.set_id AS earlier").distinct()
-
-
-def _matched_sets(seated: DataFrame, texts: DataFrame, filters: _Filters, keep: Keep) -> DataFrame:
-    """The `set_id` of each set that is similar to an earlier one."""
-    own, other = (f"array_distinct(array_remove({_WORDS.replace('line', name)}, ''))" for name in ("line", "other"))
-    is_similar = filters.is_enough("size(array_intersect(sets.own, sets.other))", "size(sets.own) + size(sets.other)")
-    matched, probes, waiting = seated.select("set_id").limit(0), seated, seated.count()
-    met, circle = 0, FIRST_CIRCLE
+    condition = F.expr(f"a.lane = b.lane AND b.id <= a.id AND {filters.may_match()} AND {is_new}")
+    hosts = suspects.where(f"crowd > {met}").selectExpr("*", f"seat div {width} AS lane")
+    pairs = (probes.selectExpr("*", lanes) if met else hosts).alias("a").join(hosts.alias("b"), condition)
+    return pairs.selectExpr("a.set_id AS probe_id", "b.set_id AS other_id", "a.size + b.size AS sizes").distinct()
+
+
+def _matched_places(suspects: DataFrame, lines: DataFrame, filters: _Filters, keep: Keep) -> DataFrame:
+    """The `place` of each set that is similar to an earlier one."""
+    probes, waiting = suspects, suspects.count()
+    wanted, named = suspects.select("set_id").distinct(), lines.withColumn("set_id", F.xxhash64("place"))
+    texts = keep(narrow_to(named, wanted, waiting, ["set_id"]).join(wanted, "set_id", "left_semi").distinct())
+    others = texts.select(*sql(other_id="set_id", other_place="place", other_line="line"))
+    shared = r"size(array_remove(array_intersect(split(line, '\\s'), split(other_line, '\\s')), ''))"
+    is_match = F.expr(f"set_id = probe_id AND other_place < place AND {filters.is_enough(shared, 'sizes')}")
+
+    matched, met, circle = texts.select("place").limit(0), 0, FIRST_CIRCLE
     while waiting:
-        found = keep(
-            _candidates(probes, seated, filters, met, circle)
-            .join(texts.selectExpr("set_id AS earlier", "line AS other"), "earlier")
-            .join(texts, "set_id")
-            .withColumn("sets", computed_once(F.struct(*sql(own=own, other=other))))
-            .where(is_similar)
-            .select("set_id")
-            .distinct()
-        )
+        pairs = _candidates(probes, suspects, filters, met, circle).join(others, "other_id")
+        found = keep(texts.join(pairs, is_match, "left_semi").select("place"))
         matched = matched.union(found)
-        probes = keep(probes.where(f"crowd > {circle}").join(found, "set_id", "left_anti"))
+        probes = keep(probes.where(f"crowd > {circle}").join(found, F.expr("set_id = xxhash64(place)"), "left_anti"))
         waited, waiting = waiting, probes.count()
         met, circle = circle, circle * max(CIRCLE_GROWTH, waited // max(waiting, 1))
     return matched
 
 
-def later_matches(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The document `key` and `line_no`, from 0, of each line that `drop_similar_lines` removes."""
+def first_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Per document `key`, the `line_numbers`, from 0, of the lines with words that match no earlier line."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     filters = _Filters(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
     lines = _lines(documents)
-    with workspace(documents.sparkSession) as keep:
-        with workspace(documents.sparkSession) as keep_briefly:
-            hashed = keep_briefly(_hashed(lines))
-            sets, digests = keep(_distinct_sets(hashed, filters)), keep(hashed.drop("hashes"))
-        seated = keep(_seated(keep(_suspects(sets, filters))))
-        wanted = keep(seated.select("set_id", "place").distinct())
-        texts = narrow_to(lines, wanted, wanted.count(), ["place"]).distinct().join(wanted, "place").drop("place")
-        matched = _matched_sets(seated, keep(texts), filters, keep).withColumn("matched", F.lit(True))
-
-        losing = sets.join(matched, "set_id", "left").where("matched OR lines > 1")
-        verdicts = losing.selectExpr("digest", "matched", "place AS first_place")
-        judged = salted_lookup(digests, verdicts, "digest")
-        removed = judged.where("matched OR place != first_place").select("place").distinct()
-        return materialise(removed.selectExpr("struct(place.id, place.fingerprint) AS key", "place.line_no"))
+    with workspace(documents.sparkSession, _SETTINGS) as keep:
+        sets = keep(_distinct_sets(lines, keep(_rarity_table(documents)), filters))
+        matched = _matched_places(keep(_suspects(sets, filters)), lines, filters, keep)
+        places = sets.where("size > 0").selectExpr("place.*", "false AS is_matched")
+        numbers = "array_except(collect_list(line_no), collect_list(line_no) FILTER (WHERE is_matched))"
+        return materialise(
+            places.union(matched.selectExpr("place.*", "true"))
+            .repartition("fingerprint", "id")
+            .groupBy("fingerprint", "id")
+            .agg(*sql(line_numbers=numbers))
+            .selectExpr("struct(id, fingerprint) AS key", "line_numbers")
+        )
 
 
 def drop_similar_lines(documents: DataFrame, threshold: float = 0.8, keep_emptied: bool = True) -> DataFrame:
@@ -208,13 +233,15 @@ def drop_similar_lines(documents: DataFrame, threshold: float = 0.8, keep_emptie
     compared whole. A document that loses all its words is dropped unless `keep_emptied`. Other columns
     pass through, except that an integer `n_chars` is brought up to date.
     """
-    removed = later_matches(documents, threshold).groupBy("key").agg(*sql(removed="collect_list(line_no)"))
-    kept_lines = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
+    every_line = "sequence(0, size(lines) - 1)"
+    removed = rf"filter(array_except({every_line}, coalesce(line_numbers, array())), at -> lines[at] RLIKE '\\S')"
+    remaining = rf"array_join(transform(array_except({every_line}, removed), at -> lines[at]), '\n')"
     rows = (
         keyed_rows(documents)
-        .join(removed, "key", "left")
-        .withColumn("lines", computed_once(F.expr(r"if(removed IS NULL, NULL, split(row.text, '\n'))")))
-        .withColumn("shortened", computed_once(F.expr(rf"array_join({kept_lines}, '\n')")))
+        .join(first_lines(documents, threshold), "key", "left")
+        .withColumn("lines", F.expr(r"split(row.text, '\n')"))
+        .withColumn("removed", F.expr(removed))
+        .withColumn("shortened", computed_once(F.expr(f"if(size(removed) > 0, {remaining}, NULL)")))
     )
     if not keep_emptied:
         rows = rows.where(r"shortened IS NULL OR shortened RLIKE '\\S'")
