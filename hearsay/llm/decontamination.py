@@ -35,9 +35,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 _WORD_BYTES = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100)))
 _PAIRS_AT_ONCE = 1 << 18
 _CELLS_AT_ONCE = 1 << 16
-_LEAKS = (
-    f"key {KEY_TYPE}, doc_id bigint, item_id bigint, score bigint, similarity double, start bigint, end bigint"
-)
+_LEAKS = f"key {KEY_TYPE}, doc_id bigint, item_id bigint, score bigint, similarity double, start bigint, end bigint"
 
 
 @dataclass(frozen=True)
@@ -271,4 +269,5 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRul
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows, unchanged, in which `find_leaks` finds nothing."""
     leaks = find_leaks(documents, benchmark, rules).select("key")
-    return keyed_rows(documents).join(broadcast_if_few(leaks.distinct(), leaks.count()), "key", "left_anti").select("row.*")
+    leaking = broadcast_if_few(leaks.distinct(), leaks.count())
+    return keyed_rows(documents).join(leaking, "key", "left_anti").select("row.*")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearsay.functions.columns import sql
 from hearsay.llm.arrays import binary_array, cut_by_size, groups_of, list_array, offsets_of, ranges
 from hearsay.llm.corpus import document_key, readable_text
 from hearsay.llm.tokens import Encoder, read_tokenizer
@@ -142,7 +143,7 @@ def _pooled(documents: DataFrame, pool_bytes: int) -> DataFrame:
     one row, which is then dealt out once per copy.
     """
     rows = documents.select(document_key().alias("key"), F.col("doc_id").cast("bigint"), readable_text())
-    weights = rows.groupBy("key").agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes"), F.count("*").alias("n"))
+    weights = rows.groupBy("key").agg(*sql(bytes=f"sum(octet_length(text) + {_ROW_BYTES}L)", n="count(*)"))
     is_flood = F.expr(f"n > 1 AND bytes > {pool_bytes}")
     total, floods = weights.agg(F.sum("bytes"), F.count_if(is_flood)).first()
     rows = rows.withColumn("copy", F.lit(0).cast("bigint"))
@@ -182,7 +183,8 @@ def pack_sequences(
             encoder = encoder or Encoder(definition.value)
             ids, offsets = encoder.encode(pool["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-            yield from _sequences(pool, ids, offsets, list(fill_windows(np.diff(offsets).tolist(), capacity, max_slack)))
+            windows = fill_windows(np.diff(offsets).tolist(), capacity, max_slack)
+            yield from _sequences(pool, ids, offsets, list(windows))
 
     pooled = _pooled(documents, pool_bytes).repartition("pool").sortWithinPartitions("pool", "draw")
     return pooled.mapInArrow(pack, SEQUENCES)

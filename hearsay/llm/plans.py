@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ END_ID = 1
 SHARDS = 24
 HELD_OUT = "crc32(binary(string(doc_id))) % 5 <=> 1"
 
+# Independent statements in DuckDB's SQL: of `warc_round_trip`, and of the counts of `repetition_rules`.
+ARCHIVED_PAGES_SQL = (files(__package__) / "sql/archived_pages.sql").read_text("utf-8")
+REPETITION_COUNTS_SQL = (files(__package__) / "sql/repetition_counts.sql").read_text("utf-8")
+
 
 def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and the number of documents that it is linked to."""

@@ -8,7 +8,6 @@ arcs, ranking and placing are Spark SQL; only one count per virtual node leaves
 
 from __future__ import annotations
 
-import json
 import math
 from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
@@ -17,16 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearsay.operators.skew import OrderedGroups, row_number
+from hearsay.runtime import literal_rows
 
 _LEAST, _GREATEST = -(2**63), 2**63 - 1
-
-
-def _ring_table(spark: SparkSession, rows: Sequence[Sequence[int]], *columns: str) -> DataFrame:
-    """Rows of integers, a few per virtual node, as a table that is built inside the JVM."""
-    values = spark.range(1, numPartitions=1).select(
-        F.explode(F.from_json(F.lit(json.dumps(rows)), "array<array<bigint>>")).alias("cells")
-    )
-    return values.select(*(F.col("cells")[at].alias(name) for at, name in enumerate(columns)))
+_RANGES = "from_arc int, first_rank bigint, size bigint, shard int, first_slot bigint"
 
 
 def ring_nodes(spark: SparkSession, shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
@@ -48,7 +41,8 @@ def _on_arcs(rows: DataFrame, positions: Sequence[int]) -> DataFrame:
     The ring is cut into about as many equal cells as it has arcs, so this is a join on the cell.
     """
     bounds = zip([_LEAST, *(position + 1 for position in positions)], [*positions, _GREATEST])
-    arcs = _ring_table(rows.sparkSession, [(arc, *ends) for arc, ends in enumerate(bounds)], "arc", "low", "high")
+    numbered = [(arc, *ends) for arc, ends in enumerate(bounds)]
+    arcs = literal_rows(rows.sparkSession, numbered, "arc int, low bigint, high bigint")
     shift = 64 - len(positions).bit_length()
     cells = arcs.selectExpr("*", f"explode(sequence(shiftright(low, {shift}), shiftright(high, {shift}))) AS cell")
     on_arc = F.expr(f"shiftright(position, {shift}) = cell AND position BETWEEN low AND high")
@@ -84,16 +78,18 @@ def assign_shards(rows: DataFrame, key: str, shards: int, slack: float = 0.0, vi
         raise ValueError("shards and virtual nodes must be positive, and the slack must not be negative")
     spark = rows.sparkSession
     positions, owners = zip(*ring_nodes(spark, shards, virtual_nodes))
-    hashed = rows.select(F.xxhash64(key).alias("position"), F.struct("*").alias("row")).selectExpr(
+    unplaced = F.struct("*").withField("shard", F.lit(0)).withField("slot", F.lit(0))
+    hashed = rows.select(F.xxhash64(key).alias("position"), unplaced.alias("row")).selectExpr(
         "*", "xxhash64(to_json(row)) AS content", "monotonically_increasing_id() AS copy"
     )
     arcs = OrderedGroups.materialised(_on_arcs(hashed, positions), ["arc"], ["position", "content", "copy"])
     arrivals = dict(arcs.rows.groupBy("arc").count().collect())
     placements = _placements(arrivals, owners, capacities(sum(arrivals.values()), shards, slack))
-    ranges = _ring_table(spark, list(placements), "from_arc", "first_rank", "size", "shard", "first_slot")
+    # A range for each arc, and one more for each shard that fills up: safe to broadcast.
+    ranges = literal_rows(spark, list(placements), _RANGES)
 
     in_range = F.expr("arc = from_arc AND rank >= first_rank AND rank < first_rank + size")
     placed = arcs.scan(rank=row_number()).rows.join(F.broadcast(ranges), in_range)
     slot = F.expr("first_slot + rank - first_rank")
-    row = F.col("row").withField("shard", F.col("shard").cast("int")).withField("slot", slot)
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
     return placed.select(row.alias("row")).select("row.*")
