@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearsay.functions.columns import sql
-from hearsay.llm.arrays import binary_array, blocks_of, flat_values, list_array, offsets_of, run_sums
+from hearsay.llm.arrays import binary_array, blocks_of, list_array, offsets_of, run_sums
 from hearsay.llm.corpus import materialise, workspace
 from hearsay.llm.maxent import Shape, Softmax
+from hearsay.llm.maxent_training import StoredWeights, fit_weights
 from hearsay.llm.words import Words, mix
 from hearsay.operators.skew import salted_lookup
 from hearsay.runtime import task_count
@@ -34,12 +35,8 @@ from hearsay.runtime import task_count
 MAX_FREQUENT_WORDS = 1 << 21
 # Added to every word's count, and the whole count of a word that wasn't seen.
 SMOOTHING = 0.5
-# The precision of the Gaussian prior on each weight, and the most that one step changes a weight.
-PRIOR_PRECISION = 4.0
-MAX_CHANGE = 0.5
 # A training task gets enough tokens to be worth the gradient that it sends.
 TOKENS_PER_TASK = 2_500_000
-_GRADIENT_PARTS = 64
 _END = 0
 
 
@@ -100,32 +97,11 @@ def _encoded(documents: DataFrame, frequent: Broadcast, shape: Shape, steps: int
     return texts.mapInArrow(encode, "symbols binary, step int")
 
 
-def _feature_counts(sequences: DataFrame, shape: Shape, priors: np.ndarray, weights: Broadcast) -> DataFrame:
-    """Observed minus expected and expected counts of all weights, summed over the tasks in parts of the table."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        softmax = Softmax(shape, priors, weights.value)
-        observed, expected = counts = np.zeros((2, softmax.weights.size))
-        for block in blocks_of(batches, "symbols", 1 << 18):
-            softmax.add_counts(*flat_values(block["symbols"], np.uint16), observed, expected)
-        observed -= expected
-        for part, values in enumerate(np.array_split(counts, _GRADIENT_PARTS, axis=1)):
-            yield pa.record_batch({"part": [part], "counts": [values.astype(np.float32).tobytes()]})
-
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stacks = (flat_values(batch["counts"], np.float32)[0].reshape(len(batch), -1) for batch in batches)
-        total = sum(stack.sum(axis=0, dtype=np.float64) for stack in stacks)
-        yield pa.record_batch({"part": [key[0].as_py()], "counts": [total.astype(np.float32).tobytes()]})
-
-    schema = "part bigint, counts binary"
-    return sequences.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema)
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     shape: Shape
     priors: np.ndarray
-    weights: np.ndarray
+    weights: StoredWeights
     masses: np.ndarray
     # The counts of the frequent words by hash, most frequent first, and a table with those of the others.
     frequent: pd.Series
@@ -137,11 +113,9 @@ class LanguageModel:
     def train(cls, documents: DataFrame, shape: Shape = Shape(), steps: int = 8) -> LanguageModel:
         """Learn from every token of `documents`, in one pass of `steps` synchronous gradient updates.
 
-        The tasks sum the gradient of their share of a step's texts. Each weight then moves by its gradient
-        over its curvature, in which the earlier steps count too, so rare features stay near zero and steps
-        shrink as evidence grows. Steps are drawn by hash, so apart from rounding the model doesn't depend on
-        partitioning or retries. Repeated rows count each time, and a null text is just an end token.
-        Without any rows the model knows no word.
+        Texts are dealt to the steps by hash, so apart from rounding the model doesn't depend on partitioning
+        or retries. Repeated rows count each time, and a null text is just an end token. Without any rows the
+        model knows no word.
         """
         if steps < 1 or not 4 <= shape.symbols <= 1 << 16:
             raise ValueError("there must be a step, and from 4 to 65536 symbols")
@@ -153,21 +127,12 @@ class LanguageModel:
         ranked = vocabulary.where(is_frequent).toArrow().to_pandas().sort_values(["count", "word"], ascending=False)
         masses, frequent = _symbol_masses(by_ending, ranked, shape), ranked.set_index("word")["count"]
 
-        priors, weights, precision = shape.priors(masses), shape.table(), shape.table() + PRIOR_PRECISION
+        priors = shape.priors(masses)
         tasks = min(max(math.ceil(tokens / steps / TOKENS_PER_TASK), 1), task_count(spark))
         with workspace(spark) as keep:
             encoded = keep(_encoded(documents, spark.sparkContext.broadcast(frequent), shape, steps), "step")
-            for step in range(steps):
-                shared = spark.sparkContext.broadcast(weights)
-                sequences = encoded.where(f"step = {step}").select("symbols").coalesce(tasks)
-                parts = keep(_feature_counts(sequences, shape, priors, shared)).toArrow().sort_by("part")["counts"]
-                shared.unpersist()
-                if len(parts):
-                    counts = np.hstack([np.frombuffer(part.as_buffer(), np.float32).reshape(2, -1) for part in parts])
-                    gradient, curvature = counts.reshape(2, *weights.shape)
-                    change = gradient / (precision + len(shape.features) * curvature)
-                    weights += np.clip(change, -MAX_CHANGE, MAX_CHANGE)
-                    precision += curvature
+            batches = [encoded.where(f"step = {step}").select("symbols").coalesce(tasks) for step in range(steps)]
+            weights = fit_weights(batches, shape, priors)
         infrequent = vocabulary.where(~is_frequent).select("word", "count")
         return cls(shape, priors, weights, masses, frequent, infrequent, tokens, words)
 
@@ -177,12 +142,12 @@ class LanguageModel:
         `score` is the model's, and `unigram_score` that of the smoothed word counts alone. A null or empty
         text is just an end token. Repeated rows and null ids are scored like any other.
         """
-        shape = self.shape
-        model = documents.sparkSession.sparkContext.broadcast((self.priors, self.weights, self.masses, self.frequent))
+        shape, weights = self.shape, self.weights
+        model = documents.sparkSession.sparkContext.broadcast((self.priors, self.masses, self.frequent))
 
         def score_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            priors, weights, masses, frequent = model.value
-            softmax, log_masses = Softmax(shape, priors, weights), np.log10(np.maximum(masses, SMOOTHING))
+            priors, masses, frequent = model.value
+            softmax, log_masses = Softmax(shape, priors, weights.load()), np.log10(np.maximum(masses, SMOOTHING))
             log_counts = np.log10(np.append(frequent.to_numpy(), 0) + SMOOTHING)
             for block in blocks_of(batches):
                 tokens = _Tokens(block["text"], shape)
