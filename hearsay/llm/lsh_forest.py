@@ -6,320 +6,214 @@ the prefix level by level. A text stops once the links that it has probably miss
 the target recall, so texts in dense groups stop early and lonely ones go on to the shortest prefix.
 The candidates are then verified on their n-grams.
 
-Texts with the same n-grams enter the forest once. A node of any size is cut into tiles of bounded size,
-and each pair belongs to a single tile of the whole forest. Pairs exist only as bits inside a tile, which
-returns for each text its number of links and one edge towards the rest of its group.
+Texts with the same n-grams enter the forest once. The members of a crowded node are first compared with
+one central text, and those close to it form a core, whose links follow from the triangle inequality
+without any pair being looked at. What remains of a node is cut into tiles of bounded size, and each pair
+belongs to a single tile of the whole forest. Pairs exist only as bits inside a tile, which returns for
+each text its number of links and one edge towards the rest of its group.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearsay.functions.columns import sql
-from hearsay.llm.arrays import binary_array, blocks_of, flat_values, groups_of, offsets_of, run_sums
+from hearsay.llm.arrays import binary_array, blocks_of, groups_of
 from hearsay.llm.corpus import KEY_TYPE, NO_ID, Keep, document_key, keyed_rows, materialise, readable_text, workspace
-from hearsay.llm.words import ROLL, Words, mix
+from hearsay.llm.forest_tiles import TILE, Forest, propose, shingle_sets, sign, verify
 from hearsay.operators.graph import Graph, connected_components
 from hearsay.operators.lookups import broadcast_if_few, narrow_to
 from hearsay.operators.skew import salted_lookup
 
-# A tile compares two blocks of a node, each of about this many texts and n-grams at most.
-BLOCK_TEXTS = 1024
-BLOCK_SHINGLES = 1 << 19
-# A pair is not verified if its signatures agree less than the threshold implies, by so many standard deviations.
-AGREEMENT_MARGIN = 6
-_CELLS_AT_ONCE = 1 << 22
-_TILE = ("depth", "tree", "node", "low", "high")
-_TILE_TYPES = "depth int, tree int, node bigint, low bigint, high bigint"
-
-
-@dataclass(frozen=True)
-class Forest:
-    """What counts as a link, and the shape of the forest that finds them."""
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    recall: float = 0.9999
-    trees: int = 32
-    depth: int = 8
-    block_texts: int = BLOCK_TEXTS
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1 or self.miss_chance(self.threshold, 1) > 1 - self.recall:
-            raise ValueError("the threshold must lie in (0, 1], with enough trees to reach the recall")
-
-    def miss_chance(self, similarity, depth: int):
-        """The chance that texts of this similarity share a prefix of `depth` in no tree."""
-        return (1 - similarity**depth) ** self.trees
-
-    def least_depth(self) -> int:
-        """The longest prefix at which even links right at the threshold reach the recall."""
-        return max(at for at in range(1, self.depth + 1) if self.miss_chance(self.threshold, at) <= 1 - self.recall)
-
-    def prefix(self, depth: int) -> str:
-        """SQL for the start of a `signature`'s label in a `tree`. Each level takes two bytes."""
-        return f"substring(signature, tree * {2 * self.depth} + 1, {2 * min(depth, self.depth)})"
-
-
-def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of each text's distinct n-grams, and their offsets. A shorter text is one n-gram."""
-    words = Words(pc.utf8_lower(texts))
-    short = np.flatnonzero(words.counts < length)
-    whole = np.zeros(len(short), np.uint64)
-    for shift in range(length - 1):
-        goes_on = words.counts[short] > shift
-        whole[goes_on] = whole[goes_on] * ROLL + words.hashes[words.offsets[short[goes_on]] + shift]
-    sizes = np.maximum(words.counts - length + 1, 0)
-    hashes = mix(np.insert(words.ngrams(length)[0], offsets_of(sizes)[short], whole))
-    offsets = offsets_of(np.maximum(sizes, 1))
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        hashes[start:end].sort()
-    is_new = np.append(True, hashes[1:] != hashes[:-1])
-    is_new[offsets[:-1]] = True
-    return hashes[is_new], offsets_of(is_new)[offsets]
-
-
-def _signatures(texts: DataFrame, forest: Forest) -> DataFrame:
-    """Each text's `key`, and the `digest`, `size` and MinHash `signature` of its set of n-grams."""
-    factors = mix(np.arange(forest.trees * forest.depth)).astype(np.uint32) | 1
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches):
-            shingles, offsets = shingle_sets(block["text"], forest.shingle_words)
-            odd = shingles.astype(np.uint32) | 1
-            permuted = np.empty_like(odd)
-            least = [np.minimum.reduceat(np.multiply(odd, factor, permuted), offsets[:-1]) for factor in factors]
-            labels = (np.column_stack(least) >> 1).astype(np.uint16)
-            digests = np.column_stack([run_sums(half.view(np.int64), offsets) for half in (shingles, mix(shingles))])
-            yield pa.record_batch(
-                {"key": block["key"], "digest": _cells(digests), "size": np.diff(offsets), "signature": _cells(labels)}
-            )
+_PROPOSALS = (
+    "depth int, tree int, node bigint, low bigint, high bigint,"
+    " member bigint, seat bigint, partners binary, found double, doubt double"
+)
+# The party of all members that have stopped searching.
+_SETTLED = -1
+
+
+def _signed(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
+    for block in blocks_of(batches):
+        yield pa.record_batch({"key": block["key"], **sign(block["text"], forest)})
+
+
+def _shingled(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
+    for block in blocks_of(batches):
+        shingles, offsets = shingle_sets(block["text"], forest.shingle_words)
+        yield block.drop_columns("text").append_column("shingles", binary_array(offsets, shingles))
+
+
+def _per_tile(rows: DataFrame, order: str, work: Callable[..., pa.RecordBatch | None], schema: str) -> DataFrame:
+    """Apply `work` to the rows of each tile, sorted by `order`. Most tiles are tiny, so results go out in lots."""
 
-    return texts.mapInArrow(sign, f"key {KEY_TYPE}, digest binary, size bigint, signature binary")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (result for result in map(work, groups_of(batches, *TILE)) if result is not None)
+        while lot := list(islice(results, 128)):
+            yield pa.concat_batches(lot)
+
+    return rows.repartition(*TILE).sortWithinPartitions("node", *TILE, F.expr(order)).mapInArrow(run, schema)
 
 
-def _cells(matrix: np.ndarray) -> pa.BinaryArray:
-    return binary_array(np.arange(len(matrix) + 1) * matrix.shape[1], matrix)
+def _in_trees(members: DataFrame, forest: Forest, depth: int) -> DataFrame:
+    """Each member once per `tree` of its `trees`, with its `node` at `depth`."""
+    node = F.expr(f"xxhash64(tree, {forest.prefix(depth)})")
+    return members.withColumn("tree", F.explode("trees")).withColumn("node", node)
 
 
 def _accompanied(sets: DataFrame, forest: Forest) -> DataFrame:
-    """The sets that aren't alone at the shortest prefix, with the `trees` in which they aren't."""
-    entries = sets.selectExpr("member", "signature", f"explode(sequence(0, {forest.trees - 1})) AS tree").selectExpr(
-        "member", "tree", f"xxhash64(tree, {forest.prefix(forest.least_depth())}) AS node"
-    )
+    """The sets that aren't alone at the shortest prefix, the `trees` where they aren't, and their `crowd` there."""
+    everywhere = sets.withColumn("trees", F.expr(f"sequence(0, {forest.trees - 1})"))
+    entries = _in_trees(everywhere, forest, forest.least_depth()).select("member", "tree", "node")
     shared = entries.groupBy("node").count().where("count > 1")
-    trees = entries.join(shared, "node", "left_semi").groupBy("member").agg(*sql(trees="collect_list(tree)"))
-    return sets.join(trees, "member")
+    company = sql(trees="collect_list(tree)", crowd=f"sum(if(count > {forest.block_texts}, count, 0))")
+    found = salted_lookup(entries, shared, "node").where("count > 1").groupBy("member").agg(*company)
+    return sets.select("member", "signature", *sql(weight=forest.weight())).join(found, "member")
 
 
 def _tiles(members: DataFrame, forest: Forest, depth: int) -> DataFrame:
-    """Each member in each of its tiles, for the nodes at `depth` that branch and hold a `searching` member.
+    """Each member in each of its tiles, for the nodes at `depth` that branch.
 
-    A node's searching members fill its first blocks and the others the rest, which needn't meet each other.
+    The members of a core needn't meet each other, nor need those that aren't `searching`. A node's largest
+    such party fills its last blocks, which only meet the others.
     """
     child = "member" if depth == forest.depth else f"xxhash64({forest.prefix(depth + 1)})"
-    entries = members.withColumn("tree", F.explode("trees")).select(
-        "member",
-        "tree",
-        "searching",
-        *sql(
-            node=f"xxhash64(tree, {forest.prefix(depth)})",
-            child=child,
-            weight=f"least(greatest(size, {BLOCK_SHINGLES // forest.block_texts}), {BLOCK_SHINGLES})",
-        ),
+    places = sql(party=f"if(searching, core, {_SETTLED})", child=child)
+    entries = _in_trees(members, forest, depth).select("member", "tree", "node", "weight", *places)
+    passive_weight = "max(if(party IS NULL, 0, weight))"
+    nodes = (
+        entries.groupBy("node", "party")
+        .agg(*sql(weight="sum(weight)", first_child="min(child)", last_child="max(child)"))
+        .groupBy("node")
+        .agg(
+            *sql(
+                passive_party="max_by(party, weight) FILTER (WHERE party IS NOT NULL)",
+                active=f"ceil((sum(weight) - {passive_weight}) / {forest.block_shingles})",
+                passive=f"ceil({passive_weight} / {forest.block_shingles})",
+                branches="min(first_child) != max(last_child)",
+            )
+        )
     )
-    blocks = {
-        name: f"ceil(sum(if({condition}, weight, 0)) / {BLOCK_SHINGLES})"
-        for name, condition in (("active", "searching"), ("passive", "NOT searching"))
-    }
-    nodes = entries.groupBy("node").agg(*sql(**blocks, branches="min(child) != max(child)"))
-    draw = "xxhash64(member, tree)"
+    is_passive, draw = "party = passive_party", "xxhash64(member, tree)"
     return (
         salted_lookup(entries.drop("child", "weight"), nodes.where("branches AND active > 0"), "node")
         .where("branches")
-        .withColumn("block", F.expr(f"if(searching, pmod({draw}, active), active + pmod({draw}, passive))"))
-        .withColumn("other", F.expr("explode(sequence(0L, active + if(searching, passive, 0) - 1))"))
+        .withColumn("block", F.expr(f"if({is_passive}, active + pmod({draw}, passive), pmod({draw}, active))"))
+        .withColumn("other", F.expr(f"explode(sequence(0L, active + if({is_passive}, 0, passive) - 1))"))
         .select("member", "tree", "node", "block", *sql(low="least(block, other)", high="greatest(block, other)"))
-        .join(members.select("member", "signature"), "member")
+        .join(members.select("member", "signature", *sql(core="coalesce(core, member)")), "member")
         .withColumn("depth", F.lit(depth))
     )
 
 
-def _new_pairs(labels: np.ndarray, tree: int, depth: int, meeting: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of the `meeting` pairs, those whose longest shared prefix is `depth` and lies in no earlier tree.
-
-    The rows are in the order of this tree, so each child of the node is a run of them.
-    """
-    if depth < labels.shape[2]:
-        child = offsets_of(labels[1:, tree, depth] != labels[:-1, tree, depth])
-        meeting = meeting & (child[:, None] != child)
-    left, right = np.nonzero(meeting)
-    prefixes = np.cumsum(labels * mix(np.arange(labels.shape[2])), axis=2)
-    elsewhere = np.hstack([prefixes[:, :tree, depth - 1], *prefixes[:, tree + 1 :, depth : depth + 1].transpose(2, 0, 1)])
-    # Similar texts share most trees, so a few trees at a time leave few pairs for the rest.
-    step = elsewhere.shape[1] if len(left) < 1024 else 1
-    for start in range(0, elsewhere.shape[1], max(step, 1)):
-        some = elsewhere[:, start : start + step]
-        apart = (some[left] != some[right]).all(axis=1)
-        left, right = left[apart], right[apart]
-    return left, right
-
-
-def _propose(tile: pa.RecordBatch, forest: Forest, depth: int) -> pa.RecordBatch | None:
-    """The members of a tile that have candidates in it, with their `seat` and a bit for each partner's seat.
-
-    `found` counts a member's likely links. `doubt` weighs them by how easily such a link is missed,
-    compared with one right at the threshold.
-    """
-    signatures = flat_values(tile["signature"], np.uint16)[0].reshape(len(tile), -1)
-    block, seats = tile["block"].to_numpy(), np.arange(len(tile))
-    order = seats if tile["low"][0] == tile["high"][0] else block
-    labels = signatures.reshape(len(tile), forest.trees, forest.depth)
-    left, right = _new_pairs(labels, tile["tree"][0].as_py(), depth, order[:, None] < order)
-    if not len(left):
-        return None
-
-    hashes, threshold = signatures.shape[1], forest.threshold
-    agreement = np.empty(len(left))
-    for start in range(0, len(left), _CELLS_AT_ONCE // hashes):
-        some = slice(start, start + _CELLS_AT_ONCE // hashes)
-        agreement[some] = (signatures[left[some]] == signatures[right[some]]).sum(axis=1, dtype=np.uint32) / hashes
-    plausible = agreement >= threshold - AGREEMENT_MARGIN * math.sqrt(threshold * (1 - threshold) / hashes)
-    if not plausible.any():
-        return None
-
-    involved, ends = np.unique(np.append(left[plausible], right[plausible]), return_inverse=True)
-    partners = np.zeros((len(involved), len(involved)), bool)
-    partners[tuple(ends.reshape(2, -1))] = True
-    agreement = np.tile(agreement[plausible], 2)
-    likely = agreement >= threshold
-    doubt = forest.miss_chance(agreement, depth) / max(forest.miss_chance(threshold, depth), 1e-300)
-    rows = tile.select([*_TILE, "member"]).take(involved)
-    added = {
-        "seat": seats[: len(involved)],
-        "partners": _cells(np.packbits(partners, axis=1)),
-        "found": np.bincount(ends, likely),
-        "doubt": np.bincount(ends, doubt * likely),
-    }
-    return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
-
-
-def _per_tile(rows: DataFrame, order: str, work, schema: str) -> DataFrame:
-    """Apply `work` to the rows of each tile, sorted by `order`. Most tiles are tiny, so results go out in lots."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (result for result in map(work, groups_of(batches, *_TILE)) if result is not None)
-        while lot := list(islice(results, 128)):
-            yield pa.concat_batches(lot)
+class _Join:
+    """The steps of one run, and the tables that they share."""
 
-    return rows.repartition(*_TILE).sortWithinPartitions("node", *_TILE, F.expr(order)).mapInArrow(run, schema)
+    def __init__(self, documents: DataFrame, forest: Forest, keep: Keep):
+        self._forest, self._keep = forest, keep
+        self._texts = documents.select(document_key().alias("key"), readable_text())
+        schema = f"key {KEY_TYPE}, digest binary, size bigint, signature binary"
+        self._rows = keep(self._texts.mapInArrow(partial(_signed, forest=forest), schema))
+        described = sql(key="min(key)", copies="count(*)", size="min(size)", signature="min(signature)")
+        distinct = self._rows.groupBy("digest").agg(*described)
+        self._sets = keep(distinct.withColumn("member", F.monotonically_increasing_id()))
+        self._accompanied = keep(_accompanied(self._sets, forest))
+
+    def verified(self, proposals: DataFrame, threshold: Fraction) -> DataFrame:
+        """`verify` for every tile. Only texts that have a candidate are turned into n-grams again."""
+        members = proposals.select("member").distinct()
+        wanted = self._keep(self._sets.select("member", "key", "copies").join(members, "member"))
+        found = narrow_to(self._texts, wanted, wanted.count(), ["key"]).dropDuplicates(["key"]).join(wanted, "key")
+        shingled = found.select("member", "copies", "text").mapInArrow(
+            partial(_shingled, forest=self._forest), "member bigint, copies bigint, shingles binary"
+        )
+        tiles, schema = proposals.join(self._keep(shingled), "member"), "member bigint, leader bigint, links bigint"
+        return self._keep(_per_tile(tiles, "seat", partial(verify, threshold=threshold), schema))
+
+    def cores(self, closeness: Fraction) -> DataFrame:
+        """The members with at least this similarity to the centre of their `core`, and their `links` within it.
+
+        A member's centre is the one with most company among all that share a node with it.
+        """
+        forest, keep, crowded = self._forest, self._keep, self._accompanied.where("crowd > 0")
+        if crowded.isEmpty():
+            return crowded.limit(0).select("member", *sql(core="member", found="0D", links="0L"))
+        entries = _in_trees(crowded, forest, forest.least_depth()).select("member", "weight", "crowd", "node")
+        centres = entries.groupBy("node").agg(*sql(centre="max(struct(crowd, member))"))
+        nearby = salted_lookup(entries, centres, "node").groupBy("member", "weight")
+        chosen = keep(nearby.agg(*sql(node="max(centre).member")))
+        followers = keep(chosen.join(chosen.selectExpr("node AS member").distinct(), "member", "left_anti"))
+
+        # Each tile has the centre in the first seat, and it is the only partner of a block of its followers.
+        blocks = followers.groupBy("node").agg(*sql(blocks=f"ceil(sum(weight) / {forest.block_shingles})"))
+        first = sql(member="node", low="explode(sequence(0L, blocks - 1))", seat="0", partners="X'00'")
+        others = sql(member="member", low="pmod(xxhash64(member), blocks)", seat="1", partners="X'80'")
+        seated = blocks.select("node", *first).union(salted_lookup(followers, blocks, "node").select("node", *others))
+        close = self.verified(keep(seated.select("*", *sql(depth="0", tree="0", high="low"))), closeness)
+
+        inside = close.selectExpr("member", "leader AS core").distinct().join(self._sets, "member")
+        inside = keep(inside.select("member", "core", "copies"))
+        sizes = inside.groupBy("core").agg(*sql(members="count(*)", documents="sum(copies)"))
+        within = sql(found="double(members - 1)", links="documents - copies")
+        return keep(salted_lookup(inside, sizes, "core").select("member", "core", *within))
+
+    def search(self, cores: DataFrame) -> DataFrame:
+        """The proposals of all tiles, with prefixes shortened for each member until it reaches the recall.
+
+        Every member is assumed to have one more link right at the threshold, so that having found nothing
+        is never a reason to stop.
+        """
+        forest, levels = self._forest, []
+        members = self._accompanied.join(cores.select("member", "core"), "member", "left")
+        members = members.withColumn("searching", F.lit(True))
+        tallies = cores.select("member", "found", *sql(doubt="0D"))
+        for depth in range(forest.depth, forest.least_depth() - 1, -1):
+            if levels:
+                tallies = tallies.union(levels[-1].select(*tallies.columns))
+                missed = f"{forest.miss_chance(forest.threshold, depth + 1)}D * (sum(doubt) + 1)"
+                wants_more = sql(searching=f"{missed} > {1 - forest.recall}D * (sum(found) + 1)")
+                verdicts = tallies.groupBy("member").agg(*wants_more)
+                members = members.drop("searching").join(verdicts, "member", "left").fillna({"searching": True})
+            members = self._keep(members)
+            tiles, label = _tiles(members, forest, depth), forest.prefix(forest.depth)
+            levels.append(self._keep(_per_tile(tiles, label, partial(propose, forest=forest), _PROPOSALS)))
+        return reduce(DataFrame.union, levels).drop("found", "doubt")
+
+    def classes(self, linked: DataFrame) -> DataFrame:
+        """For each row: its `key`, the least key of its class as `first`, and `n_links`."""
+        both_ways = "inline(array(struct(member AS node, leader AS target), struct(leader AS node, member AS target)))"
+        components = connected_components(Graph(linked.where("member != leader").selectExpr(both_ways).distinct()))
+        grouped = self._keep(
+            self._sets.join(components.selectExpr("node AS member", "component"), "member", "left")
+            .join(linked.groupBy("member").agg(*sql(links="sum(links)")), "member", "left")
+            .select("digest", "key", *sql(class_no="nvl(component, member)", n_links="copies - 1 + nvl(links, 0)"))
+            .where("n_links > 0")
+        )
+        firsts = grouped.groupBy("class_no").agg(*sql(first="min(key)"))
+        named = salted_lookup(grouped.drop("key"), firsts, "class_no")
+        rows = salted_lookup(self._rows.select("digest", "key"), named, "digest")
+        return rows.select("key", *sql(first="coalesce(first, key)", n_links="coalesce(n_links, 0)"))
 
 
-def _search(accompanied: DataFrame, forest: Forest, keep: Keep) -> DataFrame:
-    """The proposals of all tiles, with prefixes shortened for each member until it reaches the recall.
+def _classes(documents: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
+    """`_Join.classes`. Unless links are to be counted, `n_links` only tells whether a row has any.
 
-    Every member is assumed to have one more link right at the threshold, so that having found nothing is
-    never a reason to stop.
+    Two texts within half the allowed distance of a centre are linked. For the classes alone it is enough
+    that each is linked to the centre.
     """
-    schema = f"{_TILE_TYPES}, member bigint, seat bigint, partners binary, found double, doubt double"
-    levels, members = [], accompanied.withColumn("searching", F.lit(True))
-    for depth in range(forest.depth, forest.least_depth() - 1, -1):
-        if levels:
-            missed = f"{forest.miss_chance(forest.threshold, depth + 1)}D * (sum(doubt) + 1)"
-            wants_more = sql(searching=f"{missed} > {1 - forest.recall}D * (sum(found) + 1)")
-            verdicts = reduce(DataFrame.union, levels).groupBy("member").agg(*wants_more)
-            members = keep(accompanied.join(verdicts, "member", "left").fillna({"searching": True}))
-        tiles, label = _tiles(members, forest, depth), forest.prefix(forest.depth)
-        levels.append(keep(_per_tile(tiles, label, lambda tile, depth=depth: _propose(tile, forest, depth), schema)))
-    return reduce(DataFrame.union, levels).drop("found", "doubt")
-
-
-def _overlaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The number of n-grams that each two different sets share, as a product of incidence matrices."""
-    count = len(offsets) - 1
-    order = np.argsort(shingles)
-    again = np.diff(shingles[order]) == 0
-    is_later = np.append(False, again)
-    is_shared = is_later | np.append(again, False)
-    owners = np.repeat(np.arange(count), np.diff(offsets))[order[is_shared]]
-    columns = np.cumsum(~is_later[is_shared]) - 1
-    overlaps, width = np.zeros((count, count), np.int32), _CELLS_AT_ONCE // count
-    for first in range(0, columns[-1] + 1 if len(columns) else 0, width):
-        some = slice(*np.searchsorted(columns, [first, first + width]))
-        incidence = np.zeros((count, columns[some][-1] - first + 1), np.float32)
-        incidence[owners[some], columns[some] - first] = 1
-        overlaps += (incidence @ incidence.T).astype(np.int32)
-    return overlaps
-
-
-def _verify(tile: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch | None:
-    """The linked members of a tile, with their number of `links` to documents and a `leader` that they connect to."""
-    shingles, offsets = flat_values(tile["shingles"], np.uint64)
-    left, right = np.nonzero(np.unpackbits(flat_values(tile["partners"])[0].reshape(len(tile), -1), axis=1))
-    shared, sizes = _overlaps(shingles, offsets)[left, right].astype(np.int64), np.diff(offsets)
-    linked = shared * threshold.denominator >= (sizes[left] + sizes[right] - shared) * threshold.numerator
-    if not linked.any():
-        return None
-
-    ends, others = np.append(left[linked], right[linked]), np.append(right[linked], left[linked])
-    links = np.bincount(ends, tile["copies"].to_numpy()[others]).astype(np.int64)
-    leaders = np.arange(len(tile))
-    while (leaders[ends] != leaders[others]).any():
-        np.minimum.at(leaders, leaders[ends], leaders[others])
-        leaders = leaders[leaders]
-    seats = np.flatnonzero(links)
-    keys = tile["key"]
-    return pa.record_batch({"key": keys.take(seats), "leader": keys.take(leaders[seats]), "links": links[seats]})
-
-
-def _verified(proposals: DataFrame, sets: DataFrame, texts: DataFrame, forest: Forest, keep: Keep) -> DataFrame:
-    """`_verify` for every tile. Only texts that have a candidate are turned into n-grams again."""
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches):
-            shingles, offsets = shingle_sets(block["text"], forest.shingle_words)
-            yield block.drop_columns("text").append_column("shingles", binary_array(offsets, shingles))
-
-    wanted = keep(sets.select("member", "key", "copies").join(proposals.select("member").distinct(), "member"))
-    found = narrow_to(texts, wanted, wanted.count(), ["key"]).dropDuplicates(["key"]).join(wanted, "key")
-    shingled = found.mapInArrow(shingle, f"key {KEY_TYPE}, member bigint, copies bigint, shingles binary")
     threshold = Fraction(forest.threshold).limit_denominator(10**6)
-    schema = f"key {KEY_TYPE}, leader {KEY_TYPE}, links bigint"
-    return _per_tile(proposals.join(keep(shingled), "member"), "seat", lambda tile: _verify(tile, threshold), schema)
-
-
-def _classes(documents: DataFrame, forest: Forest) -> DataFrame:
-    """For each row: its `key`, the least key of its class as `first`, and its number of links."""
-    texts = documents.select(document_key().alias("key"), readable_text())
     with workspace(documents.sparkSession) as keep:
-        signed = keep(_signatures(texts, forest))
-        described = sql(key="min(key)", copies="count(*)", size="min(size)", signature="min(signature)")
-        sets = keep(signed.groupBy("digest").agg(*described).withColumn("member", F.monotonically_increasing_id()))
-        proposals = _search(keep(_accompanied(sets.select("member", "size", "signature"), forest)), forest, keep)
-        linked = keep(_verified(proposals, sets, texts, forest, keep))
-
-        both_ways = "inline(array(struct(key AS node, leader AS target), struct(leader AS node, key AS target)))"
-        components = connected_components(Graph(linked.where("key != leader").selectExpr(both_ways).distinct()))
-        grouped = (
-            sets.select("digest", "key", "copies")
-            .join(components.selectExpr("node AS key", "component"), "key", "left")
-            .join(linked.groupBy("key").agg(*sql(links="sum(links)")), "key", "left")
-            .select("digest", *sql(first="coalesce(component, key)", n_links="copies - 1 + coalesce(links, 0)"))
-            .where("n_links > 0")
-        )
-        rows = salted_lookup(signed.select("digest", "key"), grouped, "digest")
-        return materialise(rows.select("key", *sql(first="coalesce(first, key)", n_links="coalesce(n_links, 0)")))
+        join = _Join(documents, forest, keep)
+        cores = join.cores((1 + threshold) / 2 if count_links else threshold)
+        linked = join.verified(join.search(cores), threshold)
+        return materialise(join.classes(linked.union(cores.select("member", "core", "links"))))
 
 
 def jaccard_classes(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -332,7 +226,7 @@ def jaccard_classes(documents: DataFrame, forest: Forest = Forest()) -> DataFram
     Repeated rows are copies too, and each gets a row. Texts of any length are compared whole.
     """
     ids = sql(doc_id=f"nullif(key.id, {NO_ID}L)", class_id=f"nullif(first.id, {NO_ID}L)")
-    return _classes(documents, forest).select(*ids, "n_links")
+    return _classes(documents, forest, count_links=True).select(*ids, "n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -341,7 +235,7 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
     Among rows that share that id a hash of the text decides, and among those that share the text too, the
     other columns.
     """
-    counted = _classes(documents, forest).where("n_links > 0").groupBy("key", "first").count()
+    counted = _classes(documents, forest, count_links=False).where("n_links > 0").groupBy("key", "first").count()
     affected = materialise(counted.where("key != first OR count > 1").selectExpr("key", "key = first AS stays"))
     rows, repeated = keyed_rows(documents), affected.where("stays")
     kept = rows.join(broadcast_if_few(affected, affected.count()), "key", "left_anti")
