@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,15 +24,13 @@ from hearsay.operators.lookups import narrow_to
 from hearsay.operators.skew import Lanes
 from hearsay.runtime import with_settings
 
-# Word frequencies are counted in this many hashed slots. Every task gets one byte for each.
+# Word frequencies are counted in this many hashed slots. Every task gets four bytes for each.
 RARITY_SLOTS = 1 << 20
 FIRST_CIRCLE = 4
 CIRCLE_GROWTH = 32
 LANE_SEATS = 1024
-# The ends of the quarters of the range of hashes. Each quarter of a set is folded into 64 bits of parity.
-_QUARTER_ENDS = (-(2**62), 0, 2**62, 2**63 - 1)
-# Each word of a set's bitmap: the quarters that it combines, and the least set size that has it.
-_BITMAPS = {"bits0": ((0, 1, 2, 3), 0), "bits1": ((1, 3), 48), "bits2": ((2, 3), 128), "bits3": ((3,), 128)}
+# Each 64-bit word of a set's bitmap: the hash bits of the tokens that it covers, and the least set size that has it.
+_BITMAPS = {"bits0": (0, 0), "bits1": (64, 56), "bits2": (128, 144), "bits3": (192, 144)}
 # In the order of the table, so that both sides of the self-join have one plan and share their shuffle.
 _ENTRY = ("set_id", "id", "size", *_BITMAPS)
 # The tables are mostly hashes, which no dictionary shortens. The passes share their compiled code, and a
@@ -52,7 +49,7 @@ _COUNTING_SETTINGS = {
 
 @dataclass(frozen=True)
 class _Filters:
-    """What a Jaccard similarity of `above / below` implies, as SQL in whole numbers, for entries `a` and `b`."""
+    """What a Jaccard similarity of `above / below` implies, as SQL without rounding, for entries `a` and `b`."""
 
     above: int
     below: int
@@ -96,47 +93,50 @@ def _lines(documents: DataFrame) -> DataFrame:
     return numbered.selectExpr("struct(key.id, key.fingerprint, line_no) AS place", "line")
 
 
-def _rarity_table(documents: DataFrame) -> DataFrame:
-    """One array with the logarithm of each slot's number of words, between spaces, in the whole corpus.
+def _hashed(lines: DataFrame) -> DataFrame:
+    """Each line's `place`, its digest as `high` and `low`, and one of the 24-bit `hashes` for each distinct word.
+
+    Two words may share such a short hash. That can only make lines seem more alike to the filters.
+    """
+    distinct = f"array_remove(array_distinct(transform({_words('line')}, word -> xxhash64(word))), xxhash64(''))"
+    described = lines.select("place", *sql(high="xxhash64(line)", low="hash(line)", hashes=distinct))
+    shortened = sql(size="size(hashes)", hashes="transform(hashes, hash -> int(shiftrightunsigned(hash, 40)))")
+    return described.select("place", "high", "low", *shortened)
+
+
+def _rarity_table(hashed: DataFrame) -> DataFrame:
+    """One array with the logarithm of each slot's number of lines in the whole corpus, above a hash's 24 bits.
 
     A word that shares its slot seems more common than it is, which costs candidates but never matches.
     """
-    words = documents.selectExpr("explode(split(text, ' ')) AS word")
-    slots = words.selectExpr(f"int(xxhash64(word) & {RARITY_SLOTS - 1}) AS slot")
-    every_slot = documents.sparkSession.range(RARITY_SLOTS, numPartitions=1).selectExpr("int(id)")
+    slots = hashed.selectExpr("explode(hashes) AS hash").selectExpr(f"hash & {RARITY_SLOTS - 1} AS slot")
+    every_slot = hashed.sparkSession.range(RARITY_SLOTS, numPartitions=1).selectExpr("int(id)")
     counts = slots.union(every_slot).groupBy("slot").count()
     packed = counts.selectExpr("int(slot * 128 + least(floor(4 * log2(count)), 127)) AS packed")
-    table = packed.select(*sql(rarity="transform(sort_array(collect_list(packed)), packed -> tinyint(packed & 127))"))
-    return with_settings(table, _COUNTING_SETTINGS)
+    by_slot = "transform(sort_array(collect_list(packed)), packed -> shiftleft(packed & 127, 24))"
+    return with_settings(packed.select(*sql(rarity=by_slot)), _COUNTING_SETTINGS)
 
 
-def _distinct_sets(lines: DataFrame, rarity: DataFrame, filters: _Filters) -> DataFrame:
-    """Each set of words once: the `place` of its first line, its hash as `set_id`, and what the filters need.
+def _distinct_sets(hashed: DataFrame, rarity: DataFrame, filters: _Filters) -> DataFrame:
+    """Each line with words once: its first `place`, the hash of that as `set_id`, and what the filters need.
 
-    Lambdas are interpreted, so they do as little as they can: the quarters are found by sorting their ends
-    in among the hashes. A token is a word's hash under its rarity, so sorting tokens puts the rare words first.
+    A token is a word's hash under its rarity, so sorting tokens puts the rare words first.
     """
-    hashes = f"array_remove(array_distinct(transform({_words('line')}, word -> xxhash64(word))), xxhash64(''))"
-    marked = f"sort_array(concat(hashes, array({', '.join(f'{end}L' for end in _QUARTER_ENDS)})))"
-    marks = ["0", *(f"int(array_position(marked, {end}L))" for end in _QUARTER_ENDS)]
-    parity = "0L, (bits, hash) -> bits ^ shiftleft(1L, int(hash & 63))"
-    quarters = {
-        f"quarter{number}": f"aggregate(slice(marked, {before} + 1, {after} - {before} - 1), {parity})"
-        for number, (before, after) in enumerate(pairwise(marks))
-    }
-    token = f"coalesce(shiftrightunsigned(hash, 8) + rarity[hash & {RARITY_SLOTS - 1}] * {2**56}L, 0)"
-    prefix = f"slice(sort_array(transform(hashes, hash -> {token})), 1, {filters.prefix_length('size(hashes)')})"
-    bitmap = {
-        name: f"if(size >= {least_size}, {' ^ '.join(f'quarter{number}' for number in numbers)}, NULL)"
-        for name, (numbers, least_size) in _BITMAPS.items()
-    }
+    tokens = f"sort_array(transform(hashes, hash -> coalesce(hash | rarity[hash & {RARITY_SLOTS - 1}], 0)))"
+
+    def bitmap(covered: int, least_size: int) -> str:
+        chosen = f"filter(tokens, token -> token & {covered} = {covered})" if covered else "tokens"
+        parity = f"aggregate({chosen}, 0L, (bits, token) -> bits ^ shiftleft(1L, token))"
+        return f"if(size >= {least_size}, {parity}, NULL)"
+
+    bitmaps = {name: bitmap(*layout) for name, layout in _BITMAPS.items()}
+    described = F.struct("place", "size", *sql(**bitmaps, prefix=f"slice(tokens, 1, {filters.prefix_length('size')})"))
     return (
-        lines.select("place", *sql(hashes=hashes))
+        hashed.where("size > 0")
         # A lambda can't hold a subquery. Spark moves this one in from the step before, instead of copying it per row.
-        .select("*", rarity.scalar().alias("rarity"), *sql(size="size(hashes)", marked=marked))
-        .select("place", "size", "marked", *sql(prefix=prefix))
-        .select("place", "size", "prefix", *sql(high="xxhash64(marked)", low="hash(marked)", **quarters))
-        .select("high", "low", F.struct("place", "size", *sql(**bitmap), "prefix").alias("described"))
+        .withColumn("rarity", rarity.scalar())
+        .select("place", "size", "high", "low", *sql(tokens=tokens))
+        .select("high", "low", described.alias("described"))
         .groupBy("high", "low")
         .agg(*sql(first="min(described)"))
         .selectExpr("xxhash64(first.place) AS set_id", "first.place.id", "first.*")
@@ -148,7 +148,7 @@ def _suspects(sets: DataFrame, filters: _Filters) -> DataFrame:
 
     Each has a `seat` among its token's `crowd` of suspects. A set has much the same neighbours at every token.
     """
-    entries = sets.selectExpr(*_ENTRY, "posexplode(prefix) AS (position, token)").withColumn("token", F.hash("token"))
+    entries = sets.selectExpr(*_ENTRY, "posexplode(prefix) AS (position, token)")
     is_hot = Lanes.of(entries, "token").count > 1
     hot, others, is_early = entries.where(is_hot), entries.where(~is_hot), F.expr(filters.is_early())
 
@@ -210,9 +210,11 @@ def first_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     filters = _Filters(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
     lines = _lines(documents)
     with workspace(documents.sparkSession, _SETTINGS) as keep:
-        sets = keep(_distinct_sets(lines, keep(_rarity_table(documents)), filters))
+        with workspace(documents.sparkSession, _SETTINGS) as keep_briefly:
+            hashed = keep_briefly(_hashed(lines))
+            sets = keep(_distinct_sets(hashed, keep_briefly(_rarity_table(hashed)), filters))
         matched = _matched_places(keep(_suspects(sets, filters)), lines, filters, keep)
-        places = sets.where("size > 0").selectExpr("place.*", "false AS is_matched")
+        places = sets.selectExpr("place.*", "false AS is_matched")
         numbers = "array_except(collect_list(line_no), collect_list(line_no) FILTER (WHERE is_matched))"
         return materialise(
             places.union(matched.selectExpr("place.*", "true"))
