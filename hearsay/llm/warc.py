@@ -31,13 +31,13 @@ from hearsay.functions.columns import sql
 from hearsay.llm.corpus import NO_ID, Keep, materialise, workspace
 from hearsay.operators.lookups import broadcast_if_few
 from hearsay.operators.skew import salted_lookup
-from hearsay.runtime import write_table
+from hearsay.runtime import task_count, write_table
 from hearsay.storage import Folder, create_file, move_file, resolve
 
 FRAME_BYTES = 256 << 10
 BUNDLE_BYTES = 64 << 20
 MIN_REVISIT_BYTES = 100
-_FRAMES_PER_READ = 32
+_FRAMES_PER_READ = 8
 _BATCH_BYTES = 4 << 20
 
 # The seekable format: a skippable frame with each frame's two sizes, then their number, flags and a mark.
@@ -232,9 +232,10 @@ class WarcArchive:
         entries = self.index()
         if record_ids is not None:
             entries = entries.join(record_ids.select("record_id"), "record_id", "left_semi")
+        # The number of tasks is given, or Spark would size them by the entries and not by the records behind them.
         return (
             entries.select("bundle", "frame", "offset", "length")
-            .repartition("bundle", F.expr(f"frame div {_FRAMES_PER_READ}"))
+            .repartition(task_count(self._spark), "bundle", F.expr(f"frame div {_FRAMES_PER_READ}"))
             .sortWithinPartitions("bundle", "frame", "offset")
             .mapInArrow(fetch, from_arrow_schema(RECORDS))
         )
