@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,17 +68,38 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def brief_checkpoint(rows: DataFrame) -> Iterator[DataFrame]:
+    """A `checkpoint` whose files are released at the end of the block, not at some later garbage collection."""
+    kept = checkpoint(rows)
+    try:
+        yield kept
+    finally:
+        cleaner = rows.sparkSession.sparkContext._jsc.sc().cleaner()
+        if cleaner.isDefined():
+            cleaner.get().doCleanCheckpoint(kept._jdf.queryExecution().analyzed().rdd().id())
+
+
 def _moved(rows: DataFrame, java_session: Any) -> DataFrame:
     dataset = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.classic.Dataset")
     return DataFrame(dataset.ofRows(java_session, rows._jdf.queryExecution().analyzed()), rows.sparkSession)
 
 
+@lru_cache(maxsize=32)
+def _session_copy(java_session: Any, _its_settings: str, changes: frozenset[tuple[str, str]]) -> Any:
+    copy = java_session.cloneSession()
+    for key, value in changes:
+        copy.conf().set(key, value)
+    return copy
+
+
 def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same rows in a copy of their session that has `settings`, so that no other job is affected."""
-    session = rows._jdf.sparkSession().cloneSession()
-    for key, value in settings.items():
-        session.conf().set(key, value)
-    return _moved(rows, session)
+    """The same rows in a copy of their session that has `settings`, so that no other job is affected.
+
+    Executors compile code anew for every session, so a copy is reused until the original's settings change.
+    """
+    session = rows._jdf.sparkSession()
+    return _moved(rows, _session_copy(session, session.conf().getAll().toString(), frozenset(settings.items())))
 
 
 def checkpoint_measuring(
