@@ -259,6 +259,13 @@ def location_stats(tracked: DataFrame, files: DataFrame, bucket_objects: DataFra
     )
 
 
+def syncer_status(reports: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each process's latest summary, beside the `local_files` and `remote_files` that `location_stats` finds now."""
+    counts = locations.select(F.struct("local_files", "remote_files")).scalar()
+    latest = latest_reports(reports)
+    return latest.withColumn("counts", counts).select(*latest.columns, "counts.*")
+
+
 def _dated(rows: DataFrame, path: str) -> DataFrame:
     return rows.withColumn("name_time", computed_once(name_time(path))).where("name_time IS NOT NULL")
 

@@ -46,8 +46,9 @@ def parse_repository_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def syncer_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show for each process the repository's file count and size as of its latest summary."""
-    return inventory.latest_reports(REPOSITORY_REPORTS.load(spark, tables_dir))
+    """Show each process's latest summary of the repository, and how many files are now local or only remote."""
+    locations = repository_location_stats(spark, tables_dir)
+    return inventory.syncer_status(REPOSITORY_REPORTS.load(spark, tables_dir), locations)
 
 
 def sync_status(spark: SparkSession, tables_dir: str) -> DataFrame:
