@@ -22,10 +22,12 @@ from hearsay.functions.columns import computed_once, sql
 from hearsay.llm.corpus import Keep, document_key, keyed_rows, materialise, workspace
 from hearsay.operators.lookups import narrow_to
 from hearsay.operators.skew import Lanes
-from hearsay.runtime import with_settings
+from hearsay.runtime import brief_checkpoint, task_count, with_settings
 
 # Word frequencies are counted in this many hashed slots. Every task gets four bytes for each.
 RARITY_SLOTS = 1 << 20
+# A counting task sends up to one row per slot, so it takes on several tasks' share of the lines.
+PARTS_PER_COUNT = 8
 FIRST_CIRCLE = 4
 CIRCLE_GROWTH = 32
 LANE_SEATS = 1024
@@ -39,6 +41,7 @@ _SETTINGS = {
     "parquet.enable.dictionary": "false",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
 }
 # All slots fit into the fastest kind of aggregation map.
 _COUNTING_SETTINGS = {
@@ -94,14 +97,15 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _hashed(lines: DataFrame) -> DataFrame:
-    """Each line's `place`, its digest as `high` and `low`, and one of the 24-bit `hashes` for each distinct word.
+    """Each line's `place`, its digest as `high` and `low`, and one of the 32-bit `hashes` for each distinct word.
 
     Two words may share such a short hash. That can only make lines seem more alike to the filters.
     """
     distinct = f"array_remove(array_distinct(transform({_words('line')}, word -> xxhash64(word))), xxhash64(''))"
-    described = lines.select("place", *sql(high="xxhash64(line)", low="hash(line)", hashes=distinct))
-    shortened = sql(size="size(hashes)", hashes="transform(hashes, hash -> int(shiftrightunsigned(hash, 40)))")
-    return described.select("place", "high", "low", *shortened)
+    # Outside ANSI mode a cast keeps the low bits, in compiled code.
+    return with_settings(lines, {"spark.sql.ansi.enabled": "false"}).selectExpr(
+        "place", "xxhash64(line) AS high", "hash(line) AS low", f"CAST({distinct} AS array<int>) AS hashes"
+    )
 
 
 def _rarity_table(hashed: DataFrame) -> DataFrame:
@@ -109,8 +113,10 @@ def _rarity_table(hashed: DataFrame) -> DataFrame:
 
     A word that shares its slot seems more common than it is, which costs candidates but never matches.
     """
-    slots = hashed.selectExpr("explode(hashes) AS hash").selectExpr(f"hash & {RARITY_SLOTS - 1} AS slot")
-    every_slot = hashed.sparkSession.range(RARITY_SLOTS, numPartitions=1).selectExpr("int(id)")
+    spark = hashed.sparkSession
+    gathered = hashed.coalesce(max(spark.sparkContext.defaultParallelism, task_count(spark) // PARTS_PER_COUNT))
+    slots = gathered.selectExpr("explode(hashes) AS hash").selectExpr(f"hash & {RARITY_SLOTS - 1} AS slot")
+    every_slot = spark.range(RARITY_SLOTS, numPartitions=1).selectExpr("int(id)")
     counts = slots.union(every_slot).groupBy("slot").count()
     packed = counts.selectExpr("int(slot * 128 + least(floor(4 * log2(count)), 127)) AS packed")
     by_slot = "transform(sort_array(collect_list(packed)), packed -> shiftleft(packed & 127, 24))"
@@ -122,7 +128,8 @@ def _distinct_sets(hashed: DataFrame, rarity: DataFrame, filters: _Filters) -> D
 
     A token is a word's hash under its rarity, so sorting tokens puts the rare words first.
     """
-    tokens = f"sort_array(transform(hashes, hash -> coalesce(hash | rarity[hash & {RARITY_SLOTS - 1}], 0)))"
+    token = f"coalesce(hash & {2**24 - 1} | rarity[hash & {RARITY_SLOTS - 1}], 0)"
+    tokens = f"sort_array(transform(hashes, hash -> {token}))"
 
     def bitmap(covered: int, least_size: int) -> str:
         chosen = f"filter(tokens, token -> token & {covered} = {covered})" if covered else "tokens"
@@ -132,7 +139,8 @@ def _distinct_sets(hashed: DataFrame, rarity: DataFrame, filters: _Filters) -> D
     bitmaps = {name: bitmap(*layout) for name, layout in _BITMAPS.items()}
     described = F.struct("place", "size", *sql(**bitmaps, prefix=f"slice(tokens, 1, {filters.prefix_length('size')})"))
     return (
-        hashed.where("size > 0")
+        hashed.withColumn("size", F.size("hashes"))
+        .where("size > 0")
         # A lambda can't hold a subquery. Spark moves this one in from the step before, instead of copying it per row.
         .withColumn("rarity", rarity.scalar())
         .select("place", "size", "high", "low", *sql(tokens=tokens))
@@ -183,13 +191,19 @@ def _candidates(probes: DataFrame, suspects: DataFrame, filters: _Filters, met:
     return pairs.selectExpr("a.set_id AS probe_id", "b.set_id AS other_id", "a.size + b.size AS sizes").distinct()
 
 
-def _matched_places(suspects: DataFrame, lines: DataFrame, filters: _Filters, keep: Keep) -> DataFrame:
+def _suspect_lines(suspects: DataFrame, documents: DataFrame, keep: Keep) -> DataFrame:
+    """The `line` and `place` of each suspect `set_id`. Only the documents that have one are split again."""
+    wanted = keep(suspects.select("set_id", "id").distinct())
+    count, identified = wanted.count(), documents.select("doc_id", "text", document_key()["id"].alias("id"))
+    named = _lines(narrow_to(identified, wanted, count, ["id"])).withColumn("set_id", F.xxhash64("place"))
+    return keep(narrow_to(named, wanted, count, ["set_id"]).join(wanted, "set_id", "left_semi").distinct())
+
+
+def _matched_places(suspects: DataFrame, documents: DataFrame, filters: _Filters, keep: Keep) -> DataFrame:
     """The `place` of each set that is similar to an earlier one."""
-    probes, waiting = suspects, suspects.count()
-    wanted, named = suspects.select("set_id").distinct(), lines.withColumn("set_id", F.xxhash64("place"))
-    texts = keep(narrow_to(named, wanted, waiting, ["set_id"]).join(wanted, "set_id", "left_semi").distinct())
+    probes, waiting, texts = suspects, suspects.count(), _suspect_lines(suspects, documents, keep)
     others = texts.select(*sql(other_id="set_id", other_place="place", other_line="line"))
-    shared = r"size(array_remove(array_intersect(split(line, '\\s'), split(other_line, '\\s')), ''))"
+    shared = f"size(array_remove(array_intersect({_words('line')}, {_words('other_line')}), ''))"
     is_match = F.expr(f"set_id = probe_id AND other_place < place AND {filters.is_enough(shared, 'sizes')}")
 
     matched, met, circle = texts.select("place").limit(0), 0, FIRST_CIRCLE
@@ -208,12 +222,11 @@ def first_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     filters = _Filters(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
-    lines = _lines(documents)
     with workspace(documents.sparkSession, _SETTINGS) as keep:
-        with workspace(documents.sparkSession, _SETTINGS) as keep_briefly:
-            hashed = keep_briefly(_hashed(lines))
-            sets = keep(_distinct_sets(hashed, keep_briefly(_rarity_table(hashed)), filters))
-        matched = _matched_places(keep(_suspects(sets, filters)), lines, filters, keep)
+        # Whole rows are copied much faster than Parquet encodes long arrays.
+        with brief_checkpoint(_hashed(_lines(documents))) as hashed:
+            sets = keep(_distinct_sets(hashed, keep(_rarity_table(hashed)), filters))
+        matched = _matched_places(keep(_suspects(sets, filters)), documents, filters, keep)
         places = sets.selectExpr("place.*", "false AS is_matched")
         numbers = "array_except(collect_list(line_no), collect_list(line_no) FILTER (WHERE is_matched))"
         return materialise(
@@ -240,7 +253,7 @@ def drop_similar_lines(documents: DataFrame, threshold: float = 0.8, keep_emptie
     remaining = rf"array_join(transform(array_except({every_line}, removed), at -> lines[at]), '\n')"
     rows = (
         keyed_rows(documents)
-        .join(first_lines(documents, threshold), "key", "left")
+        .join(first_lines(documents, threshold).hint("shuffle_hash"), "key", "left")
         .withColumn("lines", F.expr(r"split(row.text, '\n')"))
         .withColumn("removed", F.expr(removed))
         .withColumn("shortened", computed_once(F.expr(f"if(size(removed) > 0, {remaining}, NULL)")))
