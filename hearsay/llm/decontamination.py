@@ -1,9 +1,9 @@
 """Finding copies of test items in training text, edited ones included, by seed and extension.
 
-Word n-grams of the items that are rare in the corpus are the seeds. A hash join on them pairs passages
-with items, and a Smith-Waterman alignment of the words scores each pair. The items are the build side
-of that join, in blocks of bounded size, so the corpus is scanned twice per block and never shuffled:
-once to count the items' n-grams in it, and once to join and align.
+Every word n-gram of an item is a seed, however common it is, so what is found in a text doesn't depend on
+the other texts. A hash join on the seeds pairs passages with items, and a Smith-Waterman alignment of the
+words scores each pair. The items are the build side of that join, in blocks of bounded size, so the corpus
+is scanned once per block and never shuffled.
 
 Here a word is a run of letters and digits, in lower case, so punctuation and layout hide nothing.
 """
@@ -18,8 +18,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +39,6 @@ _LEAKS = f"key {KEY_TYPE}, doc_id bigint, item_id bigint, score bigint, similari
 @dataclass(frozen=True)
 class LeakRules:
     seed_words: int = 3
-    # An n-gram is rare if it would make at most this many pairs per word of the corpus, or `rare_pairs` in all.
-    rare_rate: float = 1e-6
-    rare_pairs: int = 20
     # A passage leaks an item if it scores like a verbatim copy of this share of it, but of `most_words` at
     # most and `least_words` at least. A shorter item has to be there in full.
     share: float = 0.5
@@ -60,13 +55,16 @@ def _plain_words(texts: pa.Array) -> Words:
 
 
 class _Items:
-    """A block of test items, and a number for each of their distinct n-grams."""
+    """A block of test items, and a number for each of their distinct n-grams.
+
+    `seeds` has the first word of every n-gram, ordered by number, and `offsets` where each number starts in it.
+    """
 
     def __init__(self, block: pa.RecordBatch, rules: LeakRules):
         self.ids, self.words, self.rules = block["item_id"], _plain_words(block["text"]), rules
-        hashes, self.firsts = self.words.ngrams(rules.seed_words)
-        distinct, self.grams = np.unique(hashes, return_inverse=True)
-        self.numbers = pd.Index(distinct)
+        hashes, firsts = self.words.ngrams(rules.seed_words)
+        distinct, counts = np.unique(hashes, return_counts=True)
+        self.numbers, self.seeds, self.offsets = pd.Index(distinct), firsts[np.argsort(hashes)], offsets_of(counts)
 
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The number and the first word of each n-gram of `words` that an item has too."""
@@ -74,28 +72,6 @@ class _Items:
         grams = self.numbers.get_indexer(hashes)
         return grams[grams >= 0], firsts[grams >= 0]
 
-    def seeds(self, occurrences: np.ndarray, corpus_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first words of the seeds, ordered by n-gram, and each n-gram's offset among them.
-
-        An item that has leaked into very many documents has no rare n-gram left. So the rarest of every
-        few in a row is a seed as well, and no verbatim run of `least_words` is without one.
-        """
-        rules, owners = self.rules, self.words.owners()[self.firsts]
-        pairs = (occurrences * np.bincount(self.grams, minlength=len(occurrences)))[self.grams]
-        span = max(rules.least_words - rules.seed_words + 1, 1)
-        sizes = np.bincount(owners, minlength=len(self.ids))
-        slots = offsets_of(np.maximum(sizes, span))
-        places = ranges(slots[:-1], sizes)
-        padded = np.full(slots[-1] + span, np.iinfo(np.int64).max)
-        padded[places] = pairs
-        windows = ranges(slots[:-1], np.maximum(sizes - span, 0) + 1)
-        is_rarest = np.zeros(len(padded), bool)
-        is_rarest[windows + sliding_window_view(padded, span).argmin(axis=1)[windows]] = True
-
-        chosen = (pairs > 0) & (is_rarest[places] | (pairs <= max(rules.rare_pairs, rules.rare_rate * corpus_words)))
-        grams = self.grams[chosen]
-        return self.firsts[chosen][np.argsort(grams)], offsets_of(np.bincount(grams, minlength=len(occurrences)))
-
 
 def smith_waterman(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best local alignment of each row of `items` with that of `passages`: its score, start and end there.
@@ -133,9 +109,9 @@ def _merged(passages: pd.DataFrame) -> pd.DataFrame:
     return passages.groupby(is_apart.cumsum()).agg({"text": "min", "item": "min", "start": "min", "end": "max"})
 
 
-def _passages(words: Words, items: _Items, seeds: np.ndarray, offsets: np.ndarray) -> pd.DataFrame | None:
+def _passages(words: Words, items: _Items) -> pd.DataFrame | None:
     """Around each seed in `words`, the words that a copy of the seed's item could span, half again as long."""
-    grams, places = items.hits(words)
+    (grams, places), seeds, offsets = items.hits(words), items.seeds, items.offsets
     partners, passages = np.diff(offsets)[grams], None
     for some in cut_by_size(partners, _PAIRS_AT_ONCE):
         in_text, in_item = np.repeat(places[some], partners[some]), seeds[ranges(offsets[grams[some]], partners[some])]
@@ -163,34 +139,14 @@ def _aligned(words: Words, items: _Items, passages: pd.DataFrame) -> pd.DataFram
     return leaks.drop_duplicates(["text", "item"])
 
 
-def _count_ngrams(texts: DataFrame, block: Broadcast, rules: LeakRules) -> pa.Table:
-    """The `occurrences` in the corpus of each `gram` of the block, and under the number -1 its number of words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = _Items(block.value, rules)
-        totals = np.zeros(len(items.numbers) + 1, np.int64)
-        for rows in blocks_of(batches):
-            words = _plain_words(rows["text"])
-            totals[0] += len(words.hashes)
-            np.add.at(totals, items.hits(words)[0] + 1, 1)
-        yield pa.record_batch({"gram": np.flatnonzero(totals) - 1, "occurrences": totals[totals > 0]})
-
-    counts = texts.select("text").mapInArrow(count, "gram bigint, occurrences bigint")
-    return counts.groupBy("gram").agg(*sql(occurrences="sum(occurrences)")).toArrow()
-
-
 def _leaks_of_block(texts: DataFrame, block: pa.RecordBatch, rules: LeakRules) -> DataFrame:
-    context, known = texts.sparkSession.sparkContext, _Items(block, rules)
-    shared_block = context.broadcast(block)
-    counts, totals = _count_ngrams(texts, shared_block, rules), np.zeros(len(known.numbers) + 1, np.int64)
-    totals[counts["gram"].to_numpy() + 1] = counts["occurrences"].to_numpy()
-    shared_seeds = context.broadcast(known.seeds(totals[1:], totals[0]))
+    shared_block = texts.sparkSession.sparkContext.broadcast(block)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = _Items(shared_block.value, rules)
         for rows in blocks_of(batches):
             words = _plain_words(rows["text"])
-            if (passages := _passages(words, items, *shared_seeds.value)) is None:
+            if (passages := _passages(words, items)) is None:
                 continue
             text, item, score, start, end = _aligned(words, items, passages).to_numpy().T.copy()
             before = words.characters_before()
@@ -209,7 +165,6 @@ def _leaks_of_block(texts: DataFrame, block: pa.RecordBatch, rules: LeakRules) -
 
     leaks = materialise(texts.mapInArrow(align, _LEAKS))
     shared_block.unpersist()
-    shared_seeds.unpersist()
     return leaks
 
 

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -67,6 +68,25 @@ def test_an_item_in_most_documents_is_caught_and_a_common_phrase_is_not(spark):
     assert_rows(flags, [(True, 2, 1.0, 302), (False, 0, 0.0, len(clean))])
 
 
+@pytest.mark.parametrize("n_edited, n_verbatim", [(300, 0), (1, 300)])
+def test_an_edited_copy_is_found_however_often_its_item_has_leaked(spark, n_edited, n_verbatim):
+    chance = random.Random(12)
+    items = [prose(chance, 40) for _ in range(2)]
+    # The edits are made up for the test. The first leave no run of seven words, the second a single run of three.
+    changes = [range(6, 40, 7), range(3, 40, 3)]
+    texts = []
+    for item_id, (item, changed) in enumerate(zip(items, changes)):
+        copy = " ".join(f"new{at}" if at in changed else word for at, word in enumerate(item.split()))
+        texts += [(item_id, copy, best_local_score(item.split(), copy.split()))] * n_edited
+        texts += [(item_id, item, 80)] * n_verbatim
+    rows = [(number, f"{prose(chance, 20)} {text} end") for number, (_, text, _) in enumerate(texts)]
+
+    leaks = find_leaks(documents(spark, rows), frame(spark, BENCHMARK.schema, list(enumerate(items))))
+
+    expected = [(number, item_id, int(score)) for number, (item_id, _, score) in enumerate(texts)]
+    assert_rows(leaks.select("doc_id", "item_id", "score"), expected)
+
+
 def test_no_documents_or_no_items(spark):
     items = [(1, "a b c d e f g h")]
     assert flag_contaminated(documents(spark, []), frame(spark, BENCHMARK.schema, items)).isEmpty()
