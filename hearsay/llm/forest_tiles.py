@@ -108,11 +108,7 @@ def _new_pairs(labels: np.ndarray, tree: int, depth: int, meeting: np.ndarray) -
 
 
 def propose(tile: pa.RecordBatch, forest: Forest) -> pa.RecordBatch | None:
-    """The members of a tile that have candidates in it, with their `seat` and a bit for each partner's seat.
-
-    `found` counts a member's likely links. `doubt` weighs them by how easily such a link is missed,
-    compared with one right at the threshold.
-    """
+    """The members of a tile that have candidates in it, with their `seat` and a bit for each partner's seat."""
     signatures = flat_values(tile["signature"], np.uint16)[0].reshape(len(tile), -1)
     depth, block, seats = tile["depth"][0].as_py(), tile["block"].to_numpy(), np.arange(len(tile))
     order = seats if tile["low"][0] == tile["high"][0] else block
@@ -134,16 +130,8 @@ def propose(tile: pa.RecordBatch, forest: Forest) -> pa.RecordBatch | None:
     involved, ends = np.unique(np.append(left[plausible], right[plausible]), return_inverse=True)
     partners = np.zeros((len(involved), len(involved)), bool)
     partners[tuple(ends.reshape(2, -1))] = True
-    agreement = np.tile(agreement[plausible], 2)
-    likely = agreement >= threshold
-    doubt = forest.miss_chance(agreement, depth) / max(forest.miss_chance(threshold, depth), 1e-300)
     rows = tile.select([*TILE, "member"]).take(involved)
-    added = {
-        "seat": seats[: len(involved)],
-        "partners": _cells(np.packbits(partners, axis=1)),
-        "found": np.bincount(ends, likely),
-        "doubt": np.bincount(ends, doubt * likely),
-    }
+    added = {"seat": seats[: len(involved)], "partners": _cells(np.packbits(partners, axis=1))}
     return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
 
 

@@ -2,8 +2,8 @@
 
 A text's signature gives it a label in each tree. A tree is the trie of its labels, held in sorted order,
 in which a node is the run of labels that share a prefix. The search starts at the leaves and shortens
-the prefix level by level. A text stops once the links that it has probably missed are few enough for
-the target recall, so texts in dense groups stop early and lonely ones go on to the shortest prefix.
+the prefix level by level, until a link right at the threshold is found with the target recall. No text
+stops sooner, since however many links it has, the next may be the only bridge to another group.
 The candidates are then verified on their n-grams.
 
 Texts with the same n-grams enter the forest once. The members of a crowded node are first compared with
@@ -32,12 +32,7 @@ from hearsay.operators.graph import Graph, connected_components
 from hearsay.operators.lookups import broadcast_if_few, narrow_to
 from hearsay.operators.skew import salted_lookup
 
-_PROPOSALS = (
-    "depth int, tree int, node bigint, low bigint, high bigint,"
-    " member bigint, seat bigint, partners binary, found double, doubt double"
-)
-# The party of all members that have stopped searching.
-_SETTLED = -1
+_PROPOSALS = "depth int, tree int, node bigint, low bigint, high bigint, member bigint, seat bigint, partners binary"
 
 
 def _signed(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
@@ -81,11 +76,11 @@ def _accompanied(sets: DataFrame, forest: Forest) -> DataFrame:
 def _tiles(members: DataFrame, forest: Forest, depth: int) -> DataFrame:
     """Each member in each of its tiles, for the nodes at `depth` that branch.
 
-    The members of a core needn't meet each other, nor need those that aren't `searching`. A node's largest
-    such party fills its last blocks, which only meet the others.
+    The members of a core needn't meet each other. A node's largest such party fills its last blocks, which
+    only meet the others.
     """
     child = "member" if depth == forest.depth else f"xxhash64({forest.prefix(depth + 1)})"
-    places = sql(party=f"if(searching, core, {_SETTLED})", child=child)
+    places = sql(party="core", child=child)
     entries = _in_trees(members, forest, depth).select("member", "tree", "node", "weight", *places)
     passive_weight = "max(if(party IS NULL, 0, weight))"
     nodes = (
@@ -144,7 +139,7 @@ class _Join:
         """
         forest, keep, crowded = self._forest, self._keep, self._accompanied.where("crowd > 0")
         if crowded.isEmpty():
-            return crowded.limit(0).select("member", *sql(core="member", found="0D", links="0L"))
+            return crowded.limit(0).select("member", *sql(core="member", links="0L"))
         entries = _in_trees(crowded, forest, forest.least_depth()).select("member", "weight", "crowd", "node")
         centres = entries.groupBy("node").agg(*sql(centre="max(struct(crowd, member))"))
         nearby = salted_lookup(entries, centres, "node").groupBy("member", "weight")
@@ -160,31 +155,18 @@ class _Join:
 
         inside = close.selectExpr("member", "leader AS core").distinct().join(self._sets, "member")
         inside = keep(inside.select("member", "core", "copies"))
-        sizes = inside.groupBy("core").agg(*sql(members="count(*)", documents="sum(copies)"))
-        within = sql(found="double(members - 1)", links="documents - copies")
+        sizes = inside.groupBy("core").agg(*sql(documents="sum(copies)"))
+        within = sql(links="documents - copies")
         return keep(salted_lookup(inside, sizes, "core").select("member", "core", *within))
 
     def search(self, cores: DataFrame) -> DataFrame:
-        """The proposals of all tiles, with prefixes shortened for each member until it reaches the recall.
-
-        Every member is assumed to have one more link right at the threshold, so that having found nothing
-        is never a reason to stop.
-        """
+        """The proposals of all tiles, from the leaves to the prefix at which every link reaches the recall."""
         forest, levels = self._forest, []
-        members = self._accompanied.join(cores.select("member", "core"), "member", "left")
-        members = members.withColumn("searching", F.lit(True))
-        tallies = cores.select("member", "found", *sql(doubt="0D"))
+        members = self._keep(self._accompanied.join(cores.select("member", "core"), "member", "left"))
         for depth in range(forest.depth, forest.least_depth() - 1, -1):
-            if levels:
-                tallies = tallies.union(levels[-1].select(*tallies.columns))
-                missed = f"{forest.miss_chance(forest.threshold, depth + 1)}D * (sum(doubt) + 1)"
-                wants_more = sql(searching=f"{missed} > {1 - forest.recall}D * (sum(found) + 1)")
-                verdicts = tallies.groupBy("member").agg(*wants_more)
-                members = members.drop("searching").join(verdicts, "member", "left").fillna({"searching": True})
-            members = self._keep(members)
             tiles, label = _tiles(members, forest, depth), forest.prefix(forest.depth)
             levels.append(self._keep(_per_tile(tiles, label, partial(propose, forest=forest), _PROPOSALS)))
-        return reduce(DataFrame.union, levels).drop("found", "doubt")
+        return reduce(DataFrame.union, levels)
 
     def classes(self, linked: DataFrame) -> DataFrame:
         """For each row: its `key`, the least key of its class as `first`, and `n_links`."""

@@ -2,10 +2,13 @@ import random
 from itertools import combinations
 from unittest import mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hearsay.llm import lsh_forest
-from hearsay.llm.forest_tiles import Forest
+from hearsay.llm.arrays import flat_values
+from hearsay.llm.forest_tiles import Forest, sign
 from hearsay.llm.lsh_forest import drop_near_duplicates, jaccard_classes
 from tests.llm.texts import documents, edited, odd_rows, prose, with_extras, words_of
 from tests.support.tables import assert_rows
@@ -47,23 +50,40 @@ def test_links_and_classes_equal_a_comparison_of_all_pairs(spark):
     assert_rows(survivors.select("doc_id"), {(class_id,) for _, class_id, _ in expected[: len(texts)]})
 
 
-def test_a_dense_group_is_never_paired_up_and_stops_early_while_a_lonely_pair_goes_on(spark):
+def test_a_dense_group_is_never_paired_up_though_it_searches_as_far_as_a_lonely_pair(spark):
     chance = random.Random(8)
     crowded, lonely = prose(chance, 1_000), prose(chance, 300)
     rows = [*enumerate([*(edited(chance, crowded, 1) for _ in range(200)), lonely, edited(chance, lonely, 4)])]
     searching, tiles = {}, lsh_forest._tiles
 
     def counted(members, forest, depth):
-        searching[depth] = members.where("searching").count()
+        searching[depth] = members.count()
         assert tiles(members, forest, depth).select("member").distinct().count() <= 2
         return tiles(members, forest, depth)
 
     with mock.patch.object(lsh_forest, "_tiles", counted):
         classes = jaccard_classes(documents(spark, rows), Forest(block_texts=64))
-    assert searching == {8: 202, 7: 2, 6: 2}
+    assert searching == {8: 202, 7: 202, 6: 202}
     assert_rows(classes.groupBy("class_id", "n_links").count(), [(0, 199, 200), (200, 1, 2)])
 
 
+def test_the_only_bridge_between_two_dense_groups_is_found(spark):
+    """Each bridge is right at the threshold and in no common leaf. One joins two cores, one two looser groups."""
+    chance, forest, texts = random.Random(10), Forest(), []
+    for added in (1, 11):
+        stem = prose(chance, 84)
+        variants = [f"{stem} v{number} {prose(chance, 9)}" for number in range(300)]
+        labels = flat_values(sign(pa.array(variants), forest)["signature"], np.uint16)[0].reshape(300, forest.trees, -1)
+        ends = np.argwhere((labels[:, None] != labels).any(axis=3).all(axis=2))[0]
+        for end in (variants[at] for at in ends):
+            texts += [end, *(f"{end} more{number} {prose(chance, added - 1)}" for number in range(40))]
+    rows = list(enumerate(texts))
+    expected = classes_of_all_pairs(rows)
+
+    assert len({class_id for _, class_id, _ in expected}) == 2
+    assert_rows(jaccard_classes(documents(spark, rows), forest), expected)
+
+
 def test_one_row_of_each_class_stays(spark):
     chance = random.Random(9)
     first, second, third = (prose(chance, 200) for _ in range(3))
