@@ -2,7 +2,8 @@
 
 A text's tokens are its words, with A to Z in lower case, and one end token. The most frequent words are
 symbols of their own for `maxent`. Any other word is predicted as the symbol of its last two bytes, and
-then by its share of that symbol's count, so the model is a distribution over the whole vocabulary.
+then, in context too, by its leaf in a tree that grows with the vocabulary. The infrequent words of an ending
+share one leaf by their counts, so the model is a distribution over all words. As history, every word is itself.
 
 The vocabulary stays a table. Only words with a large share of all tokens, of which there can't be
 many, go to every task; the others are looked up by a join.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from hearsay.functions.columns import sql
 from hearsay.llm.arrays import binary_array, blocks_of, list_array, offsets_of, run_sums
 from hearsay.llm.corpus import materialise, workspace
-from hearsay.llm.maxent import Shape, Softmax
+from hearsay.llm.maxent import Branches, Shape, Softmax
 from hearsay.llm.maxent_training import StoredWeights, fit_weights
 from hearsay.llm.words import Words, mix
 from hearsay.operators.skew import salted_lookup
@@ -56,6 +57,10 @@ class _Tokens:
         own = ranks + _ending_symbols(shape)
         return np.where((ranks >= 0) & (own < shape.symbols), own, self.endings).astype(np.uint16)
 
+    def history(self) -> np.ndarray:
+        """Each token's hash for the features, which need fewer bits than the vocabulary."""
+        return self.words.astype(np.uint32)
+
 
 def _ending_symbols(shape: Shape) -> int:
     return shape.symbols // 4
@@ -84,17 +89,37 @@ def _symbol_masses(by_ending: pd.DataFrame, frequent: pd.DataFrame, shape: Shape
     return masses
 
 
-def _encoded(documents: DataFrame, frequent: Broadcast, shape: Shape, steps: int) -> DataFrame:
-    """Each text's `symbols`, and the training `step` that a hash gives it to."""
+def _branches(frequent: pd.DataFrame, masses: np.ndarray, shape: Shape) -> tuple[Branches, np.ndarray, np.ndarray]:
+    """The trees below the symbols, the place in them of each rank and then of -1, and each symbol's mass at place 0.
+
+    Under an ending, that place is for the words that are infrequent or weren't seen.
+    """
+    own = shape.symbols - _ending_symbols(shape)
+    sharing = frequent.iloc[own:]
+    endings, counts = sharing["ending"].to_numpy(), sharing["count"].to_numpy() + SMOOTHING
+    places = np.zeros(len(frequent) + 1, np.uint32)
+    places[own:-1] = sharing.groupby("ending").cumcount().to_numpy() + 1
+    sizes = np.bincount(endings, minlength=shape.symbols) + 1
+    rest = masses - np.bincount(endings, counts, shape.symbols)
+    leaves = np.repeat(rest, sizes)
+    leaves[offsets_of(sizes)[endings] + places[own:-1]] = counts
+    return Branches.grow(sizes, leaves, shape.choices), places, rest
+
+
+def _encoded(documents: DataFrame, known: Broadcast, shape: Shape, steps: int) -> DataFrame:
+    """Each text's `symbols`, `words` and `places`, and the training `step` that a hash gives it to."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, places = known.value
         for block in blocks_of(batches):
             tokens = _Tokens(block["text"], shape)
-            symbols = tokens.symbols(frequent.value.index.get_indexer(tokens.words), shape)
-            yield pa.record_batch({"symbols": binary_array(tokens.offsets, symbols), "step": block["step"]})
+            ranks = frequent.index.get_indexer(tokens.words)
+            columns = {"symbols": tokens.symbols(ranks, shape), "words": tokens.history(), "places": places[ranks]}
+            cells = {name: binary_array(tokens.offsets, values) for name, values in columns.items()}
+            yield pa.record_batch({**cells, "step": block["step"]})
 
     texts = documents.selectExpr("text", f"int(pmod(xxhash64(doc_id, text), {steps})) AS step")
-    return texts.mapInArrow(encode, "symbols binary, step int")
+    return texts.mapInArrow(encode, "symbols binary, words binary, places binary, step int")
 
 
 @dataclass(frozen=True)
@@ -102,6 +127,8 @@ class LanguageModel:
     shape: Shape
     priors: np.ndarray
     weights: StoredWeights
+    branches: Branches
+    places: np.ndarray
     masses: np.ndarray
     # The counts of the frequent words by hash, most frequent first, and a table with those of the others.
     frequent: pd.Series
@@ -127,14 +154,14 @@ class LanguageModel:
         ranked = vocabulary.where(is_frequent).toArrow().to_pandas().sort_values(["count", "word"], ascending=False)
         masses, frequent = _symbol_masses(by_ending, ranked, shape), ranked.set_index("word")["count"]
 
-        priors = shape.priors(masses)
+        priors, (branches, places, rest) = shape.priors(masses), _branches(ranked, masses, shape)
         tasks = min(max(math.ceil(tokens / steps / TOKENS_PER_TASK), 1), task_count(spark))
         with workspace(spark) as keep:
-            encoded = keep(_encoded(documents, spark.sparkContext.broadcast(frequent), shape, steps), "step")
-            batches = [encoded.where(f"step = {step}").select("symbols").coalesce(tasks) for step in range(steps)]
-            weights = fit_weights(batches, shape, priors)
+            encoded = keep(_encoded(documents, spark.sparkContext.broadcast((frequent, places)), shape, steps), "step")
+            batches = [encoded.where(f"step = {step}").drop("step").coalesce(tasks) for step in range(steps)]
+            weights = fit_weights(batches, shape, priors, branches)
         infrequent = vocabulary.where(~is_frequent).select("word", "count")
-        return cls(shape, priors, weights, masses, frequent, infrequent, tokens, words)
+        return cls(shape, priors, weights, branches, places, rest, frequent, infrequent, tokens, words)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per document: `doc_id`, `n_tokens`, `n_known` and two log10 probabilities of its whole text.
@@ -143,17 +170,20 @@ class LanguageModel:
         text is just an end token. Repeated rows and null ids are scored like any other.
         """
         shape, weights = self.shape, self.weights
-        model = documents.sparkSession.sparkContext.broadcast((self.priors, self.masses, self.frequent))
+        context = documents.sparkSession.sparkContext
+        model = context.broadcast((self.priors, self.branches, self.places, self.masses, self.frequent))
 
         def score_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            priors, masses, frequent = model.value
-            softmax, log_masses = Softmax(shape, priors, weights.load()), np.log10(np.maximum(masses, SMOOTHING))
+            priors, branches, places, masses, frequent = model.value
+            softmax = Softmax(shape, priors, weights.load(), branches)
+            log_masses = np.log10(np.maximum(masses, SMOOTHING))
             log_counts = np.log10(np.append(frequent.to_numpy(), 0) + SMOOTHING)
             for block in blocks_of(batches):
                 tokens = _Tokens(block["text"], shape)
                 ranks = frequent.index.get_indexer(tokens.words)
                 symbols, is_pending = tokens.symbols(ranks, shape), ranks < 0
-                in_context = softmax.log10_chances(symbols, tokens.offsets) - log_masses[symbols]
+                in_context = softmax.log10_chances(symbols, tokens.offsets, tokens.history(), places[ranks])
+                in_context -= np.where(is_pending, log_masses[symbols], log_counts[ranks])
                 yield pa.record_batch(
                     {
                         "doc_id": block["doc_id"],

@@ -4,7 +4,8 @@ A symbol is predicted as its class, then its subclass, then itself (Goodman 2001
 over a few choices. Every n-gram or skip feature of the history is hashed, together with the class that
 has been reached, to one row of the weight table (Mikolov et al. 2011). A prediction thus touches a few
 rows, and the table's size doesn't depend on the corpus. The softmax tilts the symbols' overall
-frequencies, so zero weights give the unigram model.
+frequencies, so zero weights give the unigram model. Where words share a symbol, the tree of classes goes
+on below it until they are told apart.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from hearsay.llm.arrays import ranges
+from hearsay.llm.arrays import offsets_of, ranges
 from hearsay.llm.words import ROLL, mix
 
 _BATCH_TOKENS = 4096
@@ -22,7 +23,7 @@ _BATCH_TOKENS = 4096
 
 @dataclass(frozen=True)
 class Shape:
-    # Each feature is the symbols at these distances before the token: a bigram, a trigram and two skips.
+    # Each feature is the tokens at these distances before the token: a bigram, a trigram and two skips.
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     choices: int = 16
     levels: int = 3
@@ -42,18 +43,48 @@ class Shape:
         return (rows / np.maximum(rows.sum(axis=1, keepdims=True), 1e-30)).astype(np.float32)
 
 
+@dataclass(frozen=True)
+class Branches:
+    """Below each symbol, a tree of classes that is as deep as its number of leaves requires."""
+
+    # From the leaves upwards, each symbol's first class at that height, or -1 if its tree is lower.
+    firsts: list[np.ndarray]
+    priors: np.ndarray
+
+    @classmethod
+    def grow(cls, sizes: np.ndarray, masses: np.ndarray, choices: int) -> Branches:
+        """From each symbol's number of leaves, and the masses of all leaves by symbol and place."""
+        firsts, rows = [], [np.zeros((0, choices))]
+        while (forks := sizes > 1).any():
+            masses, sizes = masses[np.repeat(forks, sizes)], sizes * forks
+            offsets = offsets_of(-(-sizes // choices))
+            level = np.zeros((offsets[-1], choices))
+            level.ravel()[ranges(offsets[:-1] * choices, sizes)] = masses
+            firsts.append(np.where(forks, sum(map(len, rows)) + offsets[:-1], -1))
+            masses, sizes = level.sum(axis=1), np.diff(offsets)
+            rows.append(level / masses[:, None])
+        return cls(firsts, np.concatenate(rows).astype(np.float32))
+
+
 class Softmax:
-    """The model's predictions for sequences of symbols, which lie end to end at `offsets`."""
+    """The model's predictions for sequences of symbols, which lie end to end at `offsets`.
 
-    def __init__(self, shape: Shape, priors: np.ndarray, weights: np.ndarray):
+    Where a symbol stands for several words, `places` has each token's leaf in the `branches` below its symbol,
+    and `words` its hash. Each feature is then made twice: of the words, and of the symbols, which carry over
+    to words that were seldom seen.
+    """
+
+    def __init__(self, shape: Shape, priors: np.ndarray, weights: np.ndarray, branches: Branches | None = None):
         self.shape, self.priors, self.weights = shape, priors, weights
+        self._firsts = branches.firsts if branches else []
+        self._class_priors = np.concatenate([priors, branches.priors]) if branches else priors
 
-    def _feature_rows(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _feature_rows(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each feature and token, the row of the root class. Other classes follow it in the table."""
         position = ranges(np.zeros(len(offsets) - 1, np.int64), np.diff(offsets))
         distances = {distance for feature in self.shape.features for distance in feature}
-        history = {back: np.where(position >= back, np.roll(symbols, back), -1).view(np.uint64) for back in distances}
-        rows = np.empty((len(self.shape.features), len(symbols)), np.int64)
+        history = {back: np.where(position >= back, np.roll(words, back), -1).view(np.uint64) for back in distances}
+        rows = np.empty((len(self.shape.features), len(words)), np.int64)
         for number, feature in enumerate(self.shape.features):
             rolled = np.array([number + 1], np.uint64)
             for distance in feature:
@@ -61,39 +92,58 @@ class Softmax:
             rows[number] = mix(rolled) >> np.uint64(64 - self.shape.table_bits)
         return rows
 
+    def _path(
+        self, symbols: np.ndarray, places: np.ndarray | None, batch: slice
+    ) -> Iterator[tuple[slice | np.ndarray, np.ndarray, np.ndarray]]:
+        """Per level: the tokens of the batch that pass through it, their classes and the choices made."""
+        choices, symbols = self.shape.choices, symbols[batch].astype(np.int64)
+        reached, first_class = np.zeros_like(symbols), 0
+        for level in range(self.shape.levels):
+            below = symbols // choices ** (self.shape.levels - 1 - level)
+            yield batch, first_class + reached, below - reached * choices
+            reached, first_class = below, first_class + choices**level
+        for height, firsts in enumerate(self._firsts):
+            some = np.flatnonzero(firsts[symbols] >= 0)
+            reached, chosen = np.divmod(places[batch][some] // choices**height, choices)
+            yield batch.start + some, first_class + firsts[symbols[some]] + reached, chosen
+
     def _decisions(
-        self, symbols: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        self, symbols: np.ndarray, offsets: np.ndarray, words: np.ndarray | None, places: np.ndarray | None
+    ) -> Iterator[tuple[slice | np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Per batch and level: the tokens, their active rows, all choices' probabilities and the choices made."""
-        choices, symbols = self.shape.choices, symbols.astype(np.int64)
-        features, ones = self._feature_rows(symbols, offsets), np.ones((choices, 1), np.float32)
+        histories = [symbols] if words is None else [symbols, words]
+        features = np.vstack([self._feature_rows(history.astype(np.int64), offsets) for history in histories])
+        ones = np.ones((self.shape.choices, 1), np.float32)
         for start in range(0, len(symbols), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            reached, first_class = np.zeros_like(symbols[batch]), 0
-            for level in range(self.shape.levels):
-                classes = first_class + reached
-                rows = (features[:, batch] + classes) & (len(self.weights) - 1)
+            for tokens, classes, chosen in self._path(symbols, places, slice(start, start + _BATCH_TOKENS)):
+                rows = (features[:, tokens] + classes) & (len(self.weights) - 1)
                 chances = self.weights.take(rows[0], axis=0)
                 for active in rows[1:]:
                     chances += self.weights.take(active, axis=0)
                 np.exp(chances, out=chances)
-                chances *= self.priors.take(classes, axis=0)
+                chances *= self._class_priors.take(classes, axis=0)
                 chances /= chances @ ones
-                below = symbols[batch] // choices ** (self.shape.levels - 1 - level)
-                yield batch, rows, chances, below - reached * choices
-                reached, first_class = below, first_class + choices**level
+                yield tokens, rows, chances, chosen
 
-    def log10_chances(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The logarithm of each symbol's probability after those before it."""
+    def log10_chances(self, symbols: np.ndarray, offsets: np.ndarray, words=None, places=None) -> np.ndarray:
+        """The logarithm of each token's probability after those before it."""
         logs = np.zeros(len(symbols))
-        for batch, _, chances, chosen in self._decisions(symbols, offsets):
+        for batch, _, chances, chosen in self._decisions(symbols, offsets, words, places):
             logs[batch] += np.log10(chances[np.arange(len(chosen)), chosen])
         return logs
 
-    def add_counts(self, symbols: np.ndarray, offsets: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
+    def add_counts(
+        self,
+        symbols: np.ndarray,
+        offsets: np.ndarray,
+        observed: np.ndarray,
+        expected: np.ndarray,
+        words=None,
+        places=None,
+    ) -> None:
         """Add how often each weight's choice was made and expected. The difference is the likelihood's gradient."""
         choices, one = np.arange(self.shape.choices), observed.dtype.type(1)
-        for _, rows, chances, chosen in self._decisions(symbols, offsets):
+        for _, rows, chances, chosen in self._decisions(symbols, offsets, words, places):
             chances = chances.ravel().astype(expected.dtype)
             for cells in rows * len(choices):
                 np.add.at(observed, cells + chosen, one)

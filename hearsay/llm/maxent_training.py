@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from hearsay.llm.arrays import blocks_of, flat_values
 from hearsay.llm.corpus import materialise, workspace
-from hearsay.llm.maxent import Shape, Softmax
+from hearsay.llm.maxent import Branches, Shape, Softmax
 from hearsay.storage import resolve
 
 # The precision of the Gaussian prior on each weight, and the most that one step changes a weight.
@@ -53,14 +53,15 @@ def _row(part: int, **arrays: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"part": [part], **cells})
 
 
-def _gradients(sequences: DataFrame, weights: StoredWeights, priors: np.ndarray) -> DataFrame:
+def _gradients(sequences: DataFrame, weights: StoredWeights, priors: np.ndarray, branches: Branches) -> DataFrame:
     """For each task and `part`, the likelihood's `gradient` and a bound on its `curvature`: the expected counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        softmax = Softmax(weights.shape, priors, weights.load())
+        softmax = Softmax(weights.shape, priors, weights.load(), branches)
         counts = np.zeros((2, softmax.weights.size))
         for block in blocks_of(batches, "symbols", 1 << 18):
-            softmax.add_counts(*flat_values(block["symbols"], np.uint16), *counts)
+            words, places = (flat_values(block[name], np.uint32)[0] for name in ("words", "places"))
+            softmax.add_counts(*flat_values(block["symbols"], np.uint16), *counts, words, places)
         for part, (observed, expected) in enumerate(np.array_split(counts, _PARTS, axis=1)):
             yield _row(part, gradient=observed - expected, curvature=expected)
 
@@ -71,7 +72,8 @@ def _updated(gradients: DataFrame, state: DataFrame | None, shape: Shape) -> Dat
     """Each part's new `weights`, and the `evidence` for them: the curvature of all steps so far.
 
     A weight moves by its gradient over its curvature, in which the earlier steps count too. Rare features
-    thus stay near zero, and steps shrink as evidence grows. The features of a token share its correction.
+    thus stay near zero, and steps shrink as evidence grows. The features of a token, those of symbols and
+    those of words, share its correction.
     """
 
     def update(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +82,7 @@ def _updated(gradients: DataFrame, state: DataFrame | None, shape: Shape) -> Dat
             for name in sums.keys() & batch.column_names:
                 sums[name] = sum(map(_floats, batch[name].drop_null()), sums[name])
         gradient, curvature, weights, evidence = sums.values()
-        precision = PRIOR_PRECISION + evidence + len(shape.features) * curvature
+        precision = PRIOR_PRECISION + evidence + 2 * len(shape.features) * curvature
         change = np.clip(gradient / precision, -MAX_CHANGE, MAX_CHANGE)
         yield _row(key[0].as_py(), weights=weights + change, evidence=evidence + curvature)
 
@@ -88,13 +90,13 @@ def _updated(gradients: DataFrame, state: DataFrame | None, shape: Shape) -> Dat
     return rows.groupBy("part").applyInArrow(update, "part bigint, weights binary, evidence binary")
 
 
-def fit_weights(batches: Sequence[DataFrame], shape: Shape, priors: np.ndarray) -> StoredWeights:
-    """Take one step for each batch of `symbols`, starting from zero. Only the latest weights are kept."""
+def fit_weights(batches: Sequence[DataFrame], shape: Shape, priors: np.ndarray, branches: Branches) -> StoredWeights:
+    """Take one step for each batch of `symbols`, `words` and `places`, from zero. Only the latest weights stay."""
     state, weights = None, StoredWeights(shape)
     with ExitStack() as latest:
         for batch in batches:
             with latest.pop_all():
                 keep = materialise if batch is batches[-1] else latest.enter_context(workspace(batch.sparkSession))
-                state = keep(_updated(_gradients(batch, weights, priors), state, shape))
+                state = keep(_updated(_gradients(batch, weights, priors, branches), state, shape))
             weights = StoredWeights(shape, state.inputFiles())
     return weights

@@ -81,6 +81,25 @@ def test_order_and_skips_are_learned_whatever_the_partitioning(spark):
     assert np.allclose(model.weights.load(), again.weights.load(), atol=1e-4)
 
 
+def test_words_that_share_an_ending_are_told_apart_as_history_and_as_target(spark):
+    """The fillers and the end token take all symbols of their own, and every other word ends alike."""
+    fillers = " ".join(VOCABULARY[: SMALL.symbols * 3 // 4 - 1])
+    texts = [fillers] * 50 + [f"key{at}zz value{at}zz" for at in range(20)] * 40
+    model = LanguageModel.train(documents(spark, list(enumerate(texts))), SMALL, steps=1)
+
+    probes = ["key1zz value1zz", "key1zz value2zz", "key2zz value1zz"]
+    scores = model.score(documents(spark, list(enumerate(probes)))).select("doc_id", "score")
+    right, *swapped = (score for _, score in sorted(tuples(scores)))
+    assert right > max(swapped) + 0.2
+
+    [ending] = np.flatnonzero(model.branches.firsts[0] >= 0)
+    leaves = [*((symbol, 0) for symbol in range(SMALL.symbols)), *((ending, place) for place in range(1, 41))]
+    symbols, places = np.array(leaves).T
+    softmax = Softmax(SMALL, model.priors, model.weights.load(), model.branches)
+    logs = softmax.log10_chances(symbols, np.arange(len(leaves) + 1), places=places)
+    assert (10**logs).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_no_documents(spark):
     model = LanguageModel.train(documents(spark, []), SMALL, steps=1)
     assert model.score(documents(spark, [])).isEmpty()
