@@ -2,31 +2,46 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
 from importlib.resources import files
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearsay.functions.columns import sql
-from hearsay.llm.corpus import BENCHMARK, DOCUMENTS, PAGES
+from hearsay.llm.arrays import flat_values, offsets_of, ranges
+from hearsay.llm.corpus import BENCHMARK, DOCUMENTS, PAGES, materialise
 from hearsay.llm.decontamination import flag_contaminated
+from hearsay.llm.hard_negatives import mine_hard_negatives
 from hearsay.llm.identifiers import KINDS
 from hearsay.llm.language_model import LanguageModel
 from hearsay.llm.line_dedup import drop_similar_lines
 from hearsay.llm.lsh_forest import jaccard_classes
 from hearsay.llm.packing import pack_sequences, packed_pieces
 from hearsay.llm.personal_data import find_personal_data
+from hearsay.llm.pivot_search import PivotTable
 from hearsay.llm.repetition import judge_repetition
 from hearsay.llm.sharding import assign_shards
+from hearsay.llm.token_alignment import ALIGNMENT, align_tokens, alignment_blocks, count_links, score_links
+from hearsay.llm.vectors import EMBEDDINGS, quantised
 from hearsay.llm.warc import WarcArchive, resolve_revisits
 from hearsay.runtime import scratch_folder
 
 END_ID = 1
 SHARDS = 24
 HELD_OUT = "crc32(binary(string(doc_id))) % 5 <=> 1"
+IS_ANCHOR = "vec_id % 100 = 0"
+IS_QUERY = "vec_id % 50 = 0"
+NEIGHBOURS = 5
 
-# Independent statements in DuckDB's SQL: of `warc_round_trip`, and of the counts of `repetition_rules`.
+# Independent statements in DuckDB's SQL: of `warc_round_trip`, `nearest_vectors` and the counts of `repetition_rules`.
 ARCHIVED_PAGES_SQL = (files(__package__) / "sql/archived_pages.sql").read_text("utf-8")
+NEAREST_VECTORS_SQL = (files(__package__) / "sql/nearest_vectors.sql").read_text("utf-8")
 REPETITION_COUNTS_SQL = (files(__package__) / "sql/repetition_counts.sql").read_text("utf-8")
 
 
@@ -104,3 +119,45 @@ def warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, whether it holds a copy of a benchmark item, and where."""
     return flag_contaminated(DOCUMENTS.load(spark, tables_dir), BENCHMARK.load(spark, tables_dir))
+
+
+def _group_digests(block: pa.RecordBatch) -> Iterator[str]:
+    """The SHA-256 of each alignment written as `a1,a2|b1;a3|b2,b3`, or an empty text for one without tokens."""
+    a_ids, b_ids, a_sizes, b_sizes = (block[name].flatten().to_numpy() for name in ALIGNMENT)
+    sides = offsets_of(np.column_stack([a_sizes, b_sizes]).ravel())
+    ids = np.empty(sides[-1], np.int32)
+    ids[ranges(sides[:-1:2], a_sizes)], ids[ranges(sides[1::2], b_sizes)] = a_ids, b_ids
+    numerals = pc.binary_join_element_wise(pa.array(np.arange(ids.max(initial=0) + 1)).cast(pa.string()), ",", "")
+    written, starts = flat_values(numerals.take(ids))
+    written, side_starts = written.copy(), starts[sides]
+    written[side_starts[1::2] - 1], written[side_starts[2::2] - 1] = b"|;"
+    for start, end in pairwise(side_starts[2 * offsets_of(block["a_sizes"].value_lengths().to_numpy())]):
+        yield hashlib.sha256(written[start : end - 1]).hexdigest() if start < end else ""
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the two default tokenizers agree on each document, and how usual its links are in the corpus."""
+
+    @F.arrow_udf("string")
+    def digests(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
+        blocks = alignment_blocks([pa.record_batch([a_ids, b_ids, a_sizes, b_sizes], ALIGNMENT)])
+        return pa.array([digest for block in blocks for digest in _group_digests(block)], pa.string())
+
+    alignments = materialise(align_tokens(DOCUMENTS.load(spark, tables_dir)))
+    sizes = sql(n_a="bigint(size(a_ids))", n_b="bigint(size(b_ids))", n_groups="bigint(size(a_sizes))")
+    described = alignments.select("*", *sizes, digests(*ALIGNMENT).alias("groups_sha256"))
+    return score_links(described, count_links(alignments)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """The positives and hard negatives of every hundredth id of an `EMBEDDINGS` table, among all of its rows."""
+    vectors = embeddings.select("vec_id", quantised("embedding").alias("vector"), "label")
+    return mine_hard_negatives(vectors.where(IS_ANCHOR), vectors)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth id, the other embeddings that have the highest inner products with its own."""
+    vectors = EMBEDDINGS.load(spark, tables_dir).select("vec_id", quantised("embedding").alias("vector"))
+    return PivotTable.build(vectors).search(vectors.where(IS_QUERY), NEIGHBOURS)

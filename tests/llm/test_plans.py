@@ -33,8 +33,12 @@ def texts(tables_dir) -> dict[int, str]:
 
 @pytest.mark.parametrize(
     ("plan", "statement"),
-    [(plans.repetition_rules, plans.REPETITION_COUNTS_SQL), (plans.warc_round_trip, plans.ARCHIVED_PAGES_SQL)],
-    ids=["repetition", "archive"],
+    [
+        (plans.repetition_rules, plans.REPETITION_COUNTS_SQL),
+        (plans.warc_round_trip, plans.ARCHIVED_PAGES_SQL),
+        (plans.nearest_vectors, plans.NEAREST_VECTORS_SQL),
+    ],
+    ids=["repetition", "archive", "vectors"],
 )
 def test_plans_equal_their_statements_although_executors_are_lost(spark, tables_dir, plan, statement):
     columns, rows = stated_by(statement, tables_dir)

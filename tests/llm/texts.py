@@ -53,7 +53,7 @@ def with_extras(rows) -> list[tuple]:
 def stated_by(statement: str, tables_dir) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a DuckDB statement over the corpus tables of a folder."""
     with duckdb.connect() as database:
-        for table in ("documents", "pages", "conversations"):
+        for table in ("documents", "pages", "conversations", "embeddings"):
             database.read_parquet(f"{tables_dir}/{table}.parquet").create_view(table)
         result = database.sql(statement).to_arrow_table()
     return result.column_names, tuples(result)
