@@ -9,10 +9,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearsay.archive_format import watch_archives
 from hearsay.functions.clock import Rotation
 from hearsay.functions.messages import TYPE_CODES
 from hearsay.functions.names import PUBLISHED_PREFIX
-from hearsay.jobs import exports, maintenance, repository
+from hearsay.jobs import disk, exports, maintenance, migration, repository
 from hearsay.jobs.collector import collect_feed
 from hearsay.jobs.counters import Journal
 from hearsay.jobs.store import SeenStore
@@ -26,7 +27,8 @@ from hearsay.sources.archives import audit_archives
 from hearsay.sources.external import list_bucket, read_listing_text
 from hearsay.streaming import monitors, stages
 from hearsay.streaming.forwarding import BoundedForwarder, Forwarder
-from hearsay.streaming.watching import WatchedFolder
+from hearsay.streaming.progress import await_end, read_progress
+from hearsay.streaming.topics import Topic, open_topic
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -45,6 +47,7 @@ OPTIONS = {
     "--store": {"required": True, "help": "folder of the store of seen messages"},
     "--folder": {"required": True, "help": "folder for the output and state of this job"},
     "--files": {"required": True, "help": "folder of archives, or a table of them named *.parquet"},
+    "--archives": {"required": True, "help": "folder of archives"},
     "--bucket": {"required": True, "help": "bucket or folder to publish to"},
     "--objects": {"required": True, "help": "bucket or folder to list, or its listing named *.parquet"},
     "--repository": {"required": True, "help": "folder of the table of tracked paths; it needn't exist yet"},
@@ -65,11 +68,21 @@ OPTIONS = {
     "--interval": {"help": 'keep running, with a batch every "1 minute" or so; by default catch up and end'},
     "--close": {"action": "store_true", "help": "close the current period's file too when the stream ends"},
     "--retention": {"help": 'forget messages after, say, "72 hours"; by default never'},
+    "--since": {"type": datetime.fromisoformat, "help": "first name time to include, UTC; by default any"},
+    "--before": {"type": datetime.fromisoformat, "help": "first name time to leave out, UTC; by default none"},
+    "--database": {"required": True, "nargs": "+", "help": "SQLite files with a table messages(id, raw)"},
+    "--brokers": {"required": True, "help": "Kafka's host:port,host:port, or the path of a folder of stored topics"},
+    "--from-topic": {"required": True, "help": "the topic to follow"},
+    "--to-topic": {"required": True, "help": "the topic to publish to"},
+    "--to-brokers": {"help": "where that topic is, if not on the same brokers"},
+    "--kafka": {"nargs": "*", "default": [], "metavar": "KEY=VALUE", "help": "options of Spark's Kafka connector"},
     "names": {"nargs": "+", "help": "object names, with or without the prefix"},
     "monitor": {"choices": list(MONITORS)},
     "plan": {"choices": list(PLANS), "metavar": "PLAN", "help": ", ".join(PLANS)},
 }
 UPLOADER_OPTIONS = ("--bucket", "--folder", "--repository", "--listing", "--base-url")
+FOLLOWING = ("--brokers", "--from-topic", "--kafka", "--folder", "--interval")
+PUBLISHING = ("--to-topic", "--to-brokers")
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -111,6 +124,10 @@ def _uploader(spark: SparkSession, args: argparse.Namespace) -> Uploader:
     return Uploader(spark, args.bucket, args.folder, _repository(spark, args), args.base_url)
 
 
+def _topic(spark: SparkSession, args: argparse.Namespace, brokers: str | None, name: str) -> Topic:
+    return open_topic(spark, brokers or args.brokers, name, dict(option.split("=", 1) for option in args.kafka))
+
+
 def _now(args: argparse.Namespace) -> datetime:
     return args.now or datetime.now(timezone.utc)
 
@@ -121,12 +138,46 @@ def seed_store(spark, args):
     SeenStore(spark, args.store).seed(tables.SEEN.read(spark, args.seen))
 
 
+@command("--database", "--store")
+def migrate(spark, args):
+    """Copy an older collector's database into a store, or the rows that it has gained since the last run."""
+    store = SeenStore(spark, args.store)
+    migration.migrate(args.database, store)
+    return store.size()
+
+
+@command("--store")
+def store_size(spark, args):
+    """Show the store's greatest id and number of messages, from its files' footers."""
+    return SeenStore(spark, args.store).size()
+
+
 @command("--store")
 def compact_store(spark, args):
-    """Rewrite the store's payloads into few files, for jobs that read them all. Stop its services first."""
+    """Rewrite the store's commits as one, so that lookups open few files. Stop its services first."""
     SeenStore(spark, args.store).compact()
 
 
+@command("--folder")
+def compact_logs(spark, args):
+    """Rewrite each log of a stopped service as one commit, so that its reports open few files."""
+    disk.compact_logs(spark, args.folder)
+
+
+@command("--folder")
+def list_replaced(spark, args):
+    """List the replaced commits and archives in a store or in a job's folder, which may be removed."""
+    return disk.replaced_data(spark, args.folder)
+
+
+@command("--files", "--objects", "--repository", "--listing", "--base-url", "--dry-run")
+def release(spark, args):
+    """Verify a data folder against the bucket, track what that has, and list which files may go and which not."""
+    is_listed = _is_table(args.objects)
+    objects = _bucket_objects(spark, args) if is_listed else list_bucket(spark, args.objects, checksums=True)
+    return disk.release_files(_files(spark, args), objects, _repository(spark, args), args.base_url, args.dry_run)
+
+
 @command("--feed", "--store", "--folder", "--rotation")
 def collect(spark, args):
     """Run the message path once: from a feed, past the store, into compressed archives."""
@@ -240,7 +291,15 @@ def recover(spark, args):
 @command("--files", "--start", "--end", "--type", "--folder")
 def extract(spark, args):
     """Write one message type for a range of time as a table."""
-    return exports.extract_range(_files(spark, args), args.start, args.end, args.type, args.folder)
+    if _is_table(args.files):
+        return exports.extract_held(_files(spark, args), args.start, args.end, args.type, args.folder)
+    return exports.extract_range(spark, args.files, args.start, args.end, args.type, args.folder)
+
+
+@command("--archives", "--folder", "--since", "--before")
+def export_replay(spark, args):
+    """Write the network's latest messages as archives from which a fresh node can learn it."""
+    return exports.export_replay(spark, args.archives, args.folder, args.since, args.before)
 
 
 @command("--files", "--moment")
@@ -261,6 +320,12 @@ def health(spark, args):
     return Journal(spark, args.folder).health()
 
 
+@command("--folder")
+def progress(spark, args):
+    """Show a service's latest rates, lag and size of state."""
+    return metrics.fold_metrics(read_progress(spark, args.folder))
+
+
 @command("--folder")
 def dashboard(spark, args):
     """Show a service's dashboard figures."""
@@ -297,8 +362,8 @@ def run(spark, args):
     return PLANS[args.plan](spark, args.tables)
 
 
-def _serve(service, stream: DataFrame | WatchedFolder, args: argparse.Namespace) -> None:
-    service.start(stream, args.interval).awaitTermination()
+def _serve(service, stream: DataFrame, args: argparse.Namespace) -> None:
+    await_end(service.start(stream, args.interval))
     if getattr(args, "close", False):
         service.close()
     elif isinstance(service, stages.FeedService):
@@ -337,17 +402,39 @@ def serve_archiver(spark, args):
     _serve(stages.ArchiveService(spark, args.folder, args.rotation), tables.FEED.stream(spark, args.feed), args)
 
 
+@command(*FOLLOWING, *PUBLISHING)
+def serve_topic_bridge(spark, args):
+    """Run the bridge alone, from the upstream topic to a raw topic."""
+    bridge = stages.KafkaBridge(spark, args.folder, _topic(spark, args, args.to_brokers, args.to_topic))
+    _serve(bridge, _topic(spark, args, args.brokers, args.from_topic).records(), args)
+
+
+@command(*FOLLOWING, *PUBLISHING, "--store")
+def serve_topic_dedup(spark, args):
+    """Run the deduplicator alone, from a raw topic to a topic of unique messages."""
+    unique = _topic(spark, args, args.to_brokers, args.to_topic)
+    deduplicator = stages.Deduplicator(SeenStore(spark, args.store), args.folder, unique)
+    _serve(deduplicator, _topic(spark, args, args.brokers, args.from_topic).read_stream(), args)
+
+
+@command(*FOLLOWING, "--rotation", "--close")
+def serve_topic_archiver(spark, args):
+    """Run the archiver alone, from a topic of unique messages into daily/."""
+    unique = _topic(spark, args, args.brokers, args.from_topic)
+    _serve(stages.ArchiveService(spark, args.folder, args.rotation), unique.read_once(), args)
+
+
 @command("--files", *UPLOADER_OPTIONS, "--interval")
 def serve_uploader(spark, args):
     """Publish the files of a data folder as they are finished, and again when they change."""
-    arrivals = WatchedFolder(spark, args.files, PUBLISHED_PREFIX)
+    arrivals = watch_archives(spark, args.files, subfolder=PUBLISHED_PREFIX, everyTrigger=True)
     _serve(stages.UploadService(_uploader(spark, args), args.folder), arrivals, args)
 
 
 @command("--files", "--store", "--folder", "--interval")
 def serve_importer(spark, args):
     """Add the messages of archives to the store as the files appear."""
-    _serve(stages.ImportService(SeenStore(spark, args.store), args.folder), WatchedFolder(spark, args.files), args)
+    _serve(stages.ImportService(SeenStore(spark, args.store), args.folder), watch_archives(spark, args.files), args)
 
 
 @command("monitor", "--input", "--folder", "--interval")

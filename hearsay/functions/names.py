@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +36,15 @@ def name_time(path: Column | str) -> Column:
     return F.regexp_replace(file_name(path), stamped, "$1-$2-$3T$4:$5:00Z").try_cast("timestamp")
 
 
+def parse_name_time(path: str) -> datetime | None:
+    """`name_time` of one path, for choosing files before there is a DataFrame."""
+    digits = re.match(rf"{STEM}(\d{{4}})(\d\d)(\d\d)(\d\d)(\d\d)", path.rpartition("/")[2], re.ASCII)
+    try:
+        return digits and datetime(*map(int, digits.groups()), tzinfo=timezone.utc)
+    except ValueError:
+        return None
+
+
 def zero_padded(number: Column, width: int) -> Column:
     """A number as text of at least `width` digits, so that names sort in its order."""
     digits = number.cast("string")

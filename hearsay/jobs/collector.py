@@ -29,6 +29,8 @@ class Screened:
     admitted: DataFrame
     counts: DataFrame
     label: str
+    # The batch has at most so many different payloads.
+    distinct: int
 
 
 def screen_feed(feed: DataFrame, store: SeenStore, label: str | None = None, collector: str | None = None) -> Screened:
@@ -45,7 +47,7 @@ def screen_feed(feed: DataFrame, store: SeenStore, label: str | None = None, col
     admitted = store.admit(candidates.withColumn("collector", F.lit(collector)), measured["size"], ["first_seq"], label)
     new = admitted.selectExpr("true AS is_new", "bigint(length(payload)) AS payload_bytes", "first_seq", "arrival_ts")
     counts = count_stages(tally.unionByName(new, allowMissingColumns=True))
-    return Screened(admitted, counts, label)
+    return Screened(admitted, counts, label, measured["size"])
 
 
 class Collector:

@@ -14,7 +14,7 @@ from hearsay.operators.lookups import greatest
 from hearsay.operators.metrics import LAST_PROCESSED_SUFFIX, STAGES, stage_health
 from hearsay.operators.status import service_status
 from hearsay.runtime import literal_rows
-from hearsay.sinks.tables import COMMIT_NO, AppendTable, Commit, MergingTable
+from hearsay.sinks.tables import COMMIT_NO, AppendTable, Commit
 from hearsay.sources.tables import METRIC_OPS, STATUS_OPS
 
 # The counter keys that dashboards know, and the column of `count_stages` that feeds each.
@@ -31,13 +31,15 @@ COUNTER_SOURCES = {
     "archiver.bytes_written": "archiver_bytes_written",
 }
 HANDOVER_SOURCES = {"dedup.outgoing": "dedup_unique", "archiver.incoming": "dedup_unique"}
+# The gauge in which the bridge carries its count of all that it has received.
+RECEIVED_KEY = "bridge.received"
 # A service's logs carry on across its restarts, so to the reports it is one process.
 PROCESS_ID = 0
 
 Gauges = Mapping[str, float | str]
 
 
-class CounterLog(MergingTable):
+class CounterLog(AppendTable):
     """`METRIC_OPS`, one commit per batch, in which all gauges are set anew.
 
     The increments are aggregates of the batch and not accumulators, so neither a retried task nor
@@ -52,7 +54,7 @@ class CounterLog(MergingTable):
     def _resume(self) -> tuple[int, Gauges]:
         """The last `op_seq` and the gauges. They are read only if someone else has written the newest commit."""
         if (newest := self.log.newest()) != self._position[0]:
-            ops = self.read([newest]).collect()
+            ops = self.read_newest().collect()
             gauges = {op.metric_key: op.text_value or op.num_value for op in ops if op.op_kind == "set"}
             self._position = newest, max(op.op_seq for op in ops), gauges
         return self._position[1:]
@@ -131,6 +133,8 @@ class Journal:
         row = counts.withColumns({column: iso_text(column) for column in times}).first()
         sources = (COUNTER_SOURCES | HANDOVER_SOURCES).items()
         increments = {key: row[column] for key, column in sources if key.partition(".")[0] in self._stages}
+        if "bridge" in self._stages:
+            gauges = {**gauges, RECEIVED_KEY: self.counters.gauges().get(RECEIVED_KEY, 0) + row.bridge_incoming}
         self.counters.add(increments, {**gauges, **{key: row[at] for at, key in times.items() if row[at]}}, label)
         return {stage: increments[f"{stage}.incoming"] for stage in self._stages}
 

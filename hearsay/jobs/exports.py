@@ -4,25 +4,30 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearsay.archive_format import load_archives, save_archives
 from hearsay.functions.binary import byte_count
-from hearsay.functions.clock import Rotation
+from hearsay.functions.clock import Rotation, as_utc
 from hearsay.functions.columns import sql
 from hearsay.functions.messages import CHANNEL_ANNOUNCEMENT, CHANNEL_UPDATE, has_type
 from hearsay.functions.names import archive_name, zero_padded
+from hearsay.jobs.maintenance import DAMAGE_SCHEMA
 from hearsay.operators import channels
 from hearsay.operators.dedup import first_deliveries
 from hearsay.operators.messages import normalise
 from hearsay.operators.records import files_between, first_occurrences
 from hearsay.operators.rotation import assign_shards
-from hearsay.runtime import checkpoint, write_table
-from hearsay.sinks.archives import write_archives
-from hearsay.sources.archives import read_records
+from hearsay.runtime import checkpoint, scratch_table, write_table
+from hearsay.sinks.archives import pack_records, write_archives
+from hearsay.sinks.tables import AppendTable
+from hearsay.sources.archives import damage_of, read_records
+from hearsay.sources.files import list_folder
 from hearsay.storage import Folder
 
 LIVE_SHARDS = "current"
+DAMAGE_REPORT = "damaged"
 _DECODERS = {
     CHANNEL_ANNOUNCEMENT: (channels.CHANNEL, channels.decode_announcements),
     CHANNEL_UPDATE: (channels.UPDATE, channels.decode_updates),
@@ -49,19 +54,50 @@ def export_shards(feed: DataFrame, folder: str, shards: int = 8) -> DataFrame:
     records = assign_shards(firsts, shards).select(name.alias("file_path"), "first_seq", *sql(record="payload"))
     target = Folder(feed.sparkSession, folder)
     with target.staging() as staging:
-        Folder(feed.sparkSession, staging).create()
-        written = write_archives(records, staging, ["first_seq"])
+        save_archives(pack_records(records, ["first_seq"]), staging)
         target.supersede(staging, LIVE_SHARDS)
-    return written.withColumn("source", F.concat(F.lit(f"{target.location}/{LIVE_SHARDS}/"), "file_path"))
+    return list_folder(feed.sparkSession, target.child(LIVE_SHARDS).location)
 
 
-def extract_range(files: DataFrame, start: datetime, end: datetime, type_name: str, path: str) -> DataFrame:
+def export_replay(
+    spark: SparkSession, source_folder: str, folder: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Write the `replay_sequence` of a folder's archives as compressed ones, and return their records.
+
+    Read in the order of their names, the new files give the sequence. They replace those of an earlier export.
+    With a `start` or an `end`, only the sources named in that range are opened. Damaged ones give what they
+    still hold, and are named in the table `damaged/`.
+    """
+    outer, inner = sorted((f"{Folder(spark, path).location}/" for path in (source_folder, folder)), key=len)
+    if inner.startswith(outer):
+        raise ValueError("the export and its sources must not lie inside each other")
+    limits = {name: moment.isoformat() for name, moment in (("start", start), ("end", end)) if moment}
+    scan, _ = scratch_table(load_archives(spark, source_folder, damaged="report", **limits))
+    sequence = channels.replay_sequence(scan.selectExpr("record AS payload")).orderBy(*channels.REPLAY_ORDER)
+    save_archives(sequence.selectExpr("payload AS record"), folder, mode="overwrite")
+    AppendTable(spark, f"{folder}/{DAMAGE_REPORT}", DAMAGE_SCHEMA).replace(damage_of(scan))
+    return load_archives(spark, folder, damaged="fail")
+
+
+def extract_range(
+    spark: SparkSession, folder: str, start: datetime, end: datetime, type_name: str, path: str
+) -> DataFrame:
     """Write a table of the distinct records of one type in the archives named from `start` to before `end`.
 
-    Files outside the range are never opened.
+    The filter reaches the source, so files outside the range are never opened.
     """
-    records = read_records(files_between(files, start, end)).where(has_type("record", type_name))
-    return write_table(first_occurrences(records, ["record"]).drop("is_undated"), path)
+    in_range = (F.col("name_time") >= as_utc(start)) & (F.col("name_time") < as_utc(end))
+    return _extract(load_archives(spark, folder, prune=True).where(in_range), type_name, path)
+
+
+def extract_held(files: DataFrame, start: datetime, end: datetime, type_name: str, path: str) -> DataFrame:
+    """`extract_range` for a file set, such as one held in a table."""
+    return _extract(read_records(files_between(files, start, end)), type_name, path)
+
+
+def _extract(records: DataFrame, type_name: str, path: str) -> DataFrame:
+    wanted = records.where(has_type("record", type_name))
+    return write_table(first_occurrences(wanted, ["record"]).drop("is_undated"), path)
 
 
 def snapshot_network(files: DataFrame, moment: datetime) -> DataFrame:

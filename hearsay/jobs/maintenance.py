@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearsay.archive_format import load_archives
 from hearsay.functions.binary import digest
 from hearsay.functions.clock import DAY, Rotation, floor_time, utc_date
 from hearsay.functions.columns import sql
@@ -15,13 +16,14 @@ from hearsay.operators.lookups import broadcast_if_few
 from hearsay.operators.records import first_occurrences, never_archived
 from hearsay.runtime import checkpoint, checkpoint_counting, scratch_table
 from hearsay.sinks.archives import write_archives
-from hearsay.sinks.files import copy_files
-from hearsay.sinks.tables import COMMIT_NO, AppendTable, MergingTable
+from hearsay.sinks.files import copy_files, copy_intact
+from hearsay.sinks.tables import COMMIT_NO, AppendTable
 from hearsay.sources.archive_walk import BAD_LENGTH, OK, TRUNCATED
-from hearsay.sources.archives import archives_among, damage_of, read_records, records_of, scan_archives
+from hearsay.sources.archives import archives_among, audit_archives, damage_of, read_records, records_of, scan_archives
 from hearsay.sources.external import list_bucket
 from hearsay.sources.files import VERSION
 from hearsay.sources.tables import BUCKET_OBJECTS
+from hearsay.storage import Folder
 
 DAMAGE_SCHEMA = "file_path string, verdict string"
 LOADED_SCHEMA = "file_path string, record_no bigint, name_day string, message_type string, record binary"
@@ -29,19 +31,30 @@ VERSION_SCHEMA = "file_path string, stored_bytes bigint, modified_ts timestamp"
 UNDATED = "undated"
 
 
-def scan_reporting(files: DataFrame, report_path: str, label: str | None = None) -> DataFrame:
-    """The records of all archives; the damaged files among them are added to a report table.
+def _reporting(scan: DataFrame, report_path: str, label: str | None) -> DataFrame:
+    """Decompression dominates, so the files are read once.
 
-    Decompression dominates, so the files are read once. A single run keeps the scan as Parquet, of which
-    the report reads two columns. A stream's batch takes a checkpoint, which doesn't outlast its use.
+    A single run keeps the scan as Parquet, of which the report reads two columns. A stream's batch takes
+    a checkpoint, which doesn't outlast its use.
     """
-    scan = checkpoint(scan_archives(files)) if label else scratch_table(scan_archives(files))[0]
-    MergingTable(files.sparkSession, report_path, DAMAGE_SCHEMA).append(damage_of(scan), label)
+    scan = checkpoint(scan) if label else scratch_table(scan)[0]
+    AppendTable(scan.sparkSession, report_path, DAMAGE_SCHEMA).append(damage_of(scan), label)
     return records_of(scan)
 
 
+def scan_reporting(files: DataFrame, report_path: str, label: str | None = None) -> DataFrame:
+    """The records of all archives of a file set; the damaged files among them are added to a report table."""
+    return _reporting(scan_archives(files), report_path, label)
+
+
+def read_reporting(spark: SparkSession, folder: str, report_path: str) -> DataFrame:
+    """Like `scan_reporting` for a folder, through the archive format, which also describes oversized records."""
+    return _reporting(load_archives(spark, folder, damaged="report"), report_path, label=None)
+
+
 def restore_folder(files: DataFrame, folder: str) -> DataFrame:
     """Write the archives of a file set, such as one held in a table, into a folder as they are."""
+    Folder(files.sparkSession, folder).create()
     return copy_files(archives_among(files).withColumn("compress", F.lit(False)), folder)
 
 
@@ -148,10 +161,10 @@ def repair(files: DataFrame, repaired_folder: str, quarantine_folder: str) -> Da
 
     Returns a row per damaged archive with its `fault` and `action`; `source` is the repaired copy.
     """
-    damaged = checkpoint(scan_archives(files).where(f"verdict != '{OK}'"))
+    audits = audit_archives(files).selectExpr("file_path", "verdict", "archive_bytes - unread_bytes AS intact_bytes")
+    faults, count = checkpoint_counting(audits.where(f"verdict != '{OK}'"))
     is_repairable = F.col("verdict").isin(TRUNCATED, BAD_LENGTH)
-    copies = write_archives(damaged.where(is_repairable), repaired_folder, ["record_no"])
-    faults, count = checkpoint_counting(damage_of(damaged))
+    copies = copy_intact(files.join(broadcast_if_few(faults.where(is_repairable), count), "file_path"), repaired_folder)
     hopeless = broadcast_if_few(faults.where(~is_repairable), count)
     copy_files(files.join(hopeless, "file_path", "left_semi").withColumn("compress", F.lit(False)), quarantine_folder)
     action = F.when(is_repairable, "repaired").otherwise("quarantined")

@@ -8,10 +8,13 @@ from hearsay.functions.columns import sql
 from hearsay.functions.names import PUBLISHED_PREFIX
 from hearsay.operators.inventory import BASE_URL, listed_objects, parse_listing, plan_missing, plan_requested
 from hearsay.runtime import checkpoint
-from hearsay.sinks.tables import MergingTable
+from hearsay.sinks.tables import AppendTable
 
+# Every upload reads the whole table, so it is compacted whenever it has more commits than this.
+MAX_COMMITS = 64
 
-class Repository(MergingTable):
+
+class Repository(AppendTable):
     """Each tracked path once, with the URL of its content where that is known.
 
     The paths in a printed `listing` count as tracked too. Those that the table lacks are written
@@ -32,6 +35,8 @@ class Repository(MergingTable):
         """Add those `tracked_path` and `url` rows whose path is new, all in one commit."""
         if self.log.find(label):
             return
+        if len(self.log.live()) > MAX_COMMITS:
+            self.compact()
         if self._unwritten is not None:
             targets = targets.unionByName(self._unwritten, allowMissingColumns=True)
         added = targets.groupBy("tracked_path").agg(*sql(url="min(url)"))

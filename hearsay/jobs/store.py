@@ -1,21 +1,30 @@
-"""The durable store of every payload seen so far."""
+"""The durable store of every payload seen so far.
+
+It is one Parquet table whose commits are partitioned by the first hex digits of the payloads' digests:
+
+    commit-0000000001-base-.../key_prefix=0x3f/part-....parquet
+
+A commit takes as many digits as keep its partitions small, so a micro-batch writes the single partition `0x` and
+a compacted store thousands. A lookup names the prefixes of its batch, and Spark prunes all others.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearsay.functions.binary import digest
+from hearsay.functions.binary import digest, to_hex
+from hearsay.operators import lookups
 from hearsay.operators.dedup import first_deliveries
-from hearsay.operators.lookups import broadcast_if_few
 from hearsay.operators.messages import normalise
 from hearsay.operators.numbering import number_at_most
 from hearsay.operators.records import ARCHIVE_ORDER, archived_payloads
-from hearsay.runtime import checkpoint_counting
-from hearsay.sinks.digests import DigestIndex
-from hearsay.sinks.tables import AppendTable, Commit
+from hearsay.runtime import checkpoint, checkpoint_counting, literal_rows
+from hearsay.sinks.tables import AppendTable, Commit, Rows
 
 logger = logging.getLogger(__name__)
 
@@ -25,17 +34,28 @@ STORE_SCHEMA = (
     "message_id bigint, payload binary, digest binary, first_seq bigint, arrival_ts timestamp,"
     " file_path string, record_no bigint, collector string"
 )
+ROWS_PER_PREFIX = 1 << 15
+MAX_PREFIX_DIGITS = 4
+# With more messages than this for each partition, a batch touches nearly all of them.
+_PRUNED_UP_TO = 4
+
+
+def key_prefix(digits: int) -> Column:
+    return F.concat(F.lit("0x"), F.substring(to_hex("digest"), 1, digits))
+
+
+def _digits_for(rows: int) -> int:
+    return sum(rows > ROWS_PER_PREFIX * 16**digits for digits in range(MAX_PREFIX_DIGITS))
 
 
 class SeenStore(AppendTable):
     """Each payload once, under rising ids. Batch jobs and streams can take turns at one store.
 
-    Payloads are written once and never moved. Lookups go to an index of the digests, which looks after itself.
+    A lookup opens at most one partition per message in each commit, so `compact` the store now and then.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORE_SCHEMA)
-        self.index = DigestIndex(self, "digest binary, message_id bigint")
         self._greatest_id: tuple[Commit | None, int] = (None, 0)
 
     def seed(self, seen: DataFrame) -> SeenStore:
@@ -45,15 +65,44 @@ class SeenStore(AppendTable):
         return self
 
     def max_id(self) -> int:
-        """The greatest id, or 0."""
+        """The greatest id, or 0. It comes from the files' footers."""
         if (newest := self.log.newest()) != self._greatest_id[0]:
-            self._greatest_id = newest, self.index.latest("message_id") or 0
+            self._greatest_id = newest, self.latest("message_id") or 0
         return self._greatest_id[1]
 
+    def size(self) -> DataFrame:
+        """One row with `max_id` and the number of `messages`, for which no row is read."""
+        max_id, messages = self.footers().agg(F.max("message_id"), F.count("*")).first()
+        return literal_rows(self.spark, [(max_id, messages or 0)], "max_id bigint, messages bigint")
+
     def gauges(self) -> dict[str, int]:
         """The store's size as the dashboard shows it."""
         return {"dedup.db_size": self.max_id()}
 
+    def known(self, batch: DataFrame, batch_rows: int) -> DataFrame:
+        """The digests of the store that `batch` has too, and perhaps more of the store's.
+
+        Hashes of the batch's digests are broadcast, so the store is filtered where it lies. If they are too many
+        for that, they go a first digit at a time, each to its own partitions. A bulk load that is too large even
+        then gets all digests, to join them by a shuffle.
+        """
+        wanted = batch.select("digest").dropna()
+        # Each commit is the root of its own partitions, which Spark accepts only with this option.
+        reader = self.spark.read.schema("digest binary, key_prefix string").option("ignoreInvalidPartitionPaths", True)
+        stored = reader.parquet(*(commit.location for commit in self.log.live()))
+        if batch_rows <= lookups.MAX_BROADCAST_KEYS:
+            near = stored.where(self._is_near(wanted, batch_rows))
+            return lookups.narrow_to(near, wanted, batch_rows, ["digest"]).select("digest")
+        # Digests are uniform, so an eighth of a large batch is twice what any first digit has.
+        if (share := -(-batch_rows // 8)) > lookups.MAX_BROADCAST_KEYS:
+            return stored.select("digest")
+
+        def under(prefix: str) -> DataFrame:
+            near = stored.where(f"key_prefix = '0x' OR startswith(key_prefix, '{prefix}')")
+            return checkpoint(lookups.narrow_to(near, wanted.where(key_prefix(1) == prefix), share, ["digest"]))
+
+        return reduce(DataFrame.union, map(under, map(hex, range(16)))).select("digest")
+
     def admit(self, candidates: DataFrame, count: int, order: Sequence[str], label: str | None = None) -> DataFrame:
         """Insert those of `count` distinct candidates that are new, with consecutive ids in `order`.
 
@@ -63,11 +112,19 @@ class SeenStore(AppendTable):
 
         def numbered() -> DataFrame:
             logger.info("looking up %d messages in %s", count, self.log.folder.location)
-            new = candidates.select("digest", *order).join(self.index.known(candidates, count), "digest", "left_anti")
+            new = candidates.select("digest", *order).join(self.known(candidates, count), "digest", "left_anti")
             ids = number_at_most(new, count, order, "message_id", self.max_id()).select("digest", "message_id")
-            return candidates.join(broadcast_if_few(ids, count), "digest")
+            return candidates.join(lookups.broadcast_if_few(ids, count), "digest")
+
+        return self.insert(numbered, count, label)
+
+    def insert(self, rows: Rows, at_most: int, label: str | None = None) -> DataFrame:
+        """`append` for new rows with greater ids, whose number is known well enough to lay them out."""
+
+        def write(location: str, number: int) -> None:
+            _write_by_prefix(self._conform(rows, number), location, _digits_for(at_most))
 
-        return self.append(numbered, label)
+        return self.read([self.log.commit(write, label)])
 
     def add_feed(self, feed: DataFrame, label: str | None = None) -> DataFrame:
         """Insert the new payloads of a feed in order of arrival."""
@@ -77,3 +134,19 @@ class SeenStore(AppendTable):
     def add_records(self, records: DataFrame, label: str | None = None) -> DataFrame:
         """Insert the new payloads among archive records in order of archiving."""
         return self.admit(*checkpoint_counting(archived_payloads(records)), ARCHIVE_ORDER, label)
+
+    def _is_near(self, wanted: DataFrame, count: int) -> str:
+        """SQL for the partitions, of any number of digits, in which the `wanted` digests can lie."""
+        if count > _PRUNED_UP_TO * 16 ** max(_digits_for(self.max_id()), 1):
+            return "true"
+        longest = wanted.select(key_prefix(MAX_PREFIX_DIGITS)).toArrow()[0].unique().to_pylist()
+        prefixes = {"0x"} | {prefix[:end] for prefix in longest for end in range(len("0x"), len(prefix) + 1)}
+        return f"key_prefix IN ({', '.join(map(repr, sorted(prefixes)))})"
+
+    def _write(self, rows: DataFrame, location: str) -> None:
+        _write_by_prefix(rows, location, max(_digits_for(rows.count()), 1))
+
+
+def _write_by_prefix(rows: DataFrame, location: str, digits: int) -> None:
+    keyed = rows.withColumn("key_prefix", key_prefix(digits))
+    keyed.repartition("key_prefix").write.partitionBy("key_prefix").parquet(location)

@@ -11,17 +11,16 @@ from pyspark.sql import functions as F
 from hearsay.functions.columns import sql
 from hearsay.functions.names import BZIP2_SUFFIX, OPEN_PREFIX, PLAIN_SUFFIX, PUBLISHED_PREFIX, STEM
 from hearsay.operators.lookups import broadcast_if_few
-from hearsay.runtime import checkpoint, checkpoint_counting, checkpoint_measuring, scratch_table
-from hearsay.sinks.archives import write_archives
-from hearsay.sinks.files import copy_files
+from hearsay.runtime import checkpoint, checkpoint_counting, checkpoint_measuring
+from hearsay.sinks.files import copy_files, copy_intact
 from hearsay.sinks.tables import COMMIT_NO, AppendTable
-from hearsay.sources.archive_walk import OK, OVERSIZED
-from hearsay.sources.archives import audit_archives, records_of, scan_archives
+from hearsay.sources.archive_walk import OK
+from hearsay.sources.archives import audit_archives
 from hearsay.sources.files import VERSION
 
 HANDOVER_SCHEMA = (
     "file_path string, stored_bytes bigint, modified_ts timestamp, verdict string, records bigint,"
-    " target_path string, renamed boolean"
+    " intact_bytes bigint, target_path string, renamed boolean"
 )
 _STRANDED_PATH = rf"\A{OPEN_PREFIX}({STEM}[^/]*){re.escape(PLAIN_SUFFIX)}\z"
 
@@ -31,7 +30,8 @@ def _with_targets(audits: DataFrame, names: DataFrame) -> DataFrame:
     taken = names.select(F.regexp_replace("name", rf"{re.escape(BZIP2_SUFFIX)}\z", "").alias("wish")).distinct()
     stem = F.concat(F.lit(PUBLISHED_PREFIX), F.regexp_extract("file_path", _STRANDED_PATH, 1))
     is_waiting = F.expr("records > 0 AND target_path IS NULL")
-    plan = checkpoint(audits.select(*VERSION, "verdict", "records", *sql(target_path="string(NULL)")))
+    unplaced = sql(intact_bytes="archive_bytes - unread_bytes", target_path="string(NULL)")
+    plan = checkpoint(audits.select(*VERSION, "verdict", "records", *unplaced))
     for attempt in count():
         wish = F.when(is_waiting, F.concat(stem, F.lit(f"-stranded{attempt}" * bool(attempt) + PLAIN_SUFFIX)))
         used = taken.union(plan.select("target_path")).distinct().withColumn("is_used", F.lit(True))
@@ -62,8 +62,6 @@ def finish_stranded(files: DataFrame, bucket_objects: DataFrame, data_folder: st
         sources = stranded.join(broadcast_if_few(due, size), VERSION)
         damaged = sources.where(f"verdict != '{OK}'").withColumn("compress", F.lit(False))
         copy_files(damaged, f"{data_folder}/quarantine")
-        scan, _ = scratch_table(scan_archives(sources.selectExpr("target_path AS file_path", "source")))
-        whole = F.assert_true(F.col("verdict") != OVERSIZED, F.concat("file_path", F.lit(" would lose a huge record")))
-        write_archives(records_of(scan.where(F.isnull(whole))), data_folder, ["record_no"])
+        copy_intact(sources.where("records > 0").withColumn("file_path", F.col("target_path")), data_folder)
         finished.append(due)
     return finished.read().drop(COMMIT_NO)

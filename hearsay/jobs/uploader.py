@@ -17,7 +17,7 @@ from hearsay.operators.numbering import number_at_most
 from hearsay.operators.uploads import pending_files
 from hearsay.runtime import checkpoint_counting
 from hearsay.sinks.files import copy_files
-from hearsay.sinks.tables import COMMIT_NO, KeyedTable, MergingTable
+from hearsay.sinks.tables import COMMIT_NO, AppendTable, KeyedTable
 from hearsay.sources.files import VERSION, holds_content
 from hearsay.sources.tables import UPLOAD_ATTEMPTS
 from hearsay.storage import Folder
@@ -38,8 +38,8 @@ _PENDING_KEY = "uploader.pending_files"
 _UNSENT_KEY = "uploader.unsent_files"
 
 
-def attempt_log(spark: SparkSession, state_folder: str) -> MergingTable:
-    return MergingTable(spark, f"{state_folder}/attempts", ATTEMPT_SCHEMA)
+def attempt_log(spark: SparkSession, state_folder: str) -> AppendTable:
+    return AppendTable(spark, f"{state_folder}/attempts", ATTEMPT_SCHEMA)
 
 
 def _unsent_column(files: DataFrame) -> str:

@@ -23,6 +23,7 @@ CHANNEL = ChannelAnnouncement("payload")
 NODE = NodeAnnouncement("payload")
 UPDATE = ChannelUpdate("payload")
 DIRECTION = ["channel_id", "direction"]
+REPLAY_ORDER = ["is_node", "subject_id", "slot"]
 # Nodes forget a channel direction that hasn't been refreshed for this long.
 UPDATE_LIFETIME = timedelta(days=14)
 _NEWEST = "max(struct(stated_time, payload))"
@@ -127,6 +128,33 @@ def announced_directions(payloads: DataFrame, counts: Column | None = None) -> D
     )
 
 
+def subject_id() -> Column:
+    """The channel or the node that a `payload` is about; null unless it is a whole message."""
+    return (
+        F.when(CHANNEL.is_whole, CHANNEL.raw("channel_id"))
+        .when(UPDATE.is_whole, UPDATE.raw("channel_id"))
+        .when(NODE.is_whole, NODE.raw("node_id"))
+    )
+
+
+def replay_sequence(payloads: DataFrame) -> DataFrame:
+    """The fewest messages from which a fresh node learns the network, to be sent in `REPLAY_ORDER`.
+
+    A node ignores what it hears about a channel or a node before an announcement of a channel has named it. So
+    each channel comes with its announcement, of several the greatest, and then the newest update of either
+    direction. After all channels comes the newest announcement of each of their nodes. Nothing expires.
+    """
+    stated_time = F.when(UPDATE.is_whole, UPDATE.number("stated_time")).when(NODE.is_whole, NODE.number("stated_time"))
+    slot = F.when(UPDATE.is_whole, UPDATE.direction + 1).otherwise(0)
+    places = named(is_node=NODE.is_whole, subject_id=subject_id(), slot=slot, stated_time=stated_time)
+    whole = payloads.select("payload", *places).where("subject_id IS NOT NULL")
+    newest, _ = scratch_table(whole.groupBy(*REPLAY_ORDER).agg(*sql(payload=f"{_NEWEST}.payload")))
+    names = [(False, F.col("subject_id")), (True, CHANNEL.raw("node_1")), (True, CHANNEL.raw("node_2"))]
+    subjects = F.array(*(F.struct(*named(is_node=F.lit(is_node), subject_id=name)) for is_node, name in names))
+    announced = newest.where("NOT is_node AND slot = 0").select(F.inline(subjects)).distinct()
+    return newest.join(announced, ["is_node", "subject_id"])
+
+
 def network_at(payloads: DataFrame, moment: datetime) -> DataFrame:
     """The channel directions that were alive at `moment`, with the policy that each had then."""
     latest = int(as_utc(moment).timestamp())

@@ -12,10 +12,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearsay.functions.binary import byte_count, digest, to_hex
+from hearsay.functions.binary import byte_count, digest, sha256_hex, to_hex
 from hearsay.functions.clock import as_utc
 from hearsay.functions.columns import named, sql
 from hearsay.functions.framing import framed_bytes
+from hearsay.functions.messages import message_type
 from hearsay.functions.names import name_time
 from hearsay.operators.messages import normalise
 
@@ -29,6 +30,17 @@ def files_between(files: DataFrame, start: datetime | None, end: datetime) -> Da
     return before_end if start is None else before_end.where(time >= as_utc(start))
 
 
+def describe_records(records: DataFrame) -> DataFrame:
+    """The place, length, hash and type of each record from the archive format, whatever its length."""
+    described = named(
+        record_bytes=F.coalesce("oversized.record_bytes", byte_count("record")),
+        record_sha256=F.coalesce("oversized.record_sha256", sha256_hex("record")),
+        message_type=message_type("opening"),
+    )
+    opened = records.withColumn("opening", F.coalesce("record", "oversized.opening"))
+    return opened.select("file_path", "record_no", "byte_offset", *described, "name_time")
+
+
 def first_occurrences(records: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per `by`, with the `ARCHIVE_ORDER` columns of its earliest record and `occurrences`."""
     return (

@@ -12,26 +12,25 @@ from hearsay.functions.columns import named
 from hearsay.functions.messages import CHANNEL_UPDATE, message_type
 from hearsay.jobs import exports, maintenance
 from hearsay.jobs.stranded import finish_stranded
-from hearsay.operators import records
-from hearsay.runtime import scratch_folder
+from hearsay.operators import channels, records
+from hearsay.operators.numbering import number_rows
+from hearsay.runtime import checkpoint, scratch_folder
 from hearsay.sources import archives
-from hearsay.sources.files import list_folder, load_files
+from hearsay.sources.files import load_files
 from hearsay.sources.tables import BUCKET_OBJECTS, SEEN
 
 
+def _restored(spark: SparkSession, tables_dir: str) -> str:
+    """A new folder with the archives of the table."""
+    folder = scratch_folder(spark, "restored")
+    maintenance.restore_folder(load_files(spark, tables_dir), folder)
+    return folder
+
+
 def read_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restore the data folder from its table and read its files as one table of records."""
-    folder = scratch_folder(spark, "restored")
-    maintenance.restore_folder(load_files(spark, tables_dir), f"{folder}/files")
-    return maintenance.scan_reporting(list_folder(spark, f"{folder}/files"), f"{folder}/damaged").select(
-        "file_path",
-        "record_no",
-        "byte_offset",
-        byte_count("record").alias("record_bytes"),
-        sha256_hex("record").alias("record_sha256"),
-        message_type("record").alias("message_type"),
-        "name_time",
-    )
+    found = maintenance.read_reporting(spark, _restored(spark, tables_dir), scratch_folder(spark, "damaged"))
+    return records.describe_records(found)
 
 
 def audit_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +128,22 @@ def extract_archive_range(
     type_name: str = CHANNEL_UPDATE,
 ) -> DataFrame:
     """Extract one message type for a range of time, as a data set for a study."""
-    files, path = load_files(spark, tables_dir), scratch_folder(spark, "extract")
-    extract = exports.extract_range(files, start, end, type_name, path)
+    folder, path = _restored(spark, tables_dir), scratch_folder(spark, "extract")
+    extract = exports.extract_range(spark, folder, start, end, type_name, path)
     described = named(record_sha256=sha256_hex("record"), record_bytes=byte_count("record"))
     return extract.select(*described, "name_time", "file_path", "record_no")
+
+
+def export_replay_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the network's latest messages as archives from which a fresh node can learn it, and read those back."""
+    written = exports.export_replay(spark, _restored(spark, tables_dir), scratch_folder(spark, "replay"))
+    described = named(
+        message_type=message_type("payload"),
+        subject_id=to_hex(channels.subject_id()),
+        record_sha256=sha256_hex("payload"),
+        record_bytes=byte_count("payload"),
+        file_name=F.col("file_path"),
+    )
+    read_back = checkpoint(written.withColumnRenamed("record", "payload").select("record_no", *described))
+    numbered, _ = number_rows(read_back, ["file_name", "record_no"], "replay_position")
+    return numbered.select("replay_position", *read_back.drop("record_no").columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearsay.functions.names import file_name
 from hearsay.jobs.backlog import HeldFolder, drain
+from hearsay.jobs.disk import WorkingCopy
 from hearsay.jobs.maintenance import scan_bucket
 from hearsay.jobs.repository import Repository, track_missing, track_requested
 from hearsay.jobs.uploader import Uploader
@@ -119,6 +120,13 @@ def plan_local_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.droppable_copies(verified, parse_tracked_listing(spark, tables_dir))
 
 
+def free_local_disk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In a real copy of the data folder, replace the archives that the bucket has by pointers, tracking them first."""
+    copy = WorkingCopy(load_files(spark, tables_dir))
+    report = copy.free(BUCKET_OBJECTS.load(spark, tables_dir), _repository(spark, tables_dir))
+    return write_table(report, scratch_folder(spark, "freed")).drop("kept_because")
+
+
 def trace_stored_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trace every stored message through archive, bucket and repository, to see where any got stuck."""
     objects, tracked = BUCKET_OBJECTS.load(spark, tables_dir), parse_tracked_listing(spark, tables_dir)

@@ -93,13 +93,19 @@ def _session_copy(java_session: Any, _its_settings: str, changes: frozenset[tupl
     return copy
 
 
+def _copy_with(java_session: Any, settings: Mapping[str, str]) -> Any:
+    """Executors compile code anew for every session, so a copy is reused until the original's settings change."""
+    return _session_copy(java_session, java_session.conf().getAll().toString(), frozenset(settings.items()))
+
+
 def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same rows in a copy of their session that has `settings`, so that no other job is affected.
+    """The same rows in a copy of their session that has `settings`, so that no other job is affected."""
+    return _moved(rows, _copy_with(rows._jdf.sparkSession(), settings))
 
-    Executors compile code anew for every session, so a copy is reused until the original's settings change.
-    """
-    session = rows._jdf.sparkSession()
-    return _moved(rows, _session_copy(session, session.conf().getAll().toString(), frozenset(settings.items())))
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session, for `settings` that must be in force when a source is opened."""
+    return SparkSession(spark.sparkContext, _copy_with(spark._jsparkSession, settings))
 
 
 def checkpoint_measuring(

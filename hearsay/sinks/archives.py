@@ -23,7 +23,7 @@ from hearsay.storage import Folder
 _PART_SCHEMA = "file_path string, part_no bigint, location string, size bigint"
 
 
-def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+def stretches_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """The frames of each file as slices of Arrow's buffer, where they already lie end to end."""
     for batch in filter(len, batches):
         frames = batch["frame"].cast(pa.large_binary())
@@ -36,17 +36,43 @@ def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buff
             start = end
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """A task's part of each file as it is to be stored."""
+    for file_path, stretches in groupby(stretches_of(batches), itemgetter(0)):
+        chunks = map(itemgetter(1), stretches)
+        yield file_path, compress(chunks) if file_path.endswith(BZIP2_SUFFIX) else chunks
+
+
 def _write_parts(batches: Iterable[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
     part_no = TaskContext.get().partitionId()
-    parts = []
-    for file_path, stretches in groupby(_stretches(batches), itemgetter(0)):
-        chunks = map(itemgetter(1), stretches)
-        part = write_part(staging, compress(chunks) if file_path.endswith(BZIP2_SUFFIX) else chunks)
-        parts.append({"file_path": file_path, "part_no": part_no, **part})
+    parts = [{"file_path": name, "part_no": part_no, **write_part(staging, chunks)} for name, chunks in _parts(batches)]
     if parts:
         yield pa.RecordBatch.from_pylist(parts)
 
 
+def _pack_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunks = ((file_path, bytes(chunk)) for file_path, chunks in _parts(batches) for chunk in chunks)
+    for place, (file_path, chunk) in enumerate(chunks, TaskContext.get().partitionId() << 32):
+        yield pa.record_batch({"file_path": [file_path], "place": [place], "packed": [chunk]})
+
+
+def _frames_in_order(records: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return (
+        records.repartitionByRange(task_count(records.sparkSession), "file_path", *order)
+        .sortWithinPartitions("file_path", *order)
+        .select("file_path", F.coalesce(frame("record"), F.lit(b"")).alias("frame"))
+    )
+
+
+def pack_records(records: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The content of each `file_path` after its header, as `packed` chunks for the archive format to write.
+
+    That writes a file in one task. This way, many tasks have sorted and compressed a large one before.
+    """
+    packed = _frames_in_order(records, order).mapInArrow(_pack_parts, "file_path string, place bigint, packed binary")
+    return packed.repartition(task_count(records.sparkSession), "file_path").sortWithinPartitions("file_path", "place")
+
+
 def write_archives(
     records: DataFrame, path: str, order: Sequence[Column | str], continuing: DataFrame | None = None
 ) -> DataFrame:
@@ -64,9 +90,7 @@ def write_archives(
     folder = Folder(spark, path)
     with folder.staging() as staging:
         recipes = (
-            records.repartitionByRange(tasks, "file_path", *order)
-            .sortWithinPartitions("file_path", *order)
-            .select("file_path", F.coalesce(frame("record"), F.lit(b"")).alias("frame"))
+            _frames_in_order(records, order)
             .mapInArrow(partial(_write_parts, staging=staging), _PART_SCHEMA)
             .repartition(tasks, "file_path")
             .groupBy("file_path")

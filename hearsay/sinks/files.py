@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearsay.functions.columns import sql
+from hearsay.functions.names import BZIP2_SUFFIX
 from hearsay.runtime import checkpoint, task_count
+from hearsay.sources.archive_walk import decompress
 from hearsay.sources.files import holds_content, spread
 from hearsay.storage import Folder, create_file, move_file, read_chunks, resolve
 
@@ -37,7 +39,7 @@ _OUTCOME_ARROW_SCHEMA = pa.schema(
 )
 _PARTS_TYPE = "array<struct<start: bigint, location: string, size: bigint>>"
 _NO_ERROR = "string(NULL)"
-_RECIPE_COLUMNS = ["head", "compress_head", "parts", "error"]
+_RECIPE_COLUMNS = ["head", "compress_head", "parts", "error", "intact_bytes"]
 
 
 def compress(chunks: Iterable[bytes]) -> Iterator[bytes]:
@@ -54,12 +56,27 @@ def write_part(staging: str, chunks: Iterable[bytes]) -> dict:
         return {"location": location, "size": sum(map(part.write, chunks))}
 
 
+def check_relative(file_path: str) -> None:
+    """Refuse a path from the data that could lead out of its folder."""
+    if {"", ".", ".."} & set(file_path.split("/")):
+        raise OSError(f"not a plain relative path: {file_path}")
+
+
+def _first_bytes(chunks: Iterator[bytes], count: int) -> Iterator[bytes]:
+    while count > 0:
+        if (chunk := next(chunks, None)) is None:
+            raise OSError(f"the file ends {count} bytes earlier than when it was checked")
+        yield chunk[:count]
+        count -= len(chunk)
+
+
 def _publish(recipe: dict, folder: str, staging: str) -> dict:
     if recipe["error"]:
         raise OSError(recipe["error"])
-    if {"", ".", ".."} & set(recipe["file_path"].split("/")):
-        raise OSError(f"not a plain relative path: {recipe['file_path']}")
+    check_relative(recipe["file_path"])
     head = () if recipe["head"] is None else read_chunks(recipe["head"])
+    if recipe["intact_bytes"] is not None:
+        head = _first_bytes(decompress(head) if recipe["compress_head"] else head, recipe["intact_bytes"])
     parts = (read_chunks(part["location"], 0, part["size"]) for part in recipe["parts"] or ())
     checksum = hashlib.md5(usedforsecurity=False)
 
@@ -105,6 +122,8 @@ def publish_files(recipes: DataFrame, folder: Folder, staging: str, keep_going:
     columns are passed on, followed by those of `OUTCOME_SCHEMA`. With `keep_going`, a file that can't
     be written gets an `error` and doesn't fail the job.
     """
+    if "intact_bytes" not in recipes.columns:
+        recipes = recipes.withColumn("intact_bytes", F.expr("bigint(NULL)"))
     schema = StructType([*recipes.drop(*_RECIPE_COLUMNS).schema, *StructType.fromDDL(OUTCOME_SCHEMA)])
     publish = partial(_publish_batches, folder=folder.location, staging=staging, keep_going=keep_going)
     return checkpoint(recipes.mapInArrow(publish, schema))
@@ -151,3 +170,16 @@ def copy_files(files: DataFrame, path: str, keep_going: bool = False, range_byte
             in_ranges = _compressed_in_ranges(files.where(is_large), staging, range_bytes)
             recipes = recipes.where(~is_large).unionByName(in_ranges, allowMissingColumns=True)
         return publish_files(spread(recipes).drop("stored_bytes", "source"), folder, staging, keep_going)
+
+
+def copy_intact(files: DataFrame, path: str) -> DataFrame:
+    """Like `copy_files`, for just the first `intact_bytes` of each archive's uncompressed content.
+
+    The bytes are streamed and never become rows, so records may have any length.
+    """
+    folder = Folder(files.sparkSession, path)
+    is_compressed = f"endswith(file_path, '{BZIP2_SUFFIX}')"
+    as_one_piece = sql(compress_head=is_compressed, parts=f"CAST(NULL AS {_PARTS_TYPE})", error=_NO_ERROR)
+    recipes = spread(files.select("file_path", "intact_bytes", "source", *as_one_piece))
+    with folder.staging() as staging:
+        return publish_files(recipes.withColumnRenamed("source", "head"), folder, staging)

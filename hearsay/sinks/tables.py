@@ -13,22 +13,23 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearsay.runtime import session_with
 from hearsay.storage import Folder
 
 COMMIT_NO = "commit_no"
 # Rows to commit, or a function that makes them and is only called if the commit is still to do.
 Rows = DataFrame | Callable[[], DataFrame]
-COMMITS_PER_PAGE = 128
-MERGE_FAN_IN = 8
 
+# Only the second generation of Spark's Parquet source answers aggregates from the files' footers.
+_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 _COMMIT_NAME = re.compile(r"commit-(\d+)-(base|delta)-(.+)")
 
 
@@ -45,63 +46,41 @@ class Commit:
 
 
 class CommitLog:
-    """The commits in one folder, whatever kind of files they hold.
-
-    Only the first commits lie in the folder itself. Later ones fill subfolders, a page at a time, and the
-    labels of a full page are noted in `_labels/`. Committing and replaying thus never list the history.
-    """
+    """The commits in one folder, whatever kind of files they hold."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
-    def _page(self, page: int) -> list[Commit]:
-        folder = self.folder.child(f"page-{page:08d}") if page else self.folder
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, folder.names()))
-        return [Commit(int(m[1]), m[2] == "base", m[3], f"{folder.location}/{m[0]}") for m in matches]
-
-    def _pages_newest_first(self) -> Iterator[tuple[int, list[Commit]]]:
-        later = [int(name.removeprefix("page-")) for name in self.folder.names() if name.startswith("page-")]
-        return ((page, commits) for page in reversed([0, *later]) if (commits := self._page(page)))
-
-    def newest_first(self) -> Iterator[Commit]:
-        return (commit for _, commits in self._pages_newest_first() for commit in reversed(commits))
+    def history(self) -> list[Commit]:
+        """All commits, oldest first."""
+        matches = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
+        return [Commit(int(m[1]), m[2] == "base", m[3], f"{self.folder.location}/{m[0]}") for m in matches]
 
     def newest(self) -> Commit | None:
-        return next(self.newest_first(), None)
+        return next(reversed(self.history()), None)
 
     def live(self, after: int = 0) -> list[Commit]:
         """The commits that make up the present content, or those of them `after` a number, oldest first."""
-        found = []
-        for commit in takewhile(lambda commit: commit.number > after, self.newest_first()):
-            found.append(commit)
-            if commit.is_base:
-                break
-        return found[::-1]
+        return [commit for commit in self._at_last_base()[1] if commit.number > after]
 
     def superseded(self) -> list[Commit]:
-        live = self.live()
-        return [commit for commit in self.newest_first() if commit.number < live[0].number][::-1]
+        return self._at_last_base()[0]
 
     def find(self, label: str | None) -> Commit | None:
-        if label is None:
-            return None
-        _, recent = next(self._pages_newest_first(), (0, []))
-        noted = [commit for page in self.folder.child(f"_labels/{label}").names() for commit in self._page(int(page))]
-        return next((commit for commit in recent + noted if commit.label == label), None)
+        return label and next((commit for commit in self.history() if commit.label == label), None)
+
+    def _at_last_base(self) -> tuple[list[Commit], list[Commit]]:
+        commits = self.history()
+        cut = max((at for at, commit in enumerate(commits) if commit.is_base), default=0)
+        return commits[:cut], commits[cut:]
 
     def commit(self, write: Callable[[str, int], object], label: str | None = None, base: bool = False) -> Commit:
         """Publish what `write(location, number)` puts at the location, unless `label` is there."""
         if found := self.find(label):
             return found
-        label = label or uuid.uuid4().hex
-        page, recent = next(self._pages_newest_first(), (0, []))
-        before = recent[-1] if recent else None
-        if len(recent) >= COMMITS_PER_PAGE:
-            for commit in recent:
-                self.folder.child(f"_labels/{commit.label}/{page}").create()
-            page += 1
+        label, before = label or uuid.uuid4().hex, self.newest()
         number = before.number + 1 if before else 1
-        name = f"page-{page:08d}/" * bool(page) + f"commit-{number:010d}-{'base' if base else 'delta'}-{label}"
+        name = f"commit-{number:010d}-{'base' if base else 'delta'}-{label}"
         with self.folder.staging() as staging:
             write(staging, number)
             if self.newest() != before:
@@ -119,17 +98,26 @@ class AppendTable:
         self._fields = StructType.fromDDL(schema)
         self._stored_schema = f"{schema}, {COMMIT_NO} bigint"
 
-    def parts(self) -> list[Commit]:
-        """The folders to read for the present content, oldest first."""
-        return self.log.live()
-
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The table as it is now, or just the given commits. Later commits don't change the result."""
-        commits = self.parts() if commits is None else commits
-        return self.spark.read.schema(self._stored_schema).parquet(*(commit.location for commit in commits))
+        return self._open(self.spark, commits)
+
+    def footers(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """Like `read`, for counts and for extremes of numbers, which Spark then takes from the files' statistics."""
+        return self._open(session_with(self.spark, _FROM_FOOTERS), commits)
+
+    def latest(self, column: str) -> Any:
+        """The greatest value of a number that only rises from commit to commit, or None without rows."""
+        unread, found, step = self.log.live(), None, 1
+        while unread and found is None:
+            found = self.footers(unread[-step:]).agg(F.max(column)).first()[0]
+            unread, step = unread[:-step], step * 16
+        return found
 
     def read_newest(self) -> DataFrame:
-        return self.read([newest] if (newest := self.log.newest()) else [])
+        """The rows that were written last, even if the table has been compacted since."""
+        newest = self.log.newest()
+        return self.read([newest]).where(f"{COMMIT_NO} >= {newest.number - 1}") if newest else self.read([])
 
     def read_after(self, number: int) -> DataFrame:
         """The rows that later commits than this have added. Earlier ones are neither listed nor opened."""
@@ -150,8 +138,17 @@ class AppendTable:
         return self.read([self._commit(rows, label, base=True)])
 
     def compact(self) -> None:
-        """Rewrite the many small commits of a stream as one with well-sized files."""
-        self.log.commit(lambda location, _number: self._write(self.read().hint("rebalance"), location), base=True)
+        """Rewrite the many small commits of a stream as one. Spark reads small files together, so few are left."""
+
+        def rewrite(location: str, _number: int) -> None:
+            self._write(self.read(), location)
+
+        if len(self.log.live()) > 1:
+            self.log.commit(rewrite, base=True)
+
+    def _open(self, spark: SparkSession, commits: Sequence[Commit] | None) -> DataFrame:
+        locations = [commit.location for commit in (self.log.live() if commits is None else commits)]
+        return spark.read.schema(self._stored_schema).parquet(*locations, recursiveFileLookup=True)
 
     def _conform(self, rows: Rows, commit_no: int) -> DataFrame:
         """The table's columns with their types; those that `rows` lacks are null."""
@@ -170,55 +167,6 @@ class AppendTable:
         return self.log.commit(lambda location, number: self._write(self._conform(rows, number), location), label, base)
 
 
-class MergingTable(AppendTable):
-    """A growing table that is read whole in every batch, and so keeps its number of parts small.
-
-    Each 8th, 64th, 512th and so on commit also copies that many commits into one folder under `_merged/`,
-    which readers take instead. No writer has to stop for it, and streams don't see the copies.
-    """
-
-    def _merged(self, last: int) -> tuple[int, Commit]:
-        """The number of the commit before the merged part that ends with `last`, and that part."""
-        span = MERGE_FAN_IN
-        while last % (span * MERGE_FAN_IN) == 0:
-            span *= MERGE_FAN_IN
-        name = f"_merged/{last - span + 1:010d}-{last:010d}"
-        return last - span, Commit(last, False, name, f"{self.log.folder.location}/{name}")
-
-    def parts(self) -> list[Commit]:
-        newest = self.log.newest()
-        through = newest.number // MERGE_FAN_IN * MERGE_FAN_IN if newest else 0
-        while through and not self.log.folder.child(self._merged(through)[1].label).exists():
-            through -= MERGE_FAN_IN
-        parts = self.log.live(after=through)
-        while through:
-            through, merged = self._merged(through)
-            parts.insert(0, merged)
-        return parts
-
-    def compact(self) -> None:
-        """Nothing is left to do by hand."""
-
-    def _commit(self, rows: Rows, label: str | None, base: bool) -> Commit:
-        if base:
-            raise ValueError("a merging table can only grow")
-        commit = super()._commit(rows, label, base)
-        self._merge_through(commit.number // MERGE_FAN_IN * MERGE_FAN_IN)
-        return commit
-
-    def _merge_through(self, last: int) -> None:
-        """Make the part that ends with `last`, and first any earlier one that a stop has left out."""
-        if not last:
-            return
-        (before, merged), folder = self._merged(last), self.log.folder
-        if not folder.child(merged.label).exists():
-            self._merge_through(before)
-            with folder.staging() as staging:
-                sources = [part for part in self.parts() if before < part.number <= last]
-                self._write(self.read(sources).hint("rebalance"), staging)
-                folder.adopt(staging, merged.label)
-
-
 class KeyedTable(AppendTable):
     """A table with one current row per key. An upsert writes only the rows that changed.
 
@@ -242,12 +190,12 @@ class KeyedTable(AppendTable):
         values = F.struct(*(name for name in self._fields.names if name not in self.keys))
         return versions.groupBy(*self.keys).agg(F.max_by(values, COMMIT_NO).alias("row")).select(*self.keys, "row.*")
 
-    def upsert(self, rows: Rows, label: str | None = None, worth_keeping: str = "true") -> None:
-        """Insert or replace `rows`, which hold each key at most once. A rewrite drops what isn't `worth_keeping`."""
+    def upsert(self, rows: Rows, label: str | None = None) -> None:
+        """Insert or replace `rows`, which hold each key at most once."""
         live = self.log.live()
 
         def rewritten() -> DataFrame:
-            return self.newest(self.read(live).union(self._conform(rows, live[-1].number + 1))).where(worth_keeping)
+            return self.newest(self.read(live).union(self._conform(rows, live[-1].number + 1)))
 
         is_due = len(live) > self.MAX_DELTAS
         self._commit(rewritten if is_due else rows, label, base=is_due)

@@ -30,6 +30,7 @@ MAX_RECORD_BYTES = 2**31 - 1 - 2 * CHUNK_BYTES
 GATHERED_BYTES = 8 << 20
 # Records are held back until their file's verdict is known; larger files are read twice instead.
 HOLD_BACK_BYTES = 256 << 20
+_OPENING_BYTES = 16
 
 
 class BadCompression(ValueError):
@@ -99,6 +100,8 @@ class ArchiveWalk:
         self.content_hash = hashlib.sha256()
         # The framed sizes of the complete records that were stepped over.
         self._skipped: set[int] = set()
+        # The place, length, hash and first bytes of each complete record that is too long for a binary value.
+        self.oversized: list[dict] = []
 
     def blocks(self, longest: int = 0) -> Iterator[pa.RecordBatch]:
         """The complete records before the first fault: `record_no`, `byte_offset` and `record`.
@@ -111,19 +114,17 @@ class ArchiveWalk:
             for _ in chunks:
                 pass
         except BadCompression:
-            self.verdict, self.records, self.record_bytes = BAD_COMPRESSION, 0, 0
+            self.verdict, self.records, self.record_bytes, self.oversized = BAD_COMPRESSION, 0, 0, []
 
     def verified_blocks(self) -> Iterator[pa.RecordBatch]:
         """All records that fit a binary value, after the whole file has been checked and the verdict is final.
 
-        A file with a longer record gives its others, and the verdict `OVERSIZED`.
+        Longer ones are then described in `oversized`.
         """
         held = [block for block in self.blocks() if self.intact_bytes <= HOLD_BACK_BYTES]
         if self.verdict == BAD_COMPRESSION:
             return iter(())
         fitting = {size for size in self._skipped if size <= MAX_RECORD_BYTES}
-        if fitting != self._skipped:
-            self.verdict = OVERSIZED
         if self.intact_bytes <= HOLD_BACK_BYTES and not fitting:
             return iter(held)
         return ArchiveWalk(self._file_path, self._source).blocks(max(fitting, default=0))
@@ -164,16 +165,25 @@ class ArchiveWalk:
 
     def _step_over(self, unread: bytearray, size: int, has: Callable[[int], bool]) -> None:
         """Drop the frame of this size that `unread` starts with, chunk by chunk, and count it if it is complete."""
-        prefix_bytes, missing = 1 + LONG_FORMS.get(unread[0], (0,))[0], size
+        prefix_bytes = 1 + LONG_FORMS.get(unread[0], (0,))[0]
+        del unread[:prefix_bytes]
+        has(_OPENING_BYTES)
+        opening, checksum, missing = bytes(unread[:_OPENING_BYTES]), hashlib.sha256(), size - prefix_bytes
         while missing and has(1):
             dropped = min(missing, len(unread))
+            if size > MAX_RECORD_BYTES:
+                checksum.update(memoryview(unread)[:dropped])
             del unread[:dropped]
             missing -= dropped
-        if not missing:
-            self._skipped.add(size)
-            self.records += 1
-            self.record_bytes += size - prefix_bytes
-            self.intact_bytes += size
+        if missing:
+            return
+        self._skipped.add(size)
+        self.records += 1
+        if size > MAX_RECORD_BYTES:
+            about = {"record_bytes": size - prefix_bytes, "record_sha256": checksum.hexdigest(), "opening": opening}
+            self.oversized.append({"record_no": self.records, "byte_offset": self.intact_bytes, "oversized": about})
+        self.record_bytes += size - prefix_bytes
+        self.intact_bytes += size
 
     def _cut_records(self, data: bytes, bounds: list[int]) -> pa.RecordBatch:
         offsets = np.array(bounds, np.int32)

@@ -3,7 +3,8 @@
 The verdict is the first fault met: `bad_compression`, `bad_header`, `bad_length` (a prefix that is
 not in the shortest form) or `truncated`; else it is `ok`. The first two leave no records, the other
 two leave the complete records before the fault. A record of about 2 GiB or more is sound, and an audit
-counts it, but no column can hold it: reading gives the file's other records and `oversized_record`.
+counts it, but no column can hold it: a scan gives the file's other records and `oversized_record`.
+The format in `hearsay.archive_format` gives it a row with its length and hash.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearsay.functions.names import is_archive_path, name_time
-from hearsay.sources.archive_walk import BAD_COMPRESSION, OK, ArchiveWalk, decompress, prepend
+from hearsay.sources.archive_walk import BAD_COMPRESSION, OK, OVERSIZED, ArchiveWalk, decompress, prepend
 from hearsay.sources.files import holds_content, list_folder, spread
 from hearsay.storage import read_chunks
 
@@ -59,10 +60,11 @@ def _scan_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for path, time, source in zip(batch["file_path"], batch["name_time"], batch["source"]):
             walk = ArchiveWalk(path.as_py(), source.as_py())
             blocks = walk.verified_blocks()
-            about_file = {"file_path": path, "name_time": time, "verdict": pa.scalar(walk.verdict)}
+            verdict = OVERSIZED if walk.oversized else walk.verdict
+            about_file = {"file_path": path, "name_time": time, "verdict": pa.scalar(verdict)}
             for block in blocks:
                 yield prepend(about_file, block)
-            if walk.verdict != OK:
+            if verdict != OK:
                 yield prepend(about_file, _NO_RECORD)
 
 
@@ -97,7 +99,8 @@ def read_folder(spark: SparkSession, path: str, strict: bool = False) -> DataFra
     return read_records(list_folder(spark, path), strict)
 
 
-def _audit(file_path: str, source: bytes | str) -> dict:
+def audit_file(file_path: str, source: bytes | str) -> dict:
+    """The values of `AUDIT_SCHEMA` for one archive, inside a task."""
     walk = ArchiveWalk(file_path, source)
     for _ in walk.blocks():
         pass
@@ -111,7 +114,7 @@ def _audit(file_path: str, source: bytes | str) -> dict:
 
 def _audit_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        audits = [_audit(path.as_py(), source.as_py()) for path, source in zip(batch["file_path"], batch["source"])]
+        audits = [audit_file(path.as_py(), source.as_py()) for path, source in zip(batch["file_path"], batch["source"])]
         kept, added = batch.drop_columns("source"), pa.RecordBatch.from_pylist(audits, _AUDIT_ARROW_SCHEMA)
         yield pa.record_batch([*kept.columns, *added.columns], [*kept.column_names, *added.column_names])
 

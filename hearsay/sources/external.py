@@ -10,6 +10,13 @@ from hearsay.operators.numbering import number_rows
 from hearsay.sources.archives import with_md5
 from hearsay.sources.files import VERSION, list_folder
 
+# The rows of Spark's Kafka source, read with `includeHeaders`.
+BROKER_RECORDS = (
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int,"
+    " headers array<struct<key: string, value: binary>>"
+)
+# The JSON in the key of a record that Hearsay has published.
+_STAMP = "delivery_seq bigint, arrival_micros bigint, sent_micros bigint"
 _AS_OBJECT = {"file_path": "object_name", "stored_bytes": "size_bytes", "modified_ts": "updated_ts"}
 
 
@@ -39,19 +46,36 @@ def read_listing_text(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(*sql(line_no="monotonically_increasing_id()", line_text="value"))
 
 
+def records_from_feed(feed: DataFrame, *passed_on: str) -> DataFrame:
+    """The `key`, `value` and `headers` to publish for each delivery. A broker takes no header without a name."""
+    stamp = sql(delivery_seq="seq", arrival_micros="unix_micros(arrival_ts)", sent_micros="unix_micros(sent_ts)")
+    named_headers = "filter(coalesce(headers, array()), h -> h.header_name IS NOT NULL)"
+    headers = f"transform({named_headers}, h -> struct(h.header_name AS key, binary(h.header_value) AS value))"
+    key = F.to_json(F.struct(*stamp)).cast("binary")
+    return feed.select(key.alias("key"), *sql(value="body", headers=headers), *passed_on)
+
+
+def feed_from_records(records: DataFrame, fallback_seq: str = "offset") -> DataFrame:
+    """`FEED` rows for `BROKER_RECORDS`. Those that others have published get the broker's time and a `fallback_seq`."""
+    stamped = records.withColumn("stamp", F.from_json(F.col("key").cast("string"), _STAMP))
+    header = "struct(h.key AS header_name, string(h.value) AS header_value)"
+    return stamped.select(
+        *sql(
+            seq=f"coalesce(stamp.delivery_seq, `{fallback_seq}`)",
+            arrival_ts="coalesce(timestamp_micros(stamp.arrival_micros), `timestamp`)",
+            sent_ts="timestamp_micros(stamp.sent_micros)",
+            headers=f"transform(coalesce(headers, array()), h -> {header})",
+            body="value",
+        )
+    )
+
+
 def feed_from_kafka(records: DataFrame, after: int = 0) -> DataFrame:
-    """`FEED` rows for a batch of one topic from Spark's Kafka source, read with `includeHeaders`.
+    """`feed_from_records` for a batch of one topic, which may have many partitions.
 
     No number has room for a time, a partition and an offset together, so `seq` counts the records in that
     order, starting behind `after`. `KafkaBridge` carries the count through the batches of a stream.
     """
-    numbered, _ = number_rows(records, ["timestamp", "partition", "offset"], "seq", after)
-    return numbered.select(
-        "seq",
-        *sql(
-            arrival_ts="`timestamp`",
-            sent_ts="timestamp(NULL)",
-            headers="transform(headers, h -> struct(h.key AS header_name, string(h.value) AS header_value))",
-            body="value",
-        ),
-    )
+    keyed = records if "key" in records.columns else records.withColumn("key", F.lit(None))
+    numbered, _ = number_rows(keyed, ["timestamp", "partition", "offset"], "place", after)
+    return feed_from_records(numbered, "place")

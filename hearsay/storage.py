@@ -8,6 +8,7 @@ given locations that `Folder` has qualified, so both sides mean the same file.
 from __future__ import annotations
 
 import copy
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -94,6 +95,11 @@ class Folder:
             self._system.delete(self._to_path(location), True)
 
 
+def qualified(path: str) -> str:
+    """The location of a path where there is no session to ask. Without a scheme it is a local one."""
+    return (path if _LOCATION.fullmatch(path) else f"file:{os.path.abspath(path)}").rstrip("/")
+
+
 def resolve(location: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path for a qualified location, which is not URL-encoded."""
     scheme, authority, path = _LOCATION.fullmatch(location).groups()

@@ -1,9 +1,14 @@
-"""Deduplication for consumers that don't need a store of the payloads."""
+"""Deduplication in Spark's streaming state, for consumers that don't need a store of the payloads.
+
+Streaming deduplication has no map-side step of its own, so the copies of a message are thinned where they
+are read, before they are shuffled to its state.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearsay.functions.binary import digest
-from hearsay.functions.columns import sql
-from hearsay.operators.lookups import greatest, narrow_to
+from hearsay.functions.clock import HOUR
 from hearsay.operators.messages import normalise
-from hearsay.runtime import checkpoint_measuring
-from hearsay.sinks.tables import COMMIT_NO, AppendTable, KeyedTable
-from hearsay.streaming.service import start_appending, start_batches
+from hearsay.streaming.progress import measured
+from hearsay.streaming.service import start_appending
 
 FORWARDED_SCHEMA = "seq bigint, arrival_ts timestamp, body binary"
 # A task remembers the bodies that are at least one in so many of a batch, and so no more than that many.
@@ -34,70 +37,67 @@ def _first_per_body(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         floods = bodies.filter(times * _FLOOD_SHARE >= len(batch))
 
 
-class Forwarder:
-    """Forwards each distinct message of a feed once to `unique/`, as a feed of bare payloads.
+def _timely_per_body(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each batch's rows of a body, in order: those that reach a later hour than all before, and the latest.
 
-    The streaming state holds a 32-byte digest per message, for ever. Streaming deduplication has no
-    map-side step of its own, so the copies of a message are thinned before they are shuffled to it.
+    A task doesn't know the watermark. If it kept the first row alone and that were late, the message would be lost.
     """
+    for batch in filter(len, batches):
+        ordered = batch.sort_by("seq")
+        body = ordered["body"].dictionary_encode().indices.to_numpy()
+        time = pd.Series(ordered["arrival_ts"].cast(pa.int64()).fill_null(0).to_numpy())
+        reached = pd.DataFrame({"body": body, "hour": time.groupby(body).cummax() // (HOUR * 10**6)})
+        is_kept = ~reached.duplicated().to_numpy()
+        is_kept[time.groupby(body).idxmax()] = True
+        yield ordered.filter(is_kept)
+
+
+def _thinned(feed: DataFrame, thin: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    messages = normalise(feed).selectExpr("seq", "arrival_ts", "payload AS body")
+    return messages.mapInArrow(thin, FORWARDED_SCHEMA).withColumn("digest", digest("body"))
+
+
+def distinct_messages(feed: DataFrame) -> DataFrame:
+    """Each message of a stream once, as a feed of bare payloads. The state holds its digest for ever."""
+    return _thinned(feed, _first_per_body).dropDuplicates(["digest"]).drop("digest")
+
+
+def distinct_within(feed: DataFrame, retention: str) -> DataFrame:
+    """Like `distinct_messages`, but a digest leaves the state once the watermark is a `retention` past it."""
+    # Spark's first watermark is the epoch, so a row from before that would count as late in any batch.
+    event_time = F.expr("greatest(arrival_ts, timestamp_seconds(1))")
+    timed = _thinned(feed, _timely_per_body).withColumn("event_time", event_time)
+    unique = timed.withWatermark("event_time", retention).dropDuplicatesWithinWatermark(["digest"])
+    return unique.drop("digest", "event_time")
+
+
+class Forwarder:
+    """Forwards each distinct message of a feed once to `unique/`, as a feed of bare payloads."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        messages = normalise(feed).selectExpr("seq", "arrival_ts", "payload AS body")
-        thinned = messages.mapInArrow(_first_per_body, FORWARDED_SCHEMA).withColumn("digest", digest("body"))
-        unique = thinned.dropDuplicates(["digest"]).drop("digest")
-        return start_appending(unique, f"{self._folder}/unique", self._folder, interval)
+        return start_appending(self._unique(measured(feed)), f"{self._folder}/unique", self._folder, interval)
 
     def forwarded(self) -> DataFrame:
         return self._spark.read.schema(FORWARDED_SCHEMA).parquet(f"{self._folder}/unique")
 
+    def _unique(self, feed: DataFrame) -> DataFrame:
+        return distinct_messages(feed)
+
 
-class BoundedForwarder:
+class BoundedForwarder(Forwarder):
     """A forwarder that forgets: a message may pass again once a `retention`, such as `"72 hours"`, is over.
 
     A row is late, and dropped, if it is that much older than a message of an earlier batch. Of a batch's
-    timely copies of a message the one with the lowest `seq` is forwarded, unless that lies within the
-    retention of the last one forwarded. The copies are combined where they are read.
+    timely copies of a message that isn't remembered, the first to reach the state is forwarded.
     """
 
     def __init__(self, spark: SparkSession, folder: str, retention: str):
-        self.unique = AppendTable(spark, f"{folder}/unique", FORWARDED_SCHEMA)
-        # When each message was last forwarded, in microseconds, and under a null digest the latest arrival.
-        self.recent = KeyedTable(spark, f"{folder}/recent", "digest binary, passed bigint", ["digest"])
-        length = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.lit(retention).cast("interval")
-        span = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), length)
-        self._retention = spark.range(1, numPartitions=1).select(span).first()[0]
-        if not self._retention or self._retention < 0:
-            raise ValueError(f"not a length of time: {retention}")
-        self._folder = folder
-
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(feed, self.handle, self._folder, interval)
-
-    def handle(self, feed: DataFrame, label: str) -> None:
-        if self.recent.log.find(label):
-            return
-        recent, messages = self.recent.read(), normalise(feed)
-        if (clock := greatest(recent.where("digest IS NULL"), "passed")) is not None:
-            messages = messages.where(f"unix_micros(arrival_ts) > {clock - self._retention}")
-        firsts = sql(seq="min(seq)", arrival_ts="min_by(arrival_ts, seq)", latest="unix_micros(max(arrival_ts))")
-        firsts, measured = checkpoint_measuring(
-            messages.groupBy(*sql(body="payload")).agg(*firsts).withColumn("digest", digest("body")),
-            size=F.count("*"),
-            latest=F.greatest(F.max("latest"), F.lit(clock)),
-        )
-        if not measured["size"]:
-            return
-
-        earlier = narrow_to(recent, firsts, measured["size"], ["digest"]).selectExpr("digest AS known", "passed")
-        is_repeat = F.expr(f"digest = known AND unix_micros(arrival_ts) < passed + {self._retention}")
-        forwarded = self.unique.append(firsts.join(earlier, is_repeat, "left_anti"), label)
-        passed = forwarded.select(digest("body").alias("digest"), *sql(passed="unix_micros(arrival_ts)"))
-        now = self.recent.spark.range(1, numPartitions=1).selectExpr("NULL", f"{measured['latest']}L")
-        self.recent.upsert(passed.union(now), label, f"passed > {measured['latest'] - 2 * self._retention}")
+        super().__init__(spark, folder)
+        self._retention = retention
 
-    def forwarded(self) -> DataFrame:
-        return self.unique.read().drop(COMMIT_NO)
+    def _unique(self, feed: DataFrame) -> DataFrame:
+        return distinct_within(feed, self._retention)

@@ -13,12 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from hearsay.functions.columns import sql
 from hearsay.jobs.counters import Journal
 from hearsay.operators import channels, metrics, status, traffic
-from hearsay.operators.dedup import count_stages, tally_deliveries
+from hearsay.operators.dedup import classify_deliveries, count_stages
 from hearsay.operators.lookups import broadcast_if_few, narrow_to
 from hearsay.operators.messages import normalise
 from hearsay.runtime import checkpoint_counting, checkpoint_measuring
-from hearsay.sinks.digests import DigestIndex
-from hearsay.sinks.tables import COMMIT_NO, AppendTable, KeyedTable, MergingTable
+from hearsay.sinks.tables import COMMIT_NO, AppendTable, KeyedTable
+from hearsay.streaming.forwarding import distinct_messages
+from hearsay.streaming.progress import measured
 from hearsay.streaming.service import start_batches, start_stateful
 
 
@@ -48,7 +49,7 @@ class HourlyCounts(LiveTable):
     keys = ("hour_start",)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        counts = traffic.hourly_counts(normalise(stream))
+        counts = traffic.hourly_counts(normalise(measured(stream)))
         return start_stateful(counts, self.table, self.table.upsert, self._folder, interval)
 
 
@@ -62,7 +63,7 @@ class ChannelPolicies(LiveTable):
     keys = channels.DIRECTION
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        policies = channels.newest_policies(normalise(stream))
+        policies = channels.newest_policies(normalise(measured(stream)))
         return start_stateful(policies, self.table, self.table.upsert, self._folder, interval, large_state=True)
 
 
@@ -77,7 +78,7 @@ class FoldedLog(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         process, name = self.keys
-        self.skipped = MergingTable(spark, f"{folder}/skipped", f"{process} bigint, {name} string, operations bigint")
+        self.skipped = AppendTable(spark, f"{folder}/skipped", f"{process} bigint, {name} string, operations bigint")
 
     @abstractmethod
     def summarise(self, ops: DataFrame) -> DataFrame:
@@ -168,22 +169,21 @@ class FeedSessions:
 class StageCounters:
     """The counters of all stages for a feed, without storing or archiving its messages.
 
-    To tell new messages from repeats it keeps their digests in `digests/`.
+    Spark's streaming state tells new messages from repeats. A batch is a single aggregate over its deliveries
+    and its new messages, which is logged under the batch's label, so a replay counts nothing twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._journal = Journal(spark, folder)
         self.counters = self._journal.counters
-        schema = "digest binary, payload_bytes bigint, first_seq bigint, arrival_ts timestamp"
-        self._digests = AppendTable(spark, f"{folder}/digests", schema)
         self._folder = folder
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(feed, self.handle, self._folder, interval)
-
-    def handle(self, feed: DataFrame, label: str) -> None:
-        tally, size = checkpoint_counting(tally_deliveries(feed))
-        known = DigestIndex(self._digests).known(tally, size)
-        new = self._digests.append(tally.where("is_valid").join(known, "digest", "left_anti"), label)
-        with_new = tally.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-        self._journal.count(count_stages(with_new), {}, label)
+        as_tally = sql(deliveries="1L", last_seq="seq", last_ts="arrival_ts")
+        each = classify_deliveries(measured(feed)).select("is_relayed", "is_valid", "body_bytes", "stripped", *as_tally)
+        as_new = sql(is_new="true", payload_bytes="bigint(length(body))", first_seq="seq")
+        both = each.unionByName(distinct_messages(feed).select("arrival_ts", *as_new), allowMissingColumns=True)
+        return start_stateful(both, self.counters, self.count, self._folder, interval, "append", large_state=True)
+
+    def count(self, batch: DataFrame, label: str) -> None:
+        self._journal.count(count_stages(batch), {}, label)

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearsay.runtime import scratch_folder
 from hearsay.storage import Folder
+from hearsay.streaming.progress import await_end
+
+
+def instalment_of(recorded: DataFrame, order_by: str, instalments: int) -> Column:
+    """The number, from 0, of each row's instalment, if about equal ones follow the numeric expression `order_by`."""
+    shares = [number / instalments for number in range(1, instalments + 1)]
+    [[limits]] = recorded.agg(F.percentile_approx(F.expr(order_by), shares, 100)).collect()
+    return F.expr(" + ".join(["0", *(f"int({order_by} > {limit})" for limit in (limits or [])[:-1])]))
 
 
 def replay(
@@ -24,10 +32,8 @@ def replay(
     folder = scratch_folder(spark, "replay")
     waiting, inbox = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/inbox")
 
-    shares = [number / instalments for number in range(1, instalments + 1)]
-    [[limits]] = recorded.agg(F.percentile_approx(F.expr(order_by), shares, 100)).collect()
-    instalment = " + ".join(["0", *(f"int({order_by} > {limit})" for limit in (limits or [])[:-1])])
-    recorded.withColumn("instalment", F.expr(instalment)).write.partitionBy("instalment").parquet(waiting.location)
+    numbered = recorded.withColumn("instalment", instalment_of(recorded, order_by, instalments))
+    numbered.write.partitionBy("instalment").parquet(waiting.location)
 
     inbox.create()
     stream = spark.readStream.schema(recorded.schema).option("recursiveFileLookup", True).parquet(inbox.location)
@@ -35,4 +41,4 @@ def replay(
     for name in (f"instalment={number}" for number in range(instalments)):
         if name in written:
             inbox.adopt(f"{waiting.location}/{name}", name)
-        start(stream).awaitTermination()
+        await_end(start(stream))

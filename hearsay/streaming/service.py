@@ -1,7 +1,8 @@
 """Starting streaming queries.
 
 Every service takes an `interval` such as `"1 minute"` and then runs until it is stopped. Without one
-it handles what has arrived and ends, which suits a scheduler. Either way it resumes where it left off.
+it handles what has arrived and ends, which suits a scheduler. Either way it resumes where it left off,
+and logs its rates and gauges to `progress/`.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hearsay.runtime import session_settings, task_count
 from hearsay.sinks.tables import AppendTable
+from hearsay.streaming.progress import following
 
 logger = logging.getLogger(__name__)
 
@@ -24,6 +26,8 @@ LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Without this, a Python source that is to catch up after a stop would only repeat its unfinished batch.
+_CATCHING_UP = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
 
 
 def _start(
@@ -32,8 +36,14 @@ def _start(
     spark = stream.sparkSession
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     defaults = {"spark.sql.shuffle.partitions": str(task_count(spark)), **(LARGE_STATE if large_state else {})}
-    with session_settings(spark, {key: spark.conf.get(key, default) for key, default in defaults.items()}):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    settings = {key: spark.conf.get(key, default) for key, default in (defaults | _CATCHING_UP).items()}
+    with session_settings(spark, settings), following(spark, folder) as name:
+        return writer.queryName(name).option("checkpointLocation", f"{folder}/checkpoint").start()
+
+
+def advance_state(batch: DataFrame) -> None:
+    """Compute a replayed batch whose result is committed already, since only that brings its state up to date."""
+    batch.write.format("noop").mode("append").save()
 
 
 def start_batches(
@@ -74,8 +84,7 @@ def start_stateful(
 
     def handle(batch: DataFrame, label: str) -> None:
         if table.log.find(label):
-            # The table has this batch, but the state only advances if it is computed again.
-            batch.write.format("noop").mode("append").save()
+            advance_state(batch)
         else:
             commit(batch, label)
 

@@ -3,14 +3,15 @@
     upstream -> Bridge -> raw feed -> Deduplicator -> unique feed -> ArchiveService -> daily/ -> UploadService
 
 Each stage keeps its checkpoint, its tables and its journal in its own folder. The feeds between them are
-tables that any number of readers can follow with `read_stream`.
+tables there too, or topics. Any number of readers can follow either with `read_stream`.
 """
 
 from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,21 +23,33 @@ from hearsay.functions.messages import is_relayable
 from hearsay.functions.names import PUBLISHED_PREFIX
 from hearsay.jobs.archiver import Archiver
 from hearsay.jobs.collector import Collector, screen_feed
-from hearsay.jobs.counters import Gauges, Journal
+from hearsay.jobs.counters import RECEIVED_KEY, Gauges, Journal
 from hearsay.jobs.maintenance import scan_reporting
 from hearsay.jobs.store import SeenStore
 from hearsay.jobs.uploader import Uploader
+from hearsay.operators.lookups import narrow_to
 from hearsay.operators.messages import normalise, relay
 from hearsay.sinks.tables import AppendTable
 from hearsay.sources.external import feed_from_kafka
 from hearsay.sources.files import list_folder
 from hearsay.sources.tables import FEED
-from hearsay.streaming.service import start_batches
-from hearsay.streaming.watching import WatchedFolder, start_on_files
+from hearsay.streaming.progress import measured
+from hearsay.streaming.service import advance_state, start_batches
+from hearsay.streaming.topics import Topic
 
 logger = logging.getLogger(__name__)
 
 
+@contextmanager
+def _fetched_once(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch that is used twice, so that it is fetched from its source, and measured, only once."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 class FeedService(ABC):
     """A service on the message path, which logs its counters, its status and its errors to a journal."""
 
@@ -56,7 +69,10 @@ class FeedService(ABC):
         self.journal.set_status("starting")
         if not self.starting_gauges().items() <= self.counters.gauges().items():
             self.counters.add({}, self.starting_gauges())
-        return start_batches(feed, self.handle, self._folder, interval)
+        return start_batches(self.observe(feed), self.handle, self._folder, interval)
+
+    def observe(self, feed: DataFrame) -> DataFrame:
+        return measured(feed)
 
     def handle(self, feed: DataFrame, label: str) -> None:
         try:
@@ -74,14 +90,19 @@ class FeedService(ABC):
 
 
 class Bridge(FeedService):
-    """Relays the upstream feed to the local `raw` feed, dropping only bodies too short to be messages."""
+    """Relays the upstream feed to the `raw` feed, dropping only bodies too short to be messages."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, raw: Topic | None = None):
         super().__init__(Journal(spark, folder, ["bridge"]), folder)
-        self.raw = AppendTable(spark, f"{folder}/raw", FEED.schema)
+        self.raw = raw or AppendTable(spark, f"{folder}/raw", FEED.schema)
 
     def process(self, feed: DataFrame, label: str) -> dict[str, int]:
-        self.raw.append(relay(feed), label)
+        with _fetched_once(feed):
+            return self._relay(feed, label)
+
+    def _relay(self, feed: DataFrame, label: str) -> dict[str, int]:
+        if not self.counters.log.find(label):
+            self.raw.append(relay(feed), label)
         counts = feed.select("*", *named(is_relayed=is_relayable("body"), body_bytes=byte_count("body"))).agg(
             *sql(
                 bridge_incoming="count(*)",
@@ -95,31 +116,38 @@ class Bridge(FeedService):
 
 
 class KafkaBridge(Bridge):
-    """A bridge for a stream from Spark's Kafka source. `seq` counts all records that it has received."""
+    """A bridge for a stream of broker records. Those that bring no `seq` are numbered as they are received."""
 
-    def process(self, feed: DataFrame, label: str) -> dict[str, int]:
-        received = self.counters.totals().where("metric_key = 'bridge.incoming'").first().total
-        return super().process(feed_from_kafka(feed, after=received), label)
+    def observe(self, feed: DataFrame) -> DataFrame:
+        return measured(feed.select("*", *sql(body="value", arrival_ts="`timestamp`"))).drop("body", "arrival_ts")
+
+    def _relay(self, feed: DataFrame, label: str) -> dict[str, int]:
+        received = int(self.counters.gauges().get(RECEIVED_KEY, 0))
+        return super()._relay(feed_from_kafka(feed, after=received), label)
 
 
 class Deduplicator(FeedService):
     """Inserts a feed's new payloads into the store and publishes each once to the `unique` feed.
 
     What is published is read from the store's commit, so a stop between the two steps loses nothing.
-    The unique feed has the schema of any other feed, with the bare payloads as bodies.
+    The unique feed has the schema of any other feed, with each payload's first row and the bare payload as its body.
     """
 
-    def __init__(self, store: SeenStore, folder: str):
+    def __init__(self, store: SeenStore, folder: str, unique: Topic | None = None):
         super().__init__(Journal(store.spark, folder, ["dedup"]), folder)
         self.store = store
-        self.unique = AppendTable(store.spark, f"{folder}/unique", FEED.schema)
+        self.unique = unique or AppendTable(store.spark, f"{folder}/unique", FEED.schema)
 
     def starting_gauges(self) -> Gauges:
         return self.store.gauges()
 
     def process(self, feed: DataFrame, label: str) -> dict[str, int]:
-        batch = screen_feed(feed, self.store, label)
-        self.unique.append(batch.admitted.selectExpr("first_seq AS seq", "arrival_ts", "payload AS body"), label)
+        with _fetched_once(feed):
+            batch = screen_feed(feed, self.store, label)
+            if not self.counters.log.find(label):
+                new = batch.admitted.selectExpr("first_seq AS seq", "arrival_ts", "payload AS body")
+                senders = narrow_to(feed.select("seq", "sent_ts", "headers"), new, batch.distinct, ["seq"])
+                self.unique.append(new.join(senders.dropDuplicates(["seq"]), "seq", "left"), label)
         return self.journal.count(batch.counts, self.store.gauges(), label)
 
 
@@ -135,6 +163,8 @@ class ArchiveService(FeedService):
         self._archiver = Archiver(self._open, data_folder, rotation)
 
     def process(self, feed: DataFrame, label: str) -> dict[str, int]:
+        if self._open.log.find(label):
+            advance_state(feed)
         added = self._open.append(normalise(feed).withColumnRenamed("payload", "record"), label)
         counts = sql(
             dedup_unique="count(*)",
@@ -194,14 +224,14 @@ class CollectorService(FeedService):
 
 
 class UploadService:
-    """Publishes finished files as they appear or change, in a watched folder or a stream of file-set rows."""
+    """Publishes finished files as they appear or change, from a stream of file-set rows such as `watch_archives`."""
 
     def __init__(self, uploader: Uploader, folder: str):
         self.uploader = uploader
         self._folder = folder
 
-    def start(self, files: DataFrame | WatchedFolder, interval: str | None = None) -> StreamingQuery:
-        return start_on_files(files, self.uploader.upload_arrivals, self._folder, interval)
+    def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
+        return start_batches(files, self.uploader.upload_arrivals, self._folder, interval)
 
 
 class ImportService:
@@ -211,8 +241,8 @@ class ImportService:
         self.store = store
         self._folder = folder
 
-    def start(self, files: DataFrame | WatchedFolder, interval: str | None = None) -> StreamingQuery:
-        return start_on_files(files, self.handle, self._folder, interval)
+    def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
+        return start_batches(files, self.handle, self._folder, interval)
 
     def handle(self, files: DataFrame, label: str) -> None:
         self.store.add_records(scan_reporting(files, f"{self._folder}/damaged", label), label)

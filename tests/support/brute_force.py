@@ -263,6 +263,23 @@ def trace_stored_messages(tables_dir):
         yield message_id, len(holders[payload]), len({name for *_, name in holders[payload] if name}), stage, path
 
 
+@expected
+def free_local_disk(tables_dir):
+    objects = {row["object_name"]: row for row in read_rows(tables_dir, tables.BUCKET_OBJECTS)}
+    lines = (row["line_text"].strip().split(None, 1) for row in read_rows(tables_dir, tables.TRACKED_LINES))
+    tracked = {parts[1] for parts in lines if len(parts) == 2}
+    for row in read_rows(tables_dir, tables.ARCHIVE_FILES):
+        path, content = row["file_path"], row["file_content"]
+        if content is None:
+            continue
+        name, md5 = f"daily/{path.rpartition('/')[2]}", base64.b64encode(hashlib.md5(content).digest()).decode()
+        listed = objects.get(name, {})
+        if path.endswith(".gsp.bz2") and listed.get("md5_hash") == md5 and listed["size_bytes"] in (None, len(content)):
+            yield path, True, not tracked & {path, name}, len(content), f"https://store.invalid/archive/{name}", None
+        else:
+            yield path, False, False, 0, None, sha(content)
+
+
 @expected
 def stream_upload_to_bucket(tables_dir):
     before = {
@@ -309,6 +326,25 @@ def network_snapshot(tables_dir):
         yield update.channel, update.direction, start, end, update.time, *update[4:]
 
 
+def node_of(payload: bytes) -> tuple[int, bytes, str] | None:
+    """The stated time, the bytes and the node of a whole node announcement."""
+    tail = payload[68 + int.from_bytes(payload[66:68], "big") :]
+    if payload[:2] == b"\x01\x01" and len(tail) >= 74 + int.from_bytes(tail[72:74], "big"):
+        return int.from_bytes(tail[:4], "big"), payload, tail[4:37].hex()
+    return None
+
+
+def replay_sequence(payloads) -> list[tuple[str, bytes]]:
+    """The subject and the bytes of each message that a fresh node is to be sent."""
+    announced = {found[0]: payload for payload in sorted(payloads) if (found := announcement_of(payload))}
+    updates = {(update.channel, update.direction): update.payload for *_, update in _directions(payloads)}
+    newest = {node: payload for _, payload, node in sorted(filter(None, map(node_of, payloads)))}
+    named = {node for payload in announced.values() for node in announcement_of(payload)[1:]}
+    of_channels = updates | {(channel, -1): payload for channel, payload in announced.items()}
+    of_nodes = [(node, newest[node]) for node in sorted(named & newest.keys())]
+    return [(channel, payload) for (channel, _), payload in sorted(of_channels.items())] + of_nodes
+
+
 def dijkstra(arcs: list[tuple], source) -> dict:
     """The least (cost, hops) to each node that `source` reaches over (start, end, cost) arcs."""
     leaving = defaultdict(list)

@@ -271,3 +271,12 @@ def detect_feed_anomalies(rows, tables_dir):
         alike = [volume[other] for other in hours if other.hour == hour.hour]
         if len(alike) >= 7 and median(alike) >= 50 and not median(alike) / 10 < messages < 4 * median(alike):
             assert is_anomaly
+
+
+@guarantee
+def export_replay_archives(rows, tables_dir):
+    sequence = enumerate(exact.replay_sequence(exact.occurrences(exact.archives(tables_dir))), 1)
+    expected = [(at, exact.type_of(sent), subject, exact.sha(sent), len(sent)) for at, (subject, sent) in sequence]
+    assert [row[:-1] for row in sorted(rows)] == expected
+    names = [row[-1] for row in sorted(rows)]
+    assert names == sorted(names) and all(name.endswith(".gsp.bz2") for name in names)

@@ -1,19 +1,22 @@
 """The services under stops in the middle of a batch, late rows, and repeats across batches."""
 
 import bz2
+import time
 from unittest import mock
 
 import pytest
 
+from hearsay.archive_format import watch_archives
 from hearsay.jobs import collector
 from hearsay.jobs.store import SeenStore
 from hearsay.jobs.uploader import Uploader
+from hearsay.operators.metrics import fold_metrics
 from hearsay.runtime import session_settings
 from hearsay.sources.files import from_table
 from hearsay.sources.tables import ARCHIVE_FILES, FEED, METRIC_OPS, STATUS_OPS
 from hearsay.streaming import monitors, stages
 from hearsay.streaming.forwarding import BoundedForwarder, Forwarder
-from hearsay.streaming.watching import WatchedFolder
+from hearsay.streaming.progress import await_end, read_progress
 from tests.support.faults import stop_before_commit
 from tests.support.folders import records_by_file, write_files
 from tests.support.tables import assert_rows, tuples, write_rows
@@ -34,12 +37,23 @@ def send(spark, tmp_path):
             write_rows(inbox / f"{len(list(inbox.iterdir()))}.parquet", table, rows)
         stream = table.stream(spark, inbox)
         query = service.start(from_table(stream) if table is ARCHIVE_FILES else stream)
-        query.awaitTermination()
+        await_end(query)
         return query
 
     return deliver
 
 
+def forget_last_commit(folder) -> None:
+    """Make a service's checkpoint look as if it had stopped right after writing its last batch."""
+    last = max((folder / "checkpoint/commits").glob("[0-9]*"))
+    for file in last.parent.glob(f"*{last.name}*"):
+        file.unlink()
+
+
+def gauges_of(spark, folder) -> dict[str, float]:
+    return dict(tuples(fold_metrics(read_progress(spark, folder)).select("metric_key", "num_value")))
+
+
 def test_stages_chained_by_their_feeds_survive_stops_between_their_steps(spark, tmp_path, send):
     bridge = stages.Bridge(spark, tmp_path / "bridge")
     deduplicator = stages.Deduplicator(SeenStore(spark, tmp_path / "store"), tmp_path / "dedup")
@@ -174,13 +188,13 @@ def test_a_watched_folder_feeds_the_upload_service(spark, tmp_path):
     write_files(tmp_path / "my data", {"daily/frames-1 a.gsp": archive([A]), "temp/frames-2.gsp": archive([B])})
     (tmp_path / "my data/daily/frames-2.gsp").symlink_to(tmp_path / "my data/temp/frames-2.gsp")
     service = stages.UploadService(Uploader(spark, tmp_path / "bucket", tmp_path / "state"), tmp_path / "state")
-    service.start(WatchedFolder(spark, tmp_path / "my data", "daily")).awaitTermination()
+    service.start(watch_archives(spark, tmp_path / "my data", subfolder="daily")).awaitTermination()
     assert records_by_file(tmp_path / "bucket/daily") == {"frames-1 a.gsp.bz2": [A]}
 
     write_files(tmp_path / "my data/daily", {"frames-1 a.gsp": archive([A, C]), "frames-3.gsp": b""})
     with stop_before_commit("listing"):
-        service.start(WatchedFolder(spark, tmp_path / "my data", "daily")).awaitTermination()
-    service.start(WatchedFolder(spark, tmp_path / "my data", "daily")).awaitTermination()
+        service.start(watch_archives(spark, tmp_path / "my data", subfolder="daily")).awaitTermination()
+    service.start(watch_archives(spark, tmp_path / "my data", subfolder="daily")).awaitTermination()
     published = {file.name: bz2.decompress(file.read_bytes()) for file in (tmp_path / "bucket/daily").iterdir()}
     assert published == {"frames-1 a.gsp.bz2": archive([A, C]), "frames-3.gsp.bz2": b""}
     assert_rows(service.uploader.run_counts(), [(1, 1, 1, 0), (2, 2, 2, 0)])
@@ -197,15 +211,49 @@ def test_a_flood_is_thinned_before_it_reaches_the_state(spark, tmp_path, send):
 @pytest.mark.parametrize("arrow_rows", ["1", "10000"])
 def test_a_bounded_forwarder_passes_the_first_timely_copy_and_forgets(spark, tmp_path, send, arrow_rows):
     forwarder = BoundedForwarder(spark, tmp_path / "forwarder", retention="1 hour")
-    forwarder.recent.MAX_DELTAS = 1
     late_then_timely = [delivery(6, 0, C), delivery(7, 3 * HOUR, C), delivery(8, 4 * HOUR, C)]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": arrow_rows}):
         send(forwarder, delivery(1, 0, A), delivery(2, 2.5 * HOUR, A), delivery(3, 3 * HOUR, B))
-        with stop_before_commit("recent"):
-            send(forwarder, delivery(4, 3 * HOUR, A), delivery(5, 3 * HOUR + 1, B), *late_then_timely)
-        send(forwarder, delivery(9, 9 * HOUR, D))
+        send(forwarder, delivery(4, 3 * HOUR, A), delivery(5, 3 * HOUR + 1, B), *late_then_timely)
+        forget_last_commit(tmp_path / "forwarder")
+        query = send(forwarder, delivery(9, 9 * HOUR, D))
     assert_rows(forwarder.forwarded().select("seq"), [(1,), (3,), (4,), (7,), (9,)])
-    assert forwarder.recent.current().dropna().count() == 1
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_bounded_state_is_kept_across_restarts_and_falls_after_72_hours(spark, tmp_path, send):
+    def state_rows_after(*rows):
+        send(BoundedForwarder(spark, tmp_path / "forwarder", "72 hours"), *rows)
+        return gauges_of(spark, tmp_path / "forwarder")["stream.state_rows"]
+
+    assert state_rows_after(delivery(1, -2e9, E), delivery(2, 0, A), delivery(3, 1, B), delivery(4, 2, C)) == 3
+    assert state_rows_after(delivery(5, 71 * HOUR, A), delivery(6, 145 * HOUR, D)) == 1
+    assert state_rows_after(delivery(7, 145 * HOUR, A), delivery(8, 145 * HOUR, D)) == 2
+    assert_rows(Forwarder(spark, tmp_path / "forwarder").forwarded().select("seq"), zip([1, 2, 3, 4, 6, 7]))
+
+
+def test_stage_counters_take_two_jobs_a_batch_and_stay_exact_under_replay(spark, tmp_path, send):
+    monitor = monitors.StageCounters(spark, tmp_path / "monitor")
+    with stop_before_commit("counters"):
+        send(monitor, delivery(1, 0, A), delivery(2, 0, envelope(A)), delivery(3, 0, None))
+    send(monitor)
+    forget_last_commit(tmp_path / "monitor")
+    send(monitor)
+    query = send(monitor, delivery(4, 0, A), delivery(5, 0, B))
+
+    totals = dict(tuples(monitor.counters.totals()))
+    assert [totals[key] for key in ("bridge.incoming", "dedup.unique", "dedup.duplicates")] == [5, 2, 2]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 2
+    gauges = gauges_of(spark, tmp_path / "monitor")
+    assert [gauges[key] for key in ("stream.batch_id", "stream.state_rows", "feed.batch_messages")] == [1, 2, 2]
+    assert gauges["feed.bytes_per_second"] * gauges["stream.batch_seconds"] == pytest.approx(len(A + B))
+    assert gauges["feed.lag_seconds"] == pytest.approx(time.time() - at(0).timestamp(), abs=120)
+
+
+def test_a_batch_that_is_used_twice_is_measured_once(spark, tmp_path, send):
+    assert read_progress(spark, tmp_path / "bridge").isEmpty()
+    send(stages.Bridge(spark, tmp_path / "bridge"), delivery(1, 0, A), delivery(2, 0, None))
+    assert gauges_of(spark, tmp_path / "bridge")["feed.batch_messages"] == 2
 
 
 def test_state_catches_up_when_a_batch_is_replayed_after_its_upsert(spark, tmp_path, send, monkeypatch):

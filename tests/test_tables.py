@@ -7,9 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearsay import runtime
-from hearsay.operators import lookups
-from hearsay.sinks import digests, tables
-from hearsay.sinks.tables import COMMIT_NO, AppendTable, CommitLog, ConcurrentWriteError, KeyedTable, MergingTable
+from hearsay.sinks.tables import COMMIT_NO, AppendTable, CommitLog, ConcurrentWriteError, KeyedTable
 from hearsay.storage import Folder
 from tests.support.faults import stop_before_commit
 from tests.support.tables import assert_rows, frame, tuples
@@ -66,54 +64,17 @@ def test_upserts_keep_the_newest_row_and_few_commits(spark, tmp_path):
     assert_rows(keyed.current(), [(1, "e"), (2, None), (3, "c"), (4, "f")])
 
 
-def test_a_long_history_is_never_listed_and_keeps_its_labels(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMMITS_PER_PAGE", 10)
-    log, listed, names = CommitLog(spark, tmp_path), set(), Folder.names
+def test_a_long_history_keeps_its_labels(spark, tmp_path):
+    log = CommitLog(spark, tmp_path)
 
     def commit(label):
         return log.commit(lambda location, _number: Folder(spark, location).create(), label).number
 
     assert [commit(f"batch-{number}") for number in range(95)] == list(range(1, 96))
-    with mock.patch.object(Folder, "names", lambda folder: listed.update(names(folder)) or names(folder)):
-        assert [commit("new"), commit("batch-94"), commit("batch-41")] == [96, 95, 42]
-    assert sum(name.startswith("commit-") for name in listed) <= 30
+    assert [commit("new"), commit("batch-94"), commit("batch-41")] == [96, 95, 42]
     assert [commit.number for commit in log.live()] == list(range(1, 97))
 
 
-def test_a_table_merges_its_commits_by_itself_even_after_a_stop(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MERGE_FAN_IN", 2)
-    merging, unmerged = (kind(spark, tmp_path, "id bigint") for kind in (MergingTable, AppendTable))
-    for number in range(1, 8):
-        (unmerged if number in (4, 5) else merging).append(spark.range(number, number + 1, numPartitions=1))
-        assert_rows(merging.read(), [(each, each) for each in range(1, number + 1)])
-    assert [part.number for part in merging.parts()] == [4, 6, 7]
-    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 7
-
-
-@pytest.mark.parametrize("claimed_rows", [3, 1_000, lookups.MAX_BROADCAST_KEYS + 1])
-def test_a_lookup_never_shuffles_the_table_at_any_batch_size(spark, tmp_path, monkeypatch, claimed_rows):
-    monkeypatch.setattr(digests, "UNINDEXED_COMMITS", 1)
-    table = AppendTable(spark, tmp_path / "it's a table", "digest binary, id bigint")
-    index = digests.DigestIndex(table, "digest binary, id bigint")
-
-    def numbered(*bounds):
-        return spark.range(*bounds).selectExpr("id", "unhex(sha2(string(id), 256)) AS digest")
-
-    for start, end in ((0, 100), (100, 200), (200, 300), (300, 300), (300, 300)):
-        table.append(numbered(start, end))
-        assert index.latest("id") == end - 1
-    with runtime.session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        known = index.known(runtime.checkpoint(numbered(50, 500, 200)), claimed_rows)
-        assert_rows(known, tuples(numbered(50, 300, 200).select("digest")))
-
-    def shuffled_scans(node) -> int:
-        below = [node.children().apply(at) for at in range(node.children().size())]
-        return node.toString().count("FileScan") if "Exchange" in node.nodeName() else sum(map(shuffled_scans, below))
-
-    assert shuffled_scans(known._jdf.queryExecution().executedPlan()) == 0
-    assert not spark.catalog.listTables()
-
-
 def test_settings_for_one_computation_leave_the_session_alone(spark):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
     counts = spark.range(99).groupBy(F.expr("id % 9")).count()
