@@ -27,7 +27,14 @@ from hearsay.llm.personal_data import find_personal_data
 from hearsay.llm.pivot_search import PivotTable
 from hearsay.llm.repetition import judge_repetition
 from hearsay.llm.sharding import assign_shards
-from hearsay.llm.token_alignment import ALIGNMENT, align_tokens, alignment_blocks, count_links, score_links
+from hearsay.llm.token_alignment import (
+    align_tokens,
+    alignment_blocks,
+    count_links,
+    in_small_batches,
+    score_links,
+    unpacked,
+)
 from hearsay.llm.vectors import EMBEDDINGS, quantised
 from hearsay.llm.warc import WarcArchive, resolve_revisits
 from hearsay.runtime import scratch_folder
@@ -123,7 +130,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _group_digests(block: pa.RecordBatch) -> Iterator[str]:
     """The SHA-256 of each alignment written as `a1,a2|b1;a3|b2,b3`, or an empty text for one without tokens."""
-    a_ids, b_ids, a_sizes, b_sizes = (block[name].flatten().to_numpy() for name in ALIGNMENT)
+    (a_ids, _), (b_ids, _), (a_sizes, groups_before), (b_sizes, _) = unpacked(block)
     sides = offsets_of(np.column_stack([a_sizes, b_sizes]).ravel())
     ids = np.empty(sides[-1], np.int32)
     ids[ranges(sides[:-1:2], a_sizes)], ids[ranges(sides[1::2], b_sizes)] = a_ids, b_ids
@@ -131,23 +138,25 @@ def _group_digests(block: pa.RecordBatch) -> Iterator[str]:
     written, starts = flat_values(numerals.take(ids))
     written, side_starts = written.copy(), starts[sides]
     written[side_starts[1::2] - 1], written[side_starts[2::2] - 1] = b"|;"
-    for start, end in pairwise(side_starts[2 * offsets_of(block["a_sizes"].value_lengths().to_numpy())]):
+    for start, end in pairwise(side_starts[2 * groups_before]):
         yield hashlib.sha256(written[start : end - 1]).hexdigest() if start < end else ""
 
 
 def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the two default tokenizers agree on each document, and how usual its links are in the corpus."""
 
-    @F.arrow_udf("string")
-    def digests(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        blocks = alignment_blocks([pa.record_batch([a_ids, b_ids, a_sizes, b_sizes], ALIGNMENT)])
-        return pa.array([digest for block in blocks for digest in _group_digests(block)], pa.string())
-
-    alignments = materialise(align_tokens(DOCUMENTS.load(spark, tables_dir)))
-    sizes = sql(n_a="bigint(size(a_ids))", n_b="bigint(size(b_ids))", n_groups="bigint(size(a_sizes))")
-    described = alignments.select("*", *sizes, digests(*ALIGNMENT).alias("groups_sha256"))
-    return score_links(described, count_links(alignments)).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in alignment_blocks(batches):
+            yield pa.record_batch({"row_no": block["row_no"], "groups_sha256": list(_group_digests(block))})
+
+    aligned = align_tokens(DOCUMENTS.load(spark, tables_dir))
+    alignments = materialise(aligned.withColumn("row_no", F.monotonically_increasing_id()))
+    sizes = sql(n_a="length(a_ids) div 4", n_b="length(b_ids) div 4", n_groups="length(a_sizes) div 4")
+    return (
+        in_small_batches(alignments)
+        .mapInArrow(digest, "row_no bigint, groups_sha256 string")
+        .join(score_links(alignments.select("*", *sizes), count_links(alignments)), "row_no")
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
     )
 
 

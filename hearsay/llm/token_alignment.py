@@ -25,8 +25,9 @@ from hearsay.llm.arrays import binary_array, blocks_of, cut_by_size, flat_values
 from hearsay.llm.corpus import materialise
 from hearsay.llm.vocabularies import BYTE_LEVEL_FILE, SENTENCE_PIECE_FILE, Vocabulary, VocabularyFile
 from hearsay.operators.skew import salted_lookup
+from hearsay.runtime import with_settings
 
-# A text's ids by either tokenizer, and how many of them each of its groups holds.
+# A text's ids by either tokenizer, and how many of them each of its groups holds, as little-endian 32-bit integers.
 ALIGNMENT = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 # A pair of ids is frequent if it has one in so many of all counts, so no more than this many pairs are.
 MAX_FREQUENT_PAIRS = 1 << 21
@@ -36,6 +37,13 @@ _MAX_ID, _MAX_PAIR = (1 << _ID_BITS) - 1, (1 << 2 * _ID_BITS) - 1
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _TOKENS_AT_ONCE = 1 << 18
 _LINKS_AT_ONCE = 1 << 20
+# An alignment is five times the size of its text, so Spark is to buffer fewer rows than usual.
+_SMALL_BUFFERS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "parquet.block.size": str(16 << 20),
+    "parquet.enable.dictionary": "false",
+}
 
 
 def _shared_cuts_near_middle(
@@ -107,7 +115,7 @@ class _Tokens:
         return self.ids[kept], np.cumsum(self.lengths[kept]), offsets_of(self.counts[wanted])
 
 
-def align_texts(texts: pa.Array, a: Vocabulary, b: Vocabulary) -> dict[str, pa.ListArray]:
+def align_texts(texts: pa.Array, a: Vocabulary, b: Vocabulary) -> dict[str, pa.BinaryArray]:
     """The `ALIGNMENT` columns for a block of texts."""
     filled = np.flatnonzero(pc.binary_length(texts).fill_null(0).to_numpy())
     spaced = pc.binary_replace_slice(texts.take(filled), 0, 0, " ")
@@ -120,19 +128,24 @@ def align_texts(texts: pa.Array, a: Vocabulary, b: Vocabulary) -> dict[str, pa.L
     aligned_before = np.searchsorted(filled[is_aligned], np.arange(len(texts) + 1))
     groups_before = np.searchsorted(a_groups, a_offsets[aligned_before])
     return {
-        "a_ids": list_array(a_offsets[aligned_before], a_ids),
-        "b_ids": list_array(b_offsets[aligned_before], b_ids),
-        "a_sizes": list_array(groups_before, np.diff(a_groups).astype(np.int32)),
-        "b_sizes": list_array(groups_before, np.diff(b_groups).astype(np.int32)),
+        "a_ids": binary_array(a_offsets[aligned_before], a_ids),
+        "b_ids": binary_array(b_offsets[aligned_before], b_ids),
+        "a_sizes": binary_array(groups_before, np.diff(a_groups).astype(np.int32)),
+        "b_sizes": binary_array(groups_before, np.diff(b_groups).astype(np.int32)),
     }
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, for a job that makes or reads alignments."""
+    return with_settings(rows, _SMALL_BUFFERS)
+
+
 def align_tokens(documents: DataFrame, a_path: str | None = None, b_path: str | None = None) -> DataFrame:
     """One row per document with its `doc_id` and the `ALIGNMENT` of a space and its text. Nothing is shuffled.
 
     The paths name tokenizer files of up to 2^20 ids; by default A is the byte-level BPE and B the SentencePiece
     model in `TOKENIZER_DIR`. Texts of any length are aligned whole. One that is null, empty or not UTF-8, or
-    that either tokenizer doesn't spell back byte for byte, gets empty arrays. Null ids and repeated rows are
+    that either tokenizer doesn't spell back byte for byte, gets empty values. Null ids and repeated rows are
     treated like any other, and no documents give no rows.
     """
     files = VocabularyFile.read(a_path, BYTE_LEVEL_FILE), VocabularyFile.read(b_path, SENTENCE_PIECE_FILE)
@@ -145,22 +158,26 @@ def align_tokens(documents: DataFrame, a_path: str | None = None, b_path: str |
         for block in blocks_of(batches, limit=_TEXT_BYTES_AT_ONCE):
             yield pa.record_batch({"doc_id": block["doc_id"], **align_texts(block["text"], a, b)})
 
-    texts = documents.select(*sql(doc_id="bigint(doc_id)", text="try_validate_utf8(text)"))
-    return texts.mapInArrow(align, ", ".join(["doc_id bigint", *(f"{name} array<int>" for name in ALIGNMENT)]))
+    texts = in_small_batches(documents).select(*sql(doc_id="bigint(doc_id)", text="try_validate_utf8(text)"))
+    return texts.mapInArrow(align, ", ".join(["doc_id bigint", *(f"{name} binary" for name in ALIGNMENT)]))
 
 
 def alignment_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same alignments in batches of a bounded number of tokens. No text is ever cut."""
     for batch in batches:
-        for rows in cut_by_size(batch["a_ids"].value_lengths().to_numpy() + 1, _TOKENS_AT_ONCE):
+        for rows in cut_by_size(np.diff(flat_values(batch["a_ids"], np.int32)[1]) + 1, _TOKENS_AT_ONCE):
             yield batch[rows]
 
 
-def _members(ids: pa.ListArray, sizes: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unpacked(block: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each of the `ALIGNMENT` columns, the integers of all texts and each text's offset in them."""
+    return [flat_values(block[name], np.int32) for name in ALIGNMENT]
+
+
+def _members(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each distinct id of each group on one side: the group, the id and how often it stands there."""
-    sizes = sizes.flatten().to_numpy()
     groups = np.repeat(np.arange(len(sizes)), sizes)
-    members, times = np.unique(groups << _ID_BITS | ids.flatten().to_numpy(), return_counts=True)
+    members, times = np.unique(groups << _ID_BITS | ids, return_counts=True)
     return members >> _ID_BITS, members & _MAX_ID, times
 
 
@@ -170,9 +187,10 @@ def _links(block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
     The tokenizers can stay out of step over a whole run of one character. Equal ids of a group are taken
     together, so such a run costs its length and not the square of it.
     """
-    a_groups, a_ids, a_times = _members(block["a_ids"], block["a_sizes"])
-    b_groups, b_ids, b_times = _members(block["b_ids"], block["b_sizes"])
-    texts = np.repeat(np.arange(len(block)), block["a_sizes"].value_lengths().to_numpy())[a_groups]
+    (a_ids, _), (b_ids, _), (a_sizes, groups_before), (b_sizes, _) = unpacked(block)
+    a_groups, a_ids, a_times = _members(a_ids, a_sizes)
+    b_groups, b_ids, b_times = _members(b_ids, b_sizes)
+    texts = np.repeat(np.arange(len(block)), np.diff(groups_before))[a_groups]
     b_offsets = offsets_of(np.bincount(b_groups))
     partners = np.diff(b_offsets)[a_groups]
     for some in cut_by_size(partners, _LINKS_AT_ONCE):
@@ -196,7 +214,7 @@ def count_links(alignments: DataFrame) -> DataFrame:
             yield pa.record_batch(list(np.unique(held & _MAX_PAIR, return_counts=True)), ["pair", "documents"])
 
     return (
-        alignments.select(*ALIGNMENT)
+        in_small_batches(alignments.select(*ALIGNMENT))
         .mapInArrow(count, "pair bigint, documents bigint")
         .groupBy(*sql(a_id=f"int(shiftright(pair, {_ID_BITS}))", b_id=f"int(pair & {_MAX_ID})"))
         .agg(*sql(documents="sum(documents)"))
@@ -241,7 +259,7 @@ def score_links(alignments: DataFrame, counts: DataFrame) -> DataFrame:
 
     rows = alignments.select(F.expr(f"struct(* EXCEPT ({', '.join(ALIGNMENT)})) AS row"), *ALIGNMENT)
     sums = "n_links bigint, n_best bigint, count_sum bigint, pending array<struct<pair: bigint, times: bigint>>"
-    scored = rows.mapInArrow(score, StructType([rows.schema["row"], *StructType.fromDDL(sums)]))
+    scored = in_small_batches(rows).mapInArrow(score, StructType([rows.schema["row"], *StructType.fromDDL(sums)]))
     scored = materialise(scored.withColumn("row_id", F.monotonically_increasing_id()))
     rest = (
         salted_lookup(scored.selectExpr("row_id", "inline(pending)"), counts.where(~is_frequent), "pair")

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 from functools import cache
-from itertools import accumulate, pairwise, product
+from itertools import accumulate, chain, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from tests.llm.texts import documents, odd_rows, prose
 from tests.support.faults import losing_executors
 from tests.support.tables import assert_rows, frame, read_rows, write_rows
 
-ALIGNMENTS = "doc_id bigint, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+ALIGNMENTS = "doc_id bigint, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary"
 # Made up for the tests: white space, the strings of special tokens, and characters that take several tokens.
 PIECES = [" ", "  ", "\n", "\t", "\xa0", "▁", "\x00", "<s>", "<|endoftext|>", "<0x41>", "'s", "é", "語", "😀"]
 
@@ -62,9 +62,13 @@ def plain_groups(text: str | None) -> list[tuple[list[int], list[int]]]:
     return [(a_ids[a_ends[start] : a_ends[end]], b_ids[b_ends[start] : b_ends[end]]) for start, end in pairwise(cuts)]
 
 
-def as_columns(groups) -> tuple:
+def packed(*columns: list[int]) -> tuple[bytes, ...]:
+    return tuple(np.array(column, "<i4").tobytes() for column in columns)
+
+
+def as_columns(groups) -> tuple[bytes, ...]:
     sides = [[group[side] for group in groups] for side in (0, 1)]
-    return *([token for ids in side for token in ids] for side in sides), *(list(map(len, side)) for side in sides)
+    return packed(*([*chain(*side)] for side in sides), *([*map(len, side)] for side in sides))
 
 
 def plain_report(rows) -> list[tuple]:
@@ -78,7 +82,7 @@ def plain_report(rows) -> list[tuple]:
         written = ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
         sums = sum(counts[pair] == highest[pair[0]] for pair in links), sum(counts[pair] for pair in links)
         digest = written and hashlib.sha256(written.encode()).hexdigest()
-        report.append((doc_id, *map(len, as_columns(groups)[:3]), len(links), *sums, digest))
+        report.append((doc_id, *(len(cell) // 4 for cell in as_columns(groups)[:3]), len(links), *sums, digest))
     return report
 
 
@@ -106,7 +110,7 @@ def test_either_family_can_be_either_side_and_invalid_bytes_have_no_tokens(spark
     paths = tokenizer_path(SENTENCE_PIECE_FILE), tokenizer_path(BYTE_LEVEL_FILE)
     aligned = align_tokens(rows.unionByName(invalid, allowMissingColumns=True), *paths)
     swapped = [(doc_id, *as_columns([group[::-1] for group in plain_groups(text)])) for doc_id, text in odd_rows()]
-    assert_rows(aligned, [*swapped, (1, [], [], [], [])])
+    assert_rows(aligned, [*swapped, (1, *as_columns([]))])
 
 
 @pytest.mark.parametrize("frequent_pairs", [1, 700])
@@ -129,7 +133,8 @@ def test_the_report_is_exact_although_executors_are_lost(spark, data_root):
 
 def test_a_huge_group_is_counted_without_listing_its_links_and_ties_are_all_best(spark):
     size = 200_000
-    aligned = frame(spark, ALIGNMENTS, [(1, [7] * size, [8, 9] * size, [size], [2 * size]), (2, [7], [3], [1], [1])])
+    huge, small = packed([7] * size, [8, 9] * size, [size], [2 * size]), packed([7], [3], [1], [1])
+    aligned = frame(spark, ALIGNMENTS, [(1, *huge), (2, *small)])
     counts = count_links(aligned.where("doc_id = 1"))
     assert_rows(counts, [(7, 8, 1, True), (7, 9, 1, True)])
     scores = score_links(aligned.selectExpr("*", "5 AS row", "6 AS row_id"), counts)
