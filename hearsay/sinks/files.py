@@ -39,7 +39,7 @@ _OUTCOME_ARROW_SCHEMA = pa.schema(
 )
 _PARTS_TYPE = "array<struct<start: bigint, location: string, size: bigint>>"
 _NO_ERROR = "string(NULL)"
-_RECIPE_COLUMNS = ["head", "compress_head", "parts", "error", "intact_bytes"]
+_RECIPE_COLUMNS = ["head", "compress_head", "parts", "error", "head_bytes"]
 
 
 def compress(chunks: Iterable[bytes]) -> Iterator[bytes]:
@@ -75,8 +75,8 @@ def _publish(recipe: dict, folder: str, staging: str) -> dict:
         raise OSError(recipe["error"])
     check_relative(recipe["file_path"])
     head = () if recipe["head"] is None else read_chunks(recipe["head"])
-    if recipe["intact_bytes"] is not None:
-        head = _first_bytes(decompress(head) if recipe["compress_head"] else head, recipe["intact_bytes"])
+    if recipe["head_bytes"] is not None:
+        head = _first_bytes(decompress(head) if recipe["compress_head"] else head, recipe["head_bytes"])
     parts = (read_chunks(part["location"], 0, part["size"]) for part in recipe["parts"] or ())
     checksum = hashlib.md5(usedforsecurity=False)
 
@@ -120,10 +120,11 @@ def publish_files(recipes: DataFrame, folder: Folder, staging: str, keep_going:
     A recipe has a `file_path`, the source `head` that opens the file (compressed if `compress_head`),
     the `parts` to copy after it, and the `error` of an earlier step; the last three may be null. Other
     columns are passed on, followed by those of `OUTCOME_SCHEMA`. With `keep_going`, a file that can't
-    be written gets an `error` and doesn't fail the job.
+    be written gets an `error` and doesn't fail the job. A recipe with `head_bytes` takes only so many
+    bytes of its head, which is first decompressed if `compress_head`.
     """
-    if "intact_bytes" not in recipes.columns:
-        recipes = recipes.withColumn("intact_bytes", F.expr("bigint(NULL)"))
+    if "head_bytes" not in recipes.columns:
+        recipes = recipes.withColumn("head_bytes", F.expr("bigint(NULL)"))
     schema = StructType([*recipes.drop(*_RECIPE_COLUMNS).schema, *StructType.fromDDL(OUTCOME_SCHEMA)])
     publish = partial(_publish_batches, folder=folder.location, staging=staging, keep_going=keep_going)
     return checkpoint(recipes.mapInArrow(publish, schema))
@@ -180,6 +181,7 @@ def copy_intact(files: DataFrame, path: str) -> DataFrame:
     folder = Folder(files.sparkSession, path)
     is_compressed = f"endswith(file_path, '{BZIP2_SUFFIX}')"
     as_one_piece = sql(compress_head=is_compressed, parts=f"CAST(NULL AS {_PARTS_TYPE})", error=_NO_ERROR)
-    recipes = spread(files.select("file_path", "intact_bytes", "source", *as_one_piece))
+    as_head = {"source": "head", "intact_bytes": "head_bytes"}
+    recipes = spread(files.select("file_path", *as_head, *as_one_piece))
     with folder.staging() as staging:
-        return publish_files(recipes.withColumnRenamed("source", "head"), folder, staging)
+        return publish_files(recipes.withColumnsRenamed(as_head), folder, staging)
