@@ -57,9 +57,9 @@ class _Tokens:
         own = ranks + _ending_symbols(shape)
         return np.where((ranks >= 0) & (own < shape.symbols), own, self.endings).astype(np.uint16)
 
-    def history(self) -> np.ndarray:
-        """Each token's hash for the features, which need fewer bits than the vocabulary."""
-        return self.words.astype(np.uint32)
+    def history(self, symbols: np.ndarray) -> np.ndarray:
+        """Each token's hash for the features, which need fewer bits than the vocabulary; 0 if it is its own symbol."""
+        return (self.words.astype(np.uint32) | 1) * (symbols == self.endings)
 
 
 def _ending_symbols(shape: Shape) -> int:
@@ -114,7 +114,8 @@ def _encoded(documents: DataFrame, known: Broadcast, shape: Shape, steps: int) -
         for block in blocks_of(batches):
             tokens = _Tokens(block["text"], shape)
             ranks = frequent.index.get_indexer(tokens.words)
-            columns = {"symbols": tokens.symbols(ranks, shape), "words": tokens.history(), "places": places[ranks]}
+            symbols = tokens.symbols(ranks, shape)
+            columns = {"symbols": symbols, "words": tokens.history(symbols), "places": places[ranks]}
             cells = {name: binary_array(tokens.offsets, values) for name, values in columns.items()}
             yield pa.record_batch({**cells, "step": block["step"]})
 
@@ -146,6 +147,8 @@ class LanguageModel:
         """
         if steps < 1 or not 4 <= shape.symbols <= 1 << 16:
             raise ValueError("there must be a step, and from 4 to 65536 symbols")
+        if shape.choices % 2 or len(shape.features) > 16:
+            raise ValueError("there must be an even number of choices, and at most 16 features")
         spark = documents.sparkSession
         vocabulary = materialise(_count_words(documents, shape))
         by_ending = vocabulary.groupBy("ending").agg(*sql(tokens="sum(count)", words="count(*)")).toArrow().to_pandas()
@@ -182,7 +185,7 @@ class LanguageModel:
                 tokens = _Tokens(block["text"], shape)
                 ranks = frequent.index.get_indexer(tokens.words)
                 symbols, is_pending = tokens.symbols(ranks, shape), ranks < 0
-                in_context = softmax.log10_chances(symbols, tokens.offsets, tokens.history(), places[ranks])
+                in_context = softmax.log10_chances(symbols, tokens.offsets, tokens.history(symbols), places[ranks])
                 in_context -= np.where(is_pending, log_masses[symbols], log_counts[ranks])
                 yield pa.record_batch(
                     {

@@ -12,13 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 from hearsay.llm.arrays import offsets_of, ranges
 from hearsay.llm.words import ROLL, mix
 
-_BATCH_TOKENS = 4096
+# Predictions are made in batches that stay in the processor's cache, and counted in larger lots.
+_BATCH_DECISIONS = 2048
+_LOT_TOKENS = 1 << 13
+# Sums in 32 bits move to 64 after so many decisions, before their rounding matters.
+_SINGLE_PRECISION_DECISIONS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -33,6 +38,10 @@ class Shape:
     def symbols(self) -> int:
         return self.choices**self.levels
 
+    @property
+    def distances(self) -> set[int]:
+        return {distance for feature in self.features for distance in feature}
+
     def table(self) -> np.ndarray:
         return np.zeros((1 << self.table_bits, self.choices), np.float32)
 
@@ -66,12 +75,40 @@ class Branches:
         return cls(firsts, np.concatenate(rows).astype(np.float32))
 
 
+class Counts:
+    """How often the choice of each weight was `observed`, and how often it was expected.
+
+    Expectations are added two choices at a time, as the halves of a complex number, and each such pair has
+    a table of its own, which is small enough for the processor's cache.
+    """
+
+    def __init__(self, shape: Shape):
+        self.observed = np.zeros((1 << shape.table_bits, shape.choices), np.int64)
+        self._settled = np.zeros((shape.choices // 2, len(self.observed)), np.complex128)
+        self._recent, self._recent_decisions = np.zeros(self._settled.shape, np.complex64), 0
+
+    def add(self, rows: np.ndarray, chosen: np.ndarray, paired_chances: np.ndarray) -> None:
+        cells = np.sort((rows * self.observed.shape[1] + chosen).astype(np.uint32), axis=None)
+        np.add.at(self.observed.ravel(), cells, 1)
+        for table, chances in zip(self._recent, paired_chances):
+            for active in rows:
+                np.add.at(table, active, chances)
+        self._recent_decisions += len(chosen)
+        if self._recent_decisions > _SINGLE_PRECISION_DECISIONS:
+            self._settled += self._recent
+            self._recent[:], self._recent_decisions = 0, 0
+
+    def expected(self) -> np.ndarray:
+        return np.ascontiguousarray((self._settled + self._recent).T).view(np.float64)
+
+
 class Softmax:
     """The model's predictions for sequences of symbols, which lie end to end at `offsets`.
 
     Where a symbol stands for several words, `places` has each token's leaf in the `branches` below its symbol,
     and `words` its hash. Each feature is then made twice: of the words, and of the symbols, which carry over
-    to words that were seldom seen.
+    to words that were seldom seen. A word that is a symbol of its own has the hash 0, and a feature of such
+    words alone is made only once.
     """
 
     def __init__(self, shape: Shape, priors: np.ndarray, weights: np.ndarray, branches: Branches | None = None):
@@ -79,12 +116,10 @@ class Softmax:
         self._firsts = branches.firsts if branches else []
         self._class_priors = np.concatenate([priors, branches.priors]) if branches else priors
 
-    def _feature_rows(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _feature_rows(self, tokens: np.ndarray, position: np.ndarray) -> np.ndarray:
         """For each feature and token, the row of the root class. Other classes follow it in the table."""
-        position = ranges(np.zeros(len(offsets) - 1, np.int64), np.diff(offsets))
-        distances = {distance for feature in self.shape.features for distance in feature}
-        history = {back: np.where(position >= back, np.roll(words, back), -1).view(np.uint64) for back in distances}
-        rows = np.empty((len(self.shape.features), len(words)), np.int64)
+        history = {back: _earlier(tokens, position, back, -1).view(np.uint64) for back in self.shape.distances}
+        rows = np.empty((len(self.shape.features), len(tokens)), np.int32)
         for number, feature in enumerate(self.shape.features):
             rolled = np.array([number + 1], np.uint64)
             for distance in feature:
@@ -92,59 +127,83 @@ class Softmax:
             rows[number] = mix(rolled) >> np.uint64(64 - self.shape.table_bits)
         return rows
 
-    def _path(
-        self, symbols: np.ndarray, places: np.ndarray | None, batch: slice
-    ) -> Iterator[tuple[slice | np.ndarray, np.ndarray, np.ndarray]]:
-        """Per level: the tokens of the batch that pass through it, their classes and the choices made."""
-        choices, symbols = self.shape.choices, symbols[batch].astype(np.int64)
+    def _lots(
+        self, symbols: np.ndarray, offsets: np.ndarray, words: np.ndarray | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Tokens that have the same kinds of features, and the root rows of those.
+
+        Within a lot, tokens of one class lie together, so that the rows which they share are fetched once.
+        """
+        words = np.zeros(len(symbols), np.uint32) if words is None else words
+        position, is_word = ranges(np.zeros(len(offsets) - 1, np.int64), np.diff(offsets)), words != 0
+        of_symbols = self._feature_rows(symbols.astype(np.int64), position)
+        of_words = self._feature_rows(words.astype(np.int64) << 16 | symbols, position)
+        kinds = np.zeros(len(symbols), np.uint16)
+        for number, feature in enumerate(self.shape.features):
+            for distance in feature:
+                kinds |= _earlier(is_word, position, distance, False).astype(np.uint16) << number
+        order = np.lexsort((symbols, kinds))
+        for start, end in pairwise(np.unique(offsets_of(np.bincount(kinds)))):
+            kind = kinds[order[start]]
+            features = [*of_symbols, *(rows for number, rows in enumerate(of_words) if kind >> number & 1)]
+            for tokens in np.array_split(order[start:end], -((start - end) // _LOT_TOKENS)):
+                yield tokens, np.array([rows.take(tokens) for rows in features])
+
+    def _paths(self, symbols: np.ndarray, places: np.ndarray | None) -> list[np.ndarray]:
+        """For each decision on the way to these tokens: the token's number, the class and the choice made."""
+        choices, symbols, levels = self.shape.choices, symbols.astype(np.int64), []
         reached, first_class = np.zeros_like(symbols), 0
         for level in range(self.shape.levels):
             below = symbols // choices ** (self.shape.levels - 1 - level)
-            yield batch, first_class + reached, below - reached * choices
+            levels.append((np.arange(len(symbols)), first_class + reached, below - reached * choices))
             reached, first_class = below, first_class + choices**level
         for height, firsts in enumerate(self._firsts):
             some = np.flatnonzero(firsts[symbols] >= 0)
-            reached, chosen = np.divmod(places[batch][some] // choices**height, choices)
-            yield batch.start + some, first_class + firsts[symbols[some]] + reached, chosen
+            reached, chosen = np.divmod(places[some] // choices**height, choices)
+            levels.append((some, first_class + firsts[symbols[some]] + reached, chosen))
+        return [np.concatenate(column) for column in zip(*levels)]
 
     def _decisions(
         self, symbols: np.ndarray, offsets: np.ndarray, words: np.ndarray | None, places: np.ndarray | None
-    ) -> Iterator[tuple[slice | np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch and level: the tokens, their active rows, all choices' probabilities and the choices made."""
-        histories = [symbols] if words is None else [symbols, words]
-        features = np.vstack([self._feature_rows(history.astype(np.int64), offsets) for history in histories])
-        ones = np.ones((self.shape.choices, 1), np.float32)
-        for start in range(0, len(symbols), _BATCH_TOKENS):
-            for tokens, classes, chosen in self._path(symbols, places, slice(start, start + _BATCH_TOKENS)):
-                rows = (features[:, tokens] + classes) & (len(self.weights) - 1)
-                chances = self.weights.take(rows[0], axis=0)
-                for active in rows[1:]:
-                    chances += self.weights.take(active, axis=0)
-                np.exp(chances, out=chances)
-                chances *= self._class_priors.take(classes, axis=0)
-                chances /= chances @ ones
-                yield tokens, rows, chances, chosen
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per lot: each decision's token, its active rows, its class and the choice made."""
+        for tokens, roots in self._lots(symbols, offsets, words):
+            at, classes, chosen = self._paths(symbols[tokens], None if places is None else places[tokens])
+            rows = roots.take(at, axis=1) + classes
+            rows &= len(self.weights) - 1
+            yield tokens[at], rows, classes, chosen
+
+    def _odds(self, rows: np.ndarray, classes: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Per batch of decisions: the chances of all choices, and the totals that they are to be divided by."""
+        ones = np.ones(self.shape.choices, np.float32)
+        for start in range(0, len(classes), _BATCH_DECISIONS):
+            batch = slice(start, start + _BATCH_DECISIONS)
+            odds = self.weights.take(rows[0, batch], axis=0)
+            for active in rows[1:, batch]:
+                odds += self.weights.take(active, axis=0)
+            np.exp(odds, out=odds)
+            odds *= self._class_priors.take(classes[batch], axis=0)
+            yield batch, odds, odds @ ones
 
     def log10_chances(self, symbols: np.ndarray, offsets: np.ndarray, words=None, places=None) -> np.ndarray:
         """The logarithm of each token's probability after those before it."""
         logs = np.zeros(len(symbols))
-        for batch, _, chances, chosen in self._decisions(symbols, offsets, words, places):
-            logs[batch] += np.log10(chances[np.arange(len(chosen)), chosen])
+        for tokens, rows, classes, chosen in self._decisions(symbols, offsets, words, places):
+            chances = np.empty(len(tokens))
+            for batch, odds, totals in self._odds(rows, classes):
+                chances[batch] = odds.take(np.arange(0, odds.size, self.shape.choices) + chosen[batch]) / totals
+            np.add.at(logs, tokens, np.log10(chances))
         return logs
 
-    def add_counts(
-        self,
-        symbols: np.ndarray,
-        offsets: np.ndarray,
-        observed: np.ndarray,
-        expected: np.ndarray,
-        words=None,
-        places=None,
-    ) -> None:
+    def add_counts(self, counts: Counts, symbols: np.ndarray, offsets: np.ndarray, words=None, places=None) -> None:
         """Add how often each weight's choice was made and expected. The difference is the likelihood's gradient."""
-        choices, one = np.arange(self.shape.choices), observed.dtype.type(1)
-        for _, rows, chances, chosen in self._decisions(symbols, offsets, words, places):
-            chances = chances.ravel().astype(expected.dtype)
-            for cells in rows * len(choices):
-                np.add.at(observed, cells + chosen, one)
-                np.add.at(expected, (cells[:, None] + choices).ravel(), chances)
+        for _, rows, classes, chosen in self._decisions(symbols, offsets, words, places):
+            chances = np.empty((self.shape.choices // 2, len(chosen)), np.complex64)
+            for batch, odds, totals in self._odds(rows, classes):
+                chances[:, batch] = (odds / totals[:, None]).view(np.complex64).T
+            counts.add(rows, chosen, chances)
+
+
+def _earlier(values: np.ndarray, position: np.ndarray, distance: int, before_start: int) -> np.ndarray:
+    """For each token, the value so many places before it in its text."""
+    return np.where(position >= distance, np.roll(values, distance), before_start)

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 
 from hearsay.llm.arrays import blocks_of, flat_values
 from hearsay.llm.corpus import materialise, workspace
-from hearsay.llm.maxent import Branches, Shape, Softmax
+from hearsay.llm.maxent import Branches, Counts, Shape, Softmax
 from hearsay.storage import resolve
 
 # The precision of the Gaussian prior on each weight, and the most that one step changes a weight.
-PRIOR_PRECISION = 4.0
+PRIOR_PRECISION = 2.5
 MAX_CHANGE = 0.5
 _PARTS = 64
 
@@ -58,11 +58,12 @@ def _gradients(sequences: DataFrame, weights: StoredWeights, priors: np.ndarray,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         softmax = Softmax(weights.shape, priors, weights.load(), branches)
-        counts = np.zeros((2, softmax.weights.size))
-        for block in blocks_of(batches, "symbols", 1 << 18):
+        counts = Counts(weights.shape)
+        for block in blocks_of(batches, "symbols", 1 << 19):
             words, places = (flat_values(block[name], np.uint32)[0] for name in ("words", "places"))
-            softmax.add_counts(*flat_values(block["symbols"], np.uint16), *counts, words, places)
-        for part, (observed, expected) in enumerate(np.array_split(counts, _PARTS, axis=1)):
+            softmax.add_counts(counts, *flat_values(block["symbols"], np.uint16), words, places)
+        by_part = (np.array_split(table.ravel(), _PARTS) for table in (counts.observed, counts.expected()))
+        for part, (observed, expected) in enumerate(zip(*by_part)):
             yield _row(part, gradient=observed - expected, curvature=expected)
 
     return sequences.mapInArrow(count, "part bigint, gradient binary, curvature binary")
@@ -72,8 +73,8 @@ def _updated(gradients: DataFrame, state: DataFrame | None, shape: Shape) -> Dat
     """Each part's new `weights`, and the `evidence` for them: the curvature of all steps so far.
 
     A weight moves by its gradient over its curvature, in which the earlier steps count too. Rare features
-    thus stay near zero, and steps shrink as evidence grows. The features of a token, those of symbols and
-    those of words, share its correction.
+    thus stay near zero, and steps shrink as evidence grows. The features of a token share its correction: all
+    those of symbols, and about half of those of words.
     """
 
     def update(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +83,7 @@ def _updated(gradients: DataFrame, state: DataFrame | None, shape: Shape) -> Dat
             for name in sums.keys() & batch.column_names:
                 sums[name] = sum(map(_floats, batch[name].drop_null()), sums[name])
         gradient, curvature, weights, evidence = sums.values()
-        precision = PRIOR_PRECISION + evidence + 2 * len(shape.features) * curvature
+        precision = PRIOR_PRECISION + evidence + 1.5 * len(shape.features) * curvature
         change = np.clip(gradient / precision, -MAX_CHANGE, MAX_CHANGE)
         yield _row(key[0].as_py(), weights=weights + change, evidence=evidence + curvature)
 

@@ -3,11 +3,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hearsay.llm import language_model
 from hearsay.llm.language_model import LanguageModel
-from hearsay.llm.maxent import Shape, Softmax
+from hearsay.llm.maxent import Counts, Shape, Softmax
+from hearsay.llm.words import ROLL, mix
 from tests.llm.texts import VOCABULARY, documents, odd_rows, prose
 from tests.support.tables import assert_rows, tuples
 
@@ -30,8 +32,9 @@ def test_the_chances_after_any_history_add_up_to_one(softmax):
 
 def test_the_counts_are_the_gradient_of_the_likelihood(softmax):
     symbols, offsets = np.random.default_rng(2).integers(0, 8, 200), np.array([0, 120, 200])
-    observed, expected = np.zeros((2, softmax.weights.size))
-    softmax.add_counts(symbols, offsets, observed, expected)
+    counts = Counts(SMALL)
+    softmax.add_counts(counts, symbols, offsets)
+    observed, expected = counts.observed.ravel(), counts.expected().ravel()
     for cell in np.argsort(-expected)[:5]:
         likelihoods = []
         for change in (0.02, -0.04, 0.02):
@@ -100,6 +103,56 @@ def test_words_that_share_an_ending_are_told_apart_as_history_and_as_target(spar
     assert (10**logs).sum() == pytest.approx(1, abs=1e-5)
 
 
+def plain_score(model: LanguageModel, text: str | None) -> float:
+    """The model's definition, one token and one softmax at a time."""
+    shape, weights, infrequent = model.shape, model.weights.load(), dict(tuples(model.infrequent))
+    priors, tokens = np.vstack([model.priors, model.branches.priors]), pa.array([text], pa.string())
+    tokens, choices, endings = language_model._Tokens(tokens, shape), shape.choices, shape.symbols // 4
+    symbols, words, total = [-1] * 3, [-1] * 3, 0.0
+
+    def root(number: int, history: list[int]) -> int:
+        rolled = number + 1
+        for value in history:
+            rolled = (rolled * int(ROLL) + value) % 2**64
+        return int(mix(np.array([rolled], np.uint64))[0]) >> 64 - shape.table_bits
+
+    for word, ending in zip(tokens.words.tolist(), tokens.endings.tolist()):
+        rank = int(model.frequent.index.get_indexer([word])[0])
+        symbol = endings + rank if 0 <= rank < shape.symbols - endings else ending
+        roots = []
+        for number, feature in enumerate(shape.features):
+            of_symbols, of_words = ([history[-back] for back in feature] for history in (symbols, words))
+            roots += [root(number, of_symbols)] + [root(number, of_words)] * (of_words != of_symbols)
+        path, node = [], 0
+        for digit in np.unravel_index(symbol, [choices] * shape.levels):
+            path.append((node, digit))
+            node = node * choices + digit + 1
+        for height, firsts in enumerate(model.branches.firsts):
+            above, digit = divmod(int(model.places[rank]) // choices**height, choices)
+            path += [(len(model.priors) + firsts[symbol] + above, digit)] * bool(firsts[symbol] >= 0)
+        for node, digit in path:
+            odds = priors[node] * np.exp(sum(weights[(row + node) % len(weights)].astype(float) for row in roots))
+            total += math.log10(odds[digit] / odds.sum())
+        if rank < 0:
+            total += math.log10((infrequent.get(word, 0) + 0.5) / model.masses[symbol])
+        symbols.append(symbol)
+        words.append(symbol if symbol >= endings else (word % 2**32 | 1) << 16 | symbol)
+    return total
+
+
+def test_a_score_is_the_sum_over_its_tokens(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_FREQUENT_WORDS", 600)
+    chance = random.Random(16)
+    training = [(number, prose(chance, 40)) for number in range(50)]
+    rows = [training[0], (97, None), (98, "never seen"), (99, prose(chance, 200))]
+    model = LanguageModel.train(documents(spark, training), SMALL, steps=2)
+
+    scores = dict(tuples(model.score(documents(spark, rows)).select("doc_id", "score")))
+
+    assert model.branches.firsts and not model.infrequent.isEmpty()
+    assert scores == pytest.approx({doc_id: plain_score(model, text) for doc_id, text in rows}, rel=1e-6)
+
+
 def test_no_documents(spark):
     model = LanguageModel.train(documents(spark, []), SMALL, steps=1)
     assert model.score(documents(spark, [])).isEmpty()
