@@ -1,154 +1,92 @@
-"""Finding copies of test items in training text, edited ones included, by seed and extension.
+"""Finding copies of test items in training text, edited ones included, by rare seeds and their extension.
 
-Every word n-gram of an item is a seed, however common it is, so what is found in a text doesn't depend on
-the other texts. A hash join on the seeds pairs passages with items, and a Smith-Waterman alignment of the
-words scores each pair. The items are the build side of that join, in blocks of bounded size, so the corpus
-is scanned once per block and never shuffled.
+The items' word n-grams are counted twice. Over the items, to tell each one's own words from the boilerplate
+that many share, which neither seeds nor scores. And over the corpus, to tell rare seeds from stock phrases.
+A hash join on the seeds pairs passages with items, and a Smith-Waterman alignment of the words scores each pair.
 
-Here a word is a run of letters and digits, in lower case, so punctuation and layout hide nothing.
+The items are the build side of that join, in blocks of bounded size, so the corpus is scanned twice per block
+and never shuffled.
 """
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearsay.functions.columns import sql
-from hearsay.llm.arrays import blocks_of, cut_by_size, offsets_of, ranges
+from hearsay.llm.arrays import blocks_of, run_sums
 from hearsay.llm.corpus import KEY_TYPE, document_key, keyed_rows, materialise, readable_text
-from hearsay.llm.words import Words, byte_class
+from hearsay.llm.leak_matching import Items, LeakRules, PlainWords, Seeding, best_leaks
 from hearsay.operators.lookups import broadcast_if_few
-from hearsay.operators.skew import OrderedGroups, running_sum
+from hearsay.operators.skew import OrderedGroups, running_sum, salted_lookup
 
 ITEM_BLOCK_BYTES = 8 << 20
-MATCH, MISMATCH, GAP = 2, -1, -1
-_WORD_BYTES = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100)))
-_PAIRS_AT_ONCE = 1 << 18
-_CELLS_AT_ONCE = 1 << 16
 _LEAKS = f"key {KEY_TYPE}, doc_id bigint, item_id bigint, score bigint, similarity double, start bigint, end bigint"
 
 
-@dataclass(frozen=True)
-class LeakRules:
-    seed_words: int = 3
-    # A passage leaks an item if it scores like a verbatim copy of this share of it, but of `most_words` at
-    # most and `least_words` at least. A shorter item has to be there in full.
-    share: float = 0.5
-    least_words: int = 7
-    most_words: int = 13
+def _with_boilerplate(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Add `shared`: where the runs of words start that too many items have. Items with the same words are one."""
 
-    def words_needed(self, item_words: np.ndarray) -> np.ndarray:
-        return np.minimum(np.clip(self.share * item_words, self.least_words, self.most_words), item_words)
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches):
+            words = PlainWords(block["text"])
+            runs, firsts = words.ngrams(rules.least_words)
+            owners, contents = words.owner_of(firsts), run_sums(words.hashes.view(np.int64), words.offsets)
+            columns = runs.view(np.int64), contents[owners], block["draw"].take(owners), firsts - words.offsets[owners]
+            yield pa.record_batch(list(columns), ["run", "content", "draw", "place"])
 
+    runs = materialise(items.mapInArrow(runs_of, "run bigint, content bigint, draw bigint, place bigint"))
+    crowded = runs.groupBy("run").agg(*sql(sharers="count(DISTINCT content)")).where(f"sharers > {rules.most_sharers}")
+    shared = salted_lookup(runs, crowded, "run").dropna().groupBy("draw").agg(*sql(shared="collect_list(place)"))
+    return items.join(shared, "draw", "left").withColumn("shared", F.expr("coalesce(shared, array())"))
 
-def _plain_words(texts: pa.Array) -> Words:
-    """The words without case and punctuation. Every code point stays at its position."""
-    return Words(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pN\pM]", " ")), _WORD_BYTES)
 
+def _item_blocks(benchmark: DataFrame, rules: LeakRules, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The distinct items, in blocks that exceed `block_bytes` by less than one item."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), readable_text()).distinct()
+    sized = items.select("*", *sql(bytes="octet_length(text) + 16L", draw="xxhash64(item_id, text)", everything="0"))
+    ordered = OrderedGroups.materialised(_with_boilerplate(sized, rules), ["everything"], ["draw"])
+    summed = ordered.scan(reach=running_sum(F.col("bytes"))).rows
+    blocks = materialise(summed.selectExpr("item_id", "text", "shared", f"(reach - bytes) div {block_bytes} AS block"))
+    last = blocks.agg(F.max("block")).first()[0]
+    for number in range(0 if last is None else last + 1):
+        yield from filter(len, blocks.where(f"block = {number}").toArrow().combine_chunks().to_batches())
 
-class _Items:
-    """A block of test items, and a number for each of their distinct n-grams.
-
-    `seeds` has the first word of every n-gram, ordered by number, and `offsets` where each number starts in it.
-    """
-
-    def __init__(self, block: pa.RecordBatch, rules: LeakRules):
-        self.ids, self.words, self.rules = block["item_id"], _plain_words(block["text"]), rules
-        hashes, firsts = self.words.ngrams(rules.seed_words)
-        distinct, counts = np.unique(hashes, return_counts=True)
-        self.numbers, self.seeds, self.offsets = pd.Index(distinct), firsts[np.argsort(hashes)], offsets_of(counts)
-
-    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The number and the first word of each n-gram of `words` that an item has too."""
-        hashes, firsts = words.ngrams(self.rules.seed_words)
-        grams = self.numbers.get_indexer(hashes)
-        return grams[grams >= 0], firsts[grams >= 0]
 
+def _common_seeds(texts: DataFrame, shared_block: Broadcast, rules: LeakRules) -> np.ndarray:
+    """The numbers of the block's seeds that aren't rare. The number -1 counts all words of the corpus."""
 
-def smith_waterman(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best local alignment of each row of `items` with that of `passages`: its score, start and end there.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = Items(shared_block.value, rules)
+        counts = np.zeros(len(items.numbers) + 1, np.int64)
+        for rows in blocks_of(batches):
+            words = PlainWords(rows["text"])
+            np.add.at(counts, items.hits(words)[0] + 1, 1)
+            counts[0] += len(words.hashes)
+        yield pa.record_batch({"seed": np.flatnonzero(counts) - 1, "hits": counts[counts > 0]})
 
-    All pairs advance together, one item word at a time. A cell holds its score above the place where its
-    alignment starts, so taking maxima carries the start along, and a running maximum applies the gaps.
-    """
-    unit = 1 << 32
-    fresh = np.arange(passages.shape[1] + 1)
-    gaps = fresh * GAP * unit
-    row = np.tile(fresh, (len(passages), 1))
-    best = row.copy()
-    for words in items.T:
-        diagonal = row[:, :-1] + np.where(passages == words[:, None], MATCH * unit, MISMATCH * unit)
-        row = np.maximum(row + GAP * unit, fresh)
-        np.maximum(row[:, 1:], diagonal, out=row[:, 1:])
-        row = np.maximum.accumulate(row - gaps, axis=1) + gaps
-        np.maximum(best, row, out=best)
-    ends = (best // unit).argmax(axis=1)
-    scores, starts = np.divmod(best[np.arange(len(best)), ends], unit)
-    return scores, starts, ends
-
-
-def _rows(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, filler: int) -> np.ndarray:
-    """Runs of `hashes` as the rows of a matrix."""
-    columns = np.arange(sizes.max())
-    return np.where(columns < sizes[:, None], hashes.take(starts[:, None] + columns, mode="clip"), np.uint64(filler))
-
-
-def _merged(passages: pd.DataFrame) -> pd.DataFrame:
-    """Join the passages of one text and item that overlap."""
-    passages = passages.sort_values(["item", "start"], ignore_index=True)
-    reach = passages.groupby("item")["end"].cummax().shift()
-    is_apart = (passages["item"] != passages["item"].shift()) | (passages["start"] >= reach)
-    return passages.groupby(is_apart.cumsum()).agg({"text": "min", "item": "min", "start": "min", "end": "max"})
-
-
-def _passages(words: Words, items: _Items) -> pd.DataFrame | None:
-    """Around each seed in `words`, the words that a copy of the seed's item could span, half again as long."""
-    (grams, places), seeds, offsets = items.hits(words), items.seeds, items.offsets
-    partners, passages = np.diff(offsets)[grams], None
-    for some in cut_by_size(partners, _PAIRS_AT_ONCE):
-        in_text, in_item = np.repeat(places[some], partners[some]), seeds[ranges(offsets[grams[some]], partners[some])]
-        text = np.searchsorted(words.offsets, in_text, "right") - 1
-        item = np.searchsorted(items.words.offsets, in_item, "right") - 1
-        origin, size = in_text - (in_item - items.words.offsets[item]), items.words.counts[item]
-        start = np.maximum(origin - size // 2, words.offsets[text])
-        end = np.minimum(origin + size + size // 2, words.offsets[text + 1])
-        found = pd.DataFrame({"text": text, "item": item, "start": start, "end": end})
-        passages = _merged(pd.concat([passages, found])) if len(found) else passages
-    return passages
-
-
-def _aligned(words: Words, items: _Items, passages: pd.DataFrame) -> pd.DataFrame:
-    """The best alignment of each text and item, if it is a leak. Passages of similar size go together."""
-    results = []
-    for _, alike in passages.groupby(np.log2(passages["end"] - passages["start"]).astype(int)):
-        for some in cut_by_size((alike["end"] - alike["start"]).to_numpy(), _CELLS_AT_ONCE):
-            text, item, start, end = alike.iloc[some].to_numpy().T
-            item_rows = _rows(items.words.hashes, items.words.offsets[item], items.words.counts[item], 0)
-            score, first, last = smith_waterman(item_rows, _rows(words.hashes, start, end - start, 1))
-            found = {"text": text, "item": item, "score": score, "start": start + first, "end": start + last}
-            results.append(pd.DataFrame(found)[score >= MATCH * items.rules.words_needed(items.words.counts[item])])
-    leaks = pd.concat(results).sort_values(["score", "start"], ascending=[False, True])
-    return leaks.drop_duplicates(["text", "item"])
+    counted = texts.select("text").mapInArrow(count, "seed bigint, hits bigint").groupBy("seed").sum("hits")
+    seeds, hits = (column.to_numpy() for column in counted.toArrow().columns)
+    return seeds[(seeds >= 0) & (hits > max(rules.rare_count, rules.rare_share * hits[seeds < 0].sum()))]
 
 
 def _leaks_of_block(texts: DataFrame, block: pa.RecordBatch, rules: LeakRules) -> DataFrame:
     shared_block = texts.sparkSession.sparkContext.broadcast(block)
+    common = texts.sparkSession.sparkContext.broadcast(_common_seeds(texts, shared_block, rules))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = _Items(shared_block.value, rules)
+        items = Items(shared_block.value, rules)
+        seeding = Seeding(items, common.value)
         for rows in blocks_of(batches):
-            words = _plain_words(rows["text"])
-            if (passages := _passages(words, items)) is None:
+            words = PlainWords(rows["text"])
+            if (found := best_leaks(words, seeding)) is None:
                 continue
-            text, item, score, start, end = _aligned(words, items, passages).to_numpy().T.copy()
+            text, item, score, start, end = found.to_numpy().T.copy()
             before = words.characters_before()
             origin = before[words.byte_offsets[text]]
             yield pa.record_batch(
@@ -157,7 +95,7 @@ def _leaks_of_block(texts: DataFrame, block: pa.RecordBatch, rules: LeakRules) -
                     "doc_id": rows["doc_id"].take(text),
                     "item_id": items.ids.take(item),
                     "score": score,
-                    "similarity": score / (MATCH * items.words.counts[item]),
+                    "similarity": score / items.full_scores[item],
                     "start": before[words.starts[start]] - origin,
                     "end": before[words.ends[end - 1]] - origin,
                 }
@@ -165,20 +103,10 @@ def _leaks_of_block(texts: DataFrame, block: pa.RecordBatch, rules: LeakRules) -
 
     leaks = materialise(texts.mapInArrow(align, _LEAKS))
     shared_block.unpersist()
+    common.unpersist()
     return leaks
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The distinct items, in blocks that exceed `block_bytes` by less than one item."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), readable_text()).distinct()
-    sized = items.select("*", *sql(bytes="octet_length(text) + 16L", draw="xxhash64(item_id, text)", everything="0"))
-    summed = OrderedGroups.materialised(sized, ["everything"], ["draw"]).scan(reach=running_sum(F.col("bytes")))
-    blocks = materialise(summed.rows.selectExpr("item_id", "text", f"(reach - bytes) div {block_bytes} AS block"))
-    last = blocks.agg(F.max("block")).first()[0]
-    for number in range(0 if last is None else last + 1):
-        yield from filter(len, blocks.where(f"block = {number}").toArrow().combine_chunks().to_batches())
-
-
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), block_bytes: int = ITEM_BLOCK_BYTES
 ) -> DataFrame:
@@ -186,12 +114,14 @@ def find_leaks(
 
     `similarity` is the `score` as a share of a verbatim copy's, and `start` and `end` are code points of
     the document; of equally good passages the first counts. Texts and items of any length are compared
-    whole, but those shorter than a seed, null and empty ones among them, match nothing. Repeated items
-    count once, repeated documents each get their rows, and null ids are passed on.
+    whole, in a time that grows with the square of an item's length. Null and empty ones match nothing, and an
+    item of one or two words matches only while it is rare in the corpus. Any other verbatim copy is always found,
+    and an edited one if a seed has survived that is rare or confirmed. Repeated items count once, repeated
+    documents each get their rows, and null ids are passed on. Without documents or items there are no rows.
     """
     texts = documents.select(document_key().alias("key"), F.col("doc_id").cast("bigint"), readable_text())
     leaks = documents.sparkSession.createDataFrame([], _LEAKS).limit(0)
-    for block in _item_blocks(benchmark, block_bytes):
+    for block in _item_blocks(benchmark, rules, block_bytes):
         leaks = leaks.union(_leaks_of_block(texts, block, rules))
     return leaks
 

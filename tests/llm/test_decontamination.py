@@ -1,13 +1,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearsay.llm import decontamination
+from hearsay.llm import leak_matching
 from hearsay.llm.corpus import BENCHMARK
-from hearsay.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated, smith_waterman
+from hearsay.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from hearsay.llm.leak_matching import Items, LeakRules, PlainWords, Seeding, smith_waterman
 from tests.llm.texts import documents, edited, odd_rows, prose, with_extras
 from tests.support.tables import assert_rows, frame, tuples
 
@@ -18,8 +20,8 @@ def best_local_score(one, other) -> int:
     cells = np.zeros((len(one) + 1, len(other) + 1), int)
     for row, left in enumerate(one, 1):
         for column, right in enumerate(other, 1):
-            step = decontamination.MATCH if left == right else decontamination.MISMATCH
-            gapped = max(cells[row - 1, column], cells[row, column - 1]) + decontamination.GAP
+            step = leak_matching.MATCH if left == right else leak_matching.MISMATCH
+            gapped = max(cells[row - 1, column], cells[row, column - 1]) + leak_matching.GAP
             cells[row, column] = max(0, cells[row - 1, column - 1] + step, gapped)
     return cells.max()
 
@@ -50,7 +52,7 @@ def test_copies_are_found_however_they_are_dressed(spark):
     leaks = find_leaks(documents(spark, rows + odd_rows()), benchmark, block_bytes=500)
 
     found = {row[0]: row[1:] for row in tuples(leaks.select("doc_id", "item_id", "similarity", "start", "end"))}
-    assert_rows(leaks.select("doc_id", "item_id"), [(number, number) for number in (0, 1, 2, 3, 4, 6)])
+    assert_rows(leaks.select("doc_id", "item_id"), [(number, number) for number in (0, 1, 2, 3, 4, 6)] + [(10_003, 9)])
     assert found[0][1] == found[1][1] == 1 > found[3][1] > found[2][1] > 0.5
     assert [rows[number][1][slice(*found[number][2:])] for number in (0, 1)] == [items[0], copies[1][1:-1]]
 
@@ -87,6 +89,63 @@ def test_an_edited_copy_is_found_however_often_its_item_has_leaked(spark, n_edit
     assert_rows(leaks.select("doc_id", "item_id", "score"), expected)
 
 
+def test_boilerplate_is_no_leak_and_hides_none(spark):
+    chance = random.Random(13)
+    instruction, opening, long_item = prose(chance, 15), prose(chance, 15), prose(chance, 3_000)
+    questions = [prose(chance, words) for words in (10, 10, 10, 10, 2)]
+    items = [f"{instruction} {question}" for question in questions] + [f"{opening} {prose(chance, 200)}", long_item]
+    copies = [instruction, opening, questions[4], items[0], questions[1], items[4], edited(chance, long_item, 300)]
+    rows = [(number, f"start {copy} end") for number, copy in enumerate([*copies, long_item[1_000:1_240]])]
+
+    leaks = find_leaks(documents(spark, rows), frame(spark, BENCHMARK.schema, list(enumerate(items))))
+
+    assert_rows(leaks.select("doc_id", "item_id"), [(3, 0), (4, 1), (5, 4), (6, 6), (7, 6)])
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    # The questions are made up for the test.
+    chinese, thai = "小明有五个苹果，给了小红2个之后，他还剩下多少个𠀀苹果？", "เมืองหลวงของประเทศนี้คืออะไร"
+    items = frame(spark, BENCHMARK.schema, list(enumerate([chinese, thai, "zip zap", "yes"])))
+    texts = [f"今天的练习{chinese}请回答", f"ถาม{thai}ครับ", "so Zip, zap!", chinese.replace("小红", "老师"), "小明有书"]
+
+    leaks = find_leaks(documents(spark, list(enumerate(texts + ["yes we can"] * 30))), items)
+
+    assert_rows(leaks.select("doc_id", "item_id", "start"), [(0, 0, 5), (1, 1, 3), (2, 2, 3), (3, 0, 0)])
+
+
+def test_a_phrase_of_all_items_and_all_documents_aligns_next_to_nothing():
+    chance = random.Random(14)
+    items, texts = ([f"{prose(chance, 15)} of the following {prose(chance, 15)}" for _ in range(1_000)] for _ in "12")
+    no_runs = pa.array([[]] * len(items), pa.list_(pa.int64()))
+    block = Items(pa.record_batch({"item_id": range(len(items)), "text": items, "shared": no_runs}), LeakRules())
+    words = PlainWords(pa.array(texts))
+    seeding = Seeding(block, np.arange(len(block.numbers)))
+    assert sum(len(found) for found, _ in seeding.candidates(words)) < len(items) * len(texts) / 1_000
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(rare_count=0, rare_share=0)], ids=["rare", "common"])
+def test_recall_against_aligning_all_pairs(spark, rules):
+    chance = random.Random(15)
+    items, texts = [prose(chance, chance.randrange(14, 60)).split() for _ in range(20)], []
+    for _ in range(400):
+        rate = chance.uniform(0, 0.5)
+        changes = ([[word], [], ["new"], [word, "more"]] for word in chance.choice(items))
+        copy = [word for ways in changes for word in chance.choices(ways, [3 - 3 * rate, rate, rate, rate])[0]]
+        texts.append([*prose(chance, 10).split(), *copy, *prose(chance, 110 - len(copy)).split()])
+    expected = {}
+    for item_id, item in enumerate(items):
+        scores = smith_waterman(np.array([item] * len(texts)), np.array(texts))[0]
+        leaking = np.flatnonzero(scores >= leak_matching.MATCH * rules.words_needed(len(item)))
+        expected |= {(doc_id, item_id): scores[doc_id] for doc_id in leaking}
+
+    rows, benchmark = (list(enumerate(map(" ".join, side))) for side in (texts, items))
+    leaks = find_leaks(documents(spark, rows), frame(spark, BENCHMARK.schema, benchmark), rules)
+
+    found = {(doc_id, item_id): score for doc_id, item_id, score in tuples(leaks.select("doc_id", "item_id", "score"))}
+    print(f"found {len(found)} of {len(expected)} leaks")
+    assert found.items() <= expected.items() and len(found) >= 0.9 * len(expected) > 300
+
+
 def test_no_documents_or_no_items(spark):
     items = [(1, "a b c d e f g h")]
     assert flag_contaminated(documents(spark, []), frame(spark, BENCHMARK.schema, items)).isEmpty()
