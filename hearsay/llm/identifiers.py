@@ -6,17 +6,20 @@ Every expression here takes time in proportion to the text, whatever it holds.
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from itertools import accumulate
 
 KINDS = ("email", "ip", "card", "phone")
 # The kind of something that has the full form of an address or card number but fails its check.
 DECOY = "decoy"
-# A text without a match of this holds no identifier.
+# A text without a match of this holds no identifier that could be told by its form.
 TRIGGER = r"[0-9@_]|[\[(]at[\])]"
 MIN_CANDIDATE_CHARS = 7
 _CONTEXT_CHARS = 48
+_VALUE_SLOTS = 1 << 20
 
 _MAILBOX_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -32,6 +35,8 @@ _CANDIDATE = re.compile(
     re.VERBOSE,
 )
 _WORD = re.compile(r"[^\W\d_]+")
+_TOKEN = re.compile(r"\w+|\S")
+_INSIDE_WORD = re.compile(r"(?<=\w)\w")
 _DIGITS = re.compile(r"\d+")
 _SPACES = re.compile(r"\s+")
 
@@ -68,15 +73,40 @@ def checked_spans(text: str) -> Iterator[Span]:
             yield "phone", *match.span()
 
 
-def candidate_spans(text: str, taken: list[Span]) -> Iterator[Span]:
+def candidate_spans(text: str, taken: list[Span], min_chars: int = MIN_CANDIDATE_CHARS) -> Iterator[Span]:
     """What looks like an identifier and overlaps no span of `taken`. Its kind is not known yet."""
     taken = sorted((start, end) for _, start, end in taken)
     reach = [0, *accumulate((end for _, end in taken), max)]
     for match in _CANDIDATE.finditer(text):
-        if len(match[0]) >= MIN_CANDIDATE_CHARS and reach[bisect_left(taken, (match.end(),))] <= match.start():
+        if len(match[0]) >= min_chars and reach[bisect_left(taken, (match.end(),))] <= match.start():
             yield None, *match.span()
 
 
+def value_slot(value: str) -> int | None:
+    """A short hash of a value's first word or sign; None if it starts with neither."""
+    first = _TOKEN.match(value)
+    return first and zlib.crc32(first[0].encode()) % _VALUE_SLOTS
+
+
+@dataclass(frozen=True)
+class ValueSieve:
+    """A summary of bounded size of any number of known values: per `value_slot`, a bit for each length modulo 64."""
+
+    lengths: Mapping[int, int] = field(default_factory=dict)
+    shortest: int = MIN_CANDIDATE_CHARS
+    longest: int = 0
+
+    def spans(self, text: str) -> Iterator[Span]:
+        """Every place where one of the values stands without splitting a word, and a few where none does."""
+        for token in _TOKEN.finditer(text) if self.lengths else ():
+            bits, start = self.lengths.get(value_slot(token[0]), 0) % 2**64, token.start()
+            while bits:
+                least = bits.bit_length() - 1
+                ends = range(start + least, min(start + self.longest, len(text)) + 1, 64)
+                yield from ((None, start, end) for end in ends if end > start and not _INSIDE_WORD.match(text, end))
+                bits -= 1 << least
+
+
 def patterns_around(text: str, start: int, end: int) -> list[str]:
     """The one and two words before and after a span on its line, and the two around it, such as `call me at _`."""
     before = text[max(start - _CONTEXT_CHARS, 0) : start].rpartition("\n")[2]

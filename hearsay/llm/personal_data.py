@@ -22,7 +22,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from hearsay.functions.columns import sql
 from hearsay.llm.arrays import blocks_of
 from hearsay.llm.corpus import Keep, materialise, readable_text, workspace
-from hearsay.llm.identifiers import DECOY, KINDS, TRIGGER, candidate_spans, checked_spans, patterns_around
+from hearsay.llm.identifiers import (
+    DECOY,
+    KINDS,
+    MIN_CANDIDATE_CHARS,
+    TRIGGER,
+    ValueSieve,
+    candidate_spans,
+    checked_spans,
+    patterns_around,
+    value_slot,
+)
 from hearsay.operators.skew import Lanes, salted_lookup
 
 # The kind of a discovery whose patterns hold several kinds.
@@ -31,7 +41,7 @@ _MENTION = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value": pa.string()}
     | {"patterns": pa.list_(pa.string())}
 )
-_SCANNED = pa.schema({"doc_id": pa.int64(), "mentions": pa.list_(_MENTION)})
+_SCANNED = pa.schema({"doc_id": pa.int64(), "mentions": pa.list_(_MENTION), "guesses": pa.list_(_MENTION)})
 
 
 @dataclass(frozen=True)
@@ -49,26 +59,44 @@ class Bootstrap:
             raise ValueError("the decay and the confidence must lie between 0 and 1")
 
 
-def _mentions(text: str) -> list[tuple]:
+def _mentions(text: str, sieve: ValueSieve) -> tuple[list[tuple], list[tuple]]:
+    """The seeds and candidates of a text, and the other places at which a known value may stand."""
     spans = list(checked_spans(text))
-    spans += candidate_spans(text, spans)
-    return [(kind, start, end, text[start:end], patterns_around(text, start, end)) for kind, start, end in spans]
-
+    spans += candidate_spans(text, spans, min(sieve.shortest, MIN_CANDIDATE_CHARS))
+    taken = {span[1:] for span in spans}
+    guesses = [span for span in sieve.spans(text) if span[1:] not in taken]
+    described = [(*span, text[span[1] : span[2]], patterns_around(text, *span[1:])) for span in spans + guesses]
+    return described[: len(spans)], described[len(spans) :]
+
+
+def _scanned(documents: DataFrame, sieve: ValueSieve) -> DataFrame:
+    """Each row's `_mentions`. Values and patterns are hashed at once, so no personal data reaches scratch space."""
+    shared_sieve = documents.sparkSession.sparkContext.broadcast(sieve)
+    trigger = "." if sieve.lengths else TRIGGER
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches):
+            triggered = zip(block["text"], pc.match_substring_regex(block["text"], trigger).to_pylist())
+            found = [_mentions(text.as_py(), shared_sieve.value) if wanted else ([], []) for text, wanted in triggered]
+            columns = (pa.array(column, pa.list_(_MENTION)) for column in zip(*found))
+            yield pa.record_batch([block["doc_id"], *columns], schema=_SCANNED)
+
+    hashed = """transform({}, m -> struct(m.kind, m.start, m.end, xxhash64(m.value) AS value,
+                                          transform(m.patterns, pattern -> xxhash64(pattern)) AS patterns))""".format
+    texts = documents.select(F.col("doc_id").cast("bigint"), readable_text())
+    columns = sql(mentions=hashed("mentions"), guesses=hashed("guesses"), row_id="monotonically_increasing_id()")
+    return texts.mapInArrow(scan, from_arrow_schema(_SCANNED)).select("doc_id", *columns)
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks_of(batches):
-        triggered = pc.match_substring_regex(block["text"], TRIGGER).to_pylist()
-        mentions = [_mentions(text.as_py()) if wanted else [] for text, wanted in zip(block["text"], triggered)]
-        yield pa.record_batch([block["doc_id"], pa.array(mentions, pa.list_(_MENTION))], schema=_SCANNED)
 
+def _sieve(known_values: DataFrame) -> ValueSieve:
+    @F.arrow_udf("int")
+    def slots(values: pa.Array) -> pa.Array:
+        return pa.array(map(value_slot, values.to_pylist()), pa.int32())
 
-def _scanned(documents: DataFrame) -> DataFrame:
-    """Each row's `mentions`. Values and patterns are hashed at once, so no personal data reaches scratch space."""
-    hashed = """transform(mentions, m -> struct(m.kind, m.start, m.end, xxhash64(m.value) AS value,
-                                                transform(m.patterns, pattern -> xxhash64(pattern)) AS patterns))"""
-    texts = documents.select(F.col("doc_id").cast("bigint"), readable_text())
-    found = texts.mapInArrow(_scan, from_arrow_schema(_SCANNED))
-    return found.select("doc_id", *sql(mentions=hashed, row_id="monotonically_increasing_id()"))
+    sized = known_values.select(slots("value").alias("slot"), F.length("value").alias("size")).dropna()
+    sizes = sql(lengths="bit_or(shiftleft(1L, size))", shortest="min(size)", longest="max(size)")
+    used, lengths, shortest, longest = sized.groupBy("slot").agg(*sizes).toArrow().to_pydict().values()
+    return ValueSieve(dict(zip(used, lengths)), min(shortest), max(longest)) if used else ValueSieve()
 
 
 def _leading_kind(weight: str) -> str:
@@ -125,18 +153,25 @@ def find_personal_data(
     """One row per document with its `doc_id` and `spans`.
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, a `confidence`, and `by_form`,
-    which is true if its form alone proved it. Such spans of different kinds may overlap; the others overlap
-    nothing. `known_values` may give further seeds as `kind` and `value`, such as customer numbers; rows
-    with a null are ignored, and a value of several kinds takes the first in the alphabet. Null and empty
-    texts have no spans, texts of any length are searched whole, and repeated rows and null ids each get
-    their row.
+    which is true if its form alone proved it. `known_values` may give further seeds as `kind` and `value`, such
+    as customer numbers or user names. They get a span wherever they stand, whatever their form, except inside
+    a longer word. Those with a null or with white space at the start are ignored, and a value of several kinds
+    takes the first in the alphabet. Spans of seeds may overlap each other.
+
+    A discovery has a digit, an at sign or an underscore, and seven characters or as many as the shortest known
+    value; a plain word is never one. Null and empty texts have no spans, texts of any length are searched whole,
+    repeated rows and null ids each get their row, and no documents give no rows.
     """
+    known = None if known_values is None else known_values.select("value", "kind").dropna()
     with workspace(documents.sparkSession) as keep:
-        scanned = keep(_scanned(documents))
+        scanned = keep(_scanned(documents, ValueSieve() if known is None else _sieve(known)))
         mentions = scanned.selectExpr("row_id", "inline(mentions)")
         seeds = mentions.select("value", "kind").dropna()
-        if known_values is not None:
-            seeds = seeds.union(known_values.select("value", "kind").dropna().selectExpr("xxhash64(value)", "kind"))
+        if known is not None:
+            known = known.groupBy(*sql(value="xxhash64(value)")).agg(*sql(known_kind="min(kind)"))
+            guesses = salted_lookup(scanned.selectExpr("row_id", "inline(guesses)"), known, "value")
+            mentions = mentions.unionByName(keep(guesses.where("known_kind IS NOT NULL").drop("known_kind")))
+            seeds = seeds.union(known)
         real_kind = f"min(nullif(kind, '{DECOY}'))"
         seeds = seeds.groupBy("value").agg(
             *sql(kind=f"coalesce({real_kind}, '{DECOY}')", confidence=f"if({real_kind} IS NULL, 0D, 1D)")

@@ -1,12 +1,16 @@
 """All addresses, numbers and names here are made up for the tests."""
 
+import math
+import random
 import re
 import time
+from collections import defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearsay.llm.identifiers import DECOY, candidate_spans, checked_spans
+from hearsay.llm.identifiers import DECOY, candidate_spans, checked_spans, patterns_around
 from hearsay.llm.personal_data import find_personal_data
 from tests.llm.texts import documents, odd_rows
 from tests.support.tables import frame, tuples
@@ -79,6 +83,52 @@ def test_known_values_seed_a_kind_of_their_own(spark):
     assert found[texts[5]] == [("email", "a@b.cd", True), ("ip", "1.2.3.4", True), ("customer", "CU-50000", False)]
 
 
+def test_known_values_are_found_whatever_their_form(spark):
+    values = ["AB1234", "AB1235", "AB1236", "AB1237", "alicesmith", "Zoë van Dam", "#7", "x" * 64, "CU-000001"]
+    texts = [f"our customer {value}, thanks" for value in [*values, "AB9999", "alicesmiths", "Zoë van Dyk"]]
+    known = frame(spark, "kind string, value string", [("customer", value) for value in [*values, "", " "]])
+    found = found_texts(spark, texts, known_values=known)
+    assert list(map(found.get, texts)) == [[("customer", value, False)] for value in [*values, "AB9999"]] + [[], []]
+
+
+def plain_bootstrap(texts) -> dict[str, float]:
+    """The confidence of each discovery under the default settings."""
+    holds, known, discovered = defaultdict(set), {}, {}
+    for text in texts:
+        spans = list(checked_spans(text))
+        for kind, start, end in [*spans, *candidate_spans(text, spans)]:
+            known |= {text[start:end]: float(kind != DECOY)} if kind else {}
+            for pattern in patterns_around(text, start, end):
+                holds[pattern].add(text[start:end])
+    for trust in (0.9, 0.81, 0.729):
+        doubts = defaultdict(list)
+        for values in holds.values():
+            scores = [known.get(value) for value in values]
+            mass = sum(filter(None, scores))
+            confidence = mass / (mass + scores.count(0) + 0.25 * scores.count(None) + 1)
+            if sum(map(bool, scores)) >= 3 and confidence >= 0.7:
+                for value in values - known.keys():
+                    doubts[value].append(1 - confidence)
+        scored = {value: trust * (1 - math.prod(each)) for value, each in doubts.items()}
+        discovered |= {value: confidence for value, confidence in scored.items() if confidence >= 0.7}
+        known |= discovered
+    return discovered
+
+
+def test_the_graph_is_scored_like_a_plain_model(spark):
+    chance, words = random.Random(3), [first + second for first in "bdfgk" for second in "aeiou"]
+    values = [f"user{number}@example.org" for number in range(25)] + [f"handle_{number}" for number in range(30)]
+    values += ["300.1.1.1", "300.1.1.2"]
+    texts = [f"{chance.choice(words)} {chance.choice(values)} {chance.choice(words)}" for _ in range(170)]
+
+    found = tuples(find_personal_data(documents(spark, list(enumerate(texts)))))
+
+    spans = [(texts[doc_id], span) for doc_id, spans in found for span in spans if not span["by_form"]]
+    expected = plain_bootstrap(texts)
+    assert min(expected.values()) < 0.81 < max(expected.values())
+    assert {text[span["start"] : span["end"]]: span["confidence"] for text, span in spans} == pytest.approx(expected)
+
+
 def test_odd_rows_and_no_rows(spark):
     rows = odd_rows() + [(None, "😀 a@b.cd")] * 2
     found = tuples(find_personal_data(documents(spark, rows)))
