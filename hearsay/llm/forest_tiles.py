@@ -40,6 +40,11 @@ class Forest:
         """The chance that texts of this similarity share a prefix of `depth` in no tree."""
         return (1 - similarity**depth) ** self.trees
 
+    def miss_odds(self, similarity, depth: int):
+        """How many links of this similarity are still missed at `depth` for each one that is found."""
+        chance = self.miss_chance(similarity, depth)
+        return chance / np.maximum(1 - chance, 1e-12)
+
     def least_depth(self) -> int:
         """The longest prefix at which even links right at the threshold reach the recall."""
         return max(at for at in range(1, self.depth + 1) if self.miss_chance(self.threshold, at) <= 1 - self.recall)
@@ -108,7 +113,11 @@ def _new_pairs(labels: np.ndarray, tree: int, depth: int, meeting: np.ndarray) -
 
 
 def propose(tile: pa.RecordBatch, forest: Forest) -> pa.RecordBatch | None:
-    """The members of a tile that have candidates in it, with their `seat` and a bit for each partner's seat."""
+    """The members of a tile that have candidates in it, with their `seat` and a bit for each partner's seat.
+
+    `found` counts a member's likely links, and `missed` how many others like them share no prefix this long.
+    `leader` is the least of the member and the partners whose signatures leave no doubt of a link.
+    """
     signatures = flat_values(tile["signature"], np.uint16)[0].reshape(len(tile), -1)
     depth, block, seats = tile["depth"][0].as_py(), tile["block"].to_numpy(), np.arange(len(tile))
     order = seats if tile["low"][0] == tile["high"][0] else block
@@ -130,8 +139,17 @@ def propose(tile: pa.RecordBatch, forest: Forest) -> pa.RecordBatch | None:
     involved, ends = np.unique(np.append(left[plausible], right[plausible]), return_inverse=True)
     partners = np.zeros((len(involved), len(involved)), bool)
     partners[tuple(ends.reshape(2, -1))] = True
-    rows = tile.select([*TILE, "member"]).take(involved)
-    added = {"seat": seats[: len(involved)], "partners": _cells(np.packbits(partners, axis=1))}
+    rows, agreement = tile.select([*TILE, "member"]).take(involved), np.tile(agreement[plausible], 2)
+    likely, sure = agreement >= threshold, agreement >= (1 + threshold) / 2
+    leaders = rows["member"].to_numpy().copy()
+    np.minimum.at(leaders, ends[sure], leaders[np.roll(ends, len(ends) // 2)[sure]])
+    added = {
+        "seat": seats[: len(involved)],
+        "partners": _cells(np.packbits(partners, axis=1)),
+        "found": np.bincount(ends, likely),
+        "missed": np.bincount(ends, likely * forest.miss_odds(np.maximum(agreement, threshold), depth)),
+        "leader": leaders,
+    }
     return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
 
 

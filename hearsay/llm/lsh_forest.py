@@ -2,9 +2,11 @@
 
 A text's signature gives it a label in each tree. A tree is the trie of its labels, held in sorted order,
 in which a node is the run of labels that share a prefix. The search starts at the leaves and shortens
-the prefix level by level, until a link right at the threshold is found with the target recall. No text
-stops sooner, since however many links it has, the next may be the only bridge to another group.
-The candidates are then verified on their n-grams.
+the prefix level by level. After each level, a text estimates from the links that it has found how many it
+still misses, and settles once that meets the target recall. Settled texts of one group no longer meet each
+other, so dense regions stop at long prefixes and sparse ones go on. They still meet strangers, down to where
+a link right at the threshold has the recall, since that may be the only bridge to another group. The
+candidates are then verified on their n-grams.
 
 Texts with the same n-grams enter the forest once. The members of a crowded node are first compared with
 one central text, and those close to it form a core, whose links follow from the triangle inequality
@@ -33,6 +35,7 @@ from hearsay.operators.lookups import broadcast_if_few, narrow_to
 from hearsay.operators.skew import salted_lookup
 
 _PROPOSALS = "depth int, tree int, node bigint, low bigint, high bigint, member bigint, seat bigint, partners binary"
+_TALLIES = "found double, missed double, leader bigint"
 
 
 def _signed(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
@@ -76,12 +79,11 @@ def _accompanied(sets: DataFrame, forest: Forest) -> DataFrame:
 def _tiles(members: DataFrame, forest: Forest, depth: int) -> DataFrame:
     """Each member in each of its tiles, for the nodes at `depth` that branch.
 
-    The members of a core needn't meet each other. A node's largest such party fills its last blocks, which
-    only meet the others.
+    The members of a `party`, which is a core or a settled group, needn't meet each other. A node's largest
+    party fills its last blocks, which only meet the others.
     """
     child = "member" if depth == forest.depth else f"xxhash64({forest.prefix(depth + 1)})"
-    places = sql(party="core", child=child)
-    entries = _in_trees(members, forest, depth).select("member", "tree", "node", "weight", *places)
+    entries = _in_trees(members, forest, depth).select("member", "tree", "node", "weight", "party", *sql(child=child))
     passive_weight = "max(if(party IS NULL, 0, weight))"
     nodes = (
         entries.groupBy("node", "party")
@@ -103,11 +105,21 @@ def _tiles(members: DataFrame, forest: Forest, depth: int) -> DataFrame:
         .withColumn("block", F.expr(f"if({is_passive}, active + pmod({draw}, passive), pmod({draw}, active))"))
         .withColumn("other", F.expr(f"explode(sequence(0L, active + if({is_passive}, 0, passive) - 1))"))
         .select("member", "tree", "node", "block", *sql(low="least(block, other)", high="greatest(block, other)"))
-        .join(members.select("member", "signature", *sql(core="coalesce(core, member)")), "member")
+        .join(members.select("member", "signature", *sql(core="coalesce(party, member)")), "member")
         .withColumn("depth", F.lit(depth))
     )
 
 
+def _settled(proposals: DataFrame, forest: Forest, depth: int) -> DataFrame:
+    """The members that have the recall after `depth`, each with a `party` that is no core's number.
+
+    Every member is taken to have one more link right at the threshold, so a few close ones don't settle it.
+    """
+    missed = f"sum(missed) + {forest.miss_odds(forest.threshold, depth)}D"
+    verdict = sql(is_settled=f"{missed} <= {1 - forest.recall}D * (sum(found) + 1)", party="-1 - min(leader)")
+    return proposals.groupBy("member").agg(*verdict).where("is_settled").select("member", "party")
+
+
 class _Join:
     """The steps of one run, and the tables that they share."""
 
@@ -160,13 +172,17 @@ class _Join:
         return keep(salted_lookup(inside, sizes, "core").select("member", "core", *within))
 
     def search(self, cores: DataFrame) -> DataFrame:
-        """The proposals of all tiles, from the leaves to the prefix at which every link reaches the recall."""
-        forest, levels = self._forest, []
-        members = self._keep(self._accompanied.join(cores.select("member", "core"), "member", "left"))
+        """The proposals of all tiles, with prefixes shortened wherever the recall isn't reached yet."""
+        forest, levels, schema = self._forest, [], f"{_PROPOSALS}, {_TALLIES}"
+        parties = in_cores = cores.selectExpr("member", "core AS party")
         for depth in range(forest.depth, forest.least_depth() - 1, -1):
+            if levels:
+                settled = _settled(reduce(DataFrame.union, levels), forest, depth + 1)
+                parties = in_cores.union(settled.join(in_cores, "member", "left_anti"))
+            members = self._keep(self._accompanied.join(parties, "member", "left"))
             tiles, label = _tiles(members, forest, depth), forest.prefix(forest.depth)
-            levels.append(self._keep(_per_tile(tiles, label, partial(propose, forest=forest), _PROPOSALS)))
-        return reduce(DataFrame.union, levels)
+            levels.append(self._keep(_per_tile(tiles, label, partial(propose, forest=forest), schema)))
+        return reduce(DataFrame.union, levels).drop("found", "missed", "leader")
 
     def classes(self, linked: DataFrame) -> DataFrame:
         """For each row: its `key`, the least key of its class as `first`, and `n_links`."""
@@ -205,7 +221,8 @@ def jaccard_classes(documents: DataFrame, forest: Forest = Forest()) -> DataFram
     the threshold. Every link is verified, copies are never missed, and other links are found with the
     forest's recall. A class is a connected group, named by its least `doc_id` (null if it has none). A
     text shorter than an n-gram counts as one, so all null and empty texts are copies of each other.
-    Repeated rows are copies too, and each gets a row. Texts of any length are compared whole.
+    Repeated rows are copies too, and each gets a row. Texts of any length are compared whole, and no documents
+    give no rows.
     """
     ids = sql(doc_id=f"nullif(key.id, {NO_ID}L)", class_id=f"nullif(first.id, {NO_ID}L)")
     return _classes(documents, forest, count_links=True).select(*ids, "n_links")

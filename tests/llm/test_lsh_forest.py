@@ -67,6 +67,21 @@ def test_a_dense_group_is_never_paired_up_though_it_searches_as_far_as_a_lonely_
     assert_rows(classes.groupBy("class_id", "n_links").count(), [(0, 199, 200), (200, 1, 2)])
 
 
+def test_a_group_stops_shortening_its_prefixes_once_it_has_the_recall(spark):
+    chance = random.Random(11)
+    tight, loose = prose(chance, 400), prose(chance, 400)
+    rows = [*enumerate(edited(chance, *each) for each in [(tight, 1)] * 60 + [(loose, 4)] * 20)]
+    tiled, tiles = {}, lsh_forest._tiles
+
+    def counted(members, forest, depth):
+        tiled[depth] = tiles(members, forest, depth).select("member").distinct().count()
+        return tiles(members, forest, depth)
+
+    with mock.patch.object(lsh_forest, "_tiles", counted):
+        assert_rows(jaccard_classes(documents(spark, rows)), classes_of_all_pairs(rows))
+    assert tiled == {8: 80, 7: 20, 6: 20}
+
+
 def test_the_only_bridge_between_two_dense_groups_is_found(spark):
     """Each bridge is right at the threshold and in no common leaf. One joins two cores, one two looser groups."""
     chance, forest, texts = random.Random(10), Forest(), []
