@@ -4,6 +4,7 @@
 
 Each stage takes `(spark, docs, tables_dir)` and works on all that the stage before it kept. Every stage
 but the last returns the columns that it was given, whatever they are, and no documents give no rows.
+Texts of any length are processed whole by every stage.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from hearsay.llm.line_dedup import drop_similar_lines
 from hearsay.llm.lsh_forest import drop_near_duplicates
 from hearsay.llm.packing import pack_sequences, packed_pieces
 from hearsay.llm.plans import END_ID
-from hearsay.llm.repetition import drop_repetitive
+from hearsay.llm.repetition import RepetitionRules, drop_repetitive
 from hearsay.runtime import build_session
 
 
@@ -28,11 +29,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the lines that nearly repeat an earlier one, and the documents that lose all their words by that.
+    """Drop the lines that nearly repeat an earlier one, and the documents that become too short by that.
 
     Null and empty texts have nothing to lose and stay. Rows that are equal in id and text are edited alike.
     """
-    return drop_similar_lines(docs, keep_emptied=False)
+    return drop_similar_lines(docs, min_words_left=RepetitionRules().min_words)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

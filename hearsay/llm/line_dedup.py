@@ -238,15 +238,15 @@ def first_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         )
 
 
-def drop_similar_lines(documents: DataFrame, threshold: float = 0.8, keep_emptied: bool = True) -> DataFrame:
+def drop_similar_lines(documents: DataFrame, threshold: float = 0.8, min_words_left: int = 0) -> DataFrame:
     """`documents` without the lines whose words have a Jaccard similarity of `threshold` to an earlier line's.
 
     Lines end at line feeds and are ordered by `doc_id`, then by position; texts that share an id are
     ordered by their hash. The earlier line may be in the same document, and may itself be removed.
     Lines without a word always stay, so null and empty texts come back as they are. Rows that are
     equal in id and text are one document, and all get its result. Lines and texts of any length are
-    compared whole. A document that loses all its words is dropped unless `keep_emptied`. Other columns
-    pass through, except that an integer `n_chars` is brought up to date.
+    compared whole. A document that loses lines is dropped unless it has `min_words_left`. Other columns
+    pass through, except that an integer `n_chars` is brought up to date. No documents give no rows.
     """
     every_line = "sequence(0, size(lines) - 1)"
     removed = rf"filter(array_except({every_line}, coalesce(line_numbers, array())), at -> lines[at] RLIKE '\\S')"
@@ -258,8 +258,8 @@ def drop_similar_lines(documents: DataFrame, threshold: float = 0.8, keep_emptie
         .withColumn("removed", F.expr(removed))
         .withColumn("shortened", computed_once(F.expr(f"if(size(removed) > 0, {remaining}, NULL)")))
     )
-    if not keep_emptied:
-        rows = rows.where(r"shortened IS NULL OR shortened RLIKE '\\S'")
+    if min_words_left:
+        rows = rows.where(rf"shortened IS NULL OR regexp_count(shortened, '\\S+') >= {min_words_left}")
     row = F.col("row").withField("text", F.coalesce("shortened", "row.text"))
     if (counter := dict(documents.dtypes).get("n_chars")) in ("int", "bigint"):
         row = row.withField("n_chars", F.coalesce(F.length("shortened").cast(counter), "row.n_chars"))

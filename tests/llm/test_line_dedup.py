@@ -67,7 +67,7 @@ def test_emptied_documents_can_go_and_no_python_runs(spark):
     first, second = prose(random.Random(5), 12), prose(random.Random(6), 12)
     rows = [(1, first, 99), (2, f"{first}\n \n", 99), (3, f"{first}\n{second}", 99), (4, None, None), (5, " ", 1)]
     with mock.patch.object(corpus, "_write", wraps=corpus._write) as writes:
-        result = drop_similar_lines(frame(spark, "doc_id int, text string, n_chars int", rows), keep_emptied=False)
+        result = drop_similar_lines(frame(spark, "doc_id int, text string, n_chars int", rows), min_words_left=1)
     assert_rows(result, [rows[0], (3, second, len(second)), *rows[3:]])
 
     steps = [call.args[0] for call in writes.call_args_list] + [result]

@@ -95,6 +95,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         5: f"{first}\n{footer}",
         6: f"{rewrapped} {footer}",
         7: f"{prose(chance, 60)} {edited(chance, item, 3)}",
+        9: f"{third}\n{prose(chance, 49)}",
         8: third,
     }
     rows = [(doc_id, text, None, None, None) for doc_id, text in texts.items()]
@@ -108,6 +109,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert packed == [(1, texts[1]), (2, second), (8, third)]
 
 
+def test_the_pipeline_takes_empty_tables(spark, tmp_path):
+    for table in (DOCUMENTS, BENCHMARK):
+        write_rows(table.path(tmp_path), table, [])
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows(spark, tables_dir, name, stage):
     given = documents(spark, odd_rows())
