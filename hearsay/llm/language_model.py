@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from hearsay.functions.columns import sql
 from hearsay.llm.arrays import binary_array, blocks_of, list_array, offsets_of, run_sums
 from hearsay.llm.corpus import materialise, workspace
-from hearsay.llm.maxent import Branches, Shape, Softmax
+from hearsay.llm.maxent import ClassTree, Shape, Softmax
 from hearsay.llm.maxent_training import StoredWeights, fit_weights
 from hearsay.llm.words import Words, mix
 from hearsay.operators.skew import salted_lookup
@@ -89,8 +89,8 @@ def _symbol_masses(by_ending: pd.DataFrame, frequent: pd.DataFrame, shape: Shape
     return masses
 
 
-def _branches(frequent: pd.DataFrame, masses: np.ndarray, shape: Shape) -> tuple[Branches, np.ndarray, np.ndarray]:
-    """The trees below the symbols, the place in them of each rank and then of -1, and each symbol's mass at place 0.
+def _tree(frequent: pd.DataFrame, masses: np.ndarray, shape: Shape) -> tuple[ClassTree, np.ndarray, np.ndarray]:
+    """The classes, the place below its symbol of each rank and then of -1, and each symbol's mass at place 0.
 
     Under an ending, that place is for the words that are infrequent or weren't seen.
     """
@@ -103,7 +103,7 @@ def _branches(frequent: pd.DataFrame, masses: np.ndarray, shape: Shape) -> tuple
     rest = masses - np.bincount(endings, counts, shape.symbols)
     leaves = np.repeat(rest, sizes)
     leaves[offsets_of(sizes)[endings] + places[own:-1]] = counts
-    return Branches.grow(sizes, leaves, shape.choices), places, rest
+    return ClassTree.grow(sizes, leaves, shape.choices), places, rest
 
 
 def _encoded(documents: DataFrame, known: Broadcast, shape: Shape, steps: int) -> DataFrame:
@@ -126,9 +126,8 @@ def _encoded(documents: DataFrame, known: Broadcast, shape: Shape, steps: int) -
 @dataclass(frozen=True)
 class LanguageModel:
     shape: Shape
-    priors: np.ndarray
+    tree: ClassTree
     weights: StoredWeights
-    branches: Branches
     places: np.ndarray
     masses: np.ndarray
     # The counts of the frequent words by hash, most frequent first, and a table with those of the others.
@@ -157,14 +156,14 @@ class LanguageModel:
         ranked = vocabulary.where(is_frequent).toArrow().to_pandas().sort_values(["count", "word"], ascending=False)
         masses, frequent = _symbol_masses(by_ending, ranked, shape), ranked.set_index("word")["count"]
 
-        priors, (branches, places, rest) = shape.priors(masses), _branches(ranked, masses, shape)
+        tree, places, rest = _tree(ranked, masses, shape)
         tasks = min(max(math.ceil(tokens / steps / TOKENS_PER_TASK), 1), task_count(spark))
         with workspace(spark) as keep:
             encoded = keep(_encoded(documents, spark.sparkContext.broadcast((frequent, places)), shape, steps), "step")
             batches = [encoded.where(f"step = {step}").drop("step").coalesce(tasks) for step in range(steps)]
-            weights = fit_weights(batches, shape, priors, branches)
+            weights = fit_weights(batches, shape, tree)
         infrequent = vocabulary.where(~is_frequent).select("word", "count")
-        return cls(shape, priors, weights, branches, places, rest, frequent, infrequent, tokens, words)
+        return cls(shape, tree, weights, places, rest, frequent, infrequent, tokens, words)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per document: `doc_id`, `n_tokens`, `n_known` and two log10 probabilities of its whole text.
@@ -174,11 +173,11 @@ class LanguageModel:
         """
         shape, weights = self.shape, self.weights
         context = documents.sparkSession.sparkContext
-        model = context.broadcast((self.priors, self.branches, self.places, self.masses, self.frequent))
+        model = context.broadcast((self.tree, self.places, self.masses, self.frequent))
 
         def score_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            priors, branches, places, masses, frequent = model.value
-            softmax = Softmax(shape, priors, weights.load(), branches)
+            tree, places, masses, frequent = model.value
+            softmax = Softmax(shape, tree, weights.load())
             log_masses = np.log10(np.maximum(masses, SMOOTHING))
             log_counts = np.log10(np.append(frequent.to_numpy(), 0) + SMOOTHING)
             for block in blocks_of(batches):

@@ -1,15 +1,15 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax, for batches of symbols.
 
-A symbol is predicted as its class, then its subclass, then itself (Goodman 2001), each by a softmax
+A token is predicted as a class, then a subclass and so on down to itself (Goodman 2001), each by a softmax
 over a few choices. Every n-gram or skip feature of the history is hashed, together with the class that
 has been reached, to one row of the weight table (Mikolov et al. 2011). A prediction thus touches a few
-rows, and the table's size doesn't depend on the corpus. The softmax tilts the symbols' overall
-frequencies, so zero weights give the unigram model. Where words share a symbol, the tree of classes goes
-on below it until they are told apart.
+rows, and the table's size doesn't depend on the corpus. The softmax tilts the tokens' overall
+frequencies, so zero weights give the unigram model.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,7 +21,8 @@ from hearsay.llm.words import ROLL, mix
 
 # Predictions are made in batches that stay in the processor's cache, and counted in larger lots.
 _BATCH_DECISIONS = 2048
-_LOT_TOKENS = 1 << 13
+_LOT_TOKENS = 1 << 14
+_CELLS_PER_SWEEP = 1 << 21
 # Sums in 32 bits move to 64 after so many decisions, before their rounding matters.
 _SINGLE_PRECISION_DECISIONS = 1 << 21
 
@@ -45,34 +46,54 @@ class Shape:
     def table(self) -> np.ndarray:
         return np.zeros((1 << self.table_bits, self.choices), np.float32)
 
-    def priors(self, masses: np.ndarray) -> np.ndarray:
-        """For each class, from the root downwards, the share of its mass that lies with each choice."""
-        by_level = [masses.reshape(self.choices**level, self.choices, -1).sum(axis=2) for level in range(self.levels)]
-        rows = np.concatenate(by_level)
-        return (rows / np.maximum(rows.sum(axis=1, keepdims=True), 1e-30)).astype(np.float32)
-
 
 @dataclass(frozen=True)
-class Branches:
-    """Below each symbol, a tree of classes that is as deep as its number of leaves requires."""
+class ClassTree:
+    """Huffman trees of classes: one above the symbols, and one below each symbol that stands for several words.
+
+    Common tokens thus take the fewest decisions. A cell is `class * choices + choice`.
+    """
 
-    # From the leaves upwards, each symbol's first class at that height, or -1 if its tree is lower.
-    firsts: list[np.ndarray]
+    # For each class, the share of its mass that lies with each choice, and the cell that leads to it or -1.
     priors: np.ndarray
+    class_cells: np.ndarray
+    # The cell of each leaf, by symbol and place, and each symbol's first leaf.
+    leaf_cells: np.ndarray
+    first_leaves: np.ndarray
 
     @classmethod
-    def grow(cls, sizes: np.ndarray, masses: np.ndarray, choices: int) -> Branches:
+    def grow(cls, sizes: np.ndarray, masses: np.ndarray, choices: int) -> ClassTree:
         """From each symbol's number of leaves, and the masses of all leaves by symbol and place."""
-        firsts, rows = [], [np.zeros((0, choices))]
-        while (forks := sizes > 1).any():
-            masses, sizes = masses[np.repeat(forks, sizes)], sizes * forks
-            offsets = offsets_of(-(-sizes // choices))
-            level = np.zeros((offsets[-1], choices))
-            level.ravel()[ranges(offsets[:-1] * choices, sizes)] = masses
-            firsts.append(np.where(forks, sum(map(len, rows)) + offsets[:-1], -1))
-            masses, sizes = level.sum(axis=1), np.diff(offsets)
-            rows.append(level / masses[:, None])
-        return cls(firsts, np.concatenate(rows).astype(np.float32))
+        cells, shares, first_leaves = [-1] * len(masses), [], offsets_of(sizes)
+
+        def join(nodes: list[tuple[float, int]]) -> tuple[float, int]:
+            heapq.heapify(nodes)
+            while len(nodes) > 1:
+                children = [heapq.heappop(nodes) for _ in range((len(nodes) - 2) % (choices - 1) + 2)]
+                total = sum(mass for mass, _ in children)
+                for cell, (_, child) in enumerate(children, len(shares)):
+                    cells[child] = cell
+                shares.extend([mass / (total or 1) for mass, _ in children] + [0] * (choices - len(children)))
+                heapq.heappush(nodes, (total, len(cells)))
+                cells.append(-1)
+            return nodes[0]
+
+        join([join([*zip(masses[start:end].tolist(), range(start, end))]) for start, end in pairwise(first_leaves)])
+        leaf_cells, class_cells = np.split(np.array(cells, np.int32), [len(masses)])
+        return cls(np.array(shares, np.float32).reshape(-1, choices), class_cells, leaf_cells, first_leaves)
+
+    def paths(self, symbols: np.ndarray, places: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each decision on the way to these leaves: the leaf's number among them, the class and the choice."""
+        choices, steps = self.priors.shape[1], []
+        walking, cells = np.arange(len(symbols)), self.leaf_cells.take(self.first_leaves.take(symbols) + places)
+        while len(walking):
+            steps.append((walking, cells))
+            cells = self.class_cells.take(cells // choices)
+            below_root = np.flatnonzero(cells >= 0)
+            walking, cells = walking.take(below_root), cells.take(below_root)
+        leaves, cells = map(np.concatenate, zip(*steps))
+        classes = cells.astype(np.int64) // choices
+        return leaves, classes, cells - classes * choices
 
 
 class Counts:
@@ -87,13 +108,15 @@ class Counts:
         self._settled = np.zeros((shape.choices // 2, len(self.observed)), np.complex128)
         self._recent, self._recent_decisions = np.zeros(self._settled.shape, np.complex64), 0
 
-    def add(self, rows: np.ndarray, chosen: np.ndarray, paired_chances: np.ndarray) -> None:
-        cells = np.sort((rows * self.observed.shape[1] + chosen).astype(np.uint32), axis=None)
-        np.add.at(self.observed.ravel(), cells, 1)
+    def observe(self, cells: np.ndarray) -> None:
+        """Count the choices made. In sorted order, many of them take one sweep through the table."""
+        np.add.at(self.observed.ravel(), np.sort(cells), 1)
+
+    def expect(self, rows: np.ndarray, paired_chances: np.ndarray) -> None:
         for table, chances in zip(self._recent, paired_chances):
             for active in rows:
                 np.add.at(table, active, chances)
-        self._recent_decisions += len(chosen)
+        self._recent_decisions += rows.shape[1]
         if self._recent_decisions > _SINGLE_PRECISION_DECISIONS:
             self._settled += self._recent
             self._recent[:], self._recent_decisions = 0, 0
@@ -105,16 +128,14 @@ class Counts:
 class Softmax:
     """The model's predictions for sequences of symbols, which lie end to end at `offsets`.
 
-    Where a symbol stands for several words, `places` has each token's leaf in the `branches` below its symbol,
+    Where a symbol stands for several words, `places` has each token's leaf in the `tree` below its symbol,
     and `words` its hash. Each feature is then made twice: of the words, and of the symbols, which carry over
     to words that were seldom seen. A word that is a symbol of its own has the hash 0, and a feature of such
     words alone is made only once.
     """
 
-    def __init__(self, shape: Shape, priors: np.ndarray, weights: np.ndarray, branches: Branches | None = None):
-        self.shape, self.priors, self.weights = shape, priors, weights
-        self._firsts = branches.firsts if branches else []
-        self._class_priors = np.concatenate([priors, branches.priors]) if branches else priors
+    def __init__(self, shape: Shape, tree: ClassTree, weights: np.ndarray):
+        self.shape, self.tree, self.weights = shape, tree, weights
 
     def _feature_rows(self, tokens: np.ndarray, position: np.ndarray) -> np.ndarray:
         """For each feature and token, the row of the root class. Other classes follow it in the table."""
@@ -149,26 +170,12 @@ class Softmax:
             for tokens in np.array_split(order[start:end], -((start - end) // _LOT_TOKENS)):
                 yield tokens, np.array([rows.take(tokens) for rows in features])
 
-    def _paths(self, symbols: np.ndarray, places: np.ndarray | None) -> list[np.ndarray]:
-        """For each decision on the way to these tokens: the token's number, the class and the choice made."""
-        choices, symbols, levels = self.shape.choices, symbols.astype(np.int64), []
-        reached, first_class = np.zeros_like(symbols), 0
-        for level in range(self.shape.levels):
-            below = symbols // choices ** (self.shape.levels - 1 - level)
-            levels.append((np.arange(len(symbols)), first_class + reached, below - reached * choices))
-            reached, first_class = below, first_class + choices**level
-        for height, firsts in enumerate(self._firsts):
-            some = np.flatnonzero(firsts[symbols] >= 0)
-            reached, chosen = np.divmod(places[some] // choices**height, choices)
-            levels.append((some, first_class + firsts[symbols[some]] + reached, chosen))
-        return [np.concatenate(column) for column in zip(*levels)]
-
     def _decisions(
         self, symbols: np.ndarray, offsets: np.ndarray, words: np.ndarray | None, places: np.ndarray | None
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Per lot: each decision's token, its active rows, its class and the choice made."""
         for tokens, roots in self._lots(symbols, offsets, words):
-            at, classes, chosen = self._paths(symbols[tokens], None if places is None else places[tokens])
+            at, classes, chosen = self.tree.paths(symbols[tokens], 0 if places is None else places[tokens])
             rows = roots.take(at, axis=1) + classes
             rows &= len(self.weights) - 1
             yield tokens[at], rows, classes, chosen
@@ -182,7 +189,7 @@ class Softmax:
             for active in rows[1:, batch]:
                 odds += self.weights.take(active, axis=0)
             np.exp(odds, out=odds)
-            odds *= self._class_priors.take(classes[batch], axis=0)
+            odds *= self.tree.priors.take(classes[batch], axis=0)
             yield batch, odds, odds @ ones
 
     def log10_chances(self, symbols: np.ndarray, offsets: np.ndarray, words=None, places=None) -> np.ndarray:
@@ -197,11 +204,17 @@ class Softmax:
 
     def add_counts(self, counts: Counts, symbols: np.ndarray, offsets: np.ndarray, words=None, places=None) -> None:
         """Add how often each weight's choice was made and expected. The difference is the likelihood's gradient."""
+        made = [np.empty(0, np.uint32)]
         for _, rows, classes, chosen in self._decisions(symbols, offsets, words, places):
             chances = np.empty((self.shape.choices // 2, len(chosen)), np.complex64)
             for batch, odds, totals in self._odds(rows, classes):
                 chances[:, batch] = (odds / totals[:, None]).view(np.complex64).T
-            counts.add(rows, chosen, chances)
+            counts.expect(rows, chances)
+            made.append((rows.astype(np.uint32) * self.shape.choices + chosen.astype(np.uint32)).ravel())
+            if sum(map(len, made)) > _CELLS_PER_SWEEP:
+                counts.observe(np.concatenate(made))
+                del made[1:]
+        counts.observe(np.concatenate(made))
 
 
 def _earlier(values: np.ndarray, position: np.ndarray, distance: int, before_start: int) -> np.ndarray:

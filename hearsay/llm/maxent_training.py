@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 
 from hearsay.llm.arrays import blocks_of, flat_values
 from hearsay.llm.corpus import materialise, workspace
-from hearsay.llm.maxent import Branches, Counts, Shape, Softmax
+from hearsay.llm.maxent import ClassTree, Counts, Shape, Softmax
 from hearsay.storage import resolve
 
 # The precision of the Gaussian prior on each weight, and the most that one step changes a weight.
-PRIOR_PRECISION = 2.5
+PRIOR_PRECISION = 2.0
 MAX_CHANGE = 0.5
 _PARTS = 64
 
@@ -53,11 +53,11 @@ def _row(part: int, **arrays: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"part": [part], **cells})
 
 
-def _gradients(sequences: DataFrame, weights: StoredWeights, priors: np.ndarray, branches: Branches) -> DataFrame:
+def _gradients(sequences: DataFrame, weights: StoredWeights, tree: ClassTree) -> DataFrame:
     """For each task and `part`, the likelihood's `gradient` and a bound on its `curvature`: the expected counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        softmax = Softmax(weights.shape, priors, weights.load(), branches)
+        softmax = Softmax(weights.shape, tree, weights.load())
         counts = Counts(weights.shape)
         for block in blocks_of(batches, "symbols", 1 << 19):
             words, places = (flat_values(block[name], np.uint32)[0] for name in ("words", "places"))
@@ -91,13 +91,13 @@ def _updated(gradients: DataFrame, state: DataFrame | None, shape: Shape) -> Dat
     return rows.groupBy("part").applyInArrow(update, "part bigint, weights binary, evidence binary")
 
 
-def fit_weights(batches: Sequence[DataFrame], shape: Shape, priors: np.ndarray, branches: Branches) -> StoredWeights:
+def fit_weights(batches: Sequence[DataFrame], shape: Shape, tree: ClassTree) -> StoredWeights:
     """Take one step for each batch of `symbols`, `words` and `places`, from zero. Only the latest weights stay."""
     state, weights = None, StoredWeights(shape)
     with ExitStack() as latest:
         for batch in batches:
             with latest.pop_all():
                 keep = materialise if batch is batches[-1] else latest.enter_context(workspace(batch.sparkSession))
-                state = keep(_updated(_gradients(batch, weights, priors, branches), state, shape))
+                state = keep(_updated(_gradients(batch, weights, tree), state, shape))
             weights = StoredWeights(shape, state.inputFiles())
     return weights

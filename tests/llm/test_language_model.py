@@ -8,7 +8,7 @@ import pytest
 
 from hearsay.llm import language_model
 from hearsay.llm.language_model import LanguageModel
-from hearsay.llm.maxent import Counts, Shape, Softmax
+from hearsay.llm.maxent import ClassTree, Counts, Shape, Softmax
 from hearsay.llm.words import ROLL, mix
 from tests.llm.texts import VOCABULARY, documents, odd_rows, prose
 from tests.support.tables import assert_rows, tuples
@@ -20,7 +20,15 @@ SMALL = Shape(choices=4, levels=3, table_bits=12)
 def softmax():
     chance = np.random.default_rng(1)
     weights = chance.normal(size=SMALL.table().shape).astype(np.float32)
-    return Softmax(SMALL, SMALL.priors(chance.uniform(1, 9, SMALL.symbols)), weights)
+    tree = ClassTree.grow(np.ones(SMALL.symbols, int), chance.uniform(1, 9, SMALL.symbols), SMALL.choices)
+    return Softmax(SMALL, tree, weights)
+
+
+def test_a_token_takes_about_as_many_decisions_as_it_has_information():
+    masses = 1 / np.arange(1, 5_001)
+    masses /= masses.sum()
+    leaves, _, _ = ClassTree.grow(np.ones(len(masses), int), masses, 16).paths(np.arange(len(masses)), 0)
+    assert 0 <= masses[leaves].sum() + masses @ np.log2(masses) / 4 < 0.2
 
 
 def test_the_chances_after_any_history_add_up_to_one(softmax):
@@ -95,10 +103,10 @@ def test_words_that_share_an_ending_are_told_apart_as_history_and_as_target(spar
     right, *swapped = (score for _, score in sorted(tuples(scores)))
     assert right > max(swapped) + 0.2
 
-    [ending] = np.flatnonzero(model.branches.firsts[0] >= 0)
+    [ending] = np.flatnonzero(np.diff(model.tree.first_leaves) > 1)
     leaves = [*((symbol, 0) for symbol in range(SMALL.symbols)), *((ending, place) for place in range(1, 41))]
     symbols, places = np.array(leaves).T
-    softmax = Softmax(SMALL, model.priors, model.weights.load(), model.branches)
+    softmax = Softmax(SMALL, model.tree, model.weights.load())
     logs = softmax.log10_chances(symbols, np.arange(len(leaves) + 1), places=places)
     assert (10**logs).sum() == pytest.approx(1, abs=1e-5)
 
@@ -106,8 +114,7 @@ def test_words_that_share_an_ending_are_told_apart_as_history_and_as_target(spar
 def plain_score(model: LanguageModel, text: str | None) -> float:
     """The model's definition, one token and one softmax at a time."""
     shape, weights, infrequent = model.shape, model.weights.load(), dict(tuples(model.infrequent))
-    priors, tokens = np.vstack([model.priors, model.branches.priors]), pa.array([text], pa.string())
-    tokens, choices, endings = language_model._Tokens(tokens, shape), shape.choices, shape.symbols // 4
+    tokens, tree, endings = language_model._Tokens(pa.array([text], pa.string()), shape), model.tree, shape.symbols // 4
     symbols, words, total = [-1] * 3, [-1] * 3, 0.0
 
     def root(number: int, history: list[int]) -> int:
@@ -123,16 +130,11 @@ def plain_score(model: LanguageModel, text: str | None) -> float:
         for number, feature in enumerate(shape.features):
             of_symbols, of_words = ([history[-back] for back in feature] for history in (symbols, words))
             roots += [root(number, of_symbols)] + [root(number, of_words)] * (of_words != of_symbols)
-        path, node = [], 0
-        for digit in np.unravel_index(symbol, [choices] * shape.levels):
-            path.append((node, digit))
-            node = node * choices + digit + 1
-        for height, firsts in enumerate(model.branches.firsts):
-            above, digit = divmod(int(model.places[rank]) // choices**height, choices)
-            path += [(len(model.priors) + firsts[symbol] + above, digit)] * bool(firsts[symbol] >= 0)
-        for node, digit in path:
-            odds = priors[node] * np.exp(sum(weights[(row + node) % len(weights)].astype(float) for row in roots))
-            total += math.log10(odds[digit] / odds.sum())
+        cell = tree.leaf_cells[tree.first_leaves[symbol] + model.places[rank]]
+        while cell >= 0:
+            node, choice = divmod(cell, shape.choices)
+            odds = tree.priors[node] * np.exp(sum(weights[(row + node) % len(weights)].astype(float) for row in roots))
+            total, cell = total + math.log10(odds[choice] / odds.sum()), tree.class_cells[node]
         if rank < 0:
             total += math.log10((infrequent.get(word, 0) + 0.5) / model.masses[symbol])
         symbols.append(symbol)
@@ -149,7 +151,7 @@ def test_a_score_is_the_sum_over_its_tokens(spark, monkeypatch):
 
     scores = dict(tuples(model.score(documents(spark, rows)).select("doc_id", "score")))
 
-    assert model.branches.firsts and not model.infrequent.isEmpty()
+    assert model.places.any() and not model.infrequent.isEmpty()
     assert scores == pytest.approx({doc_id: plain_score(model, text) for doc_id, text in rows}, rel=1e-6)
 
 
