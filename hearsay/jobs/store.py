@@ -23,7 +23,7 @@ from hearsay.operators.dedup import first_deliveries
 from hearsay.operators.messages import normalise
 from hearsay.operators.numbering import number_at_most
 from hearsay.operators.records import ARCHIVE_ORDER, archived_payloads
-from hearsay.runtime import checkpoint, checkpoint_counting, literal_rows
+from hearsay.runtime import checkpoint, checkpoint_counting, literal_rows, session_with, task_count
 from hearsay.sinks.tables import AppendTable, Commit, Rows
 
 logger = logging.getLogger(__name__)
@@ -38,6 +38,7 @@ ROWS_PER_PREFIX = 1 << 15
 MAX_PREFIX_DIGITS = 4
 # With more messages than this for each partition, a batch touches nearly all of them.
 _PRUNED_UP_TO = 4
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def key_prefix(digits: int) -> Column:
@@ -86,10 +87,7 @@ class SeenStore(AppendTable):
         for that, they go a first digit at a time, each to its own partitions. A bulk load that is too large even
         then gets all digests, to join them by a shuffle.
         """
-        wanted = batch.select("digest").dropna()
-        # Each commit is the root of its own partitions, which Spark accepts only with this option.
-        reader = self.spark.read.schema("digest binary, key_prefix string").option("ignoreInvalidPartitionPaths", True)
-        stored = reader.parquet(*(commit.location for commit in self.log.live()))
+        wanted, stored = batch.select("digest").dropna(), self._digests()
         if batch_rows <= lookups.MAX_BROADCAST_KEYS:
             near = stored.where(self._is_near(wanted, batch_rows))
             return lookups.narrow_to(near, wanted, batch_rows, ["digest"]).select("digest")
@@ -135,6 +133,13 @@ class SeenStore(AppendTable):
         """Insert the new payloads among archive records in order of archiving."""
         return self.admit(*checkpoint_counting(archived_payloads(records)), ARCHIVE_ORDER, label)
 
+    def _digests(self) -> DataFrame:
+        # Spark would list each folder in a task of its own, which takes longer to start than the listing.
+        spark = session_with(self.spark, {_LISTING_TASKS: str(task_count(self.spark))})
+        # Each commit is the root of its own partitions, which Spark accepts only with this option.
+        reader = spark.read.schema("digest binary, key_prefix string").option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(commit.location for commit in self.log.live()))
+
     def _is_near(self, wanted: DataFrame, count: int) -> str:
         """SQL for the partitions, of any number of digits, in which the `wanted` digests can lie."""
         if count > _PRUNED_UP_TO * 16 ** max(_digits_for(self.max_id()), 1):
