@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearsay.functions.clock import HOUR, Rotation, floor_time
 from hearsay.functions.columns import named, sql
 from hearsay.functions.framing import HEADER, framed_bytes
 from hearsay.functions.names import PUBLISHED_PREFIX, archive_name, zero_padded
-from hearsay.jobs.counters import Gauges
-from hearsay.operators.lookups import broadcast_if_few
+from hearsay.jobs.counters import Gauges, Reading
+from hearsay.operators.lookups import broadcast_if_few, gather_if_few, gather_if_small
 from hearsay.operators.metrics import CURRENT_FILE_KEY, OPEN_BYTES_KEY, OPEN_MESSAGES_KEY
 from hearsay.runtime import checkpoint_measuring
 from hearsay.sinks.archives import write_archives
@@ -32,20 +33,27 @@ LEDGER_SCHEMA = (
 )
 # Late records gather for up to this long, because adding any to a closed file copies all of it.
 GRACE_SECONDS = 6 * HOUR
+# If a period has more records than this, several tasks share the sorting and compressing of a file.
+SMALL_FILE_RECORDS = 1 << 15
 _OPENED_KEY = "archiver.current_file_opened"
 
 
-def _spans(waiting: DataFrame) -> DataFrame:
-    """Each period's first and last commit, and the arrival that `opened` it.
+def _spans(waiting: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each period's `records`, its first and last commit, the arrival that `opened` it, and its ledger entry.
 
-    That is taken from the first commit, so no later commit can give a half-written file a new name.
+    The arrival is taken from the first commit, so no later commit can give a half-written file a new name.
     """
+    by_commit = waiting.groupBy("period", COMMIT_NO).agg(*sql(opened="min_by(arrival_ts, seq)", records="count(*)"))
+    entries = ledger.selectExpr("period", "struct(file_path, stored_bytes, closings, written_through) AS entry")
+    span = named(first_commit=F.min(COMMIT_NO), last_commit=F.max(COMMIT_NO), opened=F.min_by("opened", COMMIT_NO))
+    # The calendar and the number of commits bound these rows, and the volume doesn't.
     return (
-        waiting.groupBy("period", COMMIT_NO)
-        .agg(*sql(opened="min_by(arrival_ts, seq)"))
+        by_commit.unionByName(entries, allowMissingColumns=True)
         .coalesce(1)
         .groupBy("period")
-        .agg(*named(first_commit=F.min(COMMIT_NO), last_commit=F.max(COMMIT_NO), opened=F.min_by("opened", COMMIT_NO)))
+        .agg(*span, *sql(records="sum(records)", entry="max(entry)"))
+        .select("*", "entry.*")
+        .drop("entry")
     )
 
 
@@ -84,7 +92,7 @@ class Archiver:
         self._grace_seconds = max(grace_seconds if extend else 0, self._rotation.seconds)
         self._progress: tuple[Commit | None, int, int | None] = (None, 0, None)
 
-    def open_file(self, added: DataFrame, before: Gauges) -> Gauges:
+    def open_file(self, added: DataFrame, before: Gauges) -> Reading:
         """The gauges of the open file once a batch's rows are `added`. Late rows never take it back in time."""
         sizes = self._with_period(added).withColumn("size", F.length("record"))
         figures = sql(opened="min_by(arrival_ts, seq)", latest="unix_seconds(max(arrival_ts))", records="count(*)")
@@ -92,17 +100,20 @@ class Archiver:
             sizes.groupBy("period")
             .agg(*figures, F.sum(framed_bytes("size")).alias("bytes"))
             .orderBy(F.desc("period"))
+            .limit(1)
             .select("*", *named(name=archive_name("opened", self._rotation), since=F.unix_seconds("opened")))
-            .first()
         )
-        was_open = self._open_period(before)
-        if newest is None or was_open is not None and newest.period < was_open:
-            return before
+        return Reading(newest.drop("opened"), partial(self._open_file_gauges, before))
+
+    def _open_file_gauges(self, before: Gauges, newest: Row) -> Gauges:
+        was_open, opening = self._open_period(before), {}
+        if was_open is not None and newest.period < was_open:
+            return {}
         if newest.period != was_open:
-            empty = {OPEN_MESSAGES_KEY: 0, OPEN_BYTES_KEY: len(HEADER)}
-            before = {**before, CURRENT_FILE_KEY: newest.name, _OPENED_KEY: newest.since, **empty}
+            opening = {CURRENT_FILE_KEY: newest.name, _OPENED_KEY: newest.since}
+            before = {**opening, OPEN_MESSAGES_KEY: 0, OPEN_BYTES_KEY: len(HEADER)}
         return {
-            **before,
+            **opening,
             OPEN_MESSAGES_KEY: before[OPEN_MESSAGES_KEY] + newest.records,
             OPEN_BYTES_KEY: before[OPEN_BYTES_KEY] + newest.bytes,
             "archiver.seconds_since_rotation": max(newest.latest - before[_OPENED_KEY], 0),
@@ -145,10 +156,8 @@ class Archiver:
 
     def _unwritten(self, waiting: DataFrame) -> DataFrame:
         """The periods with records to write, each with its `file_path` and the `stored_bytes` of it to keep."""
-        # The ledger has a row per period, so the calendar bounds it and the volume doesn't.
         periods = (
-            _spans(waiting)
-            .join(F.broadcast(self._ledger.newest(self._ledger.read().coalesce(1))), "period", "left")
+            _spans(waiting, self._ledger.newest(self._ledger.read().coalesce(1)))
             .fillna(0, ["closings", "written_through"])
             .where("last_commit > written_through")
         )
@@ -163,12 +172,13 @@ class Archiver:
         return periods.withColumn("file_path", F.coalesce("file_path", self._new_path()))
 
     def _close_periods(self, settled: int, open_period: int | None, with_late: bool) -> DataFrame | None:
-        waiting = self._with_period(self._table.read_after(settled))
+        waiting = self._table.read_after(settled)
         unwritten, measured = checkpoint_measuring(
-            self._unwritten(waiting)
+            self._unwritten(self._with_period(gather_if_small(waiting)))
             .withColumn("open_period", F.lit(open_period).cast("long"))
             .withColumn("is_due", F.expr(f"(period >= open_period) IS NOT TRUE AND ({with_late} OR closings = 0)")),
             due=F.count_if("is_due"),
+            most_records=F.expr("max(if(is_due, records, 0))"),
             settled=F.expr("coalesce(min(if(is_due, NULL, first_commit - 1)), max(last_commit))"),
         )
         if not measured["due"]:
@@ -177,20 +187,24 @@ class Archiver:
 
         logger.info("closing %d %s archives in %s", measured["due"], self._rotation.value, self._location)
         due = unwritten.where("is_due")
-        records = waiting.join(broadcast_if_few(due, measured["due"]), "period")
-        written = self._write(records.where(f"{COMMIT_NO} > written_through"), due)
+        few_due = broadcast_if_few(due, measured["due"])
+        records = self._with_period(waiting).join(few_due, "period").where(f"{COMMIT_NO} > written_through")
+        written = self._write(records, few_due, all_small=measured["most_records"] <= SMALL_FILE_RECORDS)
 
         progress = sql(closings="closings + 1", written_through="last_commit", settled_through=str(measured["settled"]))
-        closed = due.select("period", "file_path", "open_period", *progress)
-        self._ledger.upsert(closed.join(written, "file_path") if self._extend else closed.drop("file_path"))
+        if self._extend:
+            closed = few_due.select("period", "file_path", "open_period", *progress).join(written, "file_path")
+        else:
+            closed = due.select("period", "open_period", *progress)
+        self._ledger.upsert(gather_if_few(closed, measured["due"]))
         self._progress = self._ledger.log.newest(), measured["settled"], open_period
         return written.selectExpr("file_path", "stored_bytes", "written_ts AS modified_ts", "source")
 
-    def _write(self, records: DataFrame, due: DataFrame) -> DataFrame:
+    def _write(self, records: DataFrame, due: DataFrame, all_small: bool) -> DataFrame:
         continuing = None
         if not self._extend:
             part = F.concat_ws("-", zero_padded(F.col("closings") + 1, 3), zero_padded(F.col("piece"), 7))
             records = records.withColumn("file_path", self._new_path(part))
         elif self._ledger.log.newest():
             continuing = due.selectExpr("file_path", "stored_bytes AS kept_bytes")
-        return write_archives(records, self._location, [COMMIT_NO, "seq"], continuing)
+        return write_archives(records, self._location, [COMMIT_NO, "seq"], continuing, all_small)

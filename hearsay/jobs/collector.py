@@ -13,6 +13,7 @@ from hearsay.jobs.archiver import Archiver
 from hearsay.jobs.counters import Journal
 from hearsay.jobs.store import SeenStore
 from hearsay.operators.dedup import count_stages, tally_deliveries
+from hearsay.operators.lookups import gather_if_few
 from hearsay.runtime import checkpoint_measuring
 from hearsay.sinks.tables import COMMIT_NO
 from hearsay.sources.tables import FEED
@@ -46,8 +47,8 @@ def screen_feed(feed: DataFrame, store: SeenStore, label: str | None = None, col
     candidates = tally.where("is_valid").select("payload", "digest", "first_seq", "arrival_ts")
     admitted = store.admit(candidates.withColumn("collector", F.lit(collector)), measured["size"], ["first_seq"], label)
     new = admitted.selectExpr("true AS is_new", "bigint(length(payload)) AS payload_bytes", "first_seq", "arrival_ts")
-    counts = count_stages(tally.unionByName(new, allowMissingColumns=True))
-    return Screened(admitted, counts, label, measured["size"])
+    counts = count_stages(gather_if_few(tally.unionByName(new, allowMissingColumns=True), measured["size"]))
+    return Screened(gather_if_few(admitted, measured["size"]), counts, label, measured["size"])
 
 
 class Collector:
@@ -85,5 +86,5 @@ def collect_feed(
     store = SeenStore(spark, store_path)
     collector = Collector(store, data_folder, rotation, extend=True)
     batch = collector.screen(FEED.read(spark, feed_path))
-    collector.journal.count(batch.counts, store.gauges(), batch.label)
+    collector.journal.count(batch.counts, batch.label, store.size_after(batch.admitted))
     return collector.archiver.close()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearsay.functions.clock import iso_text
@@ -13,7 +15,7 @@ from hearsay.functions.columns import sql
 from hearsay.operators.lookups import greatest
 from hearsay.operators.metrics import LAST_PROCESSED_SUFFIX, STAGES, stage_health
 from hearsay.operators.status import service_status
-from hearsay.runtime import literal_rows
+from hearsay.runtime import single_rows
 from hearsay.sinks.tables import COMMIT_NO, AppendTable, Commit
 from hearsay.sources.tables import METRIC_OPS, STATUS_OPS
 
@@ -39,6 +41,19 @@ PROCESS_ID = 0
 Gauges = Mapping[str, float | str]
 
 
+@dataclass(frozen=True)
+class Reading:
+    """Gauges that follow from the one row of `figures`. Without a row they stay as they are."""
+
+    figures: DataFrame
+    to_gauges: Callable[[Row], Gauges]
+
+
+def _stamped(ops: Sequence[dict], after: int) -> list[dict]:
+    stamp = {"process_id": PROCESS_ID, "op_ts": datetime.now(timezone.utc)}
+    return [{"op_seq": op_seq, **stamp, **op} for op_seq, op in enumerate(ops, after + 1)]
+
+
 class CounterLog(AppendTable):
     """`METRIC_OPS`, one commit per batch, in which all gauges are set anew.
 
@@ -68,13 +83,12 @@ class CounterLog(AppendTable):
             return
         last_seq, earlier = self._resume()
         gauges = {**earlier, **gauges}
-        changes = [(key, "increment", amount, None) for key, amount in increments.items()] + [
-            (key, "set", *((None, value) if isinstance(value, str) else (value, None))) for key, value in gauges.items()
+        ops = [
+            {"metric_key": key, "op_kind": kind, "text_value" if isinstance(value, str) else "num_value": value}
+            for kind, values in (("increment", increments), ("set", gauges))
+            for key, value in values.items()
         ]
-        schema = "op_seq bigint, metric_key string, op_kind string, num_value double, text_value string"
-        ops = literal_rows(self.spark, [(seq, *change) for seq, change in enumerate(changes, last_seq + 1)], schema)
-        stamped = ops.select("*", *sql(process_id=str(PROCESS_ID), op_ts="current_timestamp()"))
-        self._position = self._commit(stamped, label, base=False), last_seq + len(changes), gauges
+        self._position = self.note(_stamped(ops, last_seq), label), last_seq + len(ops), gauges
 
     def totals(self) -> DataFrame:
         """Every one of the stages' `COUNTER_SOURCES` with its `total`, which is 0 before the first batch."""
@@ -100,6 +114,14 @@ class StatusLog(AppendTable):
         newest, (known, last_seq) = self.log.newest(), self._position
         if newest != known:
             last_seq = greatest(self.read([newest]), "op_seq")
+        if any(handled.values()):
+            commit = self._commit(self._with_messages(status, handled, error, last_seq), label, base=False)
+        else:
+            change = {"op_kind": "status", "new_status": status, "error_text": error}
+            commit = self.note(_stamped([{"service": stage, **change} for stage in handled], last_seq), label)
+        self._position = commit, last_seq + len(handled) + sum(handled.values())
+
+    def _with_messages(self, status: str, handled: Mapping[str, int], error: str | None, last_seq: int) -> DataFrame:
         parts = []
         for stage, messages in handled.items():
             is_status = F.col("id") == last_seq + 1
@@ -113,7 +135,7 @@ class StatusLog(AppendTable):
             parts.append(numbers.withColumns(fields))
             last_seq += messages + 1
         stamps = sql(op_seq="id", process_id=str(PROCESS_ID), op_ts="current_timestamp()")
-        self._position = self._commit(reduce(DataFrame.union, parts).select("*", *stamps), label, base=False), last_seq
+        return reduce(DataFrame.union, parts).select("*", *stamps)
 
     def as_operations(self) -> DataFrame:
         return self.read().drop(COMMIT_NO)
@@ -127,22 +149,32 @@ class Journal:
         self.statuses = StatusLog(spark, f"{folder}/statuses")
         self._stages = stages
 
-    def count(self, counts: DataFrame, gauges: Gauges, label: str | None) -> dict[str, int]:
-        """Log the stages' share of a row of `count_stages`. Returns the number of messages that each received."""
+    def count(self, counts: DataFrame, label: str | None, *readings: Reading) -> dict[str, int]:
+        """Log the stages' share of a row of `count_stages`, and the gauges of `readings`, all from one action.
+
+        Returns the number of messages that each stage received.
+        """
         times = {f"{stage}_last_ts": stage + LAST_PROCESSED_SUFFIX for stage in self._stages}
-        row = counts.withColumns({column: iso_text(column) for column in times}).first()
+        counts = counts.withColumns({column: iso_text(column) for column in times})
+        row, *found = single_rows(counts, *(reading.figures for reading in readings))
+        gauges = {key: row[column] for column, key in times.items() if row[column]}
+        for reading, figures in zip(readings, found):
+            if figures is not None:
+                gauges.update(reading.to_gauges(figures))
         sources = (COUNTER_SOURCES | HANDOVER_SOURCES).items()
         increments = {key: row[column] for key, column in sources if key.partition(".")[0] in self._stages}
         if "bridge" in self._stages:
-            gauges = {**gauges, RECEIVED_KEY: self.counters.gauges().get(RECEIVED_KEY, 0) + row.bridge_incoming}
-        self.counters.add(increments, {**gauges, **{key: row[at] for at, key in times.items() if row[at]}}, label)
+            gauges[RECEIVED_KEY] = self.counters.gauges().get(RECEIVED_KEY, 0) + row.bridge_incoming
+        self.counters.add(increments, gauges, label)
         return {stage: increments[f"{stage}.incoming"] for stage in self._stages}
 
     def set_status(self, status: str) -> None:
         self.statuses.add(status, dict.fromkeys(self._stages, 0))
 
     def report_error(self, error: BaseException) -> None:
-        self.statuses.add("error", dict.fromkeys(self._stages, 0), f"{type(error).__name__}: {error}")
+        # A message may quote a file name that isn't valid Unicode.
+        message = f"{type(error).__name__}: {error}".encode(errors="replace").decode()
+        self.statuses.add("error", dict.fromkeys(self._stages, 0), message)
         self.counters.add({f"{stage}.errors": 1 for stage in self._stages}, {})
 
     def health(self) -> DataFrame:

@@ -14,10 +14,11 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearsay.functions.binary import digest, to_hex
+from hearsay.jobs.counters import Reading
 from hearsay.operators import lookups
 from hearsay.operators.dedup import first_deliveries
 from hearsay.operators.messages import normalise
@@ -80,6 +81,16 @@ class SeenStore(AppendTable):
         """The store's size as the dashboard shows it."""
         return {"dedup.db_size": self.max_id()}
 
+    def size_after(self, admitted: DataFrame) -> Reading:
+        """`gauges` by way of the rows just `admitted`. Only if they aren't the newest are footers read."""
+
+        def to_gauges(last: Row) -> dict[str, int]:
+            if last.commit_no == (newest := self.log.newest()).number:
+                self._greatest_id = newest, last.message_id
+            return self.gauges()
+
+        return Reading(admitted.selectExpr("max(commit_no) AS commit_no", "max(message_id) AS message_id"), to_gauges)
+
     def known(self, batch: DataFrame, batch_rows: int) -> DataFrame:
         """The digests of the store that `batch` has too, and perhaps more of the store's.
 
@@ -105,12 +116,18 @@ class SeenStore(AppendTable):
         """Insert those of `count` distinct candidates that are new, with consecutive ids in `order`.
 
         Returns the inserted rows. Under a label that is committed already nothing is inserted, and
-        the rows of that earlier insert are returned. Only the digests are looked up and sorted.
+        the rows of that earlier insert are returned. Only the digests are looked up and sorted, unless the batch
+        makes a single partition: then the task that writes it numbers it too, and nothing is shuffled.
         """
 
         def numbered() -> DataFrame:
             logger.info("looking up %d messages in %s", count, self.log.folder.location)
-            new = candidates.select("digest", *order).join(self.known(candidates, count), "digest", "left_anti")
+            # The store has each digest once, so about as many as there are candidates can be known.
+            known = lookups.broadcast_if_few(self.known(candidates, count), count)
+            if not _digits_for(count):
+                new = candidates.join(known, "digest", "left_anti").coalesce(1).sortWithinPartitions(*order)
+                return new.withColumn("message_id", F.monotonically_increasing_id() + (self.max_id() + 1))
+            new = candidates.select("digest", *order).join(known, "digest", "left_anti")
             ids = number_at_most(new, count, order, "message_id", self.max_id()).select("digest", "message_id")
             return candidates.join(lookups.broadcast_if_few(ids, count), "digest")
 
@@ -154,4 +171,5 @@ class SeenStore(AppendTable):
 
 def _write_by_prefix(rows: DataFrame, location: str, digits: int) -> None:
     keyed = rows.withColumn("key_prefix", key_prefix(digits))
-    keyed.repartition("key_prefix").write.partitionBy("key_prefix").parquet(location)
+    dealt = keyed.repartition("key_prefix") if digits else keyed.coalesce(1)
+    dealt.write.partitionBy("key_prefix").parquet(location)

@@ -12,12 +12,12 @@ from hearsay.functions.names import file_name
 from hearsay.jobs.counters import CounterLog
 from hearsay.jobs.repository import Repository
 from hearsay.operators.inventory import BASE_URL, flag_tracked, listed_objects, object_url
-from hearsay.operators.lookups import broadcast_if_few, greatest, narrow_to
+from hearsay.operators.lookups import broadcast_if_few, gather_if_few, gather_if_small, greatest, narrow_to
 from hearsay.operators.numbering import number_at_most
 from hearsay.operators.uploads import pending_files
-from hearsay.runtime import checkpoint_counting
+from hearsay.runtime import checkpoint_counting, checkpoint_measuring
 from hearsay.sinks.files import copy_files
-from hearsay.sinks.tables import COMMIT_NO, AppendTable, KeyedTable
+from hearsay.sinks.tables import COMMIT_NO, AppendTable, Commit, KeyedTable
 from hearsay.sources.files import VERSION, holds_content
 from hearsay.sources.tables import UPLOAD_ATTEMPTS
 from hearsay.storage import Folder
@@ -54,7 +54,9 @@ def _without_content(files: DataFrame) -> DataFrame:
 def _with_sources(plan: DataFrame, planned: int, files: DataFrame) -> DataFrame:
     if not holds_content(files):
         return plan
-    return files.select(*VERSION, "source").join(broadcast_if_few(plan, planned), VERSION)
+    version = F.struct(*VERSION).alias("version")
+    wanted = broadcast_if_few(plan.select("*", version), planned)
+    return files.select(version, "source").join(wanted, "version").drop("version")
 
 
 def _unpublished(pending: DataFrame, listing: DataFrame) -> DataFrame:
@@ -88,6 +90,7 @@ class Uploader:
         self._bucket = Folder(spark, bucket_folder).location
         self._repository = repository
         self._base_url = base_url
+        self._last_attempt: tuple[Commit | None, int] = (None, 0)
 
     def seed(self, bucket_objects: DataFrame) -> Uploader:
         """Start a listing that doesn't exist yet from what the bucket holds already."""
@@ -166,34 +169,51 @@ class Uploader:
         if replayed := self.attempts.log.find(label):
             attempts = self._register(self.attempts.read([replayed]), label)
         else:
-            plan, pending = checkpoint_counting(plan)
+            plan, measured = checkpoint_measuring(plan, pending=F.count("*"), largest=F.max("stored_bytes"))
+            pending = measured["pending"]
             logger.info("%d files are pending for %s", pending, self._bucket)
             attempts = self.attempts.read([])
             if pending:
-                attempts = self._register(self.attempts.append(self._publish(plan, pending, files), label), label)
+                last_id = self._last_attempt_id()
+                plan = number_at_most(gather_if_few(plan, pending), pending, ["file_path"], "attempt_id", last_id)
+                attempts = self.attempts.append(self._publish(plan, pending, measured["largest"], files), label)
+                self._last_attempt = self.attempts.log.newest(), last_id + pending
+                self._register(attempts, label)
             elif self.counters.gauges().get(_PENDING_KEY):
                 self.counters.add({}, {_PENDING_KEY: 0, _UNSENT_KEY: 0})
         report = attempts.drop("unsent_content", "unsent_location", COMMIT_NO)
         return flag_tracked(report, tracked_before, "object_name", "was_tracked") if self._repository else report
 
-    def _publish(self, plan: DataFrame, planned: int, files: DataFrame) -> DataFrame:
-        """Write the objects of the planned files that have no error yet; returns all attempts."""
-        targets = sql(source_path="file_path", file_path="object_name", compress="action = 'compress'")
+    def _last_attempt_id(self) -> int:
+        """It is read only if someone else has written the newest attempts."""
+        if (last_run := self.attempts.log.newest()) != self._last_attempt[0]:
+            self._last_attempt = last_run, greatest(self.attempts.read([last_run]), "attempt_id") or 0
+        return self._last_attempt[1]
+
+    def _publish(self, plan: DataFrame, planned: int, largest: int | None, files: DataFrame) -> DataFrame:
+        """Write the objects of the planned files that have no error yet; returns all attempts.
+
+        Each attempt travels with its file, so the outcomes need no join.
+        """
+        described = ["attempt_id", "action", "object_name", "replaced", *VERSION]
+        if not holds_content(files):
+            described.append("source")
+        targets = sql(file_path="object_name", compress="action = 'compress'")
         wanted = _with_sources(plan.where("error_text IS NULL"), planned, files)
-        outcomes = copy_files(wanted.select(*targets, "stored_bytes", "source"), self._bucket, keep_going=True)
-        outcomes = outcomes.selectExpr("source_path AS file_path", "stored_bytes AS object_bytes", "md5_hash", "error")
+        copies = wanted.select(F.struct(*described).alias("attempt"), *targets, "stored_bytes", "source")
+        outcomes = copy_files(copies, self._bucket, keep_going=True, largest=largest)
+        tried = outcomes.select("attempt.*", "md5_hash", *sql(object_bytes="stored_bytes", error_text="error"))
+        refused = plan.where("error_text IS NOT NULL").select(*described, "error_text")
 
         last_run = self.attempts.log.newest()
-        last_id = greatest(self.attempts.read([last_run]), "attempt_id") if last_run else None
-        numbered = number_at_most(plan, planned, ["file_path"], "attempt_id", last_id or 0)
-        attempts = numbered.join(broadcast_if_few(outcomes, planned), "file_path", "left").withColumns(
+        attempts = gather_if_few(tried.unionByName(refused, allowMissingColumns=True), planned).withColumns(
             {
                 "run_id": F.lit(last_run.number + 1 if last_run else 1),
                 "attempt_ts": F.current_timestamp(),
                 "file_name": file_name("file_path"),
                 "size_bytes": F.col("stored_bytes"),
                 "succeeded": F.isnotnull("object_bytes"),
-                "error_text": F.coalesce("error_text", "error", F.lit("")),
+                "error_text": F.coalesce("error_text", F.lit("")),
             }
         )
         if holds_content(files):
@@ -203,7 +223,7 @@ class Uploader:
 
     def _register(self, attempts: DataFrame, label: str | None) -> DataFrame:
         """Count committed attempts, and track and list the objects that they have written; returns them."""
-        tried, failed = attempts.selectExpr("count(*)", "count_if(NOT succeeded)").first()
+        tried, failed = gather_if_small(attempts).selectExpr("count(*)", "count_if(NOT succeeded)").first()
         increments = {"uploader.files_uploaded": tried - failed, "uploader.upload_failures": failed}
         self.counters.add(increments, {_PENDING_KEY: tried, _UNSENT_KEY: failed}, label)
         sent = attempts.where("succeeded")

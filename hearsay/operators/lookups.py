@@ -1,4 +1,4 @@
-"""Looking a few things up in a large table without shuffling it."""
+"""Sparing shuffles where rows are known to be few. Beyond the bounds only the plan changes, never the result."""
 
 from __future__ import annotations
 
@@ -8,9 +8,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearsay.runtime import stored_bytes
+
 # Keys are broadcast as 8-byte hashes, so this bounds the broadcast to 32 MB of values.
 MAX_BROADCAST_KEYS = 4_000_000
 MAX_BROADCAST_ROWS = 250_000
+# One task gets through this much sooner than Spark would start the further stage of a shuffle.
+MAX_GATHERED_ROWS = 1 << 15
+MAX_GATHERED_BYTES = 32 << 20
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, batch_rows: int, keys: Sequence[str]) -> DataFrame:
@@ -30,6 +35,16 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def gather_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Kept rows as one partition if they are few, so that grouping, sorting and writing them takes one stage."""
+    return rows.coalesce(1) if row_count <= MAX_GATHERED_ROWS else rows
+
+
+def gather_if_small(table: DataFrame) -> DataFrame:
+    """`gather_if_few` for a table that hasn't been counted, by the size of its files."""
+    return table.coalesce(1) if stored_bytes(table) <= MAX_GATHERED_BYTES else table
+
+
 def greatest(rows: DataFrame, column: str) -> Any:
     """The greatest value of a column, or None without rows. Unlike `max`, it takes a single stage."""
     row = rows.select(column).orderBy(F.desc(column)).first()

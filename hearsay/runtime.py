@@ -7,10 +7,10 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import lru_cache
+from functools import lru_cache, partial, reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -164,6 +164,18 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(listed), ArrayType(fields))))
 
 
+def single_rows(*frames: DataFrame) -> list[Row | None]:
+    """The row of each frame, or None, fetched by one action. No frame may have more than one."""
+    packed = [rows.select(F.struct("*").alias(f"frame_{at}")) for at, rows in enumerate(frames)]
+    fetched = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed).collect()
+    return [next((row[at] for row in fetched if row[at] is not None), None) for at in range(len(frames))]
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table that was only read and filtered. Spark has it from their listing."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a full-width stage: the configured shuffle width, or else one per core."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)

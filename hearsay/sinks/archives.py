@@ -56,12 +56,14 @@ def _pack_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"file_path": [file_path], "place": [place], "packed": [chunk]})
 
 
-def _frames_in_order(records: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    return (
-        records.repartitionByRange(task_count(records.sparkSession), "file_path", *order)
-        .sortWithinPartitions("file_path", *order)
-        .select("file_path", F.coalesce(frame("record"), F.lit(b"")).alias("frame"))
-    )
+def _frames_in_order(records: DataFrame, order: Sequence[Column | str], whole_files: bool = False) -> DataFrame:
+    tasks = task_count(records.sparkSession)
+    if whole_files:
+        dealt = records.repartition(tasks, "file_path")
+    else:
+        dealt = records.repartitionByRange(tasks, "file_path", *order)
+    framed = F.coalesce(frame("record"), F.lit(b"")).alias("frame")
+    return dealt.sortWithinPartitions("file_path", *order).select("file_path", framed)
 
 
 def pack_records(records: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -74,7 +76,11 @@ def pack_records(records: DataFrame, order: Sequence[Column | str]) -> DataFrame
 
 
 def write_archives(
-    records: DataFrame, path: str, order: Sequence[Column | str], continuing: DataFrame | None = None
+    records: DataFrame,
+    path: str,
+    order: Sequence[Column | str],
+    continuing: DataFrame | None = None,
+    all_small: bool = False,
 ) -> DataFrame:
     """Write each `record` to the archive `file_path` under `path`, in `order`; returns the files.
 
@@ -83,23 +89,25 @@ def write_archives(
     `kept_bytes`: then that many of its bytes are kept and the records follow them.
 
     The records are range-partitioned on file and order together, so a file with a third of all
-    records is framed, sorted and compressed by a third of all tasks.
+    records is framed, sorted and compressed by a third of all tasks. If the caller knows that the files are
+    `all_small`, one task does all that for a file and publishes it too, after a single shuffle.
     """
     spark = records.sparkSession
     tasks = task_count(spark)
     folder = Folder(spark, path)
     with folder.staging() as staging:
-        recipes = (
-            _frames_in_order(records, order)
-            .mapInArrow(partial(_write_parts, staging=staging), _PART_SCHEMA)
-            .repartition(tasks, "file_path")
-            .groupBy("file_path")
-            .agg(F.expr("sort_array(collect_list(struct(part_no, location, size))) AS parts"))
-            .withColumn("head", F.lit(HEADER))
-        )
+        frames = _frames_in_order(records, order, whole_files=all_small)
+        parts = frames.mapInArrow(partial(_write_parts, staging=staging), _PART_SCHEMA)
+        part = F.struct("part_no", "location", "size")
+        if all_small:
+            recipes = parts.select("file_path", F.array(part).alias("parts"))
+        else:
+            by_file = parts.repartition(tasks, "file_path").groupBy("file_path")
+            recipes = by_file.agg(F.sort_array(F.collect_list(part)).alias("parts"))
+        recipes = recipes.withColumn("head", F.lit(HEADER))
         if continuing is not None:
             recipes = _after_kept_bytes(recipes.join(continuing, "file_path", "left"), folder)
-            recipes = recipes.repartition(tasks, "file_path")
+            recipes = recipes if all_small else recipes.repartition(tasks, "file_path")
         compress_head = F.expr(f"head IS NOT NULL AND endswith(file_path, '{BZIP2_SUFFIX}')")
         recipes = recipes.withColumns({"compress_head": compress_head, "error": F.expr("string(NULL)")})
         return publish_files(recipes, folder, staging).drop("error")

@@ -156,18 +156,21 @@ def _compressed_in_ranges(files: DataFrame, staging: str, range_bytes: int) -> D
     return files.join(compressed, "file_path")
 
 
-def copy_files(files: DataFrame, path: str, keep_going: bool = False, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def copy_files(
+    files: DataFrame, path: str, keep_going: bool = False, range_bytes: int = RANGE_BYTES, largest: int | None = None
+) -> DataFrame:
     """Write each file of a set to its `file_path` under `path`, as bzip2 where `compress` is true.
 
     Returns the rows with `stored_bytes` and `source` now describing the copies, plus `md5_hash`
-    and `error`. The originals are left alone.
+    and `error`. The originals are left alone. Naming the size of the `largest` file spares a search for large ones.
     """
     folder = Folder(files.sparkSession, path)
     as_one_piece = sql(head="source", compress_head="compress", parts=f"CAST(NULL AS {_PARTS_TYPE})", error=_NO_ERROR)
     recipes = files.select("*", *as_one_piece)
     with folder.staging() as staging:
         is_large = F.expr(f"compress AND stored_bytes > {range_bytes}")
-        if not holds_content(files) and not files.where(is_large).isEmpty():
+        may_be_large = not holds_content(files) and (largest is None or largest > range_bytes)
+        if may_be_large and not files.where(is_large).isEmpty():
             in_ranges = _compressed_in_ranges(files.where(is_large), staging, range_bytes)
             recipes = recipes.where(~is_large).unionByName(in_ranges, allowMissingColumns=True)
         return publish_files(spread(recipes).drop("stored_bytes", "source"), folder, staging, keep_going)

@@ -13,12 +13,15 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearsay.runtime import session_with
@@ -133,6 +136,17 @@ class AppendTable:
         """Add the rows, unless `label` is committed already. Returns the rows of that commit."""
         return self.read([self._commit(rows, label, base=False)])
 
+    def note(self, rows: Sequence[Mapping[str, Any]], label: str | None = None) -> Commit:
+        """`append` for a handful of rows that the application holds, such as its counters. It takes no Spark job."""
+        schema = to_arrow_schema(self._fields).append(pa.field(COMMIT_NO, pa.int64()))
+
+        def write(location: str, number: int) -> None:
+            content = pa.BufferOutputStream()
+            pq.write_table(pa.Table.from_pylist([{**row, COMMIT_NO: number} for row in rows], schema), content)
+            Folder(self.spark, location).write("part-00000.parquet", content.getvalue().to_pybytes())
+
+        return self.log.commit(write, label)
+
     def replace(self, rows: Rows, label: str | None = None) -> DataFrame:
         """Like `append`, but the rows become the whole table."""
         return self.read([self._commit(rows, label, base=True)])

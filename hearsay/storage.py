@@ -12,7 +12,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -64,6 +64,11 @@ class Folder:
         """Create an empty file."""
         self._system.createNewFile(self._to_path(self._path, name))
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file."""
+        with closing(self._system.create(self._to_path(self._path, name), False)) as file:
+            file.write(content)
+
     def adopt(self, location: str, name: str) -> None:
         """Rename `location` to the new entry `name`, which makes all of it visible at once."""
         target = self._to_path(self._path, name)

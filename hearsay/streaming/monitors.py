@@ -186,4 +186,4 @@ class StageCounters:
         return start_stateful(both, self.counters, self.count, self._folder, interval, "append", large_state=True)
 
     def count(self, batch: DataFrame, label: str) -> None:
-        self._journal.count(count_stages(batch), {}, label)
+        self._journal.count(count_stages(batch), label)

@@ -27,7 +27,7 @@ from hearsay.jobs.counters import RECEIVED_KEY, Gauges, Journal
 from hearsay.jobs.maintenance import scan_reporting
 from hearsay.jobs.store import SeenStore
 from hearsay.jobs.uploader import Uploader
-from hearsay.operators.lookups import narrow_to
+from hearsay.operators.lookups import gather_if_small, narrow_to
 from hearsay.operators.messages import normalise, relay
 from hearsay.sinks.tables import AppendTable
 from hearsay.sources.external import feed_from_kafka
@@ -112,7 +112,7 @@ class Bridge(FeedService):
                 bridge_last_ts="max_by(arrival_ts, seq)",
             )
         )
-        return self.journal.count(counts, {}, label)
+        return self.journal.count(counts, label)
 
 
 class KafkaBridge(Bridge):
@@ -148,7 +148,7 @@ class Deduplicator(FeedService):
                 new = batch.admitted.selectExpr("first_seq AS seq", "arrival_ts", "payload AS body")
                 senders = narrow_to(feed.select("seq", "sent_ts", "headers"), new, batch.distinct, ["seq"])
                 self.unique.append(new.join(senders.dropDuplicates(["seq"]), "seq", "left"), label)
-        return self.journal.count(batch.counts, self.store.gauges(), label)
+        return self.journal.count(batch.counts, label, self.store.size_after(batch.admitted))
 
 
 class ArchiveService(FeedService):
@@ -165,14 +165,14 @@ class ArchiveService(FeedService):
     def process(self, feed: DataFrame, label: str) -> dict[str, int]:
         if self._open.log.find(label):
             advance_state(feed)
-        added = self._open.append(normalise(feed).withColumnRenamed("payload", "record"), label)
+        added = gather_if_small(self._open.append(normalise(feed).withColumnRenamed("payload", "record"), label))
         counts = sql(
             dedup_unique="count(*)",
             archiver_bytes_written="coalesce(sum(length(record)), 0)",
             archiver_last_ts="max_by(arrival_ts, seq)",
         )
-        gauges = self._archiver.open_file(added, self.counters.gauges())
-        received = self.journal.count(added.agg(*counts), gauges, label)
+        open_file = self._archiver.open_file(added, self.counters.gauges())
+        received = self.journal.count(added.agg(*counts), label, open_file)
         self._archiver.rotate(self.counters.gauges())
         return received
 
@@ -203,8 +203,8 @@ class CollectorService(FeedService):
 
     def process(self, feed: DataFrame, label: str) -> dict[str, int]:
         archiver, batch = self.collector.archiver, self.collector.screen(feed, label)
-        gauges = {**archiver.open_file(batch.admitted, self.counters.gauges()), **self._store.gauges()}
-        received = self.journal.count(batch.counts, gauges, label)
+        open_file = archiver.open_file(batch.admitted, self.counters.gauges())
+        received = self.journal.count(batch.counts, label, open_file, self._store.size_after(batch.admitted))
         self._hand_over(lambda: archiver.rotate(self.counters.gauges()))
         return received
 

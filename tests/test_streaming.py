@@ -7,9 +7,11 @@ from unittest import mock
 import pytest
 
 from hearsay.archive_format import watch_archives
-from hearsay.jobs import collector
+from hearsay.jobs import archiver, collector
+from hearsay.jobs import store as store_module
 from hearsay.jobs.store import SeenStore
 from hearsay.jobs.uploader import Uploader
+from hearsay.operators import lookups
 from hearsay.operators.metrics import fold_metrics
 from hearsay.runtime import session_settings
 from hearsay.sources.files import from_table
@@ -161,6 +163,32 @@ def test_the_collector_bounds_its_files_and_keeps_a_failed_upload_pending(spark,
     assert dict(tuples(service.collector.counters.totals()))["bridge.incoming"] == 6
 
 
+@pytest.mark.parametrize("counts_as_large", [False, True])
+def test_small_batches_take_few_jobs_and_large_ones_agree(spark, tmp_path, send, monkeypatch, counts_as_large):
+    if counts_as_large:
+        for bound in ("MAX_GATHERED_ROWS", "MAX_GATHERED_BYTES", "MAX_BROADCAST_ROWS"):
+            monkeypatch.setattr(lookups, bound, 0)
+        monkeypatch.setattr(store_module, "ROWS_PER_PREFIX", 1)
+        monkeypatch.setattr(archiver, "SMALL_FILE_RECORDS", 0)
+    store, uploader = SeenStore(spark, tmp_path / "store"), Uploader(spark, tmp_path / "bucket", tmp_path / "data")
+    service = stages.CollectorService(store, tmp_path / "data", uploader)
+
+    def jobs_for(*rows) -> int:
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(send(service, *rows).runId))
+
+    rotating = jobs_for(delivery(3, HOUR, C), delivery(2, 0, B), delivery(1, 1, A))
+    within_the_hour = jobs_for(delivery(6, HOUR, E), delivery(5, HOUR, envelope(A)), delivery(4, HOUR + 9, D))
+    service.close()
+
+    assert counts_as_large or (within_the_hour <= 8 and rotating <= 19)
+    assert_rows(store.read().select("message_id", "payload"), enumerate([A, B, C, D, E], 1))
+    assert list(records_by_file(tmp_path / "bucket/daily").values()) == [[A, B], [C, D, E]]
+    assert_rows(uploader.attempts.read().select("attempt_id", "run_id", "succeeded"), [(1, 1, True), (2, 2, True)])
+    gauges = stages.CollectorService(store, tmp_path / "data", uploader).counters.gauges()
+    assert gauges == service.counters.gauges()
+    assert (gauges["dedup.db_size"], gauges[archiver.OPEN_BYTES_KEY]) == (5, len(archive([C, D, E])))
+
+
 def test_the_upload_service_prefers_compressed_files_and_retries_failures(spark, tmp_path, send):
     service = stages.UploadService(Uploader(spark, tmp_path / "bucket", tmp_path / "state"), tmp_path / "state")
     obstacle = tmp_path / "bucket/daily/frames-3.gsp.bz2"
@@ -232,7 +260,7 @@ def test_bounded_state_is_kept_across_restarts_and_falls_after_72_hours(spark, t
     assert_rows(Forwarder(spark, tmp_path / "forwarder").forwarded().select("seq"), zip([1, 2, 3, 4, 6, 7]))
 
 
-def test_stage_counters_take_two_jobs_a_batch_and_stay_exact_under_replay(spark, tmp_path, send):
+def test_stage_counters_take_one_job_a_batch_and_stay_exact_under_replay(spark, tmp_path, send):
     monitor = monitors.StageCounters(spark, tmp_path / "monitor")
     with stop_before_commit("counters"):
         send(monitor, delivery(1, 0, A), delivery(2, 0, envelope(A)), delivery(3, 0, None))
@@ -243,7 +271,7 @@ def test_stage_counters_take_two_jobs_a_batch_and_stay_exact_under_replay(spark,
 
     totals = dict(tuples(monitor.counters.totals()))
     assert [totals[key] for key in ("bridge.incoming", "dedup.unique", "dedup.duplicates")] == [5, 2, 2]
-    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 2
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 1
     gauges = gauges_of(spark, tmp_path / "monitor")
     assert [gauges[key] for key in ("stream.batch_id", "stream.state_rows", "feed.batch_messages")] == [1, 2, 2]
     assert gauges["feed.bytes_per_second"] * gauges["stream.batch_seconds"] == pytest.approx(len(A + B))

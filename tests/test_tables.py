@@ -1,5 +1,6 @@
 """Tables change in whole commits, and scratch space is the shared folder."""
 
+from datetime import datetime, timezone
 from pathlib import Path
 from unittest import mock
 
@@ -27,6 +28,23 @@ def test_a_label_is_committed_once(spark, table):
     assert_rows(table.read().select("id", COMMIT_NO), [(0, 1), (1, 1), (2, 2)])
 
 
+def test_noted_rows_need_no_job_and_read_like_appended_ones(spark, tmp_path):
+    log = AppendTable(spark, tmp_path, "name string, amount double, at timestamp")
+    log.append(spark.sql("SELECT 'appended' AS name, 1 AS amount, timestamp_micros(1) AS at"))
+    jobs = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before, moment = jobs(), datetime(1970, 1, 1, microsecond=2, tzinfo=timezone.utc)
+    for _ in range(2):
+        log.note([{"name": "noté", "amount": 2, "at": moment}, {}], "once")
+    assert jobs() == before
+    rows = log.read().selectExpr("name", "amount", "unix_micros(at)", "commit_no")
+    assert_rows(rows, [("appended", 1.0, 1, 1), ("noté", 2.0, 2, 2), (None, None, None, 2)])
+
+
+def test_single_rows_keep_their_places_beside_an_empty_frame(spark):
+    frames = spark.range(5).selectExpr("sum(id)"), spark.range(5).where("id > 9"), spark.sql("SELECT string(NULL), 'x'")
+    assert runtime.single_rows(*frames) == [(10,), None, (None, "x")]
+
+
 def test_a_stopped_commit_leaves_nothing(spark, table, tmp_path):
     with stop_before_commit("numbers"):
         table.append(spark.range(2))
