@@ -9,6 +9,7 @@ may be of any size.
 from __future__ import annotations
 
 import os
+import stat
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import islice
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from hearsay.functions.columns import sql
-from hearsay.runtime import checkpoint, task_count, without_size_estimate
+from hearsay.runtime import checkpoint, checkpoint_measuring, task_count, without_size_estimate
 from hearsay.sources.tables import ARCHIVE_FILES
 from hearsay.storage import HIDDEN_FOLDER, Folder, resolve
 
@@ -28,7 +29,8 @@ from hearsay.storage import HIDDEN_FOLDER, Folder, resolve
 VERSION = ["file_path", "stored_bytes", "modified_ts"]
 # Folders down to this depth, such as `daily/2025`, are each listed by a task of their own.
 PARALLEL_DEPTH = 2
-_BATCH_ENTRIES = 10_000
+# The task that lists a mounted folder looks up one page of its files. Of the rest it only passes on the names.
+PAGE_ENTRIES = 10_000
 _ENTRY_SCHEMA = "file_path string, is_folder boolean, is_link boolean, modified_ts timestamp, stored_bytes bigint"
 _ENTRY_ARROW_SCHEMA = pa.schema(
     {
@@ -65,21 +67,32 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(tasks, "file_path")
 
 
-def _local_entries(path: str) -> Iterator[tuple[str, dict]]:
+def _local_facts(path: str) -> dict | None:
+    """What a listing says of one entry, or None if that has gone since its name was read."""
     # Arrow follows links and skips dangling ones, but a repository's links must show up as such.
+    try:
+        own = os.lstat(path)
+        is_link = stat.S_ISLNK(own.st_mode)
+        status = os.stat(path) if is_link and os.path.isfile(path) else own
+    except FileNotFoundError:
+        return None
+    return {
+        "is_folder": stat.S_ISDIR(own.st_mode),
+        "is_link": is_link,
+        "modified_ts": status.st_mtime_ns // 1000,
+        "stored_bytes": status.st_size if stat.S_ISREG(status.st_mode) else None,
+    }
+
+
+def _local_entries(path: str, first_page: int | None) -> Iterator[tuple[str, dict]]:
     if not os.path.isdir(path):
         return
     with os.scandir(path) as entries:
-        for entry in entries:
-            held = entry.is_file()
-            status = entry.stat(follow_symlinks=held)
-            facts = {
-                "is_folder": entry.is_dir(follow_symlinks=False),
-                "is_link": entry.is_symlink(),
-                "modified_ts": status.st_mtime_ns // 1000,
-                "stored_bytes": status.st_size if held else None,
-            }
-            yield entry.name, facts
+        for number, entry in enumerate(entries):
+            if first_page is not None and number >= first_page:
+                yield entry.name, {"is_folder": entry.is_dir(follow_symlinks=False)}
+            elif facts := _local_facts(entry.path):
+                yield entry.name, facts
 
 
 def _remote_entries(system: arrow_fs.FileSystem, path: str) -> Iterator[tuple[str, dict]]:
@@ -93,34 +106,53 @@ def _remote_entries(system: arrow_fs.FileSystem, path: str) -> Iterator[tuple[st
         yield entry.base_name, facts
 
 
-def folder_entries(root: str, folder: str, recursive: bool) -> Iterator[dict]:
-    """The entries of `folder` under the location `root`, for use where there is no session."""
+def folder_entries(root: str, folder: str, recursive: bool, first_page: int | None = None) -> Iterator[dict]:
+    """The entries of `folder` under the location `root`, for use where there is no session.
+
+    Beyond the `first_page` entries of a mounted folder, only `file_path` and `is_folder` are given.
+    """
     system, path = resolve(f"{root}/{folder}")
     is_local = isinstance(system, arrow_fs.LocalFileSystem)
-    for name, facts in _local_entries(path) if is_local else _remote_entries(system, path):
+    for name, facts in _local_entries(path, first_page) if is_local else _remote_entries(system, path):
         relative = f"{folder}/{name}" if folder else name
         if facts["is_folder"] and HIDDEN_FOLDER.fullmatch(name):
             continue
         if facts["is_folder"] and recursive:
-            yield from folder_entries(root, relative, recursive)
+            yield from folder_entries(root, relative, recursive, first_page)
         else:
             yield {"file_path": relative, **facts}
 
 
-def _open_folders(batches: Iterable[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+def _pages(entries: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while page := list(islice(entries, PAGE_ENTRIES)):
+        yield pa.RecordBatch.from_pylist(page, _ENTRY_ARROW_SCHEMA)
+
+
+def _open_folders(
+    batches: Iterable[pa.RecordBatch], root: str, first_page: int, recursive: bool
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
         yield batch.filter(~is_folder).cast(_ENTRY_ARROW_SCHEMA)
         for folder in batch["file_path"].filter(is_folder).to_pylist():
-            entries = folder_entries(root, folder, recursive)
-            while some := list(islice(entries, _BATCH_ENTRIES)):
-                yield pa.RecordBatch.from_pylist(some, _ENTRY_ARROW_SCHEMA)
+            yield from _pages(folder_entries(root, folder, recursive, first_page))
+
 
+def _look_up_names(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    _, path = resolve(root)
+    names = (name for batch in batches for name in batch["file_path"].to_pylist())
+    return _pages({"file_path": name, **facts} for name in names if (facts := _local_facts(f"{path}/{name}")))
 
-def list_folder(spark: SparkSession, path: str, subfolder: str = "") -> DataFrame:
+
+def list_folder(spark: SparkSession, path: str, subfolder: str = "", first_page: int = PAGE_ENTRIES) -> DataFrame:
     """The files under `path`, or under one subfolder of it, as they are now.
 
     Executors do the listing. Unlike Spark's `binaryFile` source, it keeps empty files and links.
+
+    A folder's names can only be read in sequence, but that is quick. The dear part of listing a mounted folder is
+    asking for each file's size and time, so beyond the `first_page` of a folder all tasks share that. No task holds
+    more than a page, and a file that goes in the meantime is left out. A remote store sends sizes and times with the
+    names, and Arrow fetches each of its folders whole.
     """
     root = Folder(spark, path).location
     top = spark.range(1, numPartitions=1).select(
@@ -130,12 +162,19 @@ def list_folder(spark: SparkSession, path: str, subfolder: str = "") -> DataFram
     # An estimate of one row would carry over to everything that is read from the files, and Spark
     # would take that for small enough to broadcast.
     entries = without_size_estimate(top)
+    open_folders = partial(_open_folders, root=root, first_page=first_page)
     for _ in range(PARALLEL_DEPTH - len([part for part in subfolder.split("/") if part])):
-        entries = entries.mapInArrow(partial(_open_folders, root=root, recursive=False), _ENTRY_SCHEMA)
+        entries = entries.mapInArrow(partial(open_folders, recursive=False), _ENTRY_SCHEMA)
         entries = entries.hint("rebalance", "file_path")
-    entries = entries.mapInArrow(partial(_open_folders, root=root, recursive=True), _ENTRY_SCHEMA)
+    entries = entries.mapInArrow(partial(open_folders, recursive=True), _ENTRY_SCHEMA)
+    is_bare_name = F.isnull("is_link")
+    files, measured = checkpoint_measuring(entries, bare_names=F.count_if(is_bare_name))
+    if measured["bare_names"]:
+        names = files.where(is_bare_name).select("file_path").repartition(task_count(spark), "file_path")
+        looked_up = names.mapInArrow(partial(_look_up_names, root=root), _ENTRY_SCHEMA)
+        files = checkpoint(files.where(~is_bare_name).union(looked_up))
     location = F.when(F.isnotnull("stored_bytes"), F.concat(F.lit(f"{root}/"), "file_path"))
-    return checkpoint(entries.drop("is_folder")).withColumn("source", location)
+    return files.drop("is_folder").withColumn("source", location)
 
 
 def _own_size(location: str) -> int | None:

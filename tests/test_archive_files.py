@@ -5,6 +5,7 @@ import random
 import tracemalloc
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,8 +18,9 @@ from hearsay.sinks.archives import write_archives
 from hearsay.sinks.files import copy_files
 from hearsay.sinks.tables import AppendTable
 from hearsay.sources import archive_walk
+from hearsay.sources import files as files_module
 from hearsay.sources.archives import audit_archives, read_folder, with_md5
-from hearsay.sources.files import folder_entries, list_folder
+from hearsay.sources.files import PAGE_ENTRIES, folder_entries, list_folder
 from tests.support import brute_force
 from tests.support.folders import write_files
 from tests.support.tables import assert_rows, frame, tuples
@@ -118,14 +120,16 @@ def test_a_corrupt_length_gathers_nothing():
         tracemalloc.stop()
 
 
-def test_a_listing_shows_links_and_empty_files_but_no_unfinished_ones(spark, tmp_path):
+@pytest.mark.parametrize("first_page", [0, 1, PAGE_ENTRIES])
+def test_a_listing_shows_links_and_empty_files_but_no_unfinished_ones(spark, tmp_path, first_page):
     write_files(tmp_path, {"a/b/c/d/deep é%20": b"abc", "_empty": b"", f"a/_staging-{'0' * 32}/half": b"x"})
     write_files(tmp_path, {"daily/_staging-old/b.gsp": b"abc"})
     (tmp_path / "a/held").symlink_to(tmp_path / "a/b/c/d/deep é%20")
     (tmp_path / "a/dropped").symlink_to(tmp_path / "nowhere")
 
+    listed = list_folder(spark, tmp_path, first_page=first_page)
     assert_rows(
-        with_md5(list_folder(spark, tmp_path), "md5").select("file_path", "is_link", "stored_bytes", "md5"),
+        with_md5(listed, "md5").select("file_path", "is_link", "stored_bytes", "md5"),
         [
             ("a/b/c/d/deep é%20", False, 3, "kAFQmDzST7DWlj99KOF/cg=="),
             ("a/held", True, 3, "kAFQmDzST7DWlj99KOF/cg=="),
@@ -137,6 +141,38 @@ def test_a_listing_shows_links_and_empty_files_but_no_unfinished_ones(spark, tmp
     assert list_folder(spark, tmp_path, "absent/").isEmpty()
 
 
+def test_all_tasks_share_the_files_of_a_flat_folder_and_skip_those_that_go(spark, tmp_path, monkeypatch):
+    contents = {f"daily/{number}.gsp": bytes(number) for number in range(200)}
+    write_files(tmp_path, {**contents, "daily/gone.gsp": b""})
+    read_names = files_module.checkpoint_measuring
+
+    def read_names_and_lose_a_file(*arguments, **measures):
+        names = read_names(*arguments, **measures)
+        (tmp_path / "daily/gone.gsp").unlink()
+        return names
+
+    monkeypatch.setattr(files_module, "checkpoint_measuring", read_names_and_lose_a_file)
+    listed = list_folder(spark, tmp_path, "daily", first_page=0)
+    assert_rows(listed.select("file_path", "stored_bytes"), [(path, len(held)) for path, held in contents.items()])
+    assert max(size for _, size in tuples(listed.groupBy(F.spark_partition_id()).count())) < 50
+
+
+def test_a_task_holds_one_page_of_a_folder_at_a_time(tmp_path, monkeypatch):
+    monkeypatch.setattr(files_module, "PAGE_ENTRIES", 4)
+    write_files(tmp_path, {str(number): b"" for number in range(10)})
+    top = pa.RecordBatch.from_pylist([{"file_path": "", "is_folder": True}], files_module._ENTRY_ARROW_SCHEMA)
+    pages = filter(len, files_module._open_folders([top], f"file:{tmp_path}", first_page=4, recursive=True))
+    assert [(len(page), page["stored_bytes"].null_count) for page in pages] == [(4, 0), (4, 4), (2, 2)]
+
+
+def test_small_files_get_the_same_content_from_a_single_shuffle(spark, tmp_path):
+    rows = [(name, place, b"%d" % place) for place in range(300, 0, -1) for name in ("a.gsp", "b.gsp.bz2")]
+    write_archives(frame(spark, RECORDS, [*rows, ("c.gsp", 0, None)]), tmp_path, ["place"], all_small=True)
+    content = archive([b"%d" % place for place in range(1, 301)])
+    assert (tmp_path / "a.gsp").read_bytes() == bz2.decompress((tmp_path / "b.gsp.bz2").read_bytes()) == content
+    assert (tmp_path / "c.gsp").read_bytes() == archive([])
+
+
 def test_records_from_a_folder_are_not_taken_for_a_small_table(spark, tmp_path, capsys):
     write_files(tmp_path, {"a.gsp": archive([b"x"])})
     spark.range(10**9).selectExpr("id AS record_no").join(read_folder(spark, tmp_path), "record_no").explain()
