@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hearsay.functions.columns import computed_once, sql
 from hearsay.llm.corpus import Keep, document_key, keyed_rows, materialise, workspace
 from hearsay.operators.lookups import narrow_to
-from hearsay.operators.skew import Lanes
+from hearsay.operators.skew import Lanes, OrderedGroups, whole_group
 from hearsay.runtime import brief_checkpoint, task_count, with_settings
 
 # Word frequencies are counted in this many hashed slots. Every task gets four bytes for each.
@@ -152,10 +152,7 @@ def _distinct_sets(hashed: DataFrame, rarity: DataFrame, filters: _Filters) -> D
 
 
 def _suspects(sets: DataFrame, filters: _Filters) -> DataFrame:
-    """The prefix entries that pass the filters with any other entry, and all those of hot tokens.
-
-    Each has a `seat` among its token's `crowd` of suspects. A set has much the same neighbours at every token.
-    """
+    """The prefix entries that pass the filters with any other entry, and all those of hot tokens."""
     entries = sets.selectExpr(*_ENTRY, "posexplode(prefix) AS (position, token)")
     is_hot = Lanes.of(entries, "token").count > 1
     hot, others, is_early = entries.where(is_hot), entries.where(~is_hot), F.expr(filters.is_early())
@@ -166,14 +163,17 @@ def _suspects(sets: DataFrame, filters: _Filters) -> DataFrame:
     # The late entries have the most common words of the prefixes, and never need to meet each other.
     early = others.where(is_early)
     late = meeting(others.where(~is_early), early, "merge").hint("rebalance")
-    passing = meeting(early, early, "merge").union(meeting(early, late, "shuffle_hash")).union(late)
-    # There are at most a few hot tokens per task.
-    hot_crowds = F.broadcast(hot.groupBy("token").agg(*sql(crowd="count(*)")))
-    return (
-        passing.withColumn("crowd", F.expr("count(*) OVER (PARTITION BY token)"))
-        .unionByName(hot.join(hot_crowds, "token"))
-        .withColumn("seat", F.expr(f"floor(shiftrightunsigned(set_id, 24) / {2**40}D * crowd)"))
-    )
+    return meeting(early, early, "merge").union(meeting(early, late, "shuffle_hash")).union(late).union(hot)
+
+
+def _seated(suspects: DataFrame) -> DataFrame:
+    """Each suspect with a `seat` among its token's `crowd`. A set has much the same neighbours at every token.
+
+    A token that is rare among all entries may still have most of the suspects, so large crowds are counted in slices.
+    """
+    counted = OrderedGroups.of(suspects, ["token"], ["set_id"]).scan(crowd=whole_group(F.sum, F.lit(1)))
+    seat = f"floor(shiftrightunsigned(set_id, 24) / {2**40}D * crowd)"
+    return counted.rows.select(*suspects.columns, "crowd", *sql(seat=seat))
 
 
 def _candidates(probes: DataFrame, suspects: DataFrame, filters: _Filters, met: int, circle: int) -> DataFrame:
@@ -226,7 +226,8 @@ def first_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         # Whole rows are copied much faster than Parquet encodes long arrays.
         with brief_checkpoint(_hashed(_lines(documents))) as hashed:
             sets = keep(_distinct_sets(hashed, keep(_rarity_table(hashed)), filters))
-        matched = _matched_places(keep(_suspects(sets, filters)), documents, filters, keep)
+        suspects = keep(_seated(keep(_suspects(sets, filters))))
+        matched = _matched_places(suspects, documents, filters, keep)
         places = sets.selectExpr("place.*", "false AS is_matched")
         numbers = "array_except(collect_list(line_no), collect_list(line_no) FILTER (WHERE is_matched))"
         return materialise(

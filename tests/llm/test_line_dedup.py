@@ -4,12 +4,13 @@ from fractions import Fraction
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearsay.llm import corpus, line_dedup
 from hearsay.llm.line_dedup import drop_similar_lines
-from hearsay.runtime import with_settings
+from hearsay.runtime import session_settings, with_settings
 from tests.llm.texts import VOCABULARY, documents, edited, odd_rows, prose, with_extras, words_of
-from tests.support.tables import assert_rows, frame
+from tests.support.tables import assert_rows, frame, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -86,5 +87,13 @@ def test_the_prefix_joins_share_their_shuffles(spark):
     assert planned._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 4
 
 
+def test_a_token_with_a_third_of_the_suspects_is_counted_by_many_tasks(spark):
+    suspects = spark.range(6_000).selectExpr("xxhash64(id) AS set_id", "int(if(id < 2000, -1, id div 2)) AS token")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        seated = line_dedup._seated(suspects).withColumn("task", F.spark_partition_id())
+        assert_rows(seated.where("seat BETWEEN 0 AND crowd - 1").groupBy("crowd").count(), [(2, 4_000), (2_000, 2_000)])
+        assert max(size for _, size, _ in tuples(seated.groupBy("task").agg(F.count("*"), F.max("seat")))) < 600
+
+
 def test_no_documents(spark):
     assert drop_similar_lines(documents(spark, [])).isEmpty()
