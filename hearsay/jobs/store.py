@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from hearsay.operators.numbering import number_at_most
 from hearsay.operators.records import ARCHIVE_ORDER, archived_payloads
 from hearsay.runtime import checkpoint, checkpoint_counting, literal_rows, session_with, task_count
 from hearsay.sinks.tables import AppendTable, Commit, Rows
+from hearsay.storage import Folder
 
 logger = logging.getLogger(__name__)
 
@@ -155,7 +157,15 @@ class SeenStore(AppendTable):
         spark = session_with(self.spark, {_LISTING_TASKS: str(task_count(self.spark))})
         # Each commit is the root of its own partitions, which Spark accepts only with this option.
         reader = spark.read.schema("digest binary, key_prefix string").option("ignoreInvalidPartitionPaths", True)
-        return reader.parquet(*(commit.location for commit in self.log.live()))
+        live = self.log.live()
+        flat = list(takewhile(self._is_flat, live))
+        partitioned = reader.parquet(*(commit.location for commit in live[len(flat) :]))
+        # Spark passes over files that lie beside partitions, and their messages would then count as new.
+        return partitioned.union(self._open(spark, flat).select("digest", key_prefix(0))) if flat else partitioned
+
+    def _is_flat(self, commit: Commit) -> bool:
+        """Whether a commit dates from before the store was partitioned. All such commits precede the others."""
+        return any(name.endswith(".parquet") for name in Folder(self.spark, commit.location).names())
 
     def _is_near(self, wanted: DataFrame, count: int) -> str:
         """SQL for the partitions, of any number of digits, in which the `wanted` digests can lie."""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from hearsay import runtime
 from hearsay.jobs import store as store_module
 from hearsay.jobs.migration import MigrationError, copied_rows, migrate
-from hearsay.jobs.store import SeenStore
+from hearsay.jobs.store import STORE_SCHEMA, SeenStore
 from hearsay.operators import lookups
+from hearsay.sinks.tables import AppendTable
 from hearsay.sources import database
 from hearsay.sources.tables import FEED
 from tests.support.faults import stop_before_commit
@@ -100,6 +101,21 @@ def test_compaction_deals_small_commits_to_prefixes(spark, tmp_path):
     assert store.max_id() == 199 and store.known(numbered(spark, 198, 202), 4).count() == 2
 
 
+def test_messages_of_commits_without_partitions_stay_known(spark, tmp_path):
+    for bounds in ((0, 5), (5, 5), (5, 10)):
+        AppendTable(spark, tmp_path, STORE_SCHEMA).append(numbered(spark, *bounds))
+    store = SeenStore(spark, tmp_path)
+
+    def admit(end):
+        offered = numbered(spark, end).withColumnRenamed("message_id", "first_seq")
+        return store.admit(offered, end, ["first_seq"]).select("message_id", "payload")
+
+    assert_rows(admit(11), [(10, b"10")])
+    assert_rows(admit(12), [(11, b"11")])
+    store.compact()
+    assert_rows(admit(13), [(12, b"12")])
+
+
 def insert(path, rows) -> str:
     with closing(sqlite3.connect(path)) as connection, connection:
         connection.execute("CREATE TABLE IF NOT EXISTS messages (id INTEGER PRIMARY KEY, raw BLOB UNIQUE NOT NULL)")
