@@ -1,4 +1,4 @@
-"""Archives as the Spark format `gsp`, for `spark.read`, `spark.readStream`, `df.write` and SQL.
+"""Archives as the Spark format `gsp`, for `spark.read`, `spark.readStream`, `df.write`, `df.writeStream` and SQL.
 
     register(spark)
     spark.sql("CREATE TEMPORARY VIEW january USING gsp OPTIONS (path '/data', start '2025-01-01', end '2025-02-01')")
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from hearsay.archive_format.arrivals import ArchiveStreamReader
 from hearsay.archive_format.reading import SCHEMAS, ArchiveReader, PruningReader, ReadOptions
-from hearsay.archive_format.writing import ArchiveWriter
+from hearsay.archive_format.writing import ArchiveStreamWriter, ArchiveWriter
 from hearsay.runtime import task_count
 from hearsay.storage import Folder
 
@@ -44,6 +44,11 @@ class ArchiveSource(DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> ArchiveWriter:
         return ArchiveWriter(self.options, schema, overwrite)
 
+    def streamWriter(self, schema: StructType, overwrite: bool) -> ArchiveStreamWriter:
+        if overwrite:
+            raise ValueError("a stream can only append to archives")
+        return ArchiveStreamWriter(self.options, schema)
+
 
 def register(spark: SparkSession) -> None:
     """Make the format known to a session, and let that hand filters to Python sources."""

@@ -13,8 +13,9 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
-from pyspark.sql.datasource import DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.datasource import DataSourceArrowWriter, DataSourceStreamArrowWriter, WriterCommitMessage
 from pyspark.sql.types import BinaryType, StructType
 
 from hearsay.archive_format.reading import location_of, one_of
@@ -26,6 +27,8 @@ from hearsay.sources.files import folder_entries
 from hearsay.storage import move_file, resolve
 
 _SUFFIXES = {"bzip2": COMPRESSED_SUFFIX, "none": PLAIN_SUFFIX}
+# The property by which Spark tells a task its stream. The id lasts as long as the stream's checkpoint.
+_STREAM_ID = "sql.streaming.queryId"
 
 
 @dataclass
@@ -35,6 +38,14 @@ class _Written(WriterCommitMessage):
     files: list[tuple[str, str]]
 
 
+@dataclass
+class _Streamed(_Written):
+    """Spark commits a stream's batch through a new writer, which learns the rest from the tasks."""
+
+    staging: str
+    stream_id: str
+
+
 def _length_prefix(length: int) -> bytes:
     for marker, (width, least) in sorted(LONG_FORMS.items(), reverse=True):
         if length >= least:
@@ -54,25 +65,30 @@ def _is_archive(file_path: str | None) -> bool:
     return (file_path or "").endswith(tuple(_SUFFIXES.values()))
 
 
-class ArchiveWriter(DataSourceArrowWriter):
-    """Writes the binary column `record` in the order of the rows. A null adds nothing but makes its file exist.
+def _staged_files(messages: Sequence[_Written | None]) -> dict[str, str]:
+    """Where each file of a job lies, by the path that it is to get."""
+    written = [file for message in messages if message for file in message.files]
+    if split := [name for name, parts in Counter(map(itemgetter(0), written)).items() if parts > 1]:
+        raise ValueError(f"the rows of {split[0]} don't lie together; partition and sort them by file_path")
+    return dict(written)
 
-    With a column `file_path`, each row goes to that archive, which is compressed if its name says so; the rows of
-    one file must follow each other in one partition. Without it each partition makes files of its own, whose names
-    sort in the order of the rows. They hold about `maxFileBytes` before their `compression`, `bzip2` or `none`.
-    In place of `record`, the column `packed` takes the output of `pack_records`.
 
-    The mode `append` replaces nothing and fails if a name is taken. With `overwrite`, the folder's earlier archives
-    step back into a hidden subfolder, where they are kept. If anything fails, the folder stays as it was.
-    """
+def _clear(staging: str) -> None:
+    system, path = resolve(staging)
+    with suppress(FileNotFoundError):
+        system.delete_dir(path)
 
-    def __init__(self, options: Mapping[str, str], schema: StructType, overwrite: bool):
+
+class _StagingWriter:
+    """The tasks' part of a write, which is the same for batch jobs and streams."""
+
+    def __init__(self, options: Mapping[str, str], schema: StructType):
         binaries = {field.name for field in schema if field.dataType == BinaryType()}
         self._is_named = "file_path" in schema.names
         self._is_packed = self._is_named and "packed" in binaries and "record" not in binaries
         if not self._is_packed and "record" not in binaries:
             raise ValueError("archives are written from a binary column called record")
-        self._root, self._overwrite, self._job = location_of(options), overwrite, uuid.uuid4().hex
+        self._root, self._job = location_of(options), uuid.uuid4().hex
         self._staging = f"{self._root}/_staging-{self._job}"
         self._suffix = _SUFFIXES[one_of(options, "compression", *_SUFFIXES)]
         self._max_file_bytes = max(int(options.get("maxFileBytes", 256 << 20)), 1)
@@ -88,18 +104,46 @@ class ArchiveWriter(DataSourceArrowWriter):
             files.append((file_path, write_part(self._staging, content)["location"]))
         return _Written(files)
 
+    def _frames(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each row's `file_path` and the bytes that it adds to that file, as `frame`."""
+        stem, before = f"part-{TaskContext.get().partitionId():07d}-{self._job}", 0
+        for batch in filter(len, batches):
+            frames = batch["packed"] if self._is_packed else _framed(batch["record"])
+            if self._is_named:
+                paths = batch["file_path"]
+            else:
+                starts = np.cumsum(np.append(before, pc.binary_length(frames)))
+                numbers, places = np.unique(starts[:-1] // self._max_file_bytes, return_inverse=True)
+                paths = pa.array([f"{stem}-{number:012d}{self._suffix}" for number in numbers]).take(places)
+                before = starts[-1]
+            yield pa.record_batch({"file_path": paths, "frame": frames})
+
+
+class ArchiveWriter(_StagingWriter, DataSourceArrowWriter):
+    """Writes the binary column `record` in the order of the rows. A null adds nothing but makes its file exist.
+
+    With a column `file_path`, each row goes to that archive, which is compressed if its name says so; the rows of
+    one file must follow each other in one partition. Without it each partition makes files of its own, whose names
+    sort in the order of the rows. They hold about `maxFileBytes` before their `compression`, `bzip2` or `none`.
+    In place of `record`, the column `packed` takes the output of `pack_records`.
+
+    The mode `append` replaces nothing and fails if a name is taken. With `overwrite`, the folder's earlier archives
+    step back into a hidden subfolder, where they are kept. If anything fails, the folder stays as it was.
+    """
+
+    def __init__(self, options: Mapping[str, str], schema: StructType, overwrite: bool):
+        super().__init__(options, schema)
+        self._overwrite = overwrite
+
     def commit(self, messages: Sequence[_Written | None]) -> None:
-        written = [file for message in messages if message for file in message.files]
-        names = Counter(file_path for file_path, _ in written)
-        if split := [name for name, parts in names.items() if parts > 1]:
-            raise ValueError(f"the rows of {split[0]} don't lie together; partition and sort them by file_path")
+        staged = _staged_files(messages)
         earlier = [entry["file_path"] for entry in folder_entries(self._root, "", recursive=True)]
-        if not self._overwrite and (taken := names.keys() & earlier):
+        if not self._overwrite and (taken := staged.keys() & earlier):
             raise FileExistsError(f"{self._root}/{min(taken)} exists already")
 
         stale = filter(_is_archive, earlier) if self._overwrite else ()
         moves = [(f"{self._root}/{name}", f"{self._root}/_superseded-{self._job}/{name}") for name in stale]
-        moves += [(location, f"{self._root}/{name}") for name, location in written]
+        moves += [(location, f"{self._root}/{name}") for name, location in staged.items()]
         with ExitStack() as undo:
             for source, target in moves:
                 move_file(source, target)
@@ -107,26 +151,35 @@ class ArchiveWriter(DataSourceArrowWriter):
             undo.pop_all()
         system, path = resolve(self._root)
         system.create_dir(path)
-        self._clear_staging()
+        _clear(self._staging)
 
     def abort(self, messages: Sequence[_Written | None]) -> None:
-        self._clear_staging()
+        _clear(self._staging)
 
-    def _clear_staging(self) -> None:
-        system, path = resolve(self._staging)
-        with suppress(FileNotFoundError):
-            system.delete_dir(path)
 
-    def _frames(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each row's `file_path` and the bytes that it adds to that file, as `frame`."""
-        stem, before = f"part-{TaskContext.get().partitionId():07d}-{self._job}", 0
-        for batch in filter(len, batches):
-            frames = batch["packed"] if self._is_packed else _framed(batch["record"])
-            if self._is_named:
-                paths = batch["file_path"]
-            else:
-                starts = np.cumsum(np.append(before, pc.binary_length(frames)))
-                numbers, places = np.unique(starts[:-1] // self._max_file_bytes, return_inverse=True)
-                paths = pa.array([f"{stem}-{number:012d}{self._suffix}" for number in numbers]).take(places)
-                before = starts[-1]
-            yield pa.record_batch({"file_path": paths, "frame": frames})
+class ArchiveStreamWriter(_StagingWriter, DataSourceStreamArrowWriter):
+    """Appends a stream, with the columns and options of `ArchiveWriter`, and each record exactly once.
+
+    A batch's files appear together in the subfolder `stream-ID/batch-NUMBER`, by one rename that the file system
+    must make atomically. A batch that Spark replays finds its subfolder and adds nothing. The id belongs to the
+    stream's checkpoint, so several streams can share a folder. A batch without rows leaves no trace.
+    """
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Streamed:
+        return _Streamed(super().write(iterator).files, self._staging, TaskContext.get().getLocalProperty(_STREAM_ID))
+
+    def commit(self, messages: Sequence[_Streamed | None], batch_id: int) -> None:
+        if not (staged := _staged_files(messages)):
+            return
+        task = next(filter(None, messages))
+        published, gathered = f"{self._root}/stream-{task.stream_id}/batch-{batch_id:010d}", f"{task.staging}/batch"
+        system, path = resolve(published)
+        if system.get_file_info(path).type == arrow_fs.FileType.NotFound:
+            for name, location in staged.items():
+                move_file(location, f"{gathered}/{name}")
+            move_file(gathered, published)
+        _clear(task.staging)
+
+    def abort(self, messages: Sequence[_Streamed | None], batch_id: int) -> None:
+        if task := next(filter(None, messages), None):
+            _clear(task.staging)

@@ -174,6 +174,55 @@ def test_a_stream_tells_files_by_version_and_replays_from_its_offsets(spark, tmp
     assert between(nothing, first) == ["same.gsp"]
 
 
+def drain(stream, folder, checkpoint, mode="append") -> None:
+    """Write all that the stream holds now through the format."""
+    register(stream.sparkSession)
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(checkpoint))
+    writer.start(str(folder), "gsp", mode).awaitTermination()
+
+
+@pytest.fixture
+def lines(spark, tmp_path):
+    """A stream with a `record` for each line of the files in the folder `in`."""
+    write_files(tmp_path / "in", {"first": b"a\nb"})
+    return spark.readStream.text(str(tmp_path / "in")).selectExpr("binary(value) AS record")
+
+
+def test_a_stream_is_written_once_although_a_batch_is_replayed(lines, tmp_path):
+    out, checkpoint = tmp_path / "out", tmp_path / "checkpoint"
+    drain(lines, out, checkpoint)
+    published = contents(out)
+
+    # As if the stream had stopped after publishing its batch, but before noting that.
+    for note in (checkpoint / "commits").iterdir():
+        note.unlink()
+    drain(lines, out, checkpoint)
+    assert (checkpoint / "commits/0").exists() and contents(out) == published
+
+    write_files(tmp_path / "in", {"second": b"c\n\na"})
+    drain(lines, out, checkpoint)
+    batches = [sum(records_by_file(batch).values(), []) for batch in sorted(out.glob("*/*"))]
+    assert batches == [[b"a", b"b"], [b"c", b"", b"a"]]
+
+
+def test_streams_share_a_folder_and_their_named_files_keep_their_times(spark, lines, tmp_path):
+    named = lines.withColumn("file_path", F.expr("if(record = X'61', 'frames-202501060000.gsp', 'late/frames.gsp')"))
+    for checkpoint in ("one", "other"):
+        drain(named, tmp_path / "out", tmp_path / checkpoint)
+    read = load_archives(spark, tmp_path / "out", damaged="fail").select("name_time", "record")
+    assert_rows(read, [(at(0), b"a"), (None, b"b")] * 2)
+
+
+def test_a_stream_publishes_nothing_of_an_empty_or_failed_batch_and_never_replaces(lines, tmp_path):
+    write_files(tmp_path, {"in/second": b"c", "out/old.gsp": b"old"})
+    drain(lines.where("length(record) > 1"), tmp_path / "out", tmp_path / "empty")
+    with pytest.raises(Exception, match="don't lie together"):
+        drain(lines.withColumn("file_path", F.lit("split.gsp")), tmp_path / "out", tmp_path / "split")
+    with pytest.raises(Exception, match="can only append"):
+        drain(lines.groupBy("record").count(), tmp_path / "out", tmp_path / "whole", "complete")
+    assert os.listdir(tmp_path / "out") == ["old.gsp"]
+
+
 def test_a_replay_export_is_a_fixed_point_and_leaves_no_stale_files(spark, tmp_path):
     channel, loop = channel_announcement(5, 1, 2), channel_announcement(2**63, 1, 1)
     newest = [channel, channel_update(5, 9), channel_update(5, 1, flags=1), loop, node_announcement(1, 8, b"new")]
