@@ -3,25 +3,41 @@
 Chains of nodes with two neighbours are first folded into links with a length. All sampled sources then
 search the folded graph together, so the number of steps follows its diameter, however long the chains
 are. The nodes inside a chain get their values from its two ends.
+
+The nodes are hashed into blocks and the sources dealt into batches. A step is one shuffle, which moves a row
+of packed arrays for each batch and pair of blocks; see `search_tiles`.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearsay.functions.columns import sql
-from hearsay.operators.graph import STEPS_PER_CHECKPOINT, Graph, arrival, connected_components, starting_points
+from hearsay.operators import search_tiles
+from hearsay.operators.graph import STEPS_PER_CHECKPOINT, Graph, connected_components
 from hearsay.operators.skew import salted_lookup
-from hearsay.runtime import checkpoint_counting, checkpoint_measuring, scratch_table
+from hearsay.runtime import checkpoint_counting, checkpoint_measuring, scratch_table, task_count
 
 # How many standard errors of an estimate have to fit within the tolerance.
 CONFIDENCE = 4
-# A chain's nodes meet the sources in stretches of this many, so that a long one is spread over tasks.
-_STRETCH = 1024
+# These bound the memory of a task. They decide how the work is spread, never what the result is.
+LINKS_PER_BLOCK = 1 << 15
+SOURCES_PER_TILE = 64
+OFFERS_PER_TILE = 1 << 22
+TILES_PER_TASK = 4
+_STEP_SETTINGS = {
+    # Adaptive execution would size the tasks by the packed rows that they read, and not by the work in them.
+    "spark.sql.adaptive.enabled": "false",
+    # Steps end in a checkpoint, after which nothing reads their shuffles again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def _walks(arcs: DataFrame) -> tuple[DataFrame, int]:
@@ -48,100 +64,68 @@ def _walks(arcs: DataFrame) -> tuple[DataFrame, int]:
         walks = walks.where("onward IS NULL").union(longer)
 
 
-def _count_paths(graph: Graph, sources: DataFrame, settings: Mapping[str, str]) -> tuple[DataFrame, int]:
-    """The `distance` and number of shortest `paths` from each `source` to each `node` outside chains.
+@dataclass(frozen=True)
+class _Blocks:
+    """A row for each `block` of the folded graph, with its `nodes` and the `links` that end in them."""
 
-    A node passes on the paths that are `fresh` at its best distance so far. Its `level` is the most links on
-    any of them, so paths only lead to higher levels. The highest is returned too.
-    """
-    offers = sql(
-        distance="distance + coalesce(length, 0)",
-        paths="if(target IS NULL, paths, fresh)",
-        fresh="if(target IS NULL, 0, fresh)",
-        level="level + int(target IS NOT NULL)",
-    )
-    sums = sql(paths="sum(paths)", fresh="sum(fresh)", level="max(level)")
-    best = sql(distance="min(distance)", **{name: f"min_by({name}, distance)" for name in ("paths", "fresh", "level")})
-    at_start = sql(source="node", distance="0L", paths="1D", fresh="1D", level="0")
-    state = starting_points(sources).select("node", *at_start)
-    while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            sent = graph.send(state.withColumn("active", F.expr("fresh > 0"))).select("source", arrival(), *offers)
-            by_distance = sent.repartition("source", "node").groupBy("source", "node", "distance").agg(*sums)
-            state = by_distance.groupBy("source", "node").agg(*best)
-        state, measured = checkpoint_measuring(state, settings, fresh=F.max("fresh"), levels=F.max("level"))
-        if not measured["fresh"]:
-            return state.drop("fresh"), measured["levels"]
+    rows: DataFrame
+    count: int
+    # The most links or nodes in any of them.
+    largest: int
+
+    @classmethod
+    def of(cls, walks: DataFrame, walk_count: int) -> _Blocks:
+        """A link knows the `block` and `place` of the node that it comes from, and the `chain` that it runs along."""
+        blocks = math.ceil(walk_count / LINKS_PER_BLOCK)
+        homes = walks.select("*", *sql(block=f"int(pmod(node, {blocks}))", home=f"int(pmod(target, {blocks}))"))
+        numbers = sql(
+            place="dense_rank() OVER (PARTITION BY block ORDER BY node) - 1",
+            chain="dense_rank() OVER (PARTITION BY home ORDER BY target, before_last) - 1",
+        )
+        link = "struct(block, place, node, target, chain, int(length) AS length)"
+        links = homes.select("*", *numbers).select(*sql(block="home", link=link))
+        members = links.unionByName(homes.select("block", "node").distinct(), allowMissingColumns=True)
+        lists = sql(nodes="sort_array(collect_list(node))", links="sort_array(collect_list(link))")
+        rows, measured = checkpoint_measuring(
+            members.repartition(blocks, "block").groupBy("block").agg(*lists),
+            count=F.count("*"),
+            largest=F.expr("coalesce(max(greatest(size(nodes), size(links))), 1)"),
+        )
+        return cls(rows, **measured)
 
 
-def _link_uses(graph: Graph, reached: DataFrame) -> DataFrame:
-    """How each source's paths use each link, seen from its `node`.
+def _step(tiles: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str = search_tiles.TILE_SCHEMA) -> DataFrame:
+    """Bring each tile together with the parcels for it, and apply `step` to them."""
+    return tiles.groupBy("batch", "block").applyInArrow(lambda group: step(group), schema)
 
-    `inside` counts the link's own nodes that they reach this way, and `ratio` is the share of the paths to
-    its `target` that come along it. A link that has the source inside it ends there.
-    """
-    far_ends = reached.select("source", *sql(target="node", far="struct(distance, paths, level)"))
-    own_links = graph.arcs.select(*sql(source="node", node="target", second="before_last", to_source="length"))
-    steps = {
-        "far": "if(to_source IS NULL, far, struct(0L AS distance, 1D AS paths, 0 AS level))",
-        "span": "coalesce(to_source, length)",
-        # Twice the distance from the node to where its paths meet those from the other end.
-        "meeting": "far.distance + span - distance",
-        "inside": """greatest((meeting - 1) div 2, 0)
-                     + if(meeting % 2 = 0 AND meeting BETWEEN 1 AND 2 * span - 1, paths / (paths + far.paths), 0)""",
-        "ratio": "if(meeting = 2 * span, paths / far.paths, 0)",
-    }
-    uses = graph.send(reached.withColumn("active", F.lit(True))).join(far_ends, ["source", "target"])
-    uses = uses.join(own_links, ["source", "node", "second"], "left")
-    for name, step in steps.items():
-        uses = uses.withColumn(name, F.expr(step))
-    used = uses.where("inside > 0 OR ratio > 0")
-    return used.select("source", *graph.arcs.columns, "inside", "ratio", "far.level")
-
-
-def _along_chains(graph: Graph, uses: DataFrame, outer: DataFrame) -> DataFrame:
-    """Each source's `dependency` on the nodes inside chains: what enters a chain, less one for each hop into it."""
-    entering = (
-        uses.where("length > 1")
-        .join(outer.withColumnRenamed("node", "target"), ["source", "target"], "left")
-        .withColumn("flow", F.expr("inside + ratio * (1 + coalesce(dependency, 0))"))
-    )
-    # A chain's nodes know their hops to its ends. A source may lie inside, so its links count from the far end.
-    from_node = "struct(node AS end, second AS gate, flow AS at_end, -1 AS per_hop)"
-    from_target = "struct(target AS end, before_last AS gate, flow - length AS at_end, 1 AS per_hop)"
-    ramps = entering.selectExpr(
-        "source",
-        "length",
-        f"if(node = source, {from_target}, {from_node}) AS ramp",
-        f"explode(sequence(0L, (length - 1) div {_STRETCH})) AS stretch",
-    )
-    inner = graph.arcs.join(graph.degrees().where("neighbours = 2"), "node", "left_semi")
-    place = sql(end="target", gate="before_last", hops="length", stretch=f"length div {_STRETCH}")
-    return (
-        ramps.select("source", "length", "stretch", "ramp.*")
-        .join(inner.select("node", *place), ["end", "gate", "stretch"])
-        .where("hops < length AND at_end + per_hop * hops > 0")
-        .groupBy("source", "node")
-        .agg(*sql(dependency="sum(at_end + per_hop * hops)"))
-    )
 
+def _dependencies(blocks: _Blocks, sources: DataFrame, source_count: int) -> tuple[DataFrame, dict[str, str]]:
+    """Rows of `node`, `total` and `squares`, which add up the sources' dependencies on it and their squares.
 
-def _dependencies(graph: Graph, sources: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """Rows of `node`, `total` and `squares`, which add up the sources' dependencies on it and their squares."""
-    reached, levels = _count_paths(graph, sources, settings)
-    uses, _ = scratch_table(_link_uses(graph, reached))
-    outer = uses.groupBy("source", "node").agg(*sql(dependency="sum(inside + ratio)"))
-    # A node keeps its value in its first row, and hands a share of it back along each link that leads to it.
-    handed_back = "inline(concat(array(struct(node, 1D AS ratio)), coalesce(ways_back, array())))"
-    for steps, level in enumerate(range(levels, 1, -1), start=1):
-        arriving = uses.where(f"level = {level} AND ratio > 0").withColumn("way", F.struct("node", "ratio"))
-        ways_back = arriving.groupBy("source", *sql(node="target")).agg(*sql(ways_back="collect_list(way)"))
-        shares = outer.join(ways_back, ["source", "node"], "left").selectExpr("source", "dependency", handed_back)
-        outer = shares.groupBy("source", "node").agg(*sql(dependency="sum(dependency * ratio)"))
-        if steps % STEPS_PER_CHECKPOINT == 0 or level == 2:
-            outer, _ = checkpoint_measuring(outer, settings, size=F.count("*"))
-    on_others = outer.where("node != source").union(_along_chains(graph, uses, outer))
-    return on_others.select("node", *sql(total="dependency", squares="dependency * dependency"))
+    The settings to compute them under are returned too. A hub makes its block large, so the sources are
+    then cut into more batches, and more tasks share its links.
+    """
+    batches = math.ceil(source_count / min(max(OFFERS_PER_TILE // blocks.largest, 1), SOURCES_PER_TILE))
+    tile_count = max(batches * blocks.count, 1)
+    tasks = max(min(task_count(sources.sparkSession), tile_count), tile_count // TILES_PER_TASK)
+    settings = {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)}
+
+    dealt = sources.withColumn("batch", F.expr(f"row_number() OVER (PARTITION BY 0 ORDER BY node) % {batches}"))
+    batched = dealt.groupBy("batch").agg(*sql(sources="sort_array(collect_list(node))"))
+    tiles = _step(blocks.rows.crossJoin(F.broadcast(batched)), search_tiles.start)
+    steps = levels = 0
+    while levels == steps:
+        for steps in range(steps + 1, steps + 1 + STEPS_PER_CHECKPOINT):
+            tiles = _step(tiles, partial(search_tiles.count_paths, steps))
+        tiles, measured = checkpoint_measuring(tiles, settings, levels=F.expr("coalesce(max(level), 0)"))
+        levels = measured["levels"]
+
+    tiles = _step(tiles, search_tiles.offer_far_ends)
+    for level in range(levels, 0, -1):
+        tiles = _step(tiles, partial(search_tiles.hand_back, level))
+        if level % STEPS_PER_CHECKPOINT == 0 and level < levels:
+            tiles, _ = checkpoint_measuring(tiles, settings, size=F.count("*"))
+    return _step(tiles, search_tiles.add_up, search_tiles.SUMS_SCHEMA), settings
 
 
 def estimate_betweenness(arcs: DataFrame, tolerance: float = 0.05, first_sources: int = 320) -> DataFrame:
@@ -151,24 +135,22 @@ def estimate_betweenness(arcs: DataFrame, tolerance: float = 0.05, first_sources
     `tolerance`, so its size doesn't depend on the size of the graph. A graph with no more nodes than
     `first_sources` gets exact values, and so does a component that is a plain ring.
     """
-    arcs, _ = scratch_table(arcs)
+    arcs, arc_count = scratch_table(arcs)
     degrees, nodes = checkpoint_counting(arcs.groupBy("node").agg(*sql(neighbours="count(*)")))
     if nodes < 3:
         return degrees.withColumn("betweenness", F.lit(0.0))
 
-    # The searches move a row per source and link, so they use 8-byte hashes of the ids. The least
-    # hashes are a uniform sample as well.
+    # The searches use 8-byte hashes of the ids. The least hashes are a uniform sample as well.
     walks, in_rings = _walks(arcs.selectExpr("xxhash64(node) AS node", "xxhash64(target) AS target"))
-    graph = Graph(walks.where("onward IS NULL").drop("onward"))
+    blocks = _Blocks.of(walks.where("onward IS NULL"), arc_count)
     shuffled = degrees.selectExpr("xxhash64(node) AS node").orderBy("node")
     pairs = (nodes - 1) * (nodes - 2)
     sums = degrees.selectExpr("xxhash64(node) AS node", "0D AS total", "0D AS squares")
     sampled, wanted = 0, min(first_sources, nodes)
     while sampled < wanted:
-        settings = graph.step_settings(rows_per_node=wanted - sampled)
-        added = sums.union(_dependencies(graph, shuffled.limit(wanted).offset(sampled), settings))
+        added, settings = _dependencies(blocks, shuffled.limit(wanted).offset(sampled), wanted - sampled)
         sums, measured = checkpoint_measuring(
-            added.groupBy("node").agg(*sql(total="sum(total)", squares="sum(squares)")),
+            sums.union(added).groupBy("node").agg(*sql(total="sum(total)", squares="sum(squares)")),
             settings,
             variance=F.expr(f"max(squares / {wanted} - pow(total / {wanted}, 2))"),
         )

@@ -41,7 +41,7 @@ class Graph:
         """Each state row once with a null `target`, and if it is `active` once more per arc of its node."""
         return state.withColumn(LANE, self._visits).join(self._dealt, ["node", LANE], "left")
 
-    def step_settings(self, rows_per_node: int = 1) -> dict[str, str]:
+    def step_settings(self) -> dict[str, str]:
         """The settings to compute steps under.
 
         Adaptive execution would size a step's tasks by the small state that they read and not by the
@@ -49,7 +49,7 @@ class Graph:
         classes let all steps share their compiled code.
         """
         spark = self.arcs.sparkSession
-        tasks = min(task_count(spark), math.ceil((self.size + 1) * rows_per_node / MESSAGES_PER_TASK))
+        tasks = min(task_count(spark), math.ceil((self.size + 1) / MESSAGES_PER_TASK))
         return {
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.shuffle.partitions": str(tasks),

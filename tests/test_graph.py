@@ -90,3 +90,34 @@ def test_betweenness_is_exact_on_chains_loops_rings_and_ties(spark):
         edges += pairwise([start, *islice(unused, inner), end])
     exact = brute_force.exact_betweenness(brute_force.neighbours_of(edges))
     assert_rows(estimate_betweenness(both_ways(spark, edges)).drop("neighbours"), exact.items())
+
+
+def test_betweenness_is_exact_when_paths_cross_many_blocks(spark):
+    chance, edges, unused = random.Random(8), [(0, spoke) for spoke in range(1, 40)], iter(range(100, 1_000))
+    for _ in range(90):
+        inner = islice(unused, chance.choice([0, 0, 0, 1, 2, 5]))
+        edges += pairwise([chance.randrange(60), *inner, chance.randrange(60)])
+    exact = brute_force.exact_betweenness(brute_force.neighbours_of(edges))
+    with mock.patch.object(betweenness, "LINKS_PER_BLOCK", 16):
+        assert_rows(estimate_betweenness(both_ways(spark, edges)).drop("neighbours"), exact.items())
+
+
+def test_betweenness_of_a_graph_that_is_only_a_ring(spark):
+    edges = [(link, (link + 1) % 7) for link in range(7)]
+    exact = brute_force.exact_betweenness(brute_force.neighbours_of(edges))
+    assert_rows(estimate_betweenness(both_ways(spark, edges)).drop("neighbours"), exact.items())
+
+
+def test_betweenness_keeps_no_row_per_source_and_node(spark):
+    chance, nodes = random.Random(7), 300
+    arcs = both_ways(spark, [(node, chance.randrange(nodes)) for node in range(nodes) for _ in range(3)])
+    sizes = []
+
+    def counting(*args, **kwargs):
+        kept, measured = graph.checkpoint_measuring(*args, **kwargs)
+        sizes.append(kept.count())
+        return kept, measured
+
+    with mock.patch.object(betweenness, "checkpoint_measuring", counting):
+        assert len(tuples(estimate_betweenness(arcs))) == nodes
+    assert max(sizes) <= arcs.count()
