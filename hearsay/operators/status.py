@@ -15,18 +15,36 @@ INITIAL_STATUS = "stopped"
 
 
 def _registered(ops: DataFrame, *kinds: str) -> DataFrame:
-    return ops.where(F.col("service").isin(*REGISTERED_SERVICES) & F.col("op_kind").isin(*kinds)).distinct()
+    return ops.where(F.col("service").isin(*REGISTERED_SERVICES) & F.col("op_kind").isin(*kinds))
+
+
+def _last_messages(ops: DataFrame) -> DataFrame:
+    """Each service's last message, with the number of its `_messages`.
+
+    A message sets one bit in a word for 64 consecutive values of `op_seq`. Copies set the same bit, so they
+    count once without any task keeping a row for each message.
+    """
+    bit = "shiftleft(1L, int(op_seq & 63))"
+    last = sql(op_seq="max(op_seq)", op_ts="max_by(op_ts, op_seq)")
+    return (
+        _registered(ops, "message")
+        .groupBy(*SERVICE, *sql(word="shiftright(op_seq, 6)"))
+        .agg(*sql(bits=f"bit_or({bit})"), *last)
+        .groupBy(*SERVICE)
+        .agg(*sql(_messages="sum(bit_count(bits))", op_kind="'message'"), *last)
+    )
 
 
 def summarise_services(ops: DataFrame) -> DataFrame:
     """A row for each registered service that has operations. `last_update` is null without a status."""
     return (
-        _registered(ops, "status", "message")
+        _registered(ops, "status")
+        .unionByName(_last_messages(ops), allowMissingColumns=True)
         .groupBy(*SERVICE)
         .agg(
             *sql(
                 latest="max_by(struct(new_status, error_text, op_ts), op_seq) FILTER (WHERE op_kind = 'status')",
-                message_count="count_if(op_kind = 'message')",
+                message_count="coalesce(sum(_messages), 0)",
                 last_message_ts="max_by(op_ts, op_seq) FILTER (WHERE op_kind = 'message')",
                 last_op_seq="max(op_seq)",
             )
@@ -71,7 +89,7 @@ def service_status(ops: DataFrame) -> DataFrame:
 
 def error_episodes(ops: DataFrame) -> DataFrame:
     """Each unbroken run of error reports of a service, with the status that ended it."""
-    changes = _registered(ops, "status").withColumn("is_error", F.expr("new_status <=> 'error'"))
+    changes = _registered(ops, "status").distinct().withColumn("is_error", F.expr("new_status <=> 'error'"))
     runs = OrderedGroups.materialised(changes, SERVICE, ["op_seq"]).runs(["is_error"], ["op_ts", "new_status"])
     duration = seconds_between("op_ts", "next_run.op_ts")
     return runs.where("is_error").select(

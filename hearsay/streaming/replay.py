@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearsay.runtime import scratch_folder
+from hearsay.runtime import scratch_folder, with_settings
 from hearsay.storage import Folder
 from hearsay.streaming.progress import await_end
 
@@ -33,7 +33,9 @@ def replay(
     waiting, inbox = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/inbox")
 
     numbered = recorded.withColumn("instalment", instalment_of(recorded, order_by, instalments))
-    numbered.write.partitionBy("instalment").parquet(waiting.location)
+    # With a file open for each instalment, a task streams its rows instead of sorting them all in memory.
+    unsorted = with_settings(numbered, {"spark.sql.maxConcurrentOutputFileWriters": str(instalments + 1)})
+    unsorted.write.partitionBy("instalment").parquet(waiting.location)
 
     inbox.create()
     stream = spark.readStream.schema(recorded.schema).option("recursiveFileLookup", True).parquet(inbox.location)
