@@ -37,6 +37,8 @@ HANDOVER_SOURCES = {"dedup.outgoing": "dedup_unique", "archiver.incoming": "dedu
 RECEIVED_KEY = "bridge.received"
 # A service's logs carry on across its restarts, so to the reports it is one process.
 PROCESS_ID = 0
+# A large batch's messages are logged by several tasks, each of which writes at most this many.
+MESSAGES_PER_FILE = 1 << 18
 
 Gauges = Mapping[str, float | str]
 
@@ -131,7 +133,8 @@ class StatusLog(AppendTable):
                 "new_status": F.when(is_status, status),
                 "error_text": F.when(is_status, error),
             }
-            numbers = self.spark.range(last_seq + 1, last_seq + messages + 2, numPartitions=messages // 2**24 + 1)
+            files = messages // MESSAGES_PER_FILE + 1
+            numbers = self.spark.range(last_seq + 1, last_seq + messages + 2, numPartitions=files)
             parts.append(numbers.withColumns(fields))
             last_seq += messages + 1
         stamps = sql(op_seq="id", process_id=str(PROCESS_ID), op_ts="current_timestamp()")

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearsay.operators import lookups
-from hearsay.runtime import checkpoint
+from hearsay.runtime import checkpoint, task_count
+
+# Rows are cut into no more ranges than it takes to hold each to this many.
+RANGE_ROWS = 1 << 14
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> tuple[DataFrame, int]:
@@ -31,6 +35,34 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
     return placed.withColumn(name, F.col("_id") + shift).drop("_part", "_id"), counted
 
 
+def _with_range(rows: DataFrame, key: str, cuts: Sequence[int]) -> DataFrame:
+    """Add `_range`, the number of sorted `cuts` below the key, by a binary search that finds one bit in each step."""
+    rows = rows.withColumn("_range", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        level = ", ".join(f"{cut}L" for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        rows = rows.withColumn("_range", F.expr(f"_range * 2 + if(`{key}` > get(array({level}), _range), 1, 0)"))
+    return rows
+
+
+def number_stored(rows: DataFrame, key: str, name: str, after: int = 0) -> DataFrame:
+    """`number_rows` by an integer `key`, for wide rows that are the same whenever they are read.
+
+    Ranges are cut and counted on the key alone. The other columns are read and shuffled once, and nothing
+    is checkpointed.
+    """
+    tasks = task_count(rows.sparkSession)
+    shares = [number / tasks for number in range(1, tasks + 1)]
+    [[size, limits]] = rows.agg(F.count("*"), F.percentile_approx(key, shares, 20 * tasks)).collect()
+    ranges = min(tasks, size // RANGE_ROWS + 1) if limits else 1
+    ranged = _with_range(rows, key, [limits[number * tasks // ranges - 1] for number in range(1, ranges)])
+    sizes = dict(ranged.groupBy("_range").count().collect()) if ranges > 1 else {}
+    firsts = accumulate((sizes.get(number, 0) for number in range(ranges - 1)), initial=after + 1)
+    listed = ", ".join(f"{first}L" for first in firsts)
+    # The lower 33 bits of the id count the rows of a partition.
+    place = F.expr(f"array({listed})[_range] + monotonically_increasing_id() % {2**33}")
+    return ranged.repartitionById(ranges, "_range").sortWithinPartitions(key).withColumn(name, place).drop("_range")
+
+
 def number_at_most(rows: DataFrame, bound: int, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """`number_rows` for at most `bound` narrow rows. If that is few, one task numbers them in passing."""
     if bound > lookups.MAX_BROADCAST_ROWS:

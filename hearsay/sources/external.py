@@ -17,6 +17,7 @@ BROKER_RECORDS = (
 )
 # The JSON in the key of a record that Hearsay has published.
 _STAMP = "delivery_seq bigint, arrival_micros bigint, sent_micros bigint"
+_BROKER_ORDER = ("timestamp", "partition", "offset")
 _AS_OBJECT = {"file_path": "object_name", "stored_bytes": "size_bytes", "modified_ts": "updated_ts"}
 
 
@@ -55,27 +56,44 @@ def records_from_feed(feed: DataFrame, *passed_on: str) -> DataFrame:
     return feed.select(key.alias("key"), *sql(value="body", headers=headers), *passed_on)
 
 
-def feed_from_records(records: DataFrame, fallback_seq: str = "offset") -> DataFrame:
-    """`FEED` rows for `BROKER_RECORDS`. Those that others have published get the broker's time and a `fallback_seq`."""
+def _unpacked(records: DataFrame, *passed_on: str) -> DataFrame:
     stamped = records.withColumn("stamp", F.from_json(F.col("key").cast("string"), _STAMP))
     header = "struct(h.key AS header_name, string(h.value) AS header_value)"
     return stamped.select(
         *sql(
-            seq=f"coalesce(stamp.delivery_seq, `{fallback_seq}`)",
+            seq="stamp.delivery_seq",
             arrival_ts="coalesce(timestamp_micros(stamp.arrival_micros), `timestamp`)",
             sent_ts="timestamp_micros(stamp.sent_micros)",
             headers=f"transform(coalesce(headers, array()), h -> {header})",
             body="value",
-        )
+        ),
+        *passed_on,
     )
 
 
-def feed_from_kafka(records: DataFrame, after: int = 0) -> DataFrame:
-    """`feed_from_records` for a batch of one topic, which may have many partitions.
+def feed_from_records(records: DataFrame, fallback_seq: str = "offset") -> DataFrame:
+    """`FEED` rows for `BROKER_RECORDS`. Those that others have published get the broker's time and a `fallback_seq`."""
+    return _unpacked(records, fallback_seq).withColumn("seq", F.coalesce("seq", fallback_seq)).drop(fallback_seq)
+
+
+def unpack_records(records: DataFrame) -> DataFrame:
+    """`FEED` rows beside the broker's time and place. `seq` is null for records that others have published."""
+    keyed = records if "key" in records.columns else records.withColumn("key", F.lit(None))
+    return _unpacked(keyed, *_BROKER_ORDER)
+
+
+def fill_seq(unpacked: DataFrame, after: int = 0) -> DataFrame:
+    """`FEED` rows for a batch from `unpack_records`. It is sorted only if a record lacks its `seq`.
 
     No number has room for a time, a partition and an offset together, so `seq` counts the records in that
     order, starting behind `after`. `KafkaBridge` carries the count through the batches of a stream.
     """
-    keyed = records if "key" in records.columns else records.withColumn("key", F.lit(None))
-    numbered, _ = number_rows(keyed, ["timestamp", "partition", "offset"], "place", after)
-    return feed_from_records(numbered, "place")
+    if not unpacked.where("seq IS NULL").isEmpty():
+        numbered, _ = number_rows(unpacked, _BROKER_ORDER, "place", after)
+        unpacked = numbered.withColumn("seq", F.coalesce("seq", "place")).drop("place")
+    return unpacked.drop(*_BROKER_ORDER)
+
+
+def feed_from_kafka(records: DataFrame, after: int = 0) -> DataFrame:
+    """`feed_from_records` for a batch of one topic, which may have many partitions; see `fill_seq`."""
+    return fill_seq(unpack_records(records), after)

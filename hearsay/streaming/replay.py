@@ -13,11 +13,30 @@ from hearsay.storage import Folder
 from hearsay.streaming.progress import await_end
 
 
-def instalment_of(recorded: DataFrame, order_by: str, instalments: int) -> Column:
-    """The number, from 0, of each row's instalment, if about equal ones follow the numeric expression `order_by`."""
+def _limits(recorded: DataFrame, order_by: str, instalments: int) -> list:
+    """The greatest value of each instalment but the last. A table without values has none."""
     shares = [number / instalments for number in range(1, instalments + 1)]
     [[limits]] = recorded.agg(F.percentile_approx(F.expr(order_by), shares, 100)).collect()
-    return F.expr(" + ".join(["0", *(f"int({order_by} > {limit})" for limit in (limits or [])[:-1])]))
+    return (limits or [])[:-1]
+
+
+def _number(order_by: str, limits: list) -> Column:
+    return F.expr(" + ".join(["0", *(f"int({order_by} > {limit})" for limit in limits)]))
+
+
+def instalment_of(recorded: DataFrame, order_by: str, instalments: int) -> Column:
+    """The number, from 0, of each row's instalment, if about equal ones follow the numeric expression `order_by`."""
+    return _number(order_by, _limits(recorded, order_by, instalments))
+
+
+def in_instalments(recorded: DataFrame, order_by: str, instalments: int) -> list[DataFrame]:
+    """The rows of each instalment. Its limits are stated as plain ranges too, by which a scan skips the others."""
+    limits = _limits(recorded, order_by, instalments)
+    parts = [recorded.where(_number(order_by, limits) == number) for number in range(instalments)]
+    for number, limit in enumerate(limits):
+        parts[number] = parts[number].where(f"{order_by} <= {limit}")
+        parts[number + 1] = parts[number + 1].where(f"{order_by} > {limit}")
+    return parts
 
 
 def replay(

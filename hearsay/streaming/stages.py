@@ -30,7 +30,7 @@ from hearsay.jobs.uploader import Uploader
 from hearsay.operators.lookups import gather_if_small, narrow_to
 from hearsay.operators.messages import normalise, relay
 from hearsay.sinks.tables import AppendTable
-from hearsay.sources.external import feed_from_kafka
+from hearsay.sources.external import fill_seq, unpack_records
 from hearsay.sources.files import list_folder
 from hearsay.sources.tables import FEED
 from hearsay.streaming.progress import measured
@@ -121,9 +121,13 @@ class KafkaBridge(Bridge):
     def observe(self, feed: DataFrame) -> DataFrame:
         return measured(feed.select("*", *sql(body="value", arrival_ts="`timestamp`"))).drop("body", "arrival_ts")
 
+    def process(self, feed: DataFrame, label: str) -> dict[str, int]:
+        # The batch is kept as unpacked, so that its keys are parsed only once.
+        return super().process(unpack_records(feed), label)
+
     def _relay(self, feed: DataFrame, label: str) -> dict[str, int]:
         received = int(self.counters.gauges().get(RECEIVED_KEY, 0))
-        return super()._relay(feed_from_kafka(feed, after=received), label)
+        return super()._relay(fill_seq(feed, after=received), label)
 
 
 class Deduplicator(FeedService):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearsay.functions.columns import sql
-from hearsay.operators.numbering import number_rows
+from hearsay.operators.numbering import number_stored
 from hearsay.sinks.tables import COMMIT_NO, AppendTable
 from hearsay.sources.external import BROKER_RECORDS, feed_from_records, records_from_feed
 
@@ -39,7 +39,10 @@ class Topic(ABC):
 
 
 class StoredTopic(Topic):
-    """A topic without a broker. A batch appears whole, in `seq` order, and only once under its label."""
+    """A topic without a broker. A batch appears whole, in `seq` order, and only once under its label.
+
+    A batch's `seq` is read more than once, so a feed that may differ between reads must be checkpointed first.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self._table = AppendTable(spark, f"{folder}/{name}", BROKER_RECORDS)
@@ -55,7 +58,7 @@ class StoredTopic(Topic):
     def append(self, feed: DataFrame, label: str | None = None) -> None:
         def in_order() -> DataFrame:
             last = self._table.latest("offset")
-            numbered, _ = number_rows(feed, ["seq"], "offset", -1 if last is None else last)
+            numbered = number_stored(feed, "seq", "offset", -1 if last is None else last)
             stamps = sql(partition="0", timestamp="current_timestamp()", timestampType="0")
             return records_from_feed(numbered, "offset").select("*", F.lit(self._name).alias("topic"), *stamps)
 

@@ -1,5 +1,6 @@
 """The stages linked by topics. No broker runs: Kafka's source and sink are replaced where they would connect."""
 
+import random
 from unittest import mock
 
 import pytest
@@ -7,11 +8,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from hearsay import cli
+from hearsay.jobs.counters import StatusLog
 from hearsay.jobs.store import SeenStore
 from hearsay.sources.external import BROKER_RECORDS, feed_from_records, records_from_feed
 from hearsay.sources.tables import FEED, SEEN
+from hearsay.streaming import replay
 from hearsay.streaming.linked import LinkedStages
-from hearsay.streaming.stages import ArchiveService
+from hearsay.streaming.stages import ArchiveService, KafkaBridge
 from hearsay.streaming.topics import KafkaTopic, StoredTopic, open_topic
 from tests.support.faults import stop_before_commit
 from tests.support.folders import records_by_file
@@ -109,6 +112,60 @@ def test_linked_stages_stop_alone_and_lose_and_repeat_nothing(spark, tmp_path, t
     assert totals["archiver.bytes_written"] == len(A + B)
 
 
+def test_numbered_records_are_published_and_relayed_in_order_without_a_checkpoint(spark, tmp_path, topics):
+    upstream, raw, _ = topics
+    chance = random.Random(4)
+    seqs = [chance.choice([7, chance.randrange(-(10**12), 10**12)]) for _ in range(900)]
+    feed = frame(spark, FEED.schema, [delivery(seq, 0, A) for seq in seqs]).repartition(5)
+    with mock.patch.object(type(feed), "checkpoint", autospec=True, side_effect=type(feed).checkpoint) as checkpoints:
+        upstream.append(feed)
+        KafkaBridge(spark, tmp_path / "bridge", raw).start(upstream.records()).awaitTermination()
+
+    for topic in (upstream, raw):
+        assert_rows(topic.stored().select("offset"), [(offset,) for offset in range(len(seqs))])
+        assert [row.seq for row in feed_from_records(topic.stored().orderBy("offset")).collect()] == sorted(seqs)
+    assert not checkpoints.called
+
+
+def test_a_large_batch_gets_consecutive_offsets_across_its_ranges(spark, topics):
+    seq = "CASE WHEN id < 9 THEN NULL WHEN id % 2 = 0 THEN 7 ELSE xxhash64(id) END"
+    feed = frame(spark, FEED.schema, [delivery(0, 0, A)]).crossJoin(spark.range(90_000))
+    feed = feed.drop("seq").selectExpr(f"{seq} AS seq", "*")
+    topics[0].append(feed)
+
+    stored = topics[0].stored().orderBy("offset")
+    assert stored.select("offset").toArrow()[0].to_pylist() == list(range(90_000))
+    # Records without a `seq` come first, and are read back with their offsets.
+    expected = [*range(9), *sorted(feed.select("seq").dropna().toArrow()[0].to_pylist())]
+    assert feed_from_records(stored).select("seq").toArrow()[0].to_pylist() == expected
+
+
+def test_the_bridge_numbers_foreign_records_among_its_own(spark, tmp_path, topics):
+    keys = [None, b'{"delivery_seq": 50}', b"\xff"]
+    records = frame(spark, BROKER_RECORDS, [(key, A, "up", 0, place, at(9), 0, None) for place, key in enumerate(keys)])
+    bridge = KafkaBridge(spark, tmp_path / "bridge", topics[1])
+    for label in "ab":
+        bridge.process(records, label)
+    assert_rows(feed_from_records(topics[1].stored()).select("seq"), [(1,), (3,), (4,), (6,), (50,), (50,)])
+
+
+def test_instalments_hold_their_rows_and_tell_the_scan_their_limits(spark, tmp_path, capsys):
+    spark.range(1_000).selectExpr("greatest(id, 600) AS seq").write.parquet(str(tmp_path / "feed"))
+    feed = spark.read.parquet(str(tmp_path / "feed"))
+    parts, instalment = replay.in_instalments(feed, "seq", 4), replay.instalment_of(feed, "seq", 4)
+    for number, part in enumerate(parts):
+        assert_rows(part, tuples(feed.where(instalment == number)))
+    parts[0].explain("formatted")
+    assert "LessThanOrEqual(seq,600)" in capsys.readouterr().out
+
+
+def test_several_tasks_log_the_messages_of_a_large_batch(spark, tmp_path):
+    log = StatusLog(spark, tmp_path / "statuses")
+    log.add("running", {"bridge": 600_000})
+    assert_rows(log.read().selectExpr("count(*)", "count(DISTINCT op_seq)", "max(op_seq)"), [(600_001,) * 3])
+    assert len(log.read().inputFiles()) > 1
+
+
 def test_each_stage_has_its_command(spark, tmp_path, topics):
     topics[0].append(frame(spark, FEED.schema, [delivery(1, 0, envelope(A)), delivery(2, 0, A)]))
     for stage, options in (
